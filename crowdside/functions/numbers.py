@@ -64,7 +64,10 @@ def signed_text(value: Column) -> Column:
 
 
 def two_decimals(value: Column) -> Column:
-    """A finite double to two decimals, half to even on its binary value: 2.675 gives ``2.67``."""
+    """A finite double to two decimals, half to even on its binary value: 2.675 gives ``2.67``.
+
+    From 10**13 on a double holds no hundredths, and the places that it lacks are written as zeros.
+    """
     return F.call_function("format_number", finite(value), F.lit("0.00"))
 
 
@@ -81,19 +84,29 @@ def shortest_decimal(value: Column) -> Column:
 
 def _without_exponent(value: Column) -> Column:
     size = F.abs(value)
-    spellings = F.transform(
-        F.sequence(F.lit(0), F.lit(_DOUBLE_DIGITS - 1)),
-        lambda places: F.printf(F.format_string("%%.%de", places), size),
-    )
-
-    def written_out(scientific: Column) -> Column:
-        digits = F.replace(F.substring_index(scientific, "e", 1), F.lit("."))
-        point = F.substring_index(scientific, "e", -1).cast("int") + 1
-        return (
-            F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
-            .when(point >= F.length(digits), F.concat(F.rpad(digits, point, "0"), F.lit(".0")))
-            .otherwise(F.overlay(digits, F.lit("."), point + 1, 0))
+    mantissa, exponent = (F.substring_index(size.cast("string"), "E", side) for side in (1, -1))
+    digits = F.replace(mantissa, F.lit("."))
+
+    def neighbours(length: Column) -> Column:
+        """The two numbers of ``length`` digits around the value, the nearer one first."""
+        below = F.left(digits, length).cast("bigint")
+        up = (F.substr(digits, length + 1) > "5").cast("int")
+        zeros = (exponent.cast("int") + 1 - length).alias("zeros")
+        return F.transform(
+            F.array(up, 1 - up), lambda step: F.struct((below + step).cast("string").alias("digits"), zeros)
         )
 
-    shortest = F.get(F.filter(spellings, lambda text: text.cast("double") == size), 0)
+    def reads_back(number: Column) -> Column:
+        return F.concat(number["digits"], F.lit("E"), number["zeros"]).cast("double") == size
+
+    def written_out(number: Column) -> Column:
+        kept, zeros = number["digits"], number["zeros"]
+        padded = F.lpad(kept, F.greatest(F.length(kept), 1 - zeros), "0")
+        fraction = F.overlay(padded, F.lit("."), F.length(padded) + zeros + 1, 0)
+        whole = F.concat(kept, F.repeat(F.lit("0"), zeros), F.lit(".0"))
+        return F.when(zeros >= 0, whole).otherwise(F.rtrim(fraction, F.lit("0")))
+
+    # Before Java 19 a cast may give more digits than it takes.
+    spellings = F.flatten(F.transform(F.sequence(F.lit(1), F.lit(_DOUBLE_DIGITS)), neighbours))
+    shortest = F.get(F.filter(spellings, reads_back), 0)
     return F.concat(F.when(value < 0, "-").otherwise(""), let(shortest, written_out))

@@ -39,7 +39,8 @@ def robust_ratio_sensitivity(
         pull = (delta * F.abs(x) / 2).alias("pull")
         return rows.where(x != 0).select("*", pull, F.inline(F.array(*ends)))
 
-    coarse = checkpoint(_crossing(knots(points), F.floor(F.asinh(knot * 1e12) * _COARSE_BINS)))
+    coarse_bin = F.floor(F.signum(knot) * F.log1p(F.abs(knot) * 1e12) * _COARSE_BINS)
+    coarse = checkpoint(_crossing(knots(points), coarse_bin))
     n_products = coarse.count()
 
     low, high = F.col("low"), F.col("high")

@@ -6,7 +6,6 @@ of rows per task however much of a table one market holds.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from crowdside.functions.nets import retail_net
 from crowdside.functions.numbers import finite
 from crowdside.operators.merge import newest, without_nan
-from crowdside.schemas import FIGURES, MARKET_DAY, NETS, POSITION_KEY, SERIES
+from crowdside.schemas import FIGURES, MARKET_DAY, NETS, POSITION_KEY, SERIES, TableSpec
 
 _JSON_OPTIONS = {
     "ignoreNullFields": "false",
@@ -59,19 +58,23 @@ def lookup_raw_page(raw_pages: DataFrame, report_date: date | None = None) -> Da
     return raw_pages.where(F.col("report_date") == F.lit(report_date))
 
 
-def preview_table(table: DataFrame, newest_by: str, keys: Sequence[str], count: int = 5) -> DataFrame:
+def preview_table(rows: DataFrame, table: TableSpec, count: int = 5) -> DataFrame:
     """A table's ``count`` newest rows over all markets, with ``row_rank`` and as ``row_json``."""
-    _check(count)
-    order = [F.desc(newest_by), *(F.asc(key) for key in keys if key != newest_by)]
-    fields = [finite(name).alias(name) if kind == "double" else name for name, kind in table.dtypes]
+    order = [F.desc(table.dated_by), *(key for key in table.keys if key != table.dated_by)]
     return (
-        table.orderBy(*order)
-        .limit(count)
-        .withColumn("row_json", F.to_json(F.struct(*fields), _JSON_OPTIONS))
+        rows.orderBy(*order)
+        .limit(_check(count))
+        .withColumn("row_json", row_json(rows))
         .withColumn("row_rank", F.row_number().over(Window.orderBy(*order)))
     )
 
 
+def row_json(rows: DataFrame) -> Column:
+    """All columns as one JSON object: times in ISO 8601 at UTC, non-finite numbers as null."""
+    fields = [finite(name).alias(name) if kind == "double" else name for name, kind in rows.dtypes]
+    return F.to_json(F.struct(*fields), _JSON_OPTIONS)
+
+
 def _leading(rows: DataFrame, order: list[Column], count: int | None) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("market_id").orderBy(*order))
     ranked = rows.withColumn("row_rank", rank)

@@ -51,8 +51,7 @@ def join_salted(
     hot = hot_keys(rows if sized_by is None else sized_by, keys)
     if hot is None:
         return rows.join(lookup, keys, how)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = hot.withColumn("salts", F.lit(tasks))
+    hot = hot.withColumn("salts", F.lit(shuffle_tasks(rows)))
     salts = F.coalesce("salts", F.lit(1))
     salted = rows.join(hot, keys, "left").withColumn("salt", F.pmod(F.hash(*rows.columns), salts))
     copied = lookup.join(hot, keys, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -68,5 +67,10 @@ def join_sized(
     return join_salted(rows, lookup, keys, how)
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of tasks over which the session shuffles."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, _DEFAULTS[name]))

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from crowdside.operators.skew import hot_keys
+from crowdside.operators.skew import hot_keys, shuffle_tasks
 from crowdside.sources.scratch import checkpoint
 
 
@@ -106,7 +106,8 @@ def over_timelines(
         return look_back(rows, Timeline(keys, order))
 
     rows = checkpoint(rows)
-    ranged = rows.join(hot, list(keys), "left_semi").repartitionByRange(*keys, *order)
+    long_timelines = rows.join(hot, list(keys), "left_semi")
+    ranged = long_timelines.repartitionByRange(shuffle_tasks(rows), *keys, *order)
     # This checkpoint fixes the sampled slice boundaries for every later read and retry.
     sliced = checkpoint(ranged.withColumn("slice", F.spark_partition_id()))
     ordinary = look_back(rows.join(hot, list(keys), "left_anti"), Timeline(keys, order))

@@ -25,8 +25,9 @@ def working_store(spark: SparkSession, sf_dir: str, *copied: TableSpec) -> Store
 
 NETS_SQL = "prop_net, itf_net, foreign_net"
 RETAIL_NET_SQL = "-(prop_net + itf_net + foreign_net)"
-FIGURES_SQL = """put_volume, call_volume, nullif(pc_volume_ratio, 'NaN') AS pc_volume_ratio,
-    put_oi, call_oi, nullif(pc_oi_ratio, 'NaN') AS pc_oi_ratio"""
+FIGURES_SQL = """
+    put_volume, call_volume, if(isnan(pc_volume_ratio), NULL, pc_volume_ratio) AS pc_volume_ratio,
+    put_oi, call_oi, if(isnan(pc_oi_ratio), NULL, pc_oi_ratio) AS pc_oi_ratio"""
 SPACE_SQL = r"[\t-\r\x{85}\p{Z}]"
 
 RETAIL_SERIES_SQL = f"""
@@ -44,7 +45,7 @@ UNION ALL BY NAME SELECT *, false AS is_stored FROM ratio_updates"""
 # The report's columns from the chosen rows ``m`` (mini), ``i`` (micro) and ``r`` (ratios).
 REPORT_COLUMNS_SQL = """
     m.report_date, i.report_date AS imtx_date, r.report_date AS ratio_date,
-    nullif(r.pc_oi_ratio, 'NaN') AS pc_oi_ratio,
+    if(isnan(r.pc_oi_ratio), NULL, r.pc_oi_ratio) AS pc_oi_ratio,
     -(m.prop_net + m.itf_net + m.foreign_net) AS mtx_retail_net,
     -(i.prop_net + i.itf_net + i.foreign_net) AS imtx_retail_net,
     m.prop_net, m.itf_net, m.foreign_net, m.prop_net + m.itf_net + m.foreign_net AS inst_net"""

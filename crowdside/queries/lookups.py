@@ -78,8 +78,9 @@ def preview_stored_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five newest rows of each stored table, with all their columns as JSON."""
     store = Store(spark, sf_dir)
     previews = (
-        lookups.preview_table(store.table(spec.name).read_as_written(), spec.dated_by, spec.keys)
-        .withColumn("table_name", F.lit(spec.name))
+        lookups.preview_table(store.table(spec).read_as_written(), spec).withColumn(
+            "table_name", F.lit(spec.name)
+        )
         for spec in (POSITIONS, RATIOS, RAW_PAGES)
     )
     return reduce(lambda a, b: a.unionByName(b, True), previews).select(

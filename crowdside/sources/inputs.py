@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from crowdside.schemas import INPUTS
+from crowdside.functions.binding import literal_map
+from crowdside.schemas import INPUTS, MICRO, MINI
+
+# The names under which the exchange's own pages list the mini and the micro index future.
+DEFAULT_PRODUCTS = {"小型臺指期貨": MINI, "微型臺指期貨": MICRO}
 
 
 def read_input(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -22,6 +27,12 @@ def read_documents(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spread(read_table(spark, folder, name))
 
 
+def default_products(spark: SparkSession) -> DataFrame:
+    """The product dictionary for a deployment that tracks only what the report shows."""
+    entries = F.explode(literal_map(DEFAULT_PRODUCTS, "string")).alias("product_name", "product")
+    return spark.range(1, numPartitions=1).select(entries)
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows of the given schema, in a form that Catalyst removes from unions and joins."""
     return spark.sql(f"SELECT row.* FROM (SELECT cast(null AS struct<{schema}>) AS row) LIMIT 0")
