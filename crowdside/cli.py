@@ -29,10 +29,10 @@ EXIT_CODES = {loads.Status.UPDATED: 0, loads.Status.FAILED: 1, loads.Status.NOT_
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The functions of ``crowdside.queries`` that take a session and a source folder, by name."""
-    names = [f"{queries.__name__}.{module.name}" for module in pkgutil.iter_modules(queries.__path__)]
+    found = pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
     return {
         name: function
-        for module in map(importlib.import_module, names)
+        for module in (importlib.import_module(entry.name) for entry in found)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if list(inspect.signature(function).parameters) == ["spark", "sf_dir"]
     }
@@ -45,6 +45,8 @@ def _count(text: str) -> int:
 
 
 _OPTIONS = {
+    "store": {"required": True, "help": "root folder of the stored tables"},
+    "grain": {"choices": GRAINS, "default": "month", "help": "period that splits new tables"},
     "input": {"required": True, "help": "Parquet file or folder to read"},
     "positions-input": {"required": True, "help": "Parquet input of the positions feed"},
     "ratios-input": {"required": True, "help": "Parquet input of the ratios feed"},
@@ -149,9 +151,8 @@ def _show_page(store: Store, args: argparse.Namespace) -> DataFrame:
 @_command("preview", "table", "count")
 def _preview(store: Store, args: argparse.Namespace) -> DataFrame:
     """Print the newest rows of any stored table, five by default."""
-    table = store.table(args.table)
-    rows = lookups.preview_table(table.read_as_written(), table.spec, args.count or 5)
-    return rows.drop("row_json")
+    table, count = store.table(args.table), args.count or 5
+    return lookups.preview_table(table.read_newest(count), table.spec, count).drop("row_json")
 
 
 @_command("list-superseded", "table")
@@ -221,9 +222,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (action, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
-        command.add_argument("--store", required=True, help="root folder of the stored tables")
-        command.add_argument("--grain", choices=GRAINS, default="month", help="period of new tables")
-        for option in options:
+        for option in ("store", "grain", *options):
             command.add_argument(f"--{option}", **_OPTIONS[option])
     query = commands.add_parser("query", help="Run a ready-made query and write it as Parquet.")
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name")

@@ -1,13 +1,18 @@
-"""Ways to evaluate a costly expression once, however often its result is used."""
+"""Ways to build and evaluate a costly expression once, however often its result is used."""
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable, Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Marks a function that builds a large expression over fixed column names. Building one takes
+# hundreds of calls into the JVM, which a stream would otherwise repeat for every batch.
+built_once = cache
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once; Spark shares nothing inside array lambdas."""

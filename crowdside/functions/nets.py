@@ -1,4 +1,4 @@
-"""The one domain formula: what the three institutions hold net, retail traders hold against them."""
+"""The one domain formula: retail traders hold the other side of the institutions' net."""
 
 from __future__ import annotations
 

@@ -92,9 +92,8 @@ def _without_exponent(value: Column) -> Column:
         below = F.left(digits, length).cast("bigint")
         up = (F.substr(digits, length + 1) > "5").cast("int")
         zeros = (exponent.cast("int") + 1 - length).alias("zeros")
-        return F.transform(
-            F.array(up, 1 - up), lambda step: F.struct((below + step).cast("string").alias("digits"), zeros)
-        )
+        both = F.array(below + up, below + 1 - up)
+        return F.transform(both, lambda kept: F.struct(kept.cast("string").alias("digits"), zeros))
 
     def reads_back(number: Column) -> Column:
         return F.concat(number["digits"], F.lit("E"), number["zeros"]).cast("double") == size

@@ -23,7 +23,7 @@ from crowdside.sources.scratch import checkpoint
 
 _GROUPS = "market_id bigint, product string, group_product string, group_size bigint"
 
-# Relative size below which a difference of floating-point sums is taken for rounding noise.
+# Relative size below which a difference of floating-point sums is taken for numerical noise.
 _NOISE = 1e-12
 
 
@@ -38,7 +38,8 @@ def comoving_products(
 
     def group_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("product")
-        roots = _least_reachable(_links(to_matrix(tile["vector"], absent=np.nan), threshold, min_days))
+        changes = to_matrix(tile["vector"], absent=np.nan)
+        roots = _least_reachable(_links(changes, threshold, min_days))
         return pa.table(
             {
                 "market_id": tile["market_id"],
@@ -70,7 +71,7 @@ def comoving_products(
 
 
 def _change_vectors(positions: DataFrame) -> DataFrame:
-    """Every series, also one without usable rows, as its changes from one usable row to the next."""
+    """Every series as its changes from one usable row to the next; there may be none."""
     earlier = along_series().rowsBetween(Window.unboundedPreceding, -1)
     change = F.try_subtract("net", F.last("net", ignorenulls=True).over(earlier))
     return (
@@ -119,4 +120,5 @@ def _join_up(partial: DataFrame) -> DataFrame:
         .select("node.*", F.coalesce("root.product", "node.product").alias("group_product"))
     )
     group = ["market_id", "group_product"]
-    return join_salted(members, members.groupBy(*group).agg(F.count("*").alias("group_size")), group)
+    sizes = members.groupBy(*group).agg(F.count("*").alias("group_size"))
+    return join_salted(members, sizes, group)

@@ -33,7 +33,8 @@ def forecast_retail_net(positions: DataFrame, ratios: DataFrame, cutoff: date) -
     weights = fit_forecast(examples.where(~is_later))
     move = sum(F.col(name) * weight for name, weight in weights.items())
     predicted = F.col("previous_retail_net") + move * F.col("trailing_stddev")
-    return examples.where(is_later).drop("move").withColumn("predicted_retail_net", predicted).drop(*FEATURES)
+    scored = examples.where(is_later).withColumn("predicted_retail_net", predicted)
+    return scored.drop("move", *FEATURES)
 
 
 def forecast_features(positions: DataFrame, ratios: DataFrame) -> DataFrame:

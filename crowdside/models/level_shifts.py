@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 from itertools import accumulate
+from operator import truediv
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,12 +30,12 @@ def retail_level_shifts(
         found = [_segments(values, min_rows, min_gain) for values in series.to_pylist()]
         return pa.array(found, pa.list_(segment))
 
-    days, start, stop = F.col("days"), F.col("start"), F.col("stop")
+    days, start, stop = F.col("report_date"), F.col("start"), F.col("stop")
     return (
         retail_series(positions)
         .groupBy(*SERIES)
         .agg(F.sort_array(F.collect_list(F.struct("report_date", "retail_net"))).alias("rows"))
-        .select(*SERIES, F.col("rows.report_date").alias("days"), F.inline(segments("rows.retail_net")))
+        .select(*SERIES, "rows.report_date", F.inline(segments("rows.retail_net")))
         .select(
             *SERIES,
             days[start].alias("start_date"),
@@ -46,20 +47,22 @@ def retail_level_shifts(
 
 
 def _segments(values: list[int], min_rows: int, min_gain: Fraction) -> list[tuple[int, int, float]]:
-    """Works on whole numbers, so that ties and the threshold do not hinge on rounding."""
+    """Works on whole numbers, so that ties and the threshold are decided exactly."""
     sums = [0, *accumulate(values)]
-    needed = min_gain * (sum(value * value for value in values) - Fraction(sums[-1] ** 2, len(values)))
+    whole_error = sum(value * value for value in values) - Fraction(sums[-1] ** 2, len(values))
 
     def split(start: int, stop: int) -> list[tuple[int, int, float]]:
         size, total = stop - start, sums[stop] - sums[start]
-        gains = [
-            ((size * (sums[start + left] - sums[start]) - left * total) ** 2, left * (size - left), left)
-            for left in range(min_rows, size - min_rows + 1)
-        ]
-        if gains:
-            above, below, left = max(gains, key=lambda gain: gain[0] / gain[1])
-            if Fraction(above, below * size) > needed:
-                return split(start, start + left) + split(start + left, stop)
+
+        def gain(cut: int) -> tuple[int, int]:
+            """The error that a cut removes, as numerator and denominator."""
+            excess = size * (sums[cut] - sums[start]) - (cut - start) * total
+            return excess * excess, (cut - start) * (stop - cut) * size
+
+        cuts = range(start + min_rows, stop - min_rows + 1)
+        best = max(cuts, key=lambda cut: truediv(*gain(cut)), default=None)
+        if best is not None and Fraction(*gain(best)) > min_gain * whole_error:
+            return split(start, best) + split(best, stop)
         return [(start, stop, total / size)]
 
     return split(0, len(values))

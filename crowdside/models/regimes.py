@@ -12,7 +12,12 @@ from crowdside.operators.series import ratio_series
 from crowdside.schemas import MARKET_DAY, MINI, NETS
 from crowdside.sources.scratch import checkpoint
 
-SCORES = {"z_prop": "prop_net", "z_itf": "itf_net", "z_foreign": "foreign_net", "z_ratio": "pc_oi_ratio"}
+SCORES = {
+    "z_prop": "prop_net",
+    "z_itf": "itf_net",
+    "z_foreign": "foreign_net",
+    "z_ratio": "pc_oi_ratio",
+}
 
 
 def standardised_days(positions: DataFrame, ratios: DataFrame) -> DataFrame:

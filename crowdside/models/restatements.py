@@ -63,7 +63,7 @@ def _kind() -> Column:
     """The hour of a download on its report day, or roughly how late it is; and any damage."""
     age = F.datediff(local_day("first_fetched_at"), "report_date")
     hour = F.floor(second_of_day("first_fetched_at") / 3600).cast("string")
-    timing = F.when(age <= 0, hour).when(age == 1, "next day").when(age <= 7, "week").otherwise("later")
+    timing = F.when(age <= 0, hour).when(age == 1, "day").when(age <= 7, "week").otherwise("later")
     values = F.array(*NETS)
     is_damaged = F.exists(values, lambda net: net.isNull()) | F.forall(values, lambda net: net == 0)
     return F.concat_ws(" ", timing, F.when(is_damaged, "damaged"))

@@ -27,62 +27,69 @@ _FINE_BINS = 2**20
 def robust_ratio_sensitivity(
     positions: DataFrame, ratios: DataFrame, delta: float = 1.345, min_points: int = 30
 ) -> DataFrame:
-    """Per product, the slope of scaled retail changes on ratio changes with the least Huber loss."""
+    """Per product, the slope of retail changes on ratio changes that has the least Huber loss."""
     points = checkpoint(_points(positions, ratios))
-    x, y, knot = F.col("x"), F.col("y"), F.col("knot")
-
-    def knots(rows: DataFrame) -> DataFrame:
-        ends = (
-            F.struct((y / x - side * delta / F.abs(x)).alias("knot"), (side * x * x).alias("weight"))
-            for side in (1, -1)
-        )
-        pull = (delta * F.abs(x) / 2).alias("pull")
-        return rows.where(x != 0).select("*", pull, F.inline(F.array(*ends)))
+    knot, low, high = F.col("knot"), F.col("low"), F.col("high")
 
     coarse_bin = F.floor(F.signum(knot) * F.log1p(F.abs(knot) * 1e12) * _COARSE_BINS)
-    coarse = checkpoint(_crossing(knots(points), coarse_bin))
-    n_products = coarse.count()
+    brackets = checkpoint(_crossing(_knots(points, delta), coarse_bin))
+    n_products = brackets.count()
 
-    low, high = F.col("low"), F.col("high")
     fine_bin = (
         F.when(knot <= low, -1)
         .when(knot > high, _FINE_BINS + 1)
         .otherwise(F.floor((knot - low) / (high - low) * _FINE_BINS))
     )
-    slopes = _crossing(knots(join_sized(points, coarse, ["product"], n_products)), fine_bin)
+    bracketed = join_sized(points, brackets, ["product"], n_products)
+    slopes = _crossing(_knots(bracketed, delta), fine_bin).select("product", "slope")
 
-    residual = F.abs(y - F.col("slope") * x)
-    loss = F.when(residual <= delta, residual * residual / 2).otherwise(delta * (residual - delta / 2))
+    error = F.abs(F.col("y") - F.col("slope") * F.col("x"))
+    loss = F.when(error <= delta, error * error / 2).otherwise(delta * (error - delta / 2))
     return (
-        join_sized(points, slopes.select("product", "slope"), ["product"], n_products)
+        join_sized(points, slopes, ["product"], n_products)
         .groupBy("product")
-        .agg(F.count("*").alias("n_points"), F.max("slope").alias("slope"), F.avg(loss).alias("mean_loss"))
+        .agg(
+            F.count("*").alias("n_points"),
+            F.max("slope").alias("slope"),
+            F.avg(loss).alias("mean_loss"),
+        )
         .where(F.col("n_points") >= min_points)
     )
 
 
 def _points(positions: DataFrame, ratios: DataFrame) -> DataFrame:
-    """Ratio changes ``x``, and retail changes ``y`` in units of their series' mean absolute change."""
+    """Ratio changes ``x``, and retail changes ``y`` in units of their series' mean change."""
     usual = F.avg(F.abs("moved")).over(Window.partitionBy(*SERIES))
     return (
         paired_days(positions, ratios)
-        .withColumns({"x": change_of("pc_oi_ratio"), "moved": change_of("retail_net").cast("double")})
+        .withColumn("x", change_of("pc_oi_ratio"))
+        .withColumn("moved", change_of("retail_net").cast("double"))
         .select("product", "x", F.try_divide("moved", usual).alias("y"))
         .where(F.col("y").isNotNull())
     )
 
 
+def _knots(points: DataFrame, delta: float) -> DataFrame:
+    """Both knots of each point, with the ``weight`` by which the derivative steepens there.
+
+    Below all knots, the derivative is minus the sum of ``pull``.
+    """
+    x, perfect_slope = F.col("x"), F.col("y") / F.col("x")
+    enters = F.struct((perfect_slope - delta / F.abs(x)).alias("knot"), (x * x).alias("weight"))
+    leaves = F.struct((perfect_slope + delta / F.abs(x)).alias("knot"), (-x * x).alias("weight"))
+    pull = (delta * F.abs(x) / 2).alias("pull")
+    return points.where(x != 0).select("*", pull, F.inline(F.array(enters, leaves)))
+
+
 def _crossing(knots: DataFrame, bin_no: Column) -> DataFrame:
     """Per product, the bin ``(low, high]`` in which the derivative reaches zero, and where."""
     in_order = Window.partitionBy("product").orderBy("high")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     overall = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     low, high, at_low, at_high = map(F.col, ("low", "high", "at_low", "at_high"))
-    derivative = (
-        high * F.sum("weight").over(so_far) - F.sum("moment").over(so_far) - F.sum("pull").over(overall)
-    )
-    slope = F.coalesce(high - (high - low) * F.try_divide(at_high, at_high - at_low), high)
-    return (
+    rise = high * F.sum("weight").over(so_far) - F.sum("moment").over(so_far)
+    zero = high - (high - low) * F.try_divide(at_high, at_high - at_low)
+    reached = (
         knots.groupBy("product", bin_no.alias("bin_no"))
         .agg(
             F.max("knot").alias("high"),
@@ -90,12 +97,11 @@ def _crossing(knots: DataFrame, bin_no: Column) -> DataFrame:
             F.sum(F.col("weight") * F.col("knot")).alias("moment"),
             F.sum("pull").alias("pull"),
         )
-        .withColumn("at_high", derivative)
-        .withColumns(
-            {"low": F.lag("high").over(in_order), "at_low": F.lag("at_high").over(in_order)}
-        )
+        .withColumn("at_high", rise - F.sum("pull").over(overall))
+        .withColumn("low", F.coalesce(F.lag(high).over(in_order), high))
+        .withColumn("at_low", F.lag(at_high).over(in_order))
         .where(at_high >= 0)
-        .groupBy("product")
-        .agg(F.min(F.struct("high", F.coalesce(low, high).alias("low"), slope.alias("slope"))).alias("first"))
-        .select("product", "first.*")
+        .select("product", low, high, F.coalesce(zero, high).alias("slope"))
     )
+    firsts = (F.min_by(name, high).alias(name) for name in ("low", "high", "slope"))
+    return reached.groupBy("product").agg(*firsts)

@@ -14,7 +14,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,12 +22,13 @@ from crowdside.operators.series import one_day_changes
 from crowdside.schemas import MINI
 from crowdside.sources.scratch import checkpoint
 
-# The sample that trains the centroids, and so the broadcast centroids too, never has more values.
-MAX_SAMPLE_VALUES = 16_000_000
+# The most values in a block, in the sample that trains the centroids, and so in the centroids.
+MAX_MATRIX_VALUES = 16_000_000
 
 _SAMPLES_PER_CELL = 32
 _TRAINING_PASSES = 8
 _TRIAL_MARKETS = 256
+_TILE = ("cell", "seeker_block", "member_block")
 _PAIRS = "market_id bigint, neighbour_id bigint, similarity double"
 
 
@@ -44,59 +44,70 @@ def approx_similar_markets(
     vector = sparse_vector(F.col("day_no"), F.col("retail_change")).alias("vector")
     markets = checkpoint(changes.groupBy("market_id").agg(vector))
     n_markets, last_day = markets.agg(F.count("*"), F.max(F.array_max("vector.day"))).first()
+    width = (last_day or 0) + 1
+    block_size = max(1, min(2 * cell_size, math.ceil(n_markets / 2), MAX_MATRIX_VALUES // width))
 
-    def search(seekers: pa.Table, members: pa.Table) -> pa.Table:
-        return _nearest(seekers, members, (last_day or 0) + 1, count)
-
-    if n_markets <= cell_size:
-        found = markets.groupBy(F.lit("cell")).applyInArrow(lambda cell: search(cell, cell), _PAIRS)
+    if n_markets > cell_size:
+        n_cells, n_trials = math.ceil(n_markets / cell_size), min(_TRIAL_MARKETS, block_size)
+        indexed = _index(markets, width, n_cells, n_trials, count, recall)
+        seekers, members = _with_block_counts(*indexed, block_size)
     else:
-        seekers, members = _index(markets, n_markets, last_day + 1, count, recall, cell_size)
-        tile = ("cell", "seeker_block", "member_block")
-        seekers, members = _in_blocks(seekers, members, block_size=2 * cell_size)
-        found = seekers.groupBy(*tile).cogroup(members.groupBy(*tile)).applyInArrow(search, _PAIRS)
+        blocks = F.lit(math.ceil(n_markets / block_size))
+        only_cell = {"cell": F.lit(0), "seeker_blocks": blocks, "member_blocks": blocks}
+        seekers = members = markets.withColumns(only_cell)
+
+    def search(seeking: pa.Table, searched: pa.Table) -> pa.Table:
+        return _nearest(seeking, searched, width, count)
+
+    seekers, members = _tiled(seekers, "seeker", "member"), _tiled(members, "member", "seeker")
+    found = seekers.groupBy(*_TILE).cogroup(members.groupBy(*_TILE)).applyInArrow(search, _PAIRS)
     return _best(found, count).select("market_id", "neighbour_rank", "neighbour_id", "similarity")
 
 
 def _index(
-    markets: DataFrame, n_markets: int, width: int, count: int, recall: float, cell_size: int
+    markets: DataFrame, width: int, n_cells: int, n_trials: int, count: int, recall: float
 ) -> tuple[DataFrame, DataFrame]:
     """Markets once per ``cell`` that they search, and once in the cell that they belong to."""
-    n_trials = min(_TRIAL_MARKETS, n_markets // 2)
-    n_cells = math.ceil(n_markets / cell_size)
-    n_training = min(n_cells * _SAMPLES_PER_CELL, max(1, MAX_SAMPLE_VALUES // width))
+    n_training = min(n_cells * _SAMPLES_PER_CELL, max(1, MAX_MATRIX_VALUES // width))
     sample = markets.orderBy(F.xxhash64("market_id")).limit(n_trials + n_training).toArrow()
-    centroids = markets.sparkSession.sparkContext.broadcast(
-        _train_centroids(_directions(sample.slice(n_trials)["vector"], width), n_cells)
-    )
+    trials, training = sample.take(np.arange(n_trials)), sample.slice(n_trials)
+    trained = _train_centroids(_directions(training["vector"], width), n_cells)
+    centroids = markets.sparkSession.sparkContext.broadcast(trained)
+
+    def closeness(vectors: pa.Array) -> Iterator[np.ndarray]:
+        step = max(1, MAX_MATRIX_VALUES // max(centroids.value.shape))
+        for start in range(0, len(vectors), step):
+            yield from _directions(vectors.slice(start, step), width) @ centroids.value.T
 
     @F.arrow_udf("int")
     def home_cell(vectors: pa.Array) -> pa.Array:
-        return pa.array((_directions(vectors, width) @ centroids.value.T).argmax(axis=1), pa.int32())
+        return pa.array([scores.argmax() for scores in closeness(vectors)], pa.int32())
 
-    # Ties go to the lower id, so of identical markets only the first few can be anyone's neighbour.
+    # Ties go to the lower id, so of identical markets only the first few can be a neighbour.
     twin_no = F.row_number().over(Window.partitionBy("vector").orderBy("market_id"))
     members = markets.withColumn("twin_no", twin_no).where(F.col("twin_no") <= count + 1)
     members = checkpoint(members.select("market_id", "vector", home_cell("vector").alias("cell")))
 
-    sizes = np.zeros(len(centroids.value), dtype=np.int64)
+    sizes = np.zeros(len(trained), dtype=np.int64)
     for cell, size in members.groupBy("cell").count().collect():
         sizes[cell] = size
-    reach = _cells_to_search(sample.slice(0, n_trials), members, centroids, count, recall)
+    reach = _cells_to_search(trials, members, trained, count, recall)
+
+    def nearest_cells(scores: np.ndarray) -> np.ndarray:
+        order = np.argsort(-scores, kind="stable")
+        for_enough_members = np.searchsorted(sizes[order].cumsum(), count, side="right") + 1
+        return order[: max(reach, for_enough_members)].copy()
 
     @F.arrow_udf("array<int>")
     def searched_cells(vectors: pa.Array) -> pa.Array:
-        nearest_first = np.argsort(-_directions(vectors, width) @ centroids.value.T, kind="stable")
-        enough = (sizes[nearest_first].cumsum(axis=1) <= count).sum(axis=1) + 1
-        cells = [order[: max(reach, least)] for order, least in zip(nearest_first, enough)]
-        return pa.array(cells, pa.list_(pa.int32()))
+        return pa.array(map(nearest_cells, closeness(vectors)), pa.list_(pa.int32()))
 
     seekers = checkpoint(markets.withColumn("cells", searched_cells("vector")))
     return seekers.select("market_id", "vector", F.explode("cells").alias("cell")), members
 
 
 def _train_centroids(points: np.ndarray, n_cells: int) -> np.ndarray:
-    """Spherical k-means on the sample."""
+    """Spherical k-means on the sample. A centroid that attracts no point stays where it is."""
     distinct = np.random.default_rng(0).permutation(np.unique(points, axis=0))
     centroids = distinct[: min(n_cells, math.ceil(len(points) / 4))]
     for _ in range(_TRAINING_PASSES):
@@ -108,40 +119,46 @@ def _train_centroids(points: np.ndarray, n_cells: int) -> np.ndarray:
 
 
 def _cells_to_search(
-    trials: pa.Table, members: DataFrame, centroids: Broadcast, count: int, recall: float
+    trials: pa.Table, members: DataFrame, centroids: np.ndarray, count: int, recall: float
 ) -> int:
     """How many of their nearest cells hold the share ``recall`` of the trials' true neighbours."""
-    width = centroids.value.shape[1]
-    shared = members.sparkSession.sparkContext.broadcast(trials.take(np.arange(len(trials))))
+    width = centroids.shape[1]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _nearest(shared.value, pa.table(batch), width, count, "cell").to_batches()
-
-    truth = _best(members.mapInArrow(compare, f"{_PAIRS}, cell int"), count).collect()
-    closeness = _directions(trials["vector"], width) @ centroids.value.T
-    closeness_of = dict(zip(trials["market_id"].to_pylist(), closeness))
-    ranks = [(closeness_of[row.market_id] >= closeness_of[row.market_id][row.cell]).sum() for row in truth]
+            for block in pa.table(batch).to_batches(max(1, MAX_MATRIX_VALUES // width)):
+                yield from _nearest(trials, pa.table(block), width, count, "cell").to_batches()
+
+    true_neighbours = _best(members.mapInArrow(compare, f"{_PAIRS}, cell int"), count).collect()
+    closeness = _directions(trials["vector"], width) @ centroids.T
+    scores_of = dict(zip(trials["market_id"].to_pylist(), closeness))
+    ranks = [
+        np.count_nonzero(scores_of[pair.market_id] >= scores_of[pair.market_id][pair.cell])
+        for pair in true_neighbours
+    ]
     return int(np.quantile(ranks, recall, method="higher"))
 
 
-def _in_blocks(seekers: DataFrame, members: DataFrame, block_size: int) -> tuple[DataFrame, DataFrame]:
-    """Split both sides of every cell into blocks, and copy each block to those of the other side."""
+def _with_block_counts(
+    seekers: DataFrame, members: DataFrame, block_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with the number of blocks that each side of their cell needs."""
 
-    def block_counts(rows: DataFrame, side: str) -> DataFrame:
+    def blocks(rows: DataFrame, side: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / block_size).alias(f"{side}_blocks"))
 
-    # One row per centroid, and the centroids are bounded by MAX_SAMPLE_VALUES.
-    counts = checkpoint(block_counts(seekers, "seeker").join(block_counts(members, "member"), "cell"))
+    # One row per centroid, and the centroids are bounded by MAX_MATRIX_VALUES.
+    counts = checkpoint(blocks(seekers, "seeker").join(blocks(members, "member"), "cell"))
+    return seekers.join(F.broadcast(counts), "cell"), members.join(F.broadcast(counts), "cell")
 
-    def tiled(rows: DataFrame, side: str, other: str) -> DataFrame:
-        return rows.join(F.broadcast(counts), "cell").select(
-            *(F.col(name).alias(name) for name in ("cell", "market_id", "vector")),
-            F.pmod(F.xxhash64("market_id"), f"{side}_blocks").alias(f"{side}_block"),
-            F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block"),
-        )
 
-    return tiled(seekers, "seeker", "member"), tiled(members, "member", "seeker")
+def _tiled(rows: DataFrame, side: str, other: str) -> DataFrame:
+    """Each market in one block of its own side, once for every block of the other side."""
+    return rows.select(
+        *(F.col(name).alias(name) for name in ("cell", "market_id", "vector")),
+        F.pmod(F.hash("market_id"), f"{side}_blocks").alias(f"{side}_block"),
+        F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block"),
+    )
 
 
 def _directions(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -152,11 +169,12 @@ def _directions(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 def _nearest(seekers: pa.Table, members: pa.Table, width: int, count: int, *kept: str) -> pa.Table:
     """For each seeker, its ``count`` most similar members other than itself."""
     members = members.sort_by("market_id")
-    # Rounding makes equal cosines equal numbers, whichever block they were computed in.
-    similarity = np.round(
-        _directions(seekers["vector"], width) @ _directions(members["vector"], width).T, 12
-    )
-    similarity[np.equal.outer(np.asarray(seekers["market_id"]), np.asarray(members["market_id"]))] = -np.inf
+    cosines = _directions(seekers["vector"], width) @ _directions(members["vector"], width).T
+    # Dropping the last digits makes equal cosines equal numbers, whichever block computed them.
+    similarity = np.round(cosines, 12)
+    is_self = np.equal.outer(np.asarray(seekers["market_id"]), np.asarray(members["market_id"]))
+    similarity[is_self] = -np.inf
+
     rows = np.arange(len(seekers))
     chosen = np.empty((min(count, len(members)), len(seekers)), dtype=np.int64)
     scores = np.empty(chosen.shape)

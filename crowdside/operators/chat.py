@@ -101,21 +101,23 @@ def answer_report_requests(
     ).withColumnRenamed("fetched_at", "sent_at")
     requests = report_requests(events).select("event_id", "market_id", "sent_at")
 
-    # Downloads have no event id, so one made at the instant of a request sorts before it.
-    keys, order = ["market_id"], ["sent_at", "event_id"]
-    moments = report.newest_records(facts.unionByName(requests, True), *keys, *order)
-
     def carry_records(rows: DataFrame, timeline: Timeline) -> DataFrame:
         return timeline.running_max(rows, **{name: F.col(name) for name in report.RECORDS})
 
-    sizes = facts.select(*keys).union(events.select(*keys))
-    known = over_timelines(moments, keys, order, carry_records, sized_by=sizes)
+    # Downloads have no event id, so one made at the instant of a request sorts before it.
+    known = over_timelines(
+        facts.unionByName(requests, allowMissingColumns=True),
+        keys=["market_id"],
+        order=["sent_at", "event_id"],
+        look_back=carry_records,
+        collapse=report.newest_records,
+    )
     answered = known.where(F.col("event_id").isNotNull())
     return report.position_report(answered, "event_id", "market_id", "sent_at")
 
 
 def render_chat_replies(routed: DataFrame, answers: DataFrame) -> DataFrame:
-    """The text of every reply: a fixed one, or the answered report stamped with the request time."""
+    """The text of every reply: a fixed one, or the report stamped with the request's time."""
     fixed = literal_map(REPLY_TEXTS, "string")
     event = ("event_id", "market_id", "sent_at")
     reports = answers.select(

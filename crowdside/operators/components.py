@@ -50,5 +50,6 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a lesser neighbour has no other."""
-    degrees = _both_ways(edges).groupBy("node").agg(F.min("root").alias("least"), F.count("*").alias("n"))
-    return degrees.where((F.col("least") < F.col("node")) & (F.col("n") > 1)).isEmpty()
+    is_inner = (F.min("root") < F.col("node")) & (F.count("*") > 1)
+    nodes = _both_ways(edges).groupBy("node").agg(is_inner.alias("is_inner"))
+    return nodes.where("is_inner").isEmpty()

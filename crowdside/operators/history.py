@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdside.functions.clock import timestamp_of
@@ -20,35 +20,37 @@ def position_version_history(updates: DataFrame) -> DataFrame:
     Consecutive fetches with the same nets are one state. Of several downloads made at one
     instant only the last counts, so no span is empty.
     """
-    fetches = newest(updates, (*POSITION_KEY, "fetched_at"), "payload_id")
+    fetches = updates.select(*POSITION_KEY, *VERSION, *NETS)
+    return over_timelines(fetches, POSITION_KEY, ["fetched_at"], _states, collapse=newest)
 
-    def number_states(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        rows = timeline.previous(rows, "before", nets())
-        rows = rows.withColumn("is_change", ~F.col("before").eqNullSafe(nets()))
-        return timeline.running_sum(rows, version_no=F.col("is_change").cast("int"))
 
-    numbered = over_timelines(fetches, POSITION_KEY, ["fetched_at"], number_states, updates)
+def _states(fetches: DataFrame, timeline: Timeline) -> DataFrame:
+    is_change, is_end = F.col("is_change"), F.col("is_end")
+    compared = timeline.previous(fetches, "before", nets())
+    marked = compared.withColumn("is_change", ~F.col("before").eqNullSafe(nets()))
+    numbered = timeline.running_sum(marked, state_no=is_change.cast("int"))
 
     # The fetch that starts a state is also handed to the state before it, as that one's end.
-    is_end = F.col("is_end")
-    roles = F.when(F.col("is_change") & (F.col("version_no") > 1), F.lit([False, True]))
-    first = F.min(F.when(~is_end, F.struct(*VERSION, *NETS)))
+    roles = F.when(is_change & (F.col("state_no") > 1), F.lit([False, True]))
+    version_no = (F.col("state_no") - is_end.cast("int")).cast("int")
+    started_at = F.when(is_change & ~is_end, F.col("fetched_at"))
     return (
         numbered.withColumn("is_end", F.explode(roles.otherwise(F.lit([False]))))
-        .groupBy(*POSITION_KEY, (F.col("version_no") - is_end.cast("int")).cast("int").alias("version_no"))
+        .groupBy(*POSITION_KEY, version_no.alias("version_no"))
         .agg(
-            first.alias("first"),
+            *(F.max_by(name, started_at).alias(name) for name in (*NETS, "payload_id")),
+            F.max(started_at).alias("valid_from"),
             F.max(F.when(is_end, F.col("fetched_at"))).alias("valid_to"),
             F.count_if(~is_end).alias("n_fetches"),
         )
         .select(
             *POSITION_KEY,
             "version_no",
-            *(f"first.{name}" for name in NETS),
-            retail_net(F.col("first")).alias("retail_net"),
-            F.col("first.fetched_at").alias("valid_from"),
+            *NETS,
+            retail_net().alias("retail_net"),
+            "valid_from",
             "valid_to",
-            "first.payload_id",
+            "payload_id",
             "n_fetches",
         )
     )
@@ -56,13 +58,11 @@ def position_version_history(updates: DataFrame) -> DataFrame:
 
 def ratio_restatements(ratios: DataFrame, updates: DataFrame) -> DataFrame:
     """Every figure that a download changed against the version before it, old and new."""
-    pooled = pool(ratios, updates)
-    versions = newest(without_nan(pooled), (*MARKET_DAY, *VERSION))
 
     def with_previous(rows: DataFrame, timeline: Timeline) -> DataFrame:
         return timeline.previous(rows, "before", F.struct("payload_id", *FIGURES))
 
-    def change(figure: str):
+    def change(figure: str) -> Column:
         old, new = F.col("before")[figure], F.col(figure)
         return F.struct(
             F.lit(figure).alias("figure"),
@@ -71,8 +71,9 @@ def ratio_restatements(ratios: DataFrame, updates: DataFrame) -> DataFrame:
             (~old.eqNullSafe(new)).alias("differs"),
         )
 
+    versions = without_nan(pool(ratios, updates))
     return (
-        over_timelines(versions, MARKET_DAY, VERSION, with_previous, pooled)
+        over_timelines(versions, MARKET_DAY, VERSION, with_previous, collapse=newest)
         .where(F.col("before").dropFields("payload_id") != F.struct(*FIGURES))
         .select(
             *MARKET_DAY,

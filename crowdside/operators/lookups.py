@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from crowdside.functions.nets import retail_net
 from crowdside.functions.numbers import finite
 from crowdside.operators.merge import newest, without_nan
+from crowdside.operators.timeline import Timeline, over_timelines
 from crowdside.schemas import FIGURES, MARKET_DAY, NETS, POSITION_KEY, SERIES, TableSpec
 
 _JSON_OPTIONS = {
@@ -25,7 +26,7 @@ _JSON_OPTIONS = {
 
 def latest_ratios(ratios: DataFrame, count: int | None = 5) -> DataFrame:
     """Each market's ``count`` newest put/call rows, ranked from 1; ``None`` ranks them all."""
-    ranked = _leading(ratios.select(*MARKET_DAY, *FIGURES), [F.desc("report_date")], count)
+    ranked = _leading(ratios.select(*MARKET_DAY, *FIGURES), count)
     return without_nan(ranked).select("row_rank", *MARKET_DAY, *FIGURES)
 
 
@@ -34,8 +35,7 @@ def latest_positions(
 ) -> DataFrame:
     """Each market's ``count`` newest rows of ``product``, or of all its products taken together."""
     rows = positions.where(F.col("product") == product) if product else positions
-    order = [F.desc("report_date"), F.asc("product")]
-    return _leading(rows.select(*POSITION_KEY, *NETS), order, count).select(
+    return _leading(rows.select(*POSITION_KEY, *NETS), count, "product").select(
         F.lit(product or "").alias("product_filter"),
         "row_rank",
         *POSITION_KEY,
@@ -75,10 +75,21 @@ def row_json(rows: DataFrame) -> Column:
     return F.to_json(F.struct(*fields), _JSON_OPTIONS)
 
 
-def _leading(rows: DataFrame, order: list[Column], count: int | None) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("market_id").orderBy(*order))
-    ranked = rows.withColumn("row_rank", rank)
-    return ranked if count is None else ranked.where(F.col("row_rank") <= _check(count))
+def _leading(rows: DataFrame, count: int | None, *tie_breaks: str) -> DataFrame:
+    """The first ``count`` rows of each market, newest first, with their ``row_rank``."""
+    wanted = F.lit(True) if count is None else F.col("row_rank") <= _check(count)
+    top_k_limit = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    if count is not None and count <= top_k_limit:
+        newest_first = Window.partitionBy("market_id").orderBy(F.desc("report_date"), *tie_breaks)
+        return rows.withColumn("row_rank", F.row_number().over(newest_first)).where(wanted)
+
+    # Beyond its limit Spark would sort each market whole.
+    def rank(market_rows: DataFrame, timeline: Timeline) -> DataFrame:
+        return timeline.running_sum(market_rows, row_rank=F.lit(1))
+
+    aged = rows.withColumn("age", -F.unix_date("report_date"))
+    ranked = over_timelines(aged, ["market_id"], ["age", *tie_breaks], rank).where(wanted)
+    return ranked.withColumn("row_rank", F.col("row_rank").cast("int"))
 
 
 def _check(count: int) -> int:

@@ -13,13 +13,8 @@ from crowdside.functions.binding import let, with_computed
 from crowdside.functions.clock import PUBLICATION_SECOND, local_day, second_of_day
 from crowdside.functions.text import utf8_length
 from crowdside.operators.documents import DOWNLOAD, POSITIONS_FEED, RATIOS_FEED, once
-from crowdside.operators.position_pages import (
-    STANDARD_LAYOUT,
-    PageLayout,
-    assess_pages,
-    read_data_rows,
-    read_labels,
-)
+from crowdside.operators.page_layout import STANDARD_LAYOUT, PageLayout
+from crowdside.operators.position_pages import assess_pages, read_data_rows, read_labels
 from crowdside.operators.ratio_payloads import assess_payloads
 from crowdside.operators.timeline import Timeline, over_timelines
 from crowdside.schemas import VERSION
@@ -53,7 +48,7 @@ def publication_delay(payloads: DataFrame) -> DataFrame:
     """Per market and day, when the ratios first arrived fresh and what was refused until then."""
     keys = ("market_id", "fetch_day")
     dated = payloads.withColumn("fetch_day", local_day("fetched_at"))
-    attempts = once(assess_payloads(dated).select(*keys, *VERSION, "reason"))
+    attempts = assess_payloads(dated).select(*keys, *VERSION, "reason")
     reason, waiting = F.col("reason"), ~F.col("has_arrived")
 
     def mark_arrival(rows: DataFrame, timeline: Timeline) -> DataFrame:
@@ -85,7 +80,7 @@ def unchanged_downloads(pages: DataFrame, payloads: DataFrame) -> DataFrame:
 
     unchanged = F.col("before.digest") == F.col("digest")
     return (
-        over_timelines(downloads.distinct(), keys, VERSION, with_previous, sized_by=downloads)
+        over_timelines(downloads, keys, VERSION, with_previous, sized_by=downloads)
         .groupBy(*keys)
         .agg(
             F.count("*").alias("n_downloads"),
@@ -103,7 +98,7 @@ def page_layout_drift(pages: DataFrame, layout: PageLayout = STANDARD_LAYOUT) ->
     """
     widths = F.transform("data_rows", lambda row: layout.width(row))
     measured = with_computed(read_data_rows(pages, layout), "width", let(widths, _most_frequent))
-    measured = once(measured.where(F.col("width").isNotNull()).select(*DOWNLOAD, "width"))
+    measured = measured.where(F.col("width").isNotNull()).select(*DOWNLOAD, "width")
 
     def with_previous(rows: DataFrame, timeline: Timeline) -> DataFrame:
         return timeline.previous(rows, "before", F.struct("payload_id", "width"))

@@ -1,26 +1,23 @@
 """From downloaded position pages to the net open interest of each institution.
 
 A page lists products in blocks of three rows: dealers, investment trusts, foreign institutions.
-Every step here keeps one row per page and adds an array column to it, so parsing and the
-verdict on a page need no shuffle, stay in the JVM, and work on streams as well. Repeated
-deliveries are dropped afterwards, when a page has shrunk to a few numbers.
+Every step here keeps one row per page and adds an array column to it, so parsing and the verdict
+on a page need no shuffle and stay in the JVM. Repeated deliveries are dropped afterwards, when a
+page has shrunk to a few numbers.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdside.functions import markup
-from crowdside.functions.binding import let, literal_map, with_computed
+from crowdside.functions.binding import built_once, let, literal_map, with_computed
 from crowdside.functions.clock import MARKET_ZONE, is_weekend, local_day, parse_date
-from crowdside.functions.markup import has_attribute, has_class, opening_tag, tag_start, until
 from crowdside.functions.nets import retail_net
 from crowdside.functions.numbers import lenient_integer
-from crowdside.functions.text import strip
 from crowdside.operators.documents import DOWNLOAD, accepted, once
+from crowdside.operators.page_layout import STANDARD_LAYOUT, PageLayout
 from crowdside.schemas import INSTITUTIONS, NETS
 
 # How a page prints its date, and the institution that each row of a block should name.
@@ -30,92 +27,38 @@ INSTITUTION_NAMES = {"prop": "自營商", "itf": "投信", "foreign": "外資"}
 # A dictionary up to this size becomes part of the plan; a larger one is joined.
 MAX_INLINE_PRODUCTS = 1_000
 
-_ROW_END = tag_start("/?+t(?:r|head|body|foot)", "/table")
-_CELL_END = tag_start("/?+t[dh]")
-
-
-def _next(tag: str) -> str:
-    """Pattern that skips to the end of the next ``tag``."""
-    return until(tag) + tag
-
-
-def _first_in_cell(opening: str, name: str) -> str:
-    """Pattern that captures the first ``opening`` element of the current cell, if it has one."""
-    return f"{until(opening, _CELL_END)}({opening}{markup.content_of(name, _CELL_END)})?"
-
-
-def _element_text(element: Column) -> Column:
-    """The trimmed text of a captured element; null if nothing was captured."""
-    return F.when(element != "", strip(markup.text_of(element)))
-
-
-_FIRST_FONT = _first_in_cell(opening_tag("font"), "font")
-
-
-@dataclass(frozen=True)
-class PageLayout:
-    """Where a page keeps its figures. The defaults are the markup that the markets publish."""
-
-    row: str = opening_tag("tr", has_class("12bk"))
-    label_cell: str = opening_tag("td", has_class("left_tit"), has_attribute("rowspan", "3"))
-    label_div: str = opening_tag("div", has_attribute("align", "center"))
-    value_cell: str = opening_tag("td", has_attribute("align", "right"), has_attribute("nowrap"))
-    net_index: int = 12
-
-    def data_rows(self, body: Column) -> Column:
-        """The markup inside each data row of a page, in order."""
-        rows = F.regexp_extract_all(markup.tidy(body), F.lit(f"{self.row}({until(_ROW_END)})"))
-        return F.coalesce(rows, F.array())
-
-    def label(self, row: Column) -> Column:
-        """The product name in a row's first label cell, or null."""
-        pattern = rf"\A{_next(self.label_cell)}{_first_in_cell(self.label_div, 'div')}"
-        return let(F.regexp_extract(row, pattern, 1), _element_text)
-
-    def width(self, row: Column) -> Column:
-        """The number of value cells in a row."""
-        return F.size(F.regexp_extract_all(row, F.lit(rf"\G{_next(self.value_cell)}()")))
-
-    def cell_values(self, row: Column) -> Column:
-        """The text of the first font in each value cell of a row; null for a cell without one."""
-        fonts = F.regexp_extract_all(row, F.lit(rf"\G{_next(self.value_cell)}{_FIRST_FONT}"))
-        return F.transform(fonts, _element_text)
-
-    def net_text(self, row: Column) -> Column:
-        """The one entry of ``cell_values`` that holds the net, found without reading the others."""
-        # Most cells repeat the first one's tag, and comparing is cheaper than reading attributes.
-        another = _next(rf"(?:\1|{self.value_cell})")
-        cell = rf"\A{until(self.value_cell)}({self.value_cell})(?:{another}){{{self.net_index}}}+"
-        return let(F.regexp_extract(row, cell + _FIRST_FONT, 2), _element_text)
-
-
-STANDARD_LAYOUT = PageLayout()
-
 
 def read_report_dates(pages: DataFrame) -> DataFrame:
     """Add ``report_date`` from the first date marker in the raw body, or else ``date_error``."""
-    printed = F.col("printed_date")
-    return (
-        with_computed(pages, "printed_date", F.regexp_extract("body", REPORT_DATE, 1))
-        .withColumn("report_date", parse_date(printed))
-        .withColumn(
-            "date_error",
-            F.when(printed.isNull() | (printed == ""), "no_report_date")
-            .when(F.col("report_date").isNull(), "bad_date"),
-        )
-        .drop("printed_date")
-    )
+    printed = F.regexp_extract(F.coalesce("body", F.lit("")), REPORT_DATE, 1)
+    return with_computed(pages, "printed", printed).withColumns(_date_or_error()).drop("printed")
+
+
+@built_once
+def _date_or_error() -> dict[str, Column]:
+    report_date = parse_date(F.col("printed"))
+    error = F.when(F.col("printed") == "", "no_report_date").when(report_date.isNull(), "bad_date")
+    return {"report_date": report_date, "date_error": error}
 
 
 def read_data_rows(pages: DataFrame, layout: PageLayout = STANDARD_LAYOUT) -> DataFrame:
     """Add ``data_rows``, the markup of each data row."""
-    return with_computed(pages, "data_rows", layout.data_rows(F.col("body")))
+    return with_computed(pages, "data_rows", _data_rows(layout))
+
+
+@built_once
+def _data_rows(layout: PageLayout) -> Column:
+    return let(layout.abbreviate(F.col("body")), layout.data_rows)
 
 
 def read_labels(pages: DataFrame, layout: PageLayout = STANDARD_LAYOUT) -> DataFrame:
     """Add ``data_rows`` and ``labels``, the product name that each of them shows, if any."""
-    labels = F.transform("data_rows", lambda row: layout.label(row))
-    return with_computed(read_data_rows(pages, layout), "labels", labels)
+    return with_computed(read_data_rows(pages, layout), "labels", _labels(layout))
+
+
+@built_once
+def _labels(layout: PageLayout) -> Column:
+    return F.transform("data_rows", layout.label)
 
 
 def match_products(pages: DataFrame, products: DataFrame) -> DataFrame:
@@ -147,21 +90,32 @@ def expand_product_blocks(pages: DataFrame) -> DataFrame:
     Rows are taken by position alone, so a short block borrows from the next product and the
     rows past the end of the page are null.
     """
+    return with_computed(pages, "blocks", _blocks()).drop("data_rows", "row_products")
+
+
+@built_once
+def _blocks() -> Column:
     rows, row_products = F.col("data_rows"), F.col("row_products")
 
-    def block(product: Column) -> Column:
-        last = (F.size(rows) - F.array_position(F.reverse(row_products), product)).cast("int")
-        return let(
-            last,
-            lambda anchor: F.struct(
-                product.alias("product"),
-                anchor.alias("anchor"),
-                F.array(*(F.get(rows, anchor + i) for i in range(len(NETS)))).alias("rows"),
-            ),
+    def anchor_of(product: Column) -> Column:
+        return (F.size(rows) - F.array_position(F.reverse(row_products), product)).cast("int")
+
+    def block_at(anchor: Column) -> Column:
+        return F.struct(
+            F.get(row_products, anchor).alias("product"),
+            anchor.alias("anchor"),
+            F.array(*(F.get(rows, anchor + place) for place in range(len(NETS)))).alias("rows"),
         )
 
-    blocks = F.transform(F.array_distinct(F.array_compact(row_products)), block)
-    return with_computed(pages, "blocks", blocks).drop("data_rows", "row_products")
+    anchors = F.transform(F.array_distinct(F.array_compact(row_products)), anchor_of)
+    return F.transform(anchors, block_at)
+
+
+def read_blocks(
+    pages: DataFrame, products: DataFrame, layout: PageLayout = STANDARD_LAYOUT
+) -> DataFrame:
+    """Add the ``blocks`` of the tracked products that each page lists."""
+    return expand_product_blocks(match_products(read_labels(pages, layout), products))
 
 
 def pivot_institutions(pages: DataFrame, layout: PageLayout = STANDARD_LAYOUT) -> DataFrame:
@@ -169,16 +123,21 @@ def pivot_institutions(pages: DataFrame, layout: PageLayout = STANDARD_LAYOUT) -
 
     A net that is missing is 0; one that is malformed is null, and so is the retail net then.
     """
+    return with_computed(pages, "records", _records(layout)).drop("blocks")
+
 
+@built_once
+def _records(layout: PageLayout) -> Column:
     def record(block: Column) -> Column:
         def fields(legs: Column) -> Column:
-            named = [legs[i].alias(name) for i, name in enumerate(NETS)]
+            named = [legs[place].alias(name) for place, name in enumerate(NETS)]
             retail = retail_net(F.struct(*named)).alias("retail_net")
             return F.struct(block["product"].alias("product"), *named, retail)
 
-        return let(F.transform(block["rows"], lambda row: lenient_integer(layout.net_text(row))), fields)
+        legs = F.transform(block["rows"], lambda row: lenient_integer(layout.net_text(row)))
+        return let(legs, fields)
 
-    return with_computed(pages, "records", F.transform("blocks", record)).drop("blocks")
+    return F.transform("blocks", record)
 
 
 def gate_weekdays(pages: DataFrame, zone: str = MARKET_ZONE) -> DataFrame:
@@ -198,7 +157,7 @@ def assess_pages(
     The reason is the first of ``weekend``, ``no_report_date``, ``bad_date``, ``bad_number`` and
     ``no_products`` that applies. ``force`` turns the weekend rule off.
     """
-    parsed = pivot_institutions(_blocks(read_report_dates(pages), products, layout), layout)
+    parsed = pivot_institutions(read_blocks(read_report_dates(pages), products, layout), layout)
     reason = F.coalesce(
         "date_error",
         F.when(F.exists("records", lambda record: record["retail_net"].isNull()), "bad_number"),
@@ -213,6 +172,11 @@ def position_rows(assessed: DataFrame) -> DataFrame:
     return accepted(assessed).select(*DOWNLOAD, "report_date", F.inline("records"))
 
 
+def archive_rows(assessed: DataFrame) -> DataFrame:
+    """The accepted pages as rows of the archive, filed under the date that they print."""
+    return accepted(assessed).select(*DOWNLOAD, "report_date", F.col("body").alias("html_content"))
+
+
 def extract_report_dates(pages: DataFrame) -> DataFrame:
     """The day that each page describes and how many days old that was at the fetch."""
     return once(
@@ -228,16 +192,11 @@ def extract_report_dates(pages: DataFrame) -> DataFrame:
 
 def extract_page_rows(pages: DataFrame, layout: PageLayout = STANDARD_LAYOUT) -> DataFrame:
     """Every data row of every page, numbered, with its product label and its value cells."""
-    rows = F.transform(
-        "data_rows",
-        lambda row: F.struct(
-            layout.label(row).alias("label"), layout.cell_values(row).alias("cell_values")
-        ),
-    )
+    cell_values = F.transform("data_rows", layout.cell_values).alias("cell_values")
     return (
-        once(read_data_rows(pages, layout).select("payload_id", rows.alias("rows")))
-        .select("payload_id", F.posexplode("rows").alias("row_idx", "row"))
-        .select("payload_id", "row_idx", "row.*")
+        once(read_labels(pages, layout).select("payload_id", "labels", cell_values))
+        .select("payload_id", "labels", F.posexplode("cell_values").alias("row_idx", "cell_values"))
+        .select("payload_id", "row_idx", F.get("labels", "row_idx").alias("label"), "cell_values")
     )
 
 
@@ -284,10 +243,6 @@ def parse_position_pages(
     )
 
 
-def _blocks(pages: DataFrame, products: DataFrame, layout: PageLayout) -> DataFrame:
-    return expand_product_blocks(match_products(read_labels(pages, layout), products))
-
-
 def _legs(
     pages: DataFrame, products: DataFrame, layout: PageLayout, check_names: bool = False
 ) -> DataFrame:
@@ -309,5 +264,5 @@ def _legs(
         return F.transform(block["rows"], leg)
 
     legs = F.flatten(F.transform("blocks", legs_of)).alias("legs")
-    per_page = once(_blocks(pages, products, layout).select("payload_id", "market_id", legs))
+    per_page = once(read_blocks(pages, products, layout).select("payload_id", "market_id", legs))
     return per_page.select("payload_id", "market_id", F.inline("legs"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crowdside.functions.binding import let, with_computed
+from crowdside.functions.binding import built_once, let, with_computed
 from crowdside.functions.clock import MARKET_ZONE, local_day, parse_date
 from crowdside.functions.numbers import is_missing, strict_count, strict_decimal
 from crowdside.functions.text import SPACE, strip
@@ -40,37 +40,37 @@ def read_delimited(routed: DataFrame) -> DataFrame:
     Data runs from the first line that starts with a date to the end, footers included. That
     line also decides whether commas or white space separate the fields.
     """
-    text = F.when(F.col("payload_format") == "csv", F.coalesce("body", F.lit("")))
-    lines = F.transform(F.split(F.regexp_replace(text, r"\A\x{FEFF}+", ""), r"\R"), strip)
+    delimited = F.when(F.col("payload_format") == "csv", _delimited())
+    return with_computed(routed, "delimited", delimited)
+
 
+@built_once
+def _delimited() -> Column:
     def from_first_date(lines: Column) -> Column:
         starts = F.transform(lines, lambda line: line.rlike(rf"\A{FIRST_DATE}(?:[,{SPACE}]|\z)"))
-        return let(
-            F.array_position(starts, True).cast("int"),
-            lambda first: F.when(first > 0, F.slice(lines, first, F.size(lines))).otherwise(F.array()),
-        )
+        first = F.array_position(F.array_append(starts, True), True).cast("int")
+        return F.slice(lines, first, F.size(lines))
 
     def fields(lines: Column) -> Column:
-        has_comma = F.get(lines, 0).contains(",")
-        spaced = F.lit(rf"([^{SPACE}]+)")
-        return F.when(has_comma, F.transform(lines, _comma_fields)).otherwise(
-            F.transform(lines, lambda line: F.regexp_extract_all(line, spaced))
-        )
+        at_commas = F.when(F.get(lines, 0).contains(","), F.transform(lines, _comma_fields))
+        return at_commas.otherwise(F.transform(lines, _spaced_fields))
+
+    def padded(row: Column) -> Column:
+        return F.concat(row, F.array_repeat(F.lit(""), WIDTH - F.size(row)))
 
     def checked(rows: Column) -> Column:
         misfit = (F.size(F.get(rows, 0)) != WIDTH) | F.exists(rows, lambda row: F.size(row) > WIDTH)
         error = F.when(F.size(rows) == 0, "no_date_row").when(misfit, "bad_width")
-        padded = F.transform(
-            rows, lambda row: F.concat(row, F.array_repeat(F.lit(""), WIDTH - F.size(row)))
-        )
-        return let(
-            error,
-            lambda error: F.struct(F.when(error.isNull(), padded).alias("rows"), error.alias("error")),
-        )
-
-    data_lines = let(F.array_remove(lines, ""), from_first_date)
-    delimited = F.when(F.col("payload_format") == "csv", let(let(data_lines, fields), checked))
-    return with_computed(routed, "delimited", delimited)
+        table = F.when(error.isNull(), F.transform(rows, padded))
+        return F.struct(table.alias("rows"), error.alias("error"))
+
+    text = F.ltrim(F.coalesce("body", F.lit("")), F.lit("\N{BYTE ORDER MARK}"))
+    lines = F.array_remove(F.transform(F.split(text, r"\R"), strip), "")
+    return let(let(let(lines, from_first_date), fields), checked)
+
+
+def _spaced_fields(line: Column) -> Column:
+    return F.regexp_extract_all(line, F.lit(f"([^{SPACE}]+)"))
 
 
 def _comma_fields(line: Column) -> Column:
@@ -89,12 +89,17 @@ def read_dated_table(gridded: DataFrame) -> DataFrame:
 
     Header rows do not count, and neither does a first body row headed 日期.
     """
+    return with_computed(gridded, "dated_table", _dated_table()).drop("grids")
+
 
+@built_once
+def _dated_table() -> Column:
     def first_cell(rows: Column) -> Column:
         return F.get(F.get(rows, 0), 0)
 
     def below_heading(rows: Column) -> Column:
-        return F.when(first_cell(rows) == DATE_HEADING, F.slice(rows, 2, F.size(rows))).otherwise(rows)
+        is_headed = first_cell(rows) == DATE_HEADING
+        return F.when(is_headed, F.slice(rows, 2, F.size(rows))).otherwise(rows)
 
     def candidate(grid: Column, table_idx: Column) -> Column:
         body = F.filter(grid, lambda row: row["section"] == "body")["cells"]
@@ -104,8 +109,7 @@ def read_dated_table(gridded: DataFrame) -> DataFrame:
         rows = table["rows"]
         return (F.size(F.get(rows, 0)) == WIDTH) & first_cell(rows).rlike(rf"\A{FIRST_DATE}\z")
 
-    chosen = F.get(F.filter(F.transform("grids", candidate), qualifies), 0)
-    return with_computed(gridded, "dated_table", chosen).drop("grids")
+    return F.get(F.filter(F.transform("grids", candidate), qualifies), 0)
 
 
 def read_ratio_rows(payloads: DataFrame) -> DataFrame:
@@ -115,14 +119,18 @@ def read_ratio_rows(payloads: DataFrame) -> DataFrame:
     """
     read = read_delimited(read_dated_table(read_grids(route_payloads(payloads))))
     no_table = (F.col("payload_format") == "html") & F.col("dated_table").isNull()
-    records = F.transform(F.coalesce("delimited.rows", "dated_table.rows"), _typed_row)
     return (
-        with_computed(read, "records", records)
+        with_computed(read, "records", _records())
         .withColumn("table_error", F.when(no_table, "no_table").otherwise(F.col("delimited.error")))
         .drop("payload_format", "delimited", "dated_table")
     )
 
 
+@built_once
+def _records() -> Column:
+    return F.transform(F.coalesce("delimited.rows", "dated_table.rows"), _typed_row)
+
+
 def _typed_row(cells: Column, row_idx: Column) -> Column:
     texts = {name: cells[place] for place, name in enumerate(FIGURES, start=1)}
     figures = [

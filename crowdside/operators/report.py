@@ -7,16 +7,18 @@ to newest, so the same ``max`` picks them in a batch, along a timeline and in a
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crowdside.functions.binding import built_once
 from crowdside.functions.clock import time_of_day, timestamp_of
 from crowdside.functions.nets import inst_net, retail_net
 from crowdside.functions.numbers import nan_to_null, shortest_decimal, signed_text, two_decimals
 from crowdside.operators.merge import precedence
-from crowdside.schemas import FIGURES, MICRO, MINI, NETS, PUBLISHED_RATIOS
+from crowdside.schemas import FIGURES, MARKET_DAY, MICRO, MINI, NETS, PUBLISHED_RATIOS
 
 RATIO = "pc_ratio"
 RECORDS = (MINI, MICRO, RATIO)
@@ -62,14 +64,14 @@ def only_report_ratio(ratios: DataFrame) -> DataFrame:
     return ratios.drop(*(name for name in FIGURES if name != "pc_oi_ratio"))
 
 
-def newest_records(facts: DataFrame, *keys: str) -> DataFrame:
+def newest_records(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The newest of each of the three records per key."""
     return facts.groupBy(*keys).agg(*(F.max(name).alias(name) for name in RECORDS))
 
 
 def latest_snapshot(positions: DataFrame, ratios: DataFrame) -> DataFrame:
     """Each market's newest ``mtx``, ``imtx`` and ``pc_ratio`` records, in one aggregation."""
-    return newest_records(report_facts(positions, ratios), "market_id")
+    return newest_records(report_facts(positions, ratios), ["market_id"])
 
 
 def position_report(snapshots: DataFrame, *kept: str) -> DataFrame:
@@ -100,7 +102,7 @@ def report_history(positions: DataFrame, ratios: DataFrame) -> DataFrame:
     calendar.
     """
     facts = report_facts(positions, only_report_ratio(ratios), "report_date")
-    days = newest_records(facts, "market_id", "report_date")
+    days = newest_records(facts, MARKET_DAY)
     so_far = (
         Window.partitionBy("market_id")
         .orderBy("report_date")
@@ -143,7 +145,11 @@ def render_reports(reports: DataFrame, now: datetime) -> DataFrame:
 
 def export_json(snapshots: DataFrame) -> DataFrame:
     """Each snapshot as one compact JSON document with a fixed member order and explicit nulls."""
+    return snapshots.select("market_id", _snapshot_json().alias("snapshot_json"))
 
+
+@built_once
+def _snapshot_json() -> Column:
     def date_of(record: Column) -> Column:
         return F.format_string('"%s"', record["report_date"].cast("string"))
 
@@ -161,7 +167,7 @@ def export_json(snapshots: DataFrame) -> DataFrame:
         MICRO: position(MICRO),
         RATIO: F.when(ratio.isNotNull(), _json_object({"date": date_of(ratio), **figures})),
     }
-    return snapshots.select("market_id", _json_object(document).alias("snapshot_json"))
+    return _json_object(document)
 
 
 def _json_object(members: dict[str, Column]) -> Column:

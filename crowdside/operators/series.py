@@ -74,7 +74,8 @@ def retail_daily_change(positions: DataFrame) -> DataFrame:
         retail_series(positions)
         .withColumns({"previous_date": F.lag("report_date").over(along_series()), **changes})
         .where(F.col("previous_date").isNotNull())
-        .select(*POSITION_KEY, "previous_date", "retail_net", *changes, main_mover.alias("main_mover"))
+        .select(*POSITION_KEY, "previous_date", "retail_net", *changes)
+        .withColumn("main_mover", main_mover)
     )
 
 
@@ -226,7 +227,7 @@ def top_retail_movers(positions: DataFrame, count: int = 10) -> DataFrame:
 
 
 def ratio_trailing_rank(ratios: DataFrame, readings: int = 60) -> DataFrame:
-    """Where each open-interest ratio stands among its market's last ``readings``, itself included."""
+    """Each open-interest ratio's place among its market's last ``readings``, itself included."""
     trailing = Window.partitionBy("market_id").orderBy("report_date").rowsBetween(1 - readings, 0)
     descending, size = F.col("descending"), F.size("descending")
     upper, lower = (descending[F.shiftright(place, 1)] for place in (size - 1, size))
@@ -260,16 +261,17 @@ def put_call_rollup(ratios: DataFrame) -> DataFrame:
         F.max(closing_day).alias("closing_date"),
         F.max_by("pc_oi_ratio", closing_day).alias("closing_oi_ratio"),
     )
-    labels = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
+    labels = (F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
     puts, calls = (F.sum(name) for name in volumes)
+    pooled_ratio = F.try_divide(100.0 * puts.cast("double"), calls.cast("double"))
     return (
-        months.withColumn("period_label", F.explode(labels))
+        months.withColumn("period_label", F.explode(F.array(*labels)))
         .groupBy("market_id", "period_label")
         .agg(
             F.sum("n_days").alias("n_days"),
             puts.try_cast("bigint").alias("put_volume"),
             calls.try_cast("bigint").alias("call_volume"),
-            F.try_divide(100.0 * puts.cast("double"), calls.cast("double")).alias("pooled_volume_ratio"),
+            pooled_ratio.alias("pooled_volume_ratio"),
             F.max("closing_date").alias("closing_date"),
             F.max_by("closing_oi_ratio", "closing_date").alias("closing_oi_ratio"),
         )

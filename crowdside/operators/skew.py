@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Session settings: the number of rows from which a key is hot, and up to which a lookup table
@@ -26,13 +26,12 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     estimate costs time and never rows. The list holds the ``MAX_HOT_KEYS`` largest keys; any key
     that it leaves out has at most that fraction of the rows.
     """
-    spark = rows.sparkSession
     threshold = _setting(rows, HOT_KEY_ROWS)
     fraction = min(1.0, _SIGHTINGS / threshold)
     seen = rows.select(*keys).sample(fraction=fraction, seed=0).groupBy(*keys).count()
-    largest = seen.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count")).select(*keys)
-    found = largest.take(MAX_HOT_KEYS)
-    return F.broadcast(spark.createDataFrame(found, largest.schema)) if found else None
+    frequent = seen.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"))
+    found = frequent.limit(MAX_HOT_KEYS).select(*keys).toArrow()
+    return F.broadcast(rows.sparkSession.createDataFrame(found)) if len(found) else None
 
 
 def join_salted(
@@ -53,15 +52,19 @@ def join_salted(
         return rows.join(lookup, keys, how)
     hot = hot.withColumn("salts", F.lit(shuffle_tasks(rows)))
     salts = F.coalesce("salts", F.lit(1))
-    salted = rows.join(hot, keys, "left").withColumn("salt", F.pmod(F.hash(*rows.columns), salts))
-    copied = lookup.join(hot, keys, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.drop("salts").join(copied.drop("salts"), [*keys, "salt"], how).drop("salt")
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, keys, "left").withColumn("salt", salt).drop("salts")
+
+    salted = with_salt(rows, F.pmod(F.hash(*rows.columns), salts))
+    copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [*keys, "salt"], how).drop("salt")
 
 
 def join_sized(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_rows: int, how: str = "inner"
 ) -> DataFrame:
-    """Broadcast a ``lookup`` that was counted to have few enough rows; otherwise ``join_salted``."""
+    """Broadcast a ``lookup`` that was counted to have few enough rows, or else ``join_salted``."""
     if lookup_rows <= _setting(rows, BROADCAST_ROWS):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return join_salted(rows, lookup, keys, how)

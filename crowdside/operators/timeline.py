@@ -4,12 +4,12 @@ A stored series has one row per day, so a plain window over it is safe. Download
 chat events have no such bound: one key may hold a third of a table, and a plain window would
 sort all of that in one task. ``over_timelines`` finds such keys from a sample, cuts them into
 slices of equal size, and lets each slice start from a summary of the slices before it. All other
-keys take the plain window. The sample chooses the route only; results are exact either way.
+keys take the plain window and a single shuffle. Results are exact on either route.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -23,8 +23,8 @@ from crowdside.sources.scratch import checkpoint
 class Timeline:
     """Looks back along the rows of each key, in an ``order`` that has no ties."""
 
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
+    keys: Sequence[str]
+    order: Sequence[str]
 
     def previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the struct ``value`` of the row before; null in a key's first row."""
@@ -32,15 +32,14 @@ class Timeline:
 
     def running_sum(self, rows: DataFrame, **values: Column) -> DataFrame:
         """Add the sum of each value, which is never null, up to and including the row."""
-        return self._running(rows, F.sum, values)
+        return rows.withColumns({name: F.sum(v).over(self._so_far()) for name, v in values.items()})
 
     def running_max(self, rows: DataFrame, **values: Column) -> DataFrame:
         """Add the greatest of each value up to and including the row, ignoring nulls."""
-        return self._running(rows, F.max, values)
+        return rows.withColumns({name: F.max(v).over(self._so_far()) for name, v in values.items()})
 
-    def _running(self, rows: DataFrame, aggregate: Callable, values: dict[str, Column]) -> DataFrame:
-        so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return rows.withColumns({name: aggregate(v).over(so_far) for name, v in values.items()})
+    def _so_far(self) -> WindowSpec:
+        return self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(*self.order)
@@ -66,9 +65,8 @@ class SlicedTimeline(Timeline):
 
     def _carry(self, rows: DataFrame, fold: Callable, summaries: dict[str, Column]) -> DataFrame:
         """Join to each row the folded summaries of its key's earlier slices."""
-        earlier = (
-            Window.partitionBy(*self.keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-        )
+        slices = Window.partitionBy(*self.keys).orderBy("slice")
+        earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
         carried = (
             rows.groupBy(*self.keys, "slice")
             .agg(*(summary.alias(name) for name, summary in summaries.items()))
@@ -80,9 +78,9 @@ class SlicedTimeline(Timeline):
         )
         return rows.join(carried, [*self.keys, "slice"])
 
-    def _absorb(self, rows: DataFrame, names: Sequence[str], combine: Callable) -> DataFrame:
+    def _absorb(self, rows: DataFrame, names: Iterable[str], combine: Callable) -> DataFrame:
         combined = {name: combine(F.col(name), F.col(f"carried_{name}")) for name in names}
-        return rows.withColumns(combined).drop(*(f"carried_{name}" for name in names))
+        return rows.withColumns(combined).drop(*(f"carried_{name}" for name in combined))
 
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, "slice").orderBy(*self.order)
@@ -93,22 +91,31 @@ def over_timelines(
     keys: Sequence[str],
     order: Sequence[str],
     look_back: Callable[[DataFrame, Timeline], DataFrame],
-    sized_by: DataFrame,
+    collapse: Callable[[DataFrame, list[str]], DataFrame] = DataFrame.dropDuplicates,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """``look_back(rows, timeline)``, evaluated without any task holding a whole hot key.
 
-    ``keys`` are never null. ``sized_by`` is the table that ``rows`` come from; only its key
-    columns are read, so finding the hot keys parses no document.
+    ``keys`` are never null. ``collapse`` first reduces the rows that are equal in the keys and
+    the order, which it is given, to one. If ``rows`` are costly because they come from parsing,
+    ``sized_by`` is the table that they come from: only its keys are sampled, and ``rows`` are
+    computed once.
     """
-    keys, order = tuple(keys), tuple(order)
-    hot = hot_keys(sized_by, keys)
+    keys, place = list(keys), [*keys, *order]
+
+    def whole(timelines: DataFrame) -> DataFrame:
+        return look_back(collapse(timelines.repartition(*keys), place), Timeline(keys, order))
+
+    def in_slices(timelines: DataFrame) -> DataFrame:
+        ranged = collapse(timelines, place).repartitionByRange(shuffle_tasks(rows), *place)
+        # The checkpoint fixes the sampled slice boundaries for every later read and retry.
+        sliced = checkpoint(ranged.withColumn("slice", F.spark_partition_id()))
+        return look_back(sliced, SlicedTimeline(keys, order)).drop("slice")
+
+    hot = hot_keys(rows if sized_by is None else sized_by, keys)
     if hot is None:
-        return look_back(rows, Timeline(keys, order))
-
-    rows = checkpoint(rows)
-    long_timelines = rows.join(hot, list(keys), "left_semi")
-    ranged = long_timelines.repartitionByRange(shuffle_tasks(rows), *keys, *order)
-    # This checkpoint fixes the sampled slice boundaries for every later read and retry.
-    sliced = checkpoint(ranged.withColumn("slice", F.spark_partition_id()))
-    ordinary = look_back(rows.join(hot, list(keys), "left_anti"), Timeline(keys, order))
-    return ordinary.unionByName(look_back(sliced, SlicedTimeline(keys, order)).drop("slice"))
+        return whole(rows)
+    if sized_by is not None:
+        rows = checkpoint(rows)
+    ordinary, long = (rows.join(hot, keys, how) for how in ("left_anti", "left_semi"))
+    return whole(ordinary).unionByName(in_slices(long))

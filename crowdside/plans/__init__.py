@@ -1 +1 @@
-"""Batch jobs that change the store. Each can be run again after a stop and gives the same result."""
+"""Batch jobs that change the store. Running one again after a stop completes it."""

@@ -8,6 +8,7 @@ a stopped load has finished, running it again completes the rest.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
@@ -17,22 +18,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdside.functions.clock import is_weekend
-from crowdside.operators.documents import (
-    DOWNLOAD,
-    POSITIONS_FEED,
-    RATIOS_FEED,
-    accepted,
-    once,
-    refused,
-)
+from crowdside.operators.documents import DOWNLOAD, POSITIONS_FEED, RATIOS_FEED, once, refused
 from crowdside.operators.merge import count_changes
-from crowdside.operators.position_pages import assess_pages, position_rows
+from crowdside.operators.position_pages import archive_rows, assess_pages, position_rows
 from crowdside.operators.ratio_payloads import assess_payloads, ratio_rows
 from crowdside.plans.parallel import side_by_side
-from crowdside.schemas import FIGURES, MARKET_DAY, MICRO, MINI, NETS, POSITION_KEY, POSITIONS, VERSION
+from crowdside.schemas import FIGURES, MARKET_DAY, MICRO, MINI, NETS, POSITION_KEY, POSITIONS
 from crowdside.sources.scratch import checkpoint, staged
 from crowdside.sources.store import Store
 
+_log = logging.getLogger(__name__)
+
 
 class Status(str, Enum):
     """How a ratio load went for a market. Only ``NOT_UPDATED_YET`` is cured by waiting."""
@@ -44,7 +40,10 @@ class Status(str, Enum):
 
 @dataclass(frozen=True)
 class RatioLoad:
-    """The ``rows`` that a ratio load merges, and per market its counts and ``status``."""
+    """The ``rows`` that a ratio load merges, and per market its counts and ``status``.
+
+    ``rows`` is only a plan; the input is parsed for it when it is used.
+    """
 
     rows: DataFrame
     markets: DataFrame
@@ -72,7 +71,9 @@ def ingest_positions(
             changes = count_changes(before.read(before.periods_of(rows)), rows, POSITION_KEY, NETS)
             return checkpoint(_page_counts(assessed).join(changes, "market_id", "left").fillna(0))
 
-        return side_by_side(store.spark, summarise, *_page_writes(assessed, store))[0]
+        summary, *_ = side_by_side(store.spark, summarise, *_page_writes(assessed, store))
+    _log_totals(POSITIONS_FEED, summary)
+    return summary
 
 
 def ingest_ratios(payloads: DataFrame, store: Store, dry_run: bool = False) -> RatioLoad:
@@ -85,8 +86,11 @@ def ingest_ratios(payloads: DataFrame, store: Store, dry_run: bool = False) -> R
         return RatioLoad(rows, _market_statuses(assessed))
     with staged(assessed) as assessed:
         markets, *_ = side_by_side(
-            store.spark, lambda: checkpoint(_market_statuses(assessed)), *_ratio_writes(assessed, store)
+            store.spark,
+            lambda: checkpoint(_market_statuses(assessed)),
+            *_ratio_writes(assessed, store),
         )
+    _log_totals(RATIOS_FEED, markets.drop("status"))
     return RatioLoad(rows, markets)
 
 
@@ -110,6 +114,30 @@ def store_payloads(
         side_by_side(store.spark, *_ratio_writes(assessed, store, start))
 
 
+def quarantine_pages(
+    pages: DataFrame, store: Store, products: DataFrame, force: bool = False
+) -> DataFrame:
+    """Only the first half of a load: set refused pages aside and hand on the others' rows."""
+    with staged(assess_pages(pages, products, force)) as assessed:
+        rows, _ = side_by_side(
+            store.spark,
+            lambda: checkpoint(position_rows(once(assessed))),
+            lambda: store.add_refused_pages(refused(assessed, POSITIONS_FEED)),
+        )
+    return rows
+
+
+def quarantine_payloads(payloads: DataFrame, store: Store) -> DataFrame:
+    """Only the first half of a load: set refused downloads aside and hand on the others' rows."""
+    with staged(assess_payloads(payloads)) as assessed:
+        rows, _ = side_by_side(
+            store.spark,
+            lambda: checkpoint(ratio_rows(once(assessed))),
+            lambda: store.add_refused_payloads(refused(assessed, RATIOS_FEED)),
+        )
+    return rows
+
+
 def backfill(
     pages: DataFrame, payloads: DataFrame, store: Store, products: DataFrame, start: date
 ) -> None:
@@ -139,23 +167,18 @@ def loaded_days(positions: DataFrame, ratios: DataFrame) -> DataFrame:
     return days.fillna({"position_rows": 0, "has_ratios": False})
 
 
-def archive_rows(assessed: DataFrame) -> DataFrame:
-    """The accepted pages as rows of the archive, filed under the date that they print."""
-    return accepted(assessed).select(*MARKET_DAY, F.col("body").alias("html_content"), *VERSION)
-
-
 def _page_writes(assessed: DataFrame, store: Store, start: date | None = None) -> list[Callable]:
     return [
         lambda: store.upsert_raw_pages(_from(archive_rows(assessed), start)),
         lambda: store.upsert_positions(_from(position_rows(assessed), start)),
-        lambda: store.quarantine_pages(refused(assessed, POSITIONS_FEED)),
+        lambda: store.add_refused_pages(refused(assessed, POSITIONS_FEED)),
     ]
 
 
 def _ratio_writes(assessed: DataFrame, store: Store, start: date | None = None) -> list[Callable]:
     return [
         lambda: store.upsert_ratios(_from(ratio_rows(assessed), start)),
-        lambda: store.quarantine_payloads(refused(assessed, RATIOS_FEED)),
+        lambda: store.add_refused_payloads(refused(assessed, RATIOS_FEED)),
     ]
 
 
@@ -163,6 +186,12 @@ def _from(rows: DataFrame, start: date | None) -> DataFrame:
     return rows if start is None else rows.where(F.col("report_date") >= F.lit(start))
 
 
+def _log_totals(feed: str, per_market: DataFrame) -> None:
+    if _log.isEnabledFor(logging.INFO):
+        sums = (F.sum(name).alias(name) for name in per_market.drop("market_id").columns)
+        _log.info("loaded %s: %s", feed, per_market.agg(*sums).first().asDict())
+
+
 def _page_counts(assessed: DataFrame) -> DataFrame:
     is_accepted = F.col("reason").isNull()
     return (

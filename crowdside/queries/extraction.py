@@ -52,7 +52,8 @@ PAYLOAD_FORMATS_SQL = f"""
 SELECT DISTINCT payload_id, market_id,
     CASE WHEN regexp_matches(probe, '^<|<[tT][aA][bB][lL][eE]') THEN 'html' ELSE 'csv' END
         AS payload_format
-FROM (SELECT *, left(regexp_replace(body, '^{SPACE_SQL}+', ''), 4096) AS probe FROM ratio_payloads)"""
+FROM (SELECT *, left(regexp_replace(body, '^{SPACE_SQL}+', ''), 4096) AS probe
+    FROM ratio_payloads)"""
 
 
 def extract_delimited_rows(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from crowdside.operators import merge
-from crowdside.operators.position_pages import assess_pages
+from crowdside.operators.position_pages import archive_rows, assess_pages
 from crowdside.plans import loads
 from crowdside.plans.daily_run import run_daily
 from crowdside.plans.maintenance import repair_positions
@@ -58,15 +58,15 @@ QUALIFY row_number() OVER (PARTITION BY market_id, report_date
 
 def count_position_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per market, the rows that merging the waiting positions inserts, modifies or leaves."""
-    stored, waiting = (read_table(spark, sf_dir, name) for name in ("positions", "position_updates"))
+    stored = read_table(spark, sf_dir, "positions")
+    waiting = read_table(spark, sf_dir, "position_updates")
     return merge.count_changes(stored, waiting, POSITION_KEY, NETS)
 
 
 def count_ratio_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per market, the rows that merging the waiting ratios inserts, modifies or leaves."""
-    stored, waiting = (
-        merge.without_nan(read_table(spark, sf_dir, name)) for name in ("ratios", "ratio_updates")
-    )
+    stored = merge.without_nan(read_table(spark, sf_dir, "ratios"))
+    waiting = merge.without_nan(read_table(spark, sf_dir, "ratio_updates"))
     return merge.count_changes(stored, waiting, MARKET_DAY, FIGURES)
 
 
@@ -74,7 +74,8 @@ _OUTCOME_COUNTS_SQL = """
 outcomes AS (
     SELECT market_id, CASE WHEN old.version IS NULL THEN 'inserted'
         WHEN new.version <= old.version THEN 'outdated'
-        WHEN new.figures IS DISTINCT FROM old.figures THEN 'modified' ELSE 'unchanged' END AS outcome
+        WHEN new.figures IS DISTINCT FROM old.figures THEN 'modified'
+        ELSE 'unchanged' END AS outcome
     FROM new LEFT JOIN old USING (market_id, key))
 SELECT market_id, count(*) AS rows_total,
     count(*) FILTER (outcome = 'inserted') AS rows_inserted,
@@ -120,7 +121,8 @@ def force_reload_positions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What an administrator's reload, which ignores the weekend rule, changes in each market."""
     store = working_store(spark, sf_dir, POSITIONS, RAW_PAGES)
     pages = read_documents(spark, sf_dir, "position_pages")
-    summary = loads.ingest_positions(pages, store, read_table(spark, sf_dir, "products"), force=True)
+    products = read_table(spark, sf_dir, "products")
+    summary = loads.ingest_positions(pages, store, products, force=True)
     return summary.drop("rows_unchanged", "rows_outdated")
 
 
@@ -129,7 +131,7 @@ def archive_raw_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     store = working_store(spark, sf_dir, RAW_PAGES)
     pages = read_documents(spark, sf_dir, "position_pages")
     with staged(assess_pages(pages, read_table(spark, sf_dir, "products"))) as assessed:
-        store.upsert_raw_pages(loads.archive_rows(assessed))
+        store.upsert_raw_pages(archive_rows(assessed))
     return store.read(RAW_PAGES)
 
 
@@ -174,7 +176,8 @@ def landing_to_report(spark: SparkSession, sf_dir: str) -> DataFrame:
         lambda: write_landing_folder(read_table(spark, sf_dir, "landing_files"), landing_folder),
     )
     products, reports_folder = read_table(spark, sf_dir, "products"), scratch_path(spark, "reports")
-    return run_daily(landing_folder, store, products, reports_folder, REPORT_CLOCK).drop("report_text")
+    reports = run_daily(landing_folder, store, products, reports_folder, REPORT_CLOCK)
+    return reports.drop("report_text")
 
 
 def repair_positions_from_archive(spark: SparkSession, sf_dir: str) -> DataFrame:

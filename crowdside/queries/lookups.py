@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crowdside.operators import lookups
 from crowdside.queries.common import FIGURES_SQL, NETS_SQL, RETAIL_NET_SQL
-from crowdside.schemas import POSITION_KEY, POSITIONS, RATIOS, RAW_PAGES, VERSION
+from crowdside.schemas import POSITION_KEY, POSITIONS, RATIOS, RAW_PAGES, VERSION, TableSpec
 from crowdside.sources.inputs import read_table
 from crowdside.sources.store import Store
 
@@ -76,13 +76,12 @@ FROM raw_pages WHERE report_date = DATE '2023-12-21'"""
 
 def preview_stored_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five newest rows of each stored table, with all their columns as JSON."""
-    store = Store(spark, sf_dir)
-    previews = (
-        lookups.preview_table(store.table(spec).read_as_written(), spec).withColumn(
-            "table_name", F.lit(spec.name)
-        )
-        for spec in (POSITIONS, RATIOS, RAW_PAGES)
-    )
+
+    def preview(spec: TableSpec) -> DataFrame:
+        rows = lookups.preview_table(Store(spark, sf_dir).table(spec).read_newest(5), spec, 5)
+        return rows.withColumn("table_name", F.lit(spec.name))
+
+    previews = map(preview, (POSITIONS, RATIOS, RAW_PAGES))
     return reduce(lambda a, b: a.unionByName(b, True), previews).select(
         "table_name", "row_rank", *POSITION_KEY, "payload_id", "row_json"
     )

@@ -57,7 +57,7 @@ def robust_ratio_sensitivity(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def forecast_retail_net(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each retail net from November 2023 on, beside its forecast by a model of the months before."""
+    """Each retail net from November 2023 on, beside its forecast by a model of earlier months."""
     return forecast.forecast_retail_net(
         read_table(spark, sf_dir, "positions"),
         read_table(spark, sf_dir, "ratios"),

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdside.operators import audits, merge, monitoring, position_pages
-from crowdside.operators.documents import DOWNLOAD, POSITIONS_FEED, RATIOS_FEED, refused
-from crowdside.operators.ratio_payloads import assess_payloads
+from crowdside.operators.documents import DOWNLOAD
+from crowdside.plans import loads
 from crowdside.queries.common import POOLED_POSITIONS_SQL, POOLED_RATIOS_SQL, working_store
 from crowdside.queries.extraction import DATED_PAGES_SQL
 from crowdside.schemas import POSITIONS, RATIOS, RAW_PAGES, REFUSED_PAGES, REFUSED_PAYLOADS
@@ -19,18 +19,15 @@ from crowdside.sources.inputs import read_documents, read_table
 def quarantine_position_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Set the refused position pages aside, and list them with their reasons."""
     store = working_store(spark, sf_dir)
-    assessed = position_pages.assess_pages(
-        read_documents(spark, sf_dir, "position_pages"), read_table(spark, sf_dir, "products")
-    )
-    store.quarantine_pages(refused(assessed, POSITIONS_FEED))
+    pages = read_documents(spark, sf_dir, "position_pages")
+    loads.quarantine_pages(pages, store, read_table(spark, sf_dir, "products"))
     return store.read(REFUSED_PAGES).select(*DOWNLOAD, "reason")
 
 
 def quarantine_ratio_payloads(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Set the stale and malformed ratio downloads aside, and list them with their reasons."""
     store = working_store(spark, sf_dir)
-    assessed = assess_payloads(read_documents(spark, sf_dir, "ratio_payloads"))
-    store.quarantine_payloads(refused(assessed, RATIOS_FEED))
+    loads.quarantine_payloads(read_documents(spark, sf_dir, "ratio_payloads"), store)
     return store.read(REFUSED_PAYLOADS).select(*DOWNLOAD, "reason", "newest_date")
 
 

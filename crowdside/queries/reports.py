@@ -68,7 +68,7 @@ def export_snapshot_json(spark: SparkSession, sf_dir: str) -> DataFrame:
     store, folder = Store(spark, sf_dir), scratch_path(spark, "snapshots")
     snapshots = report.latest_snapshot(store.read(POSITIONS), store.read(RATIOS))
     exports.write_snapshots(report.export_json(snapshots), folder)
-    return exports.read_snapshot_texts(spark, folder)
+    return report.export_json(exports.read_snapshots(spark, folder))
 
 
 SNAPSHOT_JSON_SQL = f"""{_NEWEST_ROWS_SQL},

@@ -18,8 +18,8 @@ def retail_daily_change(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 RETAIL_CHANGES_SQL = f"""
 WITH changes AS (
-    SELECT market_id, product, report_date, lag(report_date) OVER along AS previous_date, retail_net,
-        retail_net - lag(retail_net) OVER along AS retail_change,
+    SELECT market_id, product, report_date, lag(report_date) OVER along AS previous_date,
+        retail_net, retail_net - lag(retail_net) OVER along AS retail_change,
         prop_net - lag(prop_net) OVER along AS prop_change,
         itf_net - lag(itf_net) OVER along AS itf_change,
         foreign_net - lag(foreign_net) OVER along AS foreign_change

@@ -9,10 +9,23 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Report pages are repetitive markup, which zstd shrinks several times better than snappy.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Pages are large and repetitive: zstd shrinks them several times better than snappy, the
+    # default batch of 4,096 can take gigabytes, and a shuffled megabyte of them is real work.
     "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A load has more generated classes than the default cache holds, and with isolation every
+    # start of a stream would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows down building large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No row is too late for a stream, so its state never expires and belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -29,15 +29,12 @@ def write_snapshots(snapshots: DataFrame, folder: str) -> None:
 
 
 def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """Exported snapshots as typed records ``mtx``, ``imtx`` and ``pc_ratio``."""
+    """Exported snapshots as typed records again, which reports and exports can be made from."""
     lines = spark.read.json(str(folder), f"market_id bigint, snapshot {SNAPSHOT}", mode="FAILFAST")
-    return lines.select("market_id", "snapshot.*")
-
-
-def read_snapshot_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """Exported snapshots as the very text that was written."""
-    line = r'\A\{"market_id":(-?[0-9]+),"snapshot":(.*)\}\z'
-    return spark.read.text(str(folder)).select(
-        F.regexp_extract("value", line, 1).cast("bigint").alias("market_id"),
-        F.regexp_extract("value", line, 2).alias("snapshot_json"),
+    snapshots = lines.select("market_id", "snapshot.*")
+    return snapshots.withColumns(
+        {
+            name: F.col(name).withField("report_date", F.col(name)["date"]).dropFields("date")
+            for name in snapshots.columns[1:]
+        }
     )

@@ -19,6 +19,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def location(self) -> tuple[str, str, str]:
+        """Scheme, authority and absolute path, completed from the default file system."""
+        uri = self._fs.makeQualified(self._to_path(self.path)).toUri()
+        return uri.getScheme(), uri.getAuthority() or "", uri.getPath()
+
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._to_path(self / name))
 

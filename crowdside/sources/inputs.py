@@ -45,4 +45,5 @@ def spread(documents: DataFrame) -> DataFrame:
     already fills the cluster is left alone, so large inputs never shuffle their documents.
     """
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    return documents.repartition(cores) if 2 * documents.rdd.getNumPartitions() <= cores else documents
+    leaves_most_idle = 2 * documents.rdd.getNumPartitions() <= cores
+    return documents.repartition(cores) if leaves_most_idle else documents

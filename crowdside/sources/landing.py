@@ -9,11 +9,11 @@ Day and shard only keep the folders small; a reader ignores their names.
 
 from __future__ import annotations
 
-import os
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import urlparse
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from crowdside.functions.clock import local_day
 from crowdside.schemas import INPUTS
+from crowdside.sources.folder import Folder
 from crowdside.sources.inputs import empty_table
 
 _SUFFIX = ".doc"
@@ -29,12 +30,14 @@ _PATH = r"/feed=([^/]*)/[^/]+/[^/]+/(-?[0-9]+)_(-?[0-9]+)_(-?[0-9]+)\.doc\z"
 
 # Without these, ``decode`` knows only the Unicode charsets and fails on a damaged byte sequence.
 _LENIENT_DECODING = ("spark.sql.legacy.javaCharsets", "spark.sql.legacy.codingErrorAction")
+_SETTINGS_LOCK = threading.Lock()
 
 
 def write_landing_folder(files: DataFrame, folder: str, shards: int = 8) -> None:
     """Lay each row down as a file of exactly its ``raw_bytes``, from the executors.
 
-    A file gets its name only when it is complete, so a repeated task or run does no harm.
+    A file gets its name only when it is complete, and one that is there already is left alone,
+    so a repeated task or run does no harm.
     """
     name = F.format_string(
         f"feed=%s/%s/%d/%d_%d_%d{_SUFFIX}",
@@ -45,18 +48,23 @@ def write_landing_folder(files: DataFrame, folder: str, shards: int = 8) -> None
         "payload_id",
         F.unix_micros("fetched_at"),
     )
-    system, root = _open(folder)
+    system, root = _open(files.sparkSession, folder)
     system.create_dir(root)
 
+    def write_file(path: str, content: bytes) -> None:
+        parent = path.rpartition("/")[0]
+        draft = f"{parent}/.{uuid.uuid4().hex}"
+        system.create_dir(parent)
+        with system.open_output_stream(draft, compression=None) as stream:
+            stream.write(content)
+        system.move(draft, path)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file in batch.to_pylist():
-                parent, _, base = f"{root}/{file['name']}".rpartition("/")
-                draft = f"{parent}/.{uuid.uuid4().hex}"
-                system.create_dir(parent)
-                with system.open_output_stream(draft, compression=None) as stream:
-                    stream.write(file["raw_bytes"])
-                system.move(draft, f"{parent}/{base}")
+                path = f"{root}/{file['name']}"
+                if not system.get_file_info(path).is_file:
+                    write_file(path, file["raw_bytes"])
             yield batch.select(["name"])
 
     written = files.select(name.alias("name"), "raw_bytes").mapInArrow(write, "name string")
@@ -68,7 +76,7 @@ def scan_payloads(spark: SparkSession, folder: str, feed: str | None = None) ->
 
     Files that are not named like documents, such as drafts still being written, are passed over.
     """
-    system, root = _open(folder)
+    system, root = _open(spark, folder)
     feeds = [name for name in _subfolders(system, root) if feed is None or name == f"feed={feed}"]
     if not feeds:
         return empty_table(spark, INPUTS["landing_files"])
@@ -79,7 +87,8 @@ def scan_payloads(spark: SparkSession, folder: str, feed: str | None = None) ->
         .where(F.col("length") > 0)
         .select("path", "content")
     )
-    days = [f"{root}/{name}/{day}" for name in feeds for day in _subfolders(system, f"{root}/{name}")]
+    paths = [f"{root}/{name}" for name in feeds]
+    days = [f"{path}/{day}" for path in paths for day in _subfolders(system, path)]
     files = filled.union(_empty_files(spark, system, days).withColumn("content", F.lit(b"")))
 
     def part(group: int) -> Column:
@@ -113,11 +122,12 @@ def _subfolders(system: fs.FileSystem, path: str) -> list[str]:
     return sorted(entry.base_name for entry in entries if not entry.is_file)
 
 
-def _open(folder: str) -> tuple[fs.FileSystem, str]:
-    url = urlparse(str(folder))
-    if url.scheme in ("", "file"):
-        return fs.LocalFileSystem(), os.path.abspath(url.path if url.scheme else folder)
-    return fs.FileSystem.from_uri(url._replace(scheme=url.scheme.replace("s3a", "s3")).geturl())
+def _open(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
+    """The folder that Spark means by ``folder``, in a form that Python tasks can use."""
+    scheme, authority, path = Folder(spark, folder).location()
+    if scheme == "file":
+        return fs.LocalFileSystem(), path
+    return fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}://{authority}{quote(path)}")
 
 
 def decode_payloads(files: DataFrame, fallback: str = "big5") -> DataFrame:
@@ -127,7 +137,7 @@ def decode_payloads(files: DataFrame, fallback: str = "big5") -> DataFrame:
     """
     text = F.col("raw_bytes").cast("string")
     is_utf8 = F.is_valid_utf8(text)
-    with _enabled(files.sparkSession, _LENIENT_DECODING):
+    with _SETTINGS_LOCK, _enabled(files.sparkSession, _LENIENT_DECODING):
         return files.withColumns(
             {
                 "charset": F.when(is_utf8, "utf-8").otherwise(fallback),

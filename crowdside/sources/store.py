@@ -9,12 +9,14 @@ folder and then publishes one small file that names the current folders of every
 
 Until that file appears, readers see the table as it was, and a rerun simply starts again. Each
 table has one writer at a time; a second one fails instead of undoing the first one's work.
+Superseded data folders may be expired, but the version files have to stay.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
@@ -54,6 +56,10 @@ class Version:
     source_version: int = 0
 
 
+def _version_file(number: int) -> str:
+    return f"versions/{number:010d}.json"
+
+
 class Table:
     """A stored table as of its opening, and thereafter as of its own last write."""
 
@@ -61,20 +67,20 @@ class Table:
         self.spark, self.spec = spark, spec
         self._root = Folder(spark, root)
         self._folder = Folder(spark, self._root / spec.name)
-        published = [name for name in self._folder.list("versions") if name.endswith(".json")]
-        self.version = self._load(published[-1]) if published else Version(0, grain)
+        number = self._newest_number()
+        self.version = self._load(number) if number else Version(0, grain)
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The whole table, or at least its rows in ``periods``; empty if it was never written."""
         if self._is_plain_export():
-            return self._conform(self.read_as_written())
+            return self._conform(self._read_plain_export())
         return self._scan(self._paths(self.version, periods))
 
-    def read_as_written(self) -> DataFrame:
-        """The whole table without the columns that ``read`` derives for a plain export."""
+    def read_newest(self, count: int) -> DataFrame:
+        """At least the ``count`` newest rows, with exactly the columns that were written."""
         if self._is_plain_export():
-            return read_table(self.spark, self._root.path, self.spec.name)
-        return self.read()
+            return self._read_plain_export()
+        return self.read(sorted(self.version.folders)[-count:])
 
     def read_day(self, day: date) -> DataFrame:
         """The rows of one date, read from its period alone."""
@@ -83,12 +89,13 @@ class Table:
 
     def read_written_after(self, number: int) -> DataFrame:
         """The rows in the folders that were not yet part of version ``number``."""
-        known = set(self._paths(self._load(f"{number:010d}.json"))) if number else set()
+        known = set(self._paths(self._load(number))) if number else set()
         return self._scan([path for path in self._paths(self.version) if path not in known])
 
     def periods_of(self, rows: DataFrame) -> set[str]:
         """The periods that ``rows`` fall in. There is at most one per calendar day."""
-        return {row[0] for row in rows.select(self._period()).distinct().collect()}
+        periods = rows.select(self._period().alias("period")).distinct()
+        return {name for (name,) in periods.select(F.col("period").cast("string")).collect()}
 
     def create(self, rows: DataFrame) -> None:
         """Write the first version from rows whose keys are unique already."""
@@ -130,14 +137,13 @@ class Table:
         number = self.version.number + 1
         name = f"{number:010d}-{uuid.uuid4().hex[:12]}"
         order = dict.fromkeys(filter(None, (self.spec.dated_by, *self.spec.keys)))
-        (
-            self._conform(rows)
-            .withColumn("period", self._period())
-            .hint("rebalance", "period")
-            .sortWithinPartitions("period", *order)
-            .write.partitionBy("period")
-            .parquet(self._folder / f"data/{name}")
-        )
+        rows = self._conform(rows).withColumn("period", self._period())
+        if self.spark.conf.get("spark.sql.adaptive.enabled") == "true":
+            # Gathers a small period into one file and splits a large one over many tasks.
+            rows = rows.hint("rebalance", "period")
+        writer = rows.sortWithinPartitions("period", *order).write.partitionBy("period")
+        writer.parquet(self._folder / f"data/{name}")
+
         folders = {p: names for p, names in self.version.folders.items() if p not in periods}
         for entry in self._folder.list(f"data/{name}"):
             if entry.startswith("period="):
@@ -146,7 +152,7 @@ class Table:
         version = replace(self.version, number=number, folders=folders)
         if source_version is not None:
             version = replace(version, source_version=source_version)
-        self._folder.publish_text(f"versions/{number:010d}.json", json.dumps(asdict(version)))
+        self._folder.publish_text(_version_file(number), json.dumps(asdict(version)))
         self.version = version
 
     def superseded_paths(self) -> list[str]:
@@ -172,8 +178,22 @@ class Table:
     def _is_plain_export(self) -> bool:
         return not self.version.number and self._root.exists(f"{self.spec.name}.parquet")
 
-    def _load(self, file_name: str) -> Version:
-        return Version(**json.loads(self._folder.read_text(f"versions/{file_name}")))
+    def _read_plain_export(self) -> DataFrame:
+        return read_table(self.spark, self._root.path, self.spec.name)
+
+    def _newest_number(self) -> int:
+        """Versions are numbered without gaps, so a few probes find the last among millions."""
+
+        def is_unwritten(number: int) -> bool:
+            return not self._folder.exists(_version_file(number))
+
+        limit = 1
+        while not is_unwritten(limit):
+            limit *= 2
+        return bisect_left(range(limit), True, lo=limit // 2 + 1, key=is_unwritten) - 1
+
+    def _load(self, number: int) -> Version:
+        return Version(**json.loads(self._folder.read_text(_version_file(number))))
 
     def _paths(self, version: Version, periods: Collection[str] | None = None) -> list[str]:
         return [
@@ -200,7 +220,7 @@ class Table:
         if self.spec.dated_by is None:
             return F.lit("all")
         grain = self.version.grain
-        return (self._day() if grain == "day" else F.trunc(self._day(), grain)).cast("string")
+        return self._day() if grain == "day" else F.trunc(self._day(), grain)
 
 
 @dataclass(frozen=True)
@@ -244,10 +264,10 @@ class Store:
         """Merge whole pages into the archive by market and report date."""
         self.table(RAW_PAGES).upsert(rows)
 
-    def quarantine_pages(self, refused: DataFrame) -> None:
+    def add_refused_pages(self, refused: DataFrame) -> None:
         """Set refused position pages aside, each once however often it is delivered or loaded."""
         self.table(REFUSED_PAGES).insert_missing(refused)
 
-    def quarantine_payloads(self, refused: DataFrame) -> None:
+    def add_refused_payloads(self, refused: DataFrame) -> None:
         """Set refused ratio downloads aside, each once however often it is delivered or loaded."""
         self.table(REFUSED_PAYLOADS).insert_missing(refused)

@@ -64,7 +64,7 @@ def stream_report_demand(inbox: str, store: Store, run: Run) -> StreamingQuery:
 
 
 def stream_retry_sessions(inbox: str, store: Store, run: Run) -> StreamingQuery:
-    """Keep ``RETRY_SESSIONS`` current: each market's bursts of ratio downloads and their outcome."""
+    """Keep ``RETRY_SESSIONS`` current: each market's bursts of ratio downloads."""
     attempts = assess_payloads(run.read(store.spark, inbox, "ratio_payloads"))
     write = _through_ledger(store, ATTEMPT_LEDGER, RETRY_SESSIONS, _add_attempts)
     return run.start(attempts.select(*DOWNLOAD, "reason"), write)
@@ -93,7 +93,8 @@ def _add_messages(demand: Table, messages: DataFrame) -> tuple[set[str], DataFra
     )
     periods = demand.periods_of(added)
     totals = (F.sum(name).alias(name) for name in ("n_messages", "n_report_requests"))
-    return periods, demand.read(periods).unionByName(added).groupBy(*REPORT_DEMAND.keys).agg(*totals)
+    counts = demand.read(periods).unionByName(added)
+    return periods, counts.groupBy(*REPORT_DEMAND.keys).agg(*totals)
 
 
 def _add_attempts(sessions: Table, attempts: DataFrame) -> tuple[set[str], DataFrame]:
@@ -111,7 +112,8 @@ def _add_attempts(sessions: Table, attempts: DataFrame) -> tuple[set[str], DataF
         )
         .drop("slot")
     )
-    first, last = attempts.agg(*(F.unix_seconds(end("fetched_at")) for end in (F.min, F.max))).first()
+    second = F.unix_seconds("fetched_at")
+    first, last = attempts.agg(F.min(second), F.max(second)).first()
     if first is None:
         return set(), bursts
     within_reach = sessions.read().where(
@@ -129,9 +131,9 @@ def merge_sessions(spans: DataFrame) -> DataFrame:
     """
     in_order = Window.partitionBy("market_id").orderBy("session_start")
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    continues = F.col("session_start") <= reached + F.expr(f"INTERVAL {SESSION_GAP_SECONDS} SECONDS")
+    start, gap = F.col("session_start"), F.expr(f"INTERVAL {SESSION_GAP_SECONDS} SECONDS")
     return (
-        spans.withColumn("opens_at", F.when(continues, F.lit(None)).otherwise(F.col("session_start")))
+        spans.withColumn("opens_at", F.when(reached.isNull() | (start > reached + gap), start))
         .withColumn("session_start", F.max("opens_at").over(in_order))
         .groupBy(*RETRY_SESSIONS.keys)
         .agg(

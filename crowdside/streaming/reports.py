@@ -39,7 +39,7 @@ def stream_latest_report(
     positions = run.read(store.spark, positions_inbox, "position_updates")
     ratios = run.read(store.spark, ratios_inbox, "ratio_updates")
     facts = report.report_facts(positions, report.only_report_ratio(ratios), versioned=True)
-    reports = report.position_report(report.newest_records(facts, "market_id"), "market_id")
+    reports = report.position_report(report.newest_records(facts, ["market_id"]), "market_id")
     return _keep_current(reports, store, LATEST_REPORTS, run)
 
 

@@ -54,7 +54,7 @@ def test_position_load_reports_its_changes_and_can_be_repeated_and_forced(spark,
     assert load(force=True) == [(1, 0, 0, 1), (2, 1, 0, 0)]
 
 
-@pytest.mark.parametrize("stopped", ["upsert_positions", "upsert_raw_pages", "quarantine_pages"])
+@pytest.mark.parametrize("stopped", ["upsert_positions", "upsert_raw_pages", "add_refused_pages"])
 def test_rerun_completes_a_load_that_lost_one_write(spark, store, products, monkeypatch, stopped):
     pages = frame(spark, "position_pages", PAGES)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
@@ -64,6 +64,15 @@ def test_rerun_completes_a_load_that_lost_one_write(spark, store, products, monk
     assert_pages_are_loaded(store)
 
 
+def test_quarantine_hands_on_the_accepted_rows_once(spark, store, products):
+    pages = frame(spark, "position_pages", PAGES)
+    assert values_of(loads.quarantine_pages(pages, store, products), "payload_id") == [1, 1, 2]
+    assert loads.quarantine_pages(pages, store, products, force=True).count() == 5
+    payloads = frame(spark, "ratio_payloads", [(1, 1, FRIDAY, STALE), (2, 1, LATER, FRESH)] * 2)
+    assert values_of(loads.quarantine_payloads(payloads, store), "payload_id") == [2]
+    assert store.read(POSITIONS).isEmpty() and store.read(RATIOS).isEmpty()
+
+
 def test_repair_leaves_only_conflicts(spark, awkward):
     store, products = working_store(spark, awkward, POSITIONS, RAW_PAGES), read_table(spark, awkward, "products")
     findings = rows_of(repair_positions(store, products))

@@ -11,7 +11,7 @@ from crowdside.queries.lookups import preview_stored_tables
 from crowdside.schemas import POSITIONS, RATIOS
 from crowdside.sources import exports
 from crowdside.sources.store import Store
-from tests.support import load, rows_of
+from tests.support import assert_same_rows, load, rows_of
 
 
 def test_preview_shows_the_five_newest_rows_whole(spark, tables):
@@ -37,14 +37,18 @@ def test_count_below_one_is_refused_and_none_means_all(spark, awkward):
         lookups.latest_ratios(store.read(RATIOS), 0)
     with pytest.raises(ValueError, match="at least 1"):
         lookups.latest_positions(store.read(POSITIONS), "mtx", -1)
-    assert lookups.latest_ratios(store.read(RATIOS), None).count() == len(load(awkward, "ratios"))
+    ranked = lookups.latest_positions(store.read(POSITIONS), count=None)
+    assert ranked.count() == len(load(awkward, "positions"))
+    leading = lookups.latest_positions(store.read(POSITIONS), count=20)
+    assert_same_rows(ranked.where("row_rank <= 20"), leading)
 
 
 def test_snapshots_read_back_with_the_declared_schema(spark, tables, tmp_path):
     store, folder = Store(spark, tables), str(tmp_path / "snapshots")
     documents = report.export_json(report.latest_snapshot(store.read(POSITIONS), store.read(RATIOS)))
     exports.write_snapshots(documents, folder)
-    typed = {row.pop("market_id"): row for row in rows_of(exports.read_snapshots(spark, folder))}
-    assert {
-        market: json.dumps(records, default=str, separators=(",", ":")) for market, records in typed.items()
-    } == dict(documents.collect())
+    assert_same_rows(report.export_json(exports.read_snapshots(spark, folder)), documents)
+    lines = [json.loads(line) for (line,) in spark.read.text(folder).collect()]
+    assert {line["market_id"]: line["snapshot"] for line in lines} == {
+        market: json.loads(text) for market, text in documents.collect()
+    }

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crowdside.operators import position_pages
-from crowdside.operators.position_pages import PageLayout
+from crowdside.operators.page_layout import PageLayout
 from tests.documents import (
     MICRO_NAME,
     MINI_NAME,

@@ -74,7 +74,7 @@ def test_hot_key_is_cut_into_even_slices(lopsided, configure):
         largest.append(groups.agg(F.max("count")).first()[0])
         return timeline.running_sum(timeline.previous(rows, "before", F.struct("id")), place=F.lit(1))
 
-    hot = over_timelines(lopsided, ["key"], ["id"], count_up, lopsided).where("key = 0")
+    hot = over_timelines(lopsided, ["key"], ["id"], count_up).where("key = 0")
     assert max(largest) < 2500
     assert values_of(hot.select("place", "before.id"), "place", "id") == [
         (n + 1, 3 * (n - 1) if n else None) for n in range(10_000)
@@ -91,10 +91,13 @@ def test_empty_tables_give_no_rows_and_no_plan_has_a_cross_join(spark, no_rows,
 @pytest.mark.parametrize(
     "name",
     [
+        "answer_report_requests",
         "daily_report",
         "latest_ratios",
         "monthly_retail_summary",
+        "position_version_history",
         "positions_as_of",
+        "ratio_restatements",
         "ratio_trailing_rank",
         "retail_daily_change",
         "retail_level_shifts",

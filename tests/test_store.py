@@ -120,6 +120,6 @@ def test_appends_keep_keys_unique_and_are_gathered_when_scattered(spark, store,
     monkeypatch.setattr(store_module, "MAX_FOLDERS_PER_PERIOD", 2)
     for ids in ([1, 1, 2], [2, 3], [3, 4]):
         rows = [("positions", i, 1, utc("2024-01-06"), "weekend", "") for i in ids]
-        store.quarantine_pages(frame(spark, REFUSED_PAGES.schema, rows))
+        store.add_refused_pages(frame(spark, REFUSED_PAGES.schema, rows))
     assert values_of(store.read(REFUSED_PAGES), "payload_id") == [1, 2, 3, 4]
     assert len(store.read(REFUSED_PAGES).inputFiles()) == 1
