@@ -14,11 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crowdside import queries
 from crowdside.operators import lookups, report
+from crowdside.operators.documents import POSITIONS_FEED, RATIOS_FEED
 from crowdside.plans import daily_run, loads, maintenance
 from crowdside.schemas import POSITIONS, RATIOS, RAW_PAGES, STORED
 from crowdside.session import build_session
 from crowdside.sources.exports import write_snapshots
 from crowdside.sources.inputs import default_products, read_input, spread
+from crowdside.sources.landing import decode_payloads, scan_loose_files
 from crowdside.sources.store import GRAINS, Store
 from crowdside.streaming import activity, ingest, reports
 from crowdside.streaming.runner import Run
@@ -48,6 +50,11 @@ _OPTIONS = {
     "store": {"required": True, "help": "root folder of the stored tables"},
     "grain": {"choices": GRAINS, "default": "month", "help": "period that splits new tables"},
     "input": {"required": True, "help": "Parquet file or folder to read"},
+    "loose-files": {
+        "type": int,
+        "metavar": "MARKET_ID",
+        "help": "the input is not Parquet but a folder of this market's downloaded files",
+    },
     "positions-input": {"required": True, "help": "Parquet input of the positions feed"},
     "ratios-input": {"required": True, "help": "Parquet input of the ratios feed"},
     "landing": {"required": True, "help": "landing folder of undecoded downloads"},
@@ -77,17 +84,17 @@ def _command(name: str, *options: str) -> Callable[[Callable], Callable]:
     return register
 
 
-@_command("ingest-positions", "input", "products", "force")
+@_command("ingest-positions", "input", "loose-files", "products", "force")
 def _ingest_positions(store: Store, args: argparse.Namespace) -> DataFrame:
     """Load position pages and print what changed in each market."""
-    pages = spread(read_input(store.spark, args.input, "position_pages"))
+    pages = _documents(store, args, POSITIONS_FEED, "position_pages")
     return loads.ingest_positions(pages, store, _products(store, args), args.force)
 
 
-@_command("ingest-ratios", "input", "dry-run")
+@_command("ingest-ratios", "input", "loose-files", "dry-run")
 def _ingest_ratios(store: Store, args: argparse.Namespace) -> int:
     """Load put/call downloads. Exits with 75 while a market is not updated yet, 1 on failure."""
-    payloads = spread(read_input(store.spark, args.input, "ratio_payloads"))
+    payloads = _documents(store, args, RATIOS_FEED, "ratio_payloads")
     load = loads.ingest_ratios(payloads, store, args.dry_run)
     _print(load.rows if args.dry_run else load.markets)
     return EXIT_CODES[load.status()]
@@ -198,6 +205,12 @@ def _stream_report_demand(store: Store, args: argparse.Namespace) -> StreamingQu
     return activity.stream_report_demand(args.input, store, _run(args))
 
 
+def _documents(store: Store, args: argparse.Namespace, feed: str, table: str) -> DataFrame:
+    if args.loose_files is None:
+        return spread(read_input(store.spark, args.input, table))
+    return decode_payloads(scan_loose_files(store.spark, args.input, feed, args.loose_files))
+
+
 def _products(store: Store, args: argparse.Namespace) -> DataFrame:
     if args.products:
         return read_input(store.spark, args.products, "products")

@@ -3,7 +3,11 @@
 Stored and waiting rows are folded into one consensus per series and day. What a day is expected
 to hold is the median of that consensus and its two neighbours, which one bad day cannot move.
 How far a net may stray from it is learned per series and institution, as the median size of its
-daily steps. A net that strays far, and that undoing a known misreading brings back, is suspect.
+daily steps.
+
+A net is suspect when undoing a known misreading explains it: either the net strays far and the
+repair brings it back, or the repair gives exactly what another download of that day says and
+lies nearer to what is expected.
 """
 
 from __future__ import annotations
@@ -16,47 +20,54 @@ from crowdside.operators.series import along_series
 from crowdside.operators.skew import join_salted
 from crowdside.schemas import INSTITUTIONS, NETS, POSITION_KEY, SERIES
 
-# In usual steps: how far a net must stray to be examined, and how far to be suspect even though
-# no misreading explains it. The second is measured in the steps of all three nets together.
-EXAMINE_FROM = 3.0
+# In usual steps: from where a net strays far, and from where it is suspect even though no
+# misreading explains it. The second is measured in the steps of all three nets together.
+FAR_FROM = 4.0
 IMPLAUSIBLE_FROM = 12.0
 
-# Undoing a misreading explains a net if it ends up within this share of the expected value.
+# A repair brings a net back if it ends up within this share of the expected value.
 _TOLERANCE = 0.5
 
 
 def series_expectations(positions: DataFrame, updates: DataFrame) -> DataFrame:
-    """Per series and day, ``expected_<institution>`` and the ``step_<institution>`` usual there."""
-
-    def consensus(net: str) -> Column:
-        value, n = F.col(net).cast("double"), F.count(net)
-        trimmed_mean = F.when(n > 2, (F.sum(value) - F.min(value) - F.max(value)) / (n - 2))
-        stored = F.max(F.when(F.col("is_stored"), value))
-        return F.coalesce(stored, trimmed_mean, F.avg(value)).alias(net)
-
-    def expected(net: str) -> Column:
-        def near(rows: int) -> Column:
-            return F.lead(net, rows).over(along_series())
+    """For every day with waiting rows, a struct per institution of what its net should be.
 
-        own = F.col(net)
-        before, after = F.coalesce(near(-1), near(2), own), F.coalesce(near(1), near(-2), own)
-        return F.greatest(F.least(before, after), F.least(F.greatest(before, after), own))
+    The struct has the ``expected`` value, the series' usual ``step``, and the ``low`` and
+    ``high`` of the values reported for that day.
+    """
 
-    def step(net: str) -> Column:
-        return F.nullif(F.abs(F.col(net) - F.lag(net).over(along_series())), F.lit(0.0))
+    def reported(name: str) -> list[Column]:
+        value, n = F.col(f"{name}_net").cast("double"), F.count(f"{name}_net")
+        stored = F.max(F.when(F.col("is_stored"), value))
+        trimmed_mean = F.when(n > 2, (F.sum(value) - F.min(value) - F.max(value)) / (n - 2))
+        consensus = F.coalesce(stored, trimmed_mean, F.try_divide(F.sum(value), n))
+        low, high = F.min(value).alias(f"{name}_low"), F.max(value).alias(f"{name}_high")
+        return [consensus.alias(name), low, high]
+
+    def near(name: str, rows: int) -> Column:
+        return F.lead(name, rows).over(along_series())
+
+    def expectation(name: str) -> Column:
+        before = F.coalesce(near(name, -1), near(name, 2), name)
+        after = F.coalesce(near(name, 1), near(name, -2), name)
+        median = F.greatest(F.least(before, after), F.least(F.greatest(before, after), name))
+        usual_step = F.median(F.nullifzero(f"{name}_step")).over(Window.partitionBy(*SERIES))
+        return F.struct(
+            median.alias("expected"),
+            F.greatest(usual_step, F.lit(1.0)).alias("step"),
+            F.col(f"{name}_low").alias("low"),
+            F.col(f"{name}_high").alias("high"),
+        ).alias(name)
 
-    days = pool(positions, updates).groupBy(*POSITION_KEY).agg(*map(consensus, NETS))
-    steps = days.select(
-        *POSITION_KEY,
-        *(expected(f"{name}_net").alias(f"expected_{name}") for name in INSTITUTIONS),
-        *(step(f"{name}_net").alias(f"step_{name}") for name in INSTITUTIONS),
-    )
-    series = Window.partitionBy(*SERIES)
-    return steps.withColumns(
-        {
-            f"step_{name}": F.greatest(F.median(f"step_{name}").over(series), F.lit(1.0))
-            for name in INSTITUTIONS
-        }
+    summaries = [column for name in INSTITUTIONS for column in reported(name)]
+    return (
+        pool(positions, updates)
+        .groupBy(*POSITION_KEY)
+        .agg(*summaries, F.bool_or(~F.col("is_stored")).alias("is_waiting"))
+        .withColumns({f"{name}_step": F.abs(F.col(name) - near(name, -1)) for name in INSTITUTIONS})
+        .select(*POSITION_KEY, "is_waiting", *map(expectation, INSTITUTIONS))
+        .where("is_waiting")
+        .drop("is_waiting")
     )
 
 
@@ -70,36 +81,48 @@ def score_suspect_updates(positions: DataFrame, updates: DataFrame) -> DataFrame
     """
     waiting = updates.distinct()
     expectations = series_expectations(positions, waiting)
-    all_zero = F.forall(F.array(*NETS), lambda net: net == 0)
-    all_steps = sum(F.col(f"step_{name}") for name in INSTITUTIONS)
-
-    def examine(institution: str) -> Column:
-        net, expected = F.col(f"{institution}_net").cast("double"), F.col(f"expected_{institution}")
-        distance = F.abs(net - expected)
-        score = distance / F.col(f"step_{institution}")
-
-        def fits(repaired: Column) -> Column:
-            return F.abs(repaired - expected) <= _TOLERANCE * F.abs(expected)
-
-        suspicion = (
-            F.when(net.isNull(), "missing_net")
-            .when(all_zero & (distance > 0), "silent_zero")
-            .when(score < EXAMINE_FROM, F.lit(None))
-            .when(net == 0, "silent_zero")
-            .when(fits(-net), "lost_sign")
-            .when(fits(net / 10) | fits(net / 100) | fits(net * 10), "slipped_digit")
-            .when(distance >= IMPLAUSIBLE_FROM * all_steps, "implausible")
-        )
-        return F.struct(
-            suspicion.isNotNull().alias("is_suspect"),
-            score.alias("score"),
-            suspicion.alias("suspicion"),
-            F.lit(institution).alias("institution"),
-            expected.alias("expected_net"),
-        )
-
     return (
         join_salted(waiting, expectations, POSITION_KEY, sized_by=updates)
-        .withColumn("worst", F.greatest(*map(examine, INSTITUTIONS)))
+        .withColumns({f"{name}_suspicion": _suspicion(name) for name in INSTITUTIONS})
+        .withColumn("worst", F.greatest(*map(_finding, INSTITUTIONS)))
         .select(*updates.columns, "worst.*")
     )
+
+
+def _distance(institution: str, value: Column) -> Column:
+    return F.abs(value - F.col(institution)["expected"])
+
+
+def _suspicion(institution: str) -> Column:
+    net, usual = F.col(f"{institution}_net").cast("double"), F.col(institution)
+    distance = _distance(institution, net)
+    is_far = distance >= FAR_FROM * usual["step"]
+
+    def explained_by(repaired: Column) -> Column:
+        left = _distance(institution, repaired)
+        is_reported = repaired.isin(usual["low"], usual["high"]) & (left < distance)
+        return is_reported | (is_far & (left <= _TOLERANCE * F.abs(usual["expected"])))
+
+    all_zero = (F.greatest(*NETS) == 0) & (F.least(*NETS) == 0)
+    all_steps = sum(F.col(name)["step"] for name in INSTITUTIONS)
+    without_last_digit = F.nullifzero(net - net % 10) / 10
+    return (
+        F.when(net.isNull(), "missing_net")
+        .when(distance == 0, F.lit(None))
+        .when((net == 0) & (all_zero | is_far), "silent_zero")
+        .when(explained_by(-net), "lost_sign")
+        .when(explained_by(without_last_digit) | explained_by(net * 10), "slipped_digit")
+        .when(distance >= IMPLAUSIBLE_FROM * all_steps, "implausible")
+    )
+
+
+def _finding(institution: str) -> Column:
+    """A struct that sorts suspect nets above others, and within both by their score."""
+    suspicion, usual = F.col(f"{institution}_suspicion"), F.col(institution)
+    return F.struct(
+        suspicion.isNotNull().alias("is_suspect"),
+        (_distance(institution, F.col(f"{institution}_net")) / usual["step"]).alias("score"),
+        suspicion.alias("suspicion"),
+        F.lit(institution).alias("institution"),
+        usual["expected"].alias("expected_net"),
+    )

@@ -7,7 +7,7 @@ function has. This is therefore the one step of the loads that runs in Python, o
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from html import unescape
 
 import pyarrow as pa
@@ -29,21 +29,33 @@ _BLOCKS = set("blockquote center div dl form h1 h2 h3 h4 h5 h6 hr ol p pre table
 _DEPTH = {"table": 0, "thead": 1, "tbody": 1, "tfoot": 1, "tr": 2, "td": 3, "th": 3}
 _CELL, _CONTENT = 3, 4
 
-_TAG = re.compile(r"<(?:(/?[a-zA-Z][^\s/>]*)|[/!?])([^>]*)>?")
+_TAG = re.compile(r"(<[a-zA-Z/!?][^>]*>?)")
+_TAG_PARTS = re.compile(r"<(/?)([^\s/>]*)([^>]*)")
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _SPAN = re.compile(r"\s*0*([1-9][0-9]{0,17})\s*")
 _SPACES = re.compile(f"[{WHITE_SPACE}]+")
 
 
+@dataclass(frozen=True, slots=True)
+class _Tag:
+    name: str
+    depth: int
+    is_end: bool
+    hides: bool
+    colspan: int
+    rowspan: int
+
+
 @dataclass(slots=True)
 class _Element:
-    name: str
+    """An element with the pieces of text that it covers; ``parts`` are its rows or cells."""
+
+    tag: _Tag
     hidden: bool
-    attributes: dict[str, str]
+    parts: list
     text_start: int
     text_end: int | None = None
     in_thead: bool = False
-    parts: list = field(default_factory=list)
 
 
 def html_grids(html: Column) -> Column:
@@ -64,87 +76,90 @@ def read_grids(html: str) -> list[list[tuple[str, list[str]]]]:
     texts: list[str] = []
     stack: list[_Element] = []
     tokens = _TAG.split(html)
-    for name, attributes, text in zip(tokens[1::3], tokens[2::3], tokens[3::3]):
-        if name and name[0] == "/":
-            _end(stack, name[1:].lower(), len(texts))
-        elif name:
-            _start(stack, name.lower(), attributes, len(texts), tables)
+    known = {source: _read_tag(source) for source in {"</p>", *tokens[1::2]}}
+    for source, text in zip(tokens[1::2], tokens[2::2]):
+        tag = known[source]
+        if tag.is_end:
+            _end(stack, tag, len(texts))
+        else:
+            if tag.name in _BLOCKS:
+                _end(stack, known["</p>"], len(texts))
+            _start(stack, tag, len(texts), tables)
         if text and stack and not stack[-1].hidden:
             texts.append(unescape(text))
     return [_lay_out(table.parts, texts) for table in tables]
 
 
-def _start(stack: list[_Element], name: str, source: str, at: int, tables: list[_Element]) -> None:
-    depth = _DEPTH.get(name, _CONTENT)
-    if 0 < depth < _CONTENT:
-        while stack and _DEPTH.get(stack[-1].name, _CONTENT) >= depth:
+def _read_tag(source: str) -> _Tag:
+    slash, name, rest = _TAG_PARTS.match(source.lower()).groups()
+    attributes = {key: "".join(values) for key, *values in reversed(_ATTRIBUTE.findall(rest))}
+
+    def span(key: str) -> int:
+        valid = _SPAN.fullmatch(attributes.get(key, ""))
+        return int(valid[1]) if valid else 1
+
+    return _Tag(
+        name,
+        depth=_DEPTH.get(name, _CONTENT),
+        is_end=bool(slash),
+        hides="display:none" in _SPACES.sub("", attributes.get("style", "")),
+        colspan=min(span("colspan"), _MAX_COLSPAN),
+        rowspan=span("rowspan"),
+    )
+
+
+def _start(stack: list[_Element], tag: _Tag, at: int, tables: list[_Element]) -> None:
+    if 0 < tag.depth < _CONTENT:
+        while stack and stack[-1].tag.depth >= tag.depth:
             stack.pop().text_end = at
         if not stack:
             return
-    elif name in _BLOCKS:
-        _end(stack, "p", at)
-    elif name in ("li", "option") and stack and stack[-1].name == name:
-        stack.pop()
-    if name in _VOID:
+    elif tag.name in _VOID:
         return
+    elif tag.name in ("li", "option") and stack and stack[-1].tag.name == tag.name:
+        stack.pop()
 
-    attributes = _attributes(source.lower())
-    hidden = bool(stack) and stack[-1].hidden
-    if "style" in attributes:
-        hidden = hidden or "display:none" in _SPACES.sub("", attributes["style"])
-    element = _Element(name, hidden, attributes, at)
-    if not hidden:
-        if depth == _CELL and stack[-1].name == "tr":
+    element = _Element(tag, tag.hides or (bool(stack) and stack[-1].hidden), [], at)
+    if not element.hidden:
+        if tag.depth == _CELL and stack[-1].tag.name == "tr":
             stack[-1].parts.append(element)
-        elif name == "tr":
-            element.in_thead = stack[-1].name == "thead"
-            stack[-1 if stack[-1].name == "table" else -2].parts.append(element)
-        elif name == "table":
+        elif tag.name == "tr":
+            element.in_thead = stack[-1].tag.name == "thead"
+            stack[-1 if stack[-1].tag.name == "table" else -2].parts.append(element)
+        elif tag.name == "table":
             tables.append(element)
     stack.append(element)
 
 
-def _end(stack: list[_Element], name: str, at: int) -> None:
-    """End the nearest open ``name`` and all inside it, unless a table part lies in between."""
+def _end(stack: list[_Element], tag: _Tag, at: int) -> None:
+    """End the nearest open element of that name and all inside it, but no enclosing table part."""
     for place in range(len(stack) - 1, -1, -1):
-        if stack[place].name == name:
+        opened = stack[place].tag
+        if opened.name == tag.name:
             while len(stack) > place:
                 stack.pop().text_end = at
             return
-        if _DEPTH.get(stack[place].name, _CONTENT) < _DEPTH.get(name, _CONTENT):
+        if opened.depth < tag.depth:
             return
 
 
-def _attributes(source: str) -> dict[str, str]:
-    if "span" not in source and "style" not in source:
-        return {}
-    return {name: "".join(values) for name, *values in reversed(_ATTRIBUTE.findall(source))}
-
-
-def _span(cell: _Element, attribute: str) -> int:
-    valid = _SPAN.fullmatch(cell.attributes.get(attribute, ""))
-    return int(valid[1]) if valid else 1
-
-
 def _lay_out(rows: list[_Element], texts: list[str]) -> list[tuple[str, list[str]]]:
     places: list[dict[int, str]] = [{} for _ in rows]
     for top, row in enumerate(rows):
         column = 0
         for cell in row.parts:
             text = _SPACES.sub(" ", "".join(texts[cell.text_start : cell.text_end])).strip(" ")
-            width = min(_span(cell, "colspan"), _MAX_COLSPAN) if cell.attributes else 1
-            height = _span(cell, "rowspan") if cell.attributes else 1
-            for _ in range(width):
+            for _ in range(cell.tag.colspan):
                 while column in places[top]:
                     column += 1
-                for covered in places[top : top + height]:
+                for covered in places[top : top + cell.tag.rowspan]:
                     covered[column] = text
 
     columns = range(max((max(row, default=-1) for row in places), default=-1) + 1)
     leading = not any(row.in_thead for row in rows)
     grid = []
     for row, filled in zip(rows, places):
-        leading = leading and all(cell.name == "th" for cell in row.parts)
+        leading = leading and all(cell.tag.name == "th" for cell in row.parts)
         section = "header" if leading or row.in_thead else "body"
         grid.append((section, [filled.get(column, "") for column in columns]))
     return grid

@@ -60,7 +60,8 @@ def lookup_raw_page(raw_pages: DataFrame, report_date: date | None = None) -> Da
 
 def preview_table(rows: DataFrame, table: TableSpec, count: int = 5) -> DataFrame:
     """A table's ``count`` newest rows over all markets, with ``row_rank`` and as ``row_json``."""
-    order = [F.desc(table.dated_by), *(key for key in table.keys if key != table.dated_by)]
+    order = [F.desc(table.dated_by)] if table.dated_by else []
+    order += [key for key in table.keys if key != table.dated_by]
     return (
         rows.orderBy(*order)
         .limit(_check(count))

@@ -75,7 +75,9 @@ def _spaced_fields(line: Column) -> Column:
 
 def _comma_fields(line: Column) -> Column:
     quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r',((?:[^,"]+|"[^"]*"?)*+)'))
-    return F.transform(quoted, lambda field: strip(F.replace(field, F.lit('"'))))
+    unquoted = F.transform(quoted, lambda field: F.replace(field, F.lit('"')))
+    fields = F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
+    return F.when(line.rlike(SPACE), F.transform(fields, strip)).otherwise(fields)
 
 
 def read_grids(routed: DataFrame) -> DataFrame:

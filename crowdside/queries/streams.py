@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from crowdside.queries.common import REPORT_COLUMNS_SQL, TEXT_MESSAGES_SQL, working_store
-from crowdside.schemas import POSITIONS, RATIOS
+from crowdside.schemas import (
+    LATEST_REPORTS,
+    POSITIONS,
+    RATIOS,
+    READY_DAYS,
+    REPORT_DEMAND,
+    RETRY_SESSIONS,
+)
 from crowdside.sources.inputs import read_table
 from crowdside.sources.store import Store
 from crowdside.streaming import activity, ingest, reports
@@ -38,7 +45,7 @@ def stream_ingest_ratios(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_latest_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every market's report, kept current from the two streams of typed rows."""
     job, inputs = reports.stream_latest_report, ("position_updates", "ratio_updates")
-    return _after_replay(spark, sf_dir, job, *inputs).read(reports.LATEST_REPORTS)
+    return _after_replay(spark, sf_dir, job, *inputs).read(LATEST_REPORTS)
 
 
 STREAMED_REPORTS_SQL = f"""
@@ -58,7 +65,7 @@ LEFT JOIN newest_ratios r USING (market_id)"""
 def stream_day_ready(spark: SparkSession, sf_dir: str) -> DataFrame:
     """When each market's report for a date became complete, and what it had waited for."""
     job, inputs = reports.stream_day_ready, ("position_updates", "ratio_updates")
-    return _after_replay(spark, sf_dir, job, *inputs).read(reports.READY_DAYS)
+    return _after_replay(spark, sf_dir, job, *inputs).read(READY_DAYS)
 
 
 READY_DAYS_SQL = """
@@ -77,13 +84,13 @@ WHERE mtx_at IS NOT NULL AND imtx_at IS NOT NULL"""
 def stream_retry_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each market's bursts of ratio downloads, and whether they ever got fresh data."""
     job = activity.stream_retry_sessions
-    return _after_replay(spark, sf_dir, job, "ratio_payloads").read(activity.RETRY_SESSIONS)
+    return _after_replay(spark, sf_dir, job, "ratio_payloads").read(RETRY_SESSIONS)
 
 
 def stream_report_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Text messages and report requests per market and hour, redelivered events counted once."""
     job = activity.stream_report_demand
-    return _after_replay(spark, sf_dir, job, "chat_events").read(activity.REPORT_DEMAND)
+    return _after_replay(spark, sf_dir, job, "chat_events").read(REPORT_DEMAND)
 
 
 REPORT_DEMAND_SQL = f"""

@@ -89,6 +89,60 @@ REFUSED_PAYLOADS = TableSpec(
     dated_by="fetched_at",
 )
 
+# The views that the streaming jobs keep current, and the ledgers of what they have counted.
+LATEST_REPORTS = TableSpec(
+    "latest_reports",
+    "market_id bigint, report_date date, imtx_date date, ratio_date date, pc_oi_ratio double, "
+    "mtx_retail_net bigint, imtx_retail_net bigint, "
+    "prop_net bigint, itf_net bigint, foreign_net bigint, inst_net bigint",
+    keys=("market_id",),
+)
+READY_DAYS = TableSpec(
+    "ready_days",
+    "market_id bigint, report_date date, mtx_at timestamp, imtx_at timestamp, "
+    "ratio_at timestamp, ready_at timestamp, waited_for string",
+    keys=MARKET_DAY,
+    dated_by="report_date",
+)
+MESSAGE_LEDGER = TableSpec(
+    "ledgers/messages",
+    "event_id bigint, market_id bigint, sent_at timestamp, command string, entered_in int",
+    keys=("event_id",),
+    dated_by="sent_at",
+)
+REPORT_DEMAND = TableSpec(
+    "report_demand",
+    "market_id bigint, hour_start timestamp, n_messages bigint, n_report_requests bigint",
+    keys=("market_id", "hour_start"),
+    dated_by="hour_start",
+)
+ATTEMPT_LEDGER = TableSpec(
+    "ledgers/attempts",
+    "payload_id bigint, market_id bigint, fetched_at timestamp, reason string, entered_in int",
+    keys=("payload_id",),
+    dated_by="fetched_at",
+)
+RETRY_SESSIONS = TableSpec(
+    "retry_sessions",
+    "market_id bigint, session_start timestamp, session_end timestamp, "
+    "n_attempts bigint, n_stale bigint, n_malformed bigint, succeeded boolean",
+    keys=("market_id", "session_start"),
+    dated_by="session_start",
+)
+
 STORED = {
-    spec.name: spec for spec in (POSITIONS, RATIOS, RAW_PAGES, REFUSED_PAGES, REFUSED_PAYLOADS)
+    spec.name: spec
+    for spec in (
+        POSITIONS,
+        RATIOS,
+        RAW_PAGES,
+        REFUSED_PAGES,
+        REFUSED_PAYLOADS,
+        LATEST_REPORTS,
+        READY_DAYS,
+        MESSAGE_LEDGER,
+        REPORT_DEMAND,
+        ATTEMPT_LEDGER,
+        RETRY_SESSIONS,
+    )
 }

@@ -80,16 +80,9 @@ def scan_payloads(spark: SparkSession, folder: str, feed: str | None = None) ->
     feeds = [name for name in _subfolders(system, root) if feed is None or name == f"feed={feed}"]
     if not feeds:
         return empty_table(spark, INPUTS["landing_files"])
-    filled = (
-        spark.read.format("binaryFile")
-        .options(recursiveFileLookup=True, pathGlobFilter=f"*{_SUFFIX}")
-        .load([f"{folder}/{name}" for name in feeds])
-        .where(F.col("length") > 0)
-        .select("path", "content")
-    )
     paths = [f"{root}/{name}" for name in feeds]
     days = [f"{path}/{day}" for path in paths for day in _subfolders(system, path)]
-    files = filled.union(_empty_files(spark, system, days).withColumn("content", F.lit(b"")))
+    files = _whole_files(spark, [f"{folder}/{name}" for name in feeds], system, days)
 
     def part(group: int) -> Column:
         return F.regexp_extract("path", _PATH, group)
@@ -103,18 +96,50 @@ def scan_payloads(spark: SparkSession, folder: str, feed: str | None = None) ->
     )
 
 
-def _empty_files(spark: SparkSession, system: fs.FileSystem, days: list[str]) -> DataFrame:
-    """Paths of the empty files, which Spark's file sources skip although they are downloads too."""
+def scan_loose_files(spark: SparkSession, folder: str, feed: str, market_id: int) -> DataFrame:
+    """The same for one market's downloads of one feed, saved under ``folder`` by any names.
+
+    The id is a hash of the path below ``folder`` and the fetch time is the modification time,
+    so unlike a landing folder this one has to be copied with its times.
+    """
+    system, root = _open(spark, folder)
+    files = _whole_files(spark, [str(folder)], system, [root])
+    below = F.substring_index("path", f"{root}/", -1)
+    return files.where(~below.rlike("(?:^|/)[._]")).select(
+        F.xxhash64(below, F.lit(feed), F.lit(market_id)).alias("payload_id"),
+        F.lit(market_id).cast("bigint").alias("market_id"),
+        F.lit(feed).alias("feed"),
+        F.col("modificationTime").alias("fetched_at"),
+        F.col("content").alias("raw_bytes"),
+    )
+
+
+def _whole_files(
+    spark: SparkSession, folders: list[str], system: fs.FileSystem, parts: list[str]
+) -> DataFrame:
+    """Path, modification time and content of every file under ``folders``.
+
+    Spark's file sources skip empty files, which are downloads too. Tasks therefore look for
+    them, each in some of the ``parts`` that the folders consist of.
+    """
+    found = pa.schema({"path": pa.string(), "time": pa.timestamp("us", "UTC")})
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find_empty(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for index in batch["id"].to_pylist():
-                entries = system.get_file_info(fs.FileSelector(days[index], recursive=True))
-                empty = [entry.path for entry in entries if entry.is_file and entry.size == 0]
-                yield pa.record_batch({"path": pa.array(empty, pa.string())})
-
-    tasks = max(1, min(len(days), spark.sparkContext.defaultParallelism))
-    return spark.range(len(days), numPartitions=tasks).mapInArrow(find, "path string")
+                entries = system.get_file_info(fs.FileSelector(parts[index], recursive=True))
+                empty = [{"path": e.path, "time": e.mtime} for e in entries if e.size == 0]
+                yield pa.RecordBatch.from_pylist(empty, found)
+
+    tasks = max(1, min(len(parts), spark.sparkContext.defaultParallelism))
+    indexes = spark.range(len(parts), numPartitions=tasks)
+    empty = indexes.mapInArrow(find_empty, "path string, time timestamp")
+    filled = spark.read.load(folders, format="binaryFile", recursiveFileLookup=True)
+    return (
+        filled.where(F.col("length") > 0)
+        .select("path", "modificationTime", "content")
+        .union(empty.withColumn("content", F.lit(b"")))
+    )
 
 
 def _subfolders(system: fs.FileSystem, path: str) -> list[str]:

@@ -21,36 +21,16 @@ from crowdside.functions.clock import slot_start, time_slot
 from crowdside.operators.chat import text_messages
 from crowdside.operators.documents import DOWNLOAD
 from crowdside.operators.ratio_payloads import assess_payloads
-from crowdside.schemas import TableSpec
+from crowdside.schemas import (
+    ATTEMPT_LEDGER,
+    MESSAGE_LEDGER,
+    REPORT_DEMAND,
+    RETRY_SESSIONS,
+    TableSpec,
+)
 from crowdside.sources.store import Store, Table
 from crowdside.streaming.runner import Run, cached
 
-MESSAGE_LEDGER = TableSpec(
-    "ledgers/messages",
-    "event_id bigint, market_id bigint, sent_at timestamp, command string, entered_in int",
-    keys=("event_id",),
-    dated_by="sent_at",
-)
-REPORT_DEMAND = TableSpec(
-    "report_demand",
-    "market_id bigint, hour_start timestamp, n_messages bigint, n_report_requests bigint",
-    keys=("market_id", "hour_start"),
-    dated_by="hour_start",
-)
-ATTEMPT_LEDGER = TableSpec(
-    "ledgers/attempts",
-    "payload_id bigint, market_id bigint, fetched_at timestamp, reason string, entered_in int",
-    keys=("payload_id",),
-    dated_by="fetched_at",
-)
-RETRY_SESSIONS = TableSpec(
-    "retry_sessions",
-    "market_id bigint, session_start timestamp, session_end timestamp, "
-    "n_attempts bigint, n_stale bigint, n_malformed bigint, succeeded boolean",
-    keys=("market_id", "session_start"),
-    dated_by="session_start",
-)
-
 SESSION_GAP_SECONDS = 30 * 60
 
 # Given a table and new ledger entries: the periods of the table to replace, and their new rows.

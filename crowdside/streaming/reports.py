@@ -12,25 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crowdside.operators import report
-from crowdside.schemas import MARKET_DAY, MICRO, MINI, TableSpec
+from crowdside.schemas import LATEST_REPORTS, MARKET_DAY, MICRO, MINI, READY_DAYS, TableSpec
 from crowdside.sources.store import Store
 from crowdside.streaming.runner import Run, cached
 
-LATEST_REPORTS = TableSpec(
-    "latest_reports",
-    "market_id bigint, report_date date, imtx_date date, ratio_date date, pc_oi_ratio double, "
-    "mtx_retail_net bigint, imtx_retail_net bigint, "
-    "prop_net bigint, itf_net bigint, foreign_net bigint, inst_net bigint",
-    keys=("market_id",),
-)
-READY_DAYS = TableSpec(
-    "ready_days",
-    "market_id bigint, report_date date, mtx_at timestamp, imtx_at timestamp, "
-    "ratio_at timestamp, ready_at timestamp, waited_for string",
-    keys=MARKET_DAY,
-    dated_by="report_date",
-)
-
 
 def stream_latest_report(
     positions_inbox: str, ratios_inbox: str, store: Store, run: Run

@@ -122,7 +122,8 @@ def _later_download(rng, payload_id):
     day = rng.choice([DAYS[-15], date(2024, 2, 29), date(2024, 3, 28), date(2024, 4, 1)])
     day += timedelta(rng.choice([0, 0, 0, 1, 2, 3]))
     fetched_at = _instant(rng, day + timedelta(rng.choice([0, 0, 1, 7, 8])))
-    return {"payload_id": payload_id, "market_id": rng.choice(MARKETS), "fetched_at": fetched_at}, day
+    download = {"payload_id": payload_id, "market_id": rng.choice(MARKETS)}
+    return download | {"fetched_at": fetched_at}, day
 
 
 def _replayed(row):
@@ -164,7 +165,9 @@ def _chat_events(rng):
             "event_id": event_id,
             "market_id": rng.choice([*MARKETS, 99]),
             "user_id": rng.choice(["admin", "ADMIN", "", None, f"user-{rng.randint(0, 60)}"]),
-            "sent_at": rng.choice([_later_download(rng, 0)[0]["fetched_at"], _instant(rng, DAYS[0])]),
+            "sent_at": rng.choice(
+                [_later_download(rng, 0)[0]["fetched_at"], _instant(rng, DAYS[0])]
+            ),
             "message": None if rng.random() < 0.05 else message(),
         }
         for event_id in range(-5, 600)
@@ -186,7 +189,9 @@ def _page(rng, day):
         name = rng.choice([name for name, _ in documents.PRODUCTS] * 3 + ["新期貨", "", "1"])
         nets = [rng.choice(_ODD_NETS) if rng.random() < 0.1 else rng.randint(-9, 9) for _ in "abc"]
         text = documents.block(
-            name.replace("&", "&amp;"), nets[: rng.choice([3, 3, 3, 2, 1])], before=rng.choice([12, 12, 12, 9])
+            name.replace("&", "&amp;"), nets[: rng.choice([3, 3, 3, 2, 1])], before=rng.choice(
+                [12, 12, 12, 9]
+            )
         )
         return rng.choice([text] * 8 + [f"<!-- {text} -->", f"<script>x = '{text}'</script>"])
 
@@ -220,6 +225,8 @@ def _landing_files(rng):
     rows = []
     for feed, write in (("positions", _page), ("ratios", _payload), ("other/feed %", _payload)):
         for row in _downloads(rng, write, 60_000 + len(rows), count=25):
-            raw_bytes = (row.pop("body") or "").encode(rng.choice(["utf-8", "utf-8-sig", "big5"]), "ignore")
+            raw_bytes = (row.pop("body") or "").encode(
+                rng.choice(["utf-8", "utf-8-sig", "big5"]), "ignore"
+            )
             rows.append(row | {"feed": feed, "raw_bytes": raw_bytes})
     return rows

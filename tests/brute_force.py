@@ -230,8 +230,14 @@ def grids(body):
 
     found = []
     for table in Tree(body, drop_hidden=True).root.find("table"):
-        rows = [r for r in table.find("tr") if next(n for n in r.lineage() if n.name == "table") is table]
-        cells = [[c for c in row.children if getattr(c, "name", "") in ("td", "th")] for row in rows]
+        rows = [
+            r
+            for r in table.find("tr")
+            if next(n for n in r.lineage() if n.name == "table") is table
+        ]
+        cells = [
+            [c for c in row.children if getattr(c, "name", "") in ("td", "th")] for row in rows
+        ]
         places = {}
         for y, row in enumerate(cells):
             for cell in row:
@@ -242,7 +248,9 @@ def grids(body):
         width = max((x + 1 for _, x in places), default=0)
         header = [row.parent.name == "thead" for row in rows]
         if not any(header):
-            header = [all(c.name == "th" for row in cells[: y + 1] for c in row) for y in range(len(rows))]
+            header = [
+                all(c.name == "th" for row in cells[: y + 1] for c in row) for y in range(len(rows))
+            ]
         found.append(
             [
                 ("header" if header[y] else "body", [places.get((y, x), "") for x in range(width)])
@@ -286,7 +294,8 @@ def judge_payload(payload, allow_stale=False):
         return "no_table" if is_html(body) else delimited_rows(body)[0], []
     if errors := {row["error"] for row in rows} - {None}:
         return min(errors), []
-    if max(row["report_date"] for row in rows) < market_day(payload["fetched_at"]) and not allow_stale:
+    newest_date = max(row["report_date"] for row in rows)
+    if newest_date < market_day(payload["fetched_at"]) and not allow_stale:
         return "stale", []
     download = pick(payload, "payload_id", "market_id", "fetched_at")
     return None, [download | pick(row, "row_idx", "report_date", *FIGURES) for row in rows]
@@ -308,7 +317,11 @@ def positions_after(stored, pages, products, force=False):
 def ratios_after(stored, payloads, allow_stale=False):
     rows = [row for payload in payloads for row in judge_payload(payload, allow_stale)[1]]
     return [
-        {name: value if value == value else None for name, value in row.items() if name != "row_idx"}
+        {
+            name: value if value == value else None
+            for name, value in row.items()
+            if name != "row_idx"
+        }
         for row in merged(stored, rows, "market_id", "report_date")
     ]
 
@@ -318,7 +331,8 @@ def sessions(payloads):
     for (market_id,), attempts in group(distinct(payloads), "market_id").items():
         bursts = []
         for attempt in attempts:
-            if not bursts or attempt["fetched_at"] - bursts[-1][-1]["fetched_at"] > timedelta(minutes=30):
+            joins_from = attempt["fetched_at"] - timedelta(minutes=30)
+            if not bursts or bursts[-1][-1]["fetched_at"] < joins_from:
                 bursts.append([])
             bursts[-1].append(attempt)
         for burst in bursts:

@@ -1,6 +1,7 @@
 """The command line, from loading to looking things up. All documents are made up for the tests."""
 
 import json
+import os
 
 import pytest
 
@@ -50,11 +51,34 @@ def test_a_day_at_the_command_line(spark, command, tmp_path):
     assert shown("show-page", "html_content") == [body]
     assert shown("show-page --date 2025-04-19", "html_content") == []
     assert shown("repair", "finding") == []
-    assert shown("report --now 2025-04-18T16:00+08:00", "report_text")[0].startswith("📊 期貨籌碼報告 (16:00:00)")
+    assert shown(
+        "report --now 2025-04-18T16:00+08:00", "report_text"
+    )[0].startswith("📊 期貨籌碼報告 (16:00:00)")
+
+
+def test_loose_files_are_dated_by_their_modification_time(command, tmp_path):
+    folder, fetched = tmp_path / "downloads", utc("2025-04-18T07:05").timestamp()
+    (folder / "april").mkdir(parents=True)
+    contents = {
+        "april/比率 1.csv": delimited(ratio_cells()).encode("big5"),
+        "empty": b"",
+        ".lock": b"",
+    }
+    for name, content in contents.items():
+        (folder / name).write_bytes(content)
+        os.utime(folder / name, (fetched, fetched))
+    status, (market,) = command(f"ingest-ratios --input {folder} --loose-files 7")
+    assert (
+        status,
+        market["market_id"],
+        market["n_accepted"],
+        market["n_malformed"],
+    ) == (0, 7, 1, 1)
 
 
 def test_ready_made_query_is_written_as_parquet(spark, awkward, tmp_path):
-    assert main(["query", "daily_report", "--tables", awkward, "--output", f"{tmp_path}/out"], spark) == 0
+    arguments = ["query", "daily_report", "--tables", awkward, "--output", f"{tmp_path}/out"]
+    assert main(arguments, spark) == 0
     assert "mtx_retail_net" in spark.read.parquet(f"{tmp_path}/out").columns
 
 

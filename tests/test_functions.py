@@ -39,7 +39,9 @@ def test_two_decimals_follow_the_binary_value(spark):
 
 
 def test_shortest_decimal_reads_back_and_has_no_exponent(spark):
-    for value, text in zip(doubles(), evaluated(spark, "double", doubles(), numbers.shortest_decimal)):
+    for value, text in zip(
+        doubles(), evaluated(spark, "double", doubles(), numbers.shortest_decimal)
+    ):
         shortest, written = Decimal(repr(value)).normalize(), Decimal(text).normalize()
         assert re.fullmatch(r"-?(0|[1-9][0-9]*)\.(0|[0-9]*[1-9])", text)
         assert float(text) == value
@@ -61,13 +63,30 @@ def test_signed_text(spark):
 def test_entities_resolve_as_in_python(spark):
     changed_in_html5 = ("lang", "rang")
     texts = [f"a&{name};b" for name in name2codepoint if name not in changed_in_html5]
-    texts += ["&#65;&#x42;&#X43", "&amp;#160;", "&&;&#;&#x;", "&#xD800;", "&#x110000;", "&apos;", ""]
-    assert evaluated(spark, "string", texts, markup.resolve_entities) == list(map(html.unescape, texts))
+    texts += [
+        "&#65;&#x42;&#X43",
+        "&amp;#160;",
+        "&&;&#;&#x;",
+        "&#xD800;",
+        "&#x110000;",
+        "&apos;",
+        "",
+    ]
+    assert evaluated(spark, "string", texts, markup.resolve_entities) == list(
+        map(html.unescape, texts)
+    )
 
 
 def test_market_time_holds_before_the_epoch_and_across_daylight_saving(spark):
-    texts = ["1969-12-31T15:59:59.999999", "1969-12-31T16:00", "2024-03-10T05:45", "2024-03-09T18:30"]
+    texts = [
+        "1969-12-31T15:59:59.999999",
+        "1969-12-31T16:00",
+        "2024-03-10T05:45",
+        "2024-03-09T18:30",
+    ]
     instants = list(map(utc, texts))
     local = [instant + timedelta(hours=8) for instant in instants]
     assert evaluated(spark, "timestamp", instants, clock.local_day) == [t.date() for t in local]
-    assert evaluated(spark, "timestamp", instants, clock.time_of_day) == [f"{t:%H:%M:%S}" for t in local]
+    assert evaluated(spark, "timestamp", instants, clock.time_of_day) == [
+        f"{t:%H:%M:%S}" for t in local
+    ]

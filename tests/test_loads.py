@@ -25,7 +25,12 @@ from tests.support import assert_same_rows, frame, rows_of, utc, values_of
 
 FRIDAY, LATER, SATURDAY = map(utc, ("2025-04-18T07:05", "2025-04-18T08:00", "2025-04-19T07:05"))
 BOTH, CORRECTION = page(block(), block(MICRO_NAME, "123")), page(block(nets="100"))
-PAGES = [(1, 1, FRIDAY, BOTH), (2, 1, LATER, CORRECTION), (3, 1, SATURDAY, BOTH), (4, 2, FRIDAY, None)] * 2
+PAGES = [
+    (1, 1, FRIDAY, BOTH),
+    (2, 1, LATER, CORRECTION),
+    (3, 1, SATURDAY, BOTH),
+    (4, 2, FRIDAY, None),
+] * 2
 FRESH, STALE = delimited(ratio_cells()), delimited(ratio_cells("2025/4/17"))
 
 
@@ -45,7 +50,9 @@ def assert_pages_are_loaded(store):
 
 def test_position_load_reports_its_changes_and_can_be_repeated_and_forced(spark, store, products):
     def load(force=False):
-        summary = loads.ingest_positions(frame(spark, "position_pages", PAGES), store, products, force)
+        summary = loads.ingest_positions(
+            frame(spark, "position_pages", PAGES), store, products, force
+        )
         return values_of(summary, "market_id", "pages_refused", "rows_inserted", "rows_modified")
 
     assert load() == [(1, 1, 2, 0), (2, 1, 0, 0)]
@@ -74,7 +81,8 @@ def test_quarantine_hands_on_the_accepted_rows_once(spark, store, products):
 
 
 def test_repair_leaves_only_conflicts(spark, awkward):
-    store, products = working_store(spark, awkward, POSITIONS, RAW_PAGES), read_table(spark, awkward, "products")
+    store = working_store(spark, awkward, POSITIONS, RAW_PAGES)
+    products = read_table(spark, awkward, "products")
     findings = rows_of(repair_positions(store, products))
     assert set(values_of(findings, "finding")) == {"missing", "outdated", "conflict"}
     conflicts = [row for row in findings if row["finding"] == "conflict"]
@@ -126,14 +134,16 @@ def test_landing_folder_survives_rewriting_copying_and_strays(spark, tmp_path):
 
 def test_decoding_loses_no_file_and_leaves_the_session_as_it_was(spark):
     """The second and third file are cut off on purpose."""
-    contents = ["﻿日期".encode(), "日期".encode("big5")[:-1], b"\xa4<td>", b"", b"a\r\n"]
-    files = frame(spark, "landing_files", [(i, 1, "ratios", FRIDAY, c) for i, c in enumerate(contents)])
+    contents = ["\ufeff日期".encode(), "日期".encode("big5")[:-1], b"\xa4<td>", b"", b"a\r\n"]
+    files = frame(
+        spark, "landing_files", [(i, 1, "ratios", FRIDAY, c) for i, c in enumerate(contents)]
+    )
     decoded = decode_payloads(files)
     assert spark.conf.get("spark.sql.legacy.javaCharsets") == "false"
     assert values_of(decoded, "payload_id", "charset", "body") == [
-        (0, "utf-8", "﻿日期"),
-        (1, "big5", "日�"),
-        (2, "big5", "�<td>"),
+        (0, "utf-8", "\ufeff日期"),
+        (1, "big5", "日\ufffd"),
+        (2, "big5", "\ufffd<td>"),
         (3, "utf-8", ""),
         (4, "utf-8", "a\r\n"),
     ]
@@ -147,7 +157,13 @@ def test_daily_run_publishes_the_report_text(spark, store, products, tmp_path):
     ]
     write_landing_folder(frame(spark, "landing_files", rows), str(tmp_path / "landing"))
     for _ in range(2):
-        run_daily(str(tmp_path / "landing"), store, products, str(tmp_path / "out"), utc("2025-04-18T07:30"))
+        run_daily(
+            str(tmp_path / "landing"),
+            store,
+            products,
+            str(tmp_path / "out"),
+            utc("2025-04-18T07:30"),
+        )
     published = [path.read_bytes() for path in (tmp_path / "out").rglob("*.json")]
     assert [json.loads(line)["report_text"] for line in published if line] == 2 * [
         "📊 期貨籌碼報告 (15:30:00)\n日期：2025/04/18 (Fri)\n🧮 PC ratio 未平倉比：90.00\n\n"

@@ -15,7 +15,9 @@ from tests.support import assert_same_rows, load, rows_of
 
 
 def test_preview_shows_the_five_newest_rows_whole(spark, tables):
-    previews = sorted(rows_of(preview_stored_tables(spark, tables)), key=lambda row: row["row_rank"])
+    previews = sorted(
+        rows_of(preview_stored_tables(spark, tables)), key=lambda row: row["row_rank"]
+    )
     for name in ("positions", "ratios", "raw_pages"):
         stored = sorted(
             load(tables, name),
@@ -26,9 +28,14 @@ def test_preview_shows_the_five_newest_rows_whole(spark, tables):
             members = json.loads(preview.pop("row_json"))
             members["report_date"] = date.fromisoformat(members["report_date"])
             members["fetched_at"] = datetime.fromisoformat(members["fetched_at"])
-            missing = {key: None for key, v in row.items() if isinstance(v, float) and not math.isfinite(v)}
+            missing = {
+                key: None for key, v in row.items() if isinstance(v, float) and not math.isfinite(v)
+            }
             assert members == row | missing
-            assert preview == {key: row.get(key) for key in preview} | {"table_name": name, "row_rank": rank}
+            assert preview == {key: row.get(key) for key in preview} | {
+                "table_name": name,
+                "row_rank": rank,
+            }
 
 
 def test_count_below_one_is_refused_and_none_means_all(spark, awkward):
@@ -45,7 +52,9 @@ def test_count_below_one_is_refused_and_none_means_all(spark, awkward):
 
 def test_snapshots_read_back_with_the_declared_schema(spark, tables, tmp_path):
     store, folder = Store(spark, tables), str(tmp_path / "snapshots")
-    documents = report.export_json(report.latest_snapshot(store.read(POSITIONS), store.read(RATIOS)))
+    documents = report.export_json(
+        report.latest_snapshot(store.read(POSITIONS), store.read(RATIOS))
+    )
     exports.write_snapshots(documents, folder)
     assert_same_rows(report.export_json(exports.read_snapshots(spark, folder)), documents)
     lines = [json.loads(line) for (line,) in spark.read.text(folder).collect()]

@@ -69,11 +69,14 @@ def test_sensitivity_equals_a_bisection_of_the_huber_loss(spark, tables):
         x, y, low, high = points.x.values, points.y.values, -1e6, 1e6
         for _ in range(200):
             slope = (low + high) / 2
-            low, high = (slope, high) if x @ np.clip(y - slope * x, -1.345, 1.345) > 0 else (low, slope)
+            too_low = x @ np.clip(y - slope * x, -1.345, 1.345) > 0
+            low, high = (slope, high) if too_low else (low, slope)
         size = np.abs(y - slope * x)
         loss = np.where(size <= 1.345, size * size / 2, 1.345 * (size - 0.6725)).mean()
         if len(x) >= 30 and x.any():
-            expected.append({"product": product, "n_points": len(x), "slope": slope, "mean_loss": loss})
+            expected.append(
+                {"product": product, "n_points": len(x), "slope": slope, "mean_loss": loss}
+            )
     assert expected
     assert_same_rows(models.robust_ratio_sensitivity(spark, tables), expected)
 
@@ -82,7 +85,8 @@ def test_forecast_covers_every_later_row_with_a_varying_history(spark, tables):
     expected = run_sql(
         tables,
         f"""SELECT * EXCLUDE (trailing_mean, z_score) FROM ({series.RETAIL_ZSCORES_SQL})
-        JOIN (SELECT market_id, product, report_date, retail_net - retail_change AS previous_retail_net
+        JOIN (SELECT market_id, product, report_date,
+                retail_net - retail_change AS previous_retail_net
             FROM ({series.RETAIL_CHANGES_SQL})) USING (market_id, product, report_date)
         WHERE report_date >= '2023-11-01' AND trailing_stddev > 0""",
     )
@@ -118,36 +122,53 @@ def test_forecast_sees_nothing_from_its_own_day_on(spark, supplied):
 
 def first_versions(tables):
     for rows in group(sorted(load(tables, "position_updates"), key=version), *KEY).values():
-        week = [row for row in rows if row["fetched_at"] - rows[0]["fetched_at"] <= timedelta(hours=168)]
+        week = [
+            row for row in rows if row["fetched_at"] - rows[0]["fetched_at"] <= timedelta(hours=168)
+        ]
         restated = any(pick(row, *NETS) != pick(rows[0], *NETS) for row in week)
-        yield pick(rows[0], *KEY) | {"first_fetched_at": rows[0]["fetched_at"], "restated": restated}
+        yield pick(rows[0], *KEY) | {
+            "first_fetched_at": rows[0]["fetched_at"],
+            "restated": restated,
+        }
 
 
 def test_restatement_labels_equal_brute_force(spark, tables):
     result = rows_of(models.predict_restatements(spark, tables))
     assert all(0 <= row.pop("probability") <= 1 for row in result)
-    expected = [row for row in first_versions(tables) if row["first_fetched_at"] >= utc("2024-04-01")]
+    expected = [
+        row for row in first_versions(tables) if row["first_fetched_at"] >= utc("2024-04-01")
+    ]
     assert_same_rows(result, expected)
 
 
 def test_restatement_model_beats_the_overall_share(spark, supplied):
-    earlier = [row for row in first_versions(supplied) if row["first_fetched_at"] < utc("2024-04-01")]
+    earlier = [
+        row for row in first_versions(supplied) if row["first_fetched_at"] < utc("2024-04-01")
+    ]
     share = np.mean([row["restated"] for row in earlier])
     result = models.predict_restatements(spark, supplied).toArrow().to_pandas()
-    assert ((result.probability - result.restated) ** 2).mean() < 0.95 * ((share - result.restated) ** 2).mean()
+    model_error = ((result.probability - result.restated) ** 2).mean()
+    assert model_error < 0.95 * ((share - result.restated) ** 2).mean()
 
 
 def test_restatement_model_learns_nothing_after_the_cutoff(spark, supplied):
     updates, cutoff = read_table(spark, supplied, "position_updates"), utc("2024-04-01")
     soon = F.lit(utc("2024-04-01T08:00"))
-    full = restatements.predict_restatements(updates, cutoff).where(F.col("first_fetched_at") < soon)
+    full = restatements.predict_restatements(updates, cutoff).where(
+        F.col("first_fetched_at") < soon
+    )
     cut_off = restatements.predict_restatements(updates.where(F.col("fetched_at") < soon), cutoff)
     assert not cut_off.isEmpty()
     assert_same_rows(full.drop("restated"), cut_off.drop("restated"))
 
 
 def test_regimes_standardise_each_market_and_keep_equal_days_together(spark, tables):
-    scores = {"z_prop": "prop_net", "z_itf": "itf_net", "z_foreign": "foreign_net", "z_ratio": "pc_oi_ratio"}
+    scores = {
+        "z_prop": "prop_net",
+        "z_itf": "itf_net",
+        "z_foreign": "foreign_net",
+        "z_ratio": "pc_oi_ratio",
+    }
     columns = ", ".join(
         f"coalesce(({c} - avg({c}) OVER m) / nullif(stddev_pop({c}) OVER m, 0), 0) AS {z}"
         for z, c in scores.items()
@@ -163,7 +184,8 @@ def test_regimes_standardise_each_market_and_keep_equal_days_together(spark, tab
 def test_regimes_are_compact(spark, supplied):
     result = models.positioning_regimes(spark, supplied).toArrow().to_pandas()
     points = result.filter(like="z_")
-    distances = ((points.values[:, None] - points.groupby(result.regime).mean().values) ** 2).sum(axis=2)
+    centres = points.groupby(result.regime).mean().values
+    distances = ((points.values[:, None] - centres) ** 2).sum(axis=2)
     own = distances[np.arange(len(points)), result.regime]
     assert own.sum() < 0.52 * ((points - points.mean()).values ** 2).sum()
     assert (distances.argmin(axis=1) == result.regime).mean() > 0.98
@@ -191,7 +213,8 @@ def recall_of(neighbours, changes):
 def test_similar_markets_are_the_true_nearest(spark, tables):
     rows = pd.DataFrame(load(tables, "positions")).query("product == 'mtx'")
     rows["net"] = -(rows.prop_net + rows.itf_net + rows.foreign_net)
-    changes = rows.pivot(index="market_id", columns="report_date", values="net").diff(axis=1).fillna(0)
+    nets = rows.pivot(index="market_id", columns="report_date", values="net")
+    changes = nets.diff(axis=1).fillna(0)
     assert recall_of(rows_of(models.approx_similar_markets(spark, tables)), changes) >= 0.9
 
 
@@ -202,7 +225,9 @@ def test_index_of_many_cells_keeps_its_recall_when_a_third_are_twins(spark, fami
     if families:
         steps += rng.integers(-60, 61, (families, 25))[np.arange(600) % families]
     steps[400:] = steps[400]
-    positions = positions_of(spark, {(m, "mtx"): nets for m, nets in enumerate(steps.cumsum(axis=1))})
+    positions = positions_of(
+        spark, {(m, "mtx"): nets for m, nets in enumerate(steps.cumsum(axis=1))}
+    )
     found = rows_of(similar_markets.approx_similar_markets(positions, cell_size=24))
     assert recall_of(found, pd.DataFrame(steps[:, 1:].astype(float))) >= 0.85
 
@@ -253,7 +278,9 @@ def test_screen_finds_planted_misreadings_and_spares_the_rest(spark):
             for copy in range(rng.integers(1, 4) if day > 50 else 0):
                 kind = rng.choice(list(damage)) if day % 7 == 0 and copy == 0 else None
                 planted[len(waiting)] = kind
-                waiting.append((len(waiting), market, FETCHED, *key, *(damage[kind](*nets) if kind else nets)))
+                waiting.append(
+                    (len(waiting), market, FETCHED, *key, *(damage[kind](*nets) if kind else nets))
+                )
     scored = suspects.score_suspect_updates(
         frame(spark, "positions", stored), frame(spark, "position_updates", waiting + waiting[:50])
     )
@@ -272,16 +299,25 @@ def test_quantiles_lie_at_their_places(spark, tables):
     result = rows_of(series.approx_retail_quantiles(spark, tables))
     assert len(result) == len(months)
     for row in result:
-        values = sorted(member["retail_net"] for member in months[row["product"], row["month_start"]])
-        assert (row["n_rows"], row["min_net"], row["max_net"]) == (len(values), values[0], values[-1])
+        values = sorted(
+            member["retail_net"] for member in months[row["product"], row["month_start"]]
+        )
+        assert (row["n_rows"], row["min_net"], row["max_net"]) == (
+            len(values),
+            values[0],
+            values[-1],
+        )
         for percent in (5, 25, 50, 75, 95):
             places = [i for i, value in enumerate(values, 1) if value == row[f"p{percent:02d}"]]
-            assert min(abs(i - percent / 100 * len(values)) for i in places) <= 0.001 * len(values) + 1
+            distance = min(abs(i - percent / 100 * len(values)) for i in places)
+            assert distance <= 0.001 * len(values) + 1
 
 
 def test_audience_estimates_are_close(spark, tables):
     sql = f"FROM ({TEXT_MESSAGES_SQL}) WHERE is_request AND user_id IS NOT NULL"
-    seen = {(market_day(row["sent_at"]), row["user_id"]) for row in run_sql(tables, sql).to_pylist()}
+    seen = {
+        (market_day(row["sent_at"]), row["user_id"]) for row in run_sql(tables, sql).to_pylist()
+    }
     result = rows_of(chat.approx_report_audience(spark, tables))
     assert values_of(result, "request_day") == sorted({day for day, _ in seen})
     for row in result:

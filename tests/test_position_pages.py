@@ -66,7 +66,10 @@ VERDICTS = {
         page(block(nets="12"), block(MICRO_NAME, "345")),
         [("mtx", 1, 2, 3, -6), ("imtx", 3, 4, 5, -12)],
     ),
-    "spacer rows": (page(block()).replace("</tr>", '</tr><tr class="12bkg"><td>x</td></tr>'), USUAL),
+    "spacer rows": (
+        page(block()).replace("</tr>", '</tr><tr class="12bkg"><td>x</td></tr>'),
+        USUAL,
+    ),
     "block in a comment": (page(block(), f"<!--{block(nets='123')}-->"), USUAL),
     "block in a script": (page(block(), f"<SCRIPT>'<!--{block(nets='123')}'</SCRIPT >"), USUAL),
     "comment never closed": (page(block(), "<!--", block(nets="123")), USUAL),
@@ -102,14 +105,20 @@ ROWS = {
         [None, ""],
     ),
     "nested fonts": ("<tr class=12bk>" + value_cell("<font>1</font>2</font>3"), None, ["12"]),
-    "nested divs": ("<tr class=12bk>" + label_cell("\u3000a<div><b>b</b></div> c</div>d"), "ab c", []),
+    "nested divs": (
+        "<tr class=12bk>" + label_cell("\u3000a<div><b>b</b></div> c</div>d"),
+        "ab c",
+        [],
+    ),
     "div in a later cell": (
         "<tr class=12bk><td class=left_tit rowspan=3>1<td><div align=center>a</div>",
         None,
         [],
     ),
     "entities": (
-        "<tr class=12bk>" + label_cell("&amp;lt; &lt;b&gt; &#x20000;&#26399 &#0;&#99999999999; &x; & <"),
+        "<tr class=12bk>" + label_cell(
+            "&amp;lt; &lt;b&gt; &#x20000;&#26399 &#0;&#99999999999; &x; & <"
+        ),
         "&lt; <b> \U00020000期 \ufffd\ufffd &x; & <",
         [],
     ),
@@ -118,7 +127,9 @@ ROWS = {
 
 
 def pages_of(spark, bodies, fetched_at=FRIDAY):
-    return frame(spark, "position_pages", [(i, 1, fetched_at, body) for i, body in enumerate(bodies)])
+    return frame(
+        spark, "position_pages", [(i, 1, fetched_at, body) for i, body in enumerate(bodies)]
+    )
 
 
 @pytest.fixture(scope="module")
@@ -135,7 +146,9 @@ def verdicts(spark, products):
 
 @pytest.fixture(scope="module")
 def rows(spark):
-    extracted = position_pages.extract_page_rows(pages_of(spark, [case[0] for case in ROWS.values()]))
+    extracted = position_pages.extract_page_rows(
+        pages_of(spark, [case[0] for case in ROWS.values()])
+    )
     return dict(zip(ROWS, extracted.orderBy("payload_id").collect(), strict=True))
 
 
@@ -187,4 +200,7 @@ def test_dictionary_too_large_to_inline_gives_the_same_rows(spark, products):
     pages = pages_of(spark, [body for body, _ in VERDICTS.values()])
     pages = pages.union(pages)
     expected = rows_of(position_pages.parse_position_pages(pages, products))
-    assert_same_rows(position_pages.parse_position_pages(pages, padding.union(products).toDF(*products.columns)), expected)
+    assert_same_rows(
+        position_pages.parse_position_pages(pages, padding.union(products).toDF(*products.columns)),
+        expected,
+    )

@@ -70,21 +70,27 @@ def dated_tables(given):
 
 @expects(extraction.type_ratio_rows)
 def typed_rows(given):
-    return [pick(p, "payload_id") | row for p in given.payloads for row in rules.typed_rows(p["body"])]
+    return [
+        pick(p, "payload_id") | row for p in given.payloads for row in rules.typed_rows(p["body"])
+    ]
 
 
 @expects(extraction.extract_page_rows)
 def page_rows(given):
     for page in given.pages:
         for row_idx, row in enumerate(rules.page_rows(page["body"])):
-            yield pick(page, "payload_id") | {"row_idx": row_idx} | pick(row, "label", "cell_values")
+            yield pick(page, "payload_id") | {"row_idx": row_idx} | pick(
+                row, "label", "cell_values"
+            )
 
 
 @expects(extraction.extract_position_legs)
 def position_legs(given):
     for page in given.pages:
         for leg in rules.legs(page["body"], given.products):
-            yield pick(page | leg, "payload_id", "product", "institution", "row_idx", "net_text", "net")
+            yield pick(
+                page | leg, "payload_id", "product", "institution", "row_idx", "net_text", "net"
+            )
 
 
 @expects(quality.audit_role_labels)
@@ -126,7 +132,10 @@ def layout_changes(given):
             before = last.get(page["market_id"])
             if before and before["previous_width"] != width:
                 yield pick(page, *DOWNLOAD) | before | {"width": width, "reads_as_zero": width < 13}
-            last[page["market_id"]] = {"previous_payload_id": page["payload_id"], "previous_width": width}
+            last[page["market_id"]] = {
+                "previous_payload_id": page["payload_id"],
+                "previous_width": width,
+            }
 
 
 @expects(quality.untracked_products)
@@ -152,7 +161,11 @@ def health_sheet(given):
     judged = [("positions", page, rules.judge_page(page, given.products)) for page in given.pages]
     judged += [("ratios", payload, rules.judge_payload(payload)) for payload in given.payloads]
     documents = [
-        row | {"feed": feed, "fetch_day": market_day(row["fetched_at"]), "outcome": reason or "accepted"}
+        row | {
+            "feed": feed,
+            "fetch_day": market_day(row["fetched_at"]),
+            "outcome": reason or "accepted",
+        }
         for feed, row, (reason, _) in judged
     ]
     for day in group(documents, "feed", "fetch_day").values():
@@ -167,7 +180,9 @@ def health_sheet(given):
 
 @expects(quality.publication_delay)
 def delays(given):
-    dated = [payload | {"fetch_day": market_day(payload["fetched_at"])} for payload in given.payloads]
+    dated = [
+        payload | {"fetch_day": market_day(payload["fetched_at"])} for payload in given.payloads
+    ]
     for (market_id, day), attempts in group(dated, "market_id", "fetch_day").items():
         reasons = [rules.judge_payload(attempt)[0] for attempt in attempts]
         before = reasons[: [*reasons, None].index(None)]
@@ -278,11 +293,15 @@ def backfilled_days(given):
 
 @expects(loads.landing_to_report)
 def reports_after_the_run(given):
-    feeds = group((file | {"body": rules.decoded(file["raw_bytes"])[1]} for file in given.files), "feed")
+    feeds = group(
+        (file | {"body": rules.decoded(file["raw_bytes"])[1]} for file in given.files), "feed"
+    )
     positions = rules.positions_after(given.positions, feeds["positions",], given.products)
     ratios = rules.ratios_after(given.ratios, feeds["ratios",])
     for (market_id,), rows in group(positions + ratios, "market_id").items():
-        newest = {row.get("product"): row for row in sorted(rows, key=lambda row: row["report_date"])}
+        newest = {
+            row.get("product"): row for row in sorted(rows, key=lambda row: row["report_date"])
+        }
         mini, micro, ratio = (newest.get(kind, {}) for kind in ("mtx", "imtx", None))
         yield {
             "market_id": market_id,

@@ -72,7 +72,9 @@ def test_hot_key_is_cut_into_even_slices(lopsided, configure):
     def count_up(rows, timeline):
         groups = rows.groupBy(*{"key", "slice"} & set(rows.columns)).count()
         largest.append(groups.agg(F.max("count")).first()[0])
-        return timeline.running_sum(timeline.previous(rows, "before", F.struct("id")), place=F.lit(1))
+        return timeline.running_sum(
+            timeline.previous(rows, "before", F.struct("id")), place=F.lit(1)
+        )
 
     hot = over_timelines(lopsided, ["key"], ["id"], count_up).where("key = 0")
     assert max(largest) < 2500

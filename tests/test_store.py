@@ -20,7 +20,10 @@ def positions(spark, *rows):
     return frame(
         spark,
         "positions",
-        [(1, "mtx", day, net, 0, 0, utc(f"2024-03-01T{hour:02d}"), payload) for day, net, hour, payload in rows],
+        [
+            (1, "mtx", day, net, 0, 0, utc(f"2024-03-01T{hour:02d}"), payload)
+            for day, net, hour, payload in rows
+        ],
     )
 
 
@@ -102,7 +105,9 @@ def test_second_writer_fails_instead_of_undoing_the_first(spark, store):
 @pytest.mark.parametrize("grain, periods", [("day", 4), ("month", 4), ("year", 3)])
 def test_table_keeps_its_grain_and_any_date(spark, store, grain, periods):
     days = [date(1, 1, 1), JANUARY, FEBRUARY, date(9999, 12, 31)]
-    Store(spark, store.root, grain).upsert_positions(positions(spark, *((d, 1, 7, 1) for d in days)))
+    Store(spark, store.root, grain).upsert_positions(
+        positions(spark, *((d, 1, 7, 1) for d in days))
+    )
     store.upsert_positions(positions(spark, *((day, 2, 8, 1) for day in days)))
     table = store.table(POSITIONS)
     assert len(table.version.folders) == periods

@@ -8,7 +8,14 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from crowdside.schemas import POSITIONS, RAW_PAGES, REFUSED_PAGES
+from crowdside.schemas import (
+    POSITIONS,
+    RAW_PAGES,
+    READY_DAYS,
+    REFUSED_PAGES,
+    REPORT_DEMAND,
+    RETRY_SESSIONS,
+)
 from crowdside.sources.store import Table
 from crowdside.streaming import activity, ingest, reports
 from crowdside.streaming.runner import Run
@@ -56,18 +63,22 @@ def test_pages_resume_after_a_stop_without_loss_or_doubles(spark, store, deliver
         assert values_of(store.read(table), "payload_id") == [payload_id]
 
 
-def test_message_counts_once_across_a_stop_and_a_lost_checkpoint(store, deliver, run, tmp_path, monkeypatch):
+def test_message_counts_once_across_a_stop_and_a_lost_checkpoint(
+    store, deliver, run, tmp_path, monkeypatch
+):
     def message(event_id, body):
         return (event_id, 1, "user", utc("2024-01-31T15:59:59.999999"), ("text", body))
 
     inbox = deliver("chat_events", [message(1, "/today"), message(2, "hello")])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        stop_before_writing(patch, activity.REPORT_DEMAND)
+        stop_before_writing(patch, REPORT_DEMAND)
         activity.stream_report_demand(inbox, store, run).awaitTermination()
     deliver("chat_events", [message(1, "/today"), message(3, "/Report")])
     for attempt in (run, Run(str(tmp_path / "another checkpoint"))):
         activity.stream_report_demand(inbox, store, attempt).awaitTermination()
-        counts = values_of(store.read(activity.REPORT_DEMAND), "hour_start", "n_messages", "n_report_requests")
+        counts = values_of(
+            store.read(REPORT_DEMAND), "hour_start", "n_messages", "n_report_requests"
+        )
         assert counts == [(utc("2024-01-31T15:00"), 3, 2)]
 
 
@@ -75,7 +86,7 @@ def test_late_attempt_joins_two_sessions_across_a_period_boundary(store, deliver
     def sessions_after(*attempts):
         inbox = deliver("ratio_payloads", [(i, 1, utc(f"2024-01-31T{t}"), "") for i, t in attempts])
         activity.stream_retry_sessions(inbox, store, run).awaitTermination()
-        found = values_of(store.read(activity.RETRY_SESSIONS), "session_start", "n_attempts")
+        found = values_of(store.read(RETRY_SESSIONS), "session_start", "n_attempts")
         return [(f"{start:%H:%M}", n_attempts) for start, n_attempts in found]
 
     assert sessions_after((1, "15:40"), (2, "16:40")) == [("15:40", 1), ("16:40", 1)]
@@ -101,7 +112,7 @@ def test_running_stream_corrects_a_ready_day(store, deliver, tmp_path):
 
     def ready():
         query.processAllAvailable()
-        return values_of(store.read(reports.READY_DAYS), "ready_at", "waited_for")
+        return values_of(store.read(READY_DAYS), "ready_at", "waited_for")
 
     try:
         assert ready() == []
