@@ -8,6 +8,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crowdside.functions.numbers import finite
 from crowdside.operators.series import ratio_series
 from crowdside.schemas import MARKET_DAY, MINI, NETS
 from crowdside.sources.scratch import checkpoint
@@ -26,7 +27,8 @@ def standardised_days(positions: DataFrame, ratios: DataFrame) -> DataFrame:
 
     def z_score(column: str) -> Column:
         deviation = F.col(column) - F.avg(column).over(market)
-        return F.coalesce(F.try_divide(deviation, F.stddev_pop(column).over(market)), F.lit(0.0))
+        score = F.try_divide(deviation, F.stddev_pop(column).over(market))
+        return F.coalesce(finite(score), F.lit(0.0))
 
     return (
         positions.where(F.col("product") == MINI)
@@ -42,8 +44,10 @@ def positioning_regimes(positions: DataFrame, ratios: DataFrame, regimes: int =
     days = checkpoint(standardised_days(positions, ratios))
     if days.isEmpty():
         return days.withColumn("regime", F.lit(0))
-    model = KMeans(k=regimes, seed=0, maxIter=30, tol=0.02).fit(assembler.transform(days))
+    points = assembler.transform(days)
+    # The block solver fails when there are fewer distinct points than regimes.
+    model = KMeans(k=regimes, seed=0, maxIter=30, tol=0.02, solver="row").fit(points)
     stance = [centre[: len(NETS)].sum() for centre in model.clusterCenters()]
     numbering = F.lit(np.argsort(np.argsort(stance)).tolist())
-    assigned = model.transform(assembler.transform(days))
+    assigned = model.transform(points)
     return assigned.select(*days.columns, numbering[F.col("prediction")].alias("regime"))

@@ -6,8 +6,8 @@ How far a net may stray from it is learned per series and institution, as the me
 daily steps.
 
 A net is suspect when undoing a known misreading explains it: either the net strays far and the
-repair brings it back, or the repair gives exactly what another download of that day says and
-lies nearer to what is expected.
+repair brings it back, or the repair gives what another download of that day says and lies
+nearer to what is expected.
 """
 
 from __future__ import annotations
@@ -100,12 +100,13 @@ def _suspicion(institution: str) -> Column:
 
     def explained_by(repaired: Column) -> Column:
         left = _distance(institution, repaired)
-        is_reported = repaired.isin(usual["low"], usual["high"]) & (left < distance)
+        from_reported = F.least(F.abs(repaired - usual["low"]), F.abs(repaired - usual["high"]))
+        is_reported = (from_reported < 1) & (left < distance)
         return is_reported | (is_far & (left <= _TOLERANCE * F.abs(usual["expected"])))
 
     all_zero = (F.greatest(*NETS) == 0) & (F.least(*NETS) == 0)
     all_steps = sum(F.col(name)["step"] for name in INSTITUTIONS)
-    without_last_digit = F.nullifzero(net - net % 10) / 10
+    without_last_digit = F.when(F.abs(net) >= 10, net / 10)
     return (
         F.when(net.isNull(), "missing_net")
         .when(distance == 0, F.lit(None))

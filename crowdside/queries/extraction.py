@@ -15,7 +15,7 @@ from crowdside.sources.scratch import scratch_path
 def scan_landing_folder(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Lay the downloads down as files, read that folder and list what arrived."""
     folder = scratch_path(spark, "landing")
-    landing.write_landing_folder(read_table(spark, sf_dir, "landing_files"), folder)
+    landing.write_landing_folder(read_documents(spark, sf_dir, "landing_files"), folder)
     return landing.scan_payloads(spark, folder).select(
         "payload_id",
         "market_id",

@@ -169,11 +169,12 @@ def backfill_history(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def landing_to_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every market's report after a whole daily run over the undecoded downloads."""
+    files = read_documents(spark, sf_dir, "landing_files")
     landing_folder = scratch_path(spark, "landing")
     store, _ = side_by_side(
         spark,
         lambda: working_store(spark, sf_dir, POSITIONS, RATIOS, RAW_PAGES),
-        lambda: write_landing_folder(read_table(spark, sf_dir, "landing_files"), landing_folder),
+        lambda: write_landing_folder(files, landing_folder),
     )
     products, reports_folder = read_table(spark, sf_dir, "products"), scratch_path(spark, "reports")
     reports = run_daily(landing_folder, store, products, reports_folder, REPORT_CLOCK)
