@@ -103,7 +103,7 @@ def _without_exponent(value: Column) -> Column:
         padded = F.lpad(kept, F.greatest(F.length(kept), 1 - zeros), "0")
         fraction = F.overlay(padded, F.lit("."), F.length(padded) + zeros + 1, 0)
         whole = F.concat(kept, F.repeat(F.lit("0"), zeros), F.lit(".0"))
-        return F.when(zeros >= 0, whole).otherwise(F.rtrim(fraction, F.lit("0")))
+        return F.when(zeros >= 0, whole).otherwise(F.regexp_replace(fraction, "0+$", ""))
 
     # Before Java 19 a cast may give more digits than it takes.
     spellings = F.flatten(F.transform(F.sequence(F.lit(1), F.lit(_DOUBLE_DIGITS)), neighbours))

@@ -15,10 +15,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crowdside.functions.binding import let
 from crowdside.operators.merge import pool
 from crowdside.operators.series import along_series
 from crowdside.operators.skew import join_salted
 from crowdside.schemas import INSTITUTIONS, NETS, POSITION_KEY, SERIES
+from crowdside.sources.scratch import checkpoint
 
 # In usual steps: from where a net strays far, and from where it is suspect even though no
 # misreading explains it. The second is measured in the steps of all three nets together.
@@ -79,35 +81,36 @@ def score_suspect_updates(positions: DataFrame, updates: DataFrame) -> DataFrame
     ``implausible`` or null, and ``is_suspect`` says whether there is one. The rows keep their own
     columns, so those that are not suspect can be merged as they are.
     """
-    waiting = updates.distinct()
+    waiting = checkpoint(updates.distinct())
     expectations = series_expectations(positions, waiting)
+    nets = (
+        F.col(name).withField("institution", F.lit(name)).withField("net", F.col(f"{name}_net"))
+        for name in INSTITUTIONS
+    )
+    worst = F.array_max(F.transform(F.array(*nets), _finding))
     return (
         join_salted(waiting, expectations, POSITION_KEY, sized_by=updates)
-        .withColumns({f"{name}_suspicion": _suspicion(name) for name in INSTITUTIONS})
-        .withColumn("worst", F.greatest(*map(_finding, INSTITUTIONS)))
+        .withColumn("worst", worst)
         .select(*updates.columns, "worst.*")
     )
 
 
-def _distance(institution: str, value: Column) -> Column:
-    return F.abs(value - F.col(institution)["expected"])
-
-
-def _suspicion(institution: str) -> Column:
-    net, usual = F.col(f"{institution}_net").cast("double"), F.col(institution)
-    distance = _distance(institution, net)
-    is_far = distance >= FAR_FROM * usual["step"]
+def _finding(examined: Column) -> Column:
+    """A struct that sorts suspect nets above others, and within both by their score."""
+    net, expected = examined["net"].cast("double"), examined["expected"]
+    distance = F.abs(net - expected)
+    is_far = distance >= FAR_FROM * examined["step"]
 
     def explained_by(repaired: Column) -> Column:
-        left = _distance(institution, repaired)
-        from_reported = F.least(F.abs(repaired - usual["low"]), F.abs(repaired - usual["high"]))
+        left = F.abs(repaired - expected)
+        from_reported = F.least(*(F.abs(repaired - examined[end]) for end in ("low", "high")))
         is_reported = (from_reported < 1) & (left < distance)
-        return is_reported | (is_far & (left <= _TOLERANCE * F.abs(usual["expected"])))
+        return is_reported | (is_far & (left <= _TOLERANCE * F.abs(expected)))
 
     all_zero = (F.greatest(*NETS) == 0) & (F.least(*NETS) == 0)
     all_steps = sum(F.col(name)["step"] for name in INSTITUTIONS)
     without_last_digit = F.when(F.abs(net) >= 10, net / 10)
-    return (
+    suspicion = (
         F.when(net.isNull(), "missing_net")
         .when(distance == 0, F.lit(None))
         .when((net == 0) & (all_zero | is_far), "silent_zero")
@@ -115,15 +118,13 @@ def _suspicion(institution: str) -> Column:
         .when(explained_by(without_last_digit) | explained_by(net * 10), "slipped_digit")
         .when(distance >= IMPLAUSIBLE_FROM * all_steps, "implausible")
     )
-
-
-def _finding(institution: str) -> Column:
-    """A struct that sorts suspect nets above others, and within both by their score."""
-    suspicion, usual = F.col(f"{institution}_suspicion"), F.col(institution)
-    return F.struct(
-        suspicion.isNotNull().alias("is_suspect"),
-        (_distance(institution, F.col(f"{institution}_net")) / usual["step"]).alias("score"),
-        suspicion.alias("suspicion"),
-        F.lit(institution).alias("institution"),
-        usual["expected"].alias("expected_net"),
+    return let(
+        suspicion,
+        lambda found: F.struct(
+            found.isNotNull().alias("is_suspect"),
+            (distance / examined["step"]).alias("score"),
+            found.alias("suspicion"),
+            examined["institution"].alias("institution"),
+            expected.alias("expected_net"),
+        ),
     )

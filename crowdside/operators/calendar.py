@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -10,16 +10,20 @@ def trading_days(rows: DataFrame) -> DataFrame:
     """The distinct report dates of ``rows``, numbered from 1, with the day before and after.
 
     There is at most one row per calendar day, a few hundred a year however many markets report.
-    That bound is why the dates may be ordered in one task and broadcast.
+    That bound is why the dates may be gathered into one array and broadcast.
     """
-    in_order = Window.orderBy("report_date")
-    days = rows.select("report_date").distinct()
-    return F.broadcast(
-        days.withColumns(
-            {
-                "day_no": F.row_number().over(in_order),
-                "day_before": F.lag("report_date").over(in_order),
-                "day_after": F.lead("report_date").over(in_order),
-            }
+
+    def numbered(days: Column) -> Column:
+        return F.transform(
+            days,
+            lambda day, place: F.struct(
+                day.alias("report_date"),
+                (place + 1).alias("day_no"),
+                F.get(days, place - 1).alias("day_before"),
+                F.get(days, place + 1).alias("day_after"),
+            ),
         )
-    )
+
+    in_order = F.sort_array(F.collect_list("report_date")).alias("days")
+    calendar = rows.select("report_date").distinct().agg(in_order)
+    return F.broadcast(calendar.select(F.inline(numbered(F.col("days")))))

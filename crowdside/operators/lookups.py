@@ -62,12 +62,10 @@ def preview_table(rows: DataFrame, table: TableSpec, count: int = 5) -> DataFram
     """A table's ``count`` newest rows over all markets, with ``row_rank`` and as ``row_json``."""
     order = [F.desc(table.dated_by)] if table.dated_by else []
     order += [key for key in table.keys if key != table.dated_by]
-    return (
-        rows.orderBy(*order)
-        .limit(_check(count))
-        .withColumn("row_json", row_json(rows))
-        .withColumn("row_rank", F.row_number().over(Window.orderBy(*order)))
-    )
+    # A sort with a limit leaves its few rows in one partition and in order, so ids are ranks.
+    rank = (F.monotonically_increasing_id() + 1).cast("int")
+    leading = rows.orderBy(*order).limit(_check(count))
+    return leading.withColumns({"row_json": row_json(rows), "row_rank": rank})
 
 
 def row_json(rows: DataFrame) -> Column:

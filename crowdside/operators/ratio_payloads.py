@@ -64,7 +64,7 @@ def _delimited() -> Column:
         table = F.when(error.isNull(), F.transform(rows, padded))
         return F.struct(table.alias("rows"), error.alias("error"))
 
-    text = F.ltrim(F.coalesce("body", F.lit("")), F.lit("\N{BYTE ORDER MARK}"))
+    text = F.regexp_replace(F.coalesce("body", F.lit("")), r"\A\x{FEFF}+", "")
     lines = F.array_remove(F.transform(F.split(text, r"\R"), strip), "")
     return let(let(let(lines, from_first_date), fields), checked)
 

@@ -76,7 +76,8 @@ class SlicedTimeline(Timeline):
                 *(fold(name).over(earlier).alias(f"carried_{name}") for name in summaries),
             )
         )
-        return rows.join(carried, [*self.keys, "slice"])
+        # Slices are consecutive, so there are no more summaries than hot keys plus tasks.
+        return rows.join(F.broadcast(carried), [*self.keys, "slice"])
 
     def _absorb(self, rows: DataFrame, names: Iterable[str], combine: Callable) -> DataFrame:
         combined = {name: combine(F.col(name), F.col(f"carried_{name}")) for name in names}

@@ -39,11 +39,14 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def spread(documents: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than there are cores.
+    """Give every core a share of a scan that may have work for only some of them.
 
-    Markup compresses so well that one small split can hold minutes of parsing. A scan that
-    already fills the cluster is left alone, so large inputs never shuffle their documents.
+    Markup compresses so well that one small split can hold minutes of parsing, and a few small
+    files may not have a row group for each of their splits. A scan that fills the cluster is
+    left alone, so large inputs never shuffle their documents.
     """
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    leaves_most_idle = 2 * documents.rdd.getNumPartitions() <= cores
-    return documents.repartition(cores) if leaves_most_idle else documents
+    splits = documents.rdd.getNumPartitions()
+    if splits < cores or (splits == cores and 0 < len(documents.inputFiles()) < cores):
+        return documents.repartition(cores)
+    return documents

@@ -99,14 +99,14 @@ def scan_payloads(spark: SparkSession, folder: str, feed: str | None = None) ->
 def scan_loose_files(spark: SparkSession, folder: str, feed: str, market_id: int) -> DataFrame:
     """The same for one market's downloads of one feed, saved under ``folder`` by any names.
 
-    The id is a hash of the path below ``folder`` and the fetch time is the modification time,
-    so unlike a landing folder this one has to be copied with its times.
+    The fetch time is a file's modification time, and the id is a hash of that and of its path
+    below ``folder``. Unlike a landing folder, this one has to be copied with its times.
     """
     system, root = _open(spark, folder)
     files = _whole_files(spark, [str(folder)], system, [root])
     below = F.substring_index("path", f"{root}/", -1)
     return files.where(~below.rlike("(?:^|/)[._]")).select(
-        F.xxhash64(below, F.lit(feed), F.lit(market_id)).alias("payload_id"),
+        F.xxhash64(below, "modificationTime", F.lit(feed), F.lit(market_id)).alias("payload_id"),
         F.lit(market_id).cast("bigint").alias("market_id"),
         F.lit(feed).alias("feed"),
         F.col("modificationTime").alias("fetched_at"),

@@ -18,7 +18,7 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Collection
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -138,7 +138,7 @@ class Table:
         name = f"{number:010d}-{uuid.uuid4().hex[:12]}"
         order = dict.fromkeys(filter(None, (self.spec.dated_by, *self.spec.keys)))
         rows = self._conform(rows).withColumn("period", self._period())
-        if self.spark.conf.get("spark.sql.adaptive.enabled") == "true":
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
             # Gathers a small period into one file and splits a large one over many tasks.
             rows = rows.hint("rebalance", "period")
         writer = rows.sortWithinPartitions("period", *order).write.partitionBy("period")
@@ -149,9 +149,8 @@ class Table:
             if entry.startswith("period="):
                 period = entry.removeprefix("period=")
                 folders[period] = [*folders.get(period, ()), name]
-        version = replace(self.version, number=number, folders=folders)
-        if source_version is not None:
-            version = replace(version, source_version=source_version)
+        followed = self.version.source_version if source_version is None else source_version
+        version = Version(number, self.version.grain, folders, followed)
         self._folder.publish_text(_version_file(number), json.dumps(asdict(version)))
         self.version = version
 

@@ -28,6 +28,7 @@ from crowdside.schemas import (
     RETRY_SESSIONS,
     TableSpec,
 )
+from crowdside.sources.inputs import spread
 from crowdside.sources.store import Store, Table
 from crowdside.streaming.runner import Run, cached
 
@@ -45,9 +46,12 @@ def stream_report_demand(inbox: str, store: Store, run: Run) -> StreamingQuery:
 
 def stream_retry_sessions(inbox: str, store: Store, run: Run) -> StreamingQuery:
     """Keep ``RETRY_SESSIONS`` current: each market's bursts of ratio downloads."""
-    attempts = assess_payloads(run.read(store.spark, inbox, "ratio_payloads"))
-    write = _through_ledger(store, ATTEMPT_LEDGER, RETRY_SESSIONS, _add_attempts)
-    return run.start(attempts.select(*DOWNLOAD, "reason"), write)
+    enter = _through_ledger(store, ATTEMPT_LEDGER, RETRY_SESSIONS, _add_attempts)
+
+    def write(payloads: DataFrame) -> None:
+        enter(assess_payloads(spread(payloads)).select(*DOWNLOAD, "reason"))
+
+    return run.start(run.read(store.spark, inbox, "ratio_payloads"), write)
 
 
 def _through_ledger(
