@@ -181,6 +181,12 @@ def _stream_ratios(store: Store, args: argparse.Namespace) -> StreamingQuery:
     return ingest.stream_ratios(args.input, store, _run(args))
 
 
+@_command("stream-landing", "landing", "products", *_STREAM)
+def _stream_landing(store: Store, args: argparse.Namespace) -> StreamingQuery:
+    """Load both feeds as their files arrive in a landing folder."""
+    return ingest.stream_landing(args.landing, store, _products(store, args), _run(args))
+
+
 @_command("stream-latest-report", "positions-input", "ratios-input", *_STREAM)
 def _stream_latest_report(store: Store, args: argparse.Namespace) -> StreamingQuery:
     """Keep every market's report current from typed rows."""

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 
 from crowdside.operators.documents import POSITIONS_FEED, RATIOS_FEED
 from crowdside.operators.report import daily_report, render_reports
-from crowdside.plans.loads import store_pages, store_payloads
-from crowdside.plans.parallel import side_by_side
+from crowdside.plans.loads import store_both_feeds
 from crowdside.schemas import POSITIONS, RATIOS
 from crowdside.sources.exports import write_reports
 from crowdside.sources.landing import decode_payloads, scan_payloads
@@ -39,9 +38,5 @@ def run_daily(
         decode_payloads(scan_payloads(store.spark, landing_folder, feed))
         for feed in (POSITIONS_FEED, RATIOS_FEED)
     )
-    side_by_side(
-        store.spark,
-        lambda: store_pages(pages, store, products),
-        lambda: store_payloads(payloads, store),
-    )
+    store_both_feeds(pages, payloads, store, products)
     return publish_reports(store, reports_folder, now)

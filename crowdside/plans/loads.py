@@ -84,11 +84,11 @@ def ingest_ratios(payloads: DataFrame, store: Store, dry_run: bool = False) -> R
     )
     if dry_run:
         return RatioLoad(rows, _market_statuses(assessed))
-    with staged(assessed) as assessed:
+    with staged(assessed) as parsed:
         markets, *_ = side_by_side(
             store.spark,
-            lambda: checkpoint(_market_statuses(assessed)),
-            *_ratio_writes(assessed, store),
+            lambda: checkpoint(_market_statuses(parsed)),
+            *_ratio_writes(parsed, store),
         )
     _log_totals(RATIOS_FEED, markets.drop("status"))
     return RatioLoad(rows, markets)
@@ -114,6 +114,17 @@ def store_payloads(
         side_by_side(store.spark, *_ratio_writes(assessed, store, start))
 
 
+def store_both_feeds(
+    pages: DataFrame, payloads: DataFrame, store: Store, products: DataFrame
+) -> None:
+    """The writes of both loads, side by side."""
+    side_by_side(
+        store.spark,
+        lambda: store_pages(pages, store, products),
+        lambda: store_payloads(payloads, store),
+    )
+
+
 def quarantine_pages(
     pages: DataFrame, store: Store, products: DataFrame, force: bool = False
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The streaming jobs, each fed its whole source tables in several deliveries with restarts."""
+"""The streaming jobs, each fed its whole source tables in several batches."""
 
 from __future__ import annotations
 
@@ -8,19 +8,24 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from crowdside.plans.daily_run import report_from_store
 from crowdside.queries.common import REPORT_COLUMNS_SQL, TEXT_MESSAGES_SQL, working_store
 from crowdside.schemas import (
     LATEST_REPORTS,
     POSITIONS,
     RATIOS,
+    RAW_PAGES,
     READY_DAYS,
     REPORT_DEMAND,
     RETRY_SESSIONS,
 )
-from crowdside.sources.inputs import read_table
+from crowdside.sources.inputs import read_table, spread
+from crowdside.sources.landing import write_landing_folder
+from crowdside.sources.scratch import scratch_path
 from crowdside.sources.store import Store
 from crowdside.streaming import activity, ingest, reports
 from crowdside.streaming.replay import replay
+from crowdside.streaming.runner import Run
 
 
 def _after_replay(
@@ -42,6 +47,17 @@ def stream_ingest_ratios(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _after_replay(spark, sf_dir, ingest.stream_ratios, "ratio_payloads").read(RATIOS)
 
 
+def stream_landing_to_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every market's report after the undecoded downloads have been streamed into the store."""
+    store = working_store(spark, sf_dir, POSITIONS, RATIOS, RAW_PAGES)
+    files, folder = read_table(spark, sf_dir, "landing_files"), scratch_path(spark, "landing")
+    write_landing_folder(spread(files), folder)
+    run = Run(scratch_path(spark, "checkpoint"), files_per_batch=files.count() // 2 + 1)
+    products = read_table(spark, sf_dir, "products")
+    ingest.stream_landing(folder, store, products, run).awaitTermination()
+    return report_from_store(store)
+
+
 def stream_latest_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every market's report, kept current from the two streams of typed rows."""
     job, inputs = reports.stream_latest_report, ("position_updates", "ratio_updates")

@@ -13,13 +13,23 @@ DEFAULT_PRODUCTS = {"小型臺指期貨": MINI, "微型臺指期貨": MICRO}
 
 
 def read_input(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The Parquet file or folder at ``path``, read as the input table ``name``."""
-    return spark.read.schema(INPUTS[name]).parquet(str(path))
+    """The Parquet file or folder at ``path``, read as the input table ``name``.
+
+    A declared schema reads absent columns as nulls, so a wrong path would load as a flood of
+    empty documents. It is refused instead.
+    """
+    rows = spark.read.schema(INPUTS[name]).parquet(str(path))
+    if rows.isEmpty():
+        return rows
+    absent = set(rows.columns) - set(spark.read.parquet(str(path)).columns)
+    if absent:
+        raise ValueError(f"{path} is not a {name} table: it lacks {', '.join(sorted(absent))}")
+    return rows
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The input table ``name`` from a folder that keeps each table as ``<name>.parquet``."""
-    return read_input(spark, f"{folder}/{name}.parquet", name)
+    return spark.read.schema(INPUTS[name]).parquet(f"{folder}/{name}.parquet")
 
 
 def read_documents(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -82,7 +82,11 @@ def scan_payloads(spark: SparkSession, folder: str, feed: str | None = None) ->
         return empty_table(spark, INPUTS["landing_files"])
     paths = [f"{root}/{name}" for name in feeds]
     days = [f"{path}/{day}" for path in paths for day in _subfolders(system, path)]
-    files = _whole_files(spark, [f"{folder}/{name}" for name in feeds], system, days)
+    return identify_files(_whole_files(spark, [f"{folder}/{name}" for name in feeds], system, days))
+
+
+def identify_files(files: DataFrame) -> DataFrame:
+    """Rows of ``landing_files`` from the ``path`` and ``content`` of files, in batch or stream."""
 
     def part(group: int) -> Column:
         return F.regexp_extract("path", _PATH, group)

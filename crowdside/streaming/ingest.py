@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crowdside.plans.loads import store_pages, store_payloads
+from crowdside.operators.documents import POSITIONS_FEED, RATIOS_FEED
+from crowdside.plans.loads import store_both_feeds, store_pages, store_payloads
 from crowdside.sources.inputs import spread
+from crowdside.sources.landing import decode_payloads, identify_files
 from crowdside.sources.store import Store
-from crowdside.streaming.runner import Run
+from crowdside.streaming.runner import Run, cached
 
 
 def stream_positions(inbox: str, store: Store, products: DataFrame, run: Run) -> StreamingQuery:
@@ -21,3 +24,19 @@ def stream_ratios(inbox: str, store: Store, run: Run) -> StreamingQuery:
     """Keep the ratios and their quarantine current. Staleness goes by each download's own time."""
     payloads = run.read(store.spark, inbox, "ratio_payloads")
     return run.start(payloads, lambda batch: store_payloads(spread(batch), store))
+
+
+def stream_landing(folder: str, store: Store, products: DataFrame, run: Run) -> StreamingQuery:
+    """Run both loads on the undecoded files that collectors drop into a landing folder.
+
+    Spark's stream source skips empty files, so unlike the daily run this does not quarantine them.
+    """
+
+    def load(documents: DataFrame) -> None:
+        pages, payloads = (
+            documents.where(F.col("feed") == feed) for feed in (POSITIONS_FEED, RATIOS_FEED)
+        )
+        store_both_feeds(pages, payloads, store, products)
+
+    files = identify_files(run.read_files(store.spark, folder))
+    return run.start(decode_payloads(files), cached(load))

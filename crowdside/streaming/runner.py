@@ -6,10 +6,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from crowdside.schemas import INPUTS
 
+_WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 @dataclass(frozen=True)
 class Run:
@@ -25,10 +27,11 @@ class Run:
 
     def read(self, spark: SparkSession, inbox: str, name: str) -> DataFrame:
         """The Parquet files arriving anywhere under ``inbox``, as the input table ``name``."""
-        reader = spark.readStream.schema(INPUTS[name]).option("recursiveFileLookup", True)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(str(inbox))
+        return self._reader(spark, INPUTS[name]).parquet(str(inbox))
+
+    def read_files(self, spark: SparkSession, folder: str) -> DataFrame:
+        """The path and content of every non-empty file arriving anywhere under ``folder``."""
+        return self._reader(spark, _WHOLE_FILES).format("binaryFile").load(str(folder))
 
     def start(self, stream: DataFrame, write: Callable[[DataFrame], None]) -> StreamingQuery:
         """Hand the new or changed rows of every batch to ``write``, which may see a batch twice."""
@@ -41,6 +44,13 @@ class Run:
             .start()
         )
 
+    def _reader(self, spark: SparkSession, schema: str) -> DataStreamReader:
+        # A file source ignores files a week older than the newest, and copied files may be.
+        options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+        if self.files_per_batch:
+            options["maxFilesPerTrigger"] = self.files_per_batch
+        return spark.readStream.schema(schema).options(**options)
+
 
 def cached(write: Callable[[DataFrame], None]) -> Callable[[DataFrame], None]:
     """``write`` on a batch that is computed once, however many actions ``write`` takes."""

@@ -82,6 +82,12 @@ def test_ready_made_query_is_written_as_parquet(spark, awkward, tmp_path):
     assert "mtx_retail_net" in spark.read.parquet(f"{tmp_path}/out").columns
 
 
+def test_wrong_table_is_refused_and_an_empty_inbox_means_wait(command, awkward, tmp_path):
+    with pytest.raises(ValueError, match="lacks body"):
+        command(f"ingest-positions --input {awkward}/positions.parquet")
+    assert command(f"ingest-ratios --input {tmp_path} --dry-run") == (75, [])
+
+
 def test_count_below_one_is_a_usage_error(command):
     with pytest.raises(SystemExit, match="2"):
         command("show-ratios --count 0")

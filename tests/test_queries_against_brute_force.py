@@ -291,6 +291,7 @@ def backfilled_days(given):
             }
 
 
+@expects(streams.stream_landing_to_report)
 @expects(loads.landing_to_report)
 def reports_after_the_run(given):
     feeds = group(

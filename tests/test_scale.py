@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from crowdside.cli import ready_made_queries
+from crowdside.models.restatements import first_versions
 from crowdside.operators import skew
 from crowdside.operators.timeline import over_timelines
 from crowdside.schemas import INPUTS
+from crowdside.sources.inputs import read_table
 from crowdside.sources.scratch import scratch_root
 from tests.support import assert_same_rows, rows_of, values_of
 
@@ -112,6 +114,34 @@ def test_query_shuffles_once(spark, supplied, name):
     assert plan_of(QUERIES[name](spark, supplied)).count("Exchange") == 1
 
 
+def test_leading_rows_are_chosen_before_the_shuffle(spark, supplied):
+    top_k = [QUERIES[name](spark, supplied) for name in ("latest_positions", "top_retail_movers")]
+    for rows in (*top_k, first_versions(read_table(spark, supplied, "position_updates"))):
+        assert re.search("WindowGroupLimit.*Partial", plan_of(rows))
+
+
+def test_scan_that_fills_the_cluster_shuffles_no_document(spark, supplied, configure):
+    configure("spark.sql.files.maxPartitionBytes", 200)
+    for name in ("parse_position_pages", "ingest_health_daily", "unchanged_downloads"):
+        plan = QUERIES[name](spark, supplied)._jdf.queryExecution()
+        described = spark._jvm.PythonSQLUtils.explainString(plan, "formatted")
+        shuffled = re.findall(r"\) Exchange\nInput (.*)", described)
+        assert shuffled and not any("body#" in columns for columns in shuffled)
+
+
+@pytest.mark.parametrize("name", ["position_version_history", "parse_position_pages"])
+def test_result_is_the_same_after_all_shuffle_files_are_lost(spark, awkward, configure, name):
+    configure(skew.HOT_KEY_ROWS, 8)
+    context = spark.sparkContext._jsc.sc()
+    first_shuffle = context.newShuffleId()
+    result = QUERIES[name](spark, awkward)
+    expected = rows_of(result)
+    for shuffle in range(first_shuffle, context.newShuffleId()):
+        if context.env().mapOutputTracker().containsShuffle(shuffle):
+            context.env().mapOutputTracker().unregisterAllMapAndMergeOutput(shuffle)
+    assert_same_rows(result, expected)
+
+
 def test_filters_and_projections_reach_the_scan(spark, supplied, configure):
     configure("spark.sql.maxMetadataStringLength", 1000)
     plan = plan_of(QUERIES["retail_ratio_lead_lag"](spark, supplied))

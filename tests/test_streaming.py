@@ -3,7 +3,9 @@
 All downloads and chat messages are made up for the tests.
 """
 
+import os
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -95,6 +97,15 @@ def test_late_attempt_joins_two_sessions_across_a_period_boundary(store, deliver
     assert sessions_after((4, "17:10"), (5, "17:40:00.000001")) == [("15:40", 4), ("17:40", 1)]
 
 
+def test_file_with_an_old_modification_time_is_not_too_late(store, deliver, run):
+    for event_id in (1, 2):
+        inbox = deliver("chat_events", [(event_id, 1, "user", utc("2024-01-31"), ("text", "hi"))])
+        if event_id == 2:
+            os.utime(max(Path(inbox).glob("*.parquet"), key=os.path.getmtime), (1, 1))
+        activity.stream_report_demand(inbox, store, run).awaitTermination()
+    assert values_of(store.read(REPORT_DEMAND), "n_messages") == [2]
+
+
 def test_running_stream_corrects_a_ready_day(store, deliver, tmp_path):
     day = date(2024, 1, 31)
 
