@@ -18,7 +18,7 @@ from crowdside.functions.binding import let, literal_map
 
 _QUOTED = r"""(?:"[^"]*"|'[^']*')"""
 _QUOTED_WITHOUT_BRACKETS = r"""(?:"[^"<>]*"|'[^'<>]*')"""
-_ATTRIBUTE = rf"[^\s/>=]+(?:\s*=\s*(?:{_QUOTED}|[^\s>]*))?[\s/]*"
+_ATTRIBUTE = rf"[^\s/<>=]+(?:\s*=\s*(?:{_QUOTED}|[^\s<>]*))?[\s/]*"
 _TAG = r"<[a-zA-Z/!?][^>]*>?"
 
 _ENTITY = r"\A&(#[0-9]+|#[xX][0-9a-fA-F]+|[a-zA-Z][a-zA-Z0-9]*);?"
@@ -32,7 +32,7 @@ def tag_start(*names: str) -> str:
 
 def opening_tag(name: str, *conditions: str) -> str:
     """Pattern for a whole opening tag whose attributes meet every condition."""
-    return rf"{tag_start(name)}[\s/]*+{''.join(conditions)}[^>]*>"
+    return rf"{tag_start(name)}[\s/]*+{''.join(conditions)}[^<>]*>"
 
 
 def has_attribute(name: str, value: str | None = None) -> str:
@@ -88,7 +88,7 @@ def tidy(html: Column) -> Column:
     script = f"{tag_start('script')}{tag_rest}{until(tag_start('/script'))}(?:{_TAG})?"
     visible = F.regexp_replace(html, rf"\G({shown})(?:{comment}|{script})", "$1")
 
-    harmless = rf"""(?:[^>=]+|=\s*+(?:{_QUOTED_WITHOUT_BRACKETS}|(?!["'])[^\s>]*))*+"""
+    harmless = rf"""(?:[^<>=]+|=\s*+(?:{_QUOTED_WITHOUT_BRACKETS}|(?!["'])[^\s<>]*))*+"""
     bracketed = rf"((?:<[a-zA-Z]|\G(?!\A)){harmless})=\s*{_QUOTED}"
     return F.when(is_plain, html).otherwise(F.regexp_replace(visible, bracketed, '$1=""'))
 

@@ -7,6 +7,7 @@ function has. This is therefore the one step of the loads that runs in Python, o
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass
 from html import unescape
 
@@ -48,11 +49,16 @@ class _Tag:
 
 @dataclass(slots=True)
 class _Element:
-    """An element with the pieces of text that it covers; ``parts`` are its rows or cells."""
+    """An element with the pieces of text that it covers; ``parts`` are its rows or cells.
+
+    The places are those in the stack of the nearest table and table part, itself included.
+    """
 
     tag: _Tag
     hidden: bool
     parts: list
+    table_place: int
+    part_place: int
     text_start: int
     text_end: int | None = None
     in_thead: bool = False
@@ -72,22 +78,18 @@ def html_grids(html: Column) -> Column:
 
 def read_grids(html: str) -> list[list[tuple[str, list[str]]]]:
     """The visible tables of one tidied document."""
-    tables: list[_Element] = []
-    texts: list[str] = []
-    stack: list[_Element] = []
     tokens = _TAG.split(html)
-    known = {source: _read_tag(source) for source in {"</p>", *tokens[1::2]}}
+    known = {source: _read_tag(source) for source in set(tokens[1::2])}
+    document = _Document()
     for source, text in zip(tokens[1::2], tokens[2::2]):
         tag = known[source]
         if tag.is_end:
-            _end(stack, tag, len(texts))
+            document.end(tag.name)
         else:
-            if tag.name in _BLOCKS:
-                _end(stack, known["</p>"], len(texts))
-            _start(stack, tag, len(texts), tables)
-        if text and stack and not stack[-1].hidden:
-            texts.append(unescape(text))
-    return [_lay_out(table.parts, texts) for table in tables]
+            document.start(tag)
+        if text and not document.stack[-1].hidden:
+            document.texts.append(unescape(text))
+    return [_lay_out(table.parts, document.texts) for table in document.tables]
 
 
 def _read_tag(source: str) -> _Tag:
@@ -108,39 +110,56 @@ def _read_tag(source: str) -> _Tag:
     )
 
 
-def _start(stack: list[_Element], tag: _Tag, at: int, tables: list[_Element]) -> None:
-    if 0 < tag.depth < _CONTENT:
-        while stack and stack[-1].tag.depth >= tag.depth:
-            stack.pop().text_end = at
-        if not stack:
+class _Document:
+    """The visible text and tables read so far, and the elements that are still open."""
+
+    def __init__(self) -> None:
+        self.texts: list[str] = []
+        self.tables: list[_Element] = []
+        # Rows and cells outside any table end up in this one, which is never laid out.
+        self.stack = [_Element(_read_tag("<table>"), False, [], 0, 0, 0)]
+        self._places_of: dict[str, list[int]] = defaultdict(list)
+
+    def start(self, tag: _Tag) -> None:
+        if 0 < tag.depth < _CONTENT:
+            while self.stack[-1].tag.depth >= tag.depth:
+                self._pop()
+        elif tag.name in _BLOCKS:
+            self.end("p")
+        elif tag.name in ("li", "option") and self.stack[-1].tag.name == tag.name:
+            self._pop()
+        if tag.name not in _VOID:
+            self._push(tag)
+
+    def end(self, name: str) -> None:
+        """End the innermost ``name``, unless it lies outside the current table or table part."""
+        places, top = self._places_of[name], self.stack[-1]
+        if places and places[-1] >= (top.table_place if name in _DEPTH else top.part_place):
+            for _ in range(len(self.stack) - places[-1]):
+                self._pop()
+
+    def _push(self, tag: _Tag) -> None:
+        parent, place = self.stack[-1], len(self.stack)
+        table_place = place if tag.name == "table" else parent.table_place
+        part_place = place if tag.depth < _CONTENT else parent.part_place
+        hidden = tag.hides or parent.hidden
+        element = _Element(tag, hidden, [], table_place, part_place, len(self.texts))
+        self.stack.append(element)
+        self._places_of[tag.name].append(place)
+        if hidden:
             return
-    elif tag.name in _VOID:
-        return
-    elif tag.name in ("li", "option") and stack and stack[-1].tag.name == tag.name:
-        stack.pop()
-
-    element = _Element(tag, tag.hides or (bool(stack) and stack[-1].hidden), [], at)
-    if not element.hidden:
-        if tag.depth == _CELL and stack[-1].tag.name == "tr":
-            stack[-1].parts.append(element)
+        if tag.depth == _CELL and parent.tag.name == "tr":
+            parent.parts.append(element)
         elif tag.name == "tr":
-            element.in_thead = stack[-1].tag.name == "thead"
-            stack[-1 if stack[-1].tag.name == "table" else -2].parts.append(element)
+            element.in_thead = parent.tag.name == "thead"
+            self.stack[table_place].parts.append(element)
         elif tag.name == "table":
-            tables.append(element)
-    stack.append(element)
-
+            self.tables.append(element)
 
-def _end(stack: list[_Element], tag: _Tag, at: int) -> None:
-    """End the nearest open element of that name and all inside it, but no enclosing table part."""
-    for place in range(len(stack) - 1, -1, -1):
-        opened = stack[place].tag
-        if opened.name == tag.name:
-            while len(stack) > place:
-                stack.pop().text_end = at
-            return
-        if opened.depth < tag.depth:
-            return
+    def _pop(self) -> None:
+        element = self.stack.pop()
+        element.text_end = len(self.texts)
+        self._places_of[element.tag.name].pop()
 
 
 def _lay_out(rows: list[_Element], texts: list[str]) -> list[tuple[str, list[str]]]:

@@ -121,8 +121,9 @@ def untracked_products(
 ) -> DataFrame:
     """Labels that pages show and the dictionary lacks: new listings, or products renamed."""
     labels = F.array_remove(F.array_distinct(F.array_compact("labels")), "")
+    labelled = read_labels(read_data_rows(pages, layout), layout)
     return (
-        once(read_labels(pages, layout).select(*DOWNLOAD, labels.alias("labels")))
+        once(labelled.select(*DOWNLOAD, labels.alias("labels")))
         .select(*DOWNLOAD, F.explode("labels").alias("label"))
         .groupBy("label", "market_id")
         .agg(

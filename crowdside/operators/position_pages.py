@@ -41,9 +41,14 @@ def _date_or_error() -> dict[str, Column]:
     return {"report_date": report_date, "date_error": error}
 
 
-def read_data_rows(pages: DataFrame, layout: PageLayout = STANDARD_LAYOUT) -> DataFrame:
-    """Add ``data_rows``, the markup of each data row."""
-    return with_computed(pages, "data_rows", _data_rows(layout))
+def read_data_rows(
+    pages: DataFrame, layout: PageLayout = STANDARD_LAYOUT, only: Column | None = None
+) -> DataFrame:
+    """Add ``data_rows``, the markup of each data row; none where the condition ``only`` fails."""
+    rows = _data_rows(layout)
+    if only is not None:
+        rows = F.when(only, rows).otherwise(F.array())
+    return with_computed(pages, "data_rows", rows)
 
 
 @built_once
@@ -52,8 +57,8 @@ def _data_rows(layout: PageLayout) -> Column:
 
 
 def read_labels(pages: DataFrame, layout: PageLayout = STANDARD_LAYOUT) -> DataFrame:
-    """Add ``data_rows`` and ``labels``, the product name that each of them shows, if any."""
-    return with_computed(read_data_rows(pages, layout), "labels", _labels(layout))
+    """Add ``labels``, the product name that each of the ``data_rows`` shows, if any."""
+    return with_computed(pages, "labels", _labels(layout))
 
 
 @built_once
@@ -111,13 +116,6 @@ def _blocks() -> Column:
     return F.transform(anchors, block_at)
 
 
-def read_blocks(
-    pages: DataFrame, products: DataFrame, layout: PageLayout = STANDARD_LAYOUT
-) -> DataFrame:
-    """Add the ``blocks`` of the tracked products that each page lists."""
-    return expand_product_blocks(match_products(read_labels(pages, layout), products))
-
-
 def pivot_institutions(pages: DataFrame, layout: PageLayout = STANDARD_LAYOUT) -> DataFrame:
     """Replace ``blocks`` by ``records``: per product, the three nets and the retail net.
 
@@ -157,14 +155,21 @@ def assess_pages(
     The reason is the first of ``weekend``, ``no_report_date``, ``bad_date``, ``bad_number`` and
     ``no_products`` that applies. ``force`` turns the weekend rule off.
     """
-    parsed = pivot_institutions(read_blocks(read_report_dates(pages), products, layout), layout)
+    dated = read_report_dates(pages).withColumn("reason", F.col("date_error")).drop("date_error")
     reason = F.coalesce(
-        "date_error",
+        "reason",
         F.when(F.exists("records", lambda record: record["retail_net"].isNull()), "bad_number"),
         F.when(F.size("records") == 0, "no_products"),
     )
-    assessed = parsed.withColumn("reason", reason).drop("date_error")
-    return assessed if force else gate_weekdays(assessed)
+    return (
+        (dated if force else gate_weekdays(dated))
+        .transform(read_data_rows, layout, only=F.col("reason").isNull())
+        .transform(read_labels, layout)
+        .transform(match_products, products)
+        .transform(expand_product_blocks)
+        .transform(pivot_institutions, layout)
+        .withColumn("reason", reason)
+    )
 
 
 def position_rows(assessed: DataFrame) -> DataFrame:
@@ -193,8 +198,9 @@ def extract_report_dates(pages: DataFrame) -> DataFrame:
 def extract_page_rows(pages: DataFrame, layout: PageLayout = STANDARD_LAYOUT) -> DataFrame:
     """Every data row of every page, numbered, with its product label and its value cells."""
     cell_values = F.transform("data_rows", layout.cell_values).alias("cell_values")
+    labelled = read_labels(read_data_rows(pages, layout), layout)
     return (
-        once(read_labels(pages, layout).select("payload_id", "labels", cell_values))
+        once(labelled.select("payload_id", "labels", cell_values))
         .select("payload_id", "labels", F.posexplode("cell_values").alias("row_idx", "cell_values"))
         .select("payload_id", "row_idx", F.get("labels", "row_idx").alias("label"), "cell_values")
     )
@@ -264,5 +270,7 @@ def _legs(
         return F.transform(block["rows"], leg)
 
     legs = F.flatten(F.transform("blocks", legs_of)).alias("legs")
-    per_page = once(read_blocks(pages, products, layout).select("payload_id", "market_id", legs))
+    labelled = read_labels(read_data_rows(pages, layout), layout)
+    in_blocks = expand_product_blocks(match_products(labelled, products))
+    per_page = once(in_blocks.select("payload_id", "market_id", legs))
     return per_page.select("payload_id", "market_id", F.inline("legs"))

@@ -84,6 +84,7 @@ VERDICTS = {
     "year zero": (page(block(nets="-"), dated="日期0000/01/01"), "bad_date"),
     "null body": (None, "no_report_date"),
     "empty body": ("", "no_report_date"),
+    "tags that never end": (page(block()) + "<tr class=<td a " * 50_000, USUAL),
     "very long page": (page("<p>x</p>" * 100_000, "<!--" + "- " * 100_000 + "-->", block()), USUAL),
 }
 
