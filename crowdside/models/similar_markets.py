@@ -28,12 +28,13 @@ MAX_MATRIX_VALUES = 16_000_000
 _SAMPLES_PER_CELL = 32
 _TRAINING_PASSES = 8
 _TRIAL_MARKETS = 256
+_SEEKERS_AT_ONCE = 256
 _TILE = ("cell", "seeker_block", "member_block")
 _PAIRS = "market_id bigint, neighbour_id bigint, similarity double"
 
 
 def approx_similar_markets(
-    positions: DataFrame, count: int = 5, recall: float = 0.92, cell_size: int = 1024
+    positions: DataFrame, count: int = 5, recall: float = 0.92, cell_size: int = 4096
 ) -> DataFrame:
     """Each market's ``count`` nearest others by the cosine of their daily changes in the mini.
 
@@ -43,9 +44,9 @@ def approx_similar_markets(
     changes = one_day_changes(positions.where(F.col("product") == MINI))
     vector = sparse_vector(F.col("day_no"), F.col("retail_change")).alias("vector")
     markets = checkpoint(changes.groupBy("market_id").agg(vector))
-    n_markets, last_day = markets.agg(F.count("*"), F.max(F.array_max("vector.day"))).first()
+    n_markets, last_day = markets.agg(F.count("*"), F.max(F.array_max("vector.days"))).first()
     width = (last_day or 0) + 1
-    block_size = max(1, min(2 * cell_size, math.ceil(n_markets / 2), MAX_MATRIX_VALUES // width))
+    block_size = max(1, min(2 * cell_size, math.ceil(n_markets / 4), MAX_MATRIX_VALUES // width))
 
     if n_markets > cell_size:
         n_cells, n_trials = math.ceil(n_markets / cell_size), min(_TRIAL_MARKETS, block_size)
@@ -169,19 +170,19 @@ def _directions(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 def _nearest(seekers: pa.Table, members: pa.Table, width: int, count: int, *kept: str) -> pa.Table:
     """For each seeker, its ``count`` most similar members other than itself."""
     members = members.sort_by("market_id")
-    cosines = _directions(seekers["vector"], width) @ _directions(members["vector"], width).T
-    # Dropping the last digits makes equal cosines equal numbers, whichever block computed them.
-    similarity = np.round(cosines, 12)
-    is_self = np.equal.outer(np.asarray(seekers["market_id"]), np.asarray(members["market_id"]))
-    similarity[is_self] = -np.inf
-
-    rows = np.arange(len(seekers))
+    seeker_ids, member_ids = np.asarray(seekers["market_id"]), np.asarray(members["market_id"])
+    seeking, searched = (_directions(side["vector"], width) for side in (seekers, members))
     chosen = np.empty((min(count, len(members)), len(seekers)), dtype=np.int64)
     scores = np.empty(chosen.shape)
-    for place in range(len(chosen)):
-        chosen[place] = similarity.argmax(axis=1)
-        scores[place] = similarity[rows, chosen[place]]
-        similarity[rows, chosen[place]] = -np.inf
+    for start in range(0, len(seekers), _SEEKERS_AT_ONCE):
+        part = slice(start, start + _SEEKERS_AT_ONCE)
+        # Dropping the last digits makes equal cosines equal numbers, whichever tile has them.
+        similarity = np.round(seeking[part] @ searched.T, 12)
+        similarity[np.equal.outer(seeker_ids[part], member_ids)] = -np.inf
+        for place in range(len(chosen)):
+            best = np.arange(len(similarity)), similarity.argmax(axis=1)
+            chosen[place, part], scores[place, part] = best[1], similarity[best]
+            similarity[best] = -np.inf
     is_real = np.isfinite(scores)
     return pa.table(
         {

@@ -8,23 +8,28 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from crowdside.functions.binding import let
+
 
 def sparse_vector(day: Column, value: Column) -> Column:
-    """Aggregate a series into its non-null values in day order: at most one entry per day."""
+    """Aggregate a series into the ``days`` that have a value, in order, and those ``values``."""
     entry = F.struct(day.alias("day"), value.cast("double").alias("value"))
-    return F.sort_array(F.collect_list(F.when(value.isNotNull(), entry)))
+    return let(
+        F.sort_array(F.collect_list(F.when(value.isNotNull(), entry))),
+        lambda entries: F.struct(entries["day"].alias("days"), entries["value"].alias("values")),
+    )
 
 
 def to_matrix(
     vectors: pa.Array | pa.ChunkedArray, width: int | None = None, absent: float = 0.0
 ) -> np.ndarray:
     """One row per vector, and a column per day below ``width`` or else per day that occurs."""
-    entries = pc.list_flatten(vectors)
-    columns = np.asarray(pc.struct_field(entries, "day"))
+    days, values = (pc.struct_field(vectors, name) for name in ("days", "values"))
+    rows = np.repeat(np.arange(len(vectors)), np.asarray(pc.list_value_length(days)))
+    columns = np.asarray(pc.list_flatten(days))
     if width is None:
-        days, columns = np.unique(columns, return_inverse=True)
-        width = len(days)
+        occurring, columns = np.unique(columns, return_inverse=True)
+        width = len(occurring)
     matrix = np.full((len(vectors), width), absent)
-    rows = np.repeat(np.arange(len(vectors)), np.asarray(pc.list_value_length(vectors)))
-    matrix[rows, columns] = np.asarray(pc.struct_field(entries, "value"))
+    matrix[rows, columns] = np.asarray(pc.list_flatten(values))
     return matrix
