@@ -1,7 +1,7 @@
 """From downloaded put/call tables, delimited or HTML, to dated rows of six figures.
 
 As with position pages, every step keeps one row per download, so both formats are read in one
-scan and judged without a shuffle. The ratios are taken as published and never computed.
+scan and checked without a shuffle. The ratios are taken as published and never computed.
 """
 
 from __future__ import annotations

@@ -7,30 +7,36 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Session settings: the number of rows from which a key is hot, and up to which a lookup table
+# Session settings: the number of rows below which no key is hot, and up to which a lookup table
 # of a few narrow columns is broadcast.
 HOT_KEY_ROWS = "spark.crowdside.hotKeyRows"
 BROADCAST_ROWS = "spark.crowdside.broadcastRows"
-_DEFAULTS = {HOT_KEY_ROWS: "200000", BROADCAST_ROWS: "500000"}
+_DEFAULTS = {HOT_KEY_ROWS: "50000", BROADCAST_ROWS: "500000"}
 
-MAX_HOT_KEYS = 10_000
-
-# The sample is sized to show a key at the threshold about this many times.
-_SIGHTINGS = 100
+# The sample is sized to show the smallest key that can be hot about this many times.
+_SIGHTINGS = 50
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The hot keys of ``rows``, ready to be broadcast, or ``None`` if there are none.
+    """The keys that outweigh an average shuffle task, ready to be broadcast; ``None`` if none do.
 
-    They are estimated from a sample of the key columns and only ever choose a route, so a wrong
-    estimate costs time and never rows. The list holds the ``MAX_HOT_KEYS`` largest keys; any key
-    that it leaves out has at most that fraction of the rows.
+    There cannot be more of them than tasks. They are estimated from a sample of the key columns
+    and only ever choose a route, so a wrong estimate costs time and never rows.
     """
-    threshold = _setting(rows, HOT_KEY_ROWS)
-    fraction = min(1.0, _SIGHTINGS / threshold)
-    seen = rows.select(*keys).sample(fraction=fraction, seed=0).groupBy(*keys).count()
-    frequent = seen.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"))
-    found = frequent.limit(MAX_HOT_KEYS).select(*keys).toArrow()
+    least, tasks = _setting(rows, HOT_KEY_ROWS), shuffle_tasks(rows)
+    fraction = min(1.0, _SIGHTINGS / least)
+    largest = (
+        rows.select(*keys)
+        .sample(fraction=fraction, seed=0)
+        .groupingSets([keys, []], *keys)
+        .agg(F.count("*").alias("seen"), F.grouping_id().alias("is_total"))
+        .where(F.col("seen") >= least * fraction)
+        .orderBy(F.desc("is_total"), F.desc("seen"))
+        .limit(1 + tasks)
+        .toArrow()
+    )
+    total, *counts = largest["seen"].to_pylist() or [0]
+    found = largest.slice(1, sum(count * tasks >= total for count in counts)).select(list(keys))
     return F.broadcast(rows.sparkSession.createDataFrame(found)) if len(found) else None
 
 

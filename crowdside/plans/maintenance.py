@@ -33,7 +33,7 @@ def repair_positions(store: Store, products: DataFrame) -> DataFrame:
     """Restore the rows that a load archived but did not get to merge; return all disagreements.
 
     Missing and outdated rows are merged in. A conflict, where the stored row is at least as new
-    as the page, is left for a person to judge.
+    as the page, is left for a person to decide.
     """
     findings = checkpoint(check_against_archive(store, products))
     store.upsert_positions(findings.where(F.col("finding") != "conflict"))

@@ -80,9 +80,13 @@ def scan_payloads(spark: SparkSession, folder: str, feed: str | None = None) ->
     feeds = [name for name in _subfolders(system, root) if feed is None or name == f"feed={feed}"]
     if not feeds:
         return empty_table(spark, INPUTS["landing_files"])
-    paths = [f"{root}/{name}" for name in feeds]
-    days = [f"{path}/{day}" for path in paths for day in _subfolders(system, path)]
-    return identify_files(_whole_files(spark, [f"{folder}/{name}" for name in feeds], system, days))
+
+    def below(paths: list[str]) -> list[str]:
+        return [f"{path}/{name}" for path in paths for name in _subfolders(system, path)]
+
+    shards = below(below([f"{root}/{name}" for name in feeds]))
+    files = _whole_files(spark, [f"{folder}/{name}" for name in feeds], system, shards)
+    return identify_files(files)
 
 
 def identify_files(files: DataFrame) -> DataFrame:

@@ -168,7 +168,7 @@ def legs(body, products):
     return found
 
 
-def judge_page(page, products, force=False):
+def load_page(page, products, force=False):
     """The reason to refuse a page, or else its rows."""
     if market_day(page["fetched_at"]).weekday() >= 5 and not force:
         return "weekend", []
@@ -287,7 +287,7 @@ def typed_rows(body):
     return rows
 
 
-def judge_payload(payload, allow_stale=False):
+def load_payload(payload, allow_stale=False):
     """The reason to refuse a ratio download, or else its rows."""
     body, rows = payload["body"], typed_rows(payload["body"])
     if not rows:
@@ -309,13 +309,13 @@ def decoded(raw_bytes):
 
 
 def positions_after(stored, pages, products, force=False):
-    rows = [row for page in pages for row in judge_page(page, products, force)[1]]
+    rows = [row for page in pages for row in load_page(page, products, force)[1]]
     table = merged(stored, rows, "market_id", "product", "report_date")
     return [row | {"retail_net": retail(row)} for row in table]
 
 
 def ratios_after(stored, payloads, allow_stale=False):
-    rows = [row for payload in payloads for row in judge_payload(payload, allow_stale)[1]]
+    rows = [row for payload in payloads for row in load_payload(payload, allow_stale)[1]]
     return [
         {
             name: value if value == value else None
@@ -336,7 +336,7 @@ def sessions(payloads):
                 bursts.append([])
             bursts[-1].append(attempt)
         for burst in bursts:
-            reasons = [judge_payload(attempt)[0] for attempt in burst]
+            reasons = [load_payload(attempt)[0] for attempt in burst]
             found.append(
                 {
                     "market_id": market_id,

@@ -172,7 +172,7 @@ def test_loose_markup(rows, case):
         ("2025-04-20T16:00", False, None),
     ],
 )
-def test_weekend_is_judged_in_market_time(spark, products, fetched_at, force, reason):
+def test_weekend_is_reckoned_in_market_time(spark, products, fetched_at, force, reason):
     pages = pages_of(spark, [page(block())], utc(fetched_at))
     assessed = position_pages.assess_pages(pages, products, force)
     assert values_of(assessed, "report_date", "reason") == [(date(2025, 4, 18), reason)]

@@ -103,20 +103,20 @@ def role_issues(given):
 
 @expects(extraction.parse_position_pages)
 def parsed_pages(given):
-    return [row for page in given.pages for row in rules.judge_page(page, given.products, True)[1]]
+    return [row for page in given.pages for row in rules.load_page(page, given.products, True)[1]]
 
 
 @expects(quality.quarantine_position_pages)
 def refused_pages(given):
     for page in given.pages:
-        if reason := rules.judge_page(page, given.products)[0]:
+        if reason := rules.load_page(page, given.products)[0]:
             yield pick(page, *DOWNLOAD) | {"reason": reason}
 
 
 @expects(quality.quarantine_ratio_payloads)
 def refused_payloads(given):
     for payload in given.payloads:
-        if reason := rules.judge_payload(payload)[0]:
+        if reason := rules.load_payload(payload)[0]:
             dates = [row["report_date"] for row in rules.typed_rows(payload["body"])]
             newest_date = max(dates) if reason == "stale" else None
             yield pick(payload, *DOWNLOAD) | {"reason": reason, "newest_date": newest_date}
@@ -158,15 +158,15 @@ def untracked_labels(given):
 
 @expects(quality.ingest_health_daily)
 def health_sheet(given):
-    judged = [("positions", page, rules.judge_page(page, given.products)) for page in given.pages]
-    judged += [("ratios", payload, rules.judge_payload(payload)) for payload in given.payloads]
+    checked = [("positions", page, rules.load_page(page, given.products)) for page in given.pages]
+    checked += [("ratios", payload, rules.load_payload(payload)) for payload in given.payloads]
     documents = [
         row | {
             "feed": feed,
             "fetch_day": market_day(row["fetched_at"]),
             "outcome": reason or "accepted",
         }
-        for feed, row, (reason, _) in judged
+        for feed, row, (reason, _) in checked
     ]
     for day in group(documents, "feed", "fetch_day").values():
         for rows in group(day, "outcome").values():
@@ -184,7 +184,7 @@ def delays(given):
         payload | {"fetch_day": market_day(payload["fetched_at"])} for payload in given.payloads
     ]
     for (market_id, day), attempts in group(dated, "market_id", "fetch_day").items():
-        reasons = [rules.judge_payload(attempt)[0] for attempt in attempts]
+        reasons = [rules.load_payload(attempt)[0] for attempt in attempts]
         before = reasons[: [*reasons, None].index(None)]
         first = attempts[len(before)]["fetched_at"] if None in reasons else None
         yield {
@@ -225,13 +225,13 @@ def retry_sessions(given):
 
 @expects(loads.dry_run_ratios)
 def rows_to_load(given):
-    return [row for payload in given.payloads for row in rules.judge_payload(payload)[1]]
+    return [row for payload in given.payloads for row in rules.load_payload(payload)[1]]
 
 
 @expects(loads.ratio_load_status)
 def market_statuses(given):
     for (market_id,), payloads in group(given.payloads, "market_id").items():
-        reasons = Counter(rules.judge_payload(payload)[0] for payload in payloads)
+        reasons = Counter(rules.load_payload(payload)[0] for payload in payloads)
         good, stale = reasons[None], reasons["stale"]
         yield {
             "market_id": market_id,
@@ -246,7 +246,7 @@ def market_statuses(given):
 def reload_counts(given):
     stored = group(given.positions, *KEY)
     for (market_id,), pages in group(given.pages, "market_id").items():
-        good = [page for page in pages if not rules.judge_page(page, given.products, True)[0]]
+        good = [page for page in pages if not rules.load_page(page, given.products, True)[0]]
         rows = group(rules.positions_after([], pages, given.products, force=True), *KEY)
         pairs = [(stored[key][0], row) for key, (row,) in rows.items() if key in stored]
         yield {
@@ -268,7 +268,7 @@ def archived_pages(given):
     candidates = [
         pick(rows[0], *DOWNLOAD, "report_date") | {"html_content": page["body"]}
         for page in given.pages
-        if (rows := rules.judge_page(page, given.products)[1])
+        if (rows := rules.load_page(page, given.products)[1])
     ]
     return rules.merged(given.raw_pages, candidates, "market_id", "report_date")
 
@@ -320,7 +320,7 @@ def reports_after_the_run(given):
 def disagreements(given):
     stored = group(given.positions, *KEY)
     for page in given.raw_pages:
-        for row in rules.judge_page(page | {"body": page["html_content"]}, given.products, True)[1]:
+        for row in rules.load_page(page | {"body": page["html_content"]}, given.products, True)[1]:
             row |= pick(page, "report_date")
             (old,) = stored.get(tuple(pick(row, *KEY).values()), [None])
             if not old or pick(old, *NETS) != pick(row, *NETS):

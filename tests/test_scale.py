@@ -56,6 +56,7 @@ def test_slicing_and_salting_change_no_result(spark, awkward, configure, name):
     expected = rows_of(QUERIES[name](spark, awkward))
     configure(skew.HOT_KEY_ROWS, 8)
     configure(skew.BROADCAST_ROWS, 0)
+    configure("spark.sql.shuffle.partitions", 64)
     result = QUERIES[name](spark, awkward)
     assert re.search(r"\b(slice|salt)#", plan_of(result))
     assert_same_rows(result, expected)
@@ -63,8 +64,9 @@ def test_slicing_and_salting_change_no_result(spark, awkward, configure, name):
 
 def test_sample_finds_the_hot_key_only(lopsided, configure):
     assert skew.hot_keys(lopsided, ["key"]) is None
-    configure(skew.HOT_KEY_ROWS, 2000)
-    assert values_of(skew.hot_keys(lopsided, ["key"]), "key") == [0]
+    for least in (2000, 5):
+        configure(skew.HOT_KEY_ROWS, least)
+        assert values_of(skew.hot_keys(lopsided, ["key"]), "key") == [0]
 
 
 def test_hot_key_is_cut_into_even_slices(lopsided, configure):
