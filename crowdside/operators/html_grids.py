@@ -36,6 +36,9 @@ _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _SPAN = re.compile(r"\s*0*([1-9][0-9]{0,17})\s*")
 _SPACES = re.compile(f"[{WHITE_SPACE}]+")
 
+# Eight digits are past the last code point already, and ``unescape`` fails on thousands of them.
+_NUMERIC_ENTITY = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
 
 @dataclass(frozen=True, slots=True)
 class _Tag:
@@ -70,15 +73,15 @@ def html_grids(html: Column) -> Column:
     @F.arrow_udf(GRIDS)
     def grids(documents: pa.Array) -> pa.Array:
         row = pa.struct([("section", pa.string()), ("cells", pa.list_(pa.string()))])
-        tables = [None if text is None else read_grids(text) for text in documents.to_pylist()]
+        tables = [None if text is None else grids_of(text) for text in documents.to_pylist()]
         return pa.array(tables, pa.list_(pa.list_(row)))
 
     return grids(tidy(html))
 
 
-def read_grids(html: str) -> list[list[tuple[str, list[str]]]]:
+def grids_of(html: str) -> list[list[tuple[str, list[str]]]]:
     """The visible tables of one tidied document."""
-    tokens = _TAG.split(html)
+    tokens = _TAG.split(_NUMERIC_ENTITY.sub(r"&#\1", html))
     known = {source: _read_tag(source) for source in set(tokens[1::2])}
     document = _Document()
     for source, text in zip(tokens[1::2], tokens[2::2]):

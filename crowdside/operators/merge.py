@@ -52,8 +52,13 @@ def newest(rows: DataFrame, keys: Sequence[str], order: Column | str | None = No
 
 
 def merge(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``stored`` after inserting new keys and overwriting those that have a newer version."""
-    return newest(pool(stored, incoming), keys).select(*stored.columns)
+    """``stored`` after inserting new keys and overwriting those that have a newer version.
+
+    ``incoming`` is reduced first, so no key has more than two rows left. Stored rows are then
+    shuffled only once, into even ranges of ``keys`` that can be written as they are.
+    """
+    candidates = pool(stored, newest(incoming, keys)).repartitionByRange(*keys)
+    return newest(candidates, keys).select(*stored.columns)
 
 
 def count_changes(

@@ -107,7 +107,8 @@ class Table:
         """Merge ``rows`` by key and version. Only the periods that they fall in are rewritten."""
         periods = self._stored_periods_of(rows)
         if periods is not None:
-            self.replace(periods, merge(self.read(periods), rows, self.spec.keys))
+            stored, incoming = self._with_period(self.read(periods)), self._with_period(rows)
+            self._publish(periods, merge(stored, incoming, self._order()))
 
     def overwrite_keys(self, rows: DataFrame) -> None:
         """Put ``rows``, one per key, in place of the stored rows with the same keys."""
@@ -134,25 +135,8 @@ class Table:
         A table that is derived from another records in the same step, as ``source_version``,
         how far it has followed that one.
         """
-        number = self.version.number + 1
-        name = f"{number:010d}-{uuid.uuid4().hex[:12]}"
-        order = dict.fromkeys(filter(None, (self.spec.dated_by, *self.spec.keys)))
-        rows = self._conform(rows).withColumn("period", self._period())
-        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
-            # Gathers a small period into one file and splits a large one over many tasks.
-            rows = rows.hint("rebalance", "period")
-        writer = rows.sortWithinPartitions("period", *order).write.partitionBy("period")
-        writer.parquet(self._folder / f"data/{name}")
-
-        folders = {p: names for p, names in self.version.folders.items() if p not in periods}
-        for entry in self._folder.list(f"data/{name}"):
-            if entry.startswith("period="):
-                period = entry.removeprefix("period=")
-                folders[period] = [*folders.get(period, ()), name]
-        followed = self.version.source_version if source_version is None else source_version
-        version = Version(number, self.version.grain, folders, followed)
-        self._folder.publish_text(_version_file(number), json.dumps(asdict(version)))
-        self.version = version
+        ranged = self._with_period(self._conform(rows)).repartitionByRange(*self._order())
+        self._publish(periods, ranged, source_version)
 
     def superseded_paths(self) -> list[str]:
         """Folders that the table no longer reads, for a retention job to expire at leisure."""
@@ -165,6 +149,25 @@ class Table:
         ]
         return sorted(set(written) - set(self._paths(self.version)))
 
+    def _publish(
+        self, replaced: Collection[str], ranged: DataFrame, source_version: int | None = None
+    ) -> None:
+        """Write rows that are in ranges of ``_order``, so that a task has only a period or two."""
+        number = self.version.number + 1
+        name = f"{number:010d}-{uuid.uuid4().hex[:12]}"
+        rows = self._conform(ranged, "period").sortWithinPartitions(*self._order())
+        rows.write.partitionBy("period").parquet(self._folder / f"data/{name}")
+
+        folders = {p: names for p, names in self.version.folders.items() if p not in replaced}
+        for entry in self._folder.list(f"data/{name}"):
+            if entry.startswith("period="):
+                period = entry.removeprefix("period=")
+                folders[period] = [*folders.get(period, ()), name]
+        followed = self.version.source_version if source_version is None else source_version
+        version = Version(number, self.version.grain, folders, followed)
+        self._folder.publish_text(_version_file(number), json.dumps(asdict(version)))
+        self.version = version
+
     def _stored_periods_of(self, rows: DataFrame) -> set[str] | None:
         """The stored periods that ``rows`` fall in, or ``None`` if there is nothing to write."""
         if self._is_plain_export():
@@ -207,9 +210,16 @@ class Table:
             return self.spark.read.schema(self.spec.schema).parquet(*paths)
         return empty_table(self.spark, self.spec.schema)
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
+    def _conform(self, rows: DataFrame, *kept: str) -> DataFrame:
         as_stored = _AS_STORED.get(self.spec)
-        return (as_stored(rows) if as_stored else rows).select(*self.spec.types)
+        return (as_stored(rows) if as_stored else rows).select(*self.spec.types, *kept)
+
+    def _order(self) -> list[str]:
+        """Dates come first, so that a filter on them skips files inside a period too."""
+        return list(dict.fromkeys(filter(None, ("period", self.spec.dated_by, *self.spec.keys))))
+
+    def _with_period(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("period", self._period())
 
     def _day(self) -> Column:
         column = self.spec.dated_by

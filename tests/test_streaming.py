@@ -18,7 +18,7 @@ from crowdside.schemas import (
     REPORT_DEMAND,
     RETRY_SESSIONS,
 )
-from crowdside.sources.store import Table
+from crowdside.sources.folder import Folder
 from crowdside.streaming import activity, ingest, reports
 from crowdside.streaming.runner import Run
 from tests.documents import PRODUCTS, block, page
@@ -41,15 +41,16 @@ def run(tmp_path):
     return Run(str(tmp_path / "checkpoint"), files_per_batch=1)
 
 
-def stop_before_writing(patch, spec):
-    replace = Table.replace
+def stop_before_publishing(patch, spec):
+    """Make writes to one table fail when their data is written but not yet visible."""
+    publish_text = Folder.publish_text
 
-    def replace_others(table, *args, **options):
-        if table.spec == spec:
+    def publish_others(folder, name, text):
+        if folder.path.endswith(f"store/{spec.name}"):
             raise InterruptedError
-        replace(table, *args, **options)
+        publish_text(folder, name, text)
 
-    patch.setattr(Table, "replace", replace_others)
+    patch.setattr(Folder, "publish_text", publish_others)
 
 
 def test_pages_resume_after_a_stop_without_loss_or_doubles(spark, store, deliver, run, monkeypatch):
@@ -57,7 +58,7 @@ def test_pages_resume_after_a_stop_without_loss_or_doubles(spark, store, deliver
     products, empty = frame(spark, "products", PRODUCTS), (3, 1, older, "")
     inbox = deliver("position_pages", [(2, 1, newer, page(block(nets="200"))), empty])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        stop_before_writing(patch, POSITIONS)
+        stop_before_publishing(patch, POSITIONS)
         ingest.stream_positions(inbox, store, products, run).awaitTermination()
     deliver("position_pages", [(1, 1, older, page(block(nets="100"))), empty])
     ingest.stream_positions(inbox, store, products, run).awaitTermination()
@@ -73,7 +74,7 @@ def test_message_counts_once_across_a_stop_and_a_lost_checkpoint(
 
     inbox = deliver("chat_events", [message(1, "/today"), message(2, "hello")])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        stop_before_writing(patch, REPORT_DEMAND)
+        stop_before_publishing(patch, REPORT_DEMAND)
         activity.stream_report_demand(inbox, store, run).awaitTermination()
     deliver("chat_events", [message(1, "/today"), message(3, "/Report")])
     for attempt in (run, Run(str(tmp_path / "another checkpoint"))):
