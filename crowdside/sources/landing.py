@@ -9,10 +9,8 @@ Day and shard only keep the folders small; a reader ignores their names.
 
 from __future__ import annotations
 
-import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -22,6 +20,7 @@ from pyspark.sql import functions as F
 
 from crowdside.functions.clock import local_day
 from crowdside.schemas import INPUTS
+from crowdside.session import overridden
 from crowdside.sources.folder import Folder
 from crowdside.sources.inputs import empty_table
 
@@ -29,8 +28,10 @@ _SUFFIX = ".doc"
 _PATH = r"/feed=([^/]*)/[^/]+/[^/]+/(-?[0-9]+)_(-?[0-9]+)_(-?[0-9]+)\.doc\z"
 
 # Without these, ``decode`` knows only the Unicode charsets and fails on a damaged byte sequence.
-_LENIENT_DECODING = ("spark.sql.legacy.javaCharsets", "spark.sql.legacy.codingErrorAction")
-_SETTINGS_LOCK = threading.Lock()
+_LENIENT_DECODING = {
+    "spark.sql.legacy.javaCharsets": True,
+    "spark.sql.legacy.codingErrorAction": True,
+}
 
 
 def write_landing_folder(files: DataFrame, folder: str, shards: int = 8) -> None:
@@ -170,23 +171,10 @@ def decode_payloads(files: DataFrame, fallback: str = "big5") -> DataFrame:
     """
     text = F.col("raw_bytes").cast("string")
     is_utf8 = F.is_valid_utf8(text)
-    with _SETTINGS_LOCK, _enabled(files.sparkSession, _LENIENT_DECODING):
+    with overridden(files.sparkSession, _LENIENT_DECODING):
         return files.withColumns(
             {
                 "charset": F.when(is_utf8, "utf-8").otherwise(fallback),
                 "body": F.when(is_utf8, text).otherwise(F.decode("raw_bytes", fallback)),
             }
         ).drop("raw_bytes")
-
-
-@contextmanager
-def _enabled(spark: SparkSession, settings: tuple[str, ...]) -> Iterator[None]:
-    """Turn settings on while a plan is analysed; the plan keeps them and the session does not."""
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name in settings:
-            spark.conf.set(name, "true")
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)

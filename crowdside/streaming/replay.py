@@ -33,9 +33,10 @@ def replay(
             folder.make(f"inbox/{name}")
 
         side_by_side(spark, *(partial(record, name) for name in tables))
+        run = Run(folder / "checkpoint", state_partitions=spark.sparkContext.defaultParallelism)
         for number in range(deliveries):
             for name in tables:
                 if folder.exists(f"recorded/{name}/delivery={number}"):
                     folder.rename(f"recorded/{name}/delivery={number}", f"inbox/{name}/{number}")
             inboxes = (folder / f"inbox/{name}" for name in tables)
-            job(*inboxes, run=Run(folder / "checkpoint")).awaitTermination()
+            job(*inboxes, run=run).awaitTermination()

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crowdside.operators import report
+from crowdside.operators.skew import shuffle_tasks
 from crowdside.schemas import LATEST_REPORTS, MARKET_DAY, MICRO, MINI, READY_DAYS, TableSpec
+from crowdside.session import overridden
 from crowdside.sources.store import Store
 from crowdside.streaming.runner import Run, cached
 
@@ -54,4 +56,6 @@ def stream_day_ready(
 
 
 def _keep_current(view: DataFrame, store: Store, table: TableSpec, run: Run) -> StreamingQuery:
-    return run.start(view, cached(lambda changed: store.table(table).overwrite_keys(changed)))
+    partitions = run.state_partitions or shuffle_tasks(view)
+    with overridden(store.spark, {"spark.sql.shuffle.partitions": partitions}):
+        return run.start(view, cached(lambda changed: store.table(table).overwrite_keys(changed)))

@@ -18,12 +18,15 @@ class Run:
     """Where a job records its progress, and how it paces itself.
 
     Without an ``interval`` (such as ``"1 minute"``) the job works off the files that are there
-    and stops; started again with the same ``checkpoint``, it goes on from there.
+    and stops; started again with the same ``checkpoint``, it goes on from there. A job that
+    aggregates keeps the ``state_partitions`` of its first start, by default the session's number
+    of shuffle partitions.
     """
 
     checkpoint: str
     interval: str | None = None
     files_per_batch: int | None = None
+    state_partitions: int | None = None
 
     def read(self, spark: SparkSession, inbox: str, name: str) -> DataFrame:
         """The Parquet files arriving anywhere under ``inbox``, as the input table ``name``."""
