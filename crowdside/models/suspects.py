@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crowdside.functions.binding import let
 from crowdside.operators.merge import pool
 from crowdside.operators.series import along_series
 from crowdside.operators.skew import join_salted
@@ -83,34 +82,31 @@ def score_suspect_updates(positions: DataFrame, updates: DataFrame) -> DataFrame
     """
     waiting = checkpoint(updates.distinct())
     expectations = series_expectations(positions, waiting)
-    nets = (
-        F.col(name).withField("institution", F.lit(name)).withField("net", F.col(f"{name}_net"))
-        for name in INSTITUTIONS
-    )
-    worst = F.array_max(F.transform(F.array(*nets), _finding))
     return (
         join_salted(waiting, expectations, POSITION_KEY, sized_by=updates)
-        .withColumn("worst", worst)
+        .withColumns({f"{name}_suspicion": _suspicion(name) for name in INSTITUTIONS})
+        .withColumn("worst", F.greatest(*map(_finding, INSTITUTIONS)))
         .select(*updates.columns, "worst.*")
     )
 
 
-def _finding(examined: Column) -> Column:
-    """A struct that sorts suspect nets above others, and within both by their score."""
-    net, expected = examined["net"].cast("double"), examined["expected"]
-    distance = F.abs(net - expected)
-    is_far = distance >= FAR_FROM * examined["step"]
+def _suspicion(institution: str) -> Column:
+    net, usual = F.col(f"{institution}_net").cast("double"), F.col(institution)
+    distance = F.abs(net - usual["expected"])
+    is_far = distance >= FAR_FROM * usual["step"]
 
     def explained_by(repaired: Column) -> Column:
-        left = F.abs(repaired - expected)
-        from_reported = F.least(*(F.abs(repaired - examined[end]) for end in ("low", "high")))
+        left = F.abs(repaired - usual["expected"])
+        from_reported = F.least(F.abs(repaired - usual["low"]), F.abs(repaired - usual["high"]))
         is_reported = (from_reported < 1) & (left < distance)
-        return is_reported | (is_far & (left <= _TOLERANCE * F.abs(expected)))
+        return is_reported | (is_far & (left <= _TOLERANCE * F.abs(usual["expected"])))
 
-    all_zero = (F.greatest(*NETS) == 0) & (F.least(*NETS) == 0)
+    # The lambda also keeps these checks out of whole-stage code, where all three together would
+    # be one method too large for the JVM to compile.
+    all_zero = F.forall(F.array(*NETS), lambda value: value == 0)
     all_steps = sum(F.col(name)["step"] for name in INSTITUTIONS)
     without_last_digit = F.when(F.abs(net) >= 10, net / 10)
-    suspicion = (
+    return (
         F.when(net.isNull(), "missing_net")
         .when(distance == 0, F.lit(None))
         .when((net == 0) & (all_zero | is_far), "silent_zero")
@@ -118,13 +114,15 @@ def _finding(examined: Column) -> Column:
         .when(explained_by(without_last_digit) | explained_by(net * 10), "slipped_digit")
         .when(distance >= IMPLAUSIBLE_FROM * all_steps, "implausible")
     )
-    return let(
-        suspicion,
-        lambda found: F.struct(
-            found.isNotNull().alias("is_suspect"),
-            (distance / examined["step"]).alias("score"),
-            found.alias("suspicion"),
-            examined["institution"].alias("institution"),
-            expected.alias("expected_net"),
-        ),
+
+
+def _finding(institution: str) -> Column:
+    """A struct that sorts suspect nets above others, and within both by their score."""
+    suspicion, usual = F.col(f"{institution}_suspicion"), F.col(institution)
+    return F.struct(
+        suspicion.isNotNull().alias("is_suspect"),
+        (F.abs(F.col(f"{institution}_net") - usual["expected"]) / usual["step"]).alias("score"),
+        suspicion.alias("suspicion"),
+        F.lit(institution).alias("institution"),
+        usual["expected"].alias("expected_net"),
     )

@@ -13,6 +13,9 @@ HOT_KEY_ROWS = "spark.crowdside.hotKeyRows"
 BROADCAST_ROWS = "spark.crowdside.broadcastRows"
 _DEFAULTS = {HOT_KEY_ROWS: "50000", BROADCAST_ROWS: "500000"}
 
+# Pieces of a hot key are dealt to tasks by hash, so they have to be small to come out even.
+PIECES_PER_TASK = 8
+
 # The sample is sized to show the smallest key that can be hot about this many times.
 _SIGHTINGS = 50
 
@@ -21,7 +24,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that outweigh an average shuffle task, ready to be broadcast; ``None`` if none do.
 
     There cannot be more of them than tasks. They are estimated from a sample of the key columns
-    and only ever choose a route, so a wrong estimate costs time and never rows.
+    and only ever choose a route, so a wrong estimate costs time and never rows. ``pieces`` is
+    the number of parts that each should be split into.
     """
     least, tasks = _setting(rows, HOT_KEY_ROWS), shuffle_tasks(rows)
     fraction = min(1.0, _SIGHTINGS / least)
@@ -36,8 +40,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         .toArrow()
     )
     total, *counts = largest["seen"].to_pylist() or [0]
-    found = largest.slice(1, sum(count * tasks >= total for count in counts)).select(list(keys))
-    return F.broadcast(rows.sparkSession.createDataFrame(found)) if len(found) else None
+    pieces = [PIECES_PER_TASK * tasks * seen // total for seen in counts if seen * tasks >= total]
+    if not pieces:
+        return None
+    found = largest.slice(1, len(pieces)).select(list(keys)).append_column("pieces", [pieces])
+    return F.broadcast(rows.sparkSession.createDataFrame(found))
 
 
 def join_salted(
@@ -47,7 +54,7 @@ def join_salted(
     how: str = "inner",
     sized_by: DataFrame | None = None,
 ) -> DataFrame:
-    """Inner or left join to a ``lookup`` with one row per key, spreading hot keys over all tasks.
+    """Inner or left join to a ``lookup`` with one row per key, spreading hot keys over tasks.
 
     Only the lookup rows of hot keys are copied. ``sized_by`` may name a table with the same keys
     as ``rows`` that is cheaper to sample.
@@ -56,11 +63,10 @@ def join_salted(
     hot = hot_keys(rows if sized_by is None else sized_by, keys)
     if hot is None:
         return rows.join(lookup, keys, how)
-    hot = hot.withColumn("salts", F.lit(shuffle_tasks(rows)))
-    salts = F.coalesce("salts", F.lit(1))
+    salts = F.coalesce("pieces", F.lit(1))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(hot, keys, "left").withColumn("salt", salt).drop("salts")
+        return side.join(hot, keys, "left").withColumn("salt", salt).drop("pieces")
 
     salted = with_salt(rows, F.pmod(F.hash(*rows.columns), salts))
     copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))

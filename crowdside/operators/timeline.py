@@ -76,7 +76,7 @@ class SlicedTimeline(Timeline):
                 *(fold(name).over(earlier).alias(f"carried_{name}") for name in summaries),
             )
         )
-        # Slices are consecutive, so there are no more summaries than hot keys plus tasks.
+        # Slices are consecutive, so there are no more summaries than hot keys plus slices.
         return rows.join(F.broadcast(carried), [*self.keys, "slice"])
 
     def _absorb(self, rows: DataFrame, names: Iterable[str], combine: Callable) -> DataFrame:
@@ -108,7 +108,8 @@ def over_timelines(
         return look_back(collapse(timelines.repartition(*keys), place), Timeline(keys, order))
 
     def in_slices(timelines: DataFrame) -> DataFrame:
-        ranged = collapse(timelines, place).repartitionByRange(shuffle_tasks(rows), *place)
+        # Slices are dealt to tasks by hash, so it takes several per task to come out even.
+        ranged = collapse(timelines, place).repartitionByRange(4 * shuffle_tasks(rows), *place)
         # The checkpoint fixes the sampled slice boundaries for every later read and retry.
         sliced = checkpoint(ranged.withColumn("slice", F.spark_partition_id()))
         return look_back(sliced, SlicedTimeline(keys, order)).drop("slice")
