@@ -80,6 +80,14 @@ def test_quarantine_hands_on_the_accepted_rows_once(spark, store, products):
     assert store.read(POSITIONS).isEmpty() and store.read(RATIOS).isEmpty()
 
 
+def test_quarantined_page_loads_once_its_product_is_tracked(spark, store, products):
+    pages = frame(spark, "position_pages", [(2, 1, LATER, CORRECTION)])
+    loads.store_pages(pages, store, products.where("product != 'mtx'"))
+    assert values_of(store.read(REFUSED_PAGES), "reason") == ["no_products"]
+    loads.ingest_positions(store.read("quarantine/positions"), store, products)
+    assert values_of(store.read(POSITIONS), "product", "retail_net") == [("mtx", -1)]
+
+
 def test_repair_leaves_only_conflicts(spark, awkward):
     store = working_store(spark, awkward, POSITIONS, RAW_PAGES)
     products = read_table(spark, awkward, "products")
