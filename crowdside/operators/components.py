@@ -9,17 +9,17 @@ from crowdside.operators.skew import join_salted
 from crowdside.sources.scratch import checkpoint
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, hot_rows: int | None = None) -> DataFrame:
     """Each linked ``node``, except the least of its component, with that least one as ``root``.
 
     ``edges`` has the columns ``node`` and ``root``, of any ordered type, with ``node > root``.
     Large-star and small-star steps alternate until only stars are left (Kiveris et al.,
     "Connected Components in MapReduce and Beyond", 2014). The number of edges never grows, and
-    long chains shrink geometrically.
+    long chains shrink geometrically. A node with ``hot_rows`` edges or more may be split over tasks.
     """
     edges = checkpoint(edges.distinct())
     while not _are_stars(edges):
-        edges = checkpoint(_small_star(checkpoint(_large_star(edges))))
+        edges = checkpoint(_small_star(checkpoint(_large_star(edges, hot_rows)), hot_rows))
     return edges
 
 
@@ -27,24 +27,25 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select("node", "root").union(edges.select("root", "node"))
 
 
-def _with_least_neighbour(edges: DataFrame) -> DataFrame:
-    return join_salted(edges, edges.groupBy("node").agg(F.min("root").alias("least")), ["node"])
+def _with_least_neighbour(edges: DataFrame, hot_rows: int | None) -> DataFrame:
+    least = edges.groupBy("node").agg(F.min("root").alias("least"))
+    return join_salted(edges, least, ["node"], hot_rows=hot_rows)
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, hot_rows: int | None) -> DataFrame:
     """Link every node's greater neighbours to the least node of its neighbourhood."""
     return (
-        _with_least_neighbour(_both_ways(edges))
+        _with_least_neighbour(_both_ways(edges), hot_rows)
         .where(F.col("root") > F.col("node"))
         .select(F.col("root").alias("node"), F.least("least", "node").alias("root"))
         .distinct()
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hot_rows: int | None) -> DataFrame:
     """Link every node and its lesser neighbours to the least of them."""
     node = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    linked = _with_least_neighbour(edges)
+    linked = _with_least_neighbour(edges, hot_rows)
     return linked.select(node.alias("node"), F.col("least").alias("root")).distinct()
 
 

@@ -20,14 +20,15 @@ PIECES_PER_TASK = 8
 _SIGHTINGS = 50
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def hot_keys(rows: DataFrame, keys: Sequence[str], least: int | None = None) -> DataFrame | None:
     """The keys that outweigh an average shuffle task, ready to be broadcast; ``None`` if none do.
 
     There cannot be more of them than tasks. They are estimated from a sample of the key columns
     and only ever choose a route, so a wrong estimate costs time and never rows. ``pieces`` is
-    the number of parts that each should be split into.
+    the number of parts that each should be split into. No key with fewer than ``least`` rows is
+    hot; the default is the session's setting.
     """
-    least, tasks = _setting(rows, HOT_KEY_ROWS), shuffle_tasks(rows)
+    least, tasks = least or _setting(rows, HOT_KEY_ROWS), shuffle_tasks(rows)
     fraction = min(1.0, _SIGHTINGS / least)
     largest = (
         rows.select(*keys)
@@ -53,14 +54,15 @@ def join_salted(
     keys: Sequence[str],
     how: str = "inner",
     sized_by: DataFrame | None = None,
+    hot_rows: int | None = None,
 ) -> DataFrame:
     """Inner or left join to a ``lookup`` with one row per key, spreading hot keys over tasks.
 
     Only the lookup rows of hot keys are copied. ``sized_by`` may name a table with the same keys
-    as ``rows`` that is cheaper to sample.
+    as ``rows`` that is cheaper to sample. ``hot_rows`` is the ``least`` of ``hot_keys``.
     """
     keys = list(keys)
-    hot = hot_keys(rows if sized_by is None else sized_by, keys)
+    hot = hot_keys(rows if sized_by is None else sized_by, keys, hot_rows)
     if hot is None:
         return rows.join(lookup, keys, how)
     salts = F.coalesce("pieces", F.lit(1))
