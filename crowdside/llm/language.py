@@ -26,13 +26,19 @@ MAX_LANGUAGES = 500
 # A long text soon serves as its own dictionary, so it is compressed in pieces of this size. That
 # gives every part of it the same say and keeps margins comparable between lengths.
 _PIECE_BYTES = 2048
-_LEVEL = 3
+_LEVEL = 5
+
+# A piece that hardly shrinks is stored as it is, whatever the dictionary. This tail always shrinks.
+_TAIL = bytes(32)
+
+# ASCII digits and punctuation say more about a text's genre than its language, so they are blanked.
+_LETTERS_ONLY = bytes(byte if byte > 0x7F or chr(byte).isalpha() else 0x20 for byte in range(256))
 
 
 def fit_dictionaries(
     labelled: DataFrame, sample_rows: int = 512, excerpt_chars: int = 256
 ) -> dict[str, bytes]:
-    """One dictionary for each ``lang`` of the ``labelled`` texts.
+    """One dictionary for each ``lang`` of the ``labelled`` texts, the commonest language first.
 
     It holds an excerpt of ``excerpt_chars`` characters from each of at most ``sample_rows``
     different texts, chosen by a hash of the text alone. Rows with a null ``lang`` or without a
@@ -58,7 +64,8 @@ def fit_dictionaries(
     excerpts = defaultdict(list)
     for lang, _, excerpt in sorted(sample.select("lang", "place", "excerpt").collect()):
         excerpts[lang].append(excerpt)
-    return {lang: " ".join(own).lower().encode() for lang, own in excerpts.items()}
+    commonest_first = sorted(excerpts, key=dict(sizes).get, reverse=True)
+    return {lang: _plain(" ".join(excerpts[lang])) for lang in commonest_first}
 
 
 def identify_languages(
@@ -66,25 +73,26 @@ def identify_languages(
 ) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``rejected``, from each whole text and nothing else.
 
-    ``lang_pred`` is the language that compresses the lower-cased text best, the first in
-    alphabetical order on a tie. ``score``, from 0 to 1, is the share of bytes that it saves over
-    the runner-up, or over no dictionary if there is only one. A text is ``rejected`` when its score
-    is below ``min_margin``. A null text, a text without a letter and any text when there are no
-    dictionaries get ``und`` and the score 0, and are rejected. Each row is judged alone, so
-    ``doc_id`` may be null or repeated.
+    ``lang_pred`` is the language that compresses the text's words in lower case best, the first of
+    the ``dictionaries`` on a tie. ``score``, from 0 to 1, is the share of bytes that it saves over
+    the runner-up; a lone language competes with its own dictionary written backwards. A text is
+    ``rejected`` when its score is below ``min_margin``. A null text, a text without a letter and
+    any text when there are no dictionaries get ``und`` and the score 0, and are rejected. Each row
+    is judged alone, so ``doc_id`` may be null or repeated.
     """
-    languages = sorted(dictionaries)
-    contents = [dictionaries[lang] for lang in languages]
-    shared = docs.sparkSession.sparkContext.broadcast(contents + [b""] * (len(contents) == 1))
+    languages, contents = list(dictionaries), list(dictionaries.values())
+    if len(contents) == 1:
+        contents.append(contents[0][::-1])
+    shared = docs.sparkSession.sparkContext.broadcast(contents)
+    largest = max(map(len, contents), default=0)
 
     def classify(texts: pa.Array) -> list:
         predicted, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
         rejected = np.ones(len(texts), bool)
-        compressors = [_compressor(content) for content in shared.value]
-        lowered = pc.utf8_lower(texts)
+        compressors = [_compressor(content, largest) for content in shared.value]
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         for row in np.flatnonzero(has_letter & bool(languages)):
-            text = memoryview(lowered[row].as_buffer())
+            text = _plain(texts[row].as_py())
             sizes = [_compressed_size(compressor, text) for compressor in compressors]
             best = min(range(len(languages)), key=sizes.__getitem__)
             predicted[row] = languages[best]
@@ -96,11 +104,16 @@ def identify_languages(
     return annotate(docs, whole_text(), classify, fields)
 
 
-def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+def _plain(text: str) -> bytes:
+    return b" ".join([b"", *text.lower().encode().translate(_LETTERS_ONLY).split(), b""])
+
+
+def _compressor(content: bytes, largest: int) -> zstandard.ZstdCompressor:
+    """Every language gets the settings of the ``largest`` dictionary, so only its words differ."""
     parameters = zstandard.ZstdCompressionParameters.from_level(
         _LEVEL,
         source_size=_PIECE_BYTES,
-        dict_size=len(content),
+        dict_size=largest,
         min_match=4,
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
         write_content_size=False,
@@ -110,6 +123,6 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
 
-def _compressed_size(compressor: zstandard.ZstdCompressor, text: memoryview) -> int:
-    starts = range(0, len(text), _PIECE_BYTES)
-    return sum(len(compressor.compress(text[start : start + _PIECE_BYTES])) for start in starts)
+def _compressed_size(compressor: zstandard.ZstdCompressor, text: bytes) -> int:
+    pieces = (text[start : start + _PIECE_BYTES] for start in range(0, len(text), _PIECE_BYTES))
+    return sum(len(compressor.compress(piece + _TAIL)) for piece in pieces)
