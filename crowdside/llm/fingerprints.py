@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crowdside.functions.binding import let, with_computed
+from crowdside.functions.binding import built_once, let, with_computed
 from crowdside.llm.corpus import unused_name, whole_text
 
 _ROWS = 3
@@ -25,6 +25,9 @@ _MAX_PEELS = 24
 _CELL = "struct<count: int, digest: long, check: int>"
 _LOW_BITS = (1 << 32) - 1
 
+# Working columns: the two sketched versions and what was recovered from their difference.
+_OLD, _NEW, _RECOVERED = unused_name(), unused_name(), unused_name()
+
 
 def fingerprint_texts(docs: DataFrame, width: int = 8, separator: str = "\n") -> DataFrame:
     """Add ``fingerprint``, a table of three rows of ``width`` cells written in hexadecimal.
@@ -49,22 +52,17 @@ def compare_versions(
     """
     if width < 1:
         raise ValueError("width must be positive")
-    base, other, recovered = unused_name(), unused_name(), unused_name()
 
     def sketched(rows: DataFrame, name: str, text: str) -> DataFrame:
-        def with_table(digests: Column) -> Column:
-            return F.struct(digests.alias("digests"), _table(digests, F.lit(width)).alias("table"))
-
-        digests = paragraph_digests(whole_text(text), separator)
-        return with_computed(rows, name, let(digests, with_table))
+        digested = rows.withColumn(name, paragraph_digests(whole_text(text), separator))
+        return with_computed(digested, name, _sketch(name, width))
 
-    rows = sketched(docs, base, "text").withColumn("fingerprint", _written(F.col(base)["table"]))
-    old, new = F.col(base), F.col(other)
+    rows = sketched(docs, _OLD, "text").withColumn("fingerprint", _written(_OLD))
     for version in versions:
-        rows = with_computed(sketched(rows, other, version), recovered, _recover(old, new, width))
-        rows = rows.withColumn(f"{version}_fingerprint", _written(new["table"]))
-        rows = rows.withColumn(f"{version}_change", _change(old, F.col(recovered)))
-    return rows.drop(base, other, recovered)
+        rows = with_computed(sketched(rows, _NEW, version), _RECOVERED, _recover(width))
+        added = {f"{version}_fingerprint": _written(_NEW), f"{version}_change": _change()}
+        rows = rows.withColumns(added)
+    return rows.drop(_OLD, _NEW, _RECOVERED)
 
 
 def paragraph_digests(text: Column, separator: str = "\n") -> Column:
@@ -74,6 +72,14 @@ def paragraph_digests(text: Column, separator: str = "\n") -> Column:
     return F.array_distinct(F.transform(paragraphs, lambda paragraph: F.xxhash64(paragraph)))
 
 
+@built_once
+def _sketch(digests: str, width: int) -> Column:
+    def with_table(own: Column) -> Column:
+        return F.struct(own.alias("digests"), _table(own, F.lit(width)).alias("table"))
+
+    return let(F.col(digests), with_table)
+
+
 def _cell(count: Column, digest: Column, check: Column) -> Column:
     return F.struct(count.alias("count"), digest.alias("digest"), check.alias("check"))
 
@@ -109,11 +115,11 @@ def _take_out(table: Column, entries: Column, width: Column) -> Column:
 
     def gather(codes: Column) -> Column:
         def update(cell: Column, start: Column, end: Column) -> Column:
-            def take(rest: Column, code: Column) -> Column:
-                return _minus(rest, F.element_at(entries, code.bitwiseAND(_LOW_BITS).cast("int")))
+            def entry_at(place: Column) -> Column:
+                return F.element_at(entries, codes[place].bitwiseAND(_LOW_BITS).cast("int"))
 
-            own = F.slice(codes, start + 2, end - start - 1)
-            return F.when(end - start == 1, cell).otherwise(F.aggregate(own, cell, take))
+            own = F.transform(F.sequence(start + 1, end - 1), entry_at)
+            return F.when(end - start == 1, cell).otherwise(F.aggregate(own, cell, _minus))
 
         places = F.sequence(F.lit(0), F.size(codes) - 1)
         return let(
@@ -132,8 +138,19 @@ def _peel(table: Column, width: Column) -> Column:
     def state(rest: Column, entries: Column, is_over: Column) -> Column:
         return F.struct(rest.alias("rest"), entries.alias("entries"), is_over.alias("is_over"))
 
-    def is_single(cell: Column) -> Column:
-        return (F.abs(cell["count"]) == 1) & (F.hash(cell["digest"]) == cell["check"])
+    def singles_of(rest: Column) -> Column:
+        """The cells that hold one digest, one for each such digest."""
+
+        def distinct(found: Column) -> Column:
+            def is_first(cell: Column, i: Column) -> Column:
+                return ~cell["digest"].eqNullSafe(F.get(found, i - 1)["digest"])
+
+            return F.filter(found, is_first)
+
+        def is_single(cell: Column) -> Column:
+            return (F.abs(cell["count"]) == 1) & (F.hash(cell["digest"]) == cell["check"])
+
+        return let(F.sort_array(F.filter(rest, is_single)), distinct)
 
     def peel_layer(now: Column, _: Column) -> Column:
         def without(singles: Column) -> Column:
@@ -141,8 +158,7 @@ def _peel(table: Column, width: Column) -> Column:
             rest = F.when(is_over, now["rest"]).otherwise(_take_out(now["rest"], singles, width))
             return state(rest, F.concat(now["entries"], singles), is_over)
 
-        singles = F.array_distinct(F.filter(now["rest"], is_single))
-        return F.when(now["is_over"], now).otherwise(let(singles, without))
+        return F.when(now["is_over"], now).otherwise(let(singles_of(now["rest"]), without))
 
     def outcome(last: Column) -> Column:
         is_empty = F.forall(
@@ -155,39 +171,49 @@ def _peel(table: Column, width: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(_MAX_PEELS)), start, peel_layer, outcome)
 
 
-def _recover(old: Column, new: Column, width: int) -> Column:
+@built_once
+def _recover(first_width: int) -> Column:
     """Peel the difference of the fingerprints, then of ever larger tables until one is emptied."""
+    old, new = F.col(_OLD), F.col(_NEW)
+
+    def attempt(found: Column, width: Column) -> Column:
+        def table_of(version: Column) -> Column:
+            larger = _table(version["digests"], width)
+            return F.when(width == first_width, version["table"]).otherwise(larger)
 
-    def retry(found: Column, larger: Column) -> Column:
-        tables = (_table(version["digests"], larger) for version in (old, new))
-        can_fit = larger * _ROWS >= F.abs(F.size(old["digests"]) - F.size(new["digests"]))
-        return F.coalesce(found, F.when(can_fit, _peel(F.zip_with(*tables, _minus), larger)))
+        tables = F.transform(F.array(old, new), table_of)
+        difference = let(tables, lambda both: F.zip_with(both[0], both[1], _minus))
+        can_fit = width * _ROWS >= F.abs(F.size(old["digests"]) - F.size(new["digests"]))
+        return F.coalesce(found, F.when(can_fit, _peel(difference, width)))
 
-    widths = (width * _GROWTH**attempt for attempt in range(1, _MAX_ATTEMPTS))
-    widths = F.lit([larger for larger in widths if larger * _ROWS < 1 << 31])
-    first = _peel(F.zip_with(old["table"], new["table"], _minus), F.lit(width))
-    return F.aggregate(widths, first, retry)
+    widths = (first_width * _GROWTH**retry for retry in range(_MAX_ATTEMPTS))
+    widths = F.lit([width for width in widths if width * _ROWS < 1 << 31])
+    nothing = F.lit(None).cast(f"struct<entries: array<{_CELL}>, cells: int>")
+    return F.aggregate(widths, nothing, attempt)
 
 
-def _change(old: Column, recovered: Column) -> Column:
+@built_once
+def _change() -> Column:
     def digests_counted(count: int) -> Column:
-        entries = F.filter(recovered["entries"], lambda entry: entry["count"] == count)
+        entries = F.filter(F.col(_RECOVERED)["entries"], lambda entry: entry["count"] == count)
         return F.sort_array(entries["digest"])
 
-    removed, added, before = digests_counted(1), digests_counted(-1), F.size(old["digests"])
-    likeness = F.coalesce(F.try_divide(before - F.size(removed), before + F.size(added)), F.lit(1.0))
+    removed, added = digests_counted(1), digests_counted(-1)
+    before = F.size(F.col(_OLD)["digests"])
+    likeness = F.try_divide(before - F.size(removed), before + F.size(added))
     return F.struct(
         removed.alias("removed"),
         added.alias("added"),
-        recovered["cells"].alias("cells"),
-        likeness.alias("likeness"),
+        F.col(_RECOVERED)["cells"].alias("cells"),
+        F.coalesce(likeness, F.lit(1.0)).alias("likeness"),
     )
 
 
-def _written(table: Column) -> Column:
+@built_once
+def _written(sketch: str) -> Column:
     def digits(cell: Column) -> Column:
         count, check = cell["count"].cast("long"), cell["check"].cast("long")
         halves = F.shiftleft(count, 32) + check.bitwiseAND(_LOW_BITS), cell["digest"]
         return F.concat(*(F.lpad(F.hex(half), 16, "0") for half in halves))
 
-    return F.lower(F.array_join(F.transform(table, digits), ""))
+    return F.lower(F.array_join(F.transform(F.col(sketch)["table"], digits), ""))
