@@ -25,11 +25,14 @@ from crowdside.sources.scratch import checkpoint
 _PARTITION_ROWS = 1 << 33
 
 
-def fit_log_ratios(target: DataFrame, raw: DataFrame, feature_bits: int = 16) -> np.ndarray:
+def fit_log_ratios(
+    target: DataFrame, raw: DataFrame, feature_bits: int = 20, smoothing: float = 30.0
+) -> np.ndarray:
     """For each of ``2 ** feature_bits`` slots, the log of its probability in target over raw text.
 
-    Both models count every n-gram of every row. The target model is smoothed towards the raw one,
-    so the less target text there is, the nearer the ratios are to one, and without any they are one.
+    Both models count every n-gram of every row. Each slot of both also gets the probability of
+    ``smoothing`` occurrences in the raw text, so that a rare n-gram says little. Without any
+    target text, all ratios are one.
     """
 
     def count(counts: np.ndarray, batch: pa.RecordBatch) -> None:
@@ -41,9 +44,10 @@ def fit_log_ratios(target: DataFrame, raw: DataFrame, feature_bits: int = 16) ->
     in_target, in_raw = (
         sum_over(docs.select(whole_text().alias("text")), count, slots) for docs in (target, raw)
     )
-    raw_model = (in_raw + 1) / (in_raw.sum() + slots)
-    target_model = (in_target + slots * raw_model) / (in_target.sum() + slots)
-    return np.log(target_model / raw_model)
+    if not in_target.any():
+        return np.zeros(slots)
+    at_raw_size = in_target * (in_raw.sum() / in_target.sum())
+    return np.log((at_raw_size + smoothing) / (in_raw + smoothing))
 
 
 def importance_resample(

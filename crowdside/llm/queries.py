@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,11 +81,11 @@ def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_resampling(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A draw of documents that resemble those labelled good and not toxic.
 
-    It keeps the same share of the corpus as is good and not toxic among the labelled documents.
+    It keeps the same share of the corpus as is of good quality among the labelled documents.
     """
     docs, labelled = read_corpus(spark, sf_dir), labelled_documents(spark, sf_dir)
     is_target = (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
-    share = labelled.select(F.coalesce(F.avg(is_target.cast("int")), F.lit(1.0))).first()[0]
+    share = labelled.select(F.coalesce(F.avg("quality"), F.lit(1.0))).first()[0]
     log_ratios = importance.fit_log_ratios(labelled.where(is_target), docs)
     drawn = importance.importance_resample(docs, log_ratios, round(share * docs.count()))
     return drawn.select("doc_id", "log_weight", "draw_rank", "kept")
@@ -93,10 +94,18 @@ def quality_resampling(spark: SparkSession, sf_dir: str) -> DataFrame:
 def exact_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each document, the first one with the same text and the size of their group."""
     return find_exact_duplicates(read_corpus(spark, sf_dir)).select(
-        "doc_id", "keep_id", "group_size", "kept", "text_sha256", "identity.*"
+        "doc_id", "keep_id", "group_size", "kept", "text_sha256"
     )
 
 
+EXACT_DUPLICATES_SQL = r"""
+SELECT doc_id, min(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+    doc_id = keep_id AS kept, sha256(normalised) AS text_sha256
+FROM (SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS normalised
+    FROM documents)
+WINDOW same AS (PARTITION BY normalised)"""
+
+
 def secret_scans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each document holds credentials, with counts and a digest of the generic kinds."""
     found = secret_scan.find_secrets(read_corpus(spark, sf_dir))
@@ -138,6 +147,32 @@ def near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return grouped.select("doc_id", "n_shingles", "component_id", "kept")
 
 
+NEAR_DUPLICATES_SQL = rf"""
+WITH RECURSIVE words AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER text, lead(word, 2) OVER text) AS shingle
+    FROM (SELECT doc_id, len(words) AS n, unnest(words) AS word, unnest(range(len(words))) AS place
+        FROM words)
+    WINDOW text AS (PARTITION BY doc_id ORDER BY place) QUALIFY place = 0 OR place + 3 <= n),
+sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+sized AS (SELECT * FROM shingles JOIN sizes USING (doc_id)),
+links AS (
+    SELECT a.doc_id, b.doc_id AS other_id FROM sized a JOIN sized b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.n_shingles, b.n_shingles
+    HAVING 100 * count(*) >= 85 * (a.n_shingles + b.n_shingles - count(*))),
+reached(doc_id, other_id) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION SELECT reached.doc_id, links.other_id FROM reached JOIN links ON links.doc_id = reached.other_id)
+SELECT doc_id, n_shingles, min(other_id) AS component_id, doc_id = component_id AS kept
+FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles"""
+
+
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each document holds personal data, with counts and a digest of the seed kinds."""
     return _span_report(find_personal_data(read_corpus(spark, sf_dir)), SEED_KINDS)
