@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterator
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -34,7 +35,13 @@ from crowdside.llm.corpus import (
     workspace,
 )
 from crowdside.llm.jaccard import Threshold
-from crowdside.llm.prefix_filter import SET_COLUMNS, Search, candidate_pairs, prefix_lengths
+from crowdside.llm.prefix_filter import (
+    SET_COLUMNS,
+    Search,
+    candidate_pairs,
+    count_postings,
+    prefix_lengths,
+)
 from crowdside.llm.totals import sum_over
 from crowdside.llm.words import SPACES, Words, bounds_of, mix, ranges, run_sums, slots_of, split_words
 from crowdside.operators.skew import join_sized
@@ -57,26 +64,37 @@ def remove_repeated_lines(
     Words are counted in a table of ``2 ** count_bits`` slots, and a task takes on about
     ``list_rows`` postings at a time. Both affect only speed and memory.
     """
-    threshold, texts = Threshold.of(similarity), identified_texts(docs)
+    threshold, texts, name = Threshold.of(similarity), identified_texts(docs), unused_name()
     with workspace(docs.sparkSession) as stage:
         sets = stage(_first_of_each_set(texts, threshold, count_bits))
-        survivors, seeking = sets.select(_LINE), sets.withColumn("is_seeking", F.lit(True))
-        for attempt in count():
-            search = Search(threshold, 4 ** (attempt + 1), list_rows, across_shards=attempt > 0)
-            pairs = stage(candidate_pairs(seeking, search))
-            is_mark = (pairs.doc_id == pairs.other_id) & (pairs.line_no == pairs.other_no)
-            repeats = stage(_verified(pairs.where(~is_mark), texts, threshold, stage))
-            survivors = survivors.join(repeats, _LINE, "anti")
-            unsettled = pairs.where(is_mark).join(repeats, _LINE, "anti")
-            unsettled = stage(unsettled.select(*_LINE, F.lit(True).alias("is_seeking")))
-            if not (remaining := unsettled.count()):
-                break
-            seeking = join_sized(sets, unsettled, _LINE, remaining, "left").fillna(False)
-        name = unused_name()
-        kept = checkpoint(survivors.groupBy("doc_id").agg(F.collect_list("line_no").alias(name)))
+        repeats = reduce(DataFrame.union, _near_repeats(sets, texts, threshold, list_rows, stage))
+        lines = sets.select(*_LINE, F.lit(False).alias("goes")).union(repeats.withColumn("goes", F.lit(True)))
+        gone = F.collect_list(F.when(F.col("goes"), F.col("line_no")))
+        survivors = F.array_except(F.collect_list("line_no"), gone).alias(name)
+        kept = checkpoint(lines.repartition("doc_id").groupBy("doc_id").agg(survivors))
     return with_fields(attach(docs, kept), _without_repeats(F.col(name))).drop(name)
 
 
+def _near_repeats(
+    sets: DataFrame, texts: DataFrame, threshold: Threshold, list_rows: int, stage: Stage
+) -> Iterator[DataFrame]:
+    """The lines of ``sets`` that are similar to an earlier one, as each search finds them."""
+    marked = sets.withColumn("is_seeking", F.lit(True))
+    listed = seeking = count_postings(sets)
+    for attempt in count():
+        search = Search(threshold, 3 * 64**attempt, list_rows, across_shards=attempt > 0)
+        pairs = stage(candidate_pairs(marked, listed, seeking, search))
+        is_mark = (pairs.doc_id == pairs.other_id) & (pairs.line_no == pairs.other_no)
+        repeats = stage(_verified(pairs.where(~is_mark), texts, threshold, stage))
+        yield repeats
+        unsettled = pairs.where(is_mark).join(repeats, _LINE, "anti")
+        unsettled = stage(unsettled.select(*_LINE, F.lit(True).alias("is_seeking")))
+        if not (remaining := unsettled.count()):
+            return
+        marked = join_sized(sets, unsettled, _LINE, remaining, "left").fillna(False)
+        seeking = count_postings(marked.where("is_seeking"))
+
+
 def _first_of_each_set(texts: DataFrame, threshold: Threshold, count_bits: int) -> DataFrame:
     """The earliest line of each different set of words, as ``prefix_filter`` takes it."""
 
@@ -106,15 +124,8 @@ def _line_sets(
     lengths = np.diff(words.line_bounds)
     lines = np.flatnonzero(lengths)
     lengths = lengths[lines]
-
-    # One integer orders by line, commonness and the front of the hash.
     line = np.repeat(np.arange(len(lines), dtype=np.uint64), lengths)
-    hash_bits = np.uint64(58 - len(lines).bit_length())
-    rank = (line << np.uint64(6) | commonness) << hash_bits | words.hashes >> (64 - hash_bits)
-    order = np.argsort(rank)
-    tokens, in_order = words.hashes[order], rank[order]
-    if np.any((in_order[1:] == in_order[:-1]) & (tokens[1:] != tokens[:-1])):
-        tokens = tokens[np.lexsort((tokens, in_order))]
+    tokens = _sorted_within(line << np.uint64(6) | commonness, words.hashes)
     is_new = np.ones(len(tokens), bool)
     is_new[1:] = (tokens[1:] != tokens[:-1]) | (line[1:] != line[:-1])
     tokens, sizes = tokens[is_new], run_sums(is_new.astype(int), lengths)
@@ -124,6 +135,7 @@ def _line_sets(
     bit = np.uint64(1) << (scrambled & np.uint64(63))
     high_bits = np.bitwise_xor.reduceat(bit * (scrambled >> np.uint64(63)), starts)
     low_bits = np.bitwise_xor.reduceat(bit, starts) ^ high_bits
+    extremes = [pick.reduceat(h, starts) for h in (tokens, scrambled) for pick in (np.minimum, np.maximum)]
     shown = prefix_lengths(sizes, threshold)
     offsets, keys = 4 * bounds_of(shown).astype(np.int32), tokens[ranges(starts, shown)].astype("<u4")
     text = np.searchsorted(words.text_lines, lines, "right") - 1
@@ -135,10 +147,27 @@ def _line_sets(
         sizes.astype(np.int32),
         low_bits.view(np.int64),
         high_bits.view(np.int64),
+        np.column_stack(extremes).astype(np.uint8).view(np.int32).ravel(),
         pa.Array.from_buffers(pa.binary(), len(lines), [None, *map(pa.py_buffer, (offsets, keys))]),
     ]
 
 
+def _sorted_within(groups: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """``hashes`` in the order of their ``groups`` and then of themselves.
+
+    Sorting one integer made of group, front of the hash and index is several times faster than
+    sorting by two keys, which is left for when different hashes have the same front.
+    """
+    index_bits, group_bits = len(hashes).bit_length(), int(groups.max(initial=1)).bit_length()
+    packed = (groups << 64 - group_bits | hashes >> group_bits) >> index_bits << index_bits
+    packed |= np.arange(len(hashes), dtype=np.uint64)
+    packed.sort()
+    in_order, fronts = hashes[packed.view(np.int64) & (1 << index_bits) - 1], packed >> index_bits
+    if np.any((fronts[1:] == fronts[:-1]) & (in_order[1:] != in_order[:-1])):
+        return hashes[np.lexsort((hashes, groups))]
+    return in_order
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, threshold: Threshold, stage: Stage) -> DataFrame:
     """The lines that are similar to one of their proposed partners."""
     needed = pairs.select(_LINE).union(pairs.select("other_id", "other_no"))

@@ -8,7 +8,8 @@ bitmaps say little, have a few spare tokens in their prefixes and must share tha
 et al., "Can We Beat the Prefix Filtering?", 2012).
 
 A table of sets has the columns ``SET_COLUMNS``. ``prefix`` holds 32-bit token keys, rarest first,
-and each token flips one of the 128 bits in ``low_bits`` and ``high_bits``.
+and each token flips one of the 128 bits in ``low_bits`` and ``high_bits``. ``sketch`` is four min-hash
+bytes. It rules out nothing, and only tells which candidates are promising enough to pause a search.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +28,9 @@ from crowdside.llm.totals import sum_over
 from crowdside.llm.words import mix, portions, ranges
 from crowdside.operators.skew import shuffle_tasks
 
-SET_COLUMNS = "doc_id long, line_no int, size int, low_bits long, high_bits long, prefix binary"
+SET_COLUMNS = (
+    "doc_id long, line_no int, size int, low_bits long, high_bits long, sketch int, prefix binary"
+)
 
 _POSTING = np.dtype(
     [
@@ -37,6 +39,7 @@ _POSTING = np.dtype(
         ("high_bits", "<u8"),
         ("line_no", "<i4"),
         ("size", "<i4"),
+        ("sketch", "<u4"),
         ("key", "<u4"),
         ("place", "<i4"),
         ("role", "u1"),
@@ -47,6 +50,10 @@ _POSTING = np.dtype(
 _LISTED, _SEEKING, _PARTIAL = 1, 2, 4
 
 _SLOTS = 1 << 20
+
+# Orders lines by their place in the corpus closely enough for a search to start near its partners.
+_LINES_APART = 4099
+
 _MATCH_COLUMNS = "doc_id long, line_no int, other_id long, other_no int, needed int"
 
 
@@ -55,7 +62,7 @@ class Search:
     """How far one search goes."""
 
     threshold: Threshold
-    partners: int  # a posting stops looking once it has found this many
+    partners: int  # a posting stops looking once it has found this many promising ones
     list_rows: int  # longer lists of one token are cut into shards of about this size
     across_shards: bool  # whether a posting looks in every shard of its list or only its own
 
@@ -66,23 +73,34 @@ def prefix_lengths(sizes: np.ndarray, threshold: Threshold) -> np.ndarray:
     return np.minimum(lengths, sizes)
 
 
-def candidate_pairs(sets: DataFrame, search: Search) -> DataFrame:
+def count_postings(sets: DataFrame) -> np.ndarray:
+    """How many prefix tokens of ``sets`` fall in each slot of a table of fixed size."""
+
+    def count(counts: np.ndarray, batch: pa.RecordBatch) -> None:
+        np.add.at(counts, _slots(_prefix_keys(batch)[0]), 1)
+
+    return sum_over(sets.select("prefix"), count, _SLOTS)
+
+
+def candidate_pairs(
+    sets: DataFrame, listed: np.ndarray, seeking: np.ndarray, search: Search
+) -> DataFrame:
     """Pairs of a line marked ``is_seeking`` and an earlier one, ``other_id`` and ``other_no``.
 
     A line whose search stopped short is also paired with itself. For any other, the pairs include
-    every earlier line that reaches the threshold.
+    every earlier line that reaches the threshold. ``listed`` and ``seeking`` are the counted
+    postings of all lines and of the marked ones.
     """
-    listed, seeking = sum_over(sets.select("prefix", "is_seeking"), _count_postings, (2, _SLOTS))
     shard_rows = search.list_rows + 2 * int(listed.mean())
-    shards = -(-np.stack([listed * (listed > 1), seeking]) // shard_rows)
-    shared = sets.sparkSession.sparkContext.broadcast(shards.astype(np.int32))
+    shards = -(-np.stack([listed * (listed > 1) * (seeking > 0), seeking]) // shard_rows)
+    shared = sets.sparkSession.sparkContext.broadcast(shards.astype(np.min_scalar_type(shards.max())))
     total = int(listed[seeking > 0].sum())
     buckets = max(4 * shuffle_tasks(sets), total // search.list_rows)
 
     def deal(batch: pa.RecordBatch) -> Iterator[list]:
         postings = _postings(batch, shared.value, search.across_shards)
         bucket = postings["key"] % buckets
-        order = np.argsort(bucket)
+        order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
         numbers, starts = np.unique(bucket[order], return_index=True)
         parts = np.split(_take(postings, order), starts)[1:]
         yield [numbers.astype(np.int64), [part.tobytes() for part in parts]]
@@ -107,15 +125,15 @@ def _spare_tokens(sizes: np.ndarray, threshold: Threshold) -> np.ndarray:
 
 
 def _prefix_keys(sets: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    keys = np.frombuffer(b"".join(sets["prefix"].to_pylist()), "<u4")
-    return keys, pc.binary_length(sets["prefix"]).to_numpy() // 4
+    """The keys of all prefixes, one after the other, and how many each has."""
+    prefixes = sets["prefix"].cast(pa.large_binary())
+    _, offsets, keys = prefixes.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(prefixes) + 1, 8 * prefixes.offset)
+    return np.frombuffer(keys[bounds[0] : bounds[-1]], "<u4"), np.diff(bounds) // 4
 
 
-def _count_postings(counts: np.ndarray, sets: pa.RecordBatch) -> None:
-    keys, lengths = _prefix_keys(sets)
-    is_seeking = np.repeat(sets["is_seeking"].to_numpy(zero_copy_only=False), lengths)
-    np.add.at(counts[0], keys % _SLOTS, 1)
-    np.add.at(counts[1], keys[is_seeking] % _SLOTS, 1)
+def _slots(keys: np.ndarray) -> np.ndarray:
+    return (keys & (_SLOTS - 1)).astype(int)
 
 
 def _take(postings: np.ndarray, chosen: np.ndarray) -> np.ndarray:
@@ -126,19 +144,19 @@ def _take(postings: np.ndarray, chosen: np.ndarray) -> np.ndarray:
 def _postings(sets: pa.RecordBatch, shards: np.ndarray, across_shards: bool) -> np.ndarray:
     """The postings in lists where anything is sought. Each shard of a list has its own key."""
     keys, lengths = _prefix_keys(sets)
-    listed_shards, seeking_shards = shards[:, keys % _SLOTS]
-    used = np.flatnonzero((listed_shards > 0) & (seeking_shards > 0))
+    used = np.flatnonzero(shards[0][_slots(keys)])
     owner = np.repeat(np.arange(len(sets)), lengths)[used]
     postings = np.empty(len(used), _POSTING)
-    for name in ("doc_id", "line_no", "size", "low_bits", "high_bits"):
+    for name in ("doc_id", "line_no", "size", "low_bits", "high_bits", "sketch"):
         postings[name] = sets[name].to_numpy().view(_POSTING[name])[owner]
     postings["key"], postings["place"] = keys[used], ranges(0, lengths)[used]
     postings["role"] = _LISTED + _SEEKING * sets["is_seeking"].to_numpy(zero_copy_only=False)[owner]
 
-    is_long = listed_shards[used] > 1
+    is_long = shards[0][_slots(postings["key"])] > 1
     if not is_long.any():
         return postings
-    long, rows, columns = postings[is_long], listed_shards[used][is_long], seeking_shards[used][is_long]
+    long = postings[is_long]
+    rows, columns = shards[:, _slots(long["key"])].astype(int)
     line_hash = mix(mix(long["doc_id"].astype(np.uint64)) + long["line_no"].astype(np.uint64))
     draw = (line_hash >> np.uint64(1)).astype(np.int64)
     if not across_shards:
@@ -163,12 +181,14 @@ class _Lists:
 
     def __init__(self, postings: np.ndarray, search: Search):
         by_size = postings["key"].astype(np.int64) << 31 | postings["size"]
-        order = np.lexsort((postings["place"], postings["line_no"], postings["doc_id"], by_size))
+        order = np.argsort(postings["doc_id"] * _LINES_APART + postings["line_no"])
+        order = order[np.argsort(by_size[order], kind="stable")]
+        postings = _take(postings, order)
         self._search, self._by_size = search, by_size[order]
-        self._doc_id, self._line_no, self._low, self._high, self._role = (
-            postings[name][order] for name in ("doc_id", "line_no", "low_bits", "high_bits", "role")
-        )
-        self._size, self._place = (postings[name][order].astype(int) for name in ("size", "place"))
+        self._doc_id, self._line_no = postings["doc_id"], postings["line_no"]
+        self._sketch, self._role = postings["sketch"], postings["role"].copy()
+        self._low, self._high = postings["low_bits"].copy(), postings["high_bits"].copy()
+        self._size, self._place = postings["size"].astype(int), postings["place"].astype(int)
 
     def matches(self) -> Iterator[pa.RecordBatch]:
         """Let each seeking posting walk its list backwards, in a circle, in doubling strides.
@@ -179,19 +199,22 @@ class _Lists:
         listed, seekers = (np.flatnonzero(self._role & role) for role in (_LISTED, _SEEKING))
         first, lengths = self._stretches(seekers, listed)
         own = np.clip(np.searchsorted(listed, seekers) - first, 0, lengths)
+        end = first + lengths
         found, walked, stride = np.zeros(len(seekers), int), 0, 16
         active = np.flatnonzero(lengths)
         while len(active):
             strides = np.minimum(lengths[active] - walked, stride)
             for part in portions(strides, 1 << 16):
                 who = np.repeat(active[part], strides[part])
-                steps = (own[who] - 1 - ranges(walked, strides[part])) % lengths[who]
-                others = listed[first[who] + steps]
+                steps = -ranges(walked + 1 - own[active[part]], strides[part])
+                others = listed[np.where(steps < 0, end[who], first[who]) + steps]
                 passed = self._passing(seekers[who], others)
                 who, others = who[passed], others[passed]
-                nth = found[who] + np.arange(len(who)) - np.searchsorted(who, who)
-                np.add.at(found, who, 1)
-                wanted = nth < self._search.partners
+                is_promising = self._is_promising(seekers[who], others).astype(int)
+                so_far = np.cumsum(is_promising) - is_promising
+                so_far += found[who] - so_far[np.searchsorted(who, who)]
+                np.add.at(found, who, is_promising)
+                wanted = so_far < self._search.partners
                 if wanted.any():
                     yield self._rows(seekers[who[wanted]], others[wanted])
             walked, stride = walked + stride, 2 * stride
@@ -217,10 +240,9 @@ class _Lists:
         differing = np.bitwise_count(self._low[seekers] ^ self._low[others])
         differing += np.bitwise_count(self._high[seekers] ^ self._high[others])
         sizes = self._size[seekers] + self._size[others]
-        overlap = threshold.least_overlap(sizes)
-        close = np.flatnonzero(differing <= sizes - 2 * overlap)
+        close = np.flatnonzero(threshold.is_met((sizes - differing) >> 1, sizes))
         seekers, others = seekers[close], others[close]
-        remaining = overlap[close] - self._spare(seekers, others)
+        remaining = threshold.least_overlap(sizes[close]) - self._spare(seekers, others)
         has_room = (self._size[seekers] - self._place[seekers] >= remaining) & (
             self._size[others] - self._place[others] >= remaining
         )
@@ -231,6 +253,10 @@ class _Lists:
         )
         return close[has_room & is_earlier]
 
+    def _is_promising(self, seekers: np.ndarray, others: np.ndarray) -> np.ndarray:
+        differences = (self._sketch[seekers] ^ self._sketch[others]).view(np.uint8)
+        return np.count_nonzero(differences.reshape(-1, 4), axis=1) <= 1
+
     def _spare(self, seekers: np.ndarray, others: np.ndarray) -> np.ndarray:
         smaller = np.minimum(self._size[seekers], self._size[others])
         return _spare_tokens(smaller, self._search.threshold)
