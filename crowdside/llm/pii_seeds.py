@@ -14,7 +14,7 @@ _LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
 _AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # Trying only the first digit of a run finds the same addresses and keeps long runs linear.
 _IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*(?:\.[0-9]+){3}")
-_CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
+_CARD = re.compile(r"[0-9]+(?:[ -][0-9]+)*")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _DIGIT_OR_AT = re.compile(r"[0-9@]")
@@ -42,7 +42,7 @@ def seed_spans(text: str) -> list[Span]:
 
 
 def candidate_spans(text: str, seeds: list[Span]) -> Iterator[tuple[int, int]]:
-    """Tokens outside the ``seeds`` with six characters or more, three digits or an at sign among them."""
+    """Tokens outside the ``seeds`` of six characters or more, with three digits or an at sign."""
     is_taken = bytearray(len(text))
     for _, start, end in seeds:
         is_taken[start:end] = b"\1" * (end - start)

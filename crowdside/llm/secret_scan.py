@@ -25,6 +25,7 @@ ANY_CASE = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowerca
 ANY_HEX_DIGIT = bytes.maketrans(b"123456789abcdef", b"0" * 15)
 
 _BASE62 = string.digits + string.ascii_uppercase + string.ascii_lowercase
+_CHECKED = r"(?P<body>[A-Za-z0-9]{30})(?P<check>[A-Za-z0-9]{6})\b"
 
 # The alphabet and the generator of the Bech32 checksum (BIP 173).
 _BECH32 = "qpzry9x8gf2tvdw0s3jn54khce6mua7l"
@@ -75,13 +76,8 @@ GENERIC_RULES = (
 
 # Published formats of particular issuers.
 ISSUER_RULES = (
-    Rule(
-        "github",
-        ("ghp_", "gho_", "ghu_", "ghs_", "ghr_"),
-        r"\bgh[pousr]_(?P<body>[A-Za-z0-9]{30})(?P<check>[A-Za-z0-9]{6})\b",
-        has_crc32,
-    ),
-    Rule("npm", ("npm_",), r"\bnpm_(?P<body>[A-Za-z0-9]{30})(?P<check>[A-Za-z0-9]{6})\b", has_crc32),
+    Rule("github", ("ghp_", "gho_", "ghu_", "ghs_", "ghr_"), rf"\bgh[pousr]_{_CHECKED}", has_crc32),
+    Rule("npm", ("npm_",), rf"\bnpm_{_CHECKED}", has_crc32),
     Rule(
         "age",
         ("AGE-SECRET-KEY-1",),
@@ -115,26 +111,27 @@ def find_secrets(
 
 
 class _Scanner:
+    """A rule's keywords are cut to one length, so that its hits arrive in order of their start."""
+
     def __init__(self, rules: Sequence[Rule]):
         self._rules = rules
         self._patterns = [re.compile(rule.pattern, re.ASCII) for rule in rules]
         self._automata = {rule.view: ahocorasick.Automaton() for rule in rules}
         for number, rule in enumerate(rules):
-            automaton = self._automata[rule.view]
-            for keyword in rule.keywords:
-                folded = _fold(keyword, rule.view)
-                automaton.add_word(folded, [*automaton.get(folded, []), (len(folded), number)])
+            automaton, length = self._automata[rule.view], min(map(len, rule.keywords))
+            for keyword in {_fold(keyword[:length], rule.view) for keyword in rule.keywords}:
+                automaton.add_word(keyword, [*automaton.get(keyword, []), (length, number)])
         for automaton in self._automata.values():
             automaton.make_automaton()
 
     def spans(self, text: str) -> list[Span]:
         found, free_from = [], [0] * len(self._rules)
-        for start, number in sorted(self._hits(text)):
+        for start, number in self._hits(text):
             if start >= free_from[number] and (match := self._patterns[number].match(text, start)):
                 free_from[number] = match.end()
                 if self._rules[number].is_valid(match):
-                    found.append((self._rules[number].kind, *match.span()))
-        return found
+                    found.append((start, number, match.end()))
+        return [(self._rules[number].kind, start, end) for start, number, end in sorted(found)]
 
     def _hits(self, text: str) -> Iterator[tuple[int, int]]:
         for view, automaton in self._automata.items():
