@@ -92,9 +92,15 @@ def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
     return docs.drop(*added).join(results, "doc_id", "left")
 
 
-def look_up(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+def look_up(
+    rows: DataFrame,
+    lookup: DataFrame,
+    *keys: str,
+    how: str = "inner",
+    sized_by: DataFrame | None = None,
+) -> DataFrame:
     """Join to a table with one row per key, however many of the ``rows`` share one key."""
-    return join_salted(rows, lookup, keys, how, hot_rows=HOT_ROWS)
+    return join_salted(rows, lookup, keys, how, sized_by, HOT_ROWS)
 
 
 @contextmanager

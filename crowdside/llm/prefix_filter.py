@@ -8,8 +8,8 @@ bitmaps say little, have a few spare tokens in their prefixes and must share tha
 et al., "Can We Beat the Prefix Filtering?", 2012).
 
 A table of sets has the columns ``SET_COLUMNS``. ``prefix`` holds 32-bit token keys, rarest first,
-and each token flips one of the 128 bits in ``low_bits`` and ``high_bits``. ``sketch`` is four min-hash
-bytes. It rules out nothing, and only tells which candidates are promising enough to pause a search.
+and each token flips one of the 128 bits in ``low_bits`` and ``high_bits``. ``sketch`` is four
+min-hash bytes. It rules out nothing, and only tells which candidates may pause a search.
 """
 
 from __future__ import annotations
@@ -22,11 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crowdside.llm.corpus import map_batches
+from crowdside.llm.buckets import deal_records, reduce_buckets, take
 from crowdside.llm.jaccard import Threshold
 from crowdside.llm.totals import sum_over
 from crowdside.llm.words import mix, portions, ranges
-from crowdside.operators.skew import shuffle_tasks
 
 SET_COLUMNS = (
     "doc_id long, line_no int, size int, low_bits long, high_bits long, sketch int, prefix binary"
@@ -51,7 +50,7 @@ _LISTED, _SEEKING, _PARTIAL = 1, 2, 4
 
 _SLOTS = 1 << 20
 
-# Orders lines by their place in the corpus closely enough for a search to start near its partners.
+# Orders lines by their place in the corpus well enough for a search to start near its partners.
 _LINES_APART = 4099
 
 _MATCH_COLUMNS = "doc_id long, line_no int, other_id long, other_no int, needed int"
@@ -93,26 +92,15 @@ def candidate_pairs(
     """
     shard_rows = search.list_rows + 2 * int(listed.mean())
     shards = -(-np.stack([listed * (listed > 1) * (seeking > 0), seeking]) // shard_rows)
-    shared = sets.sparkSession.sparkContext.broadcast(shards.astype(np.min_scalar_type(shards.max())))
-    total = int(listed[seeking > 0].sum())
-    buckets = max(4 * shuffle_tasks(sets), total // search.list_rows)
-
-    def deal(batch: pa.RecordBatch) -> Iterator[list]:
-        postings = _postings(batch, shared.value, search.across_shards)
-        bucket = postings["key"] % buckets
-        order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-        numbers, starts = np.unique(bucket[order], return_index=True)
-        parts = np.split(_take(postings, order), starts)[1:]
-        yield [numbers.astype(np.int64), [part.tobytes() for part in parts]]
-
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packed = b"".join(part for batch in batches for part in batch["postings"].to_pylist())
-        yield from _Lists(np.frombuffer(packed, _POSTING), search).matches()
+    shards = shards.astype(np.min_scalar_type(shards.max()))
+    shared = sets.sparkSession.sparkContext.broadcast(shards)
 
+    def postings_of(batch: pa.RecordBatch) -> np.ndarray:
+        return _postings(batch, shared.value, search.across_shards)
+
+    dealt = deal_records(sets, postings_of, int(listed[seeking > 0].sum()) // search.list_rows)
     return (
-        map_batches(sets, deal, "bucket long, postings binary")
-        .groupBy("bucket")
-        .applyInArrow(match, _MATCH_COLUMNS)
+        reduce_buckets(dealt, _POSTING, lambda some: _Lists(some, search).matches(), _MATCH_COLUMNS)
         .groupBy("doc_id", "line_no", "other_id", "other_no")
         .agg((F.count("*") >= F.max("needed")).alias("shares_enough"))
         .where("shares_enough")
@@ -136,11 +124,6 @@ def _slots(keys: np.ndarray) -> np.ndarray:
     return (keys & (_SLOTS - 1)).astype(int)
 
 
-def _take(postings: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """``postings[chosen]``, copied as whole records, which is far faster than field by field."""
-    return postings.view(f"V{_POSTING.itemsize}")[chosen].view(_POSTING)
-
-
 def _postings(sets: pa.RecordBatch, shards: np.ndarray, across_shards: bool) -> np.ndarray:
     """The postings in lists where anything is sought. Each shard of a list has its own key."""
     keys, lengths = _prefix_keys(sets)
@@ -150,7 +133,8 @@ def _postings(sets: pa.RecordBatch, shards: np.ndarray, across_shards: bool) ->
     for name in ("doc_id", "line_no", "size", "low_bits", "high_bits", "sketch"):
         postings[name] = sets[name].to_numpy().view(_POSTING[name])[owner]
     postings["key"], postings["place"] = keys[used], ranges(0, lengths)[used]
-    postings["role"] = _LISTED + _SEEKING * sets["is_seeking"].to_numpy(zero_copy_only=False)[owner]
+    is_seeking = sets["is_seeking"].to_numpy(zero_copy_only=False)
+    postings["role"] = (_LISTED + _SEEKING * is_seeking)[owner]
 
     is_long = shards[0][_slots(postings["key"])] > 1
     if not is_long.any():
@@ -183,7 +167,7 @@ class _Lists:
         by_size = postings["key"].astype(np.int64) << 31 | postings["size"]
         order = np.argsort(postings["doc_id"] * _LINES_APART + postings["line_no"])
         order = order[np.argsort(by_size[order], kind="stable")]
-        postings = _take(postings, order)
+        postings = take(postings, order)
         self._search, self._by_size = search, by_size[order]
         self._doc_id, self._line_no = postings["doc_id"], postings["line_no"]
         self._sketch, self._role = postings["sketch"], postings["role"].copy()
@@ -231,7 +215,7 @@ class _Lists:
         overlap = size - np.maximum(self._place[seekers] - _spare_tokens(size, threshold), 0)
         in_order, list_start = self._by_size[listed], self._by_size[seekers] - size
         first = np.searchsorted(in_order, list_start + threshold.least_size(size))
-        end = np.searchsorted(in_order, list_start + threshold.greatest_size(size, overlap), "right")
+        end = np.searchsorted(in_order, list_start + threshold.greatest_size(size, overlap) + 1)
         return first, np.maximum(end - first, 0)
 
     def _passing(self, seekers: np.ndarray, others: np.ndarray) -> np.ndarray:
