@@ -9,20 +9,27 @@ long pages; runs of characters are plain greedy classes, which it scans several
 from __future__ import annotations
 
 import re
-from html.entities import name2codepoint
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crowdside.functions.binding import let, literal_map
+from crowdside.functions.binding import built_once, let, literal_map
 
 _QUOTED = r"""(?:"[^"]*"|'[^']*')"""
 _QUOTED_WITHOUT_BRACKETS = r"""(?:"[^"<>]*"|'[^'<>]*')"""
 _ATTRIBUTE = rf"[^\s/<>=]+(?:\s*=\s*(?:{_QUOTED}|[^\s<>]*))?[\s/]*"
 _TAG = r"<[a-zA-Z/!?][^>]*>?"
 
-_ENTITY = r"\A&(#[0-9]+|#[xX][0-9a-fA-F]+|[a-zA-Z][a-zA-Z0-9]*);?"
-_NAMED_ENTITIES = {**name2codepoint, "apos": ord("'")}
+_NUMERIC_ENTITY = r"\A&(#[0-9]+|#[xX][0-9a-fA-F]+);?"
+
+# A name ends with a semicolon, but a few old ones may do without, and then the longest counts.
+_BARE_NAMES = sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True)
+_NAMED_ENTITIES = (r"\A&([a-zA-Z0-9]++;)", rf"\A&({'|'.join(_BARE_NAMES)})")
+
+# HTML reads the numbers of the C1 control characters as bytes of Windows-1252.
+_C1_CONTROLS = "".join(map(chr, range(0x80, 0xA0)))
+_WINDOWS_1252 = "".join(c.encode("latin-1").decode("cp1252", "ignore") or c for c in _C1_CONTROLS)
 
 
 def tag_start(*names: str) -> str:
@@ -60,16 +67,33 @@ def until(*stops: str) -> str:
     return f"(?>[^<]*(?:(?!{'|'.join(stops)})<[^<]*)*+)"
 
 
-def content_of(name: str, parent_end: str, depth: int = 4) -> str:
+def content_of(name: str, parent_end: str) -> str:
     """Pattern for an element's content, up to its own end tag or the end of its parent.
 
-    End tags are paired with elements of the same name that are nested up to ``depth`` deep.
+    A pattern cannot count, so where the element has another of its name inside, this runs to the
+    end of the parent and leaves the cut to ``up_to_end_tag``.
     """
     flat = until(tag_start(f"/?{name}"), parent_end)
-    content = until(tag_start(f"/{name}"), parent_end)
-    for _ in range(depth):
-        content = f"{flat}(?:{opening_tag(name)}{content}(?:{opening_tag(f'/{name}')})?{flat})*+"
-    return content
+    return f"{flat}(?:(?={tag_start(name)}){until(parent_end)})?"
+
+
+def up_to_end_tag(element: Column, name: str) -> Column:
+    """Markup that starts with an opening tag, cut at the end tag that pairs with it."""
+
+    def cut(pieces: Column) -> Column:
+        def step(state: Column, piece: Column) -> Column:
+            depth = state["depth"] + F.when(piece.startswith("</"), -1).otherwise(1)
+            moved = F.struct(depth.alias("depth"), (state["read"] + 1).alias("read"))
+            return F.when((state["depth"] == 0) & (state["read"] > 0), state).otherwise(moved)
+
+        def inside(state: Column) -> Column:
+            return F.slice(pieces, 1, state["read"] - (state["depth"] == 0).cast("int"))
+
+        start = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("read"))
+        return F.array_join(F.aggregate(pieces, start, step, inside), "")
+
+    from_each_tag = F.split(element, f"(?={tag_start(f'/?{name}')})")
+    return F.when(element.contains("</"), let(from_each_tag, cut)).otherwise(element)
 
 
 def tidy(html: Column) -> Column:
@@ -84,7 +108,7 @@ def tidy(html: Column) -> Column:
 
     tag_rest = rf"(?:[^>=]+|=\s*(?:{_QUOTED}|[^\s>]*))*+>?"
     shown = rf"(?:[^<]+|(?!{hidden})<(?:[a-zA-Z]{tag_rest})?)*+"
-    comment = r"<!--(?:[^-]+|-(?!->))*+(?:-->)?"
+    comment = r"<!--(?:-?>|(?:[^-]+|-(?!-!?>))*+(?:--!?>)?)"
     script = f"{tag_start('script')}{tag_rest}{until(tag_start('/script'))}(?:{_TAG})?"
     visible = F.regexp_replace(html, rf"\G({shown})(?:{comment}|{script})", "$1")
 
@@ -99,31 +123,46 @@ def text_of(html: Column) -> Column:
 
 
 def resolve_entities(text: Column) -> Column:
-    """``text`` with numeric and HTML 4 named entities replaced; unknown names stay as written."""
+    """``text`` with numeric and named entities replaced; unknown names stay as written."""
 
     def resolve(whole: Column) -> Column:
         pieces = F.transform(F.regexp_extract_all(whole, F.lit("(&?[^&]*)")), _resolve_leading)
         return F.when(whole.contains("&"), F.array_join(pieces, "")).otherwise(whole)
 
     # Padding with no-break spaces is by far the commonest use and needs no pattern.
-    return let(F.replace(text, F.lit("&#160;"), F.lit("\xa0")), resolve)
+    for spelling in ("&#160;", "&nbsp;"):
+        text = F.replace(text, F.lit(spelling), F.lit("\xa0"))
+    return let(text, resolve)
 
 
 def _resolve_leading(piece: Column) -> Column:
-    character = let(let(F.regexp_extract(piece, _ENTITY, 1), _code_point), _character)
-    return F.coalesce(F.concat(character, F.regexp_replace(piece, _ENTITY, "")), piece)
+    def named(name: Column) -> Column:
+        return F.when(name != "", F.concat(_named(name), F.substr(piece, F.length(name) + 2)))
+
+    names = F.array(*(F.regexp_extract(piece, pattern, 1) for pattern in _NAMED_ENTITIES))
+    by_name = F.get(F.array_compact(F.transform(names, named)), 0)
+    character = let(let(F.regexp_extract(piece, _NUMERIC_ENTITY, 1), _code_point), _character)
+    by_number = F.concat(character, F.regexp_replace(piece, _NUMERIC_ENTITY, ""))
+    return F.coalesce(F.when(piece.startswith("&#"), by_number).otherwise(by_name), piece)
+
+
+def _named(name: Column) -> Column:
+    return F.try_element_at(_entity_table(), name)
+
+
+@built_once
+def _entity_table() -> Column:
+    return literal_map(html5, "string")
 
 
 def _code_point(entity: Column) -> Column:
-    named = literal_map(_NAMED_ENTITIES, "int")
     hexadecimal = F.conv(F.regexp_extract(entity, r"\A#[xX]0*+(.{1,6})\z", 1), 16, 10)
     numeric = F.coalesce(hexadecimal, F.substr(entity, F.lit(2))).try_cast("int")
-    return F.when(entity.startswith("#"), F.coalesce(numeric, F.lit(0))).when(
-        entity != "", F.try_element_at(named, entity)
-    )
+    return F.when(entity != "", F.coalesce(numeric, F.lit(0)))
 
 
 def _character(code_point: Column) -> Column:
     valid = code_point.between(1, 0x10FFFF) & ~code_point.between(0xD800, 0xDFFF)
     decoded = F.decode(F.unhex(F.lpad(F.hex(code_point), 8, "0")), "UTF-32")
-    return F.when(valid, decoded).when(~valid, "\N{REPLACEMENT CHARACTER}")
+    character = F.translate(decoded, _C1_CONTROLS, _WINDOWS_1252)
+    return F.when(valid, character).when(~valid, "\N{REPLACEMENT CHARACTER}")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -53,7 +54,7 @@ class PageLayout:
         """The product name in a row's first label cell, or null."""
         skipped = _next(self.label_cell) + until(self.label_div, _CELL_END)
         div = self.label_div + markup.content_of("div", _CELL_END)
-        return let(F.regexp_extract(row, rf"\A{skipped}({div})", 1), _element_text)
+        return let(F.regexp_extract(row, rf"\A{skipped}({div})", 1), _text_of("div"))
 
     def width(self, row: Column) -> Column:
         """The number of value cells in a row."""
@@ -61,12 +62,13 @@ class PageLayout:
 
     def cell_values(self, row: Column) -> Column:
         """The text of the first font in each value cell of a row; null for a cell without one."""
-        return F.transform(F.regexp_extract_all(row, F.lit(rf"\G{self._next_font}")), _element_text)
+        fonts = F.regexp_extract_all(row, F.lit(rf"\G{self._next_font}"))
+        return F.transform(fonts, _text_of("font"))
 
     def net_text(self, row: Column) -> Column:
         """The one entry of ``cell_values`` that holds the net, found without reading the others."""
         skipped = f"(?:{_next(self._value_start)}){{{self.net_index}}}+"
-        return let(F.regexp_extract(row, rf"\A{skipped}{self._next_font}", 1), _element_text)
+        return let(F.regexp_extract(row, rf"\A{skipped}{self._next_font}", 1), _text_of("font"))
 
     @property
     def _value_start(self) -> str:
@@ -89,6 +91,10 @@ def _next(tag: str) -> str:
     return f"{until(tag)}<[^>]*>"
 
 
-def _element_text(element: Column) -> Column:
-    """The trimmed text of a captured element; null if nothing was captured."""
-    return F.when(element != "", strip(markup.text_of(element)))
+def _text_of(name: str) -> Callable[[Column], Column]:
+    """Gives the trimmed text of a captured ``name`` element; null if nothing was captured."""
+
+    def text(element: Column) -> Column:
+        return F.when(element != "", strip(markup.text_of(markup.up_to_end_tag(element, name))))
+
+    return text
