@@ -13,6 +13,12 @@ MISSING_MARKS = ("", "NA", "N/A", "NaN", "null")
 _FULL_WIDTH_DIGITS = "０１２３４５６７８９"
 _DOUBLE_DIGITS = 17
 
+# Below this, Spark's own formatting has enough significant digits to get the hundredths right.
+_FORMATTED_EXACTLY = 1e13
+
+# The largest double has 309 digits, which fill this many groups of 18.
+_GROUP_DIGITS, _GROUPS = 18, 18
+
 
 def lenient_integer(text: Column) -> Column:
     """The integer left when all but digits and ``-`` is dropped, as nets are read.
@@ -64,11 +70,38 @@ def signed_text(value: Column) -> Column:
 
 
 def two_decimals(value: Column) -> Column:
-    """A finite double to two decimals, half to even on its binary value: 2.675 gives ``2.67``.
-
-    From 10**13 on a double holds no hundredths, and the places that it lacks are written as zeros.
-    """
-    return F.call_function("format_number", finite(value), F.lit("0.00"))
+    """A finite double to two decimals, half to even on its binary value: 2.675 gives ``2.67``."""
+
+    def written(number: Column) -> Column:
+        size, sign = F.abs(number), F.when(number < 0, "-").otherwise("")
+        hundredths = F.bround(size % 1 * 100).cast("decimal(3, 0)") / 100
+        exact = (F.floor(size) + hundredths).cast("decimal(21, 2)").cast("string")
+        formatted = F.call_function("format_number", number, F.lit("0.00"))
+        return (
+            F.when(size < _FORMATTED_EXACTLY, formatted)
+            .when(size < 2.0**62, F.concat(sign, exact))
+            .when(size.isNotNull(), F.concat(sign, _all_digits(size), F.lit(".00")))
+        )
+
+    return let(finite(value), written)
+
+
+def _all_digits(size: Column) -> Column:
+    """A double beyond 64 bits, written out by doubling its leading bits in groups of digits."""
+    base = 10**_GROUP_DIGITS
+
+    def doubled(groups: Column, _: Column) -> Column:
+        def with_carry(group: Column, place: Column) -> Column:
+            return group * 2 % base + F.when(F.get(groups, place + 1) >= base // 2, 1).otherwise(0)
+
+        return F.transform(groups, with_carry)
+
+    doublings = F.floor(F.log2(size)) - 57
+    leading_bits = (size / F.pow(F.lit(2.0), doublings)).cast("bigint")
+    start = F.array_append(F.array_repeat(F.lit(0).cast("bigint"), _GROUPS - 1), leading_bits)
+    groups = F.aggregate(F.sequence(F.lit(1), doublings), start, doubled)
+    padded = F.transform(groups, lambda group: F.lpad(group.cast("string"), _GROUP_DIGITS, "0"))
+    return F.ltrim(F.array_join(padded, ""), F.lit("0"))
 
 
 def shortest_decimal(value: Column) -> Column:

@@ -5,9 +5,10 @@ import math
 import random
 import re
 import struct
+import sys
 from datetime import timedelta
 from decimal import Decimal
-from html.entities import name2codepoint
+from html.entities import html5
 
 from pyspark.sql import functions as F
 
@@ -31,11 +32,9 @@ def doubles():
 
 
 def test_two_decimals_follow_the_binary_value(spark):
-    for value, text in zip(doubles(), evaluated(spark, "double", doubles(), numbers.two_decimals)):
-        if abs(value) < 1e13:
-            assert text == f"{value:.2f}"
-        else:
-            assert float(text) == float(f"{value:.2f}")
+    values = doubles() + [sys.float_info.max, 2.0**62, 2.0**63, 1e13, 1e13 + 0.125, 1e13 + 0.998]
+    expected = [f"{value:.2f}" for value in values]
+    assert evaluated(spark, "double", values, numbers.two_decimals) == expected
 
 
 def test_shortest_decimal_reads_back_and_has_no_exponent(spark):
@@ -61,8 +60,8 @@ def test_signed_text(spark):
 
 
 def test_entities_resolve_as_in_python(spark):
-    changed_in_html5 = ("lang", "rang")
-    texts = [f"a&{name};b" for name in name2codepoint if name not in changed_in_html5]
+    texts = [f"a&{name}{rest}" for name in html5 for rest in ("", "b;", "123")]
+    texts += [f"&#{number};" for number in range(0x80, 0xA1)]
     texts += [
         "&#65;&#x42;&#X43",
         "&amp;#160;",
