@@ -2,27 +2,34 @@
 
 Nested tables, hidden elements and spans need a stack of open elements, which no built-in
 function has. This is therefore the one step of the loads that runs in Python, on Arrow batches.
+Spans can make a grid vastly larger than its markup, so a load lays a table out only as far as the
+width that it looks for, and only the table that it chooses is ever copied out.
 """
 
 from __future__ import annotations
 
 import re
+import sys
 from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from crowdside.functions.markup import tidy
 from crowdside.functions.text import WHITE_SPACE
 
 GRIDS = "array<array<struct<section: string, cells: array<string>>>>"
 
-# From the HTML standard: its limit on colspan, the elements that have no content, and the
-# elements whose start ends an open paragraph.
-_MAX_COLSPAN = 1000
+Grid = list[tuple[str, list[str]]]
+
+# From the HTML standard: the elements that have no content, and those whose start ends an open
+# paragraph.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _BLOCKS = set("blockquote center div dl form h1 h2 h3 h4 h5 h6 hr ol p pre table ul".split())
 
@@ -33,7 +40,8 @@ _CELL, _CONTENT = 3, 4
 _TAG = re.compile(r"(<[a-zA-Z/!?][^>]*>?)")
 _TAG_PARTS = re.compile(r"<(/?)([^\s/>]*)([^>]*)")
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_SPAN = re.compile(r"\s*0*([1-9][0-9]{0,17})\s*")
+# Twenty digits already reach past the end of any table.
+_SPAN = re.compile(r"\s*0*([1-9][0-9]{0,19})[0-9]*\s*")
 _SPACES = re.compile(f"[{WHITE_SPACE}]+")
 
 # Eight digits are past the last code point already, and ``unescape`` fails on thousands of them.
@@ -50,7 +58,7 @@ class _Tag:
     rowspan: int
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class _Element:
     """An element with the pieces of text that it covers; ``parts`` are its rows or cells.
 
@@ -69,17 +77,29 @@ class _Element:
 
 def html_grids(html: Column) -> Column:
     """Per table of ``html``, in order of its opening tag, the rows as section and cell texts."""
+    return choose_from_grids(html, list, GRIDS)
+
+
+def choose_from_grids(
+    html: Column, choose: Callable[[Iterator[Grid]], object], result: str, width: int | None = None
+) -> Column:
+    """What ``choose`` makes of the tables of ``html``, as a value of the type ``result``.
+
+    With a ``width``, every table of another width is handed over without its rows.
+    """
+    result_type = DataType.fromDDL(result)
+    arrow_type = to_arrow_type(result_type)
 
-    @F.arrow_udf(GRIDS)
-    def grids(documents: pa.Array) -> pa.Array:
-        row = pa.struct([("section", pa.string()), ("cells", pa.list_(pa.string()))])
-        tables = [None if text is None else grids_of(text) for text in documents.to_pylist()]
-        return pa.array(tables, pa.list_(pa.list_(row)))
+    @F.arrow_udf(result_type)
+    def chosen(documents: pa.Array) -> pa.Array:
+        texts = documents.to_pylist()
+        choices = [None if text is None else choose(_grids(text, width)) for text in texts]
+        return pa.array(choices, arrow_type)
 
-    return grids(tidy(html))
+    return chosen(tidy(html))
 
 
-def grids_of(html: str) -> list[list[tuple[str, list[str]]]]:
+def _grids(html: str, width: int | None) -> Iterator[Grid]:
     """The visible tables of one tidied document."""
     tokens = _TAG.split(_NUMERIC_ENTITY.sub(r"&#\1", html))
     known = {source: _read_tag(source) for source in set(tokens[1::2])}
@@ -92,7 +112,7 @@ def grids_of(html: str) -> list[list[tuple[str, list[str]]]]:
             document.start(tag)
         if text and not document.stack[-1].hidden:
             document.texts.append(unescape(text))
-    return [_lay_out(table.parts, document.texts) for table in document.tables]
+    return (_lay_out(table.parts, document.texts, width) for table in document.tables)
 
 
 def _read_tag(source: str) -> _Tag:
@@ -108,7 +128,7 @@ def _read_tag(source: str) -> _Tag:
         depth=_DEPTH.get(name, _CONTENT),
         is_end=bool(slash),
         hides="display:none" in _SPACES.sub("", attributes.get("style", "")),
-        colspan=min(span("colspan"), _MAX_COLSPAN),
+        colspan=span("colspan"),
         rowspan=span("rowspan"),
     )
 
@@ -165,23 +185,31 @@ class _Document:
         self._places_of[element.tag.name].pop()
 
 
-def _lay_out(rows: list[_Element], texts: list[str]) -> list[tuple[str, list[str]]]:
-    places: list[dict[int, str]] = [{} for _ in rows]
+def _lay_out(rows: list[_Element], texts: list[str], width: int | None) -> Grid:
+    places: list[dict[int, _Element]] = [{} for _ in rows]
     for top, row in enumerate(rows):
         column = 0
         for cell in row.parts:
-            text = _SPACES.sub(" ", "".join(texts[cell.text_start : cell.text_end])).strip(" ")
             for _ in range(cell.tag.colspan):
                 while column in places[top]:
                     column += 1
+                if column >= (width or sys.maxsize):
+                    return []
                 for covered in places[top : top + cell.tag.rowspan]:
-                    covered[column] = text
+                    covered[column] = cell
 
     columns = range(max((max(row, default=-1) for row in places), default=-1) + 1)
+    if width not in (None, len(columns)):
+        return []
+    text_of = {
+        cell: _SPACES.sub(" ", "".join(texts[cell.text_start : cell.text_end])).strip(" ")
+        for row in rows
+        for cell in row.parts
+    }
     leading = not any(row.in_thead for row in rows)
     grid = []
     for row, filled in zip(rows, places):
         leading = leading and all(cell.tag.name == "th" for cell in row.parts)
         section = "header" if leading or row.in_thead else "body"
-        grid.append((section, [filled.get(column, "") for column in columns]))
+        grid.append((section, [text_of.get(filled.get(column), "") for column in columns]))
     return grid

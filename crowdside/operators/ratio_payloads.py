@@ -6,6 +6,9 @@ scan and checked without a shuffle. The ratios are taken as published and never
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ from crowdside.functions.clock import MARKET_ZONE, local_day, parse_date
 from crowdside.functions.numbers import is_missing, strict_count, strict_decimal
 from crowdside.functions.text import SPACE, strip
 from crowdside.operators.documents import DOWNLOAD, accepted, once
-from crowdside.operators.html_grids import html_grids
+from crowdside.operators.html_grids import Grid, choose_from_grids, html_grids
 from crowdside.schemas import FIGURES, PUBLISHED_RATIOS
 
 # How many characters decide the format, the shape of the date that starts the data, and the
@@ -82,36 +85,31 @@ def _comma_fields(line: Column) -> Column:
 
 def read_grids(routed: DataFrame) -> DataFrame:
     """Add ``grids``: every table of an ``html`` payload. Other bodies never leave the JVM."""
-    html = F.when(F.col("payload_format") == "html", F.col("body"))
-    return with_computed(routed, "grids", html_grids(html))
+    return with_computed(routed, "grids", html_grids(_html_body()))
 
 
-def read_dated_table(gridded: DataFrame) -> DataFrame:
-    """Replace ``grids`` by ``dated_table``: the first seven-wide table that starts with a date.
+def read_dated_table(routed: DataFrame) -> DataFrame:
+    """Add ``dated_table``: an ``html`` payload's first seven-wide table that starts with a date.
 
     Header rows do not count, and neither does a first body row headed 日期.
     """
-    return with_computed(gridded, "dated_table", _dated_table()).drop("grids")
-
-
-@built_once
-def _dated_table() -> Column:
-    def first_cell(rows: Column) -> Column:
-        return F.get(F.get(rows, 0), 0)
+    result = "struct<table_idx: int, rows: array<array<string>>>"
+    chosen = choose_from_grids(_html_body(), _first_dated, result, WIDTH)
+    return with_computed(routed, "dated_table", chosen)
 
-    def below_heading(rows: Column) -> Column:
-        is_headed = first_cell(rows) == DATE_HEADING
-        return F.when(is_headed, F.slice(rows, 2, F.size(rows))).otherwise(rows)
 
-    def candidate(grid: Column, table_idx: Column) -> Column:
-        body = F.filter(grid, lambda row: row["section"] == "body")["cells"]
-        return F.struct(table_idx.alias("table_idx"), let(body, below_heading).alias("rows"))
+def _html_body() -> Column:
+    return F.when(F.col("payload_format") == "html", F.col("body"))
 
-    def qualifies(table: Column) -> Column:
-        rows = table["rows"]
-        return (F.size(F.get(rows, 0)) == WIDTH) & first_cell(rows).rlike(rf"\A{FIRST_DATE}\z")
 
-    return F.get(F.filter(F.transform("grids", candidate), qualifies), 0)
+def _first_dated(grids: Iterator[Grid]) -> tuple[int, list[list[str]]] | None:
+    for table_idx, grid in enumerate(grids):
+        rows = [cells for section, cells in grid if section == "body"]
+        if rows and rows[0][0] == DATE_HEADING:
+            del rows[0]
+        if rows and re.fullmatch(FIRST_DATE, rows[0][0]):
+            return table_idx, rows
+    return None
 
 
 def read_ratio_rows(payloads: DataFrame) -> DataFrame:
@@ -119,7 +117,7 @@ def read_ratio_rows(payloads: DataFrame) -> DataFrame:
 
     Missing and malformed cells are both null; only a malformed one sets its row's ``error``.
     """
-    read = read_delimited(read_dated_table(read_grids(route_payloads(payloads))))
+    read = read_delimited(read_dated_table(route_payloads(payloads)))
     no_table = (F.col("payload_format") == "html") & F.col("dated_table").isNull()
     return (
         with_computed(read, "records", _records())
@@ -205,7 +203,7 @@ def extract_html_tables(payloads: DataFrame) -> DataFrame:
 
 def select_dated_table(payloads: DataFrame) -> DataFrame:
     """The rows of each HTML download's ratio table; one that has none gives one error row."""
-    read = read_dated_table(read_grids(_of_format(payloads, "html")))
+    read = read_dated_table(_of_format(payloads, "html"))
     error = F.when(F.col("dated_table").isNull(), "no_table").alias("error")
     return _text_rows(once(read.select("payload_id", "dated_table.*", error)), "table_idx")
 
