@@ -15,7 +15,7 @@ def connected_components(edges: DataFrame, hot_rows: int | None = None) -> DataF
     ``edges`` has the columns ``node`` and ``root``, of any ordered type, with ``node > root``.
     Large-star and small-star steps alternate until only stars are left (Kiveris et al.,
     "Connected Components in MapReduce and Beyond", 2014). The number of edges never grows, and
-    long chains shrink geometrically. A node with ``hot_rows`` edges or more may be split over tasks.
+    long chains shrink geometrically. A node with ``hot_rows`` edges or more may be salted.
     """
     edges = checkpoint(edges.distinct())
     while not _are_stars(edges):

@@ -8,6 +8,7 @@ page has shrunk to a few numbers.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,13 +19,15 @@ from crowdside.functions.nets import retail_net
 from crowdside.functions.numbers import lenient_integer
 from crowdside.operators.documents import DOWNLOAD, accepted, once
 from crowdside.operators.page_layout import STANDARD_LAYOUT, PageLayout
+from crowdside.operators.skew import broadcast_rows, join_salted
 from crowdside.schemas import INSTITUTIONS, NETS
+from crowdside.sources.scratch import checkpoint
 
 # How a page prints its date, and the institution that each row of a block should name.
 REPORT_DATE = r"日期([0-9]{4}/[0-9]{2}/[0-9]{2})"
 INSTITUTION_NAMES = {"prop": "自營商", "itf": "投信", "foreign": "外資"}
 
-# A dictionary up to this size becomes part of the plan; a larger one is joined.
+# A dictionary up to this size becomes part of the plan; a larger one is broadcast or joined.
 MAX_INLINE_PRODUCTS = 1_000
 
 
@@ -68,25 +71,43 @@ def _labels(layout: PageLayout) -> Column:
 
 def match_products(pages: DataFrame, products: DataFrame) -> DataFrame:
     """Replace ``labels`` by ``row_products``: the code of each label that is a tracked name."""
-    entries = products.select("product_name", "product").take(MAX_INLINE_PRODUCTS + 1)
+    dictionary = products.select("product_name", "product")
+    entries = dictionary.take(MAX_INLINE_PRODUCTS + 1)
     if len(entries) <= MAX_INLINE_PRODUCTS:
         codes = literal_map(dict(entries), "string")
+    elif dictionary.count() <= broadcast_rows(pages):
+        pages, codes = _look_up_codes(pages, dict(dictionary.collect())), F.col("codes")
     else:
-        pages, codes = _join_codes(pages, products), F.col("codes")
+        pages, codes = _join_codes(checkpoint(pages), dictionary), F.col("codes")
     row_products = F.transform("labels", lambda label: F.try_element_at(codes, label))
     return with_computed(pages, "row_products", row_products).drop("labels", "codes")
 
 
-def _join_codes(pages: DataFrame, products: DataFrame) -> DataFrame:
-    """Add ``codes``, the part of the dictionary that each page needs."""
+def _look_up_codes(pages: DataFrame, dictionary: dict[str, str]) -> DataFrame:
+    """Add ``codes``, the part of the dictionary that each page needs, without a shuffle.
+
+    Spark searches a map from the front, so a large dictionary is kept as a hash table in Python.
+    """
+    shared = pages.sparkSession.sparkContext.broadcast(dictionary)
+
+    @F.arrow_udf("map<string, string>")
+    def codes(labels: pa.Array) -> pa.Array:
+        known = shared.value
+        needed = [[(n, known[n]) for n in set(names) if n in known] for names in labels.to_pylist()]
+        return pa.array(needed, pa.map_(pa.string(), pa.string()))
+
+    return with_computed(pages, "codes", codes("labels"))
+
+
+def _join_codes(pages: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The same from a dictionary too large to broadcast. Every page names the common products."""
+    names = pages.select("payload_id", F.explode(F.array_compact("labels")).alias("product_name"))
     codes = (
-        pages.select("payload_id", F.explode(F.array_compact("labels")).alias("product_name"))
-        .distinct()
-        .join(products, "product_name")
+        join_salted(names.distinct(), dictionary, ["product_name"], sized_by=names)
         .groupBy("payload_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("product_name", "product"))).alias("codes"))
     )
-    return pages.join(codes, "payload_id", "left")
+    return join_salted(pages, codes, ["payload_id"], "left")
 
 
 def expand_product_blocks(pages: DataFrame) -> DataFrame:

@@ -79,11 +79,16 @@ def join_sized(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_rows: int, how: str = "inner"
 ) -> DataFrame:
     """Broadcast a ``lookup`` that was counted to have few enough rows, or else ``join_salted``."""
-    if lookup_rows <= _setting(rows, BROADCAST_ROWS):
+    if lookup_rows <= broadcast_rows(rows):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return join_salted(rows, lookup, keys, how)
 
 
+def broadcast_rows(rows: DataFrame) -> int:
+    """The number of narrow rows up to which the session lets a table be broadcast."""
+    return _setting(rows, BROADCAST_ROWS)
+
+
 def shuffle_tasks(rows: DataFrame) -> int:
     """The number of tasks over which the session shuffles."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import math
+import re
 from datetime import datetime, timezone
 from functools import cache
 
@@ -37,6 +38,17 @@ def run_sql(folder, sql):
         return connection.sql(sql).to_arrow_table()
 
 
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def inputs_of(rows, node):
+    """For each ``node`` of the plan, such as ``Exchange``, the columns that enter it."""
+    execution = rows._jdf.queryExecution()
+    described = rows.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")
+    return re.findall(rf"\) {node}\b.*\nInput (.*)", described)
+
+
 def rows_of(result):
     """Rows as dictionaries, with timestamps that know their zone."""
     return result.toArrow().to_pylist() if isinstance(result, DataFrame) else list(result)

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from crowdside.operators import position_pages
+from crowdside.operators import position_pages, skew
 from crowdside.operators.page_layout import PageLayout
 from tests.documents import (
     MICRO_NAME,
@@ -17,7 +17,7 @@ from tests.documents import (
     page,
     value_cell,
 )
-from tests.support import assert_same_rows, frame, rows_of, utc, values_of
+from tests.support import assert_same_rows, frame, plan_of, rows_of, utc, values_of
 
 FRIDAY = utc("2025-04-18T07:05")
 USUAL = [("mtx", -1200, 0, -3450, 4650)]
@@ -44,6 +44,13 @@ VERDICTS = {
     "brackets are dropped": (with_first_net("(42)"), only(42)),
     "typographic minus is dropped": (with_first_net("\u221242"), only(42)),
     "entities add no digits": (with_first_net("&#160;&#x2D;5&nbsp;"), only(-5)),
+    "digits in an entity's name": (with_first_net("&emsp13;500"), only(500)),
+    "entity without its semicolon": (with_first_net("&frac12500"), only(500)),
+    "name after an entity": (page(block("&Tab;" + MINI_NAME)), USUAL),
+    "fifty nested fonts": (
+        with_first_net("<font>" * 50 + "1" + "</font>" * 50 + "234"), only(1234)
+    ),
+    "empty comments": (page("<!--><!---><!-- --!>", block()), USUAL),
     "leading zeros": (with_first_net("0" * 30 + "7"), only(7)),
     "largest net": (with_first_net(BIGGEST), only(BIGGEST)),
     "sum overflows on the way only": (
@@ -111,6 +118,15 @@ ROWS = {
         "ab c",
         [],
     ),
+    "deep nesting": (
+        "<tr class=12bk>"
+        + label_cell("<DIV>a" * 50 + "b</div >" * 50 + "c</div>d")
+        + value_cell("<font>1" * 500 + "</font>2" * 500 + "</font><font>3")
+        + value_cell("<font>4<font>5"),
+        "a" * 50 + "b" * 50 + "c",
+        ["1" * 500 + "2" * 500, "45"],
+    ),
+    "names from HTML5": ("<tr class=12bk>" + value_cell("1&comma;200&nbsp3"), None, ["1,200\xa03"]),
     "div in a later cell": (
         "<tr class=12bk><td class=left_tit rowspan=3>1<td><div align=center>a</div>",
         None,
@@ -194,14 +210,18 @@ def test_net_cell_is_a_parameter(spark, products):
     assert values_of(parsed, "retail_net") == [4650]
 
 
-def test_dictionary_too_large_to_inline_gives_the_same_rows(spark, products):
+@pytest.mark.parametrize("broadcast_rows", [2000, 1000], ids=["broadcast", "joined"])
+def test_dictionary_too_large_to_inline_gives_the_same_rows(
+    spark, products, configure, broadcast_rows
+):
+    configure(skew.BROADCAST_ROWS, broadcast_rows)
     padding = spark.range(position_pages.MAX_INLINE_PRODUCTS).select(
         F.concat(F.lit("name "), "id").alias("product_name"), F.col("id").cast("string")
     )
     pages = pages_of(spark, [body for body, _ in VERDICTS.values()])
     pages = pages.union(pages)
     expected = rows_of(position_pages.parse_position_pages(pages, products))
-    assert_same_rows(
-        position_pages.parse_position_pages(pages, padding.union(products).toDF(*products.columns)),
-        expected,
-    )
+    dictionary = padding.union(products).toDF(*products.columns)
+    assert_same_rows(position_pages.parse_position_pages(pages, dictionary), expected)
+    plan = plan_of(position_pages.assess_pages(pages, dictionary))
+    assert ("Exchange" in plan) == (broadcast_rows == 1000)
