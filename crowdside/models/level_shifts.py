@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from fractions import Fraction
 from itertools import accumulate
-from operator import truediv
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,22 +47,31 @@ def retail_level_shifts(
 
 
 def _segments(values: list[int], min_rows: int, min_gain: Fraction) -> list[tuple[int, int, float]]:
-    """Works on whole numbers, so that ties and the threshold are decided exactly."""
+    """All cuts are screened in floating point, and whole numbers decide among the leading ones."""
     sums = [0, *accumulate(values)]
+    rounded_sums = np.array(sums, float)
     whole_error = sum(value * value for value in values) - Fraction(sums[-1] ** 2, len(values))
 
     def split(start: int, stop: int) -> list[tuple[int, int, float]]:
         size, total = stop - start, sums[stop] - sums[start]
 
-        def gain(cut: int) -> tuple[int, int]:
-            """The error that a cut removes, as numerator and denominator."""
+        def gain(cut: int) -> Fraction:
+            """The error that a cut removes."""
             excess = size * (sums[cut] - sums[start]) - (cut - start) * total
-            return excess * excess, (cut - start) * (stop - cut) * size
+            return Fraction(excess * excess, (cut - start) * (stop - cut) * size)
 
-        cuts = range(start + min_rows, stop - min_rows + 1)
-        best = max(cuts, key=lambda cut: truediv(*gain(cut)), default=None)
-        if best is not None and Fraction(*gain(best)) > min_gain * whole_error:
+        best = max(_leading_cuts(rounded_sums, start, stop, min_rows), key=gain, default=None)
+        if best is not None and gain(best) > min_gain * whole_error:
             return split(start, best) + split(best, stop)
         return [(start, stop, total / size)]
 
     return split(0, len(values))
+
+
+def _leading_cuts(sums: np.ndarray, start: int, stop: int, min_rows: int) -> list[int]:
+    """The cuts whose gain may be the greatest, allowing for the rounding of the prefix ``sums``."""
+    cuts, size = np.arange(start + min_rows, stop - min_rows + 1), stop - start
+    excess = np.abs(size * (sums[cuts] - sums[start]) - (cuts - start) * (sums[stop] - sums[start]))
+    slack = 16 * np.finfo(float).eps * size * np.abs(sums[start : stop + 1]).max()
+    scale = np.sqrt((cuts - start) * (stop - cuts))
+    return cuts[(excess + slack) / scale > np.max((excess - slack) / scale, initial=0)].tolist()

@@ -38,15 +38,23 @@ def standardised_days(positions: DataFrame, ratios: DataFrame) -> DataFrame:
     )
 
 
-def positioning_regimes(positions: DataFrame, ratios: DataFrame, regimes: int = 4) -> DataFrame:
-    """Every market day with its ``regime``, numbered from institutions most short to most long."""
+def positioning_regimes(
+    positions: DataFrame, ratios: DataFrame, regimes: int = 4, max_passes: int = 1000
+) -> DataFrame:
+    """Every market day with its ``regime``, numbered from institutions most short to most long.
+
+    The centres are refined until they stop moving. If they have not done so in fewer than
+    ``max_passes`` over the days, this fails instead of returning regimes that are still shifting.
+    """
     assembler = VectorAssembler(inputCols=list(SCORES), outputCol="features")
     days = checkpoint(standardised_days(positions, ratios))
     if days.isEmpty():
         return days.withColumn("regime", F.lit(0))
     points = assembler.transform(days)
     # The block solver fails when there are fewer distinct points than regimes.
-    model = KMeans(k=regimes, seed=0, maxIter=30, tol=0.02, solver="row").fit(points)
+    model = KMeans(k=regimes, seed=0, maxIter=max_passes, tol=0.02, solver="row").fit(points)
+    if model.summary.numIter >= max_passes:
+        raise RuntimeError(f"the regimes have not converged after {max_passes} passes")
     stance = [centre[: len(NETS)].sum() for centre in model.clusterCenters()]
     numbering = F.lit(np.argsort(np.argsort(stance)).tolist())
     assigned = model.transform(points)

@@ -1,20 +1,26 @@
 """For each market, the others whose retail position has moved most alike.
 
-Markets are filed into cells around centroids, and each searches only its nearest cells (an
-inverted-file index). How many cells that takes depends on the data, so it is measured: the true
-neighbours of a few trial markets are found in one pass, and the search is made wide enough to
-reach the wanted share of them. Cells are cut into blocks, so no task holds more than two blocks
-however many markets crowd into one cell.
+Markets are put in an order that tends to bring similar ones together, the order is cut into cells,
+and each cell is compared exactly as one matrix product. The first orders come from the signs of
+random projections (Charikar, "Similarity Estimation Techniques from Rounding Algorithms", 2002).
+Later passes add orders that gather the markets which share a neighbour, since a neighbour's
+neighbour is often one's own (Dong et al., "Efficient k-Nearest Neighbor Graph Construction", 2011).
+Nothing is fitted, and a cell has the same size however many markets are alike.
+
+How many passes it takes depends on the data, so it is measured: the true neighbours of a few trial
+markets are found once, and the search widens until it has found enough of them.
 """
 
 from __future__ import annotations
 
+import itertools
+import logging
 import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdside.models.vectors import sparse_vector, to_matrix
@@ -22,179 +28,156 @@ from crowdside.operators.series import one_day_changes
 from crowdside.schemas import MINI
 from crowdside.sources.scratch import checkpoint
 
-# The most values in a block, in the sample that trains the centroids, and so in the centroids.
-MAX_MATRIX_VALUES = 16_000_000
+_log = logging.getLogger(__name__)
 
-_SAMPLES_PER_CELL = 32
-_TRAINING_PASSES = 8
 _TRIAL_MARKETS = 256
-_SEEKERS_AT_ONCE = 256
-_TILE = ("cell", "seeker_block", "member_block")
+_LARGEST_CELL = 2048
+_ROWS_PER_TASK = 16 * _LARGEST_CELL
+_FIRST_ORDERS = 4
+_SIGN_BITS = 32
 _PAIRS = "market_id bigint, neighbour_id bigint, similarity double"
 
 
 def approx_similar_markets(
-    positions: DataFrame, count: int = 5, recall: float = 0.92, cell_size: int = 4096
+    positions: DataFrame, count: int = 5, recall: float = 0.9, cell_size: int = 32
 ) -> DataFrame:
     """Each market's ``count`` nearest others by the cosine of their daily changes in the mini.
 
-    Similarities are exact; about ``recall`` of the neighbours are among the true nearest.
-    Markets whose position never changes have no direction and are left out.
+    Similarities are exact; about ``recall`` of the neighbours are among the true nearest. Cells
+    start at ``cell_size`` markets, and every further pass compares twice as many pairs. Markets
+    whose position never changes have no direction and are left out.
     """
+    if not 0 <= recall <= 1:
+        raise ValueError(f"recall must be between 0 and 1, not {recall}")
     changes = one_day_changes(positions.where(F.col("product") == MINI))
     vector = sparse_vector(F.col("day_no"), F.col("retail_change")).alias("vector")
     markets = checkpoint(changes.groupBy("market_id").agg(vector))
     n_markets, last_day = markets.agg(F.count("*"), F.max(F.array_max("vector.days"))).first()
-    width = (last_day or 0) + 1
-    block_size = max(1, min(2 * cell_size, math.ceil(n_markets / 4), MAX_MATRIX_VALUES // width))
-
-    if n_markets > cell_size:
-        n_cells, n_trials = math.ceil(n_markets / cell_size), min(_TRIAL_MARKETS, block_size)
-        indexed = _index(markets, width, n_cells, n_trials, count, recall)
-        seekers, members = _with_block_counts(*indexed, block_size)
-    else:
-        blocks = F.lit(math.ceil(n_markets / block_size))
-        only_cell = {"cell": F.lit(0), "seeker_blocks": blocks, "member_blocks": blocks}
-        seekers = members = markets.withColumns(only_cell)
-
-    def search(seeking: pa.Table, searched: pa.Table) -> pa.Table:
-        return _nearest(seeking, searched, width, count)
-
-    seekers, members = _tiled(seekers, "seeker", "member"), _tiled(members, "member", "seeker")
-    found = seekers.groupBy(*_TILE).cogroup(members.groupBy(*_TILE)).applyInArrow(search, _PAIRS)
-    return _best(found, count).select("market_id", "neighbour_rank", "neighbour_id", "similarity")
-
-
-def _index(
-    markets: DataFrame, width: int, n_cells: int, n_trials: int, count: int, recall: float
-) -> tuple[DataFrame, DataFrame]:
-    """Markets once per ``cell`` that they search, and once in the cell that they belong to."""
-    n_training = min(n_cells * _SAMPLES_PER_CELL, max(1, MAX_MATRIX_VALUES // width))
-    sample = markets.orderBy(F.xxhash64("market_id")).limit(n_trials + n_training).toArrow()
-    trials, training = sample.take(np.arange(n_trials)), sample.slice(n_trials)
-    trained = _train_centroids(_directions(training["vector"], width), n_cells)
-    centroids = markets.sparkSession.sparkContext.broadcast(trained)
-
-    def closeness(vectors: pa.Array) -> Iterator[np.ndarray]:
-        step = max(1, MAX_MATRIX_VALUES // max(centroids.value.shape))
-        for start in range(0, len(vectors), step):
-            yield from _directions(vectors.slice(start, step), width) @ centroids.value.T
-
-    @F.arrow_udf("int")
-    def home_cell(vectors: pa.Array) -> pa.Array:
-        return pa.array([scores.argmax() for scores in closeness(vectors)], pa.int32())
-
-    # Ties go to the lower id, so of identical markets only the first few can be a neighbour.
-    twin_no = F.row_number().over(Window.partitionBy("vector").orderBy("market_id"))
-    members = markets.withColumn("twin_no", twin_no).where(F.col("twin_no") <= count + 1)
-    members = checkpoint(members.select("market_id", "vector", home_cell("vector").alias("cell")))
-
-    sizes = np.zeros(len(trained), dtype=np.int64)
-    for cell, size in members.groupBy("cell").count().collect():
-        sizes[cell] = size
-    reach = _cells_to_search(trials, members, trained, count, recall)
-
-    def nearest_cells(scores: np.ndarray) -> np.ndarray:
-        order = np.argsort(-scores, kind="stable")
-        for_enough_members = np.searchsorted(sizes[order].cumsum(), count, side="right") + 1
-        return order[: max(reach, for_enough_members)].copy()
-
-    @F.arrow_udf("array<int>")
-    def searched_cells(vectors: pa.Array) -> pa.Array:
-        return pa.array(map(nearest_cells, closeness(vectors)), pa.list_(pa.int32()))
-
-    seekers = checkpoint(markets.withColumn("cells", searched_cells("vector")))
-    return seekers.select("market_id", "vector", F.explode("cells").alias("cell")), members
-
-
-def _train_centroids(points: np.ndarray, n_cells: int) -> np.ndarray:
-    """Spherical k-means on the sample. A centroid that attracts no point stays where it is."""
-    distinct = np.random.default_rng(0).permutation(np.unique(points, axis=0))
-    centroids = distinct[: min(n_cells, math.ceil(len(points) / 4))]
-    for _ in range(_TRAINING_PASSES):
-        sums = centroids * 1e-3
-        for chunk in np.array_split(distinct, math.ceil(len(distinct) / 1024)):
-            np.add.at(sums, (chunk @ centroids.T).argmax(axis=1), chunk)
-        centroids = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-    return centroids
-
-
-def _cells_to_search(
-    trials: pa.Table, members: DataFrame, centroids: np.ndarray, count: int, recall: float
-) -> int:
-    """How many of their nearest cells hold the share ``recall`` of the trials' true neighbours."""
-    width = centroids.shape[1]
+    width, orders, cell_size = (last_day or 0) + 1, _FIRST_ORDERS, max(cell_size, count + 1)
+    bars, best = _trial_bars(markets, width, count), None
+
+    for number in itertools.count():
+        keys = F.posexplode(_signs(width, orders, number)).alias("order", "key")
+        placed = markets.select("*", keys)
+        if best is not None:
+            placed = placed.union(_by_shared_neighbour(markets, best, orders, number))
+        n_rows = n_markets * orders * (1 if best is None else 2)
+        found = _within_cells(placed, n_rows, cell_size, width, count)
+        if best is not None:
+            found = found.union(best.drop("neighbour_rank"))
+        best = checkpoint(_best(found, count))
+
+        n_found, reached = _size_and_recall(best, bars)
+        _log.info("compared some %d pairs; recall %.3f", n_rows * cell_size, reached)
+        if reached >= recall and n_found == n_markets * min(count, n_markets - 1):
+            return best.select("market_id", "neighbour_rank", "neighbour_id", "similarity")
+        if cell_size < _LARGEST_CELL:
+            cell_size *= 2
+        else:
+            orders *= 2
+
+
+def _trial_bars(markets: DataFrame, width: int, count: int) -> DataFrame:
+    """For a few markets, the similarity of the last of their true neighbours as ``bar``."""
+    trials = markets.orderBy(F.xxhash64("market_id")).limit(_TRIAL_MARKETS).toArrow()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in pa.table(batch).to_batches(max(1, MAX_MATRIX_VALUES // width)):
-                yield from _nearest(trials, pa.table(block), width, count, "cell").to_batches()
-
-    true_neighbours = _best(members.mapInArrow(compare, f"{_PAIRS}, cell int"), count).collect()
-    closeness = _directions(trials["vector"], width) @ centroids.T
-    scores_of = dict(zip(trials["market_id"].to_pylist(), closeness))
-    ranks = [
-        np.count_nonzero(scores_of[pair.market_id] >= scores_of[pair.market_id][pair.cell])
-        for pair in true_neighbours
-    ]
-    return int(np.quantile(ranks, recall, method="higher"))
-
-
-def _with_block_counts(
-    seekers: DataFrame, members: DataFrame, block_size: int
-) -> tuple[DataFrame, DataFrame]:
-    """Both sides with the number of blocks that each side of their cell needs."""
-
-    def blocks(rows: DataFrame, side: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / block_size).alias(f"{side}_blocks"))
-
-    # One row per centroid, and the centroids are bounded by MAX_MATRIX_VALUES.
-    counts = checkpoint(blocks(seekers, "seeker").join(blocks(members, "member"), "cell"))
-    return seekers.join(F.broadcast(counts), "cell"), members.join(F.broadcast(counts), "cell")
-
-
-def _tiled(rows: DataFrame, side: str, other: str) -> DataFrame:
-    """Each market in one block of its own side, once for every block of the other side."""
-    return rows.select(
-        *(F.col(name).alias(name) for name in ("cell", "market_id", "vector")),
-        F.pmod(F.hash("market_id"), f"{side}_blocks").alias(f"{side}_block"),
-        F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block"),
+        for cell in _cells(batches, _LARGEST_CELL):
+            yield _nearest(trials, cell, width, count)
+
+    nearest = _best(markets.mapInArrow(compare, _PAIRS), count)
+    return checkpoint(nearest.groupBy("market_id").agg(F.min("similarity").alias("bar")))
+
+
+def _size_and_recall(best: DataFrame, bars: DataFrame) -> tuple[int, float]:
+    is_true = (F.col("similarity") >= F.col("bar") - 1e-9).cast("int")
+    measured = best.join(F.broadcast(bars), "market_id", "left")
+    return measured.agg(F.count("*"), F.coalesce(F.avg(is_true), F.lit(1.0))).first()
+
+
+def _signs(width: int, orders: int, seed: int) -> Column:
+    """For each order, on which sides of some random planes the ``vector`` lies, as one integer."""
+
+    @F.arrow_udf("array<bigint>")
+    def signs(vectors: pa.Array) -> pa.Array:
+        matrix, random = to_matrix(vectors, width), np.random.default_rng(seed)
+        sides = (matrix @ random.standard_normal((width, _SIGN_BITS)) > 0 for _ in range(orders))
+        keys = np.column_stack([side @ (1 << np.arange(_SIGN_BITS)) for side in sides])
+        return pa.array(list(keys), pa.list_(pa.int64()))
+
+    return signs("vector")
+
+
+def _by_shared_neighbour(markets: DataFrame, best: DataFrame, orders: int, seed: int) -> DataFrame:
+    """Markets keyed by the least hash among themselves and their neighbours so far."""
+
+    def least_hash(order: Column) -> Column:
+        circle = F.array_append("neighbours", F.col("market_id"))
+        return F.array_min(F.transform(circle, lambda each: F.xxhash64(each, order, F.lit(seed))))
+
+    keys = F.transform(
+        F.sequence(F.lit(-orders), F.lit(-1)), lambda order: F.struct(order, least_hash(order))
     )
+    neighbours = best.groupBy("market_id").agg(F.collect_list("neighbour_id").alias("neighbours"))
+    return markets.join(neighbours, "market_id").select("market_id", "vector", F.inline(keys))
+
+
+def _within_cells(placed: DataFrame, n_rows: int, size: int, width: int, count: int) -> DataFrame:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell in _cells(batches, size):
+            yield _nearest(cell, cell, width, count)
+
+    order = ("order", "key", F.xxhash64("order", "key", "market_id"))
+    ranged = placed.repartitionByRange(max(1, math.ceil(n_rows / _ROWS_PER_TASK)), *order)
+    return ranged.sortWithinPartitions(*order).mapInArrow(search, _PAIRS)
+
+
+def _cells(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The different markets of each run of ``size`` rows, by id. The last run takes the rest."""
+
+    def markets_of(rows: pa.Table) -> pa.Table:
+        return rows.take(np.unique(np.asarray(rows["market_id"]), return_index=True)[1])
+
+    waiting = None
+    for batch in batches:
+        waiting = pa.Table.from_batches([*(waiting.to_batches() if waiting else ()), batch])
+        while len(waiting) >= 2 * size:
+            yield markets_of(waiting[:size])
+            waiting = waiting[size:]
+    if waiting:
+        yield markets_of(waiting)
 
 
-def _directions(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+def _directions(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     matrix = to_matrix(vectors, width)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _nearest(seekers: pa.Table, members: pa.Table, width: int, count: int, *kept: str) -> pa.Table:
+def _nearest(seekers: pa.Table, members: pa.Table, width: int, count: int) -> pa.RecordBatch:
     """For each seeker, its ``count`` most similar members other than itself."""
-    members = members.sort_by("market_id")
     seeker_ids, member_ids = np.asarray(seekers["market_id"]), np.asarray(members["market_id"])
     seeking, searched = (_directions(side["vector"], width) for side in (seekers, members))
+    # Dropping the last digits makes equal cosines equal numbers, whichever cell has them.
+    similarity = np.round(seeking @ searched.T, 12)
+    similarity[np.equal.outer(seeker_ids, member_ids)] = -np.inf
     chosen = np.empty((min(count, len(members)), len(seekers)), dtype=np.int64)
     scores = np.empty(chosen.shape)
-    for start in range(0, len(seekers), _SEEKERS_AT_ONCE):
-        part = slice(start, start + _SEEKERS_AT_ONCE)
-        # Dropping the last digits makes equal cosines equal numbers, whichever tile has them.
-        similarity = np.round(seeking[part] @ searched.T, 12)
-        similarity[np.equal.outer(seeker_ids[part], member_ids)] = -np.inf
-        for place in range(len(chosen)):
-            best = np.arange(len(similarity)), similarity.argmax(axis=1)
-            chosen[place, part], scores[place, part] = best[1], similarity[best]
-            similarity[best] = -np.inf
+    for place in range(len(chosen)):
+        best = np.arange(len(seekers)), similarity.argmax(axis=1)
+        chosen[place], scores[place] = best[1], similarity[best]
+        similarity[best] = -np.inf
     is_real = np.isfinite(scores)
-    return pa.table(
+    return pa.record_batch(
         {
-            "market_id": seekers["market_id"].take(is_real.nonzero()[1]),
-            "neighbour_id": members["market_id"].take(chosen[is_real]),
+            "market_id": seeker_ids[is_real.nonzero()[1]],
+            "neighbour_id": member_ids[chosen[is_real]],
             "similarity": scores[is_real],
-            **{name: members[name].take(chosen[is_real]) for name in kept},
         }
     )
 
 
 def _best(pairs: DataFrame, count: int) -> DataFrame:
+    distinct = pairs.dropDuplicates(["market_id", "neighbour_id"])
     most_similar = Window.partitionBy("market_id").orderBy(F.desc("similarity"), "neighbour_id")
-    ranked = pairs.withColumn("neighbour_rank", F.row_number().over(most_similar))
+    ranked = distinct.withColumn("neighbour_rank", F.row_number().over(most_similar))
     return ranked.where(F.col("neighbour_rank") <= count)

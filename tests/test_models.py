@@ -9,7 +9,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from crowdside.models import comovement, forecast, restatements, similar_markets, suspects
+from crowdside.models import (
+    comovement,
+    forecast,
+    level_shifts,
+    regimes,
+    restatements,
+    similar_markets,
+    suspects,
+)
 from crowdside.operators.components import connected_components
 from crowdside.queries import chat, models, series
 from crowdside.queries.common import RETAIL_SERIES_SQL, TEXT_MESSAGES_SQL
@@ -191,6 +199,19 @@ def test_regimes_are_compact(spark, supplied):
     assert (distances.argmin(axis=1) == result.regime).mean() > 0.98
 
 
+def test_regimes_that_have_not_converged_are_refused(spark, supplied):
+    tables = [read_table(spark, supplied, name) for name in ("positions", "ratios")]
+    with pytest.raises(RuntimeError, match="not converged"):
+        regimes.positioning_regimes(*tables, max_passes=2)
+
+
+def test_level_shifts_are_exact_where_doubles_are_not_and_ties_take_the_first_cut(spark):
+    nets = {(1, "huge"): [2**60] * 27 + [2**60 + 1] * 33, (1, "tied"): [0] * 20 + [5] + [10] * 20}
+    found = level_shifts.retail_level_shifts(positions_of(spark, nets))
+    lengths = [(name, n) for name, _, n in values_of(found, "product", "start_date", "n_days")]
+    assert lengths == [("huge", 27), ("huge", 33), ("tied", 20), ("tied", 21)]
+
+
 def recall_of(neighbours, changes):
     """Checks the form of a result, and returns the share of it that is truly among the nearest."""
     changes = changes[changes.abs().sum(axis=1) > 0]
