@@ -1,7 +1,8 @@
 """The newest rows of the stored tables.
 
 Spark keeps only the leading rows of each market before it shuffles, so a lookup moves a handful
-of rows per task however much of a table one market holds.
+of rows per task however much of a table one market holds. Given a ``market_id``, a lookup answers
+for that market alone, and the filter reaches the scan.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 
 from crowdside.functions.nets import retail_net
 from crowdside.functions.numbers import finite
-from crowdside.operators.merge import newest, without_nan
+from crowdside.operators.merge import without_nan
+from crowdside.operators.skew import join_sized
 from crowdside.operators.timeline import Timeline, over_timelines
 from crowdside.schemas import FIGURES, MARKET_DAY, NETS, POSITION_KEY, SERIES, TableSpec
 
@@ -24,17 +26,28 @@ _JSON_OPTIONS = {
 }
 
 
-def latest_ratios(ratios: DataFrame, count: int | None = 5) -> DataFrame:
+def of_market(rows: DataFrame, market_id: int | None) -> DataFrame:
+    """The rows of one market, or without a ``market_id`` all of them."""
+    return rows if market_id is None else rows.where(F.col("market_id") == market_id)
+
+
+def latest_ratios(
+    ratios: DataFrame, count: int | None = 5, market_id: int | None = None
+) -> DataFrame:
     """Each market's ``count`` newest put/call rows, ranked from 1; ``None`` ranks them all."""
-    ranked = _leading(ratios.select(*MARKET_DAY, *FIGURES), count)
+    ranked = _leading(of_market(ratios, market_id).select(*MARKET_DAY, *FIGURES), count)
     return without_nan(ranked).select("row_rank", *MARKET_DAY, *FIGURES)
 
 
 def latest_positions(
-    positions: DataFrame, product: str | None = None, count: int | None = 1
+    positions: DataFrame,
+    product: str | None = None,
+    count: int | None = 1,
+    market_id: int | None = None,
 ) -> DataFrame:
     """Each market's ``count`` newest rows of ``product``, or of all its products taken together."""
-    rows = positions.where(F.col("product") == product) if product else positions
+    rows = of_market(positions, market_id)
+    rows = rows.where(F.col("product") == product) if product else rows
     return _leading(rows.select(*POSITION_KEY, *NETS), count, "product").select(
         F.lit(product or "").alias("product_filter"),
         "row_rank",
@@ -44,18 +57,31 @@ def latest_positions(
     )
 
 
-def latest_per_product(positions: DataFrame, products: DataFrame) -> DataFrame:
+def latest_per_product(
+    positions: DataFrame, products: DataFrame, market_id: int | None = None
+) -> DataFrame:
     """The newest row of every tracked product in every market."""
-    latest = newest(positions.select(*POSITION_KEY, *NETS), SERIES, "report_date")
+    values = (F.max_by(name, "report_date").alias(name) for name in ("report_date", *NETS))
+    latest = of_market(positions, market_id).groupBy(*SERIES).agg(*values)
     tracked = latest.join(products, "product", "left_semi")
     return tracked.select(*POSITION_KEY, *NETS, retail_net().alias("retail_net"))
 
 
-def lookup_raw_page(raw_pages: DataFrame, report_date: date | None = None) -> DataFrame:
-    """Each market's archived page of exactly ``report_date``, or without one its newest page."""
-    if report_date is None:
-        return newest(raw_pages, ["market_id"], "report_date")
-    return raw_pages.where(F.col("report_date") == F.lit(report_date))
+def lookup_raw_page(
+    raw_pages: DataFrame, report_date: date | None = None, market_id: int | None = None
+) -> DataFrame:
+    """Each market's archived page of exactly ``report_date``, or without one its newest page.
+
+    The newest dates are found from the key columns, and pages are read for those dates alone.
+    """
+    raw_pages = of_market(raw_pages, market_id)
+    if report_date is not None:
+        return raw_pages.where(F.col("report_date") == F.lit(report_date))
+    newest = raw_pages.groupBy("market_id").agg(F.max("report_date").alias("report_date"))
+    markets_on = dict(newest.groupBy(F.col("report_date").cast("string")).count().collect())
+    days = [F.lit(day).cast("date") for day in markets_on]
+    pages = raw_pages.where(F.col("report_date").isin(days))
+    return join_sized(pages, newest, MARKET_DAY, sum(markets_on.values()))
 
 
 def preview_table(rows: DataFrame, table: TableSpec, count: int = 5) -> DataFrame:

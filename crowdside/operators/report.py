@@ -2,7 +2,7 @@
 
 A snapshot holds three records, ``mtx``, ``imtx`` and ``pc_ratio``. Each is chosen on its own, so
 their dates need not agree and any of them may be null. Records are structs that sort from oldest
-to newest, so the same ``max`` picks them in a batch, along a timeline and in a stream.
+to newest, so the same ``max`` picks them along a timeline and in a stream.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from crowdside.functions.clock import time_of_day, timestamp_of
 from crowdside.functions.nets import inst_net, retail_net
 from crowdside.functions.numbers import nan_to_null, shortest_decimal, signed_text, two_decimals
 from crowdside.operators.merge import precedence
-from crowdside.schemas import FIGURES, MARKET_DAY, MICRO, MINI, NETS, PUBLISHED_RATIOS
+from crowdside.schemas import FIGURES, MARKET_DAY, MICRO, MINI, NETS, POSITION_KEY, PUBLISHED_RATIOS
 
 RATIO = "pc_ratio"
 RECORDS = (MINI, MICRO, RATIO)
@@ -70,8 +70,25 @@ def newest_records(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def latest_snapshot(positions: DataFrame, ratios: DataFrame) -> DataFrame:
-    """Each market's newest ``mtx``, ``imtx`` and ``pc_ratio`` records, in one aggregation."""
-    return newest_records(report_facts(positions, ratios), ["market_id"])
+    """Each market's newest ``mtx``, ``imtx`` and ``pc_ratio`` records from the stored tables.
+
+    Figures are read for the two futures only; other products just make their market known. Every
+    field is aggregated as a plain column, which Spark does in a hash table without sorting.
+    """
+    figures = [name for name in FIGURES if name in ratios.columns]
+    futures = positions.where(F.col("product").isin(MINI, MICRO)).select(*POSITION_KEY, *NETS)
+    rows = futures.unionByName(
+        ratios.select(*MARKET_DAY, *figures, F.lit(RATIO).alias("product")), True
+    ).unionByName(positions.select("market_id"), True)
+
+    def record(name: str, values: Sequence[str]) -> Column:
+        dated = F.when(F.col("product") == name, F.col("report_date"))
+        fields = (F.max_by(value, dated).alias(value) for value in values)
+        newest = F.struct(F.max(dated).alias("report_date"), *fields)
+        return F.when(F.max(dated).isNotNull(), newest).alias(name)
+
+    records = record(MINI, NETS), record(MICRO, NETS), record(RATIO, figures)
+    return rows.groupBy("market_id").agg(*records)
 
 
 def position_report(snapshots: DataFrame, *kept: str) -> DataFrame:
@@ -143,9 +160,9 @@ def render_reports(reports: DataFrame, now: datetime) -> DataFrame:
     return reports.withColumn("report_text", report_text(time_of_day(timestamp_of(now))))
 
 
-def export_json(snapshots: DataFrame) -> DataFrame:
+def export_json(snapshots: DataFrame, *kept: str) -> DataFrame:
     """Each snapshot as one compact JSON document with a fixed member order and explicit nulls."""
-    return snapshots.select("market_id", _snapshot_json().alias("snapshot_json"))
+    return snapshots.select("market_id", _snapshot_json().alias("snapshot_json"), *kept)
 
 
 @built_once
