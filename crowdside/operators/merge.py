@@ -61,6 +61,20 @@ def merge(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFr
     return newest(candidates, keys).select(*stored.columns)
 
 
+def winning_versions(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Key and version of each incoming row that a merge takes, and whether it ``replaces`` one.
+
+    No other column is read, so deciding costs the same for whole documents as for a few figures.
+    """
+    pooled = pool(stored.select(*keys, *VERSION), incoming.select(*keys, *VERSION))
+    return (
+        pooled.groupBy(*keys)
+        .agg(F.max(precedence(pooled)).alias("winner"), F.max("is_stored").alias("replaces"))
+        .where("NOT winner.is_stored")
+        .select(*keys, *(f"winner.{name}" for name in VERSION), "replaces")
+    )
+
+
 def count_changes(
     stored: DataFrame, incoming: DataFrame, keys: Sequence[str], values: Sequence[str]
 ) -> DataFrame:

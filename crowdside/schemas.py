@@ -46,6 +46,9 @@ INPUTS = {
         "event_id bigint, market_id bigint, user_id string, sent_at timestamp, "
         "message struct<kind: string, body: string>"
     ),
+    "reload_downloads": (
+        "payload_id bigint, event_id bigint, fetched_at timestamp, http_status int, body string"
+    ),
     "products": "product_name string, product string",
     "admin_users": "user_id string",
 }
@@ -53,12 +56,16 @@ INPUTS = {
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A stored table: its flat columns, its unique key and the date or instant that splits it."""
+    """A stored table: its flat columns, its unique key and the date or instant that splits it.
+
+    A ``grain`` overrides the period by which the store splits its other tables.
+    """
 
     name: str
     schema: str
     keys: tuple[str, ...]
     dated_by: str | None = None
+    grain: str | None = None
 
     @property
     def types(self) -> dict[str, str]:
@@ -73,7 +80,9 @@ POSITIONS = TableSpec(
     dated_by="report_date",
 )
 RATIOS = TableSpec("ratios", INPUTS["ratios"], keys=MARKET_DAY, dated_by="report_date")
-RAW_PAGES = TableSpec("raw_pages", INPUTS["raw_pages"], keys=MARKET_DAY, dated_by="report_date")
+RAW_PAGES = TableSpec(
+    "raw_pages", INPUTS["raw_pages"], keys=MARKET_DAY, dated_by="report_date", grain="day"
+)
 
 # Each feed has a quarantine of its own, so that the two loads never write to the same table.
 REFUSED_PAGES = TableSpec(
@@ -88,6 +97,21 @@ REFUSED_PAYLOADS = TableSpec(
     keys=("payload_id",),
     dated_by="fetched_at",
 )
+FAILED_RELOADS = TableSpec(
+    "quarantine/reloads",
+    f"event_id bigint, sent_at timestamp, {_DOWNLOAD}, "
+    "http_status int, outcome string, body string",
+    keys=("event_id",),
+    dated_by="sent_at",
+)
+
+# The files of the landing folder that a daily run has finished with.
+FILE_LEDGER = TableSpec(
+    "ledgers/files",
+    "feed string, payload_id bigint, fetched_at timestamp",
+    keys=("feed", "payload_id"),
+    dated_by="fetched_at",
+)
 
 # The views that the streaming jobs keep current, and the ledgers of what they have counted.
 LATEST_REPORTS = TableSpec(
@@ -138,6 +162,8 @@ STORED = {
         RAW_PAGES,
         REFUSED_PAGES,
         REFUSED_PAYLOADS,
+        FAILED_RELOADS,
+        FILE_LEDGER,
         LATEST_REPORTS,
         READY_DAYS,
         MESSAGE_LEDGER,

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Listing a few months of daily folders is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # A load has more generated classes than the default cache holds, and with isolation every
     # start of a stream would compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",

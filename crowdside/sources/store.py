@@ -25,7 +25,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdside.functions.clock import local_day
-from crowdside.operators.merge import derive_retail_net, merge, without_nan
+from crowdside.operators.lookups import of_market
+from crowdside.operators.merge import (
+    derive_retail_net,
+    merge,
+    newest,
+    winning_versions,
+    without_nan,
+)
+from crowdside.operators.skew import broadcast_rows
 from crowdside.schemas import (
     POSITIONS,
     RATIOS,
@@ -33,10 +41,12 @@ from crowdside.schemas import (
     REFUSED_PAGES,
     REFUSED_PAYLOADS,
     STORED,
+    VERSION,
     TableSpec,
 )
 from crowdside.sources.folder import Folder
 from crowdside.sources.inputs import empty_table, read_table
+from crowdside.sources.scratch import checkpoint
 
 GRAINS = ("day", "month", "year")
 
@@ -45,6 +55,12 @@ MAX_FOLDERS_PER_PERIOD = 32
 
 _AS_STORED = {POSITIONS: derive_retail_net, RATIOS: without_nan}
 
+# Dates and instants reach Python as numbers, which know neither time zones nor a last year.
+_AS_NUMBER = {
+    "date": (F.unix_date, F.date_from_unix_date),
+    "timestamp": (F.unix_micros, F.timestamp_micros),
+}
+
 
 @dataclass(frozen=True)
 class Version:
@@ -68,7 +84,7 @@ class Table:
         self._root = Folder(spark, root)
         self._folder = Folder(spark, self._root / spec.name)
         number = self._newest_number()
-        self.version = self._load(number) if number else Version(0, grain)
+        self.version = self._load(number) if number else Version(0, spec.grain or grain)
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The whole table, or at least its rows in ``periods``; empty if it was never written."""
@@ -103,28 +119,46 @@ class Table:
             raise FileExistsError(f"{self._folder.path} has been written before")
         self.replace((), rows)
 
+    def missing(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` whose keys are not stored yet."""
+        _, nearby = self._overlap(rows) or ((), self.read(()))
+        return rows.join(nearby, list(self.spec.keys), "left_anti")
+
     def upsert(self, rows: DataFrame) -> None:
-        """Merge ``rows`` by key and version. Only the periods that they fall in are rewritten."""
-        periods = self._stored_periods_of(rows)
-        if periods is not None:
-            stored, incoming = self._with_period(self.read(periods)), self._with_period(rows)
-            self._publish(periods, merge(stored, incoming, self._order()))
+        """Merge ``rows`` by key and version, at a cost that follows what they change.
+
+        A period is rewritten only if one of its rows is replaced. New keys are appended, and rows
+        that change nothing write nothing.
+        """
+        if not (overlap := self._overlap(rows)):
+            return
+        periods, nearby = overlap
+        incoming, order = self._with_period(rows), self._order()
+        if periods:
+            winners = checkpoint(winning_versions(self._with_period(nearby), incoming, order))
+            period = F.col("period").cast("string")
+            changes = winners.groupBy(period).agg(F.count("*"), F.max("replaces")).collect()
+            if sum(count for _, count, _ in changes) <= broadcast_rows(rows):
+                self._patch(incoming, winners, {name: replaces for name, _, replaces in changes})
+                return
+            periods = [name for name, _, _ in changes]
+            incoming = incoming.where(period.isin(periods))
+        self._publish(periods, merge(self._with_period(self.read(periods)), incoming, order))
 
     def overwrite_keys(self, rows: DataFrame) -> None:
         """Put ``rows``, one per key, in place of the stored rows with the same keys."""
-        periods = self._stored_periods_of(rows)
-        if periods is not None:
+        if overlap := self._overlap(rows):
+            periods, _ = overlap
             kept = self.read(periods).join(rows, list(self.spec.keys), "left_anti")
             self.replace(periods, kept.unionByName(rows))
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Append one row for each key that is not stored yet, leaving stored rows as they are."""
-        periods = self._stored_periods_of(rows)
-        if periods is not None:
-            keys, folders = list(self.spec.keys), self.version.folders
-            unique = self._conform(rows).dropDuplicates(keys)
-            missing = unique.join(self.read(periods), keys, "left_anti")
-            scattered = [p for p in periods if len(folders[p]) >= MAX_FOLDERS_PER_PERIOD]
+        if overlap := self._overlap(rows):
+            periods, nearby = overlap
+            keys = list(self.spec.keys)
+            missing = self._conform(rows).dropDuplicates(keys).join(nearby, keys, "left_anti")
+            scattered = list(filter(self._is_scattered, periods))
             self.replace(scattered, missing.unionByName(self.read(scattered)))
 
     def replace(
@@ -149,6 +183,17 @@ class Table:
         ]
         return sorted(set(written) - set(self._paths(self.version)))
 
+    def _patch(self, incoming: DataFrame, winners: DataFrame, replaces: dict[str, bool]) -> None:
+        """Write a merge whose ``winners`` are few enough to broadcast, shuffling no stored row."""
+        if not replaces:
+            return
+        keys, order, winners = list(self.spec.keys), self._order(), F.broadcast(winners)
+        taken = newest(incoming.join(winners, [*keys, *VERSION], "left_semi"), order)
+        rewritten = [name for name in replaces if replaces[name] or self._is_scattered(name)]
+        kept = self._with_period(self.read(rewritten).join(winners, keys, "left_anti"))
+        added = self._conform(taken.repartitionByRange(*order), "period")
+        self._publish(rewritten, kept.union(added))
+
     def _publish(
         self, replaced: Collection[str], ranged: DataFrame, source_version: int | None = None
     ) -> None:
@@ -168,14 +213,30 @@ class Table:
         self._folder.publish_text(_version_file(number), json.dumps(asdict(version)))
         self.version = version
 
-    def _stored_periods_of(self, rows: DataFrame) -> set[str] | None:
-        """The stored periods that ``rows`` fall in, or ``None`` if there is nothing to write."""
+    def _overlap(self, rows: DataFrame) -> tuple[set[str], DataFrame] | None:
+        """The stored periods that ``rows`` fall in, and their rows from the same span of time.
+
+        ``None`` if there is nothing to write.
+        """
         if self._is_plain_export():
             self.create(self.read())
         if not self.version.number:
-            return set()
-        periods = self.periods_of(rows)
-        return periods & self.version.folders.keys() if periods else None
+            return set(), self.read()
+        column = self.spec.dated_by
+        to_number, from_number = _AS_NUMBER.get(self.spec.types.get(column), (F.lit, F.lit))
+        spans = rows.groupBy(self._period().cast("string").alias("period"))
+        spans = spans.agg(F.min(to_number(column)), F.max(to_number(column))).collect()
+        if not spans:
+            return None
+        names, firsts, lasts = zip(*spans)
+        periods = self.version.folders.keys() & names
+        if column is None:
+            return periods, self.read(periods)
+        first, last = from_number(F.lit(min(firsts))), from_number(F.lit(max(lasts)))
+        return periods, self.read(periods).where(F.col(column).between(first, last))
+
+    def _is_scattered(self, period: str) -> bool:
+        return len(self.version.folders.get(period, ())) >= MAX_FOLDERS_PER_PERIOD
 
     def _is_plain_export(self) -> bool:
         return not self.version.number and self._root.exists(f"{self.spec.name}.parquet")
@@ -237,8 +298,9 @@ class Store:
     """The tables under one root folder.
 
     ``grain`` is the period by which new tables are split, and so the least that a correction
-    rewrites; choose ``day`` when a day's rows fill several files. A table that exists only as a
-    plain ``<name>.parquet`` in the root is read from there, and copied in by its first write.
+    rewrites; choose ``day`` when a day's rows fill several files. The page archive is always split
+    by day. A table that exists only as a plain ``<name>.parquet`` in the root is read from there,
+    and copied in by its first write.
     """
 
     spark: SparkSession
@@ -257,9 +319,9 @@ class Store:
             table = STORED[table]
         return Table(self.spark, self.root, table, self.grain)
 
-    def read(self, table: str | TableSpec) -> DataFrame:
-        """All current rows of a table."""
-        return self.table(table).read()
+    def read(self, table: str | TableSpec, market_id: int | None = None) -> DataFrame:
+        """All current rows of a table, or those of one market."""
+        return of_market(self.table(table).read(), market_id)
 
     def upsert_positions(self, rows: DataFrame) -> None:
         """Merge position rows by market, product and date; the retail net is derived here."""

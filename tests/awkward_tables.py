@@ -24,6 +24,7 @@ _TYPES = {
     "sent_at": _TIME,
     "report_date": pa.date32(),
     "row_idx": pa.int32(),
+    "http_status": pa.int32(),
     "pc_volume_ratio": pa.float64(),
     "pc_oi_ratio": pa.float64(),
 }
@@ -52,6 +53,9 @@ def write_all(folder):
         "products": [{"product_name": name, "product": code} for name, code in documents.PRODUCTS],
         "admin_users": [{"user_id": "admin"}],
     }
+    other_rng = random.Random(8)
+    reloads = _reload_downloads(other_rng, tables["chat_events"])
+    tables["reload_downloads"] = _with_copies(other_rng, reloads)
     for name, rows in tables.items():
         rng.shuffle(rows)
         columns = {key: pa.array([row[key] for row in rows], _TYPES.get(key)) for key in rows[0]}
@@ -230,3 +234,17 @@ def _landing_files(rng):
             )
             rows.append(row | {"feed": feed, "raw_bytes": raw_bytes})
     return rows
+
+
+def _reload_downloads(rng, events):
+    """Downloads for any event, since only those of authorised reloads may count."""
+    return [
+        {
+            "payload_id": row["payload_id"],
+            "event_id": rng.choice(events)["event_id"],
+            "fetched_at": row["fetched_at"],
+            "http_status": rng.choice([200] * 6 + [None, 399, 400, 599, 600]),
+            "body": row["body"],
+        }
+        for row in _downloads(rng, _page, 70_000, count=1500)
+    ]

@@ -1,12 +1,14 @@
 """The store: merging by version, surviving stopped writes, and touching only what changes."""
 
+import random
 from datetime import date
 from itertools import permutations
 from pathlib import Path
 
 import pytest
 
-from crowdside.schemas import POSITIONS, RATIOS, REFUSED_PAGES, STORED
+from crowdside.operators.skew import BROADCAST_ROWS
+from crowdside.schemas import POSITIONS, RATIOS, RAW_PAGES, REFUSED_PAGES, STORED
 from crowdside.sources import store as store_module
 from crowdside.sources.folder import Folder
 from crowdside.sources.store import Store
@@ -128,3 +130,53 @@ def test_appends_keep_keys_unique_and_are_gathered_when_scattered(spark, store,
         store.add_refused_pages(frame(spark, REFUSED_PAGES.schema, rows))
     assert values_of(store.read(REFUSED_PAGES), "payload_id") == [1, 2, 3, 4]
     assert len(store.read(REFUSED_PAGES).inputFiles()) == 1
+
+
+def pages(spark, hour, days, markets):
+    """Pages of 20 kB of made-up noise, which no compression can hide in a shuffle."""
+    rng, fetched_at = random.Random(hour), utc(f"2024-03-01T{hour:02d}")
+    keys = [(market, date(2024, 1, day)) for market in markets for day in days]
+    return frame(
+        spark, "raw_pages", [(*key, rng.randbytes(10_000).hex(), fetched_at, 1) for key in keys]
+    )
+
+
+def shuffled_bytes(spark):
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+@pytest.mark.parametrize("broadcast_rows", [1000, 0], ids=["few winners", "many winners"])
+def test_merge_writes_only_the_days_that_it_changes(spark, store, configure, broadcast_rows):
+    configure(BROADCAST_ROWS, broadcast_rows)
+    first = pages(spark, 7, days=(1, 2, 3), markets=range(5))
+    store.upsert_raw_pages(first)
+    before = files(store)
+    store.upsert_raw_pages(first.union(pages(spark, 6, days=[1], markets=[0])))
+    assert files(store) == before
+
+    store.upsert_raw_pages(first.union(pages(spark, 8, days=[2], markets=[0])))
+    written = {path.parent.name for path in files(store) - before if path.suffix == ".parquet"}
+    assert written == {"period=2024-01-02"}
+    hours = [time.hour for time in values_of(store.read(RAW_PAGES), "fetched_at")]
+    assert hours == [7] * 14 + [8]
+
+
+def test_small_batch_shuffles_no_stored_page(spark, store):
+    start = shuffled_bytes(spark)
+    store.upsert_raw_pages(pages(spark, 7, days=[1], markets=range(100)))
+    loaded = shuffled_bytes(spark)
+    store.upsert_raw_pages(pages(spark, 8, days=[1], markets=[0]))
+    assert shuffled_bytes(spark) - loaded < 100_000 < 1_000_000 < loaded - start
+    assert store.read(RAW_PAGES).count() == 100
+
+
+def test_new_keys_are_appended_until_a_period_is_scattered(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS_PER_PERIOD", 2)
+    superseded = []
+    for day in (1, 2, 3):
+        store.upsert_positions(positions(spark, (date(2024, 1, day), day, 7, 1)))
+        superseded.append(len(store.table(POSITIONS).superseded_paths()))
+    assert superseded == [0, 0, 2]
+    assert values_of(store.read(POSITIONS), "retail_net") == [-3, -2, -1]
