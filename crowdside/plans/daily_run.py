@@ -3,22 +3,25 @@
 from __future__ import annotations
 
 import uuid
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from crowdside.operators.documents import POSITIONS_FEED, RATIOS_FEED
 from crowdside.operators.report import daily_report, render_reports
-from crowdside.plans.loads import store_both_feeds
-from crowdside.schemas import POSITIONS, RATIOS
+from crowdside.plans.loads import store_pages, store_payloads
+from crowdside.plans.parallel import side_by_side
+from crowdside.schemas import FILE_LEDGER, POSITIONS, RATIOS
 from crowdside.sources.exports import write_reports
-from crowdside.sources.landing import decode_payloads, scan_payloads
+from crowdside.sources.landing import decode_payloads, list_payloads, read_files
+from crowdside.sources.scratch import checkpoint
 from crowdside.sources.store import Store
 
 
-def report_from_store(store: Store) -> DataFrame:
-    """The current report of every market in the store."""
-    return daily_report(store.read(POSITIONS), store.read(RATIOS))
+def report_from_store(store: Store, market_id: int | None = None) -> DataFrame:
+    """The current report of every market in the store, or of one."""
+    return daily_report(store.read(POSITIONS, market_id), store.read(RATIOS, market_id))
 
 
 def publish_reports(store: Store, folder: str, now: datetime) -> DataFrame:
@@ -28,15 +31,34 @@ def publish_reports(store: Store, folder: str, now: datetime) -> DataFrame:
 
 
 def run_daily(
-    landing_folder: str, store: Store, products: DataFrame, reports_folder: str, now: datetime
+    landing_folder: str,
+    store: Store,
+    products: DataFrame,
+    reports_folder: str,
+    now: datetime,
+    since: date | None = None,
 ) -> DataFrame:
-    """Load whatever lies in the landing folder and publish the reports that follow from it.
+    """Load the files that no earlier run has loaded, however late, and publish the reports.
 
+    A file enters the ledger only when both loads have ended, so a rerun completes a stopped run.
+    Old files are never opened again, and with ``since`` the days before it are not even listed.
     Files of other feeds are ignored, and a market whose files are all refused keeps its report.
     """
-    pages, payloads = (
-        decode_payloads(scan_payloads(store.spark, landing_folder, feed))
-        for feed in (POSITIONS_FEED, RATIOS_FEED)
+    spark, ledger = store.spark, store.table(FILE_LEDGER)
+    listed = checkpoint(list_payloads(spark, landing_folder, (POSITIONS_FEED, RATIOS_FEED), since))
+    arrivals = checkpoint(ledger.missing(listed))
+
+    def documents(feed: str) -> DataFrame:
+        return decode_payloads(read_files(arrivals.where(F.col("feed") == feed), landing_folder))
+
+    side_by_side(
+        spark,
+        lambda: store_pages(documents(POSITIONS_FEED), store, products),
+        lambda: store_payloads(documents(RATIOS_FEED), store),
+    )
+    reports, _ = side_by_side(
+        spark,
+        lambda: publish_reports(store, reports_folder, now),
+        lambda: ledger.insert_missing(arrivals),
     )
-    store_both_feeds(pages, payloads, store, products)
-    return publish_reports(store, reports_folder, now)
+    return reports

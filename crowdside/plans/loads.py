@@ -31,11 +31,15 @@ _log = logging.getLogger(__name__)
 
 
 class Status(str, Enum):
-    """How a ratio load went for a market. Only ``NOT_UPDATED_YET`` is cured by waiting."""
+    """How a ratio load went. Only ``NOT_UPDATED_YET`` is cured by waiting.
+
+    ``FAILED_AND_WAITING`` describes a whole load in which some markets failed and others wait.
+    """
 
     UPDATED = "updated"
     NOT_UPDATED_YET = "not_updated_yet"
     FAILED = "failed"
+    FAILED_AND_WAITING = "failed_and_waiting"
 
 
 @dataclass(frozen=True)
@@ -49,11 +53,12 @@ class RatioLoad:
     markets: DataFrame
 
     def status(self) -> Status:
-        """One answer for a scheduler: retry while any market is waiting, then report failures."""
+        """One answer for a scheduler, in which a waiting market never hides a failed one."""
         seen = {Status(row.status) for row in self.markets.select("status").distinct().collect()}
-        if not seen or Status.NOT_UPDATED_YET in seen:
-            return Status.NOT_UPDATED_YET
-        return Status.FAILED if Status.FAILED in seen else Status.UPDATED
+        is_waiting = not seen or Status.NOT_UPDATED_YET in seen
+        if Status.FAILED in seen:
+            return Status.FAILED_AND_WAITING if is_waiting else Status.FAILED
+        return Status.NOT_UPDATED_YET if is_waiting else Status.UPDATED
 
 
 def ingest_positions(

@@ -4,13 +4,16 @@ A file's identity and fetch time are part of its path, so copying or touching it
 
     <folder>/feed=<feed>/<day>/<shard>/<market_id>_<payload_id>_<fetched_at in microseconds>.doc
 
-Day and shard only keep the folders small; a reader ignores their names.
+Day and shard keep the folders small. Files are listed and read by tasks, because Spark's own file
+sources list them all in one place and skip empty files, which are downloads too.
 """
 
 from __future__ import annotations
 
+import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from datetime import date
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -19,14 +22,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdside.functions.clock import local_day
-from crowdside.schemas import INPUTS
 from crowdside.session import overridden
 from crowdside.sources.folder import Folder
-from crowdside.sources.inputs import empty_table
+from crowdside.sources.scratch import checkpoint
 
 _SUFFIX = ".doc"
 _PATH = r"/feed=([^/]*)/[^/]+/[^/]+/(-?[0-9]+)_(-?[0-9]+)_(-?[0-9]+)\.doc\z"
 
+_TASK_BYTES = 64 << 20
+_FILES_PER_BATCH = 256
+
 # Without these, ``decode`` knows only the Unicode charsets and fails on a damaged byte sequence.
 _LENIENT_DECODING = {
     "spark.sql.legacy.javaCharsets": True,
@@ -73,25 +78,37 @@ def write_landing_folder(files: DataFrame, folder: str, shards: int = 8) -> None
 
 
 def scan_payloads(spark: SparkSession, folder: str, feed: str | None = None) -> DataFrame:
-    """One row per document of ``feed``, or of every feed, with the columns of ``landing_files``.
+    """One row per document of ``feed``, or of every feed, with the columns of ``landing_files``."""
+    feeds = None if feed is None else [feed]
+    return read_files(checkpoint(list_payloads(spark, folder, feeds)), folder)
 
-    Files that are not named like documents, such as drafts still being written, are passed over.
-    """
-    system, root = _open(spark, folder)
-    feeds = [name for name in _subfolders(system, root) if feed is None or name == f"feed={feed}"]
-    if not feeds:
-        return empty_table(spark, INPUTS["landing_files"])
 
-    def below(paths: list[str]) -> list[str]:
-        return [f"{path}/{name}" for path in paths for name in _subfolders(system, path)]
+def list_payloads(
+    spark: SparkSession,
+    folder: str,
+    feeds: Collection[str] | None = None,
+    since: date | None = None,
+) -> DataFrame:
+    """The identity, ``path`` and ``size`` of each document, without opening any.
 
-    shards = below(below([f"{root}/{name}" for name in feeds]))
-    files = _whole_files(spark, [f"{folder}/{name}" for name in feeds], system, shards)
-    return identify_files(files)
+    The folders of other ``feeds`` and of days before ``since`` are not entered. Files that are not
+    named like documents, such as drafts still being written, are passed over.
+    """
+    system, root = _open(spark, folder)
+    wanted = None if feeds is None else {f"feed={feed}" for feed in feeds}
+    shards = [
+        f"{root}/{feed}/{day}/{shard}"
+        for feed in _subfolders(system, root)
+        if wanted is None or feed in wanted
+        for day in _subfolders(system, f"{root}/{feed}")
+        if since is None or day >= since.isoformat()
+        for shard in _subfolders(system, f"{root}/{feed}/{day}")
+    ]
+    return identify_files(_list_files(spark, system, shards), "path", "size")
 
 
-def identify_files(files: DataFrame) -> DataFrame:
-    """Rows of ``landing_files`` from the ``path`` and ``content`` of files, in batch or stream."""
+def identify_files(files: DataFrame, *kept: Column | str) -> DataFrame:
+    """The documents among ``files``, with what their ``path`` says and the ``kept`` columns."""
 
     def part(group: int) -> Column:
         return F.regexp_extract("path", _PATH, group)
@@ -101,54 +118,70 @@ def identify_files(files: DataFrame) -> DataFrame:
         part(2).try_cast("bigint").alias("market_id"),
         F.url_decode(part(1)).alias("feed"),
         F.timestamp_micros(part(4).try_cast("bigint")).alias("fetched_at"),
-        F.col("content").alias("raw_bytes"),
+        *kept,
     )
 
 
+def read_files(listed: DataFrame, folder: str) -> DataFrame:
+    """Replace the ``path`` and ``size`` of files under ``folder`` by their ``raw_bytes``.
+
+    ``listed`` is read twice, first to size the tasks, so it should be a checkpoint.
+    """
+    spark = listed.sparkSession
+    system, _ = _open(spark, folder)
+
+    def content(path: str) -> bytes:
+        with system.open_input_stream(path, compression=None) as stream:
+            return stream.read()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for files in pa.table(batch).to_batches(_FILES_PER_BATCH):
+                contents = pa.array(map(content, files["path"].to_pylist()), pa.binary())
+                yield files.append_column("raw_bytes", contents)
+
+    n_bytes = listed.agg(F.sum("size")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_bytes / _TASK_BYTES))
+    schema = listed.withColumn("raw_bytes", F.lit(None).cast("binary")).schema
+    return listed.repartition(tasks, "path").mapInArrow(read, schema).drop("path", "size")
+
+
 def scan_loose_files(spark: SparkSession, folder: str, feed: str, market_id: int) -> DataFrame:
-    """The same for one market's downloads of one feed, saved under ``folder`` by any names.
+    """Rows of ``landing_files`` for one market's downloads, saved under ``folder`` by any names.
 
     The fetch time is a file's modification time, and the id is a hash of that and of its path
     below ``folder``. Unlike a landing folder, this one has to be copied with its times.
     """
     system, root = _open(spark, folder)
-    files = _whole_files(spark, [str(folder)], system, [root])
-    below = F.substring_index("path", f"{root}/", -1)
-    return files.where(~below.rlike("(?:^|/)[._]")).select(
-        F.xxhash64(below, "modificationTime", F.lit(feed), F.lit(market_id)).alias("payload_id"),
+    below = F.substr("path", F.lit(len(root) + 2))
+    files = _list_files(spark, system, [root]).where(~below.rlike("(?:^|/)[._]"))
+    listed = files.select(
+        F.xxhash64(below, "modified_at", F.lit(feed), F.lit(market_id)).alias("payload_id"),
         F.lit(market_id).cast("bigint").alias("market_id"),
         F.lit(feed).alias("feed"),
-        F.col("modificationTime").alias("fetched_at"),
-        F.col("content").alias("raw_bytes"),
+        F.col("modified_at").alias("fetched_at"),
+        "path",
+        "size",
     )
+    return read_files(checkpoint(listed), folder)
 
 
-def _whole_files(
-    spark: SparkSession, folders: list[str], system: fs.FileSystem, parts: list[str]
-) -> DataFrame:
-    """Path, modification time and content of every file under ``folders``.
-
-    Spark's file sources skip empty files, which are downloads too. Tasks therefore look for
-    them, each in some of the ``parts`` that the folders consist of.
-    """
-    found = pa.schema({"path": pa.string(), "time": pa.timestamp("us", "UTC")})
+def _list_files(spark: SparkSession, system: fs.FileSystem, folders: list[str]) -> DataFrame:
+    """Every file under ``folders``, each of which is searched by a task."""
+    found = pa.schema({"path": pa.string(), "size": pa.int64(), "millis": pa.int64()})
 
-    def find_empty(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for index in batch["id"].to_pylist():
-                entries = system.get_file_info(fs.FileSelector(parts[index], recursive=True))
-                empty = [{"path": e.path, "time": e.mtime} for e in entries if e.size == 0]
-                yield pa.RecordBatch.from_pylist(empty, found)
-
-    tasks = max(1, min(len(parts), spark.sparkContext.defaultParallelism))
-    indexes = spark.range(len(parts), numPartitions=tasks)
-    empty = indexes.mapInArrow(find_empty, "path string, time timestamp")
-    filled = spark.read.load(folders, format="binaryFile", recursiveFileLookup=True)
-    return (
-        filled.where(F.col("length") > 0)
-        .select("path", "modificationTime", "content")
-        .union(empty.withColumn("content", F.lit(b"")))
-    )
+                entries = system.get_file_info(fs.FileSelector(folders[index], recursive=True))
+                files = [(e.path, e.size, e.mtime_ns // 10**6) for e in entries if e.is_file]
+                if files:
+                    yield pa.record_batch(list(map(list, zip(*files))), found)
+
+    tasks = max(1, min(len(folders), spark.sparkContext.defaultParallelism))
+    indexes = spark.range(len(folders), numPartitions=tasks)
+    files = indexes.mapInArrow(search, "path string, size bigint, millis bigint")
+    return files.select("path", "size", F.timestamp_millis("millis").alias("modified_at"))
 
 
 def _subfolders(system: fs.FileSystem, path: str) -> list[str]:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crowdside.operators.documents import POSITIONS_FEED, RATIOS_FEED
 from crowdside.plans.loads import store_both_feeds, store_pages, store_payloads
 from crowdside.sources.inputs import spread
-from crowdside.sources.landing import decode_payloads, identify_files
+from crowdside.sources.landing import decode_payloads, identify_files, list_payloads
 from crowdside.sources.store import Store
 from crowdside.streaming.runner import Run, cached
 
@@ -29,14 +29,19 @@ def stream_ratios(inbox: str, store: Store, run: Run) -> StreamingQuery:
 def stream_landing(folder: str, store: Store, products: DataFrame, run: Run) -> StreamingQuery:
     """Run both loads on the undecoded files that collectors drop into a landing folder.
 
-    Spark's stream source skips empty files, so unlike the daily run this does not quarantine them.
+    An empty file starts a batch, but Spark's source gives no row for it. Tasks therefore look for
+    empty files in every batch, and the quarantine takes each of them once.
     """
 
-    def load(documents: DataFrame) -> None:
-        pages, payloads = (
-            documents.where(F.col("feed") == feed) for feed in (POSITIONS_FEED, RATIOS_FEED)
-        )
-        store_both_feeds(pages, payloads, store, products)
+    def load(files: DataFrame) -> None:
+        def documents(feed: str) -> DataFrame:
+            empty = list_payloads(store.spark, folder, [feed]).where(F.col("size") == 0)
+            empty = empty.withColumn(
+                "raw_bytes", F.lit(b"")
+            ).select(files.columns).hint("rebalance")
+            return decode_payloads(files.where(F.col("feed") == feed).union(empty))
 
-    files = identify_files(run.read_files(store.spark, folder))
-    return run.start(decode_payloads(files), cached(load))
+        store_both_feeds(documents(POSITIONS_FEED), documents(RATIOS_FEED), store, products)
+
+    files = run.read_files(store.spark, folder)
+    return run.start(identify_files(files, F.col("content").alias("raw_bytes")), cached(load))

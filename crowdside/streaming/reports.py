@@ -15,8 +15,9 @@ from crowdside.operators import report
 from crowdside.operators.skew import shuffle_tasks
 from crowdside.schemas import LATEST_REPORTS, MARKET_DAY, MICRO, MINI, READY_DAYS, TableSpec
 from crowdside.session import overridden
+from crowdside.sources.scratch import checkpoint
 from crowdside.sources.store import Store
-from crowdside.streaming.runner import Run, cached
+from crowdside.streaming.runner import Run
 
 
 def stream_latest_report(
@@ -56,6 +57,10 @@ def stream_day_ready(
 
 
 def _keep_current(view: DataFrame, store: Store, table: TableSpec, run: Run) -> StreamingQuery:
+    def write(changed: DataFrame) -> None:
+        # Spark's planner can fail on a sorted batch that is cached and then used twice in a plan.
+        store.table(table).overwrite_keys(checkpoint(changed))
+
     partitions = run.state_partitions or shuffle_tasks(view)
     with overridden(store.spark, {"spark.sql.shuffle.partitions": partitions}):
-        return run.start(view, cached(lambda changed: store.table(table).overwrite_keys(changed)))
+        return run.start(view, write)

@@ -21,12 +21,17 @@ class Run:
     and stops; started again with the same ``checkpoint``, it goes on from there. A job that
     aggregates keeps the ``state_partitions`` of its first start, by default the session's number
     of shuffle partitions.
+
+    Spark remembers the name of every file that may still turn up. By default that is every file,
+    so none is ever too late. ``max_file_age_days`` bounds this memory for an inbox whose files
+    are known never to be that much older than its newest.
     """
 
     checkpoint: str
     interval: str | None = None
     files_per_batch: int | None = None
     state_partitions: int | None = None
+    max_file_age_days: int = 36_500
 
     def read(self, spark: SparkSession, inbox: str, name: str) -> DataFrame:
         """The Parquet files arriving anywhere under ``inbox``, as the input table ``name``."""
@@ -48,8 +53,7 @@ class Run:
         )
 
     def _reader(self, spark: SparkSession, schema: str) -> DataStreamReader:
-        # A file source ignores files a week older than the newest, and copied files may be.
-        options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+        options = {"recursiveFileLookup": True, "maxFileAge": f"{self.max_file_age_days}d"}
         if self.files_per_batch:
             options["maxFilesPerTrigger"] = self.files_per_batch
         return spark.readStream.schema(schema).options(**options)

@@ -101,7 +101,8 @@ def test_repair_leaves_only_conflicts(spark, awkward):
     "downloads, status",
     [
         ([(1, STALE), (1, "x"), (1, FRESH)], Status.UPDATED),
-        ([(1, FRESH), (2, STALE), (3, "x")], Status.NOT_UPDATED_YET),
+        ([(1, FRESH), (2, STALE), (3, "x")], Status.FAILED_AND_WAITING),
+        ([(1, FRESH), (2, STALE)], Status.NOT_UPDATED_YET),
         ([], Status.NOT_UPDATED_YET),
         ([(1, FRESH), (2, "x")], Status.FAILED),
     ],
@@ -179,3 +180,41 @@ def test_daily_run_publishes_the_report_text(spark, store, products, tmp_path):
         "📝 小台成分分解\n自營商：-1,200\n投信：0\n外資：-3,450\n三大法人：-4,650"
     ]
     assert values_of(store.read(REFUSED_PAYLOADS), "feed", "reason") == [("ratios", "no_date_row")]
+
+
+@pytest.fixture
+def landing(spark, store, products, tmp_path):
+    """Lands ratio downloads by id and day of April 2025, and runs the daily load on the folder."""
+
+    def land(payload_id, day):
+        body = delimited(ratio_cells(f"2025/4/{day}")).encode()
+        row = (payload_id, 1, "ratios", utc(f"2025-04-{day}T07:05"), body)
+        write_landing_folder(frame(spark, "landing_files", [row]), str(tmp_path / "landing"))
+
+    def run(since=None):
+        run_daily(str(tmp_path / "landing"), store, products, str(tmp_path / "out"), FRIDAY, since)
+        return values_of(store.read(RATIOS), "payload_id")
+
+    return land, run
+
+
+def test_daily_run_opens_only_new_files_however_late(landing, store, tmp_path):
+    land, run = landing
+    land(1, 17)
+    assert run() == [1]
+    (loaded,) = tmp_path.rglob("*.doc")
+    loaded.write_text("spoilt on purpose: opened again, this would be refused")
+    land(2, 18)
+    land(3, 10)
+    assert run(since=date(2025, 4, 17)) == [1, 2]
+    assert run() == run() == [1, 2, 3]
+    assert store.read(REFUSED_PAYLOADS).isEmpty()
+
+
+def test_rerun_completes_a_stopped_daily_run(landing, monkeypatch):
+    land, run = landing
+    land(1, 17)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Store, "upsert_ratios", lambda *_: 1 / 0)
+        run()
+    assert run() == [1]

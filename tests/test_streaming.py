@@ -10,19 +10,25 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from crowdside.plans.daily_run import run_daily
 from crowdside.schemas import (
     POSITIONS,
+    RATIOS,
     RAW_PAGES,
     READY_DAYS,
     REFUSED_PAGES,
+    REFUSED_PAYLOADS,
     REPORT_DEMAND,
     RETRY_SESSIONS,
 )
 from crowdside.sources.folder import Folder
+from crowdside.sources.inputs import read_table
+from crowdside.sources.landing import write_landing_folder
+from crowdside.sources.store import Store
 from crowdside.streaming import activity, ingest, reports
 from crowdside.streaming.runner import Run
 from tests.documents import PRODUCTS, block, page
-from tests.support import frame, utc, values_of
+from tests.support import assert_same_rows, frame, utc, values_of
 
 
 @pytest.fixture
@@ -134,3 +140,20 @@ def test_running_stream_corrects_a_ready_day(store, deliver, tmp_path):
         assert ready() == [(at(8), "mtx")]
     finally:
         query.stop()
+
+
+def test_landing_stream_stores_what_the_daily_run_does(spark, store, awkward, tmp_path):
+    """The stream is restarted for each delivery, and the last one holds only empty files."""
+    files, products = (read_table(spark, awkward, name) for name in ("landing_files", "products"))
+    empty = [(i, 1, feed, utc("2024-01-02"), b"") for i, feed in enumerate(("positions", "ratios"))]
+    deliveries = [files.where(f"payload_id % 2 = {half}") for half in (0, 1)]
+    folder, run = str(tmp_path / "landing"), Run(str(tmp_path / "checkpoint"))
+    for delivery in (*deliveries, frame(spark, "landing_files", empty)):
+        write_landing_folder(delivery, folder)
+        ingest.stream_landing(folder, store, products, run).awaitTermination()
+
+    batch = Store(spark, str(tmp_path / "batch"))
+    run_daily(folder, batch, products, str(tmp_path / "reports"), utc("2024-01-08"))
+    for table in (POSITIONS, RATIOS, RAW_PAGES, REFUSED_PAGES, REFUSED_PAYLOADS):
+        assert_same_rows(store.read(table), batch.read(table))
+    assert (1, "no_date_row") in values_of(store.read(REFUSED_PAYLOADS), "payload_id", "reason")
