@@ -1,4 +1,7 @@
-"""The command line: loads, streams, lookups and reports on a store. Rows print as JSON lines."""
+"""The command line: loads, streams, lookups and reports on a store.
+
+Rows print as JSON lines, or with ``--output`` are written to a folder as Parquet.
+"""
 
 from __future__ import annotations
 
@@ -13,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from crowdside import queries
-from crowdside.operators import lookups, report
+from crowdside.operators import chat, lookups, report
 from crowdside.operators.documents import POSITIONS_FEED, RATIOS_FEED
 from crowdside.plans import daily_run, loads, maintenance
+from crowdside.plans.market_lookup import look_up_market
+from crowdside.plans.reloads import carry_out_reloads
 from crowdside.schemas import POSITIONS, RATIOS, RAW_PAGES, STORED
 from crowdside.session import build_session
 from crowdside.sources.exports import write_snapshots
@@ -26,7 +31,12 @@ from crowdside.streaming import activity, ingest, reports
 from crowdside.streaming.runner import Run
 
 # 75 is the conventional status for "temporary failure, try again later".
-EXIT_CODES = {loads.Status.UPDATED: 0, loads.Status.FAILED: 1, loads.Status.NOT_UPDATED_YET: 75}
+EXIT_CODES = {
+    loads.Status.UPDATED: 0,
+    loads.Status.FAILED: 1,
+    loads.Status.FAILED_AND_WAITING: 3,
+    loads.Status.NOT_UPDATED_YET: 75,
+}
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -65,6 +75,10 @@ _OPTIONS = {
     "start": {"required": True, "type": date.fromisoformat, "help": "first report date to keep"},
     "date": {"type": date.fromisoformat, "help": "report date; by default the newest"},
     "now": {"type": datetime.fromisoformat, "help": "time to stamp reports with; UTC if naive"},
+    "since": {"type": date.fromisoformat, "help": "first day whose folders are searched for files"},
+    "events": {"required": True, "help": "Parquet input of chat events"},
+    "admins": {"required": True, "help": "Parquet table of the users who may force a reload"},
+    "market": {"type": int, "help": "answer for this market alone"},
     "product": {"help": "product code, or '' for all products together"},
     "count": {"type": _count, "help": "number of rows"},
     "table": {"required": True, "choices": list(STORED)},
@@ -73,6 +87,10 @@ _OPTIONS = {
     "files-per-batch": {"type": _count, "help": "most input files to take into one batch"},
 }
 _STREAM = ("checkpoint", "interval", "files-per-batch")
+
+# A command's options are written as above, or with a suffix that makes one optional or required.
+_NECESSITY = {"?": {"required": False}, "!": {"required": True}}
+_LOOKUP = ("market", "output?")
 _COMMANDS: dict[str, tuple[Callable, tuple[str, ...]]] = {}
 
 
@@ -84,19 +102,19 @@ def _command(name: str, *options: str) -> Callable[[Callable], Callable]:
     return register
 
 
-@_command("ingest-positions", "input", "loose-files", "products", "force")
+@_command("ingest-positions", "input", "loose-files", "products", "force", "output?")
 def _ingest_positions(store: Store, args: argparse.Namespace) -> DataFrame:
     """Load position pages and print what changed in each market."""
     pages = _documents(store, args, POSITIONS_FEED, "position_pages")
     return loads.ingest_positions(pages, store, _products(store, args), args.force)
 
 
-@_command("ingest-ratios", "input", "loose-files", "dry-run")
+@_command("ingest-ratios", "input", "loose-files", "dry-run", "output?")
 def _ingest_ratios(store: Store, args: argparse.Namespace) -> int:
-    """Load put/call downloads. Exits with 75 while a market is not updated yet, 1 on failure."""
+    """Load put/call downloads. Exits with 75 if a market is stale, 1 if one fails, 3 if both."""
     payloads = _documents(store, args, RATIOS_FEED, "ratio_payloads")
     load = loads.ingest_ratios(payloads, store, args.dry_run)
-    _print(load.rows if args.dry_run else load.markets)
+    _deliver(load.rows if args.dry_run else load.markets, args.output)
     return EXIT_CODES[load.status()]
 
 
@@ -108,22 +126,40 @@ def _backfill(store: Store, args: argparse.Namespace) -> None:
     loads.backfill(pages, payloads, store, _products(store, args), args.start)
 
 
-@_command("daily-run", "landing", "products", "output", "now")
+@_command("daily-run", "landing", "products", "output", "now", "since")
 def _daily_run(store: Store, args: argparse.Namespace) -> None:
-    """Load a landing folder and publish every market's report."""
-    daily_run.run_daily(args.landing, store, _products(store, args), args.output, _now(args))
+    """Load the new files of a landing folder and publish every market's report."""
+    products = _products(store, args)
+    daily_run.run_daily(args.landing, store, products, args.output, _now(args), args.since)
+
 
+@_command("answer-reloads", "events", "admins", "input", "products", "output?")
+def _answer_reloads(store: Store, args: argparse.Namespace) -> DataFrame:
+    """Load the downloads that administrators' reload commands set off, and print the replies."""
+    routed = chat.route_chat_commands(
+        read_input(store.spark, args.events, "chat_events"),
+        read_input(store.spark, args.admins, "admin_users"),
+    )
+    downloads = read_input(store.spark, args.input, "reload_downloads")
+    return carry_out_reloads(routed, downloads, store, _products(store, args))
 
-@_command("repair", "products")
+
+@_command("repair", "products", "output?")
 def _repair(store: Store, args: argparse.Namespace) -> DataFrame:
     """Repair the positions from the page archive and print the disagreements found."""
     return maintenance.repair_positions(store, _products(store, args))
 
 
-@_command("report", "now")
+@_command("report", "now", *_LOOKUP)
 def _report(store: Store, args: argparse.Namespace) -> DataFrame:
     """Print every market's current report with its text."""
-    return report.render_reports(daily_run.report_from_store(store), _now(args))
+    return report.render_reports(daily_run.report_from_store(store, args.market), _now(args))
+
+
+@_command("lookup", "market!", "now", "output?")
+def _lookup(store: Store, args: argparse.Namespace) -> DataFrame:
+    """Print one market's report, newest records and newest archived page."""
+    return look_up_market(store, args.market, _now(args))
 
 
 @_command("export-snapshots", "output")
@@ -133,29 +169,30 @@ def _export_snapshots(store: Store, args: argparse.Namespace) -> None:
     write_snapshots(report.export_json(snapshots), args.output)
 
 
-@_command("show", "product", "count", "products")
+@_command("show", "product", "count", "products", *_LOOKUP)
 def _show(store: Store, args: argparse.Namespace) -> DataFrame:
     """Print a product's newest positions, or without one the newest of every tracked product."""
+    positions = store.read(POSITIONS)
     if args.product is None:
-        return lookups.latest_per_product(store.read(POSITIONS), _products(store, args))
-    return lookups.latest_positions(store.read(POSITIONS), args.product, args.count or 1)
+        return lookups.latest_per_product(positions, _products(store, args), args.market)
+    return lookups.latest_positions(positions, args.product, args.count or 1, args.market)
 
 
-@_command("show-ratios", "count")
+@_command("show-ratios", "count", *_LOOKUP)
 def _show_ratios(store: Store, args: argparse.Namespace) -> DataFrame:
     """Print each market's newest put/call rows, five by default."""
-    return lookups.latest_ratios(store.read(RATIOS), args.count or 5)
+    return lookups.latest_ratios(store.read(RATIOS), args.count or 5, args.market)
 
 
-@_command("show-page", "date")
+@_command("show-page", "date", *_LOOKUP)
 def _show_page(store: Store, args: argparse.Namespace) -> DataFrame:
     """Print each market's archived page of a date, or its newest one."""
     archive = store.table(RAW_PAGES)
     pages = archive.read_day(args.date) if args.date else archive.read()
-    return lookups.lookup_raw_page(pages, args.date)
+    return lookups.lookup_raw_page(pages, args.date, args.market)
 
 
-@_command("preview", "table", "count")
+@_command("preview", "table", "count", "output?")
 def _preview(store: Store, args: argparse.Namespace) -> DataFrame:
     """Print the newest rows of any stored table, five by default."""
     table, count = store.table(args.table), args.count or 5
@@ -231,7 +268,11 @@ def _run(args: argparse.Namespace) -> Run:
     return Run(args.checkpoint, args.interval, args.files_per_batch)
 
 
-def _print(rows: DataFrame) -> None:
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    """Write ``rows`` as Parquet from the executors, or print them if no folder is given."""
+    if output:
+        rows.write.parquet(output)
+        return
     for (line,) in rows.select(lookups.row_json(rows)).toLocalIterator():
         print(line)
 
@@ -242,7 +283,8 @@ def _parser() -> argparse.ArgumentParser:
     for name, (action, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         for option in ("store", "grain", *options):
-            command.add_argument(f"--{option}", **_OPTIONS[option])
+            flag = option.rstrip("?!")
+            command.add_argument(f"--{flag}", **_OPTIONS[flag] | _NECESSITY.get(option[-1], {}))
     query = commands.add_parser("query", help="Run a ready-made query and write it as Parquet.")
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name")
     query.add_argument("--tables", required=True, help="folder with each input as <name>.parquet")
@@ -260,7 +302,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     action, _ = _COMMANDS[args.command]
     result = action(Store(spark, args.store, args.grain), args)
     if isinstance(result, DataFrame):
-        _print(result)
+        _deliver(result, args.output)
     elif isinstance(result, StreamingQuery):
         result.awaitTermination()
     return result if isinstance(result, int) else 0

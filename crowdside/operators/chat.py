@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from crowdside.functions.binding import literal_map
 from crowdside.functions.clock import local_day, time_of_day
+from crowdside.functions.nets import retail_net
+from crowdside.functions.numbers import nan_to_null
 from crowdside.functions.text import SPACE
 from crowdside.operators import report
-from crowdside.operators.merge import pool
+from crowdside.operators.merge import newest, pool
+from crowdside.operators.skew import join_salted, join_sized
 from crowdside.operators.timeline import Timeline, over_timelines
-from crowdside.schemas import MICRO, MINI
+from crowdside.schemas import MARKET_DAY, MICRO, MINI, POSITION_KEY
+from crowdside.sources.scratch import checkpoint
 
 # The commands that the bot knows. Only those that ask for the report ignore ASCII case.
 REPORT_COMMANDS = ("/today", "/report", "/籌碼")
@@ -31,6 +35,13 @@ REPLY_TEXTS = {
     "hint": "請使用 /today 或 /report 查看期貨籌碼報告\n或使用 /help 查看所有指令",
 }
 
+# The figures of a report that a later download can restate, and the column that dates each.
+SHOWN_FIGURES = {
+    "mtx_retail_net": "report_date",
+    "imtx_retail_net": "imtx_date",
+    "pc_oi_ratio": "ratio_date",
+}
+
 AUDIENCE_DAYS = (1, 7, 30)
 
 # 2**14 registers give a standard error of 0.8%.
@@ -66,18 +77,15 @@ def route_chat_commands(events: DataFrame, admin_users: DataFrame) -> DataFrame:
         .when(command == "help", F.when(is_admin, "admin_help").otherwise("help"))
         .otherwise("hint")
     )
-    return (
-        text_messages(events)
-        .dropDuplicates(["event_id"])
-        .join(admin_users.select("user_id", F.lit(True).alias("listed")), "user_id", "left")
-        .select(
-            "event_id",
-            "market_id",
-            "user_id",
-            "sent_at",
-            is_admin.alias("is_admin"),
-            reply_kind.alias("reply_kind"),
-        )
+    messages = text_messages(events).dropDuplicates(["event_id"])
+    admins = admin_users.select("user_id", F.lit(True).alias("listed"))
+    return join_sized(messages, admins, ["user_id"], admins.count(), "left").select(
+        "event_id",
+        "market_id",
+        "user_id",
+        "sent_at",
+        is_admin.alias("is_admin"),
+        reply_kind.alias("reply_kind"),
     )
 
 
@@ -116,8 +124,59 @@ def answer_report_requests(
     return report.position_report(answered, "event_id", "market_id", "sent_at")
 
 
-def render_chat_replies(routed: DataFrame, answers: DataFrame) -> DataFrame:
-    """The text of every reply: a fixed one, or the report stamped with the request's time."""
+def correction_notices(
+    events: DataFrame,
+    positions: DataFrame,
+    position_updates: DataFrame,
+    ratios: DataFrame,
+    ratio_updates: DataFrame,
+) -> DataFrame:
+    """The users who were last shown a figure that has since been restated, with both values.
+
+    A user who asked again and saw the final value gets no notice, and neither does an unknown one.
+    """
+    askers = report_requests(events).select("event_id", "user_id").dropna().distinct()
+    answers = answer_report_requests(events, positions, position_updates, ratios, ratio_updates)
+    figures = (
+        F.struct(
+            F.lit(name).alias("figure"),
+            F.col(dated_by).alias("figure_date"),
+            F.col(name).cast("double").alias("shown_value"),
+        )
+        for name, dated_by in SHOWN_FIGURES.items()
+    )
+    shown = answers.join(askers, "event_id").select(
+        "user_id", "market_id", "event_id", "sent_at", F.inline(F.array(*figures))
+    )
+    figure_key = ["market_id", "figure", "figure_date"]
+    asked = F.struct("sent_at", "event_id")
+    last_shown = newest(shown.dropna(subset="figure_date"), ["user_id", *figure_key], asked)
+
+    def final(rows: DataFrame, figure: Column, value: Column) -> DataFrame:
+        named = rows.select("market_id", figure, "report_date", value.cast("double"), "fetched_at")
+        return named.toDF(*figure_key, "final_value", "final_fetched_at")
+
+    futures = pool(positions, position_updates).where(F.col("product").isin(MINI, MICRO))
+    net_name = F.concat("product", F.lit("_retail_net"))
+    ratio_rows = newest(report.only_report_ratio(pool(ratios, ratio_updates)), MARKET_DAY)
+    finals = final(newest(futures, POSITION_KEY), net_name, retail_net()).union(
+        final(ratio_rows, F.lit("pc_oi_ratio"), nan_to_null("pc_oi_ratio"))
+    )
+    return (
+        join_salted(checkpoint(last_shown), finals, figure_key)
+        .where(~F.col("shown_value").eqNullSafe(F.col("final_value")))
+        .select(*last_shown.columns, "final_value", "final_fetched_at")
+    )
+
+
+def render_chat_replies(
+    routed: DataFrame, answers: DataFrame, reloads: DataFrame | None = None
+) -> DataFrame:
+    """The text of every reply: a fixed one, or the report stamped with the request's time.
+
+    The chat log does not say how a reload went. Each is taken to have succeeded, unless
+    ``reloads`` holds the ``reply_text`` that it really earned.
+    """
     fixed = literal_map(REPLY_TEXTS, "string")
     event = ("event_id", "market_id", "sent_at")
     reports = answers.select(
@@ -126,7 +185,11 @@ def render_chat_replies(routed: DataFrame, answers: DataFrame) -> DataFrame:
         report.report_text(time_of_day("sent_at")).alias("reply_text"),
     )
     others = routed.where(F.col("reply_kind") != "report")
-    return reports.union(others.select(*event, "reply_kind", fixed[F.col("reply_kind")]))
+    text = fixed[F.col("reply_kind")]
+    if reloads is not None:
+        others = others.join(reloads.select("event_id", "reply_text"), "event_id", "left")
+        text = F.coalesce("reply_text", text)
+    return reports.union(others.select(*event, "reply_kind", text))
 
 
 def approx_report_audience(events: DataFrame) -> DataFrame:

@@ -5,15 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crowdside.operators import chat
+from crowdside.plans.reloads import carry_out_reloads
 from crowdside.queries.common import (
     POOLED_POSITIONS_SQL,
     POOLED_RATIOS_SQL,
     REPORT_COLUMNS_SQL,
+    RETAIL_NET_SQL,
     TEXT_MESSAGES_SQL,
+    working_store,
 )
 from crowdside.queries.reports import REPORT_TEXT_SQL
+from crowdside.schemas import POSITIONS, RAW_PAGES
 from crowdside.sources.inputs import read_table
 
+_REQUESTS_AND_FIGURES = ("chat_events", "positions", "position_updates", "ratios", "ratio_updates")
+
 
 def route_chat_commands(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The kind of reply that each text message earns, including who may force a reload."""
@@ -33,8 +39,8 @@ FROM (SELECT *, coalesce(user_id IN (SELECT user_id FROM admin_users), false) AS
 
 def answer_report_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every report request with the figures that were known for its market when it was sent."""
-    tables = ("chat_events", "positions", "position_updates", "ratios", "ratio_updates")
-    return chat.answer_report_requests(*(read_table(spark, sf_dir, name) for name in tables))
+    tables = (read_table(spark, sf_dir, name) for name in _REQUESTS_AND_FIGURES)
+    return chat.answer_report_requests(*tables)
 
 
 ANSWERED_REQUESTS_SQL = f"""
@@ -58,8 +64,55 @@ ASOF LEFT JOIN (FROM known WHERE product = 'ratio') r
     ON r.market_id = e.market_id AND r.since <= e.sent_at"""
 
 
+def correction_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The users last shown a figure that was later restated, with what they saw and what holds."""
+    tables = (read_table(spark, sf_dir, name) for name in _REQUESTS_AND_FIGURES)
+    return chat.correction_notices(*tables)
+
+
+CORRECTION_NOTICES_SQL = f"""
+WITH answers AS (
+    SELECT * FROM ({ANSWERED_REQUESTS_SQL})
+    JOIN (SELECT DISTINCT event_id, user_id FROM chat_events WHERE user_id IS NOT NULL)
+    USING (event_id)),
+shown AS (
+    SELECT user_id, market_id,
+        unnest(['mtx_retail_net', 'imtx_retail_net', 'pc_oi_ratio']) AS figure,
+        unnest([report_date, imtx_date, ratio_date]) AS figure_date, event_id, sent_at,
+        unnest([mtx_retail_net, imtx_retail_net, pc_oi_ratio]) AS shown_value
+    FROM answers),
+last_shown AS (
+    SELECT * FROM shown QUALIFY row_number() OVER (
+        PARTITION BY user_id, market_id, figure, figure_date
+        ORDER BY sent_at DESC, event_id DESC) = 1),
+finals AS (
+    SELECT market_id, figure, report_date AS figure_date,
+        if(isnan(value), NULL, value) AS final_value, fetched_at AS final_fetched_at
+    FROM (SELECT *, product || '_retail_net' AS figure, {RETAIL_NET_SQL}::DOUBLE AS value
+        FROM ({POOLED_POSITIONS_SQL})
+        UNION ALL BY NAME
+        SELECT *, 'pc_oi_ratio' AS figure, pc_oi_ratio AS value FROM ({POOLED_RATIOS_SQL}))
+    QUALIFY row_number() OVER (PARTITION BY market_id, figure, report_date
+        ORDER BY fetched_at DESC, payload_id DESC, is_stored DESC, row_idx DESC) = 1)
+SELECT * FROM last_shown JOIN finals USING (market_id, figure, figure_date)
+WHERE shown_value IS DISTINCT FROM final_value"""
+
+
+def answer_reload_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Carry out each administrator's reload, and reply with its success or the cause of failure."""
+    return carry_out_reloads(
+        route_chat_commands(spark, sf_dir),
+        read_table(spark, sf_dir, "reload_downloads"),
+        working_store(spark, sf_dir, POSITIONS, RAW_PAGES),
+        read_table(spark, sf_dir, "products"),
+    )
+
+
 def render_chat_replies(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The very text that the bot owes each message: a report, help, a hint or a refusal."""
+    """The very text that the bot owes each message: a report, help, a hint or a refusal.
+
+    A reload gets the reply for success; ``answer_reload_requests`` tells how each really went.
+    """
     return chat.render_chat_replies(
         route_chat_commands(spark, sf_dir), answer_report_requests(spark, sf_dir)
     )

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdside.operators import lookups
-from crowdside.queries.common import FIGURES_SQL, NETS_SQL, RETAIL_NET_SQL
+from crowdside.plans.market_lookup import look_up_market
+from crowdside.queries.common import FIGURES_SQL, NETS_SQL, REPORT_CLOCK, RETAIL_NET_SQL
 from crowdside.schemas import POSITION_KEY, POSITIONS, RATIOS, RAW_PAGES, VERSION, TableSpec
 from crowdside.sources.inputs import read_table
 from crowdside.sources.store import Store
@@ -74,6 +75,12 @@ UNION ALL SELECT market_id, 'dated', report_date, html_content, fetched_at, payl
 FROM raw_pages WHERE report_date = DATE '2023-12-21'"""
 
 
+def lookup_market(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The report, newest records and newest page of market 1, and the same for market 0."""
+    store = Store(spark, sf_dir)
+    return look_up_market(store, 1, REPORT_CLOCK).union(look_up_market(store, 0, REPORT_CLOCK))
+
+
 def preview_stored_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five newest rows of each stored table, with all their columns as JSON."""
 

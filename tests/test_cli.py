@@ -91,3 +91,20 @@ def test_wrong_table_is_refused_and_an_empty_inbox_means_wait(command, awkward,
 def test_count_below_one_is_a_usage_error(command):
     with pytest.raises(SystemExit, match="2"):
         command("show-ratios --count 0")
+
+
+def test_lookups_take_a_market_and_can_write_instead_of_printing(spark, awkward, capsys, tmp_path):
+    for name in ("report", "lookup", "show", "show --product mtx", "show-ratios", "show-page"):
+        assert main([*name.split(), "--store", awkward, "--market", "2"], spark) == 0
+        printed = map(json.loads, capsys.readouterr().out.splitlines())
+        assert {row["market_id"] for row in printed} == {2}
+    assert main(["show-page", "--store", awkward, "--output", f"{tmp_path}/pages"], spark) == 0
+    assert capsys.readouterr().out == ""
+    assert spark.read.parquet(f"{tmp_path}/pages").count() == 4
+
+
+def test_waiting_market_does_not_hide_a_failed_one(spark, command, tmp_path):
+    bodies = enumerate([delimited(ratio_cells()), "unreadable"])
+    rows = [(number, number, utc("2025-04-19T07:05"), body) for number, body in bodies]
+    frame(spark, "ratio_payloads", rows).write.parquet(f"{tmp_path}/payloads")
+    assert command(f"ingest-ratios --input {tmp_path}/payloads --dry-run") == (3, [])

@@ -41,6 +41,7 @@ STATED = [
     (history.positions_as_of, history.POSITIONS_AS_OF_SQL),
     (chat.route_chat_commands, chat.REPLY_KINDS_SQL),
     (chat.answer_report_requests, chat.ANSWERED_REQUESTS_SQL),
+    (chat.correction_notices, chat.CORRECTION_NOTICES_SQL),
     (chat.render_chat_replies, chat.REPLY_TEXTS_SQL),
     (series.retail_daily_change, series.RETAIL_CHANGES_SQL),
     (series.retail_rolling_zscore, series.RETAIL_ZSCORES_SQL),

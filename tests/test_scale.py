@@ -10,19 +10,16 @@ from pyspark.sql import functions as F
 from crowdside.cli import ready_made_queries
 from crowdside.models.restatements import first_versions
 from crowdside.operators import skew
+from crowdside.operators.lookups import lookup_raw_page
 from crowdside.operators.timeline import over_timelines
 from crowdside.schemas import INPUTS
 from crowdside.sources.inputs import read_table
 from crowdside.sources.scratch import scratch_root
-from tests.support import assert_same_rows, rows_of, values_of
+from tests.support import assert_same_rows, inputs_of, plan_of, rows_of, values_of
 
 QUERIES = ready_made_queries()
 
 
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture
 def lopsided(spark):
     """30,000 rows, of which key 0 holds a third."""
@@ -91,7 +88,8 @@ def test_hot_key_is_cut_into_even_slices(lopsided, configure):
 def test_empty_tables_give_no_rows_and_no_plan_has_a_cross_join(spark, no_rows, name):
     result = QUERIES[name](spark, no_rows)
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
-    assert result.collect() == []
+    markets_asked_for = 2 if name == "lookup_market" else 0
+    assert len(result.collect()) == markets_asked_for
 
 
 @pytest.mark.parametrize(
@@ -125,9 +123,7 @@ def test_leading_rows_are_chosen_before_the_shuffle(spark, supplied):
 def test_scan_that_fills_the_cluster_shuffles_no_document(spark, supplied, configure):
     configure("spark.sql.files.maxPartitionBytes", 200)
     for name in ("parse_position_pages", "ingest_health_daily", "unchanged_downloads"):
-        plan = QUERIES[name](spark, supplied)._jdf.queryExecution()
-        described = spark._jvm.PythonSQLUtils.explainString(plan, "formatted")
-        shuffled = re.findall(r"\) Exchange\nInput (.*)", described)
+        shuffled = inputs_of(QUERIES[name](spark, supplied), "Exchange")
         assert shuffled and not any("body#" in columns for columns in shuffled)
 
 
@@ -151,6 +147,24 @@ def test_filters_and_projections_reach_the_scan(spark, supplied, configure):
     assert not re.search("fetched_at|payload_id|put_volume", plan)
 
 
+def test_newest_rows_are_found_without_sorting_history(spark, supplied, configure):
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    report, latest = (
+        plan_of(QUERIES[n](spark, supplied)) for n in ("daily_report", "latest_per_product")
+    )
+    assert "In(product, [imtx,mtx])" in report and "struct<market_id:bigint>" in report
+    assert all("HashAggregate" in plan and "Sort" not in plan for plan in (report, latest))
+
+
+def test_newest_pages_are_neither_sorted_nor_shuffled(spark, supplied, configure):
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    archive = read_table(spark, supplied, "raw_pages")
+    pages = lookup_raw_page(archive)
+    assert re.search(r"PushedFilters: .*(In|EqualTo)\(report_date.*html_content", plan_of(pages))
+    assert not any("html_content" in columns for columns in inputs_of(pages, "(?:Exchange|Sort)"))
+    assert plan_of(lookup_raw_page(archive, market_id=1)).count("EqualTo(market_id,1)") == 2
+
+
 def test_scratch_space_is_the_folder_that_the_session_names(spark):
     assert scratch_root(spark) == spark.conf.get("spark.checkpoint.dir")
 
