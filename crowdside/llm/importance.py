@@ -16,7 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crowdside.llm.corpus import annotate, attach, identified_texts, uniform_draw, whole_text, workspace
+from crowdside.llm.corpus import (
+    annotate,
+    attach,
+    identified_texts,
+    uniform_draw,
+    whole_text,
+    workspace,
+)
 from crowdside.llm.totals import sum_over
 from crowdside.llm.words import Words, ngrams, run_sums, slots_of, split_words
 from crowdside.sources.scratch import checkpoint
@@ -77,7 +84,8 @@ def importance_resample(
     with workspace(docs.sparkSession) as stage:
         drawn = stage(weights).orderBy((F.col("log_weight") + gumbel).desc(), "doc_id")
         results = _with_rank(drawn, "draw_rank")
-    return attach(docs, results).withColumn("kept", F.coalesce(F.col("draw_rank") <= k, F.lit(False)))
+    is_drawn = F.coalesce(F.col("draw_rank") <= k, F.lit(False))
+    return attach(docs, results).withColumn("kept", is_drawn)
 
 
 def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -1,4 +1,4 @@
-"""A Jaccard threshold as an exact fraction, so that a pair right at it is never lost to rounding."""
+"""A Jaccard threshold as an exact fraction, so that rounding loses no pair right at it."""
 
 from __future__ import annotations
 

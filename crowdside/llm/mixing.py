@@ -17,13 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdside.functions.binding import literal_map
-from crowdside.llm.corpus import (
-    annotate,
-    uniform_draw,
-    unused_name,
-    whole_text,
-    workspace,
-)
+from crowdside.llm.corpus import annotate, uniform_draw, unused_name, whole_text, workspace
 from crowdside.llm.totals import sum_over
 from crowdside.llm.words import run_sums, slots_of, split_words
 
@@ -78,8 +72,8 @@ def fit_domain_classifier(
     a whole text is therefore scaled down to that of ``evidence_words`` words. More than
     ``MAX_DOMAINS`` labels are refused.
     """
-    rows = labelled.select(F.col("domain").cast("string").alias("domain"), whole_text().alias("text"))
-    rows = rows.dropna()
+    label = F.col("domain").cast("string").alias("domain")
+    rows = labelled.select(label, whole_text().alias("text")).dropna()
     sizes = dict(sorted(rows.groupBy("domain").count().take(MAX_DOMAINS + 1)))
     if len(sizes) > MAX_DOMAINS:
         raise ValueError(f"domain has more than {MAX_DOMAINS} different values")
@@ -87,7 +81,8 @@ def fit_domain_classifier(
     def count(counts: np.ndarray, batch: pa.RecordBatch) -> None:
         for words in split_words(batch["text"]):
             domains = np.repeat(batch["domain"][words.rows].to_numpy(), words.counts)
-            np.add.at(counts.ravel(), slots_of(words.hashes, feature_bits) * len(sizes) + domains, 1)
+            slots = slots_of(words.hashes, feature_bits)
+            np.add.at(counts.ravel(), slots * len(sizes) + domains, 1)
 
     numbers = literal_map({domain: number for number, domain in enumerate(sizes)}, "int")
     numbered = rows.withColumn("domain", numbers[F.col("domain")])
@@ -132,9 +127,9 @@ def fit_mixture(
         lengths, posteriors = classifier.predict(texts)
         return [lengths, list(posteriors)]
 
+    classified = annotate(docs, whole_text(), classify, "n_words long, posteriors array<double>")
     with workspace(docs.sparkSession) as stage:
-        memberships = annotate(docs, whole_text(), classify, "n_words long, posteriors array<double>")
-        memberships = stage(memberships.select("n_words", "posteriors").hint("rebalance"))
+        memberships = stage(classified.select("n_words", "posteriors").hint("rebalance"))
         gram = sum_over(memberships, add_products, (len(domains),) * 2, float)
         targets = shares / shares.sum() * budget * gram.sum()
 

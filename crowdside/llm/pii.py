@@ -33,6 +33,8 @@ from crowdside.sources.scratch import checkpoint
 
 DISCOVERED = "identifier"
 
+_MENTION = "doc_id long, start int, end int, is_seed boolean, value string, patterns array<string>"
+
 _CONTEXT_CHARS = 120
 _CONTEXT_WORD = re.compile(r"[^\W\d_]+")
 
@@ -65,7 +67,7 @@ def find_personal_data(
         )
 
     def seeds(texts: pa.Array) -> list[list]:
-        return [[seed_spans(text) if may_hold_identifiers(text) else [] for text in texts.to_pylist()]]
+        return [[seed_spans(t) if may_hold_identifiers(t) else [] for t in texts.to_pylist()]]
 
     found = attach(annotate(docs, whole_text(), seeds, f"spans {SPANS}"), discovered)
     return found.withColumn("spans", F.concat("spans", F.coalesce(name, F.array()))).drop(name)
@@ -88,8 +90,7 @@ def _mentions(texts: DataFrame) -> DataFrame:
         if rows:
             yield map(list, zip(*rows))
 
-    fields = "doc_id long, start int, end int, is_seed boolean, value string, patterns array<string>"
-    return map_batches(texts, extract, fields).withColumn("value", F.xxhash64(F.lower("value")))
+    return map_batches(texts, extract, _MENTION).withColumn("value", F.xxhash64(F.lower("value")))
 
 
 def _patterns(text: str, start: int, end: int) -> list[str]:

@@ -154,7 +154,8 @@ WITH RECURSIVE words AS (
         '[^\x20\x09-\x0D]+') AS words
     FROM documents),
 shingles AS (
-    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER text, lead(word, 2) OVER text) AS shingle
+    SELECT DISTINCT doc_id,
+        concat_ws(' ', word, lead(word) OVER text, lead(word, 2) OVER text) AS shingle
     FROM (SELECT doc_id, len(words) AS n, unnest(words) AS word, unnest(range(len(words))) AS place
         FROM words)
     WINDOW text AS (PARTITION BY doc_id ORDER BY place) QUALIFY place = 0 OR place + 3 <= n),
@@ -168,7 +169,8 @@ links AS (
     HAVING 100 * count(*) >= 85 * (a.n_shingles + b.n_shingles - count(*))),
 reached(doc_id, other_id) AS (
     SELECT doc_id, doc_id FROM documents
-    UNION SELECT reached.doc_id, links.other_id FROM reached JOIN links ON links.doc_id = reached.other_id)
+    UNION SELECT reached.doc_id, links.other_id
+    FROM reached JOIN links ON links.doc_id = reached.other_id)
 SELECT doc_id, n_shingles, min(other_id) AS component_id, doc_id = component_id AS kept
 FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles"""
 

@@ -26,7 +26,16 @@ def test_names_tell_all_different_texts_apart_when_a_third_are_copies(spark, mon
     monkeypatch.setattr(block_naming, "_BUCKETS", buckets)
     rng = random.Random(0)
     texts = ["".join(rng.choices("aaaab é\n\0", k=rng.randint(0, 10))) for _ in range(600)]
-    texts += [None, " ", "\t\r", "a\xa0b", "a \v\fb", "A b", "aaaa", "aaaaaaaa"] + ["copy of a"] * 300
+    texts += [
+        None,
+        " ",
+        "\t\r",
+        "a\xa0b",
+        "a \v\fb",
+        "A b",
+        "aaaa",
+        "aaaaaaaa",
+    ] + ["copy of a"] * 300
     found = find_exact_duplicates(documents(spark, texts), block_bytes=4)
     assert by_id(found, *RESULT) == brute_force(texts)
 

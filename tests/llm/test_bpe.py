@@ -23,7 +23,9 @@ def ranks():
 def test_cutting_texts_changes_no_id(spark, ranks, chunk_chars):
     rng = random.Random(chunk_chars)
     texts = ["".join(rng.choices(PIECES, k=rng.randint(0, 60))) for _ in range(1000)] + [None]
-    whole = tiktoken.Encoding("whole", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    whole = tiktoken.Encoding(
+        "whole", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     result = decode_tokens(encode_texts(documents(spark, texts), ranks, chunk_chars), ranks)
     assert list(by_id(result, "token_ids", "decoded").values()) == [
         (whole.encode_ordinary(text or ""), (text or "").encode()) for text in texts
@@ -38,5 +40,7 @@ def test_very_long_runs_without_a_boundary_round_trip(spark, ranks):
 
 def test_decoding_gives_raw_bytes_and_null_for_unknown_ids(spark, ranks):
     lists = [[ranks[b"\xe6"]], [], None, [None], [-1], [len(ranks) + 1]]
-    result = decode_tokens(frame(spark, "doc_id long, token_ids array<int>", enumerate(lists)), ranks)
+    result = decode_tokens(
+        frame(spark, "doc_id long, token_ids array<int>", enumerate(lists)), ranks
+    )
     assert list(by_id(result, "decoded").values()) == [b"\xe6", b"", None, None, None, None]

@@ -14,7 +14,9 @@ SPARK_SEED = 42
 
 def digests(text):
     paragraphs = {line.strip() for line in (text or "").encode().split(b"\n")} - {b""}
-    return {int.from_bytes(xxhash.xxh64_digest(p, SPARK_SEED), "big", signed=True) for p in paragraphs}
+    return {
+        int.from_bytes(xxhash.xxh64_digest(p, SPARK_SEED), "big", signed=True) for p in paragraphs
+    }
 
 
 def paragraphs(numbers):
@@ -23,7 +25,9 @@ def paragraphs(numbers):
 
 def compared(spark, pairs, **options):
     rows = [(number, *pair) for number, pair in enumerate(pairs)]
-    return compare_versions(frame(spark, "doc_id long, text string, new string", rows), "new", **options)
+    return compare_versions(
+        frame(spark, "doc_id long, text string, new string", rows), "new", **options
+    )
 
 
 def test_peeling_recovers_exactly_the_differing_paragraphs(spark):
@@ -35,7 +39,9 @@ def test_peeling_recovers_exactly_the_differing_paragraphs(spark):
     pairs += [(None, ""), (" \n\r\n", "a"), ("a\na\nb", "b \r\n\na")]
     for width in (1, 8):
         changes = by_id(compared(spark, pairs, width=width), "new_change").values()
-        for (old, new), change in zip(([*map(digests, pair)] for pair in pairs), changes, strict=True):
+        for (old, new), change in zip(
+            ([*map(digests, pair)] for pair in pairs), changes, strict=True
+        ):
             assert (change["removed"], change["added"]) == (sorted(old - new), sorted(new - old))
             assert change["likeness"] == (len(old & new) / len(old | new) if old | new else 1)
 
@@ -50,7 +56,9 @@ def test_table_grows_with_the_difference_and_not_with_the_text(spark):
 
 def test_fingerprint_depends_on_the_set_of_paragraphs(spark):
     texts = ["a\nb", "b\n\na\na", "a\nB", None, " "]
-    first, same, other, *blank = by_id(fingerprint_texts(documents(spark, texts)), "fingerprint").values()
+    first, same, other, *blank = by_id(
+        fingerprint_texts(documents(spark, texts)), "fingerprint"
+    ).values()
     assert first == same != other
     assert blank == ["0" * len(first)] * 2
 

@@ -46,7 +46,9 @@ def test_whole_text_decides_and_narrow_margins_are_rejected(spark, dictionaries)
 
 def test_without_letters_or_languages_nothing_is_determined(spark, dictionaries):
     columns = "lang_pred", "score", "rejected"
-    assert set(identified(spark, [None, "", "12 ½ _!"], dictionaries, *columns)) == {("und", 0, True)}
+    assert set(
+        identified(spark, [None, "", "12 ½ _!"], dictionaries, *columns)
+    ) == {("und", 0, True)}
     assert identified(spark, ["kaki"], {}, *columns) == [("und", 0, True)]
 
 

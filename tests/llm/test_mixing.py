@@ -15,7 +15,9 @@ LANGS = ["ka"] * 1400 + ["be"] * 400 + ["zh"] * 200
 @pytest.fixture(scope="module")
 def classifier(spark):
     rng = random.Random(0)
-    rows = [(lang, prose(rng, lang)) for lang in list(SYLLABLES) * 100] + [(None, "x"), ("ka", None)]
+    rows = [
+        (lang, prose(rng, lang)) for lang in list(SYLLABLES) * 100
+    ] + [(None, "x"), ("ka", None)]
     labelled = frame(spark, "domain string, text string", rows)
     return mixing.fit_domain_classifier(labelled, feature_bits=12, evidence_words=4)
 
@@ -71,4 +73,6 @@ def test_without_labels_every_rate_is_the_budget(spark):
     docs = documents(spark, ["some words", None, ""])
     classifier = mixing.fit_domain_classifier(frame(spark, "domain string, text string", []))
     rated = mixing.assign_rates(docs, mixing.fit_mixture(docs, classifier, {"ka": 1}, budget=2.0))
-    assert values_of(rated, "n_words", "posteriors", "copies") == [(0, [], 2), (0, [], 2), (2, [], 2)]
+    assert values_of(
+        rated, "n_words", "posteriors", "copies"
+    ) == [(0, [], 2), (0, [], 2), (2, [], 2)]

@@ -8,7 +8,18 @@ from crowdside.llm.pii_seeds import SEED_KINDS, seed_spans
 from crowdside.llm.spans import redact
 from tests.llm.corpora import as_tuples, by_id, documents
 
-PIECES = [*"@@...-- _+(a0é٣", "b.c", "@x.org", "1.2", ".255", ".256", "+1 (", "555", "4242 4242", "0000"]
+PIECES = [
+    *"@@...-- _+(a0é٣",
+    "b.c",
+    "@x.org",
+    "1.2",
+    ".255",
+    ".256",
+    "+1 (",
+    "555",
+    "4242 4242",
+    "0000",
+]
 
 
 def brute_force(text):

@@ -14,7 +14,9 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 def table(spark, texts, langs=None):
     langs = langs or ["ka"] * len(texts)
-    return frame(spark, SCHEMA, [(i, t, langs[i], "web", len(t or "")) for i, t in enumerate(texts)])
+    return frame(
+        spark, SCHEMA, [(i, t, langs[i], "web", len(t or "")) for i, t in enumerate(texts)]
+    )
 
 
 def test_language_stage_relabels_and_drops_what_it_rejects(spark, supplied):
@@ -45,7 +47,9 @@ def test_near_stage_keeps_one_row_of_each_group(spark, supplied):
 def test_stage_takes_odd_rows_extra_columns_and_no_rows(spark, supplied, name, stage):
     long = (1, prose(random.Random(0), words=60_000), "ka", None, None)
     rows = [long, long, (None,) * 5, (2, "", None, "web", 0), (None, "kaki kuro", None, None, 9)]
-    extra = {column: F.lit("extra") for column in ("kept", "rejected", "copy", "copies", "token_ids")}
+    extra = {
+        column: F.lit("extra") for column in ("kept", "rejected", "copy", "copies", "token_ids")
+    }
     result, nothing = (
         stage(spark, frame(spark, SCHEMA, some).withColumns(extra), supplied) for some in (rows, [])
     )

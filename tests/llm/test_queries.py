@@ -46,7 +46,9 @@ def test_query_equals_its_sql(spark, supplied, query, sql):
     ],
     ids=["secret_scans", "personal_data"],
 )
-def test_span_reports_count_and_digest_the_base_kinds(spark, supplied, docs, query, brute_force, kinds):
+def test_span_reports_count_and_digest_the_base_kinds(
+    spark, supplied, docs, query, brute_force, kinds
+):
     def report(text):
         spans = brute_force(text)
         counts = Counter(kind for kind, _, _ in spans)

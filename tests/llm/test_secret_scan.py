@@ -11,7 +11,7 @@ from crowdside.llm.secret_scan import find_secrets, has_bech32_checksum
 from crowdside.llm.spans import redact
 from tests.llm.corpora import as_tuples, by_id, documents
 
-ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 PIECES = [
     *("password", "PassWD", "secret", "secretoken", "ſecret", "toKen", "api_key", "APIKEY"),
     *("token=", "=", ": ", " = '", '":"', " ", "\n", "é", "𝒵", "İ", "AKIA", "akia"),
@@ -20,7 +20,11 @@ PIECES = [
 
 
 def brute_force(text):
-    rules = [("assign", ASSIGN, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
+    rules = [
+        ("assign", ASSIGN, 2, 12),
+        ("access", "AKIA[A-Z0-9]+", 0, 18),
+        ("hex", "[0-9a-f]+", 0, 16),
+    ]
     found = [
         (kind, *match.span())
         for kind, pattern, group, least in rules
@@ -35,7 +39,8 @@ def scanned(spark, texts):
 
 
 def with_crc32(body):
-    digits, value = string.digits + string.ascii_uppercase + string.ascii_lowercase, zlib.crc32(body.encode())
+    digits = string.digits + string.ascii_uppercase + string.ascii_lowercase
+    value = zlib.crc32(body.encode())
     return body + "".join(digits[value // 62**place % 62] for place in reversed(range(6)))
 
 
@@ -50,7 +55,12 @@ def test_prefilter_loses_no_match_of_the_plain_patterns(spark):
 
 def test_token_counts_only_with_its_checksum(spark):
     token = with_crc32("MadeUp" * 5)
-    texts = [f"ghp_{token}", f"é npm_{token}.", f"ghp_{token.replace('M', 'N', 1)}", f"ghp_{token}x"]
+    texts = [
+        f"ghp_{token}",
+        f"é npm_{token}.",
+        f"ghp_{token.replace('M', 'N', 1)}",
+        f"ghp_{token}x",
+    ]
     assert scanned(spark, texts) == [[("github", 0, 40)], [("npm", 2, 42)], [], []]
 
 
