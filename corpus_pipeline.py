@@ -42,7 +42,8 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     cleaned = remove_repeated_lines(_documents(spark, docs))
     has_rest = (F.size("removed_lines") == 0) | F.col("text").rlike(f"[^{SPACES}]")
-    return cleaned.where(has_rest).withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
+    n_chars = F.length("text").cast("long")
+    return cleaned.where(has_rest).withColumn("n_chars", n_chars).select(COLUMNS)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
