@@ -11,6 +11,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -39,17 +40,22 @@ EXIT_CODES = {
 }
 
 
-def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The functions of ``crowdside.queries`` that take a session and a source folder, by name."""
-    found = pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
+def queries_of(*modules: ModuleType) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The functions of ``modules`` that take a session and a source folder, by name."""
     return {
         name: function
-        for module in (importlib.import_module(entry.name) for entry in found)
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if list(inspect.signature(function).parameters) == ["spark", "sf_dir"]
     }
 
 
+def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The queries of all modules of ``crowdside.queries``."""
+    found = pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
+    return queries_of(*(importlib.import_module(entry.name) for entry in found))
+
+
 def _count(text: str) -> int:
     if int(text) < 1:
         raise argparse.ArgumentTypeError("must be at least 1")
