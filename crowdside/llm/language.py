@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from crowdside.functions.binding import literal_map
 from crowdside.llm.corpus import annotate, whole_text
+from crowdside.llm.words import letters_only
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
@@ -31,9 +32,6 @@ _LEVEL = 5
 # A piece that hardly shrinks is stored as it is, whatever the dictionary. This tail always shrinks.
 _TAIL = bytes(32)
 
-# ASCII digits and punctuation say more about a text's genre than its language, so they are blanked.
-_LETTERS_ONLY = bytes(byte if byte > 0x7F or chr(byte).isalpha() else 0x20 for byte in range(256))
-
 
 def fit_dictionaries(
     labelled: DataFrame, sample_rows: int = 512, excerpt_chars: int = 256
@@ -105,7 +103,8 @@ def identify_languages(
 
 
 def _plain(text: str) -> bytes:
-    return b" ".join([b"", *text.lower().encode().translate(_LETTERS_ONLY).split(), b""])
+    """Just the words, as digits and punctuation tell a text's genre rather than its language."""
+    return b" ".join([b"", *letters_only(text.lower()).split(), b""])
 
 
 def _compressor(content: bytes, largest: int) -> zstandard.ZstdCompressor:

@@ -9,7 +9,6 @@ of forms that no expression foresaw, and patterns in which no seed ever stood.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -27,8 +26,10 @@ from crowdside.llm.corpus import (
     whole_text,
     workspace,
 )
+from crowdside.llm.phrases import with_occurrences
 from crowdside.llm.pii_seeds import candidate_spans, may_hold_identifiers, seed_spans
 from crowdside.llm.spans import SPANS
+from crowdside.llm.words import letters_only
 from crowdside.sources.scratch import checkpoint
 
 DISCOVERED = "identifier"
@@ -36,29 +37,36 @@ DISCOVERED = "identifier"
 _MENTION = "doc_id long, start int, end int, is_seed boolean, value string, patterns array<string>"
 
 _CONTEXT_CHARS = 120
-_CONTEXT_WORD = re.compile(r"[^\W\d_]+")
 
-# How many words before and after a value each of its patterns has.
-_PATTERN_SHAPES = ((1, 0), (2, 0), (3, 0), (1, 1), (0, 2))
+# How many words a pattern has that stands before a value, or after it.
+_WORDS_BEFORE, _WORDS_AFTER = (1, 2, 3), (2, 3)
 
 
 def find_personal_data(
-    docs: DataFrame, min_confidence: float = 0.7, min_support: int = 3, iterations: int = 4
+    docs: DataFrame,
+    min_confidence: float = 0.7,
+    min_support: int = 3,
+    min_specificity: float = 0.02,
+    iterations: int = 4,
 ) -> DataFrame:
     """Add ``spans``: the seeds of ``pii_seeds``, then by start those of the kind ``identifier``.
 
-    A pattern counts each different value once, so copies of a document lend it no support. It is
-    trusted if ``min_support`` known values stand in it and its confidence reaches
-    ``min_confidence``. A discovered value is reported wherever it occurs. Discovery ends when
-    nothing is added, or after ``iterations`` turns, since each strays further from the seeds.
+    Words form a pattern only if a value stands next to at least the share ``min_specificity`` of
+    all their occurrences, which rules out the likes of ``the _``. A pattern counts each different
+    value once, so copies of a document lend it no support. It is trusted if ``min_support`` known
+    values stand in it and its confidence reaches ``min_confidence``. A discovered value is reported
+    wherever it occurs. Discovery ends when nothing is added, or after ``iterations`` turns, since
+    each strays further from the seeds.
 
     A null or empty text has no spans. A row without a ``doc_id`` gets its seeds only and teaches
     nothing. ``spans.redact`` masks the findings.
     """
-    name = unused_name()
+    texts, name = identified_texts(docs), unused_name()
     with workspace(docs.sparkSession) as stage:
-        mentions = stage(_mentions(identified_texts(docs)))
-        values = _bootstrap(mentions, min_confidence, min_support, iterations, stage)
+        mentions = stage(_mentions(texts))
+        edges = stage(_edges(mentions, texts, min_support, min_specificity, stage))
+        seed_values = mentions.where("is_seed").select("value").distinct()
+        values = _bootstrap(edges, seed_values, min_confidence, min_support, iterations, stage)
         span = F.struct(F.lit(DISCOVERED).alias("kind"), "start", "end")
         discovered = checkpoint(
             look_up(mentions.where("NOT is_seed").drop("patterns"), values, "value")
@@ -97,21 +105,35 @@ def _patterns(text: str, start: int, end: int) -> list[str]:
     """The words next to a span on its own line, in each shape for which there are enough."""
     before = text[max(0, start - _CONTEXT_CHARS) : start].rpartition("\n")[2]
     after = text[end : end + _CONTEXT_CHARS].partition("\n")[0]
-    left, right = (_CONTEXT_WORD.findall(side.lower()) for side in (before, after))
-    return [
-        " ".join([*left[len(left) - to_left :], "_", *right[:to_right]])
-        for to_left, to_right in _PATTERN_SHAPES
-        if to_left <= len(left) and to_right <= len(right)
-    ]
+    left, right = (letters_only(side).lower().split() for side in (before, after))
+    patterns = [[*left[-count:], b"_"] for count in _WORDS_BEFORE if count <= len(left)]
+    patterns += [[b"_", *right[:count]] for count in _WORDS_AFTER if count <= len(right)]
+    return [b" ".join(pattern).decode() for pattern in patterns]
+
+
+def _edges(
+    mentions: DataFrame, texts: DataFrame, min_support: int, min_specificity: float, stage: Stage
+) -> DataFrame:
+    """The graph: each ``pattern`` that could come to be trusted, with each ``value`` in it."""
+    uses = mentions.select(F.explode("patterns").alias("pattern"), "value")
+    uses = stage(uses.groupBy("pattern", "value").count())
+    is_varied = (F.count("*") >= min_support).alias("is_varied")
+    patterns = uses.groupBy("pattern").agg(F.sum("count").alias("uses"), is_varied)
+    patterns = with_occurrences(patterns.where("is_varied"), "pattern", texts, stage)
+    specific = patterns.where(F.col("uses") >= min_specificity * F.col("occurrences"))
+    return look_up(uses, specific, "pattern").select("pattern", "value")
 
 
 def _bootstrap(
-    mentions: DataFrame, min_confidence: float, min_support: int, iterations: int, stage: Stage
+    edges: DataFrame,
+    seeds: DataFrame,
+    min_confidence: float,
+    min_support: int,
+    iterations: int,
+    stage: Stage,
 ) -> DataFrame:
     """The seeds and the discovered values, each with its ``score``."""
-    edges = stage(mentions.select(F.explode("patterns").alias("pattern"), "value").distinct())
-    seeds = mentions.where("is_seed").select("value", F.lit(1.0).alias("score"))
-    values = seeds = stage(seeds.distinct())
+    values = seeds = stage(seeds.withColumn("score", F.lit(1.0)))
     known = values.count()
     for _ in range(iterations):
         # One unseen miss is counted against every pattern, so that none is ever certain.

@@ -20,6 +20,7 @@ SPACES = r"\x20\x09-\x0D"
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+_LETTERS_ONLY = bytes(byte if byte > 0x7F or chr(byte).isalpha() else 0x20 for byte in range(256))
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 # Texts are taken about this many bytes at a time, so that working arrays stay in the CPU's cache.
@@ -59,6 +60,11 @@ def split_words(texts: pa.Array) -> Iterator[Words]:
         )
 
 
+def letters_only(text: str) -> bytes:
+    """``text`` in UTF-8 with a blank for every ASCII character that is not a letter."""
+    return text.encode().translate(_LETTERS_ONLY)
+
+
 def ngrams(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``length`` words, and how many of them each text has.
 

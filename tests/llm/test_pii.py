@@ -82,6 +82,12 @@ def test_copies_of_one_seed_support_no_pattern(spark):
     assert discovered(spark, ["write to one@example.org"] * 300 + ["write to AB-123456"]) == set()
 
 
+def test_common_word_is_no_pattern_however_many_seeds_follow_it(spark):
+    texts = [*(f"The person{number}@example.org" for number in range(20)), "the AB-123456"]
+    assert discovered(spark, texts) == {"AB-123456"}
+    assert discovered(spark, [*texts, "(the) cat saw THE dog. " * 1000]) == set()
+
+
 def test_spans_count_code_points_to_the_end_of_very_long_texts(spark):
     filler = "a" * 400_000 + " " + "7" * 400_000 + " 𝒵"
     texts = [f"{filler} +1 (555) 010-0000 or a@example.org", "version 4.0", None, ""]
