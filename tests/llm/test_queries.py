@@ -4,8 +4,10 @@ import hashlib
 from collections import Counter
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 
+from crowdside.cli import queries_of
 from crowdside.llm import queries
 from tests.llm import test_pii, test_secret_scan
 from tests.llm.corpora import by_id
@@ -89,3 +91,10 @@ def test_mixture_has_the_target_weights(spark, supplied):
         words.update({name: row["rate"] * row["n_words"] * p for name, p in row["posteriors"]})
     relative = {name: count / words["de"] for name, count in words.items()}
     assert relative == pytest.approx({"en": 3, "de": 1, "fr": 1, "es": 1, "low_quality": 0.3}, 0.01)
+
+
+@pytest.mark.parametrize("name", ["quality_resampling", "soft_mixing", "language_id"])
+def test_queries_that_learn_take_empty_tables(spark, supplied, tmp_path, name):
+    for table in ("documents.parquet", "labels.parquet"):
+        pq.write_table(pq.read_table(f"{supplied}/{table}")[:0], tmp_path / table)
+    assert queries_of(queries)[name](spark, str(tmp_path)).collect() == []
