@@ -1,6 +1,6 @@
 """The store: merging by version, surviving stopped writes, and touching only what changes."""
 
-import random
+import re
 from datetime import date
 from itertools import permutations
 from pathlib import Path
@@ -133,18 +133,16 @@ def test_appends_keep_keys_unique_and_are_gathered_when_scattered(spark, store,
 
 
 def pages(spark, hour, days, markets):
-    """Pages of 20 kB of made-up noise, which no compression can hide in a shuffle."""
-    rng, fetched_at = random.Random(hour), utc(f"2024-03-01T{hour:02d}")
     keys = [(market, date(2024, 1, day)) for market in markets for day in days]
-    return frame(
-        spark, "raw_pages", [(*key, rng.randbytes(10_000).hex(), fetched_at, 1) for key in keys]
-    )
+    fetched_at = utc(f"2024-03-01T{hour:02d}")
+    return frame(spark, "raw_pages", [(*key, "<html>", fetched_at, 1) for key in keys])
 
 
-def shuffled_bytes(spark):
-    context = spark.sparkContext._jsc.sc()
-    context.listenerBus().waitUntilEmpty()
-    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+def shuffles_stored_pages(plan):
+    if plan.nodeName() == "Exchange":
+        return bool(re.search("FileScan.*html_content", plan.toString()))
+    children = plan.children()
+    return any(shuffles_stored_pages(children.apply(i)) for i in range(children.size()))
 
 
 @pytest.mark.parametrize("broadcast_rows", [1000, 0], ids=["few winners", "many winners"])
@@ -163,13 +161,21 @@ def test_merge_writes_only_the_days_that_it_changes(spark, store, configure, bro
     assert hours == [7] * 14 + [8]
 
 
-def test_small_batch_shuffles_no_stored_page(spark, store):
-    start = shuffled_bytes(spark)
-    store.upsert_raw_pages(pages(spark, 7, days=[1], markets=range(100)))
-    loaded = shuffled_bytes(spark)
-    store.upsert_raw_pages(pages(spark, 8, days=[1], markets=[0]))
-    assert shuffled_bytes(spark) - loaded < 100_000 < 1_000_000 < loaded - start
-    assert store.read(RAW_PAGES).count() == 100
+def test_small_batch_shuffles_no_stored_page(spark, store, configure, monkeypatch):
+    configure("spark.sql.adaptive.enabled", False)
+    store.upsert_raw_pages(pages(spark, 7, days=[1], markets=range(9)))
+    shuffled, publish = [], store_module.Table._publish
+
+    def inspect(table, periods, rows):
+        shuffled.append(shuffles_stored_pages(rows._jdf.queryExecution().executedPlan()))
+        publish(table, periods, rows)
+
+    monkeypatch.setattr(store_module.Table, "_publish", inspect)
+    configure(BROADCAST_ROWS, 1)
+    for hour, markets in ((8, [0]), (9, [0, 1])):
+        store.upsert_raw_pages(pages(spark, hour, [1], markets))
+    assert shuffled == [False, True]
+    assert store.read(RAW_PAGES).count() == 9
 
 
 def test_new_keys_are_appended_until_a_period_is_scattered(spark, store, monkeypatch):
