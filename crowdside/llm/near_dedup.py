@@ -6,8 +6,9 @@
    of once per band.
 3. A task compares the full sets of a group and returns a spanning forest, never all its links.
 4. A group too large for that is first compared in blocks. Afterwards only the documents outside
-   its largest component still have to meet the other blocks, so any number of near copies costs
-   time in proportion to that number, and no candidate is skipped.
+   its largest component still have to meet the other blocks, and of those only the ones that share
+   enough shingles with anything. So neither a flood of near copies nor a passage that very many
+   documents quote costs quadratic time, and no candidate is lost.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crowdside.llm.buckets import deal_records, reduce_buckets, take
 from crowdside.llm.corpus import (
     HOT_ROWS,
     Stage,
@@ -38,6 +40,9 @@ from crowdside.sources.scratch import checkpoint
 # A document weighs in a block as one for itself and one more for so many of its shingles.
 _SHINGLES_PER_WEIGHT = 2048
 
+_SHINGLE = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("is_shared", "?")])
+_SHINGLES_PER_BUCKET = 1 << 20
+
 
 def find_near_duplicates(
     docs: DataFrame,
@@ -71,13 +76,14 @@ def find_near_duplicates(
         candidates = stage(join_sized(texts, candidates, ["doc_id"], members.count()))
 
         def links(tiles: DataFrame) -> DataFrame:
-            return _links(tiles.join(candidates, "doc_id"), shingle_words, threshold)
-
-        groups = stage(members.groupBy("pivot").agg(_blocks(F.col("weight"), block_docs)))
-        members = look_up(members, groups, "pivot")
-        roots = connected_components(links(_within_blocks(members, groups)), HOT_ROWS)
-        if not groups.where("blocks > 1").isEmpty():
-            tiles = _across_blocks(members.where("blocks > 1"), roots, block_docs, stage)
+            return _links(look_up(stage(tiles), candidates, "doc_id"), shingle_words, threshold)
+
+        blocks = F.ceil(F.sum(_weight()) / block_docs).alias("blocks")
+        members = stage(look_up(members, members.groupBy("pivot").agg(blocks), "pivot"))
+        roots = connected_components(links(_within_blocks(members)), HOT_ROWS)
+        if not (split := members.where("blocks > 1")).isEmpty():
+            loners = _loners(split, candidates, shingle_words, threshold)
+            tiles = _across_blocks(split.join(loners, "doc_id", "anti"), roots, block_docs, stage)
             roots = connected_components(roots.unionByName(links(tiles)), HOT_ROWS)
 
         component = F.coalesce("root", "node").alias("component_id")
@@ -108,44 +114,74 @@ def _signed(texts: DataFrame, shingle_words: int, hasher: MinMaxHasher) -> DataF
             *columns, signatures = map(list, zip(*rows))
             yield [*columns, list(hasher.bands(np.stack(signatures)))]
 
-    return map_batches(texts, sign, "doc_id long, n_shingles long, digest binary, bands array<long>")
+    fields = "doc_id long, n_shingles long, digest binary, bands array<long>"
+    return map_batches(texts, sign, fields)
 
 
 def _gathered(signed: DataFrame, stage: Stage) -> DataFrame:
-    """Each document with the ``pivot`` of every band that it shares, and its ``weight``."""
+    """Each document with the ``pivot`` of every band that it shares."""
     bands = signed.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
-    pivots = bands.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
-    pivots = stage(pivots.where("pivot < last").drop("last"))
-    weight = (1 + F.col("n_shingles") / _SHINGLES_PER_WEIGHT).alias("weight")
-    gathered = join_sized(bands, pivots, ["band"], pivots.count())
-    return gathered.select("pivot", "doc_id", weight).distinct()
+    ends = bands.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
+    pivots = stage(ends.where("pivot < last").drop("last"))
+    return join_sized(bands, pivots, ["band"], pivots.count()).drop("band").distinct()
 
 
-def _blocks(weight: Column, block_docs: int) -> Column:
-    return F.ceil(F.sum(weight) / block_docs).alias("blocks")
+def _weight() -> Column:
+    return 1 + F.col("n_shingles") / _SHINGLES_PER_WEIGHT
 
 
 def _own_block(blocks: str) -> Column:
     return F.pmod(F.xxhash64("pivot", "doc_id"), F.col(blocks))
 
 
-def _within_blocks(members: DataFrame, groups: DataFrame) -> DataFrame:
+def _within_blocks(members: DataFrame) -> DataFrame:
     """One tile for each block of a group. The pivot is in all of them and ties them together."""
-    dealt = members.where("doc_id != pivot").select("pivot", "doc_id", _own_block("blocks"))
-    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    dealt = dealt.union(groups.select("pivot", "pivot", every_block))
-    tile = F.struct("pivot", "block").alias("tile")
-    return dealt.toDF("pivot", "doc_id", "block").select(tile, "doc_id")
+    tile = F.xxhash64("pivot", _own_block("blocks")).alias("tile")
+    return members.select(tile, F.explode(F.array("pivot", "doc_id")).alias("doc_id")).distinct()
 
 
-def _across_blocks(members: DataFrame, roots: DataFrame, block_docs: int, stage: Stage) -> DataFrame:
+def _loners(
+    members: DataFrame, texts: DataFrame, shingle_words: int, threshold: Threshold
+) -> DataFrame:
+    """The ``members`` with so many shingles of their own that they can be similar to no other."""
+
+    def once_each(shingles: np.ndarray) -> np.ndarray:
+        _, firsts, counts = np.unique(shingles["key"], return_index=True, return_counts=True)
+        different = take(shingles, firsts)
+        different["is_shared"] |= counts > 1
+        return different
+
+    def shingles_of(batch: pa.RecordBatch) -> np.ndarray:
+        sets = list(shingle_sets(batch["text"], shingle_words))
+        shingles = np.zeros(sum(map(len, sets)), _SHINGLE)
+        shingles["key"] = np.concatenate(sets)
+        shingles["doc_id"] = np.repeat(batch["doc_id"].to_numpy(), list(map(len, sets)))
+        return once_each(shingles)
+
+    def count_own(shingles: np.ndarray) -> Iterator[pa.RecordBatch]:
+        different = once_each(shingles)
+        counts = np.unique(different["doc_id"][~different["is_shared"]], return_counts=True)
+        yield pa.record_batch(list(counts), names=["doc_id", "own"])
+
+    sizes = members.select("doc_id", "n_shingles").distinct()
+    buckets = sizes.agg(F.sum("n_shingles")).first()[0] // _SHINGLES_PER_BUCKET
+    dealt = deal_records(texts.join(sizes, "doc_id", "semi"), shingles_of, buckets)
+    counted = reduce_buckets(dealt, _SHINGLE, count_own, "doc_id long, own long")
+    counted = counted.groupBy("doc_id").agg(F.sum("own").alias("own")).join(sizes, "doc_id")
+    shared = F.col("n_shingles") - F.col("own")
+    return counted.where(~threshold.is_met(shared, shared + F.col("n_shingles")))
+
+
+def _across_blocks(
+    members: DataFrame, roots: DataFrame, block_docs: int, stage: Stage
+) -> DataFrame:
     """Tiles in which each block of a group's strays meets its other strays and its core.
 
     The core is the component with most members. Blocks of strays are numbered before its blocks.
     """
     placed = members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     root = F.coalesce("root", "doc_id").alias("root")
-    placed = stage(placed.select("pivot", "doc_id", "weight", root))
+    placed = stage(placed.select("pivot", "doc_id", _weight().alias("weight"), root))
     parts = placed.groupBy("pivot", "root").agg(F.sum("weight").alias("weight"))
     layouts = parts.groupBy("pivot").agg(
         F.max_by("root", F.struct("weight", "root")).alias("core"),
@@ -158,12 +194,15 @@ def _across_blocks(members: DataFrame, roots: DataFrame, block_docs: int, stage:
     other = F.explode(F.sequence(F.lit(0), partners - 1))
     dealt = look_up(placed, layouts.where(strays > 0), "pivot")
     dealt = dealt.select("pivot", "doc_id", own.alias("own"), other.alias("other"))
-    tile = F.struct("pivot", F.least("own", "other"), F.greatest("own", "other")).alias("tile")
+    tile = F.xxhash64("pivot", F.least("own", "other"), F.greatest("own", "other")).alias("tile")
     return dealt.select(tile, "doc_id")
 
 
 def _links(tiles: DataFrame, shingle_words: int, threshold: Threshold) -> DataFrame:
-    """Each document of a tile as ``node``, with the least one that it reaches there as ``root``."""
+    """Each document of a tile as ``node``, with the least one that it reaches there as ``root``.
+
+    Two tiles that happen to have the same number are merely compared as one.
+    """
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles_of_batch in _whole_tiles(batches, shingle_words):
@@ -171,9 +210,7 @@ def _links(tiles: DataFrame, shingle_words: int, threshold: Threshold) -> DataFr
             if edges:
                 yield pa.record_batch(list(np.hstack(edges)), names=["node", "root"])
 
-    # Two tiles that happen to share a number are merely compared as one.
-    numbered = tiles.select(F.xxhash64("tile").alias("tile"), "doc_id", "text")
-    in_order = numbered.repartition("tile").sortWithinPartitions("tile", "doc_id")
+    in_order = tiles.repartition("tile").sortWithinPartitions("tile", "doc_id")
     return in_order.mapInArrow(link, "node long, root long")
 
 

@@ -59,18 +59,23 @@ def test_threshold_is_inclusive_and_long_texts_count_whole(spark):
     assert [component for _, component, _ in found.values()] == [0, 0, 2, 3, 4, 5, 4]
 
 
-def test_large_group_of_near_copies_is_compared_in_few_tiles(spark, monkeypatch):
+@pytest.mark.parametrize(
+    "own_words, components", [(1, 1), (55, 1500)], ids=["copies", "quotations"]
+)
+def test_large_group_is_compared_in_few_tiles(spark, monkeypatch, own_words, components):
     rng, dealt, links = random.Random(0), [], near_dedup._links
-    original = prose(rng, words=200)
+    passage = prose(rng, words=200)
 
     def counting(tiles, *others):
         dealt.append(tiles.count())
         return links(tiles, *others)
 
     monkeypatch.setattr(near_dedup, "_links", counting)
-    found = grouped(spark, [edited(rng, original, 1) for _ in range(1500)], block_docs=16)
-    assert {component for _, component, _ in found.values()} == {0}
-    assert sum(dealt) < 10 * 1500
+    texts = [f"{passage} {prose(rng, words=own_words)} {number}" for number in range(1500)]
+    found = grouped(spark, texts, block_docs=16)
+    assert len({component for _, component, _ in found.values()}) == components
+    within_blocks, across_blocks = dealt
+    assert within_blocks < 15 * 1500 and across_blocks == 0
 
 
 def test_minima_and_maxima_estimate_jaccard_without_bias():
