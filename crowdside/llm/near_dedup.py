@@ -72,8 +72,8 @@ def find_near_duplicates(
         classes = stage(classes.agg(*(F.min(name).alias(name) for name in ("node", "n_shingles"))))
         distinct = signed.join(classes.where("doc_id = node"), "doc_id", "semi")
         members = stage(_gathered(stage(distinct.drop("digest")), stage))
-        candidates = members.select("doc_id").distinct()
-        candidates = stage(join_sized(texts, candidates, ["doc_id"], members.count()))
+        wanted = join_sized(texts, members.select("doc_id").distinct(), ["doc_id"], members.count())
+        candidates = stage(wanted.dropDuplicates(["doc_id"]))
 
         def links(tiles: DataFrame) -> DataFrame:
             return _links(look_up(stage(tiles), candidates, "doc_id"), shingle_words, threshold)

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from crowdside.llm import near_dedup
 from crowdside.llm.minmax_hash import MinMaxHasher
@@ -78,6 +79,14 @@ def test_large_group_is_compared_in_few_tiles(spark, monkeypatch, own_words, com
     assert within_blocks < 15 * 1500 and across_blocks == 0
 
 
+def test_row_repeated_very_often_is_compared_once(spark):
+    text = prose(random.Random(0))
+    docs = documents(spark, [text, f"{text} more"])
+    flood = spark.range(100_000).select(F.lit(1).cast("long"), F.lit(f"{text} more"))
+    counts = find_near_duplicates(docs.union(flood)).groupBy("doc_id", "component_id").count()
+    assert by_id(counts, "component_id", "count") == {0: (0, 1), 1: (0, 100_001)}
+
+
 def test_minima_and_maxima_estimate_jaccard_without_bias():
     rng, hasher, agreements = np.random.default_rng(0), MinMaxHasher(0.8, 1e-7), []
     for _ in range(2000):
