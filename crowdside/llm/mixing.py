@@ -131,12 +131,14 @@ def fit_mixture(
     with workspace(docs.sparkSession) as stage:
         memberships = stage(classified.select("n_words", "posteriors").hint("rebalance"))
         gram = sum_over(memberships, add_products, (len(domains),) * 2, float)
-        targets = shares / shares.sum() * budget * gram.sum()
+        available = gram.sum(axis=0)
+        targets = shares / shares.sum() * budget * available.sum()
 
         # Weighting the squared errors by the inverse Gram matrix makes a step of length one safe.
-        # The ridge keeps it from chasing differences between domains that cannot be told apart.
-        metric = np.linalg.pinv(gram + 1e-2 * np.diag(gram.sum(axis=0)), hermitian=True)
-        expected, converged = first_rate * gram.sum(axis=0), False
+        # The ridge keeps it from chasing domains that cannot be told apart or cannot be filled.
+        ridge = 0.01 * available + np.maximum(targets - max_rate * available, 0)
+        metric = np.linalg.pinv(gram + np.diag(ridge), hermitian=True)
+        expected, converged = first_rate * available, False
         while not converged and len(steps) < max_steps:
             steps.append(metric @ (expected - targets))
             before, expected = expected, sum_over(memberships, add_expected, len(domains), float)

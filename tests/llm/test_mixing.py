@@ -1,6 +1,7 @@
 """Mixing by soft membership: posteriors of unseen text, and the totals that the rates give."""
 
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -65,6 +66,18 @@ def test_rates_stay_within_their_bounds_when_a_target_is_out_of_reach(docs, clas
     assert mixture.expected["zh"] < 0.5 * mixture.targets["zh"]
 
 
+@pytest.mark.parametrize("evidence_words, leaked", [(32, 0.0), (4, 0.1)], ids=["sharp", "soft"])
+def test_domain_that_the_corpus_lacks_leaves_the_others_on_target(
+    docs, classifier, evidence_words, leaked
+):
+    """Soft posteriors count a little of every text towards the absent domain."""
+    classifier = replace(classifier, evidence_words=evidence_words)
+    weights = dict.fromkeys(SYLLABLES, 1)
+    mixture = mixing.fit_mixture(docs.where("doc_id < 1800"), classifier, weights)
+    reached = {lang: mixture.expected[lang] / mixture.targets[lang] for lang in SYLLABLES}
+    assert reached == pytest.approx({"ka": 1, "be": 1, "zh": leaked}, abs=0.05)
+
+
 def test_descent_says_when_it_ran_out_of_steps(docs, classifier):
     assert not mixing.fit_mixture(docs, classifier, {"be": 1}, max_steps=1).converged
 
