@@ -6,6 +6,7 @@ its rows with columns added. Unless an operator says otherwise:
 * other columns pass through untouched, nulls included, and one that bears the name of an added
   column is replaced by it;
 * a null text counts as empty, and texts of any length are processed whole;
+* bytes that are not UTF-8 fail no job, and read as U+FFFD where characters matter;
 * rows that share a ``doc_id`` are copies of one document and all get its result;
 * an empty table gives an empty table with the same added columns.
 

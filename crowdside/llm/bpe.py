@@ -18,7 +18,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crowdside.llm.corpus import annotate, whole_text
+from crowdside.llm.corpus import annotate, unicode_text
 from crowdside.llm.words import SPACES, bounds_of
 
 Ranks = dict[bytes, int]
@@ -65,7 +65,7 @@ def encode_texts(docs: DataFrame, ranks: Ranks, chunk_chars: int = 32_768) -> Da
         offsets = bounds_of(np.array([len(own) for own in ids])).astype(np.int32)
         return [pa.ListArray.from_arrays(offsets, np.concatenate(ids))]
 
-    return annotate(docs, whole_text(), encode, "token_ids array<int>")
+    return annotate(docs, unicode_text(), encode, "token_ids array<int>")
 
 
 def decode_tokens(docs: DataFrame, ranks: Ranks) -> DataFrame:

@@ -30,6 +30,11 @@ def whole_text(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def unicode_text() -> Column:
+    """``whole_text`` for code that needs characters: bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(whole_text())
+
+
 def identified_texts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of the rows that have an id."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdside.functions.binding import literal_map
-from crowdside.llm.corpus import annotate, whole_text
+from crowdside.llm.corpus import annotate, unicode_text
 from crowdside.llm.words import letters_only
 
 UNDETERMINED = "und"
@@ -42,7 +42,7 @@ def fit_dictionaries(
     different texts, chosen by a hash of the text alone. Rows with a null ``lang`` or without a
     letter teach nothing. More than ``MAX_LANGUAGES`` labels are refused.
     """
-    rows = labelled.select(F.col("lang").cast("string").alias("lang"), whole_text().alias("text"))
+    rows = labelled.select(F.col("lang").cast("string").alias("lang"), unicode_text().alias("text"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     rows = rows.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(1 << 62)))
     sizes = rows.groupBy("lang").agg(F.approx_count_distinct("draw")).take(MAX_LANGUAGES + 1)
@@ -99,7 +99,7 @@ def identify_languages(
         return [predicted, scores, rejected]
 
     fields = "lang_pred string, score double, rejected boolean"
-    return annotate(docs, whole_text(), classify, fields)
+    return annotate(docs, unicode_text(), classify, fields)
 
 
 def _plain(text: str) -> bytes:

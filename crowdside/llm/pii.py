@@ -22,8 +22,8 @@ from crowdside.llm.corpus import (
     identified_texts,
     look_up,
     map_batches,
+    unicode_text,
     unused_name,
-    whole_text,
     workspace,
 )
 from crowdside.llm.phrases import with_occurrences
@@ -61,7 +61,7 @@ def find_personal_data(
     A null or empty text has no spans. A row without a ``doc_id`` gets its seeds only and teaches
     nothing. ``spans.redact`` masks the findings.
     """
-    texts, name = identified_texts(docs), unused_name()
+    texts, name = identified_texts(docs).withColumn("text", unicode_text()), unused_name()
     with workspace(docs.sparkSession) as stage:
         mentions = stage(_mentions(texts))
         edges = stage(_edges(mentions, texts, min_support, min_specificity, stage))
@@ -77,7 +77,7 @@ def find_personal_data(
     def seeds(texts: pa.Array) -> list[list]:
         return [[seed_spans(t) if may_hold_identifiers(t) else [] for t in texts.to_pylist()]]
 
-    found = attach(annotate(docs, whole_text(), seeds, f"spans {SPANS}"), discovered)
+    found = attach(annotate(docs, unicode_text(), seeds, f"spans {SPANS}"), discovered)
     return found.withColumn("spans", F.concat("spans", F.coalesce(name, F.array()))).drop(name)
 
 

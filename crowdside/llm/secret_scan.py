@@ -16,7 +16,7 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from crowdside.llm.corpus import annotate, whole_text
+from crowdside.llm.corpus import annotate, unicode_text
 from crowdside.llm.spans import SPANS, Span
 
 # Keywords are sought in a view of the text in which some characters are folded together. A run
@@ -107,7 +107,7 @@ def find_secrets(
         scanner = _Scanner(rules)
         return [[scanner.spans(text.as_py()) for text in texts]]
 
-    return annotate(docs, whole_text(), scan, f"spans {SPANS}")
+    return annotate(docs, unicode_text(), scan, f"spans {SPANS}")
 
 
 class _Scanner:

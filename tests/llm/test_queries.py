@@ -98,3 +98,11 @@ def test_queries_that_learn_take_empty_tables(spark, supplied, tmp_path, name):
     for table in ("documents.parquet", "labels.parquet"):
         pq.write_table(pq.read_table(f"{supplied}/{table}")[:0], tmp_path / table)
     assert queries_of(queries)[name](spark, str(tmp_path)).collect() == []
+
+
+def test_batches_are_bounded_unless_the_session_has_chosen(spark, configure):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    for expected in ("4m", "1m"):
+        queries.bound_batches(spark)
+        assert spark.conf.get(setting) == expected
+        configure(setting, "1m")
