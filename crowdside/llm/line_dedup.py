@@ -43,7 +43,16 @@ from crowdside.llm.prefix_filter import (
     prefix_lengths,
 )
 from crowdside.llm.totals import sum_over
-from crowdside.llm.words import SPACES, Words, bounds_of, mix, ranges, run_sums, slots_of, split_words
+from crowdside.llm.words import (
+    SPACES,
+    Words,
+    bounds_of,
+    mix,
+    ranges,
+    run_sums,
+    slots_of,
+    split_words,
+)
 from crowdside.operators.skew import join_sized
 from crowdside.sources.scratch import checkpoint
 
@@ -68,9 +77,8 @@ def remove_repeated_lines(
     with workspace(docs.sparkSession) as stage:
         sets = stage(_first_of_each_set(texts, threshold, count_bits))
         repeats = reduce(DataFrame.union, _near_repeats(sets, texts, threshold, list_rows, stage))
-        lines = sets.select(*_LINE, F.lit(False).alias("goes")).union(repeats.withColumn("goes", F.lit(True)))
-        gone = F.collect_list(F.when(F.col("goes"), F.col("line_no")))
-        survivors = F.array_except(F.collect_list("line_no"), gone).alias(name)
+        lines = sets.select(_LINE).unionByName(repeats.toDF("doc_id", "gone"), True)
+        survivors = F.array_except(F.collect_list("line_no"), F.collect_list("gone")).alias(name)
         kept = checkpoint(lines.repartition("doc_id").groupBy("doc_id").agg(survivors))
     return with_fields(attach(docs, kept), _without_repeats(F.col(name))).drop(name)
 
@@ -102,7 +110,7 @@ def _first_of_each_set(texts: DataFrame, threshold: Threshold, count_bits: int)
         for words in split_words(batch["text"]):
             np.add.at(counts, slots_of(words.hashes, count_bits), 1)
 
-    # Any order gives the right result as long as all lines use the same, so a byte per slot will do.
+    # Any order gives the right result if all lines use the same, so a byte per slot will do.
     counts = sum_over(texts.select("text"), count_words, 1 << count_bits)
     levels = np.minimum(2 * np.log2(counts + 1, dtype=np.float32), 63).astype(np.uint8)
     shared = texts.sparkSession.sparkContext.broadcast(levels)
@@ -135,9 +143,11 @@ def _line_sets(
     bit = np.uint64(1) << (scrambled & np.uint64(63))
     high_bits = np.bitwise_xor.reduceat(bit * (scrambled >> np.uint64(63)), starts)
     low_bits = np.bitwise_xor.reduceat(bit, starts) ^ high_bits
-    extremes = [pick.reduceat(h, starts) for h in (tokens, scrambled) for pick in (np.minimum, np.maximum)]
+    picks = np.minimum.reduceat, np.maximum.reduceat
+    extremes = [pick(hashes, starts) for hashes in (tokens, scrambled) for pick in picks]
     shown = prefix_lengths(sizes, threshold)
-    offsets, keys = 4 * bounds_of(shown).astype(np.int32), tokens[ranges(starts, shown)].astype("<u4")
+    keys = tokens[ranges(starts, shown)].astype("<u4")
+    offsets = keys.itemsize * bounds_of(shown).astype(np.int32)
     text = np.searchsorted(words.text_lines, lines, "right") - 1
     return [
         run_sums(tokens, sizes).view(np.int64),
@@ -185,7 +195,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: Threshold, stage: S
         .select(*_LINE, words.alias("words"))
     )
     others = sets.toDF("other_id", "other_no", "other_words")
-    compared = look_up(pairs, others, "other_id", "other_no").join(sets, _LINE)
+    compared = look_up(pairs, others, "other_id", "other_no")
+    compared = look_up(compared, sets, *_LINE, sized_by=pairs)
     overlap = F.array_size(F.array_intersect("words", "other_words")).cast("long")
     sizes = F.array_size("words").cast("long") + F.array_size("other_words")
     return compared.where(threshold.is_met(overlap, sizes)).select(_LINE).distinct()
