@@ -8,7 +8,7 @@ from typing import NamedTuple, TypeVar
 import numpy as np
 from pyspark.sql import Column
 
-Counts = TypeVar("Counts", np.ndarray, Column)
+Counts = TypeVar("Counts", int, np.ndarray, Column)
 
 
 class Threshold(NamedTuple):

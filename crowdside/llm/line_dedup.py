@@ -13,10 +13,8 @@ exact without listing the pairs within a large group of near copies.
 
 from __future__ import annotations
 
-import string
 from collections.abc import Iterator
 from functools import reduce
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +24,7 @@ from pyspark.sql import functions as F
 from crowdside.functions.binding import let
 from crowdside.llm.corpus import (
     Stage,
+    annotate,
     attach,
     identified_texts,
     look_up,
@@ -57,6 +56,7 @@ from crowdside.operators.skew import join_sized
 from crowdside.sources.scratch import checkpoint
 
 _LINE = ["doc_id", "line_no"]
+_FIRST_PARTNERS = 3
 
 
 def remove_repeated_lines(
@@ -89,8 +89,8 @@ def _near_repeats(
     """The lines of ``sets`` that are similar to an earlier one, as each search finds them."""
     marked = sets.withColumn("is_seeking", F.lit(True))
     listed = seeking = count_postings(sets)
-    for attempt in count():
-        search = Search(threshold, 3 * 64**attempt, list_rows, across_shards=attempt > 0)
+    search = Search(threshold, _FIRST_PARTNERS, list_rows, across_shards=False)
+    while True:
         pairs = stage(candidate_pairs(marked, listed, seeking, search))
         is_mark = (pairs.doc_id == pairs.other_id) & (pairs.line_no == pairs.other_no)
         repeats = stage(_verified(pairs.where(~is_mark), texts, threshold, stage))
@@ -101,6 +101,9 @@ def _near_repeats(
             return
         marked = join_sized(sets, unsettled, _LINE, remaining, "left").fillna(False)
         seeking = count_postings(marked.where("is_seeking"))
+        # The fewer lines are left, the more partners each can have for the same cost.
+        affordable = int(listed.sum() // seeking.sum()) * _FIRST_PARTNERS
+        search = Search(threshold, max(8 * search.partners, affordable), list_rows, True)
 
 
 def _first_of_each_set(texts: DataFrame, threshold: Threshold, count_bits: int) -> DataFrame:
@@ -186,20 +189,22 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: Threshold, stage: S
     def pick(lines: Column) -> Column:
         return F.transform("numbers", lambda number: F.struct(number, F.get(lines, number)))
 
-    lowered = F.translate("line", string.ascii_uppercase, string.ascii_lowercase)
-    words = F.array_distinct(F.array_remove(F.split(lowered, f"[{SPACES}]+"), ""))
-    sets = stage(
+    def is_similar(both: pa.Array) -> list[list[bool]]:
+        sides = (both.field(name).to_pylist() for name in ("line", "other_line"))
+        sets = zip(*((set(line.encode().lower().split()) for line in side) for side in sides))
+        return [[threshold.is_met(len(one & other), len(one) + len(other)) for one, other in sets]]
+
+    lines = stage(
         join_sized(texts, needed, ["doc_id"], 2 * pairs.count())
         .select("doc_id", F.inline(let(F.split("text", "\n"), pick)).alias("line_no", "line"))
+        .dropna()
         .distinct()
-        .select(*_LINE, words.alias("words"))
     )
-    others = sets.toDF("other_id", "other_no", "other_words")
+    others = lines.toDF("other_id", "other_no", "other_line")
     compared = look_up(pairs, others, "other_id", "other_no")
-    compared = look_up(compared, sets, *_LINE, sized_by=pairs)
-    overlap = F.array_size(F.array_intersect("words", "other_words")).cast("long")
-    sizes = F.array_size("words").cast("long") + F.array_size("other_words")
-    return compared.where(threshold.is_met(overlap, sizes)).select(_LINE).distinct()
+    compared = look_up(compared, lines, *_LINE, sized_by=pairs)
+    verdicts = annotate(compared, F.struct("line", "other_line"), is_similar, "is_similar boolean")
+    return verdicts.where("is_similar").select(_LINE).distinct()
 
 
 def _without_repeats(survivors: Column) -> Column:
