@@ -183,8 +183,8 @@ def _sorted_within(groups: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 def _verified(pairs: DataFrame, texts: DataFrame, threshold: Threshold, stage: Stage) -> DataFrame:
     """The lines that are similar to one of their proposed partners."""
-    needed = pairs.select(_LINE).union(pairs.select("other_id", "other_no"))
-    needed = needed.groupBy("doc_id").agg(F.collect_set("line_no").alias("numbers"))
+    needed = pairs.select(_LINE).union(pairs.select("other_id", "other_no")).distinct()
+    by_document = needed.groupBy("doc_id").agg(F.collect_list("line_no").alias("numbers"))
 
     def pick(lines: Column) -> Column:
         return F.transform("numbers", lambda number: F.struct(number, F.get(lines, number)))
@@ -195,7 +195,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: Threshold, stage: S
         return [[threshold.is_met(len(one & other), len(one) + len(other)) for one, other in sets]]
 
     lines = stage(
-        join_sized(texts, needed, ["doc_id"], 2 * pairs.count())
+        join_sized(texts, by_document, ["doc_id"], needed.count())
         .select("doc_id", F.inline(let(F.split("text", "\n"), pick)).alias("line_no", "line"))
         .dropna()
         .distinct()
