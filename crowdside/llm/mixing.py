@@ -73,7 +73,7 @@ def fit_domain_classifier(
     ``MAX_DOMAINS`` labels are refused.
     """
     label = F.col("domain").cast("string").alias("domain")
-    rows = labelled.select(label, whole_text().alias("text")).dropna()
+    rows = labelled.select(label, whole_text().alias("text")).dropna(subset="domain")
     sizes = dict(sorted(rows.groupBy("domain").count().take(MAX_DOMAINS + 1)))
     if len(sizes) > MAX_DOMAINS:
         raise ValueError(f"domain has more than {MAX_DOMAINS} different values")
