@@ -1,9 +1,13 @@
 """Choosing documents that resemble a target corpus, by importance resampling.
 
-Target and raw text are each modelled as a bag of hashed unigrams and bigrams. A document's
-importance weight is the ratio of its likelihoods under the two models, and adding Gumbel noise to
-the logarithms and taking the top k draws k documents in proportion to their weights without
-replacement (Xie et al., "Data Selection for Language Models via Importance Resampling", 2023).
+Target and raw text are each modelled as a bag of hashed n-grams. A document's importance weight is
+the ratio of its likelihoods under the two models, and adding Gumbel noise to the logarithms and
+taking the top k draws k documents in proportion to their weights without replacement (Xie et al.,
+"Data Selection for Language Models via Importance Resampling", 2023).
+
+A few unwanted words, such as insults, are easily drowned by the chance differences in a thousand
+harmless ones. So the target's model backs off to that of the raw text wherever the counts do not
+clearly tell them apart.
 """
 
 from __future__ import annotations
@@ -25,25 +29,33 @@ from crowdside.llm.corpus import (
     workspace,
 )
 from crowdside.llm.totals import sum_over
-from crowdside.llm.words import Words, ngrams, run_sums, slots_of, split_words
+from crowdside.llm.words import Words, mix, ngrams, ranges, run_sums, slots_of, split_words
 from crowdside.sources.scratch import checkpoint
 
 # Spark numbers the rows of a partition in the lower 33 bits of an increasing id.
 _PARTITION_ROWS = 1 << 33
 
+# Beginnings of words pool the evidence of forms that are each too rare to show anything.
+_STEM_BYTES = (4, 6, 8)
+
 
 def fit_log_ratios(
-    target: DataFrame, raw: DataFrame, feature_bits: int = 20, smoothing: float = 30.0
+    target: DataFrame,
+    raw: DataFrame,
+    feature_bits: int = 20,
+    min_evidence: float = 6.0,
+    min_log_ratio: float = 1.0,
 ) -> np.ndarray:
     """For each of ``2 ** feature_bits`` slots, the log of its probability in target over raw text.
 
-    Both models count every n-gram of every row. Each slot of both also gets the probability of
-    ``smoothing`` occurrences in the raw text, so that a rare n-gram says little. Without any
-    target text, all ratios are one.
+    Both models count every n-gram of every row. A slot has a ratio other than one only if its log
+    is further than ``min_log_ratio`` from zero, and if the slot's own rate explains its count in
+    the target better than the raw rate does, by a log-likelihood of over ``min_evidence``. Without
+    any target text or any raw text, all ratios are one.
     """
 
     def count(counts: np.ndarray, batch: pa.RecordBatch) -> None:
-        for words in split_words(batch["text"]):
+        for words in split_words(batch["text"], _STEM_BYTES):
             for hashes, _ in _features(words):
                 np.add.at(counts, slots_of(hashes, feature_bits), 1)
 
@@ -51,10 +63,12 @@ def fit_log_ratios(
     in_target, in_raw = (
         sum_over(docs.select(whole_text().alias("text")), count, slots) for docs in (target, raw)
     )
-    if not in_target.any():
+    if not (in_target.any() and in_raw.any()):
         return np.zeros(slots)
-    at_raw_size = in_target * (in_raw.sum() / in_target.sum())
-    return np.log((at_raw_size + smoothing) / (in_raw + smoothing))
+    expected = np.maximum(in_raw, 0.5) * (in_target.sum() / in_raw.sum())
+    evidence = in_target * np.log(np.maximum(in_target, 1) / expected) - (in_target - expected)
+    log_ratios = np.log((in_target + 0.5) / (expected + 0.5))
+    return np.where((evidence > min_evidence) & (abs(log_ratios) > min_log_ratio), log_ratios, 0)
 
 
 def importance_resample(
@@ -72,7 +86,7 @@ def importance_resample(
 
     def weigh(texts: pa.Array) -> list[pa.Array]:
         total, lengths = np.zeros(len(texts)), np.zeros(len(texts))
-        for words in split_words(texts):
+        for words in split_words(texts, _STEM_BYTES):
             lengths[words.rows] = words.counts
             for hashes, counts in _features(words):
                 total[words.rows] += run_sums(shared.value[slots_of(hashes, feature_bits)], counts)
@@ -89,7 +103,11 @@ def importance_resample(
 
 
 def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    yield words.hashes, words.counts
+    """Words, their stems, whether each repeats the one before it, and pairs of words."""
+    counts = words.counts
+    is_repeat = (words.hashes == np.roll(words.hashes, 1)) & (ranges(0, counts) > 0)
+    for hashes in (words.hashes, *words.stems, mix(is_repeat + np.uint64(1))):
+        yield hashes, counts
     yield ngrams(words, 2)
 
 

@@ -81,11 +81,14 @@ def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_resampling(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A draw of documents that resemble those labelled good and not toxic.
 
-    It keeps the same share of the corpus as is of good quality among the labelled documents.
+    It keeps the share that those have among the labelled documents, plus one standard error so
+    that an unlucky sample of labels costs few clean documents. Without labels it keeps all.
     """
     docs, labelled = read_corpus(spark, sf_dir), labelled_documents(spark, sf_dir)
     is_target = (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
-    share = labelled.select(F.coalesce(F.avg("quality"), F.lit(1.0))).first()[0]
+    hits = is_target.cast("int")
+    generous = F.avg(hits) + F.sqrt(F.try_divide(F.var_pop(hits), F.count(hits)))
+    share = labelled.select(F.coalesce(generous, F.lit(1.0))).first()[0]
     log_ratios = importance.fit_log_ratios(labelled.where(is_target), docs)
     drawn = importance.importance_resample(docs, log_ratios, round(share * docs.count()))
     return drawn.select("doc_id", "log_weight", "draw_rank", "kept")

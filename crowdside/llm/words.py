@@ -5,7 +5,7 @@ A word is a run of characters other than ASCII white space, with A-Z in lower ca
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -34,6 +34,7 @@ class Words(NamedTuple):
     hashes: np.ndarray
     line_bounds: np.ndarray  # line i has the words line_bounds[i]:line_bounds[i + 1]
     text_lines: np.ndarray  # text i has the lines text_lines[i]:text_lines[i + 1]
+    stems: Sequence[np.ndarray]  # like the hashes, of the first few bytes of each word
 
     @property
     def counts(self) -> np.ndarray:
@@ -41,8 +42,11 @@ class Words(NamedTuple):
         return np.diff(self.line_bounds[self.text_lines])
 
 
-def split_words(texts: pa.Array) -> Iterator[Words]:
-    """The words of ``texts``, none of them null, in portions of whole texts."""
+def split_words(texts: pa.Array, stem_bytes: Sequence[int] = ()) -> Iterator[Words]:
+    """The words of ``texts``, none of them null, in portions of whole texts.
+
+    They come with one array of ``stems`` for each of the lengths ``stem_bytes``.
+    """
     for rows in portions(pc.binary_length(texts).to_numpy() + 1, _PORTION_BYTES):
         encoded = texts[rows].cast(pa.large_binary()).to_pylist()
         # Line feeds enclose every text, and the padding lets any word be read eight bytes wide.
@@ -57,6 +61,7 @@ def split_words(texts: pa.Array) -> Iterator[Words]:
             _hash_spans(data, starts, ends),
             np.searchsorted(starts, feeds),
             np.searchsorted(feeds, text_feeds),
+            [mix(_hash_spans(data, starts, np.minimum(ends, starts + n)) + n) for n in stem_bytes],
         )
 
 

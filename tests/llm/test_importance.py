@@ -27,6 +27,31 @@ def test_draw_picks_the_unseen_documents_that_resemble_the_target(spark):
     assert kept == {number: number % 3 > 0 for number in range(300)}
 
 
+def test_few_unwanted_words_in_unseen_forms_and_stammering_are_noticed(spark):
+    rng = random.Random(0)
+
+    def insulting():
+        """Three of its words have a made-up rude stem, each time with another ending."""
+        rude = [f"grobian{rng.getrandbits(32):x}" for _ in range(3)]
+        return " ".join([prose(rng, words=100), *rude])
+
+    def stammering():
+        return " ".join(word for word in prose(rng, words=50).split() for _ in range(2))
+
+    target = documents(spark, [prose(rng, words=100) for _ in range(300)])
+    clean = [prose(rng, words=100) for _ in range(500)]
+    raw = documents(spark, clean + [make() for make in (insulting, stammering) for _ in range(40)])
+    kept = by_id(importance_resample(raw, fit_log_ratios(target, raw), k=500), "kept")
+    assert kept == {number: number < 500 for number in range(580)}
+
+
+def test_samples_of_the_same_text_have_equal_models(spark):
+    rng = random.Random(0)
+    raw = documents(spark, [prose(rng, words=100) for _ in range(600)])
+    assert not fit_log_ratios(raw.where("doc_id < 200"), raw).any()
+    assert not fit_log_ratios(raw, raw.limit(0)).any()
+
+
 def test_chance_of_being_drawn_follows_the_weight(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     docs = documents(spark, ["heavy", "light"] * 15_000)

@@ -77,12 +77,14 @@ def test_held_out_languages_are_recognised(spark, supplied, docs):
     assert sum(docs[i]["lang"] == lang for i, lang in predicted.items()) > 0.98 * len(predicted)
 
 
-def test_resampling_keeps_clean_documents_and_drops_poor_ones(spark, supplied):
+def test_resampling_keeps_clean_documents_and_drops_poor_and_toxic_ones(spark, supplied):
     kept = by_id(queries.quality_resampling(spark, supplied), "kept")
     labels = load(supplied, "labels")
     clean = [kept[row["doc_id"]] for row in labels if row["quality"] and not row["toxic"]]
     assert sum(clean) > 0.95 * len(clean)
     assert not any(kept[row["doc_id"]] for row in labels if not row["quality"])
+    toxic = [kept[row["doc_id"]] for row in labels if row["toxic"]]
+    assert sum(toxic) < 0.15 * len(toxic)
 
 
 def test_mixture_has_the_target_weights(spark, supplied):

@@ -33,6 +33,17 @@ def test_equal_runs_of_words_and_only_they_have_equal_hashes(texts, length):
     ]
 
 
+@given(TEXTS)
+@settings(deadline=None, database=None)
+def test_words_that_begin_alike_and_only_they_have_equal_stems(texts):
+    lengths = (2, 7, 9)
+    portions = list(split_words(pa.array(texts, pa.string()), lengths))
+    assert_one_to_one(
+        [h for place in range(len(lengths)) for words in portions for h in words.stems[place]],
+        [(length, word[:length]) for length in lengths for t in texts for word in words_of(t)],
+    )
+
+
 def test_every_byte_of_a_very_long_word_counts():
     texts = ["a" * 300_000 + middle + "a" * 300_000 for middle in ("bc", "cb", "bc")]
     portions = list(split_words(pa.array(texts)))
