@@ -49,12 +49,14 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group linked by 80% of its five-word shingles, and of repeated rows.
 
-    Texts without words and rows without an id resemble nothing and stay.
+    Texts without words and rows without an id resemble nothing and stay. The latter bypass the
+    shuffle by id, which would put them all into one task.
     """
-    grouped = find_near_duplicates(_documents(spark, docs), shingle_words=5, similarity=0.8)
+    docs, has_id = _documents(spark, docs), F.col("doc_id").isNotNull()
+    grouped = find_near_duplicates(docs.where(has_id), shingle_words=5, similarity=0.8)
     copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(*COLUMNS[1:]))
-    firsts = grouped.where("kept").withColumn("copy", copy).where("copy = 1 OR doc_id IS NULL")
-    return firsts.select(COLUMNS)
+    firsts = grouped.where("kept").withColumn("copy", copy).where("copy = 1")
+    return firsts.select(COLUMNS).union(docs.where(~has_id))
 
 
 def soft_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
