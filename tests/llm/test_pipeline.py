@@ -43,6 +43,13 @@ def test_near_stage_keeps_one_row_of_each_group(spark, supplied):
     assert values_of(kept, "doc_id") == [0, 2, 3, 4]
 
 
+def test_near_stage_gathers_rows_without_an_id_in_no_single_task(spark, supplied):
+    rows = [(None, "same text", "ka", "web", 9)] * 400 + [(1, "same text", "ka", "web", 9)]
+    kept = corpus_pipeline.near_dedup(spark, frame(spark, SCHEMA, rows).repartition(4), supplied)
+    sizes = values_of(kept.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == len(rows) and max(sizes) < len(rows) / 3
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_stage_takes_odd_rows_extra_columns_and_no_rows(spark, supplied, name, stage):
     long = (1, prose(random.Random(0), words=60_000), "ka", None, None)
