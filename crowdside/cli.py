@@ -91,8 +91,13 @@ _OPTIONS = {
     "checkpoint": {"required": True, "help": "folder in which the stream records its progress"},
     "interval": {"help": "keep running at this pace, such as '1 minute', instead of catching up"},
     "files-per-batch": {"type": _count, "help": "most input files to take into one batch"},
+    "max-file-age-days": {
+        "type": _count,
+        "default": Run.max_file_age_days,
+        "help": "forget and ignore files this much older than the newest one",
+    },
 }
-_STREAM = ("checkpoint", "interval", "files-per-batch")
+_STREAM = ("checkpoint", "interval", "files-per-batch", "max-file-age-days")
 
 # A command's options are written as above, or with a suffix that makes one optional or required.
 _NECESSITY = {"?": {"required": False}, "!": {"required": True}}
@@ -224,10 +229,11 @@ def _stream_ratios(store: Store, args: argparse.Namespace) -> StreamingQuery:
     return ingest.stream_ratios(args.input, store, _run(args))
 
 
-@_command("stream-landing", "landing", "products", *_STREAM)
+@_command("stream-landing", "landing", "products", "since", *_STREAM)
 def _stream_landing(store: Store, args: argparse.Namespace) -> StreamingQuery:
     """Load both feeds as their files arrive in a landing folder."""
-    return ingest.stream_landing(args.landing, store, _products(store, args), _run(args))
+    products = _products(store, args)
+    return ingest.stream_landing(args.landing, store, products, _run(args), args.since)
 
 
 @_command("stream-latest-report", "positions-input", "ratios-input", *_STREAM)
@@ -271,7 +277,8 @@ def _now(args: argparse.Namespace) -> datetime:
 
 
 def _run(args: argparse.Namespace) -> Run:
-    return Run(args.checkpoint, args.interval, args.files_per_batch)
+    max_age = args.max_file_age_days
+    return Run(args.checkpoint, args.interval, args.files_per_batch, max_file_age_days=max_age)
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:

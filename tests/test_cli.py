@@ -7,6 +7,7 @@ import pytest
 
 from crowdside.cli import main
 from crowdside.sources.inputs import DEFAULT_PRODUCTS
+from crowdside.sources.landing import write_landing_folder
 from tests.documents import block, delimited, page, ratio_cells
 from tests.support import frame, utc
 
@@ -76,6 +77,18 @@ def test_loose_files_are_dated_by_their_modification_time(command, tmp_path):
     ) == (0, 7, 1, 1)
 
 
+def test_landing_stream_leaves_out_days_before_since(spark, command, tmp_path):
+    """The first two files were fetched just before midnight in market time, the others at it."""
+    times = ("2025-04-17T15:59", "2025-04-17T16:00")
+    files = [(utc(time), content) for time in times for content in (b"", b"unreadable")]
+    rows = [(number, 7, "ratios", *file) for number, file in enumerate(files)]
+    write_landing_folder(frame(spark, "landing_files", rows), f"{tmp_path}/landing")
+    stream = f"stream-landing --landing {tmp_path}/landing --checkpoint {tmp_path}/checkpoint"
+    assert command(f"{stream} --since 2025-04-18 --max-file-age-days 7") == (0, [])
+    _, refused = command("preview --table quarantine/ratios")
+    assert sorted(row["payload_id"] for row in refused) == [2, 3]
+
+
 def test_ready_made_query_is_written_as_parquet(spark, awkward, tmp_path):
     arguments = ["query", "daily_report", "--tables", awkward, "--output", f"{tmp_path}/out"]
     assert main(arguments, spark) == 0
