@@ -61,7 +61,7 @@ class Search:
     """How far one search goes."""
 
     threshold: Threshold
-    partners: int  # a posting stops looking once it has found this many promising ones
+    partners: int  # a posting stops looking once it has found more promising ones than this
     list_rows: int  # longer lists of one token are cut into shards of about this size
     across_shards: bool  # whether a posting looks in every shard of its list or only its own
 
@@ -198,7 +198,8 @@ class _Lists:
                 so_far = np.cumsum(is_promising) - is_promising
                 so_far += found[who] - so_far[np.searchsorted(who, who)]
                 np.add.at(found, who, is_promising)
-                wanted = so_far < self._search.partners
+                # Nothing is withheld before the promising one that marks the line unfinished.
+                wanted = so_far + is_promising <= self._search.partners
                 if wanted.any():
                     yield self._rows(seekers[who[wanted]], others[wanted])
             walked, stride = walked + stride, 2 * stride
