@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdside.llm.corpus import (
@@ -27,14 +27,17 @@ from crowdside.llm.corpus import (
     workspace,
 )
 from crowdside.llm.phrases import with_occurrences
-from crowdside.llm.pii_seeds import candidate_spans, may_hold_identifiers, seed_spans
+from crowdside.llm.pii_seeds import candidate_spans, is_distinctive, may_hold_seeds, seed_spans
 from crowdside.llm.spans import SPANS
 from crowdside.llm.words import letters_only
 from crowdside.sources.scratch import checkpoint
 
 DISCOVERED = "identifier"
 
-_MENTION = "doc_id long, start int, end int, is_seed boolean, value string, patterns array<string>"
+_MENTION = (
+    "doc_id long, start int, end int, is_seed boolean, teaches boolean, value string, "
+    "patterns array<string>"
+)
 
 _CONTEXT_CHARS = 120
 
@@ -58,24 +61,36 @@ def find_personal_data(
     wherever it occurs. Discovery ends when nothing is added, or after ``iterations`` turns, since
     each strays further from the seeds.
 
+    Any token but a plain word can be a value. One that may mean something else in another place,
+    such as a short number, is reported only where it stands in a trusted pattern, and counts
+    neither for nor against a pattern.
+
     A null or empty text has no spans. A row without a ``doc_id`` gets its seeds only and teaches
     nothing. ``spans.redact`` masks the findings.
     """
     texts, name = identified_texts(docs).withColumn("text", unicode_text()), unused_name()
     with workspace(docs.sparkSession) as stage:
         mentions = stage(_mentions(texts))
-        edges = stage(_edges(mentions, texts, min_support, min_specificity, stage))
+        edges = stage(_edges(mentions.where("teaches"), texts, min_support, min_specificity, stage))
         seed_values = mentions.where("is_seed").select("value").distinct()
-        values = _bootstrap(edges, seed_values, min_confidence, min_support, iterations, stage)
+        values, trusted = _bootstrap(
+            edges, seed_values, min_confidence, min_support, iterations, stage
+        )
+        others = look_up(_uses(mentions.where("NOT teaches")), trusted, "pattern")
+        values = stage(values.select("value").union(others.select("value")).distinct())
+        earlier = Window.partitionBy("doc_id").orderBy("start", F.desc("end"))
+        covered = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
         span = F.struct(F.lit(DISCOVERED).alias("kind"), "start", "end")
         discovered = checkpoint(
             look_up(mentions.where("NOT is_seed").drop("patterns"), values, "value")
+            .withColumn("covered", covered)
+            .where(F.col("end") > F.coalesce("covered", F.lit(0)))
             .groupBy("doc_id")
             .agg(F.sort_array(F.collect_set(span)).alias(name))
         )
 
     def seeds(texts: pa.Array) -> list[list]:
-        return [[seed_spans(t) if may_hold_identifiers(t) else [] for t in texts.to_pylist()]]
+        return [[seed_spans(t) if may_hold_seeds(t) else [] for t in texts.to_pylist()]]
 
     found = attach(annotate(docs, unicode_text(), seeds, f"spans {SPANS}"), discovered)
     return found.withColumn("spans", F.concat("spans", F.coalesce(name, F.array()))).drop(name)
@@ -87,20 +102,31 @@ def _mentions(texts: DataFrame) -> DataFrame:
     def extract(batch: pa.RecordBatch) -> Iterator[list]:
         rows = []
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-            if may_hold_identifiers(text):
-                seeds = seed_spans(text)
-                spans = [(start, end, True) for _, start, end in seeds]
-                spans += [(start, end, False) for start, end in candidate_spans(text, seeds)]
-                rows += [
-                    (doc_id, start, end, is_seed, text[start:end], _patterns(text, start, end))
-                    for start, end, is_seed in spans
-                ]
+            rows += [
+                (doc_id, start, end, *rest, _patterns(text, start, end))
+                for start, end, *rest in _values(doc_id, text)
+            ]
         if rows:
             yield map(list, zip(*rows))
 
     return map_batches(texts, extract, _MENTION).withColumn("value", F.xxhash64(F.lower("value")))
 
 
+def _values(doc_id: int, text: str) -> Iterator[tuple[int, int, bool, bool, str]]:
+    """``start``, ``end``, ``is_seed``, ``teaches`` and ``value`` of each mention in a text."""
+    seeds, covered = seed_spans(text) if may_hold_seeds(text) else [], 0
+    for _, start, end in seeds:
+        yield start, end, True, True, text[start:end]
+    for start, end in candidate_spans(text, seeds):
+        if is_distinctive(value := text[start:end]):
+            # A number counts once in a pattern, not again for each of its groups.
+            yield start, end, False, end > covered, value
+        else:
+            # Tied to its place, the value equals no other mention of the same characters.
+            yield start, end, False, False, f"{doc_id}:{start}:{value}"
+        covered = max(covered, end)
+
+
 def _patterns(text: str, start: int, end: int) -> list[str]:
     """The words next to a span on its own line, in each shape for which there are enough."""
     before = text[max(0, start - _CONTEXT_CHARS) : start].rpartition("\n")[2]
@@ -111,12 +137,15 @@ def _patterns(text: str, start: int, end: int) -> list[str]:
     return [b" ".join(pattern).decode() for pattern in patterns]
 
 
+def _uses(mentions: DataFrame) -> DataFrame:
+    return mentions.select(F.explode("patterns").alias("pattern"), "value")
+
+
 def _edges(
     mentions: DataFrame, texts: DataFrame, min_support: int, min_specificity: float, stage: Stage
 ) -> DataFrame:
     """The graph: each ``pattern`` that could come to be trusted, with each ``value`` in it."""
-    uses = mentions.select(F.explode("patterns").alias("pattern"), "value")
-    uses = stage(uses.groupBy("pattern", "value").count())
+    uses = stage(_uses(mentions).groupBy("pattern", "value").count())
     is_varied = (F.count("*") >= min_support).alias("is_varied")
     patterns = uses.groupBy("pattern").agg(F.sum("count").alias("uses"), is_varied)
     patterns = with_occurrences(patterns.where("is_varied"), "pattern", texts, stage)
@@ -131,10 +160,10 @@ def _bootstrap(
     min_support: int,
     iterations: int,
     stage: Stage,
-) -> DataFrame:
-    """The seeds and the discovered values, each with its ``score``."""
+) -> tuple[DataFrame, DataFrame]:
+    """The seeds and the discovered values, each with its ``score``, and the trusted patterns."""
     values = seeds = stage(seeds.withColumn("score", F.lit(1.0)))
-    known = values.count()
+    known, patterns = values.count(), edges.select("pattern").limit(0)
     for _ in range(iterations):
         # One unseen miss is counted against every pattern, so that none is ever certain.
         confidence = (F.sum("score") / (F.count("*") + 1)).alias("confidence")
@@ -150,7 +179,7 @@ def _bootstrap(
         before, known = known, values.count()
         if known == before:
             break
-    return values
+    return values, patterns
 
 
 def _reaches(name: str, least: float) -> Column:

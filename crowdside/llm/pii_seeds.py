@@ -19,11 +19,15 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _DIGIT_OR_AT = re.compile(r"[0-9@]")
 _TOKEN = re.compile(r"@?\w+(?:[-./@+]\w+)*")
-_IDENTIFIER_CHARS, _IDENTIFIER_DIGITS = 6, 3
+_WORD = re.compile(r"[^\W\d_]+(?:[-/][^\W\d_]+)*|_+")
+_DIGIT_GROUP = re.compile(r"\d+(?:[-./]\d+)*")
+_BETWEEN_GROUPS = re.compile(r"\)?(?:[-./]|[^\S\n]+(?:[-/][^\S\n]+)?)?\(?")
+_HANDLE = re.compile(r"[@_]|^[^\W\d]\D*\d")
+_DISTINCTIVE_CHARS, _DISTINCTIVE_DIGITS = 6, 3
 
 
-def may_hold_identifiers(text: str) -> bool:
-    """Whether the text has a digit or an at sign, as every seed and candidate does."""
+def may_hold_seeds(text: str) -> bool:
+    """Whether the text has a digit or an at sign, as every seed does."""
     return _DIGIT_OR_AT.search(text) is not None
 
 
@@ -42,16 +46,48 @@ def seed_spans(text: str) -> list[Span]:
 
 
 def candidate_spans(text: str, seeds: list[Span]) -> Iterator[tuple[int, int]]:
-    """Tokens outside the ``seeds`` of six characters or more, with three digits or an at sign."""
+    """Every token outside the ``seeds`` that is not a plain word, by start.
+
+    Digit groups joined by blanks or brackets are one candidate. Those of them that are distinctive
+    by themselves follow it, since their neighbours may be unrelated numbers.
+    """
+    for run in _runs(text, seeds):
+        if len(run) > 1:
+            yield _whole_number(text, run[0].start(), run[-1].end())
+        yield from (token.span() for token in run if len(run) == 1 or is_distinctive(token[0]))
+
+
+def is_distinctive(value: str) -> bool:
+    """Whether a candidate means the same anywhere, as ``jdoe_42`` does and ``42`` does not."""
+    is_long = len(value) >= _DISTINCTIVE_CHARS and len(_digits(value)) >= _DISTINCTIVE_DIGITS
+    return is_long or _HANDLE.search(value) is not None
+
+
+def _runs(text: str, seeds: list[Span]) -> list[list[re.Match]]:
+    """The tokens that are neither words nor seeds, each alone or with adjoining digit groups."""
     is_taken = bytearray(len(text))
     for _, start, end in seeds:
         is_taken[start:end] = b"\1" * (end - start)
-    for match in _TOKEN.finditer(text):
-        token = match[0]
-        if len(token) >= _IDENTIFIER_CHARS and not token.isalpha():
-            looks_like_one = "@" in token or len(_digits(token)) >= _IDENTIFIER_DIGITS
-            if looks_like_one and 1 not in is_taken[match.start() : match.end()]:
-                yield match.span()
+    runs, group_end = [], None
+    for token in _TOKEN.finditer(text):
+        if token[0].isalpha() or _WORD.fullmatch(token[0]) or 1 in is_taken[slice(*token.span())]:
+            continue
+        is_group = _DIGIT_GROUP.fullmatch(token[0])
+        if is_group and group_end and _BETWEEN_GROUPS.fullmatch(text, group_end, token.start()):
+            runs[-1].append(token)
+        else:
+            runs.append([token])
+        group_end = token.end() if is_group else None
+    return runs
+
+
+def _whole_number(text: str, start: int, end: int) -> tuple[int, int]:
+    """A span of digit groups with its plus sign and the other halves of its brackets."""
+    brackets = re.sub("[^()]", "", text[start:end])
+    start -= text.endswith("+", 0, start)
+    start -= brackets.startswith(")") and text.endswith("(", 0, start)
+    end += brackets.endswith("(") and text.startswith(")", end)
+    return start, end
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:

@@ -3,8 +3,10 @@
 import random
 import re
 
+import pytest
+
 from crowdside.llm.pii import find_personal_data
-from crowdside.llm.pii_seeds import SEED_KINDS, seed_spans
+from crowdside.llm.pii_seeds import SEED_KINDS, candidate_spans, seed_spans
 from crowdside.llm.spans import redact
 from tests.llm.corpora import as_tuples, by_id, documents
 
@@ -78,6 +80,42 @@ def test_patterns_discover_values_and_those_discover_patterns(spark):
     assert discovered(spark, texts) == handles | {"@newcomer"}
 
 
+@pytest.mark.parametrize(
+    "text, expected",
+    [
+        ("a well-known word and/or ____", []),
+        ("jdoe_42, j_doe, @jd, j.doe or 7", ["jdoe_42", "j_doe", "@jd", "j.doe", "7"]),
+        ("(555 010 0000)", ["555 010 0000"]),
+        ("(555) 010-0000", ["(555) 010-0000", "010-0000"]),
+        ("+1 (0)55 / 01 (23)", ["+1 (0)55 / 01 (23)"]),
+        ("555\n010. 0000", ["555", "010", "0000"]),
+        ("12 10.0.0.1 34", ["12", "34"]),
+    ],
+)
+def test_candidates_are_all_but_words_and_seeds(text, expected):
+    assert [text[start:end] for start, end in candidate_spans(text, seed_spans(text))] == expected
+
+
+def test_grouped_and_short_values_are_discovered_whole(spark):
+    distinctive = ["555 010 0000", "(555) 010-0000", "jdoe_42", "j_doe", "jd7"]
+    expected = {
+        **{f"reach me at person{number}@example.org": [] for number in range(60)},
+        **{f"reach me at {value}": [value] for value in [*distinctive, "4711", "j.doe"]},
+        **{f"{value} again": [value] for value in distinctive},
+        **{f"reach me at u_{letter}": [f"u_{letter}"] for letter in "abcdefgh"},
+        **{f"my handle is u_{letter}": [f"u_{letter}"] for letter in "abcdefghi"},
+        "reach me at 010-0199 7 days a week": ["010-0199 7"],
+        "010-0199 2 times": ["010-0199"],
+        "reach me at home": [],
+        "4711 crates of item_9 weigh 120 000 kg": [],
+    }
+    found = by_id(find_personal_data(documents(spark, list(expected))), "text", "spans")
+    assert {
+        text: [text[start:end] for kind, start, end in as_tuples(spans) if kind == "identifier"]
+        for text, spans in found.values()
+    } == expected
+
+
 def test_copies_of_one_seed_support_no_pattern(spark):
     assert discovered(spark, ["write to one@example.org"] * 300 + ["write to AB-123456"]) == set()
 
