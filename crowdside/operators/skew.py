@@ -55,11 +55,13 @@ def join_salted(
     how: str = "inner",
     sized_by: DataFrame | None = None,
     hot_rows: int | None = None,
+    salt_by: Column | None = None,
 ) -> DataFrame:
     """Inner or left join to a ``lookup`` with one row per key, spreading hot keys over tasks.
 
     Only the lookup rows of hot keys are copied. ``sized_by`` may name a table with the same keys
-    as ``rows`` that is cheaper to sample. ``hot_rows`` is the ``least`` of ``hot_keys``.
+    as ``rows`` that is cheaper to sample. ``hot_rows`` is the ``least`` of ``hot_keys``. Rows are
+    dealt by a hash of ``salt_by``, by default of all their columns.
     """
     keys = list(keys)
     hot = hot_keys(rows if sized_by is None else sized_by, keys, hot_rows)
@@ -70,7 +72,8 @@ def join_salted(
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(hot, keys, "left").withColumn("salt", salt).drop("pieces")
 
-    salted = with_salt(rows, F.pmod(F.hash(*rows.columns), salts))
+    dealt_by = rows.columns if salt_by is None else [salt_by]
+    salted = with_salt(rows, F.pmod(F.hash(*dealt_by), salts))
     copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*keys, "salt"], how).drop("salt")
 
