@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -91,6 +92,25 @@ def map_batches(
     return rows.mapInArrow(mapped, schema)
 
 
+def map_rows(
+    rows: DataFrame,
+    compute: Callable[[Iterator[tuple]], Iterator[tuple]],
+    fields: str,
+    batch_rows: int = 1024,
+) -> DataFrame:
+    """The tuples that ``compute`` makes of those of a task, sent on ``batch_rows`` at a time."""
+    schema = StructType.fromDDL(fields)
+    arrow_schema = to_arrow_schema(schema)
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = ([column.to_pylist() for column in batch.columns] for batch in batches)
+        results = compute(row for some in columns for row in zip(*some))
+        while some := list(islice(results, batch_rows)):
+            yield pa.record_batch(list(map(list, zip(*some))), arrow_schema)
+
+    return rows.mapInArrow(mapped, schema)
+
+
 def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
     """``docs`` with the columns of ``results``, which has at most one row per ``doc_id``."""
     added = [name for name in results.columns if name != "doc_id"]
