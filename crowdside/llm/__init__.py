@@ -1,7 +1,8 @@
 """Operators that prepare a text corpus for training a language model.
 
-Each takes a DataFrame of documents with an integer ``doc_id`` and a string ``text`` and returns
-its rows with columns added. Unless an operator says otherwise:
+Most take a DataFrame of documents with an integer ``doc_id`` and a string ``text`` and return its
+rows with columns added; three take web pages, embeddings or conversations instead. Unless an
+operator says otherwise:
 
 * other columns pass through untouched, nulls included, and one that bears the name of an added
   column is replaced by it;

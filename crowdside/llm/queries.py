@@ -1,7 +1,8 @@
-"""Ready-made corpus queries, each a function of ``(spark, sf_dir)`` with one row per document.
+"""Ready-made corpus queries, each a function of ``(spark, sf_dir)``.
 
-``sf_dir`` holds ``documents.parquet`` (doc_id, text, lang, source, n_chars) and, for some of the
-documents, ``labels.parquet`` (doc_id, quality, toxic).
+``sf_dir`` holds ``documents.parquet`` (doc_id, text, lang, source, n_chars), for some of the
+documents ``labels.parquet`` (doc_id, quality, toxic), ``pages.parquet`` (page_id, url, html) and
+``embeddings.parquet`` (vec_id, embedding).
 """
 
 from __future__ import annotations
@@ -11,12 +12,13 @@ from collections.abc import Sequence
 from pathlib import Path
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdside.llm import bpe, importance, language, mixing, secret_scan
+from crowdside.llm import bpe, importance, language, mixing, secret_scan, whitening
 from crowdside.llm.block_naming import find_exact_duplicates
 from crowdside.llm.line_dedup import remove_repeated_lines
+from crowdside.llm.main_text import extract_main_text
 from crowdside.llm.near_dedup import find_near_duplicates
 from crowdside.llm.pii import find_personal_data
 from crowdside.llm.pii_seeds import SEED_KINDS
@@ -31,6 +33,10 @@ LOW_QUALITY = "low_quality"
 DOMAIN_WEIGHTS = {"en": 3.0, LOW_QUALITY: 0.3}
 OTHER_LANGUAGE_WEIGHT = 1.0
 
+# Embeddings in fixed point: the steps per unit, the code of zero, and the bound on an entry whose
+# code a double still holds exactly.
+_FIXED_STEPS, _FIXED_ZERO, _FIXED_BOUND = 1024, 100_000, 2.0**42
+
 # Batches of whole documents have to be bounded in bytes to bound the memory of Python workers.
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -183,6 +189,57 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _span_report(find_personal_data(read_corpus(spark, sf_dir)), SEED_KINDS)
 
 
+def embedding_whitening(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The first eight whitened components of each embedding, read in fixed point, one per row.
+
+    Vectors with an entry that has no such code are left out. ``deviation`` is a vector's exact
+    squared distance from the mean, times ``n`` squared; it is null if that exceeds 64 bits.
+    """
+    bound_batches(spark)
+    entries = F.col("embedding").cast("array<double>")
+    codes = F.transform(entries, lambda entry: F.floor(_FIXED_STEPS * entry) + _FIXED_ZERO)
+    coded = (
+        spark.read.parquet(f"{sf_dir}/embeddings.parquet")
+        .where(F.forall(entries, lambda entry: F.abs(entry) < _FIXED_BOUND))
+        .select("vec_id", codes.alias("embedding"))
+    )
+    fitted = whitening.fit_whitening(coded, components=8)
+    coded = coded.where(F.size("embedding") == len(fitted.mean))
+    whitened = whitening.whiten(coded, fitted)
+    error = whitening.identity_error(whitened, len(fitted.variances))
+    explained = F.lit(fitted.explained.tolist()).cast("array<double>")
+    return (
+        whitened.withColumn("deviation", _scaled_deviation(coded, fitted.size))
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            F.lit(fitted.size).cast("long").alias("n"),
+            "deviation",
+            "whitened",
+            F.get(explained, "place").alias("explained"),
+            F.lit(error).alias("identity_error"),
+        )
+    )
+
+
+def html_extraction(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of each web page as plain text, without all that surrounds it."""
+    bound_batches(spark)
+    pages = spark.read.parquet(f"{sf_dir}/pages.parquet").select("page_id", "url", "html")
+    return extract_main_text(spread(pages)).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
+
+
+def _scaled_deviation(coded: DataFrame, size: int) -> Column:
+    by_dimension = coded.select(F.posexplode("embedding")).groupBy("pos").agg(F.sum("col"))
+    sums = F.from_json(F.lit(str([s for _, s in sorted(by_dimension.collect())])), "array<long>")
+    n, zero = F.lit(size), F.lit(0).cast("long")
+    gaps = F.zip_with("embedding", sums, lambda x, s: F.try_subtract(F.try_multiply(x, n), s))
+    return F.aggregate(gaps, zero, lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+
+
 def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
     spans = F.col("spans")
     return found.select(
