@@ -17,6 +17,9 @@ from crowdside.schemas import PUBLISHED_RATIOS, VERSION
 
 OUTCOMES = ("inserted", "modified", "unchanged", "outdated")
 
+# A newer version takes the stored row's place even if its figures are the same.
+REPLACING = ("modified", "unchanged")
+
 
 def derive_retail_net(positions: DataFrame) -> DataFrame:
     """Position rows as they are stored: with ``retail_net``."""
@@ -61,24 +64,17 @@ def merge(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFr
     return newest(candidates, keys).select(*stored.columns)
 
 
-def winning_versions(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Key and version of each incoming row that a merge takes, and whether it ``replaces`` one.
-
-    No other column is read, so deciding costs the same for whole documents as for a few figures.
-    """
-    pooled = pool(stored.select(*keys, *VERSION), incoming.select(*keys, *VERSION))
-    return (
-        pooled.groupBy(*keys)
-        .agg(F.max(precedence(pooled)).alias("winner"), F.max("is_stored").alias("replaces"))
-        .where("NOT winner.is_stored")
-        .select(*keys, *(f"winner.{name}" for name in VERSION), "replaces")
-    )
+def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose keys ``others`` lacks. As in an aggregation, null equals null."""
+    theirs = others.selectExpr(*(f"{key} AS other_{key}" for key in keys))
+    same = F.expr(" AND ".join(f"{key} <=> other_{key}" for key in keys))
+    return rows.join(theirs, same, "left_anti")
 
 
-def count_changes(
+def decide(
     stored: DataFrame, incoming: DataFrame, keys: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
-    """Per market, how many keys a merge inserts, modifies, leaves unchanged or finds outdated."""
+    """The newest ``incoming`` row of each key, with the ``outcome`` that merging it has."""
     pooled = pool(stored, incoming)
     state = F.struct(F.struct(*VERSION).alias("version"), F.struct(*values).alias("values"))
     is_stored, old, new = F.col("is_stored"), F.col("old"), F.col("new")
@@ -95,15 +91,25 @@ def count_changes(
             F.max_by(state, F.when(~is_stored, precedence(pooled))).alias("new"),
         )
         .where(new.isNotNull())
-        .select("market_id", outcome.alias("outcome"))
-        .groupBy("market_id")
-        .agg(
-            F.count("*").alias("rows_total"),
-            *(F.count_if(F.col("outcome") == name).alias(f"rows_{name}") for name in OUTCOMES),
-        )
+        .select(*keys, "new.values.*", "new.version.*", outcome.alias("outcome"))
     )
 
 
+def count_outcomes(decided: DataFrame) -> DataFrame:
+    """Per market, how many of the ``decided`` keys have each outcome."""
+    return decided.groupBy("market_id").agg(
+        F.count("*").alias("rows_total"),
+        *(F.count_if(F.col("outcome") == name).alias(f"rows_{name}") for name in OUTCOMES),
+    )
+
+
+def count_changes(
+    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], values: Sequence[str]
+) -> DataFrame:
+    """Per market, how many keys a merge inserts, modifies, leaves unchanged or finds outdated."""
+    return count_outcomes(decide(stored, incoming, keys, values))
+
+
 def find_duplicate_keys(stored: DataFrame, waiting: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that appending ``waiting`` to ``stored``, instead of merging it, would duplicate."""
     return (

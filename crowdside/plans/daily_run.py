@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from crowdside.operators.documents import POSITIONS_FEED, RATIOS_FEED
 from crowdside.operators.report import daily_report, render_reports
 from crowdside.plans.loads import store_pages, store_payloads
+from crowdside.plans.market_lookup import report_rows
 from crowdside.plans.parallel import side_by_side
-from crowdside.schemas import FILE_LEDGER, POSITIONS, RATIOS
+from crowdside.schemas import FILE_LEDGER
 from crowdside.sources.exports import write_reports
 from crowdside.sources.landing import decode_payloads, list_payloads, read_files
 from crowdside.sources.scratch import checkpoint
@@ -21,7 +22,7 @@ from crowdside.sources.store import Store
 
 def report_from_store(store: Store, market_id: int | None = None) -> DataFrame:
     """The current report of every market in the store, or of one."""
-    return daily_report(store.read(POSITIONS, market_id), store.read(RATIOS, market_id))
+    return daily_report(*report_rows(store, market_id))
 
 
 def publish_reports(store: Store, folder: str, now: datetime) -> DataFrame:

@@ -4,28 +4,49 @@ A load parses every document once, into a staged table. The quarantine, the page
 typed table and the load's summary are then written from that table, each reading only the
 columns that it needs. The writes are independent and each can be repeated, so whichever of them
 a stopped load has finished, running it again completes the rest.
+
+The job that stages the documents also observes which parts of each table they fall in, and each
+merge observes its own outcomes, so neither those nor a load's totals need a job of their own.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from datetime import date
 from enum import Enum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from crowdside.functions.clock import is_weekend
 from crowdside.operators.documents import DOWNLOAD, POSITIONS_FEED, RATIOS_FEED, once, refused
-from crowdside.operators.merge import count_changes
-from crowdside.operators.position_pages import archive_rows, assess_pages, position_rows
+from crowdside.operators.merge import count_outcomes
+from crowdside.operators.position_pages import assess_pages, position_rows
 from crowdside.operators.ratio_payloads import assess_payloads, ratio_rows
 from crowdside.plans.parallel import side_by_side
-from crowdside.schemas import FIGURES, MARKET_DAY, MICRO, MINI, NETS, POSITION_KEY, POSITIONS
+from crowdside.schemas import (
+    FIGURES,
+    MARKET_DAY,
+    MICRO,
+    MINI,
+    POSITIONS,
+    RATIOS,
+    RAW_PAGES,
+    REFUSED_PAGES,
+    REFUSED_PAYLOADS,
+)
+from crowdside.sources.archive import with_digest
 from crowdside.sources.scratch import checkpoint, staged
 from crowdside.sources.store import Store
+from crowdside.sources.table import Changes
+
+# A load's documents ``delivered`` and ``refused``, repeats included, and its keys by outcome.
+Totals = dict[str, int]
+
+_Staged = tuple[DataFrame, dict]
 
 _log = logging.getLogger(__name__)
 
@@ -68,34 +89,36 @@ def ingest_positions(
 
     ``force`` also loads pages that were fetched on a weekend. It deletes nothing.
     """
-    before = store.table(POSITIONS)
-    with staged(assess_pages(pages, products, force)) as assessed:
-
-        def summarise() -> DataFrame:
-            rows = position_rows(assessed)
-            changes = count_changes(before.read(before.periods_of(rows)), rows, POSITION_KEY, NETS)
-            return checkpoint(_page_counts(assessed).join(changes, "market_id", "left").fillna(0))
+    with _staged_pages(assess_pages(pages, products, force), store) as (assessed, seen):
+        changes, counts = side_by_side(
+            store.spark,
+            lambda: _write_pages(assessed, seen, store),
+            lambda: checkpoint(_page_counts(assessed)),
+        )
+    _totals(POSITIONS_FEED, seen, changes)
+    return counts.join(count_outcomes(changes.rows), "market_id", "left").fillna(0)
 
-        summary, *_ = side_by_side(store.spark, summarise, *_page_writes(assessed, store))
-    _log_totals(POSITIONS_FEED, summary)
-    return summary
 
+def ingest_ratios(
+    payloads: DataFrame, store: Store, dry_run: bool = False, expected: DataFrame | None = None
+) -> RatioLoad:
+    """Load put/call downloads. A dry run applies every check and writes nothing at all.
 
-def ingest_ratios(payloads: DataFrame, store: Store, dry_run: bool = False) -> RatioLoad:
-    """Load put/call downloads. A dry run applies every check and writes nothing at all."""
+    A ``market_id`` of ``expected`` that has sent nothing counts as not updated yet.
+    """
     assessed = assess_payloads(payloads)
     rows = ratio_rows(once(assessed.drop("body"))).select(
         "payload_id", "row_idx", "fetched_at", *MARKET_DAY, *FIGURES
     )
     if dry_run:
-        return RatioLoad(rows, _market_statuses(assessed))
-    with staged(assessed) as parsed:
-        markets, *_ = side_by_side(
+        return RatioLoad(rows, _market_statuses(assessed, expected))
+    with _staged_ratios(assessed, store) as (parsed, seen):
+        changes, markets = side_by_side(
             store.spark,
-            lambda: checkpoint(_market_statuses(parsed)),
-            *_ratio_writes(parsed, store),
+            lambda: _write_ratios(parsed, seen, store),
+            lambda: checkpoint(_market_statuses(parsed, expected)),
         )
-    _log_totals(RATIOS_FEED, markets.drop("status"))
+    _totals(RATIOS_FEED, seen, changes)
     return RatioLoad(rows, markets)
 
 
@@ -104,30 +127,31 @@ def store_pages(
     store: Store,
     products: DataFrame,
     force: bool = False,
-    start: date | None = None,
-) -> None:
-    """The writes of ``ingest_positions`` without its summary, optionally from ``start`` on."""
-    with staged(assess_pages(pages, products, force)) as assessed:
-        side_by_side(store.spark, *_page_writes(assessed, store, start))
+    start: date = date.min,
+) -> Totals:
+    """The writes of ``ingest_positions`` from ``start`` on, with totals for a summary."""
+    with _staged_pages(assess_pages(pages, products, force), store, start) as (assessed, seen):
+        return _totals(POSITIONS_FEED, seen, _write_pages(assessed, seen, store))
 
 
 def store_payloads(
-    payloads: DataFrame, store: Store, allow_stale: bool = False, start: date | None = None
-) -> None:
-    """The writes of ``ingest_ratios`` without its summary, optionally from ``start`` on."""
-    with staged(assess_payloads(payloads, allow_stale)) as assessed:
-        side_by_side(store.spark, *_ratio_writes(assessed, store, start))
+    payloads: DataFrame, store: Store, allow_stale: bool = False, start: date = date.min
+) -> Totals:
+    """The writes of ``ingest_ratios`` from ``start`` on, with totals for a summary."""
+    with _staged_ratios(assess_payloads(payloads, allow_stale), store, start) as (parsed, seen):
+        return _totals(RATIOS_FEED, seen, _write_ratios(parsed, seen, store))
 
 
 def store_both_feeds(
     pages: DataFrame, payloads: DataFrame, store: Store, products: DataFrame
-) -> None:
-    """The writes of both loads, side by side."""
-    side_by_side(
+) -> dict[str, Totals]:
+    """The writes of both loads, side by side, with the totals of each feed."""
+    totals = side_by_side(
         store.spark,
         lambda: store_pages(pages, store, products),
         lambda: store_payloads(payloads, store),
     )
+    return dict(zip((POSITIONS_FEED, RATIOS_FEED), totals))
 
 
 def quarantine_pages(
@@ -183,29 +207,79 @@ def loaded_days(positions: DataFrame, ratios: DataFrame) -> DataFrame:
     return days.fillna({"position_rows": 0, "has_ratios": False})
 
 
-def _page_writes(assessed: DataFrame, store: Store, start: date | None = None) -> list[Callable]:
-    return [
-        lambda: store.upsert_raw_pages(_from(archive_rows(assessed), start)),
-        lambda: store.upsert_positions(_from(position_rows(assessed), start)),
-        lambda: store.add_refused_pages(refused(assessed, POSITIONS_FEED)),
-    ]
+def _staged_pages(
+    assessed: DataFrame, store: Store, start: date = date.min
+) -> AbstractContextManager[_Staged]:
+    is_taken, is_refused = F.col("is_taken"), F.col("reason").isNotNull()
+    columns = (*DOWNLOAD, "reason", "report_date", "records", "body", _is_taken(start))
+    return _staged(
+        with_digest(assessed.select(*columns), "body"),
+        delivered=F.count("*"),
+        refused=F.count_if(is_refused),
+        figures=store.table(POSITIONS).extent(is_taken),
+        archive=store.table(RAW_PAGES).extent(is_taken),
+        quarantine=store.table(REFUSED_PAGES).extent(is_refused),
+    )
 
 
-def _ratio_writes(assessed: DataFrame, store: Store, start: date | None = None) -> list[Callable]:
-    return [
-        lambda: store.upsert_ratios(_from(ratio_rows(assessed), start)),
-        lambda: store.add_refused_payloads(refused(assessed, RATIOS_FEED)),
-    ]
+def _write_pages(assessed: DataFrame, seen: dict, store: Store) -> Changes:
+    taken = assessed.where("is_taken").withColumnRenamed("body", "html_content")
+    changes, *_ = side_by_side(
+        store.spark,
+        lambda: store.upsert_positions(position_rows(taken), seen["figures"]),
+        lambda: store.upsert_raw_pages(taken, seen["archive"]),
+        lambda: store.add_refused_pages(refused(assessed, POSITIONS_FEED), seen["quarantine"]),
+    )
+    return changes
+
+
+def _staged_ratios(
+    assessed: DataFrame, store: Store, start: date = date.min
+) -> AbstractContextManager[_Staged]:
+    """An accepted download is staged as its table's rows, a refused one as one with its body."""
+    is_refused = F.col("reason").isNotNull()
+    rows = assessed.select(
+        *DOWNLOAD,
+        "reason",
+        "newest_date",
+        F.when(is_refused, F.col("body")).alias("body"),
+        F.inline_outer(F.when(~is_refused, F.col("records"))),
+    )
+    return _staged(
+        rows.select("*", _is_taken(start)),
+        delivered=F.count_if(is_refused | (F.col("row_idx") == 0)),
+        refused=F.count_if(is_refused),
+        figures=store.table(RATIOS).extent(F.col("is_taken")),
+        quarantine=store.table(REFUSED_PAYLOADS).extent(is_refused),
+    )
+
+
+def _write_ratios(parsed: DataFrame, seen: dict, store: Store) -> Changes:
+    changes, _ = side_by_side(
+        store.spark,
+        lambda: store.upsert_ratios(parsed.where("is_taken"), seen["figures"]),
+        lambda: store.add_refused_payloads(refused(parsed, RATIOS_FEED), seen["quarantine"]),
+    )
+    return changes
+
+
+@contextmanager
+def _staged(rows: DataFrame, **metrics: Column) -> Iterator[_Staged]:
+    """``rows`` as a staged table, and the ``metrics`` as the job that wrote it saw them."""
+    seen = Observation()
+    with staged(rows.observe(seen, *(value.alias(n) for n, value in metrics.items()))) as table:
+        yield table, seen.get
 
 
-def _from(rows: DataFrame, start: date | None) -> DataFrame:
-    return rows if start is None else rows.where(F.col("report_date") >= F.lit(start))
+def _is_taken(start: date) -> Column:
+    since = F.lit(start.isoformat()).cast("date")
+    return (F.col("reason").isNull() & (F.col("report_date") >= since)).alias("is_taken")
 
 
-def _log_totals(feed: str, per_market: DataFrame) -> None:
-    if _log.isEnabledFor(logging.INFO):
-        sums = (F.sum(name).alias(name) for name in per_market.drop("market_id").columns)
-        _log.info("loaded %s: %s", feed, per_market.agg(*sums).first().asDict())
+def _totals(feed: str, seen: dict, changes: Changes) -> Totals:
+    totals = {"delivered": seen["delivered"], "refused": seen["refused"], **changes.totals}
+    _log.info("loaded %s: %s", feed, totals)
+    return totals
 
 
 def _page_counts(assessed: DataFrame) -> DataFrame:
@@ -222,14 +296,9 @@ def _page_counts(assessed: DataFrame) -> DataFrame:
     )
 
 
-def _market_statuses(assessed: DataFrame) -> DataFrame:
+def _market_statuses(assessed: DataFrame, expected: DataFrame | None) -> DataFrame:
     reason = F.col("reason")
-    status = (
-        F.when(F.col("n_accepted") > 0, Status.UPDATED.value)
-        .when(F.col("n_stale") > 0, Status.NOT_UPDATED_YET.value)
-        .otherwise(Status.FAILED.value)
-    )
-    return (
+    counts = (
         assessed.select(*DOWNLOAD, "reason")
         .distinct()
         .groupBy("market_id")
@@ -238,5 +307,12 @@ def _market_statuses(assessed: DataFrame) -> DataFrame:
             F.count_if(reason == "stale").alias("n_stale"),
             F.count_if(reason != "stale").alias("n_malformed"),
         )
-        .withColumn("status", status)
     )
+    if expected is not None:
+        counts = counts.join(expected.select("market_id").distinct(), "market_id", "full").fillna(0)
+    status = (
+        F.when(F.col("n_accepted") > 0, Status.UPDATED.value)
+        .when((F.col("n_stale") == 0) & (F.col("n_malformed") > 0), Status.FAILED.value)
+        .otherwise(Status.NOT_UPDATED_YET.value)
+    )
+    return counts.withColumn("status", status)

@@ -1,4 +1,4 @@
-"""Everything that the store can say about one market, in one row."""
+"""Lookups in the store. For one market they stop at the newest periods that have its rows."""
 
 from __future__ import annotations
 
@@ -7,24 +7,52 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crowdside.operators import report
-from crowdside.operators.lookups import lookup_raw_page
-from crowdside.schemas import POSITIONS, RATIOS, RAW_PAGES
+from crowdside.operators import lookups, report
+from crowdside.plans.parallel import side_by_side
+from crowdside.schemas import MICRO, MINI, POSITIONS, RATIOS, RAW_PAGES
+from crowdside.sources.recent import read_recent
 from crowdside.sources.store import Store
 
 
+def look_up_positions(
+    store: Store, market_id: int | None, product: str | None = None, count: int = 1
+) -> DataFrame:
+    """The ``count`` newest position rows of a market, or of each, for one product or for all."""
+    series = [F.col("product") == product] if product else []
+    rows = read_recent(store.table(POSITIONS), market_id, *series, count=count)
+    return lookups.latest_positions(rows, product, count)
+
+
+def look_up_ratios(store: Store, market_id: int | None, count: int = 5) -> DataFrame:
+    """The ``count`` newest put/call rows of a market, or of each."""
+    return lookups.latest_ratios(read_recent(store.table(RATIOS), market_id, count=count), count)
+
+
+def report_rows(store: Store, market_id: int | None) -> list[DataFrame]:
+    """Positions and ratios among which are those of a market's report, or of every report."""
+    futures = (F.col("product") == code for code in (MINI, MICRO))
+    return side_by_side(
+        store.spark,
+        lambda: read_recent(store.table(POSITIONS), market_id, *futures),
+        lambda: read_recent(store.table(RATIOS), market_id),
+    )
+
+
 def look_up_market(store: Store, market_id: int, now: datetime) -> DataFrame:
     """A market's report stamped with ``now``, its newest records as JSON and its newest page.
 
     Rows count however old they are. A market that the store does not know gets a report of dashes,
     three null records and no page.
     """
-    positions, ratios = store.read(POSITIONS, market_id), store.read(RATIOS, market_id)
-    page = lookup_raw_page(store.read(RAW_PAGES), market_id=market_id)
+    rows, page = side_by_side(
+        store.spark,
+        lambda: report_rows(store, market_id),
+        lambda: store.table(RAW_PAGES).read_latest(market_id),
+    )
     asked = store.spark.range(1, numPartitions=1).select(
         F.explode(F.lit([market_id]).cast("array<bigint>")).alias("market_id")
     )
-    snapshot = asked.join(report.latest_snapshot(positions, ratios), "market_id", "left")
+    snapshot = asked.join(report.latest_snapshot(*rows), "market_id", "left")
     exported = report.export_json(snapshot, *report.RECORDS)
     figures = report.position_report(exported, "market_id", "snapshot_json")
     return (

@@ -48,7 +48,7 @@ def carry_out_reloads(
             lambda: store.table(FAILED_RELOADS).insert_missing(assessed.where(~is_reloaded)),
         )
         positions = store.table(POSITIONS)
-        stored = positions.read(positions.periods_of(rows))
+        stored = positions.read(positions.parts_of(rows))
         parsed = assessed.where(is_reloaded).withColumn("product", F.explode("records.product"))
         kept = parsed.join(stored, [*POSITION_KEY, *VERSION], "left_semi")
         rows_parsed = F.when(is_reloaded, F.size("records")).otherwise(0).cast("long")

@@ -7,17 +7,20 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 from crowdside.plans.maintenance import copy_tables
-from crowdside.schemas import TableSpec
+from crowdside.schemas import POSITIONS, TableSpec
+from crowdside.sources.folder import Folder
 from crowdside.sources.scratch import scratch_path
-from crowdside.sources.store import Store
+from crowdside.sources.store import Store, split_for
 
 # The instant that reports are stamped with: 15:30 in market time.
 REPORT_CLOCK = datetime(2024, 1, 22, 7, 30, tzinfo=timezone.utc)
 
 
 def working_store(spark: SparkSession, sf_dir: str, *copied: TableSpec) -> Store:
-    """A new store in the scratch folder that holds copies of the ``copied`` source tables."""
-    store = Store(spark, scratch_path(spark, "store"))
+    """A new store in the scratch folder, split to suit the source, with its ``copied`` tables."""
+    source, figures = Folder(spark, sf_dir), f"{POSITIONS.name}.parquet"
+    n_bytes = source.size(figures) if source.exists(figures) else 0
+    store = Store(spark, scratch_path(spark, "store"), *split_for(n_bytes))
     if copied:
         copy_tables(Store(spark, sf_dir), store, *copied)
     return store

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crowdside.operators import merge
 from crowdside.operators.position_pages import archive_rows, assess_pages
@@ -22,6 +24,7 @@ from crowdside.queries.common import (
     working_store,
 )
 from crowdside.schemas import FIGURES, MARKET_DAY, NETS, POSITION_KEY, POSITIONS, RATIOS, RAW_PAGES
+from crowdside.sources.archive import PageArchive
 from crowdside.sources.inputs import read_documents, read_table
 from crowdside.sources.landing import write_landing_folder
 from crowdside.sources.scratch import scratch_path, staged
@@ -109,6 +112,26 @@ new AS (
 {_OUTCOME_COUNTS_SQL}"""
 
 
+def merge_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Merge the waiting rows of both tables, and report the totals that the merges observed."""
+    store = working_store(spark, sf_dir, POSITIONS, RATIOS)
+    merges = side_by_side(
+        spark,
+        lambda: store.upsert_positions(read_table(spark, sf_dir, "position_updates")),
+        lambda: store.upsert_ratios(read_table(spark, sf_dir, "ratio_updates")),
+    )
+    counts = {f"rows_{name}": [done.totals[name] for done in merges] for name in merge.OUTCOMES}
+    totals = spark.createDataFrame(pa.table({"table_name": [POSITIONS.name, RATIOS.name]} | counts))
+    return totals.where(sum(map(F.col, counts)) > 0)
+
+
+MERGE_TOTALS_SQL = f"""
+SELECT table_name, sum(COLUMNS('rows_(inserted|modified|unchanged|outdated)'))::BIGINT
+FROM (SELECT 'positions' AS table_name, * FROM ({POSITION_CHANGES_SQL})
+    UNION ALL SELECT 'ratios', * FROM ({RATIO_CHANGES_SQL}))
+GROUP BY table_name"""
+
+
 def ingest_positions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The positions after loading the downloaded pages into the store and its archive."""
     store = working_store(spark, sf_dir, POSITIONS, RAW_PAGES)
@@ -128,11 +151,27 @@ def force_reload_positions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def archive_raw_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The page archive after filing the last accepted page of each market and report date."""
-    store = working_store(spark, sf_dir, RAW_PAGES)
-    pages = read_documents(spark, sf_dir, "position_pages")
-    with staged(assess_pages(pages, read_table(spark, sf_dir, "products"))) as assessed:
-        store.upsert_raw_pages(archive_rows(assessed))
-    return store.read(RAW_PAGES)
+    return _filed_pages(spark, sf_dir).read()
+
+
+def replaced_raw_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The archived pages that filing the downloads has replaced, and that the archive still has."""
+    return _filed_pages(spark, sf_dir).read_replaced()
+
+
+def archive_footprint(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per report date, the markets with an archived page, and the texts stored for them."""
+    archive = working_store(spark, sf_dir, RAW_PAGES).table(RAW_PAGES)
+    texts = (F.count("*").alias("n_texts"), F.sum(F.octet_length("html_content")).alias("n_bytes"))
+    markets = archive.entries.read().groupBy("report_date").agg(F.count("*").alias("n_markets"))
+    return markets.join(archive.contents.read().groupBy("report_date").agg(*texts), "report_date")
+
+
+ARCHIVE_FOOTPRINT_SQL = """
+SELECT report_date, sum(markets)::BIGINT AS n_markets, count(*) AS n_texts,
+    sum(strlen(html_content))::BIGINT AS n_bytes
+FROM (SELECT report_date, html_content, count(*) AS markets FROM raw_pages GROUP BY ALL)
+GROUP BY report_date"""
 
 
 def ingest_ratios(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -185,3 +224,11 @@ def repair_positions_from_archive(spark: SparkSession, sf_dir: str) -> DataFrame
     """Where stored positions disagree with their archived pages; those that lag are repaired."""
     store = working_store(spark, sf_dir, POSITIONS, RAW_PAGES)
     return repair_positions(store, read_table(spark, sf_dir, "products"))
+
+
+def _filed_pages(spark: SparkSession, folder: str) -> PageArchive:
+    archive = working_store(spark, folder, RAW_PAGES).table(RAW_PAGES)
+    pages = read_documents(spark, folder, "position_pages")
+    with staged(assess_pages(pages, read_table(spark, folder, "products"))) as assessed:
+        archive.upsert(archive_rows(assessed))
+    return archive

@@ -9,8 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdside.operators import lookups
-from crowdside.plans.market_lookup import look_up_market
-from crowdside.queries.common import FIGURES_SQL, NETS_SQL, REPORT_CLOCK, RETAIL_NET_SQL
+from crowdside.plans.market_lookup import look_up_market, look_up_positions
+from crowdside.queries.common import (
+    FIGURES_SQL,
+    NETS_SQL,
+    REPORT_CLOCK,
+    RETAIL_NET_SQL,
+    working_store,
+)
 from crowdside.schemas import POSITION_KEY, POSITIONS, RATIOS, RAW_PAGES, VERSION, TableSpec
 from crowdside.sources.inputs import read_table
 from crowdside.sources.store import Store
@@ -61,8 +67,8 @@ FROM ratios QUALIFY row_rank <= 5"""
 def lookup_raw_page(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each market's newest archived page, and its page of 2023-12-21 if it has one."""
     archive, day = Store(spark, sf_dir).table(RAW_PAGES), date(2023, 12, 21)
-    newest = lookups.lookup_raw_page(archive.read()).withColumn("lookup", F.lit("newest"))
-    dated = lookups.lookup_raw_page(archive.read_day(day), day).withColumn("lookup", F.lit("dated"))
+    newest = archive.read_latest().withColumn("lookup", F.lit("newest"))
+    dated = archive.read_day(day).withColumn("lookup", F.lit("dated"))
     return newest.unionByName(dated).select(
         "market_id", "lookup", "report_date", "html_content", *VERSION
     )
@@ -81,6 +87,27 @@ def lookup_market(spark: SparkSession, sf_dir: str) -> DataFrame:
     return look_up_market(store, 1, REPORT_CLOCK).union(look_up_market(store, 0, REPORT_CLOCK))
 
 
+def lookup_active_and_dormant(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five newest positions of the market that reported last and of the one silent longest.
+
+    They are looked up in a written store, where each search stops as soon as it has its rows.
+    """
+    store = working_store(spark, sf_dir, POSITIONS)
+    last_days = store.read(POSITIONS).groupBy("market_id").agg(F.max("report_date").alias("day"))
+    ranks = (F.struct(sign * F.unix_date("day"), "market_id") for sign in (-1, 1))
+    markets = set(last_days.agg(*(F.min_by("market_id", rank) for rank in ranks)).first())
+    found = (look_up_positions(store, market_id, count=5) for market_id in markets)
+    return reduce(DataFrame.union, found).drop("product_filter")
+
+
+ACTIVE_AND_DORMANT_SQL = f"""
+WITH last_days AS (SELECT market_id, max(report_date) AS day FROM positions GROUP BY market_id)
+SELECT * EXCLUDE (product_filter) FROM ({LATEST_POSITIONS_SQL})
+WHERE product_filter = '' AND market_id IN (
+    (SELECT market_id FROM last_days ORDER BY day DESC, market_id LIMIT 1)
+    UNION (SELECT market_id FROM last_days ORDER BY day, market_id LIMIT 1))"""
+
+
 def preview_stored_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five newest rows of each stored table, with all their columns as JSON."""
 

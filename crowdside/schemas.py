@@ -58,14 +58,16 @@ INPUTS = {
 class TableSpec:
     """A stored table: its flat columns, its unique key and the date or instant that splits it.
 
-    A ``grain`` overrides the period by which the store splits its other tables.
+    A table may further be split ``by_market``. One that ``is_bulky`` has periods one step shorter
+    than the other tables of its store.
     """
 
     name: str
     schema: str
     keys: tuple[str, ...]
     dated_by: str | None = None
-    grain: str | None = None
+    by_market: bool = False
+    is_bulky: bool = False
 
     @property
     def types(self) -> dict[str, str]:
@@ -78,10 +80,27 @@ POSITIONS = TableSpec(
     f"market_id bigint, product string, report_date date, {_NETS}, retail_net bigint, {_VERSION}",
     keys=POSITION_KEY,
     dated_by="report_date",
+    by_market=True,
 )
-RATIOS = TableSpec("ratios", INPUTS["ratios"], keys=MARKET_DAY, dated_by="report_date")
-RAW_PAGES = TableSpec(
-    "raw_pages", INPUTS["raw_pages"], keys=MARKET_DAY, dated_by="report_date", grain="day"
+RATIOS = TableSpec(
+    "ratios", INPUTS["ratios"], keys=MARKET_DAY, dated_by="report_date", by_market=True
+)
+
+# The page archive as it is read, and the two tables in which it is kept.
+RAW_PAGES = TableSpec("raw_pages", INPUTS["raw_pages"], keys=MARKET_DAY, dated_by="report_date")
+PAGE_ENTRIES = TableSpec(
+    "archive/entries",
+    f"market_id bigint, report_date date, digest string, {_VERSION}",
+    keys=MARKET_DAY,
+    dated_by="report_date",
+    by_market=True,
+)
+PAGE_CONTENTS = TableSpec(
+    "archive/contents",
+    "report_date date, digest string, html_content string",
+    keys=("report_date", "digest"),
+    dated_by="report_date",
+    is_bulky=True,
 )
 
 # Each feed has a quarantine of its own, so that the two loads never write to the same table.
@@ -153,6 +172,19 @@ RETRY_SESSIONS = TableSpec(
     keys=("market_id", "session_start"),
     dated_by="session_start",
 )
+DEADLINE_LEDGER = TableSpec(
+    "ledgers/deadlines",
+    f"{_DOWNLOAD}, reason string",
+    keys=("payload_id",),
+    dated_by="fetched_at",
+    is_bulky=True,
+)
+OVERDUE_MARKETS = TableSpec(
+    "overdue_markets",
+    "market_id bigint, due_date date, n_attempts bigint, cause string, recovered_at timestamp",
+    keys=("market_id", "due_date"),
+    dated_by="due_date",
+)
 
 STORED = {
     spec.name: spec
@@ -160,6 +192,8 @@ STORED = {
         POSITIONS,
         RATIOS,
         RAW_PAGES,
+        PAGE_ENTRIES,
+        PAGE_CONTENTS,
         REFUSED_PAGES,
         REFUSED_PAYLOADS,
         FAILED_RELOADS,
@@ -170,5 +204,7 @@ STORED = {
         REPORT_DEMAND,
         ATTEMPT_LEDGER,
         RETRY_SESSIONS,
+        DEADLINE_LEDGER,
+        OVERDUE_MARKETS,
     )
 }

@@ -3,11 +3,30 @@
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
+from collections.abc import Callable
 from contextlib import closing
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def last_number(exists: Callable[[int], bool], known: int = 0) -> int:
+    """The last of some files numbered from 1 without gaps; a few probes find it among millions."""
+    reach = 1
+    while exists(known + reach):
+        reach *= 2
+    numbers = range(known + reach // 2 + 1, known + reach)
+    return numbers.start - 1 + bisect_left(numbers, True, key=lambda number: not exists(number))
+
+
+def read_bytes(system: fs.FileSystem, path: str) -> bytes:
+    """A whole file, for code that runs in tasks."""
+    with system.open_input_stream(path, compression=None) as stream:
+        return stream.read()
+
+
 class Folder:
     """A folder given by path or URI. Methods take names relative to it."""
 
@@ -19,10 +38,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def location(self) -> tuple[str, str, str]:
-        """Scheme, authority and absolute path, completed from the default file system."""
+    def uri(self) -> str:
+        """The folder that Spark means by this path, in the form that PyArrow opens."""
         uri = self._fs.makeQualified(self._to_path(self.path)).toUri()
-        return uri.getScheme(), uri.getAuthority() or "", uri.getPath()
+        scheme = uri.getScheme().replace("s3a", "s3")
+        return f"{scheme}://{uri.getAuthority() or ''}{quote(uri.getPath())}"
 
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._to_path(self / name))
@@ -34,6 +54,10 @@ class Folder:
         entries = self._fs.listStatus(self._to_path(self / name))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files below a subfolder."""
+        return self._fs.getContentSummary(self._to_path(self / name)).getLength()
+
     def make(self, name: str) -> None:
         self._fs.mkdirs(self._to_path(self / name))
 

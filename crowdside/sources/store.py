@@ -1,39 +1,12 @@
-"""The store: keyed Parquet tables that loads merge into.
-
-Plain Parquet has no ``MERGE``, and overwriting partitions in place loses rows when a job dies
-halfway. So a write never touches existing files. It puts the periods that it changes into a new
-folder and then publishes one small file that names the current folders of every period::
-
-    <root>/<table>/data/<version>-<id>/period=2024-01-01/part-*.parquet
-    <root>/<table>/versions/<version>.json
-
-Until that file appears, readers see the table as it was, and a rerun simply starts again. Each
-table has one writer at a time; a second one fails instead of undoing the first one's work.
-Superseded data folders may be expired, but the version files have to stay.
-"""
+"""The store: the keyed tables and the page archive under one root folder."""
 
 from __future__ import annotations
 
-import json
-import uuid
-from bisect import bisect_left
-from collections.abc import Collection
-from dataclasses import asdict, dataclass, field
-from datetime import date
+import math
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from crowdside.functions.clock import local_day
-from crowdside.operators.lookups import of_market
-from crowdside.operators.merge import (
-    derive_retail_net,
-    merge,
-    newest,
-    winning_versions,
-    without_nan,
-)
-from crowdside.operators.skew import broadcast_rows
 from crowdside.schemas import (
     POSITIONS,
     RATIOS,
@@ -41,304 +14,82 @@ from crowdside.schemas import (
     REFUSED_PAGES,
     REFUSED_PAYLOADS,
     STORED,
-    VERSION,
     TableSpec,
 )
-from crowdside.sources.folder import Folder
-from crowdside.sources.inputs import empty_table, read_table
-from crowdside.sources.scratch import checkpoint
+from crowdside.sources.archive import PageArchive
+from crowdside.sources.table import Changes, Table
 
 GRAINS = ("day", "month", "year")
 
-# A period that appends have scattered over this many folders is rewritten into one.
-MAX_FOLDERS_PER_PERIOD = 32
-
-_AS_STORED = {POSITIONS: derive_retail_net, RATIOS: without_nan}
-
-# Dates and instants reach Python as numbers, which know neither time zones nor a last year.
-_AS_NUMBER = {
-    "date": (F.unix_date, F.date_from_unix_date),
-    "timestamp": (F.unix_micros, F.timestamp_micros),
-}
-
-
-@dataclass(frozen=True)
-class Version:
-    """One state of a table. Version 0 is the table that was never written."""
-
-    number: int
-    grain: str
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    source_version: int = 0
-
-
-def _version_file(number: int) -> str:
-    return f"versions/{number:010d}.json"
-
-
-class Table:
-    """A stored table as of its opening, and thereafter as of its own last write."""
-
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec, grain: str):
-        self.spark, self.spec = spark, spec
-        self._root = Folder(spark, root)
-        self._folder = Folder(spark, self._root / spec.name)
-        number = self._newest_number()
-        self.version = self._load(number) if number else Version(0, spec.grain or grain)
-
-    def read(self, periods: Collection[str] | None = None) -> DataFrame:
-        """The whole table, or at least its rows in ``periods``; empty if it was never written."""
-        if self._is_plain_export():
-            return self._conform(self._read_plain_export())
-        return self._scan(self._paths(self.version, periods))
-
-    def read_newest(self, count: int) -> DataFrame:
-        """At least the ``count`` newest rows, with exactly the columns that were written."""
-        if self._is_plain_export():
-            return self._read_plain_export()
-        return self.read(sorted(self.version.folders)[-count:])
-
-    def read_day(self, day: date) -> DataFrame:
-        """The rows of one date, read from its period alone."""
-        first = {"day": day, "month": day.replace(day=1), "year": day.replace(month=1, day=1)}
-        return self.read([first[self.version.grain].isoformat()]).where(self._day() == F.lit(day))
-
-    def read_written_after(self, number: int) -> DataFrame:
-        """The rows in the folders that were not yet part of version ``number``."""
-        known = set(self._paths(self._load(number))) if number else set()
-        return self._scan([path for path in self._paths(self.version) if path not in known])
-
-    def periods_of(self, rows: DataFrame) -> set[str]:
-        """The periods that ``rows`` fall in. There is at most one per calendar day."""
-        periods = rows.select(self._period().alias("period")).distinct()
-        return {name for (name,) in periods.select(F.col("period").cast("string")).collect()}
-
-    def create(self, rows: DataFrame) -> None:
-        """Write the first version from rows whose keys are unique already."""
-        if self.version.number:
-            raise FileExistsError(f"{self._folder.path} has been written before")
-        self.replace((), rows)
-
-    def missing(self, rows: DataFrame) -> DataFrame:
-        """The ``rows`` whose keys are not stored yet."""
-        _, nearby = self._overlap(rows) or ((), self.read(()))
-        return rows.join(nearby, list(self.spec.keys), "left_anti")
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Merge ``rows`` by key and version, at a cost that follows what they change.
-
-        A period is rewritten only if one of its rows is replaced. New keys are appended, and rows
-        that change nothing write nothing.
-        """
-        if not (overlap := self._overlap(rows)):
-            return
-        periods, nearby = overlap
-        incoming, order = self._with_period(rows), self._order()
-        if periods:
-            winners = checkpoint(winning_versions(self._with_period(nearby), incoming, order))
-            period = F.col("period").cast("string")
-            changes = winners.groupBy(period).agg(F.count("*"), F.max("replaces")).collect()
-            if sum(count for _, count, _ in changes) <= broadcast_rows(rows):
-                self._patch(incoming, winners, {name: replaces for name, _, replaces in changes})
-                return
-            periods = [name for name, _, _ in changes]
-            incoming = incoming.where(period.isin(periods))
-        self._publish(periods, merge(self._with_period(self.read(periods)), incoming, order))
+_PERIODS_PER_YEAR = {"year": 1, "month": 12, "day": 250}
+_PART_BYTES, _FEWEST_BUCKETS, _BUCKETS_BEFORE_FINER_GRAIN = 256 << 20, 4, 32
 
-    def overwrite_keys(self, rows: DataFrame) -> None:
-        """Put ``rows``, one per key, in place of the stored rows with the same keys."""
-        if overlap := self._overlap(rows):
-            periods, _ = overlap
-            kept = self.read(periods).join(rows, list(self.spec.keys), "left_anti")
-            self.replace(periods, kept.unionByName(rows))
 
-    def insert_missing(self, rows: DataFrame) -> None:
-        """Append one row for each key that is not stored yet, leaving stored rows as they are."""
-        if overlap := self._overlap(rows):
-            periods, nearby = overlap
-            keys = list(self.spec.keys)
-            missing = self._conform(rows).dropDuplicates(keys).join(nearby, keys, "left_anti")
-            scattered = list(filter(self._is_scattered, periods))
-            self.replace(scattered, missing.unionByName(self.read(scattered)))
-
-    def replace(
-        self, periods: Collection[str], rows: DataFrame, source_version: int | None = None
-    ) -> None:
-        """Publish a version without the present rows of ``periods`` and with ``rows`` added.
-
-        A table that is derived from another records in the same step, as ``source_version``,
-        how far it has followed that one.
-        """
-        ranged = self._with_period(self._conform(rows)).repartitionByRange(*self._order())
-        self._publish(periods, ranged, source_version)
-
-    def superseded_paths(self) -> list[str]:
-        """Folders that the table no longer reads, for a retention job to expire at leisure."""
-        written = [
-            self._folder / f"data/{name}/{entry}"
-            for name in self._folder.list("data")
-            if int(name.partition("-")[0]) <= self.version.number
-            for entry in self._folder.list(f"data/{name}")
-            if entry.startswith("period=")
-        ]
-        return sorted(set(written) - set(self._paths(self.version)))
-
-    def _patch(self, incoming: DataFrame, winners: DataFrame, replaces: dict[str, bool]) -> None:
-        """Write a merge whose ``winners`` are few enough to broadcast, shuffling no stored row."""
-        if not replaces:
-            return
-        keys, order, winners = list(self.spec.keys), self._order(), F.broadcast(winners)
-        taken = newest(incoming.join(winners, [*keys, *VERSION], "left_semi"), order)
-        rewritten = [name for name in replaces if replaces[name] or self._is_scattered(name)]
-        kept = self._with_period(self.read(rewritten).join(winners, keys, "left_anti"))
-        added = self._conform(taken.repartitionByRange(*order), "period")
-        self._publish(rewritten, kept.union(added))
-
-    def _publish(
-        self, replaced: Collection[str], ranged: DataFrame, source_version: int | None = None
-    ) -> None:
-        """Write rows that are in ranges of ``_order``, so that a task has only a period or two."""
-        number = self.version.number + 1
-        name = f"{number:010d}-{uuid.uuid4().hex[:12]}"
-        rows = self._conform(ranged, "period").sortWithinPartitions(*self._order())
-        rows.write.partitionBy("period").parquet(self._folder / f"data/{name}")
-
-        folders = {p: names for p, names in self.version.folders.items() if p not in replaced}
-        for entry in self._folder.list(f"data/{name}"):
-            if entry.startswith("period="):
-                period = entry.removeprefix("period=")
-                folders[period] = [*folders.get(period, ()), name]
-        followed = self.version.source_version if source_version is None else source_version
-        version = Version(number, self.version.grain, folders, followed)
-        self._folder.publish_text(_version_file(number), json.dumps(asdict(version)))
-        self.version = version
-
-    def _overlap(self, rows: DataFrame) -> tuple[set[str], DataFrame] | None:
-        """The stored periods that ``rows`` fall in, and their rows from the same span of time.
-
-        ``None`` if there is nothing to write.
-        """
-        if self._is_plain_export():
-            self.create(self.read())
-        if not self.version.number:
-            return set(), self.read()
-        column = self.spec.dated_by
-        to_number, from_number = _AS_NUMBER.get(self.spec.types.get(column), (F.lit, F.lit))
-        spans = rows.groupBy(self._period().cast("string").alias("period"))
-        spans = spans.agg(F.min(to_number(column)), F.max(to_number(column))).collect()
-        if not spans:
-            return None
-        names, firsts, lasts = zip(*spans)
-        periods = self.version.folders.keys() & names
-        if column is None:
-            return periods, self.read(periods)
-        first, last = from_number(F.lit(min(firsts))), from_number(F.lit(max(lasts)))
-        return periods, self.read(periods).where(F.col(column).between(first, last))
-
-    def _is_scattered(self, period: str) -> bool:
-        return len(self.version.folders.get(period, ())) >= MAX_FOLDERS_PER_PERIOD
-
-    def _is_plain_export(self) -> bool:
-        return not self.version.number and self._root.exists(f"{self.spec.name}.parquet")
-
-    def _read_plain_export(self) -> DataFrame:
-        return read_table(self.spark, self._root.path, self.spec.name)
-
-    def _newest_number(self) -> int:
-        """Versions are numbered without gaps, so a few probes find the last among millions."""
-
-        def is_unwritten(number: int) -> bool:
-            return not self._folder.exists(_version_file(number))
-
-        limit = 1
-        while not is_unwritten(limit):
-            limit *= 2
-        return bisect_left(range(limit), True, lo=limit // 2 + 1, key=is_unwritten) - 1
-
-    def _load(self, number: int) -> Version:
-        return Version(**json.loads(self._folder.read_text(_version_file(number))))
-
-    def _paths(self, version: Version, periods: Collection[str] | None = None) -> list[str]:
-        return [
-            self._folder / f"data/{name}/period={period}"
-            for period, names in version.folders.items()
-            if periods is None or period in periods
-            for name in names
-        ]
-
-    def _scan(self, paths: list[str]) -> DataFrame:
-        if paths:
-            return self.spark.read.schema(self.spec.schema).parquet(*paths)
-        return empty_table(self.spark, self.spec.schema)
-
-    def _conform(self, rows: DataFrame, *kept: str) -> DataFrame:
-        as_stored = _AS_STORED.get(self.spec)
-        return (as_stored(rows) if as_stored else rows).select(*self.spec.types, *kept)
-
-    def _order(self) -> list[str]:
-        """Dates come first, so that a filter on them skips files inside a period too."""
-        return list(dict.fromkeys(filter(None, ("period", self.spec.dated_by, *self.spec.keys))))
-
-    def _with_period(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("period", self._period())
-
-    def _day(self) -> Column:
-        column = self.spec.dated_by
-        return F.col(column) if self.spec.types[column] == "date" else local_day(column)
-
-    def _period(self) -> Column:
-        if self.spec.dated_by is None:
-            return F.lit("all")
-        grain = self.version.grain
-        return self._day() if grain == "day" else F.trunc(self._day(), grain)
+def split_for(yearly_bytes: int) -> tuple[str, int]:
+    """A grain and a number of buckets that cut a year of figures into parts of about one file."""
+    for grain, periods in _PERIODS_PER_YEAR.items():
+        buckets = max(_FEWEST_BUCKETS, math.ceil(yearly_bytes / periods / _PART_BYTES))
+        if buckets <= _BUCKETS_BEFORE_FINER_GRAIN:
+            break
+    return grain, buckets
 
 
 @dataclass(frozen=True)
 class Store:
     """The tables under one root folder.
 
-    ``grain`` is the period by which new tables are split, and so the least that a correction
-    rewrites; choose ``day`` when a day's rows fill several files. The page archive is always split
-    by day. A table that exists only as a plain ``<name>.parquet`` in the root is read from there,
-    and copied in by its first write.
+    New tables are split into periods by ``grain``, and the figures and the archive's entries
+    further into ``buckets`` by a hash of the market. One bucket of one period is what a correction
+    rewrites and what a lookup of an active market reads; ``split_for`` chooses both by size.
+    A table keeps the split that it was first written with.
+
+    A table that exists only as a plain ``<name>.parquet`` in the root is read from there, and
+    copied in by its first write. Each write takes the ``extent`` of its rows, if that is known.
     """
 
     spark: SparkSession
     root: str
     grain: str = "month"
+    buckets: int = 8
 
     def __post_init__(self) -> None:
         if self.grain not in GRAINS:
             raise ValueError(f"grain must be one of {', '.join(GRAINS)}, not {self.grain!r}")
+        if self.buckets < 1:
+            raise ValueError(f"buckets must be at least 1, not {self.buckets}")
 
-    def table(self, table: str | TableSpec) -> Table:
+    def table(self, table: str | TableSpec) -> Table | PageArchive:
         """Open a table, given by name or declaration, at its current version."""
         if isinstance(table, str):
             if table not in STORED:
                 raise ValueError(f"unknown table {table!r}; the store has {', '.join(STORED)}")
             table = STORED[table]
-        return Table(self.spark, self.root, table, self.grain)
+        return PageArchive(self._open) if table == RAW_PAGES else self._open(table)
 
     def read(self, table: str | TableSpec, market_id: int | None = None) -> DataFrame:
         """All current rows of a table, or those of one market."""
-        return of_market(self.table(table).read(), market_id)
+        return self.table(table).read_market(market_id)
 
-    def upsert_positions(self, rows: DataFrame) -> None:
+    def upsert_positions(self, rows: DataFrame, extent: Row | None = None) -> Changes:
         """Merge position rows by market, product and date; the retail net is derived here."""
-        self.table(POSITIONS).upsert(rows)
+        return self.table(POSITIONS).upsert(rows, extent)
 
-    def upsert_ratios(self, rows: DataFrame) -> None:
+    def upsert_ratios(self, rows: DataFrame, extent: Row | None = None) -> Changes:
         """Merge ratio rows by market and date; within a download, the last row of a date wins."""
-        self.table(RATIOS).upsert(rows)
+        return self.table(RATIOS).upsert(rows, extent)
 
-    def upsert_raw_pages(self, rows: DataFrame) -> None:
+    def upsert_raw_pages(self, rows: DataFrame, extent: Row | None = None) -> Changes:
         """Merge whole pages into the archive by market and report date."""
-        self.table(RAW_PAGES).upsert(rows)
+        return self.table(RAW_PAGES).upsert(rows, extent)
 
-    def add_refused_pages(self, refused: DataFrame) -> None:
+    def add_refused_pages(self, refused: DataFrame, extent: Row | None = None) -> None:
         """Set refused position pages aside, each once however often it is delivered or loaded."""
-        self.table(REFUSED_PAGES).insert_missing(refused)
+        self.table(REFUSED_PAGES).insert_missing(refused, extent)
 
-    def add_refused_payloads(self, refused: DataFrame) -> None:
+    def add_refused_payloads(self, refused: DataFrame, extent: Row | None = None) -> None:
         """Set refused ratio downloads aside, each once however often it is delivered or loaded."""
-        self.table(REFUSED_PAYLOADS).insert_missing(refused)
+        self.table(REFUSED_PAYLOADS).insert_missing(refused, extent)
+
+    def _open(self, spec: TableSpec) -> Table:
+        grain = GRAINS[max(0, GRAINS.index(self.grain) - spec.is_bulky)]
+        return Table(self.spark, self.root, spec, grain, self.buckets if spec.by_market else 1)

@@ -2,7 +2,7 @@
 
 An event may be delivered again at any time, so remembering ids in Spark's state store would make
 it grow for ever. The ids go to a ledger table instead. Copies carry the same time, so a batch is
-checked only against the ledger's periods that it falls in.
+checked only against the ledger's parts that it falls in.
 
 The counts follow the ledger, not the stream: they record the ledger version that they include
 in the same step as their rows. Wherever a job stops, its next batch adds exactly the entries
@@ -34,7 +34,7 @@ from crowdside.streaming.runner import Run, cached
 
 SESSION_GAP_SECONDS = 30 * 60
 
-# Given a table and new ledger entries: the periods of the table to replace, and their new rows.
+# Given a table and new ledger entries: the parts of the table to replace, and their new rows.
 Fold = Callable[[Table, DataFrame], tuple[set[str], DataFrame]]
 
 
@@ -75,10 +75,10 @@ def _add_messages(demand: Table, messages: DataFrame) -> tuple[set[str], DataFra
         F.lit(1).alias("n_messages"),
         F.col("command").eqNullSafe("report").cast("int").alias("n_report_requests"),
     )
-    periods = demand.periods_of(added)
+    parts = demand.parts_of(added)
     totals = (F.sum(name).alias(name) for name in ("n_messages", "n_report_requests"))
-    counts = demand.read(periods).unionByName(added)
-    return periods, counts.groupBy(*REPORT_DEMAND.keys).agg(*totals)
+    counts = demand.read(parts).unionByName(added)
+    return parts, counts.groupBy(*REPORT_DEMAND.keys).agg(*totals)
 
 
 def _add_attempts(sessions: Table, attempts: DataFrame) -> tuple[set[str], DataFrame]:
@@ -104,8 +104,8 @@ def _add_attempts(sessions: Table, attempts: DataFrame) -> tuple[set[str], DataF
         (F.col("session_end") >= F.timestamp_seconds(F.lit(first - SESSION_GAP_SECONDS)))
         & (F.col("session_start") <= F.timestamp_seconds(F.lit(last + SESSION_GAP_SECONDS + 1)))
     )
-    periods = sessions.periods_of(within_reach)
-    return periods, merge_sessions(sessions.read(periods).unionByName(bursts))
+    parts = sessions.parts_of(within_reach)
+    return parts, merge_sessions(sessions.read(parts).unionByName(bursts))
 
 
 def merge_sessions(spans: DataFrame) -> DataFrame:

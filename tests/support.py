@@ -88,3 +88,8 @@ def _same(got, wanted):
     if isinstance(got, float) and wanted is not None:
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
     return got == wanted
+
+
+def jobs_run(spark):
+    """How many jobs the session has started so far."""
+    return spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()

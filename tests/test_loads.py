@@ -20,8 +20,9 @@ from crowdside.schemas import POSITIONS, RATIOS, RAW_PAGES, REFUSED_PAGES, REFUS
 from crowdside.sources.inputs import read_table
 from crowdside.sources.landing import decode_payloads, scan_payloads, write_landing_folder
 from crowdside.sources.store import Store
+from crowdside.sources.table import Table
 from tests.documents import MICRO_NAME, PRODUCTS, block, delimited, page, ratio_cells
-from tests.support import assert_same_rows, frame, rows_of, utc, values_of
+from tests.support import assert_same_rows, frame, jobs_run, rows_of, utc, values_of
 
 FRIDAY, LATER, SATURDAY = map(utc, ("2025-04-18T07:05", "2025-04-18T08:00", "2025-04-19T07:05"))
 BOTH, CORRECTION = page(block(), block(MICRO_NAME, "123")), page(block(nets="100"))
@@ -71,6 +72,36 @@ def test_rerun_completes_a_load_that_lost_one_write(spark, store, products, monk
     assert_pages_are_loaded(store)
 
 
+def test_loads_observe_their_extents_and_totals(spark, store, products, monkeypatch):
+    monkeypatch.setattr(Table, "measure", lambda *_: pytest.fail("a job just to find an extent"))
+    two_days = delimited(ratio_cells(), ratio_cells("2025/3/17"))
+    pages = frame(spark, "position_pages", PAGES)
+    payloads = frame(spark, "ratio_payloads", [(1, 1, FRIDAY, STALE), (2, 1, LATER, two_days)])
+
+    def load():
+        totals = loads.store_both_feeds(pages, payloads, store, products)
+        return [{name: n for name, n in totals[feed].items() if n} for feed in sorted(totals)]
+
+    documents = [{"delivered": 8, "refused": 4}, {"delivered": 2, "refused": 1}]
+    assert load() == [counts | {"inserted": 2} for counts in documents]
+    assert load() == [counts | {"outdated": 2} for counts in documents]
+    assert_pages_are_loaded(store)
+
+
+def test_load_of_nothing_is_one_job(spark, store):
+    nothing, before = frame(spark, "ratio_payloads", []), jobs_run(spark)
+    assert not any(loads.store_payloads(nothing, store).values())
+    assert jobs_run(spark) - before == 1 and not Path(store.root).exists()
+
+
+def test_expected_market_that_sends_nothing_is_waited_for(spark, store):
+    payloads = frame(spark, "ratio_payloads", [(1, 1, FRIDAY, FRESH)])
+    load = loads.ingest_ratios(payloads, store, expected=spark.range(1, 3).toDF("market_id"))
+    statuses = values_of(load.markets, "market_id", "status")
+    assert statuses == [(1, "updated"), (2, "not_updated_yet")]
+    assert load.status() == Status.NOT_UPDATED_YET
+
+
 def test_quarantine_hands_on_the_accepted_rows_once(spark, store, products):
     pages = frame(spark, "position_pages", PAGES)
     assert values_of(loads.quarantine_pages(pages, store, products), "payload_id") == [1, 1, 2]

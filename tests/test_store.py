@@ -1,5 +1,7 @@
 """The store: merging by version, surviving stopped writes, and touching only what changes."""
 
+import json
+import random
 import re
 from datetime import date
 from itertools import permutations
@@ -8,11 +10,11 @@ from pathlib import Path
 import pytest
 
 from crowdside.operators.skew import BROADCAST_ROWS
-from crowdside.schemas import POSITIONS, RATIOS, RAW_PAGES, REFUSED_PAGES, STORED
-from crowdside.sources import store as store_module
+from crowdside.schemas import POSITIONS, RATIOS, REFUSED_PAGES, STORED
+from crowdside.sources import table as table_module
 from crowdside.sources.folder import Folder
-from crowdside.sources.store import Store
-from tests.support import frame, utc, values_of
+from crowdside.sources.store import Store, split_for
+from tests.support import assert_same_rows, frame, utc, values_of
 
 JANUARY, FEBRUARY = date(2024, 1, 31), date(2024, 2, 1)
 
@@ -79,7 +81,7 @@ def test_write_rewrites_only_its_periods_and_removes_no_file(spark, store):
 
     (shared,) = set(earlier_read.inputFiles()) & set(store.read(POSITIONS).inputFiles())
     (superseded,) = store.table(POSITIONS).superseded_paths()
-    assert "2024-01-01" in shared and superseded.endswith("2024-02-01")
+    assert "2024-01-01" in shared and "period=2024-02-01" in superseded
     assert earlier_files < files(store)
     assert values_of(earlier_read, "prop_net") == [1, 1]
     assert nets(store) == [(JANUARY, 1), (FEBRUARY, 2)]
@@ -124,7 +126,7 @@ def test_plain_export_is_copied_in_by_the_first_write(spark, store):
 
 
 def test_appends_keep_keys_unique_and_are_gathered_when_scattered(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS_PER_PERIOD", 2)
+    monkeypatch.setattr(table_module, "MAX_FOLDERS_PER_PART", 2)
     for ids in ([1, 1, 2], [2, 3], [3, 4]):
         rows = [("positions", i, 1, utc("2024-01-06"), "weekend", "") for i in ids]
         store.add_refused_pages(frame(spark, REFUSED_PAGES.schema, rows))
@@ -132,54 +134,109 @@ def test_appends_keep_keys_unique_and_are_gathered_when_scattered(spark, store,
     assert len(store.read(REFUSED_PAGES).inputFiles()) == 1
 
 
-def pages(spark, hour, days, markets):
-    keys = [(market, date(2024, 1, day)) for market in markets for day in days]
+def markets(spark, hour, days, market_ids):
     fetched_at = utc(f"2024-03-01T{hour:02d}")
-    return frame(spark, "raw_pages", [(*key, "<html>", fetched_at, 1) for key in keys])
+    keys = [(market, "mtx", day) for market in market_ids for day in days]
+    return frame(spark, "positions", [(*key, hour, 0, 0, fetched_at, 1) for key in keys])
 
 
-def shuffles_stored_pages(plan):
+def shuffles_stored_rows(plan):
     if plan.nodeName() == "Exchange":
-        return bool(re.search("FileScan.*html_content", plan.toString()))
+        return bool(re.search("FileScan.*prop_net", plan.toString()))
     children = plan.children()
-    return any(shuffles_stored_pages(children.apply(i)) for i in range(children.size()))
+    return any(shuffles_stored_rows(children.apply(i)) for i in range(children.size()))
 
 
 @pytest.mark.parametrize("broadcast_rows", [1000, 0], ids=["few winners", "many winners"])
-def test_merge_writes_only_the_days_that_it_changes(spark, store, configure, broadcast_rows):
+def test_correction_of_one_market_rewrites_only_its_bucket(spark, store, configure, broadcast_rows):
     configure(BROADCAST_ROWS, broadcast_rows)
-    first = pages(spark, 7, days=(1, 2, 3), markets=range(5))
-    store.upsert_raw_pages(first)
+    first = markets(spark, 7, [JANUARY, FEBRUARY], range(80))
+    store.upsert_positions(first)
     before = files(store)
-    store.upsert_raw_pages(first.union(pages(spark, 6, days=[1], markets=[0])))
+    store.upsert_positions(first.union(markets(spark, 6, [JANUARY], [0])))
     assert files(store) == before
 
-    store.upsert_raw_pages(first.union(pages(spark, 8, days=[2], markets=[0])))
-    written = {path.parent.name for path in files(store) - before if path.suffix == ".parquet"}
-    assert written == {"period=2024-01-02"}
-    hours = [time.hour for time in values_of(store.read(RAW_PAGES), "fetched_at")]
-    assert hours == [7] * 14 + [8]
+    changes = store.upsert_positions(first.union(markets(spark, 8, [FEBRUARY], [17])))
+    written = [str(path) for path in files(store) - before if path.suffix == ".parquet"]
+    rewritten = values_of(spark.read.parquet(*written), "market_id", "report_date")
+    assert (17, FEBRUARY) in rewritten and len(rewritten) <= 1.5 * 80 / store.buckets
+    assert changes.totals == {"inserted": 0, "modified": 1, "unchanged": 0, "outdated": 159}
+    assert values_of(store.read(POSITIONS), "prop_net") == [7] * 159 + [8]
 
 
-def test_small_batch_shuffles_no_stored_page(spark, store, configure, monkeypatch):
+def test_market_is_read_from_its_bucket_whatever_the_store_would_choose(spark, store):
+    extremes = [-(2**63), -1, 2**63 - 1]
+    Store(spark, store.root, buckets=5).upsert_positions(
+        markets(spark, 7, [JANUARY], [*range(40), *extremes])
+    )
+    for market_id in (3, *extremes):
+        rows = store.read(POSITIONS, market_id)
+        assert len(rows.inputFiles()) == 1 and values_of(rows, "market_id") == [market_id]
+
+
+def test_small_batch_shuffles_no_stored_row(spark, store, configure, monkeypatch):
     configure("spark.sql.adaptive.enabled", False)
-    store.upsert_raw_pages(pages(spark, 7, days=[1], markets=range(9)))
-    shuffled, publish = [], store_module.Table._publish
+    store.upsert_positions(markets(spark, 7, [JANUARY], range(9)))
+    shuffled, draft = [], table_module.Table._draft
 
-    def inspect(table, periods, rows):
-        shuffled.append(shuffles_stored_pages(rows._jdf.queryExecution().executedPlan()))
-        publish(table, periods, rows)
+    def inspect(table, parts, rows):
+        shuffled.append(shuffles_stored_rows(rows._jdf.queryExecution().executedPlan()))
+        return draft(table, parts, rows)
 
-    monkeypatch.setattr(store_module.Table, "_publish", inspect)
+    monkeypatch.setattr(table_module.Table, "_draft", inspect)
     configure(BROADCAST_ROWS, 1)
-    for hour, markets in ((8, [0]), (9, [0, 1])):
-        store.upsert_raw_pages(pages(spark, hour, [1], markets))
+    for hour, market_ids in ((8, [0]), (9, [0, 1])):
+        store.upsert_positions(markets(spark, hour, [JANUARY], market_ids))
     assert shuffled == [False, True]
-    assert store.read(RAW_PAGES).count() == 9
+    assert store.read(POSITIONS).count() == 9
+
+
+@pytest.mark.parametrize("broadcast_rows", [1000, 0], ids=["few winners", "many winners"])
+def test_both_routes_treat_null_keys_and_versions_alike(spark, store, configure, broadcast_rows):
+    configure(BROADCAST_ROWS, broadcast_rows)
+    rng, expected = random.Random(0), {}
+    times, ids = [None, utc("2024-03-01"), utc("2024-03-02")], [None, 1, 2]
+    for net in range(3):
+        batch = []
+        for _ in range(10):
+            key = tuple(map(rng.choice, ([1, None], ["mtx", None], [JANUARY, None])))
+            rank = rng.randrange(3), rng.randrange(3)
+            batch.append((*key, net, 0, 0, times[rank[0]], ids[rank[1]]))
+            if key not in expected or rank > expected[key][0]:
+                expected[key] = rank, batch[-1]
+        store.upsert_positions(frame(spark, "positions", batch))
+    survivors = frame(spark, "positions", [row for _, row in expected.values()])
+    assert_same_rows(store.read(POSITIONS).drop("retail_net"), survivors)
+
+
+def test_extent_of_another_layout_is_measured_again(spark, store):
+    update = positions(spark, (JANUARY, 2, 8, 1))
+    extent = store.table(POSITIONS).measure(update)
+    Store(spark, store.root, "day", 3).upsert_positions(positions(spark, (JANUARY, 1, 7, 1)))
+    store.upsert_positions(update, extent)
+    assert nets(store) == [(JANUARY, 2)]
+
+
+def test_version_file_without_buckets_means_one(spark, store):
+    Store(spark, store.root, buckets=1).upsert_positions(positions(spark, (JANUARY, 1, 7, 1)))
+    versions = Folder(spark, f"{store.root}/positions/versions")
+    version = json.loads(versions.read_text("0000000001.json")) | {"number": 2}
+    del version["buckets"]
+    versions.publish_text("0000000002.json", json.dumps(version))
+    store.upsert_positions(positions(spark, (JANUARY, 2, 8, None)))
+    assert nets(store) == [(JANUARY, 2)] and store.table(POSITIONS).parts() == ["2024-01-01"]
+
+
+def test_split_follows_the_size_of_the_figures():
+    assert [split_for(n_bytes) for n_bytes in (0, 60 << 30, 25 << 40)] == [
+        ("year", 4),
+        ("month", 20),
+        ("day", 410),
+    ]
 
 
 def test_new_keys_are_appended_until_a_period_is_scattered(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS_PER_PERIOD", 2)
+    monkeypatch.setattr(table_module, "MAX_FOLDERS_PER_PART", 2)
     superseded = []
     for day in (1, 2, 3):
         store.upsert_positions(positions(spark, (date(2024, 1, day), day, 7, 1)))
