@@ -16,14 +16,7 @@ def scan_landing_folder(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Lay the downloads down as files, read that folder and list what arrived."""
     folder = scratch_path(spark, "landing")
     landing.write_landing_folder(read_documents(spark, sf_dir, "landing_files"), folder)
-    return landing.scan_payloads(spark, folder).select(
-        "payload_id",
-        "market_id",
-        "feed",
-        "fetched_at",
-        F.octet_length("raw_bytes").cast("bigint").alias("n_bytes"),
-        F.sha2("raw_bytes", 256).alias("content_sha256"),
-    )
+    return landing.receipts(landing.scan_payloads(spark, folder))
 
 
 LANDED_FILES_SQL = """

@@ -5,7 +5,8 @@ A file's identity and fetch time are part of its path, so copying or touching it
     <folder>/feed=<feed>/<day>/<shard>/<market_id>_<payload_id>_<fetched_at in microseconds>.doc
 
 Day and shard keep the folders small. Files are listed and read by tasks, because Spark's own file
-sources list them all in one place and skip empty files, which are downloads too.
+sources list them all in one place and skip empty files, which are downloads too. Collectors also
+announce their files in the manifests of ``arrivals``, which spare a stream all listing.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ import math
 import uuid
 from collections.abc import Collection, Iterator
 from datetime import date
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from crowdside.functions.clock import local_day
 from crowdside.session import overridden
-from crowdside.sources.folder import Folder
+from crowdside.sources.arrivals import ARRIVALS, announce
+from crowdside.sources.folder import Folder, read_bytes
 from crowdside.sources.scratch import checkpoint
 
 _SUFFIX = ".doc"
@@ -39,8 +40,10 @@ _LENIENT_DECODING = {
 }
 
 
-def write_landing_folder(files: DataFrame, folder: str, shards: int = 8) -> None:
-    """Lay each row down as a file of exactly its ``raw_bytes``, from the executors.
+def write_landing_folder(
+    files: DataFrame, folder: str, shards: int = 8, collector: str | None = "default"
+) -> None:
+    """Lay each row down as a file of exactly its ``raw_bytes``, and announce it as ``collector``.
 
     A file gets its name only when it is complete, and one that is there already is left alone,
     so a repeated task or run does no harm.
@@ -74,7 +77,26 @@ def write_landing_folder(files: DataFrame, folder: str, shards: int = 8) -> None
             yield batch.select(["name"])
 
     written = files.select(name.alias("name"), "raw_bytes").mapInArrow(write, "name string")
-    written.write.format("noop").mode("append").save()
+    if collector:
+        announce(written, folder, collector)
+    else:
+        written.write.format("noop").mode("append").save()
+
+
+def announce_strays(
+    spark: SparkSession, folder: str, since: date | None = None, collector: str = "strays"
+) -> None:
+    """Announce the documents that no manifest names, so that a stream loads them too.
+
+    Those are the files of a collector that writes no manifests, or that died before it did.
+    """
+    landing, (_, root) = Folder(spark, folder), _open(spark, folder)
+    listed = list_payloads(spark, folder, since=since)
+    names = listed.select(F.substr("path", F.lit(len(root) + 2)).alias("value"))
+    if landing.exists(ARRIVALS):
+        known = spark.read.option("recursiveFileLookup", True).text(landing / ARRIVALS)
+        names = names.join(known, "value", "left_anti")
+    announce(names, folder, collector)
 
 
 def scan_payloads(spark: SparkSession, folder: str, feed: str | None = None) -> DataFrame:
@@ -99,7 +121,7 @@ def list_payloads(
     shards = [
         f"{root}/{feed}/{day}/{shard}"
         for feed in _subfolders(system, root)
-        if wanted is None or feed in wanted
+        if (feed != ARRIVALS if wanted is None else feed in wanted)
         for day in _subfolders(system, f"{root}/{feed}")
         if since is None or day >= since.isoformat()
         for shard in _subfolders(system, f"{root}/{feed}/{day}")
@@ -130,15 +152,11 @@ def read_files(listed: DataFrame, folder: str) -> DataFrame:
     spark = listed.sparkSession
     system, _ = _open(spark, folder)
 
-    def content(path: str) -> bytes:
-        with system.open_input_stream(path, compression=None) as stream:
-            return stream.read()
-
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for files in pa.table(batch).to_batches(_FILES_PER_BATCH):
-                contents = pa.array(map(content, files["path"].to_pylist()), pa.binary())
-                yield files.append_column("raw_bytes", contents)
+                contents = [read_bytes(system, path) for path in files["path"].to_pylist()]
+                yield files.append_column("raw_bytes", pa.array(contents, pa.binary()))
 
     n_bytes = listed.agg(F.sum("size")).first()[0] or 0
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_bytes / _TASK_BYTES))
@@ -146,6 +164,18 @@ def read_files(listed: DataFrame, folder: str) -> DataFrame:
     return listed.repartition(tasks, "path").mapInArrow(read, schema).drop("path", "size")
 
 
+def receipts(files: DataFrame) -> DataFrame:
+    """What has arrived: each file's identity, with the size and the digest of its content."""
+    return files.select(
+        "payload_id",
+        "market_id",
+        "feed",
+        "fetched_at",
+        F.octet_length("raw_bytes").cast("bigint").alias("n_bytes"),
+        F.sha2("raw_bytes", 256).alias("content_sha256"),
+    )
+
+
 def scan_loose_files(spark: SparkSession, folder: str, feed: str, market_id: int) -> DataFrame:
     """Rows of ``landing_files`` for one market's downloads, saved under ``folder`` by any names.
 
@@ -191,10 +221,7 @@ def _subfolders(system: fs.FileSystem, path: str) -> list[str]:
 
 def _open(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
     """The folder that Spark means by ``folder``, in a form that Python tasks can use."""
-    scheme, authority, path = Folder(spark, folder).location()
-    if scheme == "file":
-        return fs.LocalFileSystem(), path
-    return fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}://{authority}{quote(path)}")
+    return fs.FileSystem.from_uri(Folder(spark, folder).uri())
 
 
 def decode_payloads(files: DataFrame, fallback: str = "big5") -> DataFrame:

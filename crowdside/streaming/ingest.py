@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crowdside.functions.clock import local_day
 from crowdside.operators.documents import POSITIONS_FEED, RATIOS_FEED
 from crowdside.plans.loads import store_both_feeds, store_pages, store_payloads
 from crowdside.sources.inputs import spread
-from crowdside.sources.landing import decode_payloads, identify_files, list_payloads
+from crowdside.sources.landing import decode_payloads, identify_files
 from crowdside.sources.store import Store
 from crowdside.streaming.runner import Run, cached
 
@@ -32,23 +31,15 @@ def stream_ratios(inbox: str, store: Store, run: Run) -> StreamingQuery:
 def stream_landing(
     folder: str, store: Store, products: DataFrame, run: Run, since: date | None = None
 ) -> StreamingQuery:
-    """Run both loads on the undecoded files that collectors drop into a landing folder.
+    """Run both loads on the undecoded files that collectors announce in a landing folder.
 
-    An empty file starts a batch, but Spark's source gives no row for it. Tasks therefore look for
-    empty files in every batch, and the quarantine takes each of them once. With ``since``, downloads
-    of earlier days are left out, and that search does not enter their folders.
+    A batch costs what has arrived: it follows the new manifests and lists no file. With ``since``,
+    the files of earlier days are not opened.
     """
 
     def load(files: DataFrame) -> None:
-        def documents(feed: str) -> DataFrame:
-            empty = list_payloads(store.spark, folder, [feed], since).where(F.col("size") == 0)
-            empty = empty.withColumn("raw_bytes", F.lit(b"")).select(files.columns)
-            arrived = files.where(F.col("feed") == feed)
-            return decode_payloads(arrived.union(empty.hint("rebalance")))
-
-        store_both_feeds(documents(POSITIONS_FEED), documents(RATIOS_FEED), store, products)
-
-    files = identify_files(run.read_files(store.spark, folder), F.col("content").alias("raw_bytes"))
-    if since is not None:
-        files = files.where(local_day("fetched_at") >= since)
-    return run.start(files, cached(load))
+        feeds = (files.where(F.col("feed") == feed) for feed in (POSITIONS_FEED, RATIOS_FEED))
+        store_both_feeds(*map(decode_payloads, feeds), store, products)
+
+    files = identify_files(run.read_arrivals(store.spark, folder, since), "raw_bytes")
+    return run.start_arrivals(files, cached(load))

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from crowdside.schemas import INPUTS
-
-_WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+from crowdside.sources.arrivals import ArrivalSource
+from crowdside.sources.folder import Folder
 
 
 @dataclass(frozen=True)
@@ -22,9 +23,10 @@ class Run:
     aggregates keeps the ``state_partitions`` of its first start, by default the session's number
     of shuffle partitions.
 
-    Spark remembers the name of every file that may still turn up. By default that is every file,
-    so none is ever too late. ``max_file_age_days`` bounds this memory for an inbox whose files
-    are known never to be that much older than its newest.
+    For an inbox of Parquet files, Spark remembers the name of every file that may still turn up.
+    By default that is every file, so none is ever too late. ``max_file_age_days`` bounds this
+    memory where files are known never to be that much older than the newest. A landing folder
+    needs no such memory.
     """
 
     checkpoint: str
@@ -35,11 +37,39 @@ class Run:
 
     def read(self, spark: SparkSession, inbox: str, name: str) -> DataFrame:
         """The Parquet files arriving anywhere under ``inbox``, as the input table ``name``."""
-        return self._reader(spark, INPUTS[name]).parquet(str(inbox))
+        options = {"recursiveFileLookup": True, "maxFileAge": f"{self.max_file_age_days}d"}
+        if self.files_per_batch:
+            options["maxFilesPerTrigger"] = self.files_per_batch
+        return spark.readStream.schema(INPUTS[name]).options(**options).parquet(str(inbox))
+
+    def read_arrivals(
+        self, spark: SparkSession, folder: str, since: date | None = None
+    ) -> DataFrame:
+        """The ``path`` and ``raw_bytes`` of the files that are announced in a landing folder."""
+        spark.dataSource.register(ArrivalSource)
+        return spark.readStream.load(
+            format=ArrivalSource.name(),
+            uri=Folder(spark, folder).uri(),
+            tasks=spark.sparkContext.defaultParallelism,
+            since=since or "",
+            catchUp=not self.interval,
+            filesPerBatch=self.files_per_batch or 0,
+            markUri=f"{Folder(spark, self.checkpoint).uri()}/arrivals.json",
+            ignoreMissingFiles=spark.conf.get("spark.sql.files.ignoreMissingFiles"),
+        )
 
-    def read_files(self, spark: SparkSession, folder: str) -> DataFrame:
-        """The path and content of every non-empty file arriving anywhere under ``folder``."""
-        return self._reader(spark, _WHOLE_FILES).format("binaryFile").load(str(folder))
+    def start_arrivals(self, rows: DataFrame, write: Callable[[DataFrame], None]) -> StreamingQuery:
+        """``start`` for a stream of arrivals. One that only catches up has ended on return.
+
+        Spark's own trigger for catching up would give a Python source just one batch.
+        """
+        query = replace(self, interval=self.interval or "0 seconds").start(rows, write)
+        if not self.interval:
+            try:
+                query.processAllAvailable()
+            finally:
+                query.stop()
+        return query
 
     def start(self, stream: DataFrame, write: Callable[[DataFrame], None]) -> StreamingQuery:
         """Hand the new or changed rows of every batch to ``write``, which may see a batch twice."""
@@ -52,12 +82,6 @@ class Run:
             .start()
         )
 
-    def _reader(self, spark: SparkSession, schema: str) -> DataStreamReader:
-        options = {"recursiveFileLookup": True, "maxFileAge": f"{self.max_file_age_days}d"}
-        if self.files_per_batch:
-            options["maxFilesPerTrigger"] = self.files_per_batch
-        return spark.readStream.schema(schema).options(**options)
-
 
 def cached(write: Callable[[DataFrame], None]) -> Callable[[DataFrame], None]:
     """``write`` on a batch that is computed once, however many actions ``write`` takes."""
