@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Markets keep a fixed UTC+8 and publish from 15:05.
-MARKET_ZONE = "+08:00"
+MARKET_ZONE, MARKET_OFFSET_SECONDS = "+08:00", 8 * 3600
 PUBLICATION_SECOND = 15 * 3600 + 5 * 60
 
 _MICROS = 1_000_000

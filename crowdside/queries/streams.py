@@ -6,12 +6,15 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from crowdside.operators.documents import POSITIONS_FEED
 from crowdside.plans.daily_run import report_from_store
 from crowdside.queries.common import REPORT_COLUMNS_SQL, TEXT_MESSAGES_SQL, working_store
 from crowdside.schemas import (
     LATEST_REPORTS,
+    OVERDUE_MARKETS,
     POSITIONS,
     RATIOS,
     RAW_PAGES,
@@ -19,11 +22,11 @@ from crowdside.schemas import (
     REPORT_DEMAND,
     RETRY_SESSIONS,
 )
-from crowdside.sources.inputs import read_table, spread
-from crowdside.sources.landing import write_landing_folder
+from crowdside.sources.inputs import read_documents, read_table, spread
+from crowdside.sources.landing import identify_files, receipts, write_landing_folder
 from crowdside.sources.scratch import scratch_path
 from crowdside.sources.store import Store
-from crowdside.streaming import activity, ingest, reports
+from crowdside.streaming import activity, ingest, overdue, reports
 from crowdside.streaming.replay import replay
 from crowdside.streaming.runner import Run
 
@@ -47,6 +50,21 @@ def stream_ingest_ratios(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _after_replay(spark, sf_dir, ingest.stream_ratios, "ratio_payloads").read(RATIOS)
 
 
+def stream_landing_arrivals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every download as the stream of arrivals delivers it, from one collector per feed.
+
+    The stream is stopped and resumed between the collectors, and still gives each file once.
+    """
+    files, folder = read_documents(spark, sf_dir, "landing_files"), scratch_path(spark, "landing")
+    run, received = Run(scratch_path(spark, "checkpoint")), scratch_path(spark, "receipts")
+    is_page = F.col("feed") == POSITIONS_FEED
+    for collector, own in (("pages", is_page), ("others", ~is_page)):
+        write_landing_folder(files.where(own), folder, collector=collector)
+        arrived = receipts(identify_files(run.read_arrivals(spark, folder), "raw_bytes"))
+        run.start_arrivals(arrived, lambda batch: batch.write.mode("append").parquet(received))
+    return spark.read.parquet(received)
+
+
 def stream_landing_to_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every market's report after the undecoded downloads have been streamed into the store."""
     store = working_store(spark, sf_dir, POSITIONS, RATIOS, RAW_PAGES)
@@ -103,6 +121,12 @@ def stream_retry_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _after_replay(spark, sf_dir, job, "ratio_payloads").read(RETRY_SESSIONS)
 
 
+def stream_overdue_markets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """An alert for each weekday on which a market's ratios were overdue, and when it recovered."""
+    job = partial(overdue.stream_overdue_markets, expected=read_table(spark, sf_dir, "ratios"))
+    return _after_replay(spark, sf_dir, job, "ratio_payloads").read(OVERDUE_MARKETS)
+
+
 def stream_report_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Text messages and report requests per market and hour, redelivered events counted once."""
     job = activity.stream_report_demand
