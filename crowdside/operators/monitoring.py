@@ -13,11 +13,13 @@ from crowdside.functions.binding import let, with_computed
 from crowdside.functions.clock import PUBLICATION_SECOND, local_day, second_of_day
 from crowdside.functions.text import utf8_length
 from crowdside.operators.documents import DOWNLOAD, POSITIONS_FEED, RATIOS_FEED, once
+from crowdside.operators.edit_distance import suggest_products
 from crowdside.operators.page_layout import STANDARD_LAYOUT, PageLayout
 from crowdside.operators.position_pages import assess_pages, read_data_rows, read_labels
 from crowdside.operators.ratio_payloads import assess_payloads
 from crowdside.operators.timeline import Timeline, over_timelines
 from crowdside.schemas import VERSION
+from crowdside.sources.scratch import checkpoint
 
 
 def ingest_health_daily(pages: DataFrame, payloads: DataFrame, products: DataFrame) -> DataFrame:
@@ -142,6 +144,14 @@ def untracked_products(
     )
 
 
+def suggest_label_products(
+    pages: DataFrame, products: DataFrame, max_share: float = 0.5
+) -> DataFrame:
+    """Each untracked label with the product that it probably means. Nothing is changed by it."""
+    labels = checkpoint(untracked_products(pages, products).select("label", "n_pages"))
+    return suggest_products(labels, products, max_share)
+
+
 def _both_feeds(pages: DataFrame, payloads: DataFrame, *columns: Column | str) -> DataFrame:
     return pages.select(F.lit(POSITIONS_FEED).alias("feed"), *columns).union(
         payloads.select(F.lit(RATIOS_FEED).alias("feed"), *columns)

@@ -7,13 +7,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdside.operators import audits, merge, monitoring, position_pages
+from crowdside.operators import audits, merge, monitoring, net_columns, position_pages
 from crowdside.operators.documents import DOWNLOAD
 from crowdside.plans import loads
 from crowdside.queries.common import POOLED_POSITIONS_SQL, POOLED_RATIOS_SQL, working_store
 from crowdside.queries.extraction import DATED_PAGES_SQL
 from crowdside.schemas import POSITIONS, RATIOS, RAW_PAGES, REFUSED_PAGES, REFUSED_PAYLOADS
 from crowdside.sources.inputs import read_documents, read_table
+from crowdside.sources.scratch import checkpoint
 
 
 def quarantine_position_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -122,6 +123,28 @@ def untracked_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def suggest_label_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The tracked product that each misspelt or renamed page label probably means."""
+    return monitoring.suggest_label_products(
+        read_documents(spark, sf_dir, "position_pages"), read_table(spark, sf_dir, "products")
+    )
+
+
+def infer_net_column(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which value cell holds the net in each layout of each market, by a vote of stored nets."""
+    pages = read_documents(spark, sf_dir, "position_pages")
+    legs = net_columns.extract_leg_cells(pages, read_table(spark, sf_dir, "products"))
+    return net_columns.infer_net_columns(legs, read_table(spark, sf_dir, "positions"))
+
+
+def reread_position_legs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every net of every page, read from the cell that the vote chose, beside what loads read."""
+    pages = read_documents(spark, sf_dir, "position_pages")
+    legs = checkpoint(net_columns.extract_leg_cells(pages, read_table(spark, sf_dir, "products")))
+    columns = net_columns.infer_net_columns(legs, read_table(spark, sf_dir, "positions"))
+    return net_columns.reread_nets(legs, columns)
+
+
 def ingest_health_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The daily health sheet: documents accepted and refused, why, and in how many markets."""
     return monitoring.ingest_health_daily(
