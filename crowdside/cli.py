@@ -17,18 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from crowdside import queries
-from crowdside.operators import chat, lookups, report
+from crowdside.operators import chat, lookups, monitoring, net_columns, report
 from crowdside.operators.documents import POSITIONS_FEED, RATIOS_FEED
 from crowdside.plans import daily_run, loads, maintenance
-from crowdside.plans.market_lookup import look_up_market
+from crowdside.plans.market_lookup import look_up_market, look_up_positions, look_up_ratios
 from crowdside.plans.reloads import carry_out_reloads
 from crowdside.schemas import POSITIONS, RATIOS, RAW_PAGES, STORED
 from crowdside.session import build_session
 from crowdside.sources.exports import write_snapshots
 from crowdside.sources.inputs import default_products, read_input, spread
-from crowdside.sources.landing import decode_payloads, scan_loose_files
+from crowdside.sources.landing import announce_strays, decode_payloads, scan_loose_files
 from crowdside.sources.store import GRAINS, Store
-from crowdside.streaming import activity, ingest, reports
+from crowdside.streaming import activity, ingest, overdue, reports
 from crowdside.streaming.runner import Run
 
 # 75 is the conventional status for "temporary failure, try again later".
@@ -65,6 +65,11 @@ def _count(text: str) -> int:
 _OPTIONS = {
     "store": {"required": True, "help": "root folder of the stored tables"},
     "grain": {"choices": GRAINS, "default": "month", "help": "period that splits new tables"},
+    "buckets": {
+        "type": _count,
+        "default": Store.buckets,
+        "help": "groups of markets that split each period of new tables",
+    },
     "input": {"required": True, "help": "Parquet file or folder to read"},
     "loose-files": {
         "type": int,
@@ -78,6 +83,8 @@ _OPTIONS = {
     "products": {"help": "Parquet table of tracked products; by default the two index futures"},
     "force": {"action": "store_true", "help": "also load pages fetched on a weekend"},
     "dry-run": {"action": "store_true", "help": "print the rows instead of storing them"},
+    "all-markets": {"action": "store_true", "help": "wait also for stored markets that are silent"},
+    "grace-minutes": {"type": int, "default": 60, "help": "how long after 15:05 ratios are due"},
     "start": {"required": True, "type": date.fromisoformat, "help": "first report date to keep"},
     "date": {"type": date.fromisoformat, "help": "report date; by default the newest"},
     "now": {"type": datetime.fromisoformat, "help": "time to stamp reports with; UTC if naive"},
@@ -120,11 +127,12 @@ def _ingest_positions(store: Store, args: argparse.Namespace) -> DataFrame:
     return loads.ingest_positions(pages, store, _products(store, args), args.force)
 
 
-@_command("ingest-ratios", "input", "loose-files", "dry-run", "output?")
+@_command("ingest-ratios", "input", "loose-files", "dry-run", "all-markets", "output?")
 def _ingest_ratios(store: Store, args: argparse.Namespace) -> int:
     """Load put/call downloads. Exits with 75 if a market is stale, 1 if one fails, 3 if both."""
     payloads = _documents(store, args, RATIOS_FEED, "ratio_payloads")
-    load = loads.ingest_ratios(payloads, store, args.dry_run)
+    expected = store.read(RATIOS) if args.all_markets else None
+    load = loads.ingest_ratios(payloads, store, args.dry_run, expected)
     _deliver(load.rows if args.dry_run else load.markets, args.output)
     return EXIT_CODES[load.status()]
 
@@ -183,24 +191,46 @@ def _export_snapshots(store: Store, args: argparse.Namespace) -> None:
 @_command("show", "product", "count", "products", *_LOOKUP)
 def _show(store: Store, args: argparse.Namespace) -> DataFrame:
     """Print a product's newest positions, or without one the newest of every tracked product."""
-    positions = store.read(POSITIONS)
     if args.product is None:
-        return lookups.latest_per_product(positions, _products(store, args), args.market)
-    return lookups.latest_positions(positions, args.product, args.count or 1, args.market)
+        positions = store.read(POSITIONS, args.market)
+        return lookups.latest_per_product(positions, _products(store, args))
+    return look_up_positions(store, args.market, args.product, args.count or 1)
 
 
 @_command("show-ratios", "count", *_LOOKUP)
 def _show_ratios(store: Store, args: argparse.Namespace) -> DataFrame:
     """Print each market's newest put/call rows, five by default."""
-    return lookups.latest_ratios(store.read(RATIOS), args.count or 5, args.market)
+    return look_up_ratios(store, args.market, args.count or 5)
 
 
 @_command("show-page", "date", *_LOOKUP)
 def _show_page(store: Store, args: argparse.Namespace) -> DataFrame:
     """Print each market's archived page of a date, or its newest one."""
     archive = store.table(RAW_PAGES)
-    pages = archive.read_day(args.date) if args.date else archive.read()
-    return lookups.lookup_raw_page(pages, args.date, args.market)
+    if args.date:
+        return archive.read_day(args.date, args.market)
+    return archive.read_latest(args.market)
+
+
+@_command("show-replaced-pages", "output?")
+def _show_replaced_pages(store: Store, args: argparse.Namespace) -> DataFrame:
+    """Print the archived pages that a newer download has replaced."""
+    return store.table(RAW_PAGES).read_replaced()
+
+
+@_command("infer-net-columns", "input", "products", "output?")
+def _infer_net_columns(store: Store, args: argparse.Namespace) -> DataFrame:
+    """Print which value cell agrees with the stored nets, in each layout of each market's pages."""
+    pages = spread(read_input(store.spark, args.input, "position_pages"))
+    legs = net_columns.extract_leg_cells(pages, _products(store, args))
+    return net_columns.infer_net_columns(legs, store.read(POSITIONS))
+
+
+@_command("suggest-products", "input", "products", "output?")
+def _suggest_products(store: Store, args: argparse.Namespace) -> DataFrame:
+    """Print the tracked product that each unknown label of the pages probably means."""
+    pages = spread(read_input(store.spark, args.input, "position_pages"))
+    return monitoring.suggest_label_products(pages, _products(store, args))
 
 
 @_command("preview", "table", "count", "output?")
@@ -231,11 +261,23 @@ def _stream_ratios(store: Store, args: argparse.Namespace) -> StreamingQuery:
 
 @_command("stream-landing", "landing", "products", "since", *_STREAM)
 def _stream_landing(store: Store, args: argparse.Namespace) -> StreamingQuery:
-    """Load both feeds as their files arrive in a landing folder."""
+    """Load both feeds as their files are announced in a landing folder."""
     products = _products(store, args)
     return ingest.stream_landing(args.landing, store, products, _run(args), args.since)
 
 
+@_command("announce-strays", "landing", "since")
+def _announce_strays(store: Store, args: argparse.Namespace) -> None:
+    """Announce the files of a landing folder that no manifest names, for the stream to load."""
+    announce_strays(store.spark, args.landing, args.since)
+
+
+@_command("stream-overdue", "input", "grace-minutes", *_STREAM)
+def _stream_overdue(store: Store, args: argparse.Namespace) -> StreamingQuery:
+    """Keep the alerts current for markets whose ratios are overdue."""
+    return overdue.stream_overdue_markets(args.input, store, _run(args), args.grace_minutes)
+
+
 @_command("stream-latest-report", "positions-input", "ratios-input", *_STREAM)
 def _stream_latest_report(store: Store, args: argparse.Namespace) -> StreamingQuery:
     """Keep every market's report current from typed rows."""
@@ -295,7 +337,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (action, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
-        for option in ("store", "grain", *options):
+        for option in ("store", "grain", "buckets", *options):
             flag = option.rstrip("?!")
             command.add_argument(f"--{flag}", **_OPTIONS[flag] | _NECESSITY.get(option[-1], {}))
     query = commands.add_parser("query", help="Run a ready-made query and write it as Parquet.")
@@ -313,7 +355,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         ready_made_queries()[args.name](spark, args.tables).write.parquet(args.output)
         return 0
     action, _ = _COMMANDS[args.command]
-    result = action(Store(spark, args.store, args.grain), args)
+    result = action(Store(spark, args.store, args.grain, args.buckets), args)
     if isinstance(result, DataFrame):
         _deliver(result, args.output)
     elif isinstance(result, StreamingQuery):

@@ -5,8 +5,8 @@ It shares no code and no technique with the library, whose results are compared
 
 import re
 import unicodedata
-from collections import defaultdict
-from datetime import date, timedelta
+from collections import Counter, defaultdict
+from datetime import date, datetime, timedelta, timezone
 from functools import cache
 from html.parser import HTMLParser
 
@@ -349,3 +349,81 @@ def sessions(payloads):
                 }
             )
     return found
+
+
+def overdue_days(attempts, expected_markets, grace_minutes=60):
+    """Alerts from downloads that come with the ``reason`` for which they are refused."""
+    newest, by_market = max(map(version, attempts))[0], group(distinct(attempts), "market_id")
+    starts = {key: market_day(rows[0]["fetched_at"]) for (key,), rows in by_market.items()}
+    starts |= dict.fromkeys(expected_markets, min(starts.values()))
+    for market_id, day in starts.items():
+        own = by_market[market_id,]
+        deadline = datetime(*day.timetuple()[:3], 7, 5, tzinfo=timezone.utc)
+        deadline += timedelta(minutes=grace_minutes)
+        while deadline < newest:
+            day = market_day(deadline)
+            that_day = (row for row in own if market_day(row["fetched_at"]) == day)
+            reasons = [row["reason"] for row in that_day if row["fetched_at"] <= deadline]
+            accepted = (row["fetched_at"] for row in own if row["reason"] is None)
+            if day.weekday() < 5 and None not in reasons:
+                cause = "stale" if "stale" in reasons else "malformed" if reasons else "silent"
+                yield {
+                    "market_id": market_id,
+                    "due_date": day,
+                    "n_attempts": len(reasons),
+                    "cause": cause,
+                    "recovered_at": min((at for at in accepted if at > deadline), default=None),
+                }
+            deadline += timedelta(days=1)
+
+
+def leg_cells(pages, products):
+    for page in distinct(pages):
+        rows = page_rows(page["body"])
+        printed = re.search(r"日期(\d{4}/\d\d/\d\d)", page["body"] or "", re.ASCII)
+        for leg in legs(page["body"], products):
+            if leg["row_idx"] is not None:
+                cells = list(map(read_net, rows[leg["row_idx"]]["cell_values"]))
+                day = printed and real_date(printed[1])
+                yield page | leg | {"cells": cells, "width": len(cells), "report_date": day}
+
+
+def net_columns(all_legs, positions):
+    key = ("market_id", "product", "report_date")
+    stored, compared, votes = group(positions, *key), Counter(), defaultdict(Counter)
+    for leg in all_legs:
+        for row in stored[tuple(leg[name] for name in key)]:
+            if net := row[f"{leg['institution']}_net"]:
+                compared[leg["market_id"], leg["width"]] += 1
+                for voters in (leg["market_id"], "all"):
+                    places = (place for place, cell in enumerate(leg["cells"]) if cell == net)
+                    votes[voters, leg["width"]].update(places)
+    for (market_id, width), own in group(all_legs, "market_id", "width").items():
+        tally = votes[market_id, width] or votes["all", width]
+        index = min(tally, key=lambda place: (-tally[place], abs(place - 12), place), default=None)
+        yield {
+            "market_id": market_id,
+            "width": width,
+            "n_legs": len(own),
+            "n_compared": compared[market_id, width],
+            "basis": "market" if votes[market_id, width] else "pooled" if tally else "none",
+            "net_index": index,
+            "n_votes": tally[index],
+            "shifted": index != 12 if tally else None,
+        }
+
+
+def edit_distance(one, other):
+    row = range(len(other) + 1)
+    for i, a in enumerate(one, 1):
+        above, row = row, [i]
+        for j, b in enumerate(other):
+            row.append(min(above[j] + (a != b), above[j + 1] + 1, row[j] + 1))
+    return row[-1]
+
+
+def nearest_product(label, products):
+    distances = ((edit_distance(label, p["product_name"]), *p.values()) for p in products)
+    close = sorted(row for row in distances if 2 * row[0] <= max(len(label), len(row[1])))
+    nearest = dict(zip(("distance", "product_name", "product"), min(close, default=[None] * 3)))
+    return nearest | {"n_nearest": sum(row[0] == nearest["distance"] for row in close)}

@@ -1,5 +1,6 @@
 """Every query that reads documents gives what the plain Python rules give for the same tables."""
 
+import hashlib
 import math
 from collections import Counter
 from datetime import date
@@ -331,6 +332,45 @@ def disagreements(given):
                 }
 
 
+@expects(loads.replaced_raw_pages)
+def replaced_pages(given):
+    def texts(pages):
+        return {(page["report_date"], page["html_content"]) for page in pages}
+
+    for day, text in texts(given.raw_pages) - texts(EXPECTED[loads.archive_raw_pages](given)):
+        digest = hashlib.sha256(text.encode()).hexdigest()
+        yield {"report_date": day, "digest": digest, "html_content": text}
+
+
+@expects(quality.suggest_label_products)
+def suggested_products(given):
+    for row in untracked_labels(given):
+        yield pick(row, "label", "n_pages") | rules.nearest_product(row["label"], given.products)
+
+
+@expects(quality.infer_net_column)
+def net_columns(given):
+    return rules.net_columns(list(rules.leg_cells(given.pages, given.products)), given.positions)
+
+
+@expects(quality.reread_position_legs)
+def reread_legs(given):
+    columns = group(net_columns(given), "market_id", "width")
+    for leg in rules.leg_cells(given.pages, given.products):
+        (column,) = columns[leg["market_id"], leg["width"]]
+        yield pick(leg, "payload_id", *KEY, "institution") | {
+            "net_index": column["net_index"] if column["shifted"] else 12,
+            "loaded_net": leg["net"],
+            "net": leg["cells"][column["net_index"]] if column["shifted"] else leg["net"],
+        }
+
+
+@expects(streams.stream_overdue_markets)
+def overdue_markets(given):
+    attempts = [row | {"reason": rules.load_payload(row)[0]} for row in given.payloads]
+    return rules.overdue_days(attempts, {row["market_id"] for row in given.ratios})
+
+
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
 def test_query_equals_brute_force(spark, tables, query):
     given = SimpleNamespace(

@@ -53,6 +53,10 @@ STATED = [
     (series.put_call_rollup, series.PUT_CALL_ROLLUP_SQL),
     (series.retail_ratio_lead_lag, series.LEAD_LAG_SQL),
     (models.comoving_products, models.PRODUCT_GROUPS_SQL),
+    (loads.merge_totals, loads.MERGE_TOTALS_SQL),
+    (loads.archive_footprint, loads.ARCHIVE_FOOTPRINT_SQL),
+    (lookups.lookup_active_and_dormant, lookups.ACTIVE_AND_DORMANT_SQL),
+    (streams.stream_landing_arrivals, extraction.LANDED_FILES_SQL),
     (streams.stream_latest_report, streams.STREAMED_REPORTS_SQL),
     (streams.stream_day_ready, streams.READY_DAYS_SQL),
     (streams.stream_report_demand, streams.REPORT_DEMAND_SQL),
