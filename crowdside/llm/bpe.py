@@ -13,22 +13,31 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdside.llm.corpus import annotate, unicode_text
-from crowdside.llm.words import SPACES, bounds_of
+from crowdside.llm.words import bounds_of
 
 Ranks = dict[bytes, int]
 
 # The pattern of GPT-2 style vocabularies. Bytes are merged only within one of its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Places that no match of the split pattern spans or looks across: where white space begins, and
-# where punctuation follows a letter or digit.
-_SAFE_BOUNDARY = re.compile(rf"(?<=\S)[{SPACES}]|(?<=[0-9A-Za-z一-龥])[!-/:-@\[-`{{-~、。，]")
+# The same matches without backtracking, on which tiktoken's matcher overflows its stack if a run
+# of one class is very long. Only white space before other text still needs it.
+_POSSESSIVE_PATTERN = (
+    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+)
+
+# Places at which a cut changes no match: where white space begins, before its last character if
+# other text follows, and where punctuation follows a letter or digit. Python also counts four
+# control characters as white space, which Unicode and tiktoken do not.
+_SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
+_SAFE_BOUNDARY = re.compile(
+    rf"(?<={_OTHER}){_SPACE}|{_SPACE}(?={_OTHER})|(?<=[0-9A-Za-z一-龥])[!-/:-@\[-`{{-~、。，]"
+)
 
 
 def read_ranks(rank_file: str | Path) -> Ranks:
@@ -46,19 +55,11 @@ def encode_texts(docs: DataFrame, ranks: Ranks, chunk_chars: int = 32_768) -> Da
     """
     if chunk_chars < 1:
         raise ValueError("chunk_chars must be positive")
-    encodings = _encoding(ranks, SPLIT_PATTERN), _encoding(ranks, "(?s).+")
-    shared = docs.sparkSession.sparkContext.broadcast(encodings)
+    shared = docs.sparkSession.sparkContext.broadcast(_encoding(ranks))
 
     def ids_of(text: str) -> np.ndarray:
-        splitting, unsplit = shared.value
-        ids = []
-        for chunk in _safe_chunks(text, chunk_chars):
-            if len(chunk) <= 2 * chunk_chars:
-                ids.append(splitting.encode_to_numpy(chunk))
-            else:
-                # tiktoken's own matcher overflows its stack on a very long run of one class.
-                ids += map(unsplit.encode_to_numpy, regex.findall(SPLIT_PATTERN, chunk))
-        return np.concatenate(ids).view(np.int32)
+        ids = map(shared.value.encode_to_numpy, _safe_chunks(text, chunk_chars))
+        return np.concatenate(list(ids)).view(np.int32)
 
     def encode(texts: pa.Array) -> list[pa.Array]:
         ids = [ids_of(text.as_py()) for text in texts]
@@ -74,7 +75,7 @@ def decode_tokens(docs: DataFrame, ranks: Ranks) -> DataFrame:
     They are not read as UTF-8, so a sequence that stops inside a character loses nothing.
     ``decoded`` is null if the list is null or holds a null or unknown id.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(_encoding(ranks, SPLIT_PATTERN))
+    shared = docs.sparkSession.sparkContext.broadcast(_encoding(ranks))
 
     def bytes_of(ids: pa.ListScalar) -> bytes | None:
         if not ids.is_valid or ids.values.null_count:
@@ -88,8 +89,10 @@ def decode_tokens(docs: DataFrame, ranks: Ranks) -> DataFrame:
     return annotate(docs, ids, lambda lists: [list(map(bytes_of, lists))], "decoded binary")
 
 
-def _encoding(ranks: Ranks, pattern: str) -> tiktoken.Encoding:
-    return tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+def _encoding(ranks: Ranks) -> tiktoken.Encoding:
+    return tiktoken.Encoding(
+        "local", pat_str=_POSSESSIVE_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 def _safe_chunks(text: str, chunk_chars: int) -> Iterator[str]:

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -32,6 +33,17 @@ def test_cutting_texts_changes_no_id(spark, ranks, chunk_chars):
     ]
 
 
+def test_every_code_point_gets_the_same_ids_after_a_long_run_without_a_boundary(spark, ranks):
+    characters = map(chr, [*range(0xD800), *range(0xE000, 0x110000)])
+    texts = ["あ" * 70_000 + chr(0x558) + "'s", "".join(f"あ{c}'s" for c in characters)]
+    whole = tiktoken.Encoding(
+        "whole", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
+    found = encode_texts(documents(spark, texts), ranks, 64).drop("text").toArrow()
+    for text, ids in zip(texts, found.sort_by("doc_id")["token_ids"], strict=True):
+        assert np.array_equal(ids.values, whole.encode_to_numpy(text))
+
+
 def test_very_long_runs_without_a_boundary_round_trip(spark, ranks):
     docs = documents(spark, [" " * 1_200_000 + "x", "ab" * 600_000, "some words. " * 100_000])
     result = decode_tokens(encode_texts(docs, ranks), ranks)
