@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,18 @@ from crowdside.llm.words import Words, bounds_of, letters_only, ngrams, slots_of
 _LENGTHS = (1, 2, 3)
 _FILTER_BITS = 22
 
+_LONG_WORD = re.compile(rb" ([^ ]{65,})")
+_DIGITS_AS_LETTERS = bytes.maketrans(b"0123456789", b"ghijklmnop")
+
+
+def plain_words(text: str) -> bytes:
+    """The words of a text as phrases spell them. A digest stands for a very long one."""
+
+    def digest(word: re.Match) -> bytes:
+        return b" " + xxhash.xxh3_128_hexdigest(word[1]).encode().translate(_DIGITS_AS_LETTERS)
+
+    return _LONG_WORD.sub(digest, b" " + letters_only(text).lower())[1:]
+
 
 def with_occurrences(phrases: DataFrame, column: str, texts: DataFrame, stage: Stage) -> DataFrame:
     """Add ``occurrences`` to the ``phrases``, of one to three words, that occur in ``texts``.
@@ -50,4 +64,4 @@ def with_occurrences(phrases: DataFrame, column: str, texts: DataFrame, stage: S
 
 
 def _words(texts: pa.Array) -> Iterator[Words]:
-    return split_words(pa.array(map(letters_only, texts.to_pylist()), pa.large_binary()))
+    return split_words(pa.array(map(plain_words, texts.to_pylist()), pa.large_binary()))

@@ -9,8 +9,12 @@ of forms that no expression foresaw, and patterns in which no seed ever stood.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterator
+from functools import lru_cache
+from itertools import count, islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,15 +25,14 @@ from crowdside.llm.corpus import (
     attach,
     identified_texts,
     look_up,
-    map_batches,
+    map_rows,
     unicode_text,
     unused_name,
     workspace,
 )
-from crowdside.llm.phrases import with_occurrences
+from crowdside.llm.phrases import plain_words, with_occurrences
 from crowdside.llm.pii_seeds import candidate_spans, is_distinctive, may_hold_seeds, seed_spans
 from crowdside.llm.spans import SPANS
-from crowdside.llm.words import letters_only
 from crowdside.sources.scratch import checkpoint
 
 DISCOVERED = "identifier"
@@ -39,8 +42,6 @@ _MENTION = (
     "patterns array<string>"
 )
 
-_CONTEXT_CHARS = 120
-
 # How many words a pattern has that stands before a value, or after it.
 _WORDS_BEFORE, _WORDS_AFTER = (1, 2, 3), (2, 3)
 
@@ -50,7 +51,7 @@ def find_personal_data(
     min_confidence: float = 0.7,
     min_support: int = 3,
     min_specificity: float = 0.02,
-    iterations: int = 4,
+    iterations: int | None = None,
 ) -> DataFrame:
     """Add ``spans``: the seeds of ``pii_seeds``, then by start those of the kind ``identifier``.
 
@@ -58,8 +59,8 @@ def find_personal_data(
     all their occurrences, which rules out the likes of ``the _``. A pattern counts each different
     value once, so copies of a document lend it no support. It is trusted if ``min_support`` known
     values stand in it and its confidence reaches ``min_confidence``. A discovered value is reported
-    wherever it occurs. Discovery ends when nothing is added, or after ``iterations`` turns, since
-    each strays further from the seeds.
+    wherever it occurs. Discovery goes on until a turn adds nothing, unless a number of
+    ``iterations`` is given. Confidence falls with each step away from the seeds, which limits it.
 
     Any token but a plain word can be a value. One that may mean something else in another place,
     such as a short number, is reported only where it stands in a trusted pattern, and counts
@@ -99,17 +100,14 @@ def find_personal_data(
 def _mentions(texts: DataFrame) -> DataFrame:
     """Every seed and candidate with its patterns. A hash stands for the ``value`` from here on."""
 
-    def extract(batch: pa.RecordBatch) -> Iterator[list]:
-        rows = []
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-            rows += [
-                (doc_id, start, end, *rest, _patterns(text, start, end))
-                for start, end, *rest in _values(doc_id, text)
-            ]
-        if rows:
-            yield map(list, zip(*rows))
+    def extract(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for doc_id, text in rows:
+            patterns = None
+            for start, end, *rest in _values(doc_id, text):
+                patterns = patterns or _patterns_in(text)
+                yield doc_id, start, end, *rest, patterns(start, end)
 
-    return map_batches(texts, extract, _MENTION).withColumn("value", F.xxhash64(F.lower("value")))
+    return map_rows(texts, extract, _MENTION).withColumn("value", F.xxhash64(F.lower("value")))
 
 
 def _values(doc_id: int, text: str) -> Iterator[tuple[int, int, bool, bool, str]]:
@@ -127,14 +125,30 @@ def _values(doc_id: int, text: str) -> Iterator[tuple[int, int, bool, bool, str]
         covered = max(covered, end)
 
 
-def _patterns(text: str, start: int, end: int) -> list[str]:
-    """The words next to a span on its own line, in each shape for which there are enough."""
-    before = text[max(0, start - _CONTEXT_CHARS) : start].rpartition("\n")[2]
-    after = text[end : end + _CONTEXT_CHARS].partition("\n")[0]
-    left, right = (letters_only(side).lower().split() for side in (before, after))
-    patterns = [[*left[-count:], b"_"] for count in _WORDS_BEFORE if count <= len(left)]
-    patterns += [[b"_", *right[:count]] for count in _WORDS_AFTER if count <= len(right)]
-    return [b" ".join(pattern).decode() for pattern in patterns]
+def _patterns_in(text: str) -> Callable[[int, int], list[str]]:
+    """Gives the words next to a span on its own line, in each shape for which there are enough."""
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    is_letter = (codes > 0x7F) | ((codes.astype(np.uint8) | 0x20) - np.uint8(ord("a")) < 26)
+    edges = np.flatnonzero(np.diff(is_letter, prepend=False, append=False)).data
+    starts, ends, feeds = edges[0::2], edges[1::2], np.flatnonzero(codes == 0x0A).data
+
+    @lru_cache(16)
+    def word(start: int, end: int) -> str:
+        return plain_words(text[start:end]).decode()
+
+    def patterns(start: int, end: int) -> list[str]:
+        line = bisect_left(feeds, start)
+        first = bisect_left(starts, feeds[line - 1]) if line else 0
+        last = bisect_left(starts, feeds[line]) if line < len(feeds) else len(starts)
+        before = range(first, bisect_left(starts, start))[-max(_WORDS_BEFORE) :]
+        after = range(bisect_right(ends, end), last)[: max(_WORDS_AFTER)]
+        left = [word(starts[n], min(ends[n], start)) for n in before]
+        right = [word(max(starts[n], end), ends[n]) for n in after]
+        shapes = [[*left[-words:], "_"] for words in _WORDS_BEFORE if words <= len(left)]
+        shapes += [["_", *right[:words]] for words in _WORDS_AFTER if words <= len(right)]
+        return list(map(" ".join, shapes))
+
+    return patterns
 
 
 def _uses(mentions: DataFrame) -> DataFrame:
@@ -158,13 +172,13 @@ def _bootstrap(
     seeds: DataFrame,
     min_confidence: float,
     min_support: int,
-    iterations: int,
+    iterations: int | None,
     stage: Stage,
 ) -> tuple[DataFrame, DataFrame]:
     """The seeds and the discovered values, each with its ``score``, and the trusted patterns."""
     values = seeds = stage(seeds.withColumn("score", F.lit(1.0)))
     known, patterns = values.count(), edges.select("pattern").limit(0)
-    for _ in range(iterations):
+    for _ in islice(count(), iterations):
         # One unseen miss is counted against every pattern, so that none is ever certain.
         confidence = (F.sum("score") / (F.count("*") + 1)).alias("confidence")
         patterns = (

@@ -51,10 +51,13 @@ def candidate_spans(text: str, seeds: list[Span]) -> Iterator[tuple[int, int]]:
     Digit groups joined by blanks or brackets are one candidate. Those of them that are distinctive
     by themselves follow it, since their neighbours may be unrelated numbers.
     """
-    for run in _runs(text, seeds):
-        if len(run) > 1:
-            yield _whole_number(text, run[0].start(), run[-1].end())
-        yield from (token.span() for token in run if len(run) == 1 or is_distinctive(token[0]))
+    for start, end, n_tokens in _runs(text, seeds):
+        if n_tokens == 1:
+            yield start, end
+        else:
+            yield _whole_number(text, start, end)
+            groups = _TOKEN.finditer(text, start, end)
+            yield from (group.span() for group in groups if is_distinctive(group[0]))
 
 
 def is_distinctive(value: str) -> bool:
@@ -63,22 +66,25 @@ def is_distinctive(value: str) -> bool:
     return is_long or _HANDLE.search(value) is not None
 
 
-def _runs(text: str, seeds: list[Span]) -> list[list[re.Match]]:
+def _runs(text: str, seeds: list[Span]) -> Iterator[tuple[int, int, int]]:
     """The tokens that are neither words nor seeds, each alone or with adjoining digit groups."""
     is_taken = bytearray(len(text))
     for _, start, end in seeds:
         is_taken[start:end] = b"\1" * (end - start)
-    runs, group_end = [], None
+    run, group_end = None, None
     for token in _TOKEN.finditer(text):
         if token[0].isalpha() or _WORD.fullmatch(token[0]) or 1 in is_taken[slice(*token.span())]:
             continue
         is_group = _DIGIT_GROUP.fullmatch(token[0])
         if is_group and group_end and _BETWEEN_GROUPS.fullmatch(text, group_end, token.start()):
-            runs[-1].append(token)
+            run = run[0], token.end(), run[2] + 1
         else:
-            runs.append([token])
+            if run:
+                yield run
+            run = *token.span(), 1
         group_end = token.end() if is_group else None
-    return runs
+    if run:
+        yield run
 
 
 def _whole_number(text: str, start: int, end: int) -> tuple[int, int]:

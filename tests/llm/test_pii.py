@@ -5,7 +5,8 @@ import re
 
 import pytest
 
-from crowdside.llm.pii import find_personal_data
+from crowdside.llm.phrases import plain_words
+from crowdside.llm.pii import _patterns_in, find_personal_data
 from crowdside.llm.pii_seeds import SEED_KINDS, candidate_spans, seed_spans
 from crowdside.llm.spans import redact
 from tests.llm.corpora import as_tuples, by_id, documents
@@ -135,3 +136,48 @@ def test_spans_count_code_points_to_the_end_of_very_long_texts(spark):
         *[[]] * 3,
     ]
     assert by_id(redact(found), "text")[0] == f"{filler} [PHONE] or [EMAIL]"
+
+
+def plain_bootstrap(uses, seeds):
+    """The values found from pairs of a context and a value."""
+    members, scores = {}, dict.fromkeys(seeds, 1.0)
+    for context, value in uses:
+        members.setdefault(context, set()).add(value)
+    while True:
+        doubts = {}
+        for values in members.values():
+            confidence = sum(scores.get(value, 0) for value in values) / (len(values) + 1)
+            if confidence >= 0.7 and len(values & scores.keys()) >= 3:
+                doubts |= {value: doubts.get(value, 1) * (1 - confidence) for value in values}
+        if doubts.keys() <= scores.keys():
+            return scores.keys() - seeds
+        scores = {value: 1 - doubt for value, doubt in doubts.items()} | dict.fromkeys(seeds, 1.0)
+
+
+def test_chain_of_six_contexts_is_followed_to_its_end_as_a_plain_bootstrap_does(spark):
+    """Each context becomes trustworthy only with the handles that the one before it gives."""
+    seeds = [f"person{number}@example.org" for number in range(30)]
+    handles = [[f"@u{link}_{number}" for number in range(10)] for link in range(6)]
+    earlier = [[f"first{number}@example.org" for number in range(10)], *handles]
+    uses = [
+        (context, value)
+        for context, own, known in zip(["ka", "ki", "ku", "ke", "ko", "ky"], handles, earlier)
+        for value in [*seeds, *own, *known]
+    ]
+    uses += [("order", value) for value in [*handles[0], *(f"no_{number}" for number in range(30))]]
+    found = discovered(spark, [f"{context} {'=' * 200} {value}" for context, value in uses])
+    assert found == plain_bootstrap(uses, {*seeds, *earlier[0]}) == set(sum(handles, []))
+
+
+def test_context_is_the_nearest_words_of_the_line_however_far_or_long():
+    rng, pieces = random.Random(0), [*" \n.7Aaé𝒵[", "Word", "9" * 150, "x" * 70]
+    for _ in range(3000):
+        text = "".join(rng.choices(pieces, k=rng.randint(1, 25)))
+        start = rng.randrange(len(text))
+        if text[start] != "\n":
+            left = plain_words(text[:start].rpartition("\n")[2]).decode().split()
+            right = plain_words(text[start + 1 :].partition("\n")[0]).decode().split()
+            assert _patterns_in(text)(start, start + 1) == [
+                *(" ".join([*left[-n:], "_"]) for n in (1, 2, 3) if n <= len(left)),
+                *(" ".join(["_", *right[:n]]) for n in (2, 3) if n <= len(right)),
+            ]
