@@ -22,7 +22,6 @@ from crowdside.llm.corpus import annotate, unicode_text
 from crowdside.llm.words import letters_only
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 500
 
 # A long text soon serves as its own dictionary, so it is compressed in pieces of this size. That
 # gives every part of it the same say and keeps margins comparable between lengths.
@@ -34,36 +33,34 @@ _TAIL = bytes(32)
 
 
 def fit_dictionaries(
-    labelled: DataFrame, sample_rows: int = 512, excerpt_chars: int = 256
+    labelled: DataFrame, sample_rows: int = 128, max_languages: int = 500
 ) -> dict[str, bytes]:
     """One dictionary for each ``lang`` of the ``labelled`` texts, the commonest language first.
 
-    It holds an excerpt of ``excerpt_chars`` characters from each of at most ``sample_rows``
-    different texts, chosen by a hash of the text alone. Rows with a null ``lang`` or without a
-    letter teach nothing. More than ``MAX_LANGUAGES`` labels are refused.
+    It holds at most ``sample_rows`` different texts, each whole, chosen by a hash of the text
+    alone. Rows with a null ``lang`` or without a letter teach nothing. More than ``max_languages``
+    labels are refused.
     """
     rows = labelled.select(F.col("lang").cast("string").alias("lang"), unicode_text().alias("text"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     rows = rows.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(1 << 62)))
-    sizes = rows.groupBy("lang").agg(F.approx_count_distinct("draw")).take(MAX_LANGUAGES + 1)
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
+    sizes = rows.groupBy("lang").agg(F.approx_count_distinct("draw")).take(max_languages + 1)
+    if len(sizes) > max_languages:
+        raise ValueError(f"lang has more than {max_languages} different values")
 
     # Only a few times the sample is shuffled, however large a language is.
     shares = literal_map({lang: 4 * sample_rows / size for lang, size in sizes}, "double")
-    start = 1 + F.col("draw") % F.greatest(F.length("text") - excerpt_chars, F.lit(1))
     sample = (
         rows.where(F.col("draw") / (1 << 62) < shares[F.col("lang")])
-        .select("lang", "draw", F.substring("text", start, excerpt_chars).alias("excerpt"))
         .distinct()
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
         .where(F.col("place") <= sample_rows)
     )
-    excerpts = defaultdict(list)
-    for lang, _, excerpt in sorted(sample.select("lang", "place", "excerpt").collect()):
-        excerpts[lang].append(excerpt)
-    commonest_first = sorted(excerpts, key=dict(sizes).get, reverse=True)
-    return {lang: _plain(" ".join(excerpts[lang])) for lang in commonest_first}
+    texts = defaultdict(list)
+    for lang, _, text in sorted(sample.select("lang", "place", "text").collect()):
+        texts[lang].append(text)
+    commonest_first = sorted(texts, key=dict(sizes).get, reverse=True)
+    return {lang: _plain(" ".join(texts[lang])) for lang in commonest_first}
 
 
 def identify_languages(

@@ -3,11 +3,11 @@
 import random
 
 import pytest
+import zstandard
 
-from crowdside.llm import language
 from crowdside.llm.language import fit_dictionaries, identify_languages
 from tests.llm.corpora import SYLLABLES, by_id, documents, prose
-from tests.support import frame
+from tests.support import frame, values_of
 
 
 @pytest.fixture(scope="module")
@@ -58,13 +58,42 @@ def test_single_language_still_rejects_foreign_text(spark, dictionaries):
     assert found == [("ka", False), ("ka", True)]
 
 
-def test_sample_is_bounded_and_ignores_order_and_repeats(labelled):
-    small = fit_dictionaries(labelled, sample_rows=5, excerpt_chars=20)
-    assert set(small) == set(SYLLABLES) and len(small["ka"]) <= 5 * 21 + 1
-    assert fit_dictionaries(labelled.union(labelled).repartition(3), 5, 20) == small
+def test_prediction_equals_direct_compression_and_ties_take_the_first(spark, dictionaries):
+    rng, contents = random.Random(4), dictionaries | {"twin": dictionaries["be"]}
+    texts = [" ".join(prose(rng, lang, rng.randint(1, 9)) for lang in SYLLABLES) for _ in range(60)]
+    settings = zstandard.ZstdCompressionParameters.from_level(
+        5,
+        source_size=2048,
+        dict_size=max(map(len, contents.values())),
+        min_match=4,
+        format=zstandard.FORMAT_ZSTD1_MAGICLESS,
+        write_content_size=False,
+    )
 
+    def size(text, content):
+        dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(compression_params=settings)
+        compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
+        return len(compressor.compress(f" {text} ".encode() + bytes(32)))
 
-def test_too_many_labels_are_refused(labelled, monkeypatch):
-    monkeypatch.setattr(language, "MAX_LANGUAGES", 2)
+    def judged(text):
+        sizes = {lang: size(text, content) for lang, content in contents.items()}
+        best, second = sorted(sizes.values())[:2]
+        return min(sizes, key=sizes.get), 1 - best / second, best > 0.99 * second
+
+    found = identified(spark, texts, contents, "lang_pred", "score", "rejected")
+    assert found == list(map(judged, texts)) and ("be", 0, True) in found
+
+
+def test_sample_is_a_few_whole_texts_whatever_the_order_and_repeats(labelled):
+    small = fit_dictionaries(labelled, sample_rows=5)
+    texts = values_of(labelled.where("lang = 'ka'"), "text")
+    taken = [text for text in texts if f" {text} ".encode() in small["ka"]]
+    assert set(small) == set(SYLLABLES) and len(taken) == 5
+    assert len(small["ka"]) == len(" ".join(["", *taken, ""]))
+    assert fit_dictionaries(labelled.union(labelled).repartition(3), 5) == small
+
+
+def test_too_many_labels_are_refused(labelled):
     with pytest.raises(ValueError, match="more than 2"):
-        fit_dictionaries(labelled)
+        fit_dictionaries(labelled, max_languages=2)
