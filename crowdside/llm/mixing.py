@@ -8,7 +8,7 @@ domain come as near to their targets as they can. Each step is one aggregation o
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,8 +21,6 @@ from crowdside.llm.corpus import annotate, uniform_draw, unused_name, whole_text
 from crowdside.llm.totals import sum_over
 from crowdside.llm.words import run_sums, slots_of, split_words
 
-MAX_DOMAINS = 128
-
 
 @dataclass(frozen=True)
 class DomainClassifier:
@@ -62,21 +60,27 @@ class Mixture:
     expected: Mapping[str, float]
     converged: bool
 
+    @property
+    def error(self) -> float:
+        """The most by which a domain misses its target, as a share of all target words."""
+        misses = (abs(self.expected[domain] - words) for domain, words in self.targets.items())
+        return max(misses, default=0.0) / (sum(self.targets.values()) or 1.0)
+
 
 def fit_domain_classifier(
-    labelled: DataFrame, feature_bits: int = 16, evidence_words: int = 32
+    labelled: DataFrame, feature_bits: int = 16, evidence_words: int = 32, max_domains: int = 128
 ) -> DomainClassifier:
     """Learn the column ``domain`` from ``text``, counting all words of all rows that have one.
 
     Words are not independent, so a long text would make naive Bayes far too sure. The evidence of
     a whole text is therefore scaled down to that of ``evidence_words`` words. More than
-    ``MAX_DOMAINS`` labels are refused.
+    ``max_domains`` labels are refused.
     """
     label = F.col("domain").cast("string").alias("domain")
     rows = labelled.select(label, whole_text().alias("text")).dropna(subset="domain")
-    sizes = dict(sorted(rows.groupBy("domain").count().take(MAX_DOMAINS + 1)))
-    if len(sizes) > MAX_DOMAINS:
-        raise ValueError(f"domain has more than {MAX_DOMAINS} different values")
+    sizes = dict(sorted(rows.groupBy("domain").count().take(max_domains + 1)))
+    if len(sizes) > max_domains:
+        raise ValueError(f"domain has more than {max_domains} different values")
 
     def count(counts: np.ndarray, batch: pa.RecordBatch) -> None:
         for words in split_words(batch["text"]):
@@ -97,23 +101,30 @@ def fit_mixture(
     docs: DataFrame,
     classifier: DomainClassifier,
     weights: Mapping[str, float],
-    budget: float = 1.0,
+    budget: float | None = 1.0,
     max_rate: float = 4.0,
     tolerance: float = 1e-3,
-    max_steps: int = 100,
+    max_steps: int | None = None,
+    may_fall_short: Collection[str] = (),
 ) -> Mixture:
     """Fit rates that share ``budget`` times the words of ``docs`` among domains by ``weights``.
 
+    Without a ``budget``, it is the largest at which the scarcest domain can still be filled. The
+    domains that ``may_fall_short`` and those that no text clearly belongs to set no such limit.
+
     A domain without a weight has the target zero, and weights of unknown domains are ignored. If
     no weight is left, or there are no words, every rate is ``budget``, up to ``max_rate``. The
-    descent ends when a step moves no domain by more than ``tolerance`` of the mean target.
+    descent ends when a step moves no domain by more than ``tolerance`` of the mean target, or
+    after ``max_steps`` if that is given.
     """
-    if min(budget, max_rate, *weights.values()) < 0:
+    first_rate = max_rate if budget is None else min(budget, max_rate)
+    if min([first_rate, *weights.values()]) < 0:
         raise ValueError("budget, max_rate and weights must not be negative")
-    domains, first_rate, steps = classifier.domains, min(budget, max_rate), []
+    domains, steps = classifier.domains, []
     shares = np.array([weights.get(domain, 0.0) for domain in domains], float)
     if not shares.any():
         return Mixture(classifier, first_rate, max_rate, steps, {}, {}, True)
+    shares /= shares.sum()
 
     def add_products(total: np.ndarray, batch: pa.RecordBatch) -> None:
         lengths, posteriors = _read_memberships(batch)
@@ -132,14 +143,20 @@ def fit_mixture(
         memberships = stage(classified.select("n_words", "posteriors").hint("rebalance"))
         gram = sum_over(memberships, add_products, (len(domains),) * 2, float)
         available = gram.sum(axis=0)
-        targets = shares / shares.sum() * budget * available.sum()
+        if budget is None:
+            is_clear = 2 * gram.diagonal() > available
+            limits = (shares > 0) & is_clear & [name not in may_fall_short for name in domains]
+            size = max_rate * min(available[limits] / shares[limits], default=available.sum())
+        else:
+            size = budget * available.sum()
+        targets = shares * size
 
         # Weighting the squared errors by the inverse Gram matrix makes a step of length one safe.
         # The ridge keeps it from chasing domains that cannot be told apart or cannot be filled.
         ridge = 0.01 * available + np.maximum(targets - max_rate * available, 0)
         metric = np.linalg.pinv(gram + np.diag(ridge), hermitian=True)
         expected, converged = first_rate * available, False
-        while not converged and len(steps) < max_steps:
+        while not converged and len(steps) != max_steps:
             steps.append(metric @ (expected - targets))
             before, expected = expected, sum_over(memberships, add_expected, len(domains), float)
             converged = bool(np.abs(expected - before).max() <= tolerance * targets.mean())

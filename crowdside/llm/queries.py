@@ -7,6 +7,7 @@ documents ``labels.parquet`` (doc_id, quality, toxic), ``pages.parquet`` (page_i
 
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Sequence
 from pathlib import Path
@@ -26,12 +27,15 @@ from crowdside.llm.spans import as_listing, of_kinds
 from crowdside.operators.skew import join_sized
 from crowdside.sources.inputs import spread
 
+_log = logging.getLogger(__name__)
+
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 # Target weights of the mixture. Good text is a domain per language, and poor text one of its own.
 LOW_QUALITY = "low_quality"
 DOMAIN_WEIGHTS = {"en": 3.0, LOW_QUALITY: 0.3}
 OTHER_LANGUAGE_WEIGHT = 1.0
+_CLEAR_MISS = 0.01
 
 # Embeddings in fixed point: the steps per unit, the code of zero, and the bound on an entry whose
 # code a double still holds exactly.
@@ -66,15 +70,23 @@ def labelled_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def mix_by_labels(
-    spark: SparkSession, docs: DataFrame, sf_dir: str, budget: float, max_rate: float
+    spark: SparkSession, docs: DataFrame, sf_dir: str, budget: float | None, max_rate: float
 ) -> DataFrame:
-    """``docs`` with rates that meet ``DOMAIN_WEIGHTS``, for domains learnt from the labels."""
+    """``docs`` with rates that aim at ``DOMAIN_WEIGHTS``, for domains learnt from the labels.
+
+    ``target_error`` says how near they come, and a clear miss is also logged in words. A lack of
+    poor text never limits the budget.
+    """
     domain = F.when(F.col("quality") == 1, F.col("lang")).when(F.col("quality") == 0, LOW_QUALITY)
     labelled = labelled_documents(spark, sf_dir).withColumn("domain", domain)
     classifier = mixing.fit_domain_classifier(labelled)
     weights = {name: DOMAIN_WEIGHTS.get(name, OTHER_LANGUAGE_WEIGHT) for name in classifier.domains}
-    mixture = mixing.fit_mixture(docs, classifier, weights, budget, max_rate)
-    return mixing.assign_rates(docs, mixture)
+    mixture = mixing.fit_mixture(
+        docs, classifier, weights, budget, max_rate, may_fall_short=[LOW_QUALITY]
+    )
+    if mixture.error > _CLEAR_MISS:
+        _log.warning("the mixture has %s instead of %s", mixture.expected, mixture.targets)
+    return mixing.assign_rates(docs, mixture).withColumn("target_error", F.lit(mixture.error))
 
 
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -137,7 +149,9 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 def soft_mixing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often to use each document in a mixture as large as the corpus, four times at most."""
     rated = mix_by_labels(spark, read_corpus(spark, sf_dir), sf_dir, budget=1.0, max_rate=4.0)
-    return rated.select("doc_id", "source", "n_words", "posteriors", "rate", "copies")
+    return rated.select(
+        "doc_id", "source", "n_words", "posteriors", "rate", "copies", "target_error"
+    )
 
 
 def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Mixing by soft membership: posteriors of unseen text, and the totals that the rates give."""
 
 import random
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -89,3 +90,57 @@ def test_without_labels_every_rate_is_the_budget(spark):
     assert values_of(
         rated, "n_words", "posteriors", "copies"
     ) == [(0, [], 2), (0, [], 2), (2, [], 2)]
+
+
+def test_budget_is_the_largest_that_the_scarcest_domain_allows(docs, classifier):
+    classifier, weights = replace(classifier, evidence_words=32), dict.fromkeys(SYLLABLES, 1)
+    known = docs.where(f"doc_id < {len(LANGS)}")
+    words = Counter()
+    for lang, (_, text) in zip(LANGS, values_of(known, "doc_id", "text")):
+        words[lang] += len(text.split())
+
+    def drawn(rows, **options):
+        return mixing.fit_mixture(rows, classifier, weights, None, 1.0, **options)
+
+    balanced, lenient = drawn(known), drawn(known, may_fall_short=["zh"])
+    assert balanced.expected == pytest.approx(dict.fromkeys(words, words["zh"]), rel=0.01)
+    assert lenient.expected == pytest.approx({**words, "ka": words["be"]}, rel=0.01)
+    assert balanced.error < 0.01 < lenient.error
+    assert drawn(known.where("doc_id < 1400")).expected["ka"] == pytest.approx(words["ka"], 0.01)
+
+
+def test_posteriors_and_totals_equal_plain_naive_bayes_and_a_dense_fit(spark):
+    rng, slots, domains = random.Random(2), 1 << 16, ["x", "y", "z"]
+    habits = {domain: [rng.random() ** 3 for _ in "abcdefgh"] for domain in domains}
+    rows = [
+        (domain, " ".join(rng.choices("abcdefgh", habits[domain], k=rng.randint(5, 9000))))
+        for domain in rng.choices(domains, [5, 3, 2], k=60)
+    ]
+    counts = {d: Counter(" ".join(text for own, text in rows if own == d).split()) for d in domains}
+    overall = sum(counts.values(), Counter())
+
+    def posteriors(words):
+        def logit(domain):
+            prior = ((overall[word] + 1) / (overall.total() + slots) for word in words)
+            own = (counts[domain][word] + slots * share for word, share in zip(words, prior))
+            evidence = np.log(np.array(list(own)) / (counts[domain].total() + slots))
+            scaled = evidence @ list(words.values()) / max(words.total() / 32, 1)
+            return scaled + np.log(sum(label == domain for label, _ in rows))
+
+        odds = np.exp(list(map(logit, domains)))
+        return odds / odds.sum()
+
+    bags = [Counter(text.split()) for _, text in rows]
+    expected = np.array(list(map(posteriors, bags)))
+    matrix = expected.T * [bag.total() for bag in bags]
+    targets, rates = np.full(3, matrix.sum() / 3), np.ones(len(rows))
+    step = 1 / np.linalg.norm(matrix, 2) ** 2
+    for _ in range(20_000):
+        rates = np.clip(rates - step * (matrix @ rates - targets) @ matrix, 0, 4)
+
+    docs = documents(spark, [text for _, text in rows])
+    classifier = mixing.fit_domain_classifier(frame(spark, "domain string, text string", rows))
+    mixture = mixing.fit_mixture(docs, classifier, dict.fromkeys(domains, 1))
+    found = rows_of(mixing.assign_rates(docs, mixture).orderBy("doc_id"))
+    assert np.array([[p for _, p in row["posteriors"]] for row in found]) == pytest.approx(expected)
+    assert matrix @ [row["rate"] for row in found] == pytest.approx(matrix @ rates, rel=0.002)
