@@ -23,6 +23,7 @@ _MAX_ATTEMPTS = 14
 _MAX_PEELS = 24
 
 _CELL = "struct<count: int, digest: long, check: int>"
+_CELL_DIGITS = 32
 _LOW_BITS = (1 << 32) - 1
 
 # Working columns: the two sketched versions and what was recovered from their difference.
@@ -65,6 +66,22 @@ def compare_versions(
     return rows.drop(_OLD, _NEW, _RECOVERED)
 
 
+def compare_fingerprints(rows: DataFrame, old: str, new: str) -> DataFrame:
+    """Add ``change``, what was ``removed`` and ``added`` between two stored fingerprints.
+
+    No text is needed. ``change`` is null if the difference is too large for these tables, which
+    ``compare_versions`` then recovers from the texts, or if a fingerprint is null or of another
+    width.
+    """
+    width = (F.length(old) / (_ROWS * _CELL_DIGITS)).cast("int")
+    peeled = _peel(F.zip_with(_read(old), _read(new), _minus), width)
+    is_comparable = (F.length(old) == F.length(new)) & (width > 0)
+    recovered = with_computed(rows, _RECOVERED, F.when(is_comparable, peeled))
+    sides = _digests_counted(1).alias("removed"), _digests_counted(-1).alias("added")
+    change = F.when(F.col(_RECOVERED).isNotNull(), F.struct(*sides))
+    return recovered.withColumn("change", change).drop(_RECOVERED)
+
+
 def paragraph_digests(text: Column, separator: str = "\n") -> Column:
     """The ``xxhash64`` of each different paragraph, by which a reported digest can be traced."""
     trimmed = F.transform(F.split(text, separator), lambda p: F.btrim(p, F.lit(" \t\n\v\f\r")))
@@ -192,13 +209,14 @@ def _recover(first_width: int) -> Column:
     return F.aggregate(widths, nothing, attempt)
 
 
+def _digests_counted(count: int) -> Column:
+    entries = F.filter(F.col(_RECOVERED)["entries"], lambda entry: entry["count"] == count)
+    return F.sort_array(entries["digest"])
+
+
 @built_once
 def _change() -> Column:
-    def digests_counted(count: int) -> Column:
-        entries = F.filter(F.col(_RECOVERED)["entries"], lambda entry: entry["count"] == count)
-        return F.sort_array(entries["digest"])
-
-    removed, added = digests_counted(1), digests_counted(-1)
+    removed, added = _digests_counted(1), _digests_counted(-1)
     before = F.size(F.col(_OLD)["digests"])
     likeness = F.try_divide(before - F.size(removed), before + F.size(added))
     return F.struct(
@@ -217,3 +235,15 @@ def _written(sketch: str) -> Column:
         return F.concat(*(F.lpad(F.hex(half), 16, "0") for half in halves))
 
     return F.lower(F.array_join(F.transform(F.col(sketch)["table"], digits), ""))
+
+
+def _read(fingerprint: str) -> Column:
+    """The table that ``_written`` spelt out."""
+
+    def cell(digits: Column) -> Column:
+        quarters = (F.substring(digits, start, 8) for start in range(1, _CELL_DIGITS, 8))
+        count, check, high, low = (F.conv(quarter, 16, 10).cast("long") for quarter in quarters)
+        signed = (F.shiftright(F.shiftleft(word, 32), 32).cast("int") for word in (count, check))
+        return _cell(next(signed), F.shiftleft(high, 32).bitwiseOR(low), next(signed))
+
+    return F.transform(F.regexp_extract_all(fingerprint, F.lit(f"(.{{{_CELL_DIGITS}}})")), cell)

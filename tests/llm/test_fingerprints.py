@@ -5,7 +5,7 @@ import re
 
 import xxhash
 
-from crowdside.llm.fingerprints import compare_versions, fingerprint_texts
+from crowdside.llm.fingerprints import compare_fingerprints, compare_versions, fingerprint_texts
 from tests.llm.corpora import by_id, documents
 from tests.support import frame
 
@@ -66,3 +66,23 @@ def test_fingerprint_depends_on_the_set_of_paragraphs(spark):
 def test_plan_has_neither_python_nor_a_shuffle(spark):
     plan = compared(spark, [("a", "b")])._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|InArrow|Exchange", plan)
+
+
+def test_stored_fingerprints_are_peeled_without_their_texts(spark):
+    old = paragraphs(range(50))
+    pairs = [(old, paragraphs(range(2, 53))), (old, old), (None, "a"), (old, "")]
+    stored = compared(spark, pairs).select("doc_id", "fingerprint", "new_fingerprint")
+    odd = [(4, None, "0" * 96), (5, "0" * 96, "0" * 768), (6, "", "")]
+    stored = stored.union(frame(spark, "doc_id long, one string, other string", odd))
+    changes = by_id(compare_fingerprints(stored, "fingerprint", "new_fingerprint"), "change")
+    sets = ([*map(digests, pair)] for pair in pairs[:3])
+    expected = [{"removed": sorted(x - y), "added": sorted(y - x)} for x, y in sets]
+    assert list(changes.values()) == expected + [None] * 4
+
+
+def test_versions_replace_clashing_columns_and_take_no_rows(spark):
+    schema = "text string, new string, new_change string, new_fingerprint int"
+    tables = (frame(spark, schema, rows) for rows in ([("a", "a", "x", 1)], []))
+    some, none = (compare_versions(table, "new") for table in tables)
+    assert some.first()["new_change"]["likeness"] == 1 and len(some.columns) == 5
+    assert (none.dtypes, none.collect()) == (some.dtypes, [])
