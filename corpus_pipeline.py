@@ -2,11 +2,13 @@
 
 Each stage takes all that its predecessor kept and, but for the last, returns the columns of
 ``documents``; other columns are dropped. Nulls in ``lang``, ``source`` and ``n_chars`` do no harm,
-and an empty table passes through as an empty table.
+texts of any length are taken whole, and an empty table passes through as an empty table.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,17 +20,22 @@ from crowdside.llm.mixing import repeat_copies
 from crowdside.llm.near_dedup import find_near_duplicates
 from crowdside.llm.queries import bound_batches, default_ranks, mix_by_labels, read_corpus
 from crowdside.llm.words import SPACES
+from crowdside.sources.folder import Folder, TemporaryFolder
 from crowdside.sources.inputs import spread
-from crowdside.sources.scratch import scratch_path
+from crowdside.sources.scratch import scratch_path, scratch_root
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
+# A document that repeats less than this shares a stock phrase and is no copy, however short it is.
+COPIED_CHARS = 300
+
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set ``lang`` to the predicted language and drop the documents whose language is unclear.
 
     The languages are learnt from the rows that have one, so without any, all rows go. Null, empty
-    and letterless texts always do.
+    and letterless texts always do, and so does a tie between two languages. Repeated rows share
+    one fate.
     """
     docs = _documents(spark, docs)
     identified = identify_languages(docs, fit_dictionaries(docs))
@@ -36,14 +43,19 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that nearly repeat an earlier one, and documents that consisted only of such.
+    """Remove lines that nearly repeat an earlier one, and documents that were mostly such.
 
-    ``n_chars`` is counted anew. Texts that were null or blank before stay as they are.
+    A document goes if no word is left, or if it has lost ``COPIED_CHARS`` characters and over two
+    thirds of its text. That is the stub of a near copy, which no later stage would recognise. Of
+    equal lines the one with the least id stays, in every repeat of its row. ``n_chars`` is counted
+    anew. Texts that were null or blank before stay as they are.
     """
-    cleaned = remove_repeated_lines(_documents(spark, docs))
-    has_rest = (F.size("removed_lines") == 0) | F.col("text").rlike(f"[^{SPACES}]")
+    cleaned = remove_repeated_lines(_documents(spark, docs).withColumn("before", F.length("text")))
     n_chars = F.length("text").cast("long")
-    return cleaned.where(has_rest).withColumn("n_chars", n_chars).select(COLUMNS)
+    lost = F.col("before") - n_chars
+    is_stub = ~F.col("text").rlike(f"[^{SPACES}]") | ((lost >= COPIED_CHARS) & (lost > 2 * n_chars))
+    kept = cleaned.where((F.size("removed_lines") == 0) | ~is_stub)
+    return kept.withColumn("n_chars", n_chars).select(COLUMNS)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,17 +71,21 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return firsts.select(COLUMNS).union(docs.where(~has_id))
 
 
-def soft_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw half of the words in the target proportions, with domains learnt from ``sf_dir``.
+def soft_mixing(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, budget: float | None = None
+) -> DataFrame:
+    """Draw documents in the target proportions, with domains learnt from ``sf_dir``.
 
-    No rate is above one, so the copies that were just removed do not come back.
+    It draws as many words as the scarcest language allows, or the share ``budget`` of them; without
+    labels all stay. No rate is above one, so the copies that were just removed do not come back. A
+    null or empty text is rated by the domains' priors. Repeated rows share one fate.
     """
-    rated = mix_by_labels(spark, _documents(spark, docs), sf_dir, budget=0.5, max_rate=1.0)
+    rated = mix_by_labels(spark, _documents(spark, docs), sf_dir, budget, max_rate=1.0)
     return repeat_copies(rated).select(COLUMNS)
 
 
 def bpe_round_trip(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``token_ids``, and whether they decode to its text; null counts as empty."""
+    """Each row's ``token_ids``, and whether they decode to its text; null counts as empty."""
     ranks = default_ranks()
     return decode_tokens(encode_texts(_documents(spark, docs), ranks), ranks).select(
         "doc_id",
@@ -91,11 +107,25 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result to the session's shared folder."""
-    docs, folder = read_corpus(spark, sf_dir), scratch_path(spark, "corpus")
-    for name, stage in STAGES:
-        stage(spark, spread(docs), sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+    """Apply the stages to ``documents``. Only the last result stays in the shared folder."""
+    with TemporaryFolder(spark, scratch_root(spark)) as between:
+        docs = _apply(STAGES[:-1], read_corpus(spark, sf_dir), sf_dir, between)
+        return _apply(STAGES[-1:], docs, sf_dir, Folder(spark, scratch_path(spark, "corpus")))
+
+
+def run_into(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Keep each stage's result in ``folder``, and go on after those that are there already."""
+    return _apply(STAGES, read_corpus(spark, sf_dir), sf_dir, Folder(spark, folder))
+
+
+def _apply(stages: list, docs: DataFrame, sf_dir: str, folder: Folder) -> DataFrame:
+    spark = docs.sparkSession
+    for name, stage in stages:
+        if not folder.exists(name):
+            draft = f"{name}-{uuid.uuid4().hex}.draft"
+            stage(spark, spread(docs), sf_dir).write.parquet(folder / draft)
+            folder.rename(draft, name)
+        docs = spark.read.parquet(folder / name)
     return docs
 
 
