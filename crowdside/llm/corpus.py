@@ -112,9 +112,13 @@ def map_rows(
 
 
 def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
-    """``docs`` with the columns of ``results``, which has at most one row per ``doc_id``."""
-    added = [name for name in results.columns if name != "doc_id"]
-    return docs.drop(*added).join(results, "doc_id", "left")
+    """``docs`` with the columns of ``results``, which has at most one row per ``doc_id``.
+
+    Rows without an id get nulls. They bypass the join, which would put them all into one task.
+    """
+    rows, has_id = docs.drop(*results.drop("doc_id").columns), F.col("doc_id").isNotNull()
+    joined = rows.where(has_id).join(results, "doc_id", "left")
+    return joined.unionByName(rows.where(~has_id), allowMissingColumns=True)
 
 
 def look_up(

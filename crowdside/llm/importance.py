@@ -50,7 +50,8 @@ def fit_log_ratios(
 
     Both models count every n-gram of every row. A slot has a ratio other than one only if its log
     is further than ``min_log_ratio`` from zero, and if the slot's own rate explains its count in
-    the target better than the raw rate does, by a log-likelihood of over ``min_evidence``. Without
+    the target better than the raw rate does, by a log-likelihood of over ``min_evidence``. With
+    both at 0 every slot has its plain ratio, which also ranks one good text above another. Without
     any target text or any raw text, all ratios are one.
     """
 

@@ -71,7 +71,8 @@ def remove_repeated_lines(
     not remove each other's lines, and a row without one is left as it is and removes none.
 
     Words are counted in a table of ``2 ** count_bits`` slots, and a task takes on about
-    ``list_rows`` postings at a time. Both affect only speed and memory.
+    ``list_rows`` postings at a time. Both affect only speed and memory. Lines with equal sets are
+    recognised by a 128-bit digest alone; all other matches are verified on the words.
     """
     threshold, texts, name = Threshold.of(similarity), identified_texts(docs), unused_name()
     with workspace(docs.sparkSession) as stage:

@@ -57,7 +57,8 @@ def find_near_duplicates(
     all its words as one if it has fewer. Two are linked if the Jaccard similarity of their sets is
     at least ``similarity``. ``component_id`` is the smallest id that a document reaches through
     links, and that document is ``kept``. A link right at the threshold escapes the bands with a
-    chance of ``miss_rate``, a closer one with far less. ``block_docs`` only bounds memory.
+    chance of ``miss_rate``, a closer one with far less. Links are confirmed on the full sets, in
+    which a 64-bit hash stands for each shingle. ``block_docs`` only bounds memory.
 
     Null, empty and blank texts have no shingles, are linked with nothing and are kept. So is a row
     without a ``doc_id``, whose ``n_shingles`` and ``component_id`` are null.

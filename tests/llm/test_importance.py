@@ -2,11 +2,14 @@
 
 import math
 import random
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from crowdside.llm.corpus import uniform_draw
 from crowdside.llm.importance import fit_log_ratios, importance_resample
 from crowdside.llm.words import slots_of, split_words
 from tests.llm.corpora import by_id, documents, prose
@@ -81,3 +84,31 @@ def test_equal_weights_are_drawn_by_the_seed_alone(spark):
         for rows, seed in ((docs, 0), (docs.repartition(3), 0), (docs, 1))
     )
     assert first == again != other
+
+
+def test_plain_ratios_equal_counted_ngrams_and_a_sorted_gumbel_draw(spark):
+    rng, vocabulary = random.Random(0), "a bb cat table tables tabletop tabletops zebra".split()
+
+    def corpus(weights):
+        return [" ".join(rng.choices(vocabulary, weights, k=rng.randint(2, 30))) for _ in range(80)]
+
+    def features(text):
+        words = text.split()
+        stems = [(size, word[:size]) for word in words for size in (4, 6, 8)]
+        return [*words, *stems, False, *(a == b for a, b in pairwise(words)), *pairwise(words)]
+
+    target, raw = corpus(range(1, 9)), corpus(range(8, 0, -1))
+    in_target, in_raw = (Counter(sum(map(features, texts), [])) for texts in (target, raw))
+
+    def log_weight(text):
+        scale = in_target.total() / in_raw.total()
+        ratios = ((in_target[f] + 0.5) / (in_raw[f] * scale + 0.5) for f in features(text))
+        return 4 * sum(map(math.log, ratios)) / len(text.split())
+
+    docs, weights = documents(spark, raw), list(map(log_weight, raw))
+    draws = by_id(docs.withColumn("draw", uniform_draw("importance", 0)), "draw")
+    order = sorted(draws, key=lambda i: math.log(-math.log(draws[i])) - weights[i])
+    ratios = fit_log_ratios(documents(spark, target), docs, min_evidence=0, min_log_ratio=0)
+    found = by_id(importance_resample(docs, ratios, 20, window_words=4), "log_weight", "draw_rank")
+    assert found == {i: (pytest.approx(weights[i]), rank) for rank, i in enumerate(order, 1)}
+    assert ratios.max() > 0

@@ -2,12 +2,13 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpora import by_id, edited, prose
-from tests.support import frame, load, rows_of, values_of
+from tests.support import assert_same_rows, frame, load, rows_of, values_of
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -65,7 +66,43 @@ def test_stage_takes_odd_rows_extra_columns_and_no_rows(spark, supplied, name, s
         assert values_of(result, "round_trips") == [True] * len(rows)
     else:
         assert result.dtypes == frame(spark, SCHEMA, []).dtypes
-        assert set(values_of(result, "doc_id", "text")) <= {row[:2] for row in rows}
+        found, (_, _, nulls, empty, short) = values_of(result, "doc_id", "text"), rows
+        drawn = [row for row in (nulls, short, long, long, empty) if row[:2] in found]
+        expected = {
+            "language_id": [short, long, long],
+            "line_dedup": [nulls, short, long, long, empty],
+            "near_dedup": [nulls, short, long, empty],
+            "soft_mixing": drawn,
+        }
+        assert found == [row[:2] for row in expected[name]] != []
+
+
+def test_line_stage_drops_the_stub_of_a_copy_but_not_a_short_text(spark, supplied):
+    rng = random.Random(0)
+    lines = "\n".join(prose(rng) for _ in range(5))
+    docs = table(spark, [f"{lines}\nrights reserved", f"{lines}\nps", "hi\nrights reserved"])
+    assert values_of(corpus_pipeline.line_dedup(spark, docs, supplied), "doc_id") == [0, 2]
+
+
+def test_mixing_stage_keeps_everything_without_labels(spark, supplied, tmp_path):
+    for name in ("documents.parquet", "labels.parquet"):
+        pq.write_table(pq.read_table(f"{supplied}/{name}")[:0], tmp_path / name)
+    docs = table(spark, ["kaki kuro", None, ""] * 10)
+    assert_same_rows(corpus_pipeline.soft_mixing(spark, docs, str(tmp_path)), docs)
+
+
+def test_run_into_a_folder_goes_on_after_finished_stages(spark, supplied, tmp_path, monkeypatch):
+    def few(spark, docs, sf_dir):
+        return docs.where("doc_id < 3")
+
+    def failing(spark, docs, sf_dir):
+        raise InterruptedError
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", few), ("second", failing)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run_into(spark, supplied, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", failing), ("second", few)])
+    assert corpus_pipeline.run_into(spark, supplied, str(tmp_path)).count() == 3
 
 
 def test_whole_pipeline_encodes_a_rebalanced_part_of_the_corpus(spark, supplied):
