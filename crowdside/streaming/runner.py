@@ -6,6 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import date
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,6 +14,8 @@ from crowdside.schemas import INPUTS
 from crowdside.sources.arrivals import ArrivalSource
 from crowdside.sources.folder import Folder
 
+_SOURCE_STARTS, _SLOW_START = 3, "Python worker failed to connect back"
+
 
 @dataclass(frozen=True)
 class Run:
@@ -61,15 +64,21 @@ class Run:
     def start_arrivals(self, rows: DataFrame, write: Callable[[DataFrame], None]) -> StreamingQuery:
         """``start`` for a stream of arrivals. One that only catches up has ended on return.
 
-        Spark's own trigger for catching up would give a Python source just one batch.
+        Spark's own trigger for catching up would give a Python source just one batch. Spark also
+        allows the source's process only ten seconds to start, so a busy machine gets further tries.
         """
-        query = replace(self, interval=self.interval or "0 seconds").start(rows, write)
-        if not self.interval:
+        if self.interval:
+            return self.start(rows, write)
+        for tries_left in reversed(range(_SOURCE_STARTS)):
+            query = replace(self, interval="0 seconds").start(rows, write)
             try:
                 query.processAllAvailable()
+                return query
+            except StreamingQueryException as error:
+                if not tries_left or _SLOW_START not in str(error):
+                    raise
             finally:
                 query.stop()
-        return query
 
     def start(self, stream: DataFrame, write: Callable[[DataFrame], None]) -> StreamingQuery:
         """Hand the new or changed rows of every batch to ``write``, which may see a batch twice."""
