@@ -111,6 +111,11 @@ def test_whole_pipeline_encodes_a_rebalanced_part_of_the_corpus(spark, supplied)
     def share(some, lang):
         return sum(row["lang"] == lang for row in some) / len(some)
 
-    assert 0.35 < len({row["doc_id"] for row in rows}) / len(docs) == len(rows) / len(docs) < 0.55
+    def kept(lang):
+        return share(rows, lang) * len(rows) / (share(docs, lang) * len(docs))
+
+    # The scarcest language loses only its copies, and English is cut down to match it.
+    assert len({row["doc_id"] for row in rows}) == len(rows)
+    assert kept("es") > 0.8 and 0.35 < kept("en") < 0.55
     assert all(row["round_trips"] and row["n_tokens"] == len(row["token_ids"]) > 0 for row in rows)
     assert share(rows, "en") < share(docs, "en") and share(rows, "es") > share(docs, "es")
