@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from crowdside.operators.documents import POSITIONS_FEED, RATIOS_FEED
@@ -46,8 +46,10 @@ def run_daily(
     Files of other feeds are ignored, and a market whose files are all refused keeps its report.
     """
     spark, ledger = store.spark, store.table(FILE_LEDGER)
-    listed = checkpoint(list_payloads(spark, landing_folder, (POSITIONS_FEED, RATIOS_FEED), since))
-    arrivals = checkpoint(ledger.missing(listed))
+    listed = list_payloads(spark, landing_folder, (POSITIONS_FEED, RATIOS_FEED), since)
+    arrivals = checkpoint(listed.observe(seen := Observation(), ledger.extent().alias("extent")))
+    if ledger.exists():
+        arrivals = checkpoint(ledger.missing(arrivals, seen.get["extent"]))
 
     def documents(feed: str) -> DataFrame:
         return decode_payloads(read_files(arrivals.where(F.col("feed") == feed), landing_folder))

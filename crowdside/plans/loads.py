@@ -12,11 +12,12 @@ merge observes its own outcomes, so neither those nor a load's totals need a job
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import date
 from enum import Enum
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -37,6 +38,7 @@ from crowdside.schemas import (
     RAW_PAGES,
     REFUSED_PAGES,
     REFUSED_PAYLOADS,
+    TableSpec,
 )
 from crowdside.sources.archive import with_digest
 from crowdside.sources.scratch import checkpoint, staged
@@ -89,7 +91,7 @@ def ingest_positions(
 
     ``force`` also loads pages that were fetched on a weekend. It deletes nothing.
     """
-    with _staged_pages(assess_pages(pages, products, force), store) as (assessed, seen):
+    with _staged_pages(pages, store, products, force) as (assessed, seen):
         changes, counts = side_by_side(
             store.spark,
             lambda: _write_pages(assessed, seen, store),
@@ -130,7 +132,7 @@ def store_pages(
     start: date = date.min,
 ) -> Totals:
     """The writes of ``ingest_positions`` from ``start`` on, with totals for a summary."""
-    with _staged_pages(assess_pages(pages, products, force), store, start) as (assessed, seen):
+    with _staged_pages(pages, store, products, force, start) as (assessed, seen):
         return _totals(POSITIONS_FEED, seen, _write_pages(assessed, seen, store))
 
 
@@ -208,18 +210,14 @@ def loaded_days(positions: DataFrame, ratios: DataFrame) -> DataFrame:
 
 
 def _staged_pages(
-    assessed: DataFrame, store: Store, start: date = date.min
+    pages: DataFrame, store: Store, products: DataFrame, force: bool, start: date = date.min
 ) -> AbstractContextManager[_Staged]:
-    is_taken, is_refused = F.col("is_taken"), F.col("reason").isNotNull()
-    columns = (*DOWNLOAD, "reason", "report_date", "records", "body", _is_taken(start))
-    return _staged(
-        with_digest(assessed.select(*columns), "body"),
-        delivered=F.count("*"),
-        refused=F.count_if(is_refused),
-        figures=store.table(POSITIONS).extent(is_taken),
-        archive=store.table(RAW_PAGES).extent(is_taken),
-        quarantine=store.table(REFUSED_PAGES).extent(is_refused),
-    )
+    def parse() -> DataFrame:
+        columns = (*DOWNLOAD, "reason", "report_date", "records", "body", _is_taken(start))
+        return with_digest(assess_pages(pages, products, force).select(*columns), "body")
+
+    targets = {"figures": POSITIONS, "archive": RAW_PAGES}
+    return _staged(parse, store, F.count("*"), REFUSED_PAGES, targets)
 
 
 def _write_pages(assessed: DataFrame, seen: dict, store: Store) -> Changes:
@@ -245,13 +243,9 @@ def _staged_ratios(
         F.when(is_refused, F.col("body")).alias("body"),
         F.inline_outer(F.when(~is_refused, F.col("records"))),
     )
-    return _staged(
-        rows.select("*", _is_taken(start)),
-        delivered=F.count_if(is_refused | (F.col("row_idx") == 0)),
-        refused=F.count_if(is_refused),
-        figures=store.table(RATIOS).extent(F.col("is_taken")),
-        quarantine=store.table(REFUSED_PAYLOADS).extent(is_refused),
-    )
+    delivered = F.count_if(is_refused | (F.col("row_idx") == 0))
+    parse = partial(rows.select, "*", _is_taken(start))
+    return _staged(parse, store, delivered, REFUSED_PAYLOADS, {"figures": RATIOS})
 
 
 def _write_ratios(parsed: DataFrame, seen: dict, store: Store) -> Changes:
@@ -264,11 +258,32 @@ def _write_ratios(parsed: DataFrame, seen: dict, store: Store) -> Changes:
 
 
 @contextmanager
-def _staged(rows: DataFrame, **metrics: Column) -> Iterator[_Staged]:
-    """``rows`` as a staged table, and the ``metrics`` as the job that wrote it saw them."""
-    seen = Observation()
-    with staged(rows.observe(seen, *(value.alias(n) for n, value in metrics.items()))) as table:
-        yield table, seen.get
+def _staged(
+    parse: Callable[[], DataFrame],
+    store: Store,
+    delivered: Column,
+    quarantine: TableSpec,
+    targets: dict[str, TableSpec],
+) -> Iterator[_Staged]:
+    """Parsed documents as a staged table, and what the job that wrote it observed.
+
+    That is the counts and the extent in each table. Meanwhile, plain exports are copied in.
+    """
+    tables = {name: store.table(spec) for name, spec in targets.items()}
+    is_refused, seen = F.col("reason").isNotNull(), Observation()
+    metrics = [
+        delivered.alias("delivered"),
+        F.count_if(is_refused).alias("refused"),
+        store.table(quarantine).extent(is_refused).alias("quarantine"),
+        *(table.extent(F.col("is_taken")).alias(name) for name, table in tables.items()),
+    ]
+    with ExitStack() as cleanup:
+        parsed, *_ = side_by_side(
+            store.spark,
+            lambda: cleanup.enter_context(staged(parse().observe(seen, *metrics))),
+            *(table.adopt for table in tables.values()),
+        )
+        yield parsed, seen.get
 
 
 def _is_taken(start: date) -> Column:

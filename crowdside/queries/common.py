@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
@@ -26,6 +27,11 @@ def working_store(spark: SparkSession, sf_dir: str, *copied: TableSpec) -> Store
     return store
 
 
+def trial_store(spark: SparkSession, folder: str) -> Store:
+    """A ``working_store`` that copies each table of ``folder`` only when it first writes to it."""
+    return replace(working_store(spark, folder), exports=folder)
+
+
 NETS_SQL = "prop_net, itf_net, foreign_net"
 RETAIL_NET_SQL = "-(prop_net + itf_net + foreign_net)"
 FIGURES_SQL = """

@@ -21,6 +21,7 @@ from crowdside.queries.common import (
     POOLED_RATIOS_SQL,
     REPORT_CLOCK,
     RETAIL_NET_SQL,
+    trial_store,
     working_store,
 )
 from crowdside.schemas import FIGURES, MARKET_DAY, NETS, POSITION_KEY, POSITIONS, RATIOS, RAW_PAGES
@@ -32,7 +33,7 @@ from crowdside.sources.scratch import scratch_path, staged
 
 def upsert_positions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The positions after merging the waiting rows, with their corrections and late arrivals."""
-    store = working_store(spark, sf_dir, POSITIONS)
+    store = trial_store(spark, sf_dir)
     store.upsert_positions(read_table(spark, sf_dir, "position_updates"))
     return store.read(POSITIONS)
 
@@ -47,7 +48,7 @@ QUALIFY row_number() OVER (PARTITION BY market_id, product, report_date
 
 def upsert_ratios(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ratios after merging the waiting rows, in which later downloads restate history."""
-    store = working_store(spark, sf_dir, RATIOS)
+    store = trial_store(spark, sf_dir)
     store.upsert_ratios(read_table(spark, sf_dir, "ratio_updates"))
     return store.read(RATIOS)
 
@@ -134,7 +135,7 @@ GROUP BY table_name"""
 
 def ingest_positions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The positions after loading the downloaded pages into the store and its archive."""
-    store = working_store(spark, sf_dir, POSITIONS, RAW_PAGES)
+    store = trial_store(spark, sf_dir)
     pages = read_documents(spark, sf_dir, "position_pages")
     loads.ingest_positions(pages, store, read_table(spark, sf_dir, "products"))
     return store.read(POSITIONS)
@@ -142,7 +143,7 @@ def ingest_positions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def force_reload_positions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What an administrator's reload, which ignores the weekend rule, changes in each market."""
-    store = working_store(spark, sf_dir, POSITIONS, RAW_PAGES)
+    store = trial_store(spark, sf_dir)
     pages = read_documents(spark, sf_dir, "position_pages")
     products = read_table(spark, sf_dir, "products")
     summary = loads.ingest_positions(pages, store, products, force=True)
@@ -176,7 +177,7 @@ GROUP BY report_date"""
 
 def ingest_ratios(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ratios after loading the downloaded put/call tables into the store."""
-    store = working_store(spark, sf_dir, RATIOS)
+    store = trial_store(spark, sf_dir)
     loads.ingest_ratios(read_documents(spark, sf_dir, "ratio_payloads"), store)
     return store.read(RATIOS)
 

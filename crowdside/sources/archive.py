@@ -86,10 +86,14 @@ class PageArchive:
         pages = with_digest(pages)
         self._write(lambda: self.entries.draft_first(pages), pages)
 
-    def upsert(self, pages: DataFrame, extent: Row | None = None) -> Changes:
-        """Merge ``pages`` by market and report date. Only the winners' new texts are written."""
+    def adopt(self) -> None:
+        """Copy the archive in if it exists only as whole pages. Every merge does so first."""
         if self._whole and self._whole.exists():
             self.create(self._whole.read())
+
+    def upsert(self, pages: DataFrame, extent: Row | None = None) -> Changes:
+        """Merge ``pages`` by market and report date. Only the winners' new texts are written."""
+        self.adopt()
         pages, (of_entries, of_contents) = with_digest(pages), extent or (None, None)
         changes = self.entries.compare(pages, of_entries)
         if n_winners := sum(changes.totals.values()) - changes.totals["outdated"]:

@@ -43,14 +43,16 @@ class Store:
     rewrites and what a lookup of an active market reads; ``split_for`` chooses both by size.
     A table keeps the split that it was first written with.
 
-    A table that exists only as a plain ``<name>.parquet`` in the root is read from there, and
-    copied in by its first write. Each write takes the ``extent`` of its rows, if that is known.
+    A table that exists only as a plain ``<name>.parquet`` in ``exports``, by default the root, is
+    read from there, and copied in by its first write. Each write takes the ``extent`` of its rows,
+    if that is known.
     """
 
     spark: SparkSession
     root: str
     grain: str = "month"
     buckets: int = 8
+    exports: str | None = None
 
     def __post_init__(self) -> None:
         if self.grain not in GRAINS:
@@ -92,4 +94,5 @@ class Store:
 
     def _open(self, spec: TableSpec) -> Table:
         grain = GRAINS[max(0, GRAINS.index(self.grain) - spec.is_bulky)]
-        return Table(self.spark, self.root, spec, grain, self.buckets if spec.by_market else 1)
+        buckets = self.buckets if spec.by_market else 1
+        return Table(self.spark, self.root, spec, grain, buckets, self.exports)

@@ -22,6 +22,7 @@ import zlib
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
@@ -31,6 +32,7 @@ from crowdside.functions.clock import local_day
 from crowdside.operators import merge
 from crowdside.operators.lookups import of_market
 from crowdside.operators.skew import broadcast_rows
+from crowdside.plans.parallel import side_by_side
 from crowdside.schemas import POSITIONS, RATIOS, VERSION, TableSpec
 from crowdside.sources.folder import Folder, last_number
 from crowdside.sources.inputs import empty_table, read_table
@@ -90,10 +92,18 @@ class Table:
     Null is a key like any other, and as a version it is older than any other.
     """
 
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec, grain: str, buckets: int):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        spec: TableSpec,
+        grain: str,
+        buckets: int,
+        exports: str | None = None,
+    ):
         self.spark, self.spec = spark, spec
-        self._root = Folder(spark, root)
-        self._folder = Folder(spark, self._root / spec.name)
+        self._exports = Folder(spark, exports or root)
+        self._folder = Folder(spark, f"{str(root).rstrip('/')}/{spec.name}")
         number = last_number(lambda number: self._folder.exists(_version_file(number)))
         self.version = self._load(number) if number else Version(0, grain, buckets)
 
@@ -124,7 +134,7 @@ class Table:
             moment = F.when(F.lit(where), _AS_NUMBER[self.spec.types[column]][0](column))
         return F.struct(
             F.lit(self._layout()).alias("layout"),
-            F.collect_set(F.when(F.lit(where), self._part())).alias("parts"),
+            F.collect_set(F.when(F.lit(where), self._part)).alias("parts"),
             F.min(moment).alias("first"),
             F.max(moment).alias("last"),
         )
@@ -175,6 +185,11 @@ class Table:
         """Write the first version from rows whose keys are unique already."""
         self.publish(self.draft_first(rows))
 
+    def adopt(self) -> None:
+        """Copy the table in if it exists only as a plain export. Every write does so first."""
+        if self._is_plain_export():
+            self.create(self.read())
+
     def upsert(self, rows: DataFrame, extent: Row | None = None) -> Changes:
         """Merge ``rows`` by key and version, at a cost that follows what they change.
 
@@ -193,7 +208,7 @@ class Table:
         decided = merge.decide(self.read_extent(extent), incoming, self.spec.keys, values)
         if not extent["parts"]:
             return Changes(decided.limit(0), dict.fromkeys(merge.OUTCOMES, 0))
-        outcome, part, seen = F.col("outcome"), self._part(), Observation()
+        outcome, part, seen = F.col("outcome"), self._part, Observation()
         decided = decided.observe(
             seen,
             F.collect_set(F.when(outcome.isin(*merge.REPLACING), part)).alias("replaced"),
@@ -203,17 +218,17 @@ class Table:
         decided, found = checkpoint(decided), seen.get
         return Changes(decided, found, found.pop("replaced"), found.pop("extend"))
 
-    def missing(self, rows: DataFrame) -> DataFrame:
+    def missing(self, rows: DataFrame, extent: Row | None = None) -> DataFrame:
         """The ``rows`` whose keys are not stored yet."""
-        return merge.without_keys(rows, self.read_extent(self._prepare(rows)), self.spec.keys)
+        nearby = self.read_extent(self._prepare(rows, extent))
+        return merge.without_keys(rows, nearby, self.spec.keys)
 
     def insert_missing(self, rows: DataFrame, extent: Row | None = None) -> None:
         """Append one row for each key that is not stored yet, leaving stored rows as they are."""
         if extent is None and not self.exists():
             self.create(self._conform(rows).dropDuplicates(list(self.spec.keys)))
         elif (extent := self._prepare(rows, extent))["parts"]:
-            absent = merge.without_keys(rows, self.read_extent(extent), self.spec.keys)
-            absent = self._conform(absent).dropDuplicates(list(self.spec.keys))
+            absent = self._conform(self.missing(rows, extent)).dropDuplicates(list(self.spec.keys))
             scattered = self._scattered(extent["parts"])
             self.replace(scattered, absent.unionByName(self.read(scattered)))
 
@@ -293,19 +308,20 @@ class Table:
 
     def _prepare(self, rows: DataFrame, extent: Row | None = None) -> Row:
         """Copy a plain export in, and give the extent of ``rows``; measured, unless it is known."""
-        if self._is_plain_export():
-            self.create(self.read())
-        return extent if extent and extent["layout"] == self._layout() else self.measure(rows)
+        if extent and extent["layout"] == self._layout():
+            self.adopt()
+            return extent
+        return side_by_side(self.spark, lambda: self.measure(rows), self.adopt)[0]
 
     def _scattered(self, parts: Collection[str]) -> list[str]:
         folders = self.version.folders
         return [part for part in parts if len(folders.get(part, ())) >= MAX_FOLDERS_PER_PART]
 
     def _is_plain_export(self) -> bool:
-        return not self.version.number and self._root.exists(f"{self.spec.name}.parquet")
+        return not self.version.number and self._exports.exists(f"{self.spec.name}.parquet")
 
     def _read_plain_export(self) -> DataFrame:
-        return read_table(self.spark, self._root.path, self.spec.name)
+        return read_table(self.spark, self._exports.path, self.spec.name)
 
     def _load(self, number: int) -> Version:
         return Version(**json.loads(self._folder.read_text(_version_file(number))))
@@ -335,7 +351,7 @@ class Table:
         return list(dict.fromkeys(filter(None, ("period", self.spec.dated_by, *self.spec.keys))))
 
     def _with_part(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("period", self._part())
+        return rows.withColumn("period", self._part)
 
     def _layout(self) -> str:
         return f"{self.version.grain} in {self.version.buckets}"
@@ -344,6 +360,7 @@ class Table:
         column = self.spec.dated_by
         return F.col(column) if self.spec.types[column] == "date" else local_day(column)
 
+    @cached_property
     def _part(self) -> Column:
         if self.spec.dated_by is None:
             return F.lit("all")

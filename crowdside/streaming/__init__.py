@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables current as files arrive.
 
-Any date can be restated at any time, so no row is too late. Every job gives the same tables whatever
-the order of arrival, the batch boundaries or the restarts.
+Any date can be restated at any time, so no row is too late. Every job gives the same tables
+whatever the order of arrival, the batch boundaries or the restarts.
 """
