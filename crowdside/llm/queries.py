@@ -26,6 +26,7 @@ from crowdside.llm.pii_seeds import SEED_KINDS
 from crowdside.llm.spans import as_listing, of_kinds
 from crowdside.operators.skew import join_sized
 from crowdside.sources.inputs import spread
+from crowdside.sources.scratch import checkpoint
 
 _log = logging.getLogger(__name__)
 
@@ -212,7 +213,7 @@ def embedding_whitening(spark: SparkSession, sf_dir: str) -> DataFrame:
     bound_batches(spark)
     entries = F.col("embedding").cast("array<double>")
     codes = F.transform(entries, lambda entry: F.floor(_FIXED_STEPS * entry) + _FIXED_ZERO)
-    coded = (
+    coded = checkpoint(
         spark.read.parquet(f"{sf_dir}/embeddings.parquet")
         .where(F.forall(entries, lambda entry: F.abs(entry) < _FIXED_BOUND))
         .select("vec_id", codes.alias("embedding"))
