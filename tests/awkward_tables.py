@@ -56,6 +56,7 @@ def write_all(folder):
     other_rng = random.Random(8)
     reloads = _reload_downloads(other_rng, tables["chat_events"])
     tables["reload_downloads"] = _with_copies(other_rng, reloads)
+    tables["raw_pages"] += _early_pages(other_rng)
     for name, rows in tables.items():
         rng.shuffle(rows)
         columns = {key: pa.array([row[key] for row in rows], _TYPES.get(key)) for key in rows[0]}
@@ -225,6 +226,13 @@ def _raw_pages(rng):
     ]
 
 
+def _early_pages(rng):
+    """One text for two markets, fetched so early that the downloads of its day replace it."""
+    page = {"report_date": DAYS[-8], "html_content": _page(rng, DAYS[-8])}
+    version = {"fetched_at": _instant(rng, DAYS[-10]), "payload_id": 1}
+    return [{"market_id": market} | page | version for market in (1, 2)]
+
+
 def _landing_files(rng):
     rows = []
     for feed, write in (("positions", _page), ("ratios", _payload), ("other/feed %", _payload)):
