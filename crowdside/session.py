@@ -34,6 +34,9 @@ SETTINGS = {
 
 _OVERRIDE_LOCK = threading.RLock()
 
+# For each session and setting that is held: the number of open blocks, and the value before them.
+_HOLDS: dict[tuple[SparkSession, str], tuple[int, str]] = {}
+
 
 def build_session(
     app_name: str = "crowdside", settings: Mapping[str, str] | None = None
@@ -55,3 +58,24 @@ def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
         finally:
             for name, value in before.items():
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def switched_on(spark: SparkSession, name: str) -> Iterator[None]:
+    """Keep a switch on for a long block, without making other threads wait for it.
+
+    Blocks may overlap in any order; the last one to end puts the session's own value back.
+    """
+    key = spark, name
+    with _OVERRIDE_LOCK:
+        blocks, before = _HOLDS.get(key) or (0, spark.conf.get(name))
+        spark.conf.set(name, "true")
+        _HOLDS[key] = blocks + 1, before
+    try:
+        yield
+    finally:
+        with _OVERRIDE_LOCK:
+            if others := _HOLDS.pop(key)[0] - 1:
+                _HOLDS[key] = others, before
+            else:
+                spark.conf.set(name, before)
