@@ -14,7 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from crowdside.functions.binding import with_computed
-from crowdside.operators.skew import join_salted
+from crowdside.operators.skew import broadcast_rows, join_salted
+from crowdside.session import switched_on
 from crowdside.sources.scratch import staged
 
 # A row here may stand for a whole document's work, so even a key with few rows is split once it
@@ -111,12 +112,15 @@ def map_rows(
     return rows.mapInArrow(mapped, schema)
 
 
-def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
+def attach(docs: DataFrame, results: DataFrame, counted: int | None = None) -> DataFrame:
     """``docs`` with the columns of ``results``, which has at most one row per ``doc_id``.
 
-    Rows without an id get nulls. They bypass the join, which would put them all into one task.
+    Results whose size, in narrow rows, was ``counted`` to be small are broadcast, so that no text
+    moves. Rows without an id get nulls. They bypass a shuffle, which would put them into one task.
     """
     rows, has_id = docs.drop(*results.drop("doc_id").columns), F.col("doc_id").isNotNull()
+    if counted is not None and counted <= broadcast_rows(docs):
+        return rows.join(F.broadcast(results), "doc_id", "left")
     joined = rows.where(has_id).join(results, "doc_id", "left")
     return joined.unionByName(rows.where(~has_id), allowMissingColumns=True)
 
@@ -139,7 +143,5 @@ def workspace(spark: SparkSession) -> Iterator[Stage]:
     The tables are removed when the block ends, so its result has to be checkpointed inside it.
     No job of the block needs the shuffle files of another, so Spark frees them as each one ends.
     """
-    with ExitStack() as cleanup:
-        cleanup.callback(spark.conf.set, _SHUFFLE_CLEANUP, spark.conf.get(_SHUFFLE_CLEANUP))
-        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    with switched_on(spark, _SHUFFLE_CLEANUP), ExitStack() as cleanup:
         yield lambda rows: cleanup.enter_context(staged(rows))

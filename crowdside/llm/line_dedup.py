@@ -58,6 +58,9 @@ from crowdside.sources.scratch import checkpoint
 _LINE = ["doc_id", "line_no"]
 _FIRST_PARTNERS = 3
 
+# So many line numbers take the room of one narrow row.
+_NUMBERS_PER_ROW = 16
+
 
 def remove_repeated_lines(
     docs: DataFrame, similarity: float = 0.8, count_bits: int = 22, list_rows: int = 200_000
@@ -78,10 +81,21 @@ def remove_repeated_lines(
     with workspace(docs.sparkSession) as stage:
         sets = stage(_first_of_each_set(texts, threshold, count_bits))
         repeats = reduce(DataFrame.union, _near_repeats(sets, texts, threshold, list_rows, stage))
-        lines = sets.select(_LINE).unionByName(repeats.toDF("doc_id", "gone"), True)
-        survivors = F.array_except(F.collect_list("line_no"), F.collect_list("gone")).alias(name)
-        kept = checkpoint(lines.repartition("doc_id").groupBy("doc_id").agg(survivors))
-    return with_fields(attach(docs, kept), _without_repeats(F.col(name))).drop(name)
+        removed = checkpoint(_removed_lines(texts, sets, repeats).toDF("doc_id", name))
+    (weight,) = removed.agg(F.ceil(F.sum(1 + F.size(name) / _NUMBERS_PER_ROW))).first()
+    return with_fields(attach(docs, removed, weight or 0), _without_lines(F.col(name))).drop(name)
+
+
+def _removed_lines(texts: DataFrame, sets: DataFrame, repeats: DataFrame) -> DataFrame:
+    """The documents that lose lines, with their numbers.
+
+    A line with words stays only if it is the first of its set and none of the near ``repeats``.
+    """
+    lines = sets.select(_LINE).unionByName(repeats.toDF("doc_id", "gone"), True)
+    lines = lines.unionByName(texts.select("doc_id", _worded_lines().alias("worded")), True)
+    survivors = F.array_except(F.collect_list("line_no"), F.collect_list("gone"))
+    removed = F.array_except(F.flatten(F.collect_set("worded")), survivors).alias("removed")
+    return lines.repartition("doc_id").groupBy("doc_id").agg(removed).where("size(removed) > 0")
 
 
 def _near_repeats(
@@ -208,23 +222,27 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: Threshold, stage: S
     return verdicts.where("is_similar").select(_LINE).distinct()
 
 
-def _without_repeats(survivors: Column) -> Column:
-    """The new columns of a document, given the numbers of its lines with words that stay."""
+def _worded_lines() -> Column:
+    """The numbers of the lines of ``text`` that have a word."""
+
+    def if_worded(line: Column, number: Column) -> Column:
+        return F.when(line.rlike(f"[^{SPACES}]"), number)
+
+    return F.array_compact(F.transform(F.split("text", "\n"), if_worded))
 
-    def cleaned(lines: Column) -> Column:
-        def result(removed: Column) -> Column:
-            rest = F.transform(F.array_except(numbers, removed), lambda number: lines[number])
-            return F.struct(
-                F.when(F.col("text").isNotNull(), F.array_join(rest, "\n")).alias("text"),
-                F.size(lines).alias("n_lines"),
-                removed.alias("removed_lines"),
-            )
 
-        def is_repeat(number: Column) -> Column:
-            return F.col("doc_id").isNotNull() & lines[number].rlike(f"[^{SPACES}]")
+def _without_lines(removed: Column) -> Column:
+    """The new columns of a document, given the numbers of its lines that go, or null for none."""
+
+    def cleaned(lines: Column) -> Column:
+        def result(text: Column, gone: Column) -> Column:
+            n_lines = F.size(lines).alias("n_lines")
+            return F.struct(text.alias("text"), n_lines, gone.alias("removed_lines"))
 
         numbers = F.transform(lines, lambda _, number: number)
-        others = F.array_except(numbers, F.coalesce(survivors, F.array()))
-        return let(F.filter(others, is_repeat), result)
+        rest = F.transform(F.array_except(numbers, removed), lambda number: lines[number])
+        shortened = result(F.array_join(rest, "\n"), F.array_intersect(numbers, removed))
+        untouched = result(F.col("text").cast("string"), F.array().cast("array<int>"))
+        return F.when(removed.isNull() | F.col("text").isNull(), untouched).otherwise(shortened)
 
     return let(F.coalesce(F.split("text", "\n"), F.array()), cleaned)
