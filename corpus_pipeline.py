@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdside.llm.bpe import decode_tokens, encode_texts
@@ -17,7 +17,7 @@ from crowdside.llm.corpus import whole_text
 from crowdside.llm.language import fit_dictionaries, identify_languages
 from crowdside.llm.line_dedup import remove_repeated_lines
 from crowdside.llm.mixing import repeat_copies
-from crowdside.llm.near_dedup import find_near_duplicates
+from crowdside.llm.near_dedup import drop_near_duplicates
 from crowdside.llm.queries import bound_batches, default_ranks, mix_by_labels, read_corpus
 from crowdside.llm.words import SPACES
 from crowdside.sources.folder import Folder, TemporaryFolder
@@ -61,14 +61,9 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group linked by 80% of its five-word shingles, and of repeated rows.
 
-    Texts without words and rows without an id resemble nothing and stay. The latter bypass the
-    shuffle by id, which would put them all into one task.
+    Texts without words and rows without an id resemble nothing and stay.
     """
-    docs, has_id = _documents(spark, docs), F.col("doc_id").isNotNull()
-    grouped = find_near_duplicates(docs.where(has_id), shingle_words=5, similarity=0.8)
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(*COLUMNS[1:]))
-    firsts = grouped.where("kept").withColumn("copy", copy).where("copy = 1")
-    return firsts.select(COLUMNS).union(docs.where(~has_id))
+    return drop_near_duplicates(_documents(spark, docs), shingle_words=5, similarity=0.8)
 
 
 def soft_mixing(

@@ -29,6 +29,7 @@ from crowdside.llm.corpus import (
     identified_texts,
     look_up,
     map_batches,
+    unused_name,
     workspace,
 )
 from crowdside.llm.jaccard import Threshold
@@ -101,6 +102,33 @@ def find_near_duplicates(
     )
 
 
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8
+) -> DataFrame:
+    """The rows that ``find_near_duplicates`` keeps, with their own columns and one for each id.
+
+    Of rows that share an id the least stays, column by column and nulls first. All rows without an
+    id stay. Only the ids that lose a row are joined back, and only repeated rows are compared.
+    """
+    has_id, is_repeated = F.col("doc_id").isNotNull(), unused_name()
+    losing = checkpoint(
+        find_near_duplicates(docs, shingle_words, similarity)
+        .where(has_id)
+        .groupBy("doc_id")
+        .agg(F.min("kept").alias("kept"), F.count("*").alias("n_rows"))
+        .where("NOT kept OR n_rows > 1")
+        .select("doc_id", F.col("kept").alias(is_repeated))
+    )
+    n_losing, n_repeated = losing.agg(F.count("*"), F.count_if(is_repeated)).first()
+    own = [F.col("`{}`".format(name.replace("`", "``"))) for name in docs.columns]
+    untouched = attach(docs, losing, n_losing).where(F.col(is_repeated).isNull()).select(own)
+    if not n_repeated:
+        return untouched
+    repeated = attach(docs, losing.where(F.col(is_repeated)), n_repeated).where(F.col(is_repeated))
+    least = repeated.groupBy("doc_id").agg(F.min(F.struct(*own)).alias("row"))
+    return untouched.union(least.select("row.*"))
+
+
 def _signed(texts: DataFrame, shingle_words: int, hasher: MinMaxHasher) -> DataFrame:
     """Size, 128-bit digest and bands of each set that is not empty."""
 

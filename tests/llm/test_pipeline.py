@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from crowdside.operators.skew import BROADCAST_ROWS
 from tests.llm.corpora import by_id, edited, prose
-from tests.support import assert_same_rows, frame, load, rows_of, values_of
+from tests.support import assert_same_rows, frame, inputs_of, load, rows_of, values_of
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -44,6 +45,17 @@ def test_near_stage_keeps_one_row_of_each_group(spark, supplied):
     assert values_of(kept, "doc_id") == [0, 2, 3, 4]
 
 
+@pytest.mark.parametrize("broadcast_rows, shuffles", [(1000, 0), (0, 1)])
+def test_near_stage_shuffles_texts_once_at_most(
+    spark, supplied, configure, broadcast_rows, shuffles
+):
+    configure(BROADCAST_ROWS, broadcast_rows)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    kept = corpus_pipeline.near_dedup(spark, table(spark, ["a b", "A  b", "c", None]), supplied)
+    assert sum("text" in columns for columns in inputs_of(kept, "Exchange")) == shuffles
+    assert values_of(kept, "doc_id", "text") == [(0, "a b"), (2, "c"), (3, None)]
+
+
 def test_near_stage_gathers_rows_without_an_id_in_no_single_task(spark, supplied):
     rows = [(None, "same text", "ka", "web", 9)] * 400 + [(1, "same text", "ka", "web", 9)]
     kept = corpus_pipeline.near_dedup(spark, frame(spark, SCHEMA, rows).repartition(4), supplied)
