@@ -18,11 +18,12 @@ _CARD = re.compile(r"[0-9]+(?:[ -][0-9]+)*")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _DIGIT_OR_AT = re.compile(r"[0-9@]")
-_TOKEN = re.compile(r"@?\w+(?:[-./@+]\w+)*")
+# People hide an address from harvesters by spelling its signs out in brackets.
+_TOKEN = re.compile(r"@?\w+(?:[-./@+]\w+|[\[({](?i:at|dot)[\])}]\w+)*")
 _WORD = re.compile(r"[^\W\d_]+(?:[-/][^\W\d_]+)*|_+")
 _DIGIT_GROUP = re.compile(r"\d+(?:[-./]\d+)*")
 _BETWEEN_GROUPS = re.compile(r"\)?(?:[-./]|[^\S\n]+(?:[-/][^\S\n]+)?)?\(?")
-_HANDLE = re.compile(r"[@_]|^[^\W\d]\D*\d")
+_HANDLE = re.compile(r"[@_]|[\[({](?i:at)[\])}]|^[^\W\d]\D*\d")
 _DISTINCTIVE_CHARS, _DISTINCTIVE_DIGITS = 6, 3
 
 

@@ -9,7 +9,7 @@ from crowdside.llm.phrases import plain_words
 from crowdside.llm.pii import _patterns_in, find_personal_data
 from crowdside.llm.pii_seeds import SEED_KINDS, candidate_spans, seed_spans
 from crowdside.llm.spans import redact
-from tests.llm.corpora import as_tuples, by_id, documents
+from tests.llm.corpora import as_tuples, by_id, documents, prose
 
 PIECES = [
     *"@@...-- _+(a0é٣",
@@ -91,6 +91,7 @@ def test_patterns_discover_values_and_those_discover_patterns(spark):
         ("+1 (0)55 / 01 (23)", ["+1 (0)55 / 01 (23)"]),
         ("555\n010. 0000", ["555", "010", "0000"]),
         ("12 10.0.0.1 34", ["12", "34"]),
+        ("jdoe[AT]example(dot)org, not word(s)", ["jdoe[AT]example(dot)org"]),
     ],
 )
 def test_candidates_are_all_but_words_and_seeds(text, expected):
@@ -181,3 +182,27 @@ def test_context_is_the_nearest_words_of_the_line_however_far_or_long():
                 *(" ".join([*left[-n:], "_"]) for n in (1, 2, 3) if n <= len(left)),
                 *(" ".join(["_", *right[:n]]) for n in (2, 3) if n <= len(right)),
             ]
+
+
+def test_recall_and_precision_on_identifiers_of_forms_that_no_seed_has(spark, record_property):
+    rng = random.Random(0)
+    personal = ["reach me at {} if", "my contact is {} and", "send it to {} today", "ping {} now"]
+    neutral = ["the part {} fits", "see section {} for", "it costs {} in all"]
+
+    def values(count, *forms):
+        return [rng.choice(forms).format(rng.randrange(10**4, 10**7)) for _ in range(count)]
+
+    def text(value, usual, unusual):
+        """One value in twenty stands where the other kind does."""
+        context = rng.choice(unusual if rng.random() < 0.05 else usual)
+        return f"{prose(rng, words=8)} {context.format(value)} {prose(rng, words=8)}"
+
+    seeds = values(1600, "u{}@example.org", "+1 555 {}0")
+    held_out = values(200, "@handle{}", "user_{}", "KX-{}", "u{}[at]example")
+    harmless = values(600, "P-{}", "{}.50", "rev_{}")
+    texts = [text(value, personal, neutral) for value in seeds + held_out]
+    found = discovered(spark, texts + [text(value, neutral, personal) for value in harmless])
+    hits = len(found.intersection(held_out))
+    recall, precision = hits / len(set(held_out)), hits / len(found)
+    record_property("recall and precision", (recall, precision))
+    assert recall >= 0.9 and precision >= 0.8
