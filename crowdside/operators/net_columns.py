@@ -99,6 +99,15 @@ def infer_net_columns(
     )
 
 
+def proven_shifts(columns: DataFrame, min_votes: int = len(INSTITUTIONS)) -> DataFrame:
+    """The shifted layouts of ``infer_net_columns`` that a load can act on.
+
+    One cell may equal a stored net by chance, so by default it takes the votes of a whole block.
+    """
+    proven = columns.where(F.col("shifted") & (F.col("n_votes") >= min_votes))
+    return proven.select(*_LAYOUT, "net_index")
+
+
 def reread_nets(
     legs: DataFrame, columns: DataFrame, read_index: int = STANDARD_LAYOUT.net_index
 ) -> DataFrame:

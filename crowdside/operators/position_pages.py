@@ -19,7 +19,7 @@ from crowdside.functions.nets import retail_net
 from crowdside.functions.numbers import lenient_integer
 from crowdside.operators.documents import DOWNLOAD, accepted, once
 from crowdside.operators.page_layout import STANDARD_LAYOUT, PageLayout
-from crowdside.operators.skew import broadcast_rows, join_salted
+from crowdside.operators.skew import broadcast_rows, join_salted, join_sized
 from crowdside.schemas import INSTITUTIONS, NETS
 from crowdside.sources.scratch import checkpoint
 
@@ -137,23 +137,49 @@ def _blocks() -> Column:
     return F.transform(anchors, block_at)
 
 
-def pivot_institutions(pages: DataFrame, layout: PageLayout = STANDARD_LAYOUT) -> DataFrame:
+def pivot_institutions(
+    pages: DataFrame, layout: PageLayout = STANDARD_LAYOUT, shifts: DataFrame | None = None
+) -> DataFrame:
     """Replace ``blocks`` by ``records``: per product, the three nets and the retail net.
 
     A net that is missing is 0; one that is malformed is null, and so is the retail net then.
+
+    ``shifts`` names another ``net_index`` for the rows of a ``market_id`` that have ``width`` value
+    cells. Of several for one layout the least counts, and one outside the row is ignored.
     """
-    return with_computed(pages, "records", _records(layout)).drop("blocks")
+    if shifts is None:
+        return with_computed(pages, "records", _records(layout, False)).drop("blocks")
+    index = F.col("net_index")
+    layouts = checkpoint(
+        shifts.where(index.between(0, F.col("width") - 1))
+        .groupBy("market_id", "width")
+        .agg(F.min(index).cast("int").alias("net_index"))
+    )
+    by_width = F.map_from_entries(F.collect_list(F.struct("width", "net_index"))).alias("shifts")
+    by_market = layouts.groupBy("market_id").agg(by_width)
+    pages = join_sized(pages, by_market, ["market_id"], layouts.count(), "left")
+    return with_computed(pages, "records", _records(layout, True)).drop("blocks", "shifts")
 
 
 @built_once
-def _records(layout: PageLayout) -> Column:
+def _records(layout: PageLayout, has_shifts: bool) -> Column:
+    def shifted(cells: Column) -> Column:
+        index = F.try_element_at("shifts", F.size(cells))
+        return F.get(cells, F.coalesce(index, F.lit(layout.net_index)))
+
+    def net_text(row: Column) -> Column:
+        if not has_shifts:
+            return layout.net_text(row)
+        usual = F.when(F.col("shifts").isNull(), layout.net_text(row))
+        return usual.otherwise(let(layout.cell_values(row), shifted))
+
     def record(block: Column) -> Column:
         def fields(legs: Column) -> Column:
             named = [legs[place].alias(name) for place, name in enumerate(NETS)]
             retail = retail_net(F.struct(*named)).alias("retail_net")
             return F.struct(block["product"].alias("product"), *named, retail)
 
-        legs = F.transform(block["rows"], lambda row: lenient_integer(layout.net_text(row)))
+        legs = F.transform(block["rows"], lambda row: lenient_integer(net_text(row)))
         return let(legs, fields)
 
     return F.transform("blocks", record)
@@ -170,11 +196,13 @@ def assess_pages(
     products: DataFrame,
     force: bool = False,
     layout: PageLayout = STANDARD_LAYOUT,
+    shifts: DataFrame | None = None,
 ) -> DataFrame:
     """Add each page's ``report_date``, its ``records`` and the ``reason`` to refuse it, if any.
 
     The reason is the first of ``weekend``, ``no_report_date``, ``bad_date``, ``bad_number`` and
-    ``no_products`` that applies. ``force`` turns the weekend rule off.
+    ``no_products`` that applies. ``force`` turns the weekend rule off. With ``shifts``, as in
+    ``pivot_institutions``, a page is both read and judged by the cells that they name.
     """
     dated = read_report_dates(pages).withColumn("reason", F.col("date_error")).drop("date_error")
     reason = F.coalesce(
@@ -188,7 +216,7 @@ def assess_pages(
         .transform(read_labels, layout)
         .transform(match_products, products)
         .transform(expand_product_blocks)
-        .transform(pivot_institutions, layout)
+        .transform(pivot_institutions, layout, shifts)
         .withColumn("reason", reason)
     )
 

@@ -85,13 +85,18 @@ class RatioLoad:
 
 
 def ingest_positions(
-    pages: DataFrame, store: Store, products: DataFrame, force: bool = False
+    pages: DataFrame,
+    store: Store,
+    products: DataFrame,
+    force: bool = False,
+    shifts: DataFrame | None = None,
 ) -> DataFrame:
     """Load position pages and return, per market, what became of its pages and their rows.
 
-    ``force`` also loads pages that were fetched on a weekend. It deletes nothing.
+    ``force`` also loads pages that were fetched on a weekend. It deletes nothing. ``shifts`` are
+    the layouts whose net stands in another cell, such as ``net_columns.proven_shifts``.
     """
-    with _staged_pages(pages, store, products, force) as (assessed, seen):
+    with _staged_pages(pages, store, products, force, shifts=shifts) as (assessed, seen):
         changes, counts = side_by_side(
             store.spark,
             lambda: _write_pages(assessed, seen, store),
@@ -210,11 +215,17 @@ def loaded_days(positions: DataFrame, ratios: DataFrame) -> DataFrame:
 
 
 def _staged_pages(
-    pages: DataFrame, store: Store, products: DataFrame, force: bool, start: date = date.min
+    pages: DataFrame,
+    store: Store,
+    products: DataFrame,
+    force: bool,
+    start: date = date.min,
+    shifts: DataFrame | None = None,
 ) -> AbstractContextManager[_Staged]:
     def parse() -> DataFrame:
         columns = (*DOWNLOAD, "reason", "report_date", "records", "body", _is_taken(start))
-        return with_digest(assess_pages(pages, products, force).select(*columns), "body")
+        assessed = assess_pages(pages, products, force, shifts=shifts)
+        return with_digest(assessed.select(*columns), "body")
 
     targets = {"figures": POSITIONS, "archive": RAW_PAGES}
     return _staged(parse, store, F.count("*"), REFUSED_PAGES, targets)

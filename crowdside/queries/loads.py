@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdside.operators import merge
+from crowdside.operators import merge, net_columns
 from crowdside.operators.position_pages import archive_rows, assess_pages
 from crowdside.plans import loads
 from crowdside.plans.daily_run import run_daily
@@ -141,6 +141,16 @@ def ingest_positions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store.read(POSITIONS)
 
 
+def ingest_realigned_positions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The positions after a load that reads shifted layouts by the cell that the store proves."""
+    store, products = trial_store(spark, sf_dir), read_table(spark, sf_dir, "products")
+    pages = read_documents(spark, sf_dir, "position_pages")
+    legs = net_columns.extract_leg_cells(pages, products)
+    columns = net_columns.infer_net_columns(legs, store.read(POSITIONS))
+    loads.ingest_positions(pages, store, products, shifts=net_columns.proven_shifts(columns))
+    return store.read(POSITIONS)
+
+
 def force_reload_positions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What an administrator's reload, which ignores the weekend rule, changes in each market."""
     store = trial_store(spark, sf_dir)

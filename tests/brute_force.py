@@ -141,7 +141,7 @@ def read_net(text):
     return fits(int(kept)) if re.fullmatch("-?[0-9]+", kept) else None
 
 
-def legs(body, products):
+def legs(body, products, net_index=lambda width: 12):
     rows, found = page_rows(body), []
     anchors = {row["label"]: place for place, row in enumerate(rows)}
     for product in products:
@@ -149,7 +149,8 @@ def legs(body, products):
             continue
         for place, institution in enumerate(ROLES, start=anchors[product["product_name"]]):
             row = rows[place] if place < len(rows) else None
-            text = row["cell_values"][12] if row and len(row["cell_values"]) > 12 else None
+            cells = dict(enumerate(row["cell_values"] if row else ()))
+            text = cells.get(net_index(len(cells)))
             issues = {
                 "row_missing": not row,
                 "label_mismatch": row and ROLES[institution] not in row["text"],
@@ -168,7 +169,7 @@ def legs(body, products):
     return found
 
 
-def load_page(page, products, force=False):
+def load_page(page, products, force=False, net_index=lambda width: 12):
     """The reason to refuse a page, or else its rows."""
     if market_day(page["fetched_at"]).weekday() >= 5 and not force:
         return "weekend", []
@@ -176,7 +177,7 @@ def load_page(page, products, force=False):
     if not printed or not real_date(printed[1]):
         return "bad_date" if printed else "no_report_date", []
     rows = []
-    for (product,), three in group(legs(page["body"], products), "product").items():
+    for (product,), three in group(legs(page["body"], products, net_index), "product").items():
         row = pick(page, "payload_id", "market_id", "fetched_at") | {"product": product}
         row |= {"report_date": real_date(printed[1])}
         row |= {f"{leg['institution']}_net": leg["net"] for leg in three}
