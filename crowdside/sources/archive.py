@@ -31,7 +31,7 @@ def with_digest(pages: DataFrame, column: str = "html_content") -> DataFrame:
     """Add each page's ``digest``, unless it is there. That of a null page is empty."""
     if "digest" in pages.columns:
         return pages
-    return pages.withColumn("digest", F.coalesce(F.sha2(column, 256), F.lit("")))
+    return pages.withColumn("digest", _digest(column))
 
 
 class PageArchive:
@@ -76,6 +76,28 @@ class PageArchive:
         named = self.entries.read().select(*PAGE_CONTENTS.keys).distinct()
         return without_keys(self.contents.read(), named, PAGE_CONTENTS.keys)
 
+    def verify(self) -> DataFrame:
+        """Each damaged address, with its ``fault`` and the ``n_entries`` that name it.
+
+        A text is ``missing`` if only entries have its digest, ``altered`` if it no longer has the
+        digest that it is filed under, and ``repeated`` if it is stored twice. Every text is hashed
+        in the task that reads it, so none is shuffled. A sound archive gives no rows.
+        """
+        keys = PAGE_CONTENTS.keys
+        is_intact = F.col("digest").eqNullSafe(_digest("html_content")).alias("is_intact")
+        texts = self.contents.read().select(*keys, is_intact)
+        fault = (
+            F.when(F.count("is_intact") == 0, "missing")
+            .when(~F.every("is_intact"), "altered")
+            .when(F.count("is_intact") > 1, "repeated")
+        )
+        return (
+            texts.unionByName(self.entries.read().select(*keys), allowMissingColumns=True)
+            .groupBy(*keys)
+            .agg(fault.alias("fault"), F.count_if(F.isnull("is_intact")).alias("n_entries"))
+            .where(F.col("fault").isNotNull())
+        )
+
     def extent(self, where: Column | bool = True) -> Column:
         """As ``Table.extent``, for both tables."""
         tables = {"entries": self.entries, "contents": self.contents}
@@ -135,6 +157,10 @@ class PageArchive:
         return pages.select(*RAW_PAGES.types)
 
 
+def _digest(column: str) -> Column:
+    return F.coalesce(F.sha2(column, 256), F.lit(""))
+
+
 def _with_address(rows: DataFrame) -> DataFrame:
     """Add the key of the contents as one value that is never null."""
     return rows.withColumn("address", F.concat_ws("/", *PAGE_CONTENTS.keys))

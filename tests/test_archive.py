@@ -107,3 +107,19 @@ def test_reads_open_only_their_days_and_shuffle_no_text(spark, store):
         assert not any("html_content" in columns for columns in inputs_of(found, r"\w*Exchange"))
         assert sum("contents" in path for path in found.inputFiles()) == n_days
         assert values_of(found, "html_content") == texts
+
+
+def test_verification_finds_missing_altered_and_repeated_texts_and_shuffles_none(spark, store):
+    store.upsert_raw_pages(pages(spark, 7, ["<lost>", "<lost>", "<torn>", "<twice>", "<a>", None]))
+    assert store.table(RAW_PAGES).verify().isEmpty()
+
+    contents = store.table(PAGE_CONTENTS)
+    texts = contents.read().where("html_content IS DISTINCT FROM '<lost>'").replace("<torn>", "<to")
+    contents.replace(contents.parts(), texts.union(texts.where("html_content = '<twice>'")))
+    faults = store.table(RAW_PAGES).verify()
+    assert not any("html_content" in columns for columns in inputs_of(faults, r"\w*Exchange"))
+    assert values_of(faults, "fault", "n_entries", "digest") == [
+        ("altered", 1, hashlib.sha256(b"<torn>").hexdigest()),
+        ("missing", 2, hashlib.sha256(b"<lost>").hexdigest()),
+        ("repeated", 1, hashlib.sha256(b"<twice>").hexdigest()),
+    ]
