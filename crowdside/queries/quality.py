@@ -7,7 +7,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdside.operators import audits, merge, monitoring, net_columns, position_pages
+from crowdside.operators import (
+    audits,
+    label_evidence,
+    merge,
+    monitoring,
+    net_columns,
+    position_pages,
+)
 from crowdside.operators.documents import DOWNLOAD
 from crowdside.plans import loads
 from crowdside.queries.common import POOLED_POSITIONS_SQL, POOLED_RATIOS_SQL, working_store
@@ -130,6 +137,15 @@ def suggest_label_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def confirm_label_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether the nets under each misspelt label are those stored for the product it resembles."""
+    return label_evidence.confirm_label_products(
+        read_documents(spark, sf_dir, "position_pages"),
+        read_table(spark, sf_dir, "products"),
+        read_table(spark, sf_dir, "positions"),
+    )
+
+
 def infer_net_column(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which value cell holds the net in each layout of each market, by a vote of stored nets."""
     pages = read_documents(spark, sf_dir, "position_pages")

@@ -191,7 +191,7 @@ def _downloads(rng, write, first_id, count=120):
 
 def _page(rng, day):
     def block():
-        name = rng.choice([name for name, _ in documents.PRODUCTS] * 3 + ["新期貨", "", "1"])
+        name = rng.choice([name for name, _ in documents.PRODUCTS] * 3 + ["新測試期貨", "", "1"])
         nets = [rng.choice(_ODD_NETS) if rng.random() < 0.1 else rng.randint(-9, 9) for _ in "abc"]
         text = documents.block(
             name.replace("&", "&amp;"), nets[: rng.choice([3, 3, 3, 2, 1])], before=rng.choice(

@@ -6,10 +6,13 @@ from datetime import date
 import pytest
 
 from crowdside.operators.edit_distance import candidate_pairs, close_texts, suggest_products
+from crowdside.operators.label_evidence import confirm_label_products
 from crowdside.operators.net_columns import extract_leg_cells, infer_net_columns, reread_nets
-from crowdside.operators.skew import HOT_KEY_ROWS
+from crowdside.operators.position_pages import assess_pages, position_rows
+from crowdside.operators.skew import BROADCAST_ROWS, HOT_KEY_ROWS
+from crowdside.schemas import NETS
 from tests.brute_force import edit_distance
-from tests.documents import PRODUCTS, block, page
+from tests.documents import MINI_NAME, PRODUCTS, block, page
 from tests.support import frame, utc, values_of
 
 
@@ -44,6 +47,54 @@ def test_votes_name_the_net_cell_of_a_shifted_layout_and_it_is_reread(spark):
     ]
 
 
+@pytest.mark.parametrize("broadcast_rows", [1000, 0], ids=["broadcast", "joined"])
+def test_shifted_pages_are_read_and_judged_by_the_named_cell(spark, configure, broadcast_rows):
+    configure(BROADCAST_ROWS, broadcast_rows)
+    nets, at = ("5", "0", "-7"), utc("2025-04-18")
+    shifted = page(block(nets=nets, before=13))
+    dash_in_usual_cell = shifted.replace("113", "-")
+    dash_for_net = page(block(nets=("-", "0", "0"), before=13))
+    bodies = [shifted, dash_in_usual_cell, dash_for_net, page(block(nets=nets)), None]
+    rows = [(number, 1, at, body) for number, body in enumerate(bodies)]
+    pages = frame(spark, "position_pages", [*rows, (5, 2, at, shifted), (6, None, at, shifted)])
+    named = [(1, 16, 13), (1, 16, 14), (1, 15, 15), (2, 16, None), (None, 16, 13), (2, None, 0)]
+    shifts = frame(spark, "market_id long, width int, net_index int", named)
+
+    assessed = assess_pages(pages, frame(spark, "products", PRODUCTS), shifts=shifts)
+    assert values_of(position_rows(assessed), "payload_id", *NETS) == [
+        *((number, 5, 0, -7) for number in (0, 1, 3)),
+        *((number, 113, 113, 113) for number in (5, 6)),
+    ]
+
+
+def test_stored_nets_confirm_a_renamed_product_and_refute_a_namesake(spark):
+    renamed, namesake, companion, unstored, zeros = (MINI_NAME + end for end in "abcde")
+    same, at = ("5", "0", "-7"), utc("2025-04-18")
+    bodies = [
+        (1, page(block(renamed, same), block(namesake), block("nothing alike", same))),
+        (1, page(block(renamed, same), block(namesake, same))),
+        (1, page(block(renamed, ("-", "0", "-7")))),
+        (1, page(block(renamed, same), dated="")),
+        (2, page(block(), block(companion))),
+        (2, page(block(unstored))),
+        (3, page(block(zeros, "000"))),
+        (3, None),
+    ]
+    pages = frame(spark, "position_pages", [(i, m, at, b) for i, (m, b) in enumerate(bodies)] * 2)
+    stored = [(1, 5, 0, -7), (2, None, 0, -3450), (3, 0, 0, 0)]
+    rows = [(market, "mtx", date(2025, 4, 18), *own, at, 0) for market, *own in stored]
+    found = confirm_label_products(
+        pages, frame(spark, "products", PRODUCTS), frame(spark, "positions", rows)
+    )
+    assert values_of(found, *found.columns) == [
+        (renamed, "mtx", 1, 4, 0, 3, 2, "confirmed"),
+        (namesake, "mtx", 1, 2, 0, 2, 1, "refuted"),
+        (companion, "mtx", 1, 1, 1, 0, 0, "refuted"),
+        (unstored, "mtx", 1, 1, 0, 0, 0, "unproven"),
+        (zeros, "mtx", 1, 1, 0, 0, 0, "unproven"),
+    ]
+
+
 @pytest.mark.parametrize("max_share", [0.15, 0.25, 0.5, 0.7])
 def test_join_equals_a_comparison_of_all_pairs(spark, configure, max_share):
     configure(HOT_KEY_ROWS, 20)

@@ -365,6 +365,43 @@ def reread_legs(given):
         }
 
 
+@expects(loads.ingest_realigned_positions)
+def realigned_positions(given):
+    proven = group((row for row in net_columns(given) if row["n_votes"] >= 3), "market_id")
+
+    def rows(page):
+        cells = {row["width"]: row["net_index"] for row in proven[page["market_id"],]}
+        return rules.load_page(page, given.products, net_index=lambda n: cells.get(n, 12))[1]
+
+    stored = rules.positions_after(given.positions, [], given.products)
+    return rules.merged(stored, [row for page in given.pages for row in rows(page)], *KEY)
+
+
+@expects(quality.confirm_label_products)
+def label_verdicts(given):
+    by_key = group(given.positions, *KEY)
+    stored = {key: [row[name] for name in NETS] for key, (row,) in by_key.items()}
+    for proposal in suggested_products(given):
+        if not proposal["n_nearest"]:
+            continue
+        alias = [{"product_name": proposal["label"], "product": proposal["product"]}]
+        beside = compared = equal = 0
+        for page in given.pages:
+            if shown := [leg["net"] for leg in rules.legs(page["body"], alias)]:
+                beside += bool(rules.legs(page["body"], [proposal]))
+                first, *_ = rules.leg_cells([page], alias)
+                nets = stored.get(tuple(first[name] for name in KEY), [None])
+                if None not in nets and any(nets):
+                    compared, equal = compared + 1, equal + (nets == shown)
+        doubt = "refuted" if compared or 2 * beside > proposal["n_pages"] else "unproven"
+        yield pick(proposal, "label", "product", "distance", "n_pages") | {
+            "n_beside": beside,
+            "n_compared": compared,
+            "n_equal": equal,
+            "verdict": "confirmed" if 2 * equal > compared else doubt,
+        }
+
+
 @expects(streams.stream_overdue_markets)
 def overdue_markets(given):
     attempts = [row | {"reason": rules.load_payload(row)[0]} for row in given.payloads]
