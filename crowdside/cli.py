@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from crowdside import queries
-from crowdside.operators import chat, lookups, monitoring, net_columns, report
+from crowdside.operators import chat, label_evidence, lookups, monitoring, net_columns, report
 from crowdside.operators.documents import POSITIONS_FEED, RATIOS_FEED
 from crowdside.plans import daily_run, loads, maintenance
 from crowdside.plans.market_lookup import look_up_market, look_up_positions, look_up_ratios
@@ -27,6 +27,7 @@ from crowdside.session import build_session
 from crowdside.sources.exports import write_snapshots
 from crowdside.sources.inputs import default_products, read_input, spread
 from crowdside.sources.landing import announce_strays, decode_payloads, scan_loose_files
+from crowdside.sources.scratch import checkpoint
 from crowdside.sources.store import GRAINS, Store
 from crowdside.streaming import activity, ingest, overdue, reports
 from crowdside.streaming.runner import Run
@@ -81,6 +82,7 @@ _OPTIONS = {
     "landing": {"required": True, "help": "landing folder of undecoded downloads"},
     "output": {"required": True, "help": "folder to write to; nothing in it is replaced"},
     "products": {"help": "Parquet table of tracked products; by default the two index futures"},
+    "net-columns": {"help": "Parquet output of infer-net-columns, to read shifted layouts by"},
     "force": {"action": "store_true", "help": "also load pages fetched on a weekend"},
     "dry-run": {"action": "store_true", "help": "print the rows instead of storing them"},
     "all-markets": {"action": "store_true", "help": "wait also for stored markets that are silent"},
@@ -120,11 +122,14 @@ def _command(name: str, *options: str) -> Callable[[Callable], Callable]:
     return register
 
 
-@_command("ingest-positions", "input", "loose-files", "products", "force", "output?")
+@_command("ingest-positions", "input", "loose-files", "products", "force", "net-columns", "output?")
 def _ingest_positions(store: Store, args: argparse.Namespace) -> DataFrame:
     """Load position pages and print what changed in each market."""
     pages = _documents(store, args, POSITIONS_FEED, "position_pages")
-    return loads.ingest_positions(pages, store, _products(store, args), args.force)
+    shifts = None
+    if args.net_columns:
+        shifts = net_columns.proven_shifts(store.spark.read.parquet(args.net_columns))
+    return loads.ingest_positions(pages, store, _products(store, args), args.force, shifts)
 
 
 @_command("ingest-ratios", "input", "loose-files", "dry-run", "all-markets", "output?")
@@ -218,6 +223,14 @@ def _show_replaced_pages(store: Store, args: argparse.Namespace) -> DataFrame:
     return store.table(RAW_PAGES).read_replaced()
 
 
+@_command("verify-archive", "output?")
+def _verify_archive(store: Store, args: argparse.Namespace) -> int:
+    """Print the archived pages that are missing, altered or repeated. Exits with 1 if any is."""
+    faults = checkpoint(store.table(RAW_PAGES).verify())
+    _deliver(faults, args.output)
+    return 0 if faults.isEmpty() else 1
+
+
 @_command("infer-net-columns", "input", "products", "output?")
 def _infer_net_columns(store: Store, args: argparse.Namespace) -> DataFrame:
     """Print which value cell agrees with the stored nets, in each layout of each market's pages."""
@@ -233,6 +246,14 @@ def _suggest_products(store: Store, args: argparse.Namespace) -> DataFrame:
     return monitoring.suggest_label_products(pages, _products(store, args))
 
 
+@_command("confirm-products", "input", "products", "output?")
+def _confirm_products(store: Store, args: argparse.Namespace) -> DataFrame:
+    """Print whether the stored nets confirm the product that each unknown label resembles."""
+    pages = spread(read_input(store.spark, args.input, "position_pages"))
+    products = _products(store, args)
+    return label_evidence.confirm_label_products(pages, products, store.read(POSITIONS))
+
+
 @_command("preview", "table", "count", "output?")
 def _preview(store: Store, args: argparse.Namespace) -> DataFrame:
     """Print the newest rows of any stored table, five by default."""

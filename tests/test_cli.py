@@ -121,3 +121,16 @@ def test_waiting_market_does_not_hide_a_failed_one(spark, command, tmp_path):
     rows = [(number, number, utc("2025-04-19T07:05"), body) for number, body in bodies]
     frame(spark, "ratio_payloads", rows).write.parquet(f"{tmp_path}/payloads")
     assert command(f"ingest-ratios --input {tmp_path}/payloads --dry-run") == (3, [])
+
+
+def test_shifted_page_is_loaded_by_the_inferred_column(spark, command, tmp_path):
+    name, nets = next(iter(DEFAULT_PRODUCTS)), ("5", "1", "-7")
+    usual = written(spark, tmp_path / "usual", page(block(name, nets)), "2025-04-18T07:05")
+    body = page(block(name, nets, before=13))
+    shifted = written(spark, tmp_path / "shifted", body, "2025-04-18T08:05")
+
+    command(f"ingest-positions --input {usual}")
+    command(f"infer-net-columns --input {shifted} --output {tmp_path}/columns")
+    _, (load,) = command(f"ingest-positions --input {shifted} --net-columns {tmp_path}/columns")
+    assert (load["rows_unchanged"], load["rows_modified"]) == (1, 0)
+    assert command("verify-archive") == (0, [])
