@@ -17,7 +17,7 @@ from crowdside.llm.corpus import whole_text
 from crowdside.llm.language import fit_dictionaries, identify_languages
 from crowdside.llm.line_dedup import remove_repeated_lines
 from crowdside.llm.mixing import repeat_copies
-from crowdside.llm.near_dedup import drop_near_duplicates
+from crowdside.llm.near_dedup import drop_near_duplicates, mark_later_copies
 from crowdside.llm.queries import bound_batches, default_ranks, mix_by_labels, read_corpus
 from crowdside.llm.words import SPACES
 from crowdside.sources.folder import Folder, TemporaryFolder
@@ -26,8 +26,8 @@ from crowdside.sources.scratch import scratch_path, scratch_root
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
-# A document that repeats less than this shares a stock phrase and is no copy, however short it is.
-COPIED_CHARS = 300
+# Near copies are documents whose sets of shingles of so many words have this Jaccard similarity.
+SHINGLE_WORDS, SIMILARITY = 5, 0.8
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,19 +43,18 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that nearly repeat an earlier one, and documents that were mostly such.
+    """Remove lines that nearly repeat an earlier one, and the remnants that this leaves of copies.
 
-    A document goes if no word is left, or if it has lost ``COPIED_CHARS`` characters and over two
-    thirds of its text. That is the stub of a near copy, which no later stage would recognise. Of
-    equal lines the one with the least id stays, in every repeat of its row. ``n_chars`` is counted
-    anew. Texts that were null or blank before stay as they are.
+    A document that loses lines goes if no word is left, or if its whole text was a near copy of an
+    earlier one by the next stage's rule, which would not recognise its stub. Any other keeps its
+    own lines, however few. Of equal lines the one with the least id stays, in every repeat of its
+    row. ``n_chars`` is counted anew. Texts that were null or blank before stay as they are.
     """
-    cleaned = remove_repeated_lines(_documents(spark, docs).withColumn("before", F.length("text")))
-    n_chars = F.length("text").cast("long")
-    lost = F.col("before") - n_chars
-    is_stub = ~F.col("text").rlike(f"[^{SPACES}]") | ((lost >= COPIED_CHARS) & (lost > 2 * n_chars))
-    kept = cleaned.where((F.size("removed_lines") == 0) | ~is_stub)
-    return kept.withColumn("n_chars", n_chars).select(COLUMNS)
+    docs = _documents(spark, docs)
+    cleaned = mark_later_copies(remove_repeated_lines(docs), docs, SHINGLE_WORDS, SIMILARITY)
+    is_remnant = F.col("is_later_copy") | ~F.col("text").rlike(f"[^{SPACES}]")
+    kept = cleaned.where((F.size("removed_lines") == 0) | ~is_remnant)
+    return kept.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,7 +62,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Texts without words and rows without an id resemble nothing and stay.
     """
-    return drop_near_duplicates(_documents(spark, docs), shingle_words=5, similarity=0.8)
+    return drop_near_duplicates(_documents(spark, docs), SHINGLE_WORDS, SIMILARITY)
 
 
 def soft_mixing(

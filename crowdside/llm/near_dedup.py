@@ -129,6 +129,20 @@ def drop_near_duplicates(
     return untouched.union(least.select("row.*"))
 
 
+def mark_later_copies(
+    rows: DataFrame, originals: DataFrame, shingle_words: int = 5, similarity: float = 0.8
+) -> DataFrame:
+    """Add ``is_later_copy``: whether ``find_near_duplicates`` drops the row's id in ``originals``.
+
+    This recognises a near copy after its text has been rewritten, when what is left of it resembles
+    nothing any more. A row whose ``doc_id`` is null or not among the ``originals`` is no copy.
+    """
+    later = find_near_duplicates(originals, shingle_words, similarity).where("NOT kept")
+    later = checkpoint(later.select("doc_id", F.lit(True).alias("is_later_copy")).distinct())
+    marked = attach(rows, later, later.count())
+    return marked.withColumn("is_later_copy", F.col("is_later_copy").isNotNull())
+
+
 def _signed(texts: DataFrame, shingle_words: int, hasher: MinMaxHasher) -> DataFrame:
     """Size, 128-bit digest and bands of each set that is not empty."""
 

@@ -96,6 +96,18 @@ def test_line_stage_drops_the_stub_of_a_copy_but_not_a_short_text(spark, supplie
     assert values_of(corpus_pipeline.line_dedup(spark, docs, supplied), "doc_id") == [0, 2]
 
 
+@pytest.mark.parametrize("broadcast_rows", [1000, 0], ids=["broadcast", "joined"])
+def test_line_stage_tells_a_quotation_from_a_near_copy(spark, supplied, configure, broadcast_rows):
+    configure(BROADCAST_ROWS, broadcast_rows)
+    rng = random.Random(0)
+    first, *others = (prose(rng, words=60) for _ in range(8))
+    remark, reflowed = prose(rng, words=12), " ".join(others)
+    texts = [[first, *others], [*others[:3], remark], [first, reflowed]]
+    docs = table(spark, ["\n".join(lines) for lines in texts])
+    kept = corpus_pipeline.line_dedup(spark, docs, supplied)
+    assert by_id(kept, "text") == {0: "\n".join(texts[0]), 1: remark}
+
+
 def test_mixing_stage_keeps_everything_without_labels(spark, supplied, tmp_path):
     for name in ("documents.parquet", "labels.parquet"):
         pq.write_table(pq.read_table(f"{supplied}/{name}")[:0], tmp_path / name)
