@@ -15,13 +15,15 @@ from crowdside.operators import (
     net_columns,
     position_pages,
 )
-from crowdside.operators.documents import DOWNLOAD
+from crowdside.operators.documents import DOWNLOAD, POSITIONS_FEED
 from crowdside.plans import loads
 from crowdside.queries.common import POOLED_POSITIONS_SQL, POOLED_RATIOS_SQL, working_store
 from crowdside.queries.extraction import DATED_PAGES_SQL
 from crowdside.schemas import POSITIONS, RATIOS, RAW_PAGES, REFUSED_PAGES, REFUSED_PAYLOADS
+from crowdside.sources.arrival_audit import arrivals_by_day, audit_arrivals
 from crowdside.sources.inputs import read_documents, read_table
-from crowdside.sources.scratch import checkpoint
+from crowdside.sources.landing import write_landing_folder
+from crowdside.sources.scratch import checkpoint, scratch_path
 
 
 def quarantine_position_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -161,6 +163,23 @@ def reread_position_legs(spark: SparkSession, sf_dir: str) -> DataFrame:
     return net_columns.reread_nets(legs, columns)
 
 
+def audit_landing_arrivals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The landed files of each day that a stream gets or misses, if only pages are announced."""
+    files, folder = read_documents(spark, sf_dir, "landing_files"), scratch_path(spark, "landing")
+    is_page = F.col("feed") == POSITIONS_FEED
+    write_landing_folder(files.where(is_page), folder, collector="pages")
+    write_landing_folder(files.where(~is_page), folder, collector=None)
+    return arrivals_by_day(audit_arrivals(spark, folder))
+
+
+ARRIVALS_BY_DAY_SQL = """
+SELECT feed, (make_timestamp(epoch_us(fetched_at)) + INTERVAL 8 HOUR)::DATE AS fetch_day,
+    if(feed = 'positions', 'announced', 'stray') AS status,
+    count(*) AS n_files, count(DISTINCT market_id) AS n_markets,
+    sum(octet_length(raw_bytes))::BIGINT AS n_bytes
+FROM landing_files GROUP BY ALL"""
+
+
 def ingest_health_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The daily health sheet: documents accepted and refused, why, and in how many markets."""
     return monitoring.ingest_health_daily(

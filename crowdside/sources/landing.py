@@ -25,6 +25,7 @@ from crowdside.functions.clock import local_day
 from crowdside.session import overridden
 from crowdside.sources.arrivals import ARRIVALS, announce
 from crowdside.sources.folder import Folder, read_bytes
+from crowdside.sources.listing import list_files, open_folder, walk_files
 from crowdside.sources.scratch import checkpoint
 
 _SUFFIX = ".doc"
@@ -57,7 +58,7 @@ def write_landing_folder(
         "payload_id",
         F.unix_micros("fetched_at"),
     )
-    system, root = _open(files.sparkSession, folder)
+    system, root = open_folder(files.sparkSession, folder)
     system.create_dir(root)
 
     def write_file(path: str, content: bytes) -> None:
@@ -90,7 +91,7 @@ def announce_strays(
 
     Those are the files of a collector that writes no manifests, or that died before it did.
     """
-    landing, (_, root) = Folder(spark, folder), _open(spark, folder)
+    landing, (_, root) = Folder(spark, folder), open_folder(spark, folder)
     listed = list_payloads(spark, folder, since=since)
     names = listed.select(F.substr("path", F.lit(len(root) + 2)).alias("value"))
     if landing.exists(ARRIVALS):
@@ -116,7 +117,7 @@ def list_payloads(
     The folders of other ``feeds`` and of days before ``since`` are not entered. Files that are not
     named like documents, such as drafts still being written, are passed over.
     """
-    system, root = _open(spark, folder)
+    system, root = open_folder(spark, folder)
     wanted = None if feeds is None else {f"feed={feed}" for feed in feeds}
     shards = [
         f"{root}/{feed}/{day}/{shard}"
@@ -126,7 +127,7 @@ def list_payloads(
         if since is None or day >= since.isoformat()
         for shard in _subfolders(system, f"{root}/{feed}/{day}")
     ]
-    return identify_files(_list_files(spark, system, shards), "path", "size")
+    return identify_files(list_files(spark, system, shards), "path", "size")
 
 
 def identify_files(files: DataFrame, *kept: Column | str) -> DataFrame:
@@ -150,7 +151,7 @@ def read_files(listed: DataFrame, folder: str) -> DataFrame:
     ``listed`` is read twice, first to size the tasks, so it should be a checkpoint.
     """
     spark = listed.sparkSession
-    system, _ = _open(spark, folder)
+    system, _ = open_folder(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,10 +183,9 @@ def scan_loose_files(spark: SparkSession, folder: str, feed: str, market_id: int
     The fetch time is a file's modification time, and the id is a hash of that and of its path
     below ``folder``. Unlike a landing folder, this one has to be copied with its times.
     """
-    system, root = _open(spark, folder)
+    system, root = open_folder(spark, folder)
     below = F.substr("path", F.lit(len(root) + 2))
-    files = _list_files(spark, system, [root]).where(~below.rlike("(?:^|/)[._]"))
-    listed = files.select(
+    listed = walk_files(spark, system, root).select(
         F.xxhash64(below, "modified_at", F.lit(feed), F.lit(market_id)).alias("payload_id"),
         F.lit(market_id).cast("bigint").alias("market_id"),
         F.lit(feed).alias("feed"),
@@ -196,34 +196,11 @@ def scan_loose_files(spark: SparkSession, folder: str, feed: str, market_id: int
     return read_files(checkpoint(listed), folder)
 
 
-def _list_files(spark: SparkSession, system: fs.FileSystem, folders: list[str]) -> DataFrame:
-    """Every file under ``folders``, each of which is searched by a task."""
-    found = pa.schema({"path": pa.string(), "size": pa.int64(), "millis": pa.int64()})
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for index in batch["id"].to_pylist():
-                entries = system.get_file_info(fs.FileSelector(folders[index], recursive=True))
-                files = [(e.path, e.size, e.mtime_ns // 10**6) for e in entries if e.is_file]
-                if files:
-                    yield pa.record_batch(list(map(list, zip(*files))), found)
-
-    tasks = max(1, min(len(folders), spark.sparkContext.defaultParallelism))
-    indexes = spark.range(len(folders), numPartitions=tasks)
-    files = indexes.mapInArrow(search, "path string, size bigint, millis bigint")
-    return files.select("path", "size", F.timestamp_millis("millis").alias("modified_at"))
-
-
 def _subfolders(system: fs.FileSystem, path: str) -> list[str]:
     entries = system.get_file_info(fs.FileSelector(path))
     return sorted(entry.base_name for entry in entries if not entry.is_file)
 
 
-def _open(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
-    """The folder that Spark means by ``folder``, in a form that Python tasks can use."""
-    return fs.FileSystem.from_uri(Folder(spark, folder).uri())
-
-
 def decode_payloads(files: DataFrame, fallback: str = "big5") -> DataFrame:
     """Replace ``raw_bytes`` by ``body`` and ``charset``: UTF-8 if it is valid, else ``fallback``.
 

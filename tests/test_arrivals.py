@@ -1,14 +1,18 @@
 """The stream of announced files. All downloads are made up for the tests."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyarrow import fs
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from crowdside.sources.arrival_audit import audit_arrivals
 from crowdside.sources.arrivals import ArrivalReader
 from crowdside.sources.folder import last_number
 from crowdside.sources.landing import announce_strays, identify_files, write_landing_folder
+from crowdside.sources.listing import walk_files
 from crowdside.streaming.runner import Run
 from tests.support import frame, utc, values_of
 
@@ -118,3 +122,38 @@ def test_stream_delivers_late_empty_and_stray_files_once_across_a_failure(spark,
         announce_strays(spark, folder)
     catch_up(record)
     assert batches == [[(1, b"x")], [(2, b"")], [(3, b"late")]]
+
+
+def test_audit_tells_why_a_file_does_not_reach_the_stream(spark, tmp_path):
+    folder = tmp_path / "a landing"
+    for number, ids in [(1, [1, 2]), (2, []), (3, [3]), (6, [4, 5])]:
+        land(folder, "a", number, ids)
+    land(folder, "b", 1, [2, 5])
+    land(folder, "late starter", 2, [6])
+    (folder / "feed=ratios/2024-01-02/0/1_7_0.doc").write_bytes(b"")
+    gone, old = "feed=ratios/2024-01-02/0/1_8_0.doc", "feed=ratios/2024-01-01/0/1_9_0.doc"
+    (folder / "arrivals/b/0000000002.txt").write_text(f" {gone}\r\n\n{old}\nnotes\n../{gone}")
+    (folder / "arrivals/b/0000000003.txt.draft").write_text(gone.replace("_8_", "_7_"))
+
+    audited = audit_arrivals(spark, str(folder), since=date(2024, 1, 2))
+    assert values_of(audited, "payload_id", "size", "status", "waiting_for") == [
+        (1, 1, "announced", None),
+        (2, 1, "repeated", None),
+        (3, 1, "announced", None),
+        (4, 1, "blocked", "arrivals/a/0000000004.txt"),
+        (5, 1, "announced", None),
+        (6, 1, "blocked", "arrivals/late starter/0000000001.txt"),
+        (7, 0, "stray", None),
+        (8, None, "missing", None),
+    ]
+
+
+def test_walk_deals_the_folders_below_a_single_trunk_to_several_tasks(spark, tmp_path):
+    shown = [tmp_path / "top", *(tmp_path / f"trunk/{number}/file" for number in range(30))]
+    for path in [*shown, tmp_path / "trunk/_drafts/file", tmp_path / ".lock"]:
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.touch()
+    files = walk_files(spark, fs.LocalFileSystem(), str(tmp_path))
+    found = values_of(files.withColumn("task", F.spark_partition_id()), "path", "size", "task")
+    assert [row[:2] for row in found] == sorted((str(path), 0) for path in shown)
+    assert len({task for _, _, task in found}) > min(2, spark.sparkContext.defaultParallelism)

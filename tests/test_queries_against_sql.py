@@ -24,6 +24,7 @@ STATED = [
     (quality.audit_published_ratios, quality.RATIO_FINDINGS_SQL),
     (quality.series_gaps, quality.SERIES_GAPS_SQL),
     (quality.unchanged_downloads, quality.UNCHANGED_DOWNLOADS_SQL),
+    (quality.audit_landing_arrivals, quality.ARRIVALS_BY_DAY_SQL),
     (loads.upsert_positions, loads.MERGED_POSITIONS_SQL),
     (loads.upsert_ratios, loads.MERGED_RATIOS_SQL),
     (loads.count_position_changes, loads.POSITION_CHANGES_SQL),
