@@ -60,15 +60,16 @@ def series_gaps(positions: DataFrame, ratios: DataFrame) -> DataFrame:
 
 
 def compare_with_archive(
-    raw_pages: DataFrame, positions: DataFrame, products: DataFrame
+    raw_pages: DataFrame, positions: DataFrame, products: DataFrame, shifts: DataFrame | None = None
 ) -> DataFrame:
     """Rows that the archived pages yield when parsed again and that ``positions`` contradicts.
 
     ``finding`` is ``missing`` if no row is stored, ``outdated`` if the page is the newer of the
-    two, and ``conflict`` if it is not. Rows carry the page's nets and version.
+    two, and ``conflict`` if it is not. Rows carry the page's nets and version. ``shifts`` have to
+    be those that the pages were loaded with.
     """
     pages = raw_pages.withColumnsRenamed({"html_content": "body", "report_date": "archived_date"})
-    parsed = accepted(assess_pages(pages, products, force=True)).select(
+    parsed = accepted(assess_pages(pages, products, force=True, shifts=shifts)).select(
         "market_id", F.col("archived_date").alias("report_date"), *VERSION, F.inline("records")
     )
     stored = positions.select(

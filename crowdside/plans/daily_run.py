@@ -38,6 +38,7 @@ def run_daily(
     reports_folder: str,
     now: datetime,
     since: date | None = None,
+    shifts: DataFrame | None = None,
 ) -> DataFrame:
     """Load the files that no earlier run has loaded, however late, and publish the reports.
 
@@ -56,7 +57,7 @@ def run_daily(
 
     side_by_side(
         spark,
-        lambda: store_pages(documents(POSITIONS_FEED), store, products),
+        lambda: store_pages(documents(POSITIONS_FEED), store, products, shifts=shifts),
         lambda: store_payloads(documents(RATIOS_FEED), store),
     )
     reports, _ = side_by_side(

@@ -135,9 +135,10 @@ def store_pages(
     products: DataFrame,
     force: bool = False,
     start: date = date.min,
+    shifts: DataFrame | None = None,
 ) -> Totals:
     """The writes of ``ingest_positions`` from ``start`` on, with totals for a summary."""
-    with _staged_pages(pages, store, products, force, start) as (assessed, seen):
+    with _staged_pages(pages, store, products, force, start, shifts) as (assessed, seen):
         return _totals(POSITIONS_FEED, seen, _write_pages(assessed, seen, store))
 
 
@@ -150,12 +151,16 @@ def store_payloads(
 
 
 def store_both_feeds(
-    pages: DataFrame, payloads: DataFrame, store: Store, products: DataFrame
+    pages: DataFrame,
+    payloads: DataFrame,
+    store: Store,
+    products: DataFrame,
+    shifts: DataFrame | None = None,
 ) -> dict[str, Totals]:
     """The writes of both loads, side by side, with the totals of each feed."""
     totals = side_by_side(
         store.spark,
-        lambda: store_pages(pages, store, products),
+        lambda: store_pages(pages, store, products, shifts=shifts),
         lambda: store_payloads(payloads, store),
     )
     return dict(zip((POSITIONS_FEED, RATIOS_FEED), totals))
@@ -186,7 +191,12 @@ def quarantine_payloads(payloads: DataFrame, store: Store) -> DataFrame:
 
 
 def backfill(
-    pages: DataFrame, payloads: DataFrame, store: Store, products: DataFrame, start: date
+    pages: DataFrame,
+    payloads: DataFrame,
+    store: Store,
+    products: DataFrame,
+    start: date,
+    shifts: DataFrame | None = None,
 ) -> None:
     """Load both feeds' figures from ``start`` on out of archived documents.
 
@@ -195,7 +205,7 @@ def backfill(
     """
     side_by_side(
         store.spark,
-        lambda: store_pages(pages, store, products, force=True, start=start),
+        lambda: store_pages(pages, store, products, force=True, start=start, shifts=shifts),
         lambda: store_payloads(payloads, store, allow_stale=True, start=start),
     )
 

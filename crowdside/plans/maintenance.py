@@ -24,17 +24,22 @@ def copy_tables(source: Store, target: Store, *tables: TableSpec) -> None:
     side_by_side(target.spark, *(partial(copy, table) for table in tables))
 
 
-def check_against_archive(store: Store, products: DataFrame) -> DataFrame:
+def check_against_archive(
+    store: Store, products: DataFrame, shifts: DataFrame | None = None
+) -> DataFrame:
     """Where the stored positions disagree with their archived pages, parsed again."""
-    return compare_with_archive(spread(store.read(RAW_PAGES)), store.read(POSITIONS), products)
+    pages = spread(store.read(RAW_PAGES))
+    return compare_with_archive(pages, store.read(POSITIONS), products, shifts)
 
 
-def repair_positions(store: Store, products: DataFrame) -> DataFrame:
+def repair_positions(
+    store: Store, products: DataFrame, shifts: DataFrame | None = None
+) -> DataFrame:
     """Restore the rows that a load archived but did not get to merge; return all disagreements.
 
     Missing and outdated rows are merged in. A conflict, where the stored row is at least as new
     as the page, is left for a person to decide.
     """
-    findings = checkpoint(check_against_archive(store, products))
+    findings = checkpoint(check_against_archive(store, products, shifts))
     store.upsert_positions(findings.where(F.col("finding") != "conflict"))
     return findings.drop(*VERSION)

@@ -24,7 +24,11 @@ NO_PRODUCTS_TEXT = "未取得任何商品資料"
 
 
 def carry_out_reloads(
-    routed: DataFrame, downloads: DataFrame, store: Store, products: DataFrame
+    routed: DataFrame,
+    downloads: DataFrame,
+    store: Store,
+    products: DataFrame,
+    shifts: DataFrame | None = None,
 ) -> DataFrame:
     """Load the first download of each authorised reload, on weekends too, and answer the request.
 
@@ -35,7 +39,7 @@ def carry_out_reloads(
     status = F.col("http_status")
     failure = F.when(status.isNull() | status.between(400, 599), DOWNLOAD_FAILED)
     requests = (
-        assess_pages(_with_first_download(routed, downloads), products, force=True)
+        assess_pages(_with_first_download(routed, downloads), products, force=True, shifts=shifts)
         .withColumn("reason", F.coalesce(failure, "reason"))
         .withColumn("outcome", F.coalesce("reason", F.lit(RELOADED)))
     )

@@ -16,10 +16,15 @@ from crowdside.sources.store import Store
 from crowdside.streaming.runner import Run, cached
 
 
-def stream_positions(inbox: str, store: Store, products: DataFrame, run: Run) -> StreamingQuery:
+def stream_positions(
+    inbox: str, store: Store, products: DataFrame, run: Run, shifts: DataFrame | None = None
+) -> StreamingQuery:
     """Keep the positions, the page archive and their quarantine current as pages arrive."""
-    pages = run.read(store.spark, inbox, "position_pages")
-    return run.start(pages, lambda batch: store_pages(spread(batch), store, products))
+
+    def load(pages: DataFrame) -> None:
+        store_pages(spread(pages), store, products, shifts=shifts)
+
+    return run.start(run.read(store.spark, inbox, "position_pages"), load)
 
 
 def stream_ratios(inbox: str, store: Store, run: Run) -> StreamingQuery:
@@ -29,7 +34,12 @@ def stream_ratios(inbox: str, store: Store, run: Run) -> StreamingQuery:
 
 
 def stream_landing(
-    folder: str, store: Store, products: DataFrame, run: Run, since: date | None = None
+    folder: str,
+    store: Store,
+    products: DataFrame,
+    run: Run,
+    since: date | None = None,
+    shifts: DataFrame | None = None,
 ) -> StreamingQuery:
     """Run both loads on the undecoded files that collectors announce in a landing folder.
 
@@ -39,7 +49,7 @@ def stream_landing(
 
     def load(files: DataFrame) -> None:
         feeds = (files.where(F.col("feed") == feed) for feed in (POSITIONS_FEED, RATIOS_FEED))
-        store_both_feeds(*map(decode_payloads, feeds), store, products)
+        store_both_feeds(*map(decode_payloads, feeds), store, products, shifts)
 
     files = identify_files(run.read_arrivals(store.spark, folder, since), "raw_bytes")
     return run.start_arrivals(files, cached(load))
