@@ -85,3 +85,23 @@ def confirm_label_products(
         )
         .withColumn("verdict", verdict)
     )
+
+
+def with_confirmed_labels(products: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The dictionary with each confirmed label as a further name of its product, for any load.
+
+    ``verdicts`` is a result of ``confirm_label_products``. A label that has ever stood beside the
+    product's own name is left out, since its block could displace the true one. So is one that the
+    verdicts give to two products, and a tracked name keeps its product whatever they say.
+    """
+    is_safe = (F.col("verdict") == "confirmed") & (F.col("n_beside") == 0)
+    further = (
+        verdicts.groupBy(F.col("label").alias("product_name"))
+        .agg(
+            F.min("product").alias("product"),
+            (F.every(is_safe) & (F.min("product") == F.max("product"))).alias("is_taken"),
+        )
+        .where("is_taken")
+        .join(products, "product_name", "left_anti")
+    )
+    return products.select("product_name", "product").union(further.drop("is_taken"))

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdside.operators import merge, net_columns
+from crowdside.operators import label_evidence, merge, net_columns
 from crowdside.operators.position_pages import archive_rows, assess_pages
 from crowdside.plans import loads
 from crowdside.plans.daily_run import run_daily
@@ -28,7 +28,7 @@ from crowdside.schemas import FIGURES, MARKET_DAY, NETS, POSITION_KEY, POSITIONS
 from crowdside.sources.archive import PageArchive
 from crowdside.sources.inputs import read_documents, read_table
 from crowdside.sources.landing import write_landing_folder
-from crowdside.sources.scratch import scratch_path, staged
+from crowdside.sources.scratch import checkpoint, scratch_path, staged
 
 
 def upsert_positions(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -151,6 +151,16 @@ def ingest_realigned_positions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store.read(POSITIONS)
 
 
+def ingest_relabelled_positions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The positions after a load that also reads the misspelt labels that the store confirms."""
+    store, products = trial_store(spark, sf_dir), read_table(spark, sf_dir, "products")
+    pages = read_documents(spark, sf_dir, "position_pages")
+    verdicts = label_evidence.confirm_label_products(pages, products, store.read(POSITIONS))
+    extended = checkpoint(label_evidence.with_confirmed_labels(products, verdicts))
+    loads.store_pages(pages, store, extended)
+    return store.read(POSITIONS)
+
+
 def force_reload_positions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What an administrator's reload, which ignores the weekend rule, changes in each market."""
     store = trial_store(spark, sf_dir)

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from crowdside.operators.edit_distance import candidate_pairs, close_texts, suggest_products
-from crowdside.operators.label_evidence import confirm_label_products
+from crowdside.operators.label_evidence import confirm_label_products, with_confirmed_labels
 from crowdside.operators.net_columns import extract_leg_cells, infer_net_columns, reread_nets
 from crowdside.operators.position_pages import assess_pages, position_rows
 from crowdside.operators.skew import BROADCAST_ROWS, HOT_KEY_ROWS
@@ -95,6 +95,25 @@ def test_stored_nets_confirm_a_renamed_product_and_refute_a_namesake(spark):
     ]
 
 
+def test_only_safely_confirmed_labels_become_names_and_their_pages_load(spark):
+    judged = [
+        *[("renamed", "mtx", 0, "confirmed")] * 2,
+        ("companion", "mtx", 1, "confirmed"),
+        ("namesake", "mtx", 0, "refuted"),
+        ("unstored", "mtx", 0, "unproven"),
+        *(("ambiguous", code, 0, "confirmed") for code in ("mtx", "imtx")),
+        (MINI_NAME, "imtx", 0, "confirmed"),
+    ]
+    verdicts = frame(spark, "label string, product string, n_beside long, verdict string", judged)
+    extended = with_confirmed_labels(frame(spark, "products", PRODUCTS), verdicts)
+    assert values_of(extended, *extended.columns) == sorted([*PRODUCTS, ("renamed", "mtx")])
+
+    body = page(block("renamed", ("5", "0", "-7")), block("namesake"))
+    pages = frame(spark, "position_pages", [(1, 1, utc("2025-04-18"), body)])
+    rows = position_rows(assess_pages(pages, extended))
+    assert values_of(rows, "product", *NETS) == [("mtx", 5, 0, -7)]
+
+
 @pytest.mark.parametrize("max_share", [0.15, 0.25, 0.5, 0.7])
 def test_join_equals_a_comparison_of_all_pairs(spark, configure, max_share):
     configure(HOT_KEY_ROWS, 20)

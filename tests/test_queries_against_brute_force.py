@@ -402,6 +402,22 @@ def label_verdicts(given):
         }
 
 
+@expects(loads.ingest_relabelled_positions)
+def relabelled_positions(given):
+    safe = (v for v in label_verdicts(given) if v["verdict"] == "confirmed" and not v["n_beside"])
+    codes = {verdict["label"]: verdict["product"] for verdict in safe}
+    codes |= {product["product_name"]: product["product"] for product in given.products}
+
+    def rows(page):
+        labels = (row["label"] for row in rules.page_rows(page["body"]))
+        last = {codes[label]: label for label in labels if label in codes}
+        shown = [{"product": code, "product_name": label} for code, label in last.items()]
+        return rules.load_page(page, shown)[1]
+
+    stored = rules.positions_after(given.positions, [], given.products)
+    return rules.merged(stored, [row for page in given.pages for row in rows(page)], *KEY)
+
+
 @expects(streams.stream_overdue_markets)
 def overdue_markets(given):
     attempts = [row | {"reason": rules.load_payload(row)[0]} for row in given.payloads]
