@@ -24,6 +24,7 @@ from crowdside.plans.market_lookup import look_up_market, look_up_positions, loo
 from crowdside.plans.reloads import carry_out_reloads
 from crowdside.schemas import POSITIONS, RATIOS, RAW_PAGES, STORED
 from crowdside.session import build_session
+from crowdside.sources.arrival_audit import DELIVERED, audit_arrivals
 from crowdside.sources.exports import write_snapshots
 from crowdside.sources.inputs import default_products, read_input, spread
 from crowdside.sources.landing import announce_strays, decode_payloads, scan_loose_files
@@ -106,6 +107,7 @@ _OPTIONS = {
         "help": "forget and ignore files this much older than the newest one",
     },
 }
+_PARSING = ("products", "net-columns")
 _STREAM = ("checkpoint", "interval", "files-per-batch", "max-file-age-days")
 
 # A command's options are written as above, or with a suffix that makes one optional or required.
@@ -122,14 +124,12 @@ def _command(name: str, *options: str) -> Callable[[Callable], Callable]:
     return register
 
 
-@_command("ingest-positions", "input", "loose-files", "products", "force", "net-columns", "output?")
+@_command("ingest-positions", "input", "loose-files", *_PARSING, "force", "output?")
 def _ingest_positions(store: Store, args: argparse.Namespace) -> DataFrame:
     """Load position pages and print what changed in each market."""
     pages = _documents(store, args, POSITIONS_FEED, "position_pages")
-    shifts = None
-    if args.net_columns:
-        shifts = net_columns.proven_shifts(store.spark.read.parquet(args.net_columns))
-    return loads.ingest_positions(pages, store, _products(store, args), args.force, shifts)
+    products, shifts = _products(store, args), _shifts(store, args)
+    return loads.ingest_positions(pages, store, products, args.force, shifts)
 
 
 @_command("ingest-ratios", "input", "loose-files", "dry-run", "all-markets", "output?")
@@ -142,22 +142,22 @@ def _ingest_ratios(store: Store, args: argparse.Namespace) -> int:
     return EXIT_CODES[load.status()]
 
 
-@_command("backfill", "positions-input", "ratios-input", "products", "start")
+@_command("backfill", "positions-input", "ratios-input", *_PARSING, "start")
 def _backfill(store: Store, args: argparse.Namespace) -> None:
     """Load archived documents of both feeds from a start date on."""
     pages = spread(read_input(store.spark, args.positions_input, "position_pages"))
     payloads = spread(read_input(store.spark, args.ratios_input, "ratio_payloads"))
-    loads.backfill(pages, payloads, store, _products(store, args), args.start)
+    loads.backfill(pages, payloads, store, _products(store, args), args.start, _shifts(store, args))
 
 
-@_command("daily-run", "landing", "products", "output", "now", "since")
+@_command("daily-run", "landing", *_PARSING, "output", "now", "since")
 def _daily_run(store: Store, args: argparse.Namespace) -> None:
     """Load the new files of a landing folder and publish every market's report."""
-    products = _products(store, args)
-    daily_run.run_daily(args.landing, store, products, args.output, _now(args), args.since)
+    products, shifts = _products(store, args), _shifts(store, args)
+    daily_run.run_daily(args.landing, store, products, args.output, _now(args), args.since, shifts)
 
 
-@_command("answer-reloads", "events", "admins", "input", "products", "output?")
+@_command("answer-reloads", "events", "admins", "input", *_PARSING, "output?")
 def _answer_reloads(store: Store, args: argparse.Namespace) -> DataFrame:
     """Load the downloads that administrators' reload commands set off, and print the replies."""
     routed = chat.route_chat_commands(
@@ -165,13 +165,13 @@ def _answer_reloads(store: Store, args: argparse.Namespace) -> DataFrame:
         read_input(store.spark, args.admins, "admin_users"),
     )
     downloads = read_input(store.spark, args.input, "reload_downloads")
-    return carry_out_reloads(routed, downloads, store, _products(store, args))
+    return carry_out_reloads(routed, downloads, store, _products(store, args), _shifts(store, args))
 
 
-@_command("repair", "products", "output?")
+@_command("repair", *_PARSING, "output?")
 def _repair(store: Store, args: argparse.Namespace) -> DataFrame:
     """Repair the positions from the page archive and print the disagreements found."""
-    return maintenance.repair_positions(store, _products(store, args))
+    return maintenance.repair_positions(store, _products(store, args), _shifts(store, args))
 
 
 @_command("report", "now", *_LOOKUP)
@@ -226,9 +226,7 @@ def _show_replaced_pages(store: Store, args: argparse.Namespace) -> DataFrame:
 @_command("verify-archive", "output?")
 def _verify_archive(store: Store, args: argparse.Namespace) -> int:
     """Print the archived pages that are missing, altered or repeated. Exits with 1 if any is."""
-    faults = checkpoint(store.table(RAW_PAGES).verify())
-    _deliver(faults, args.output)
-    return 0 if faults.isEmpty() else 1
+    return _deliver_faults(store.table(RAW_PAGES).verify(), args.output)
 
 
 @_command("infer-net-columns", "input", "products", "output?")
@@ -254,6 +252,13 @@ def _confirm_products(store: Store, args: argparse.Namespace) -> DataFrame:
     return label_evidence.confirm_label_products(pages, products, store.read(POSITIONS))
 
 
+@_command("extend-products", "input", "products", "output?")
+def _extend_products(store: Store, args: argparse.Namespace) -> DataFrame:
+    """Print the tracked products with the confirmed labels as further names, for --products."""
+    verdicts = _confirm_products(store, args)
+    return label_evidence.with_confirmed_labels(_products(store, args), verdicts)
+
+
 @_command("preview", "table", "count", "output?")
 def _preview(store: Store, args: argparse.Namespace) -> DataFrame:
     """Print the newest rows of any stored table, five by default."""
@@ -268,10 +273,11 @@ def _list_superseded(store: Store, args: argparse.Namespace) -> None:
         print(path)
 
 
-@_command("stream-positions", "input", "products", *_STREAM)
+@_command("stream-positions", "input", *_PARSING, *_STREAM)
 def _stream_positions(store: Store, args: argparse.Namespace) -> StreamingQuery:
     """Load position pages as they arrive."""
-    return ingest.stream_positions(args.input, store, _products(store, args), _run(args))
+    products, shifts = _products(store, args), _shifts(store, args)
+    return ingest.stream_positions(args.input, store, products, _run(args), shifts)
 
 
 @_command("stream-ratios", "input", *_STREAM)
@@ -280,11 +286,11 @@ def _stream_ratios(store: Store, args: argparse.Namespace) -> StreamingQuery:
     return ingest.stream_ratios(args.input, store, _run(args))
 
 
-@_command("stream-landing", "landing", "products", "since", *_STREAM)
+@_command("stream-landing", "landing", *_PARSING, "since", *_STREAM)
 def _stream_landing(store: Store, args: argparse.Namespace) -> StreamingQuery:
     """Load both feeds as their files are announced in a landing folder."""
-    products = _products(store, args)
-    return ingest.stream_landing(args.landing, store, products, _run(args), args.since)
+    products, shifts = _products(store, args), _shifts(store, args)
+    return ingest.stream_landing(args.landing, store, products, _run(args), args.since, shifts)
 
 
 @_command("announce-strays", "landing", "since")
@@ -293,6 +299,13 @@ def _announce_strays(store: Store, args: argparse.Namespace) -> None:
     announce_strays(store.spark, args.landing, args.since)
 
 
+@_command("audit-arrivals", "landing", "since", "output?")
+def _audit_arrivals(store: Store, args: argparse.Namespace) -> int:
+    """Print the landed or announced files that the stream cannot load. Exits with 1 if any."""
+    audited = audit_arrivals(store.spark, args.landing, args.since)
+    return _deliver_faults(audited.where(~audited["status"].isin(*DELIVERED)), args.output)
+
+
 @_command("stream-overdue", "input", "grace-minutes", *_STREAM)
 def _stream_overdue(store: Store, args: argparse.Namespace) -> StreamingQuery:
     """Keep the alerts current for markets whose ratios are overdue."""
@@ -335,6 +348,12 @@ def _products(store: Store, args: argparse.Namespace) -> DataFrame:
     return default_products(store.spark)
 
 
+def _shifts(store: Store, args: argparse.Namespace) -> DataFrame | None:
+    if args.net_columns:
+        return net_columns.proven_shifts(store.spark.read.parquet(args.net_columns))
+    return None
+
+
 def _now(args: argparse.Namespace) -> datetime:
     return args.now or datetime.now(timezone.utc)
 
@@ -353,6 +372,12 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
         print(line)
 
 
+def _deliver_faults(faults: DataFrame, output: str | None) -> int:
+    faults = checkpoint(faults)
+    _deliver(faults, output)
+    return 0 if faults.isEmpty() else 1
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="crowdside", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")

@@ -2,14 +2,16 @@
 
 import json
 import os
+from datetime import date
 
 import pytest
 
 from crowdside.cli import main
+from crowdside.schemas import NETS, POSITIONS
 from crowdside.sources.inputs import DEFAULT_PRODUCTS
 from crowdside.sources.landing import write_landing_folder
 from tests.documents import block, delimited, page, ratio_cells
-from tests.support import frame, utc
+from tests.support import frame, utc, values_of
 
 
 @pytest.fixture
@@ -134,3 +136,67 @@ def test_shifted_page_is_loaded_by_the_inferred_column(spark, command, tmp_path)
     _, (load,) = command(f"ingest-positions --input {shifted} --net-columns {tmp_path}/columns")
     assert (load["rows_unchanged"], load["rows_modified"]) == (1, 0)
     assert command("verify-archive") == (0, [])
+
+
+@pytest.fixture(scope="module")
+def shifted_inputs(spark, tmp_path_factory):
+    """One page whose net is a cell further right, in every form that a command takes."""
+    folder, at = tmp_path_factory.mktemp("shifted"), utc("2025-04-18T07:05")
+    body = page(block(next(iter(DEFAULT_PRODUCTS)), ("5", "1", "-7"), before=13))
+    tables = {
+        "position_pages": [(1, 7, at, body)],
+        "ratio_payloads": [],
+        "raw_pages": [(7, date(2025, 4, 18), body, at, 1)],
+        "chat_events": [(1, 7, "admin", at, {"kind": "text", "body": "/reset_fut"})],
+        "admin_users": [("admin",)],
+        "reload_downloads": [(1, 1, at, 200, body)],
+    }
+    for name, rows in tables.items():
+        frame(spark, name, rows).write.parquet(f"{folder}/{name}")
+    columns = "market_id long, width int, net_index int, n_votes long, shifted boolean"
+    frame(spark, columns, [(7, 16, 13, 3, True)]).write.parquet(f"{folder}/columns")
+    files = frame(spark, "landing_files", [(1, 7, "positions", at, body.encode())])
+    write_landing_folder(files, f"{folder}/landing")
+    return folder
+
+
+@pytest.mark.parametrize(
+    "line",
+    [
+        "repair",
+        "backfill --positions-input {0}/position_pages --ratios-input {0}/ratio_payloads "
+        "--start 2025-01-01",
+        "daily-run --landing {0}/landing --output {1}",
+        "stream-positions --input {0}/position_pages --checkpoint {1}",
+        "stream-landing --landing {0}/landing --checkpoint {1}",
+        "answer-reloads --events {0}/chat_events --admins {0}/admin_users "
+        "--input {0}/reload_downloads",
+    ],
+    ids=lambda line: line.split()[0],
+)
+def test_every_way_into_the_store_reads_the_shifted_cell(
+    spark, command, store, shifted_inputs, tmp_path, line
+):
+    if line == "repair":
+        store.upsert_raw_pages(spark.read.parquet(f"{shifted_inputs}/raw_pages"))
+    command(f"{line} --net-columns {{0}}/columns".format(shifted_inputs, tmp_path / "run"))
+    assert values_of(store.read(POSITIONS), *NETS) == [(5, 1, -7)]
+
+
+def test_audit_of_arrivals_fails_until_the_strays_are_announced(spark, command, tmp_path):
+    files = frame(spark, "landing_files", [(1, 7, "ratios", utc("2025-04-18"), b"")])
+    write_landing_folder(files, landing := f"{tmp_path}/landing", collector=None)
+    status, (file,) = command(f"audit-arrivals --landing {landing}")
+    assert (status, file["payload_id"], file["status"]) == (1, 1, "stray")
+    command(f"announce-strays --landing {landing}")
+    assert command(f"audit-arrivals --landing {landing}") == (0, [])
+
+
+def test_renamed_product_extends_the_dictionary(spark, command, store, tmp_path):
+    renamed, at = f"{next(iter(DEFAULT_PRODUCTS))}*", "2025-04-18T07:05"
+    stored = [(7, "mtx", date(2025, 4, 18), 5, 1, -7, utc(at), 0)]
+    store.upsert_positions(frame(spark, "positions", stored))
+    pages = written(spark, tmp_path / "pages", page(block(renamed, ("5", "1", "-7"))), at)
+    _, rows = command(f"extend-products --input {pages}")
+    names = {row["product_name"]: row["product"] for row in rows}
+    assert names == DEFAULT_PRODUCTS | {renamed: "mtx"}
