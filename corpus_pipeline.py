@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdside.llm.bpe import decode_tokens, encode_texts
+from crowdside.llm.bpe import encode_and_decode
 from crowdside.llm.corpus import whole_text
 from crowdside.llm.language import fit_dictionaries, identify_languages
 from crowdside.llm.line_dedup import remove_repeated_lines
@@ -80,8 +80,7 @@ def soft_mixing(
 
 def bpe_round_trip(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids``, and whether they decode to its text; null counts as empty."""
-    ranks = default_ranks()
-    return decode_tokens(encode_texts(_documents(spark, docs), ranks), ranks).select(
+    return encode_and_decode(_documents(spark, docs), default_ranks()).select(
         "doc_id",
         "lang",
         "source",

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,8 @@ from crowdside.llm.words import bounds_of
 
 Ranks = dict[bytes, int]
 
+_CHUNK_CHARS = 32_768
+
 # The pattern of GPT-2 style vocabularies. Bytes are merged only within one of its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -46,37 +49,56 @@ def read_ranks(rank_file: str | Path) -> Ranks:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-def encode_texts(docs: DataFrame, ranks: Ranks, chunk_chars: int = 32_768) -> DataFrame:
+def encode_texts(docs: DataFrame, ranks: Ranks, chunk_chars: int = _CHUNK_CHARS) -> DataFrame:
     """Add ``token_ids``, the ids of each whole text. Nothing is a special token.
 
     Long texts are cut at the first safe boundary after every ``chunk_chars`` characters, which
     changes no id. A null or empty text has no ids. Each row is encoded alone, so ``doc_id`` may
     be null or repeated.
     """
+    encode = _encoder(_shared_encoding(docs, ranks), chunk_chars)
+    return annotate(docs, unicode_text(), lambda texts: [encode(texts)], "token_ids array<int>")
+
+
+def decode_tokens(docs: DataFrame, ranks: Ranks) -> DataFrame:
+    """Add ``decoded``, the raw bytes of ``token_ids``.
+
+    They are not read as UTF-8, so a sequence that stops inside a character loses nothing.
+    ``decoded`` is null if the list is null or holds a null or unknown id.
+    """
+    decode = _decoder(_shared_encoding(docs, ranks))
+    return annotate(docs, F.col("token_ids"), lambda lists: [decode(lists)], "decoded binary")
+
+
+def encode_and_decode(docs: DataFrame, ranks: Ranks, chunk_chars: int = _CHUNK_CHARS) -> DataFrame:
+    """``encode_texts`` and then ``decode_tokens``, with one worker and one vocabulary per task."""
+    shared = _shared_encoding(docs, ranks)
+    encode, decode = _encoder(shared, chunk_chars), _decoder(shared)
+
+    def both(texts: pa.Array) -> list:
+        ids = encode(texts)
+        return [ids, decode(ids)]
+
+    return annotate(docs, unicode_text(), both, "token_ids array<int>, decoded binary")
+
+
+def _encoder(shared: Broadcast, chunk_chars: int) -> Callable[[pa.Array], pa.Array]:
     if chunk_chars < 1:
         raise ValueError("chunk_chars must be positive")
-    shared = docs.sparkSession.sparkContext.broadcast(_encoding(ranks))
 
     def ids_of(text: str) -> np.ndarray:
         ids = map(shared.value.encode_to_numpy, _safe_chunks(text, chunk_chars))
         return np.concatenate(list(ids)).view(np.int32)
 
-    def encode(texts: pa.Array) -> list[pa.Array]:
+    def encode(texts: pa.Array) -> pa.Array:
         ids = [ids_of(text.as_py()) for text in texts]
         offsets = bounds_of(np.array([len(own) for own in ids])).astype(np.int32)
-        return [pa.ListArray.from_arrays(offsets, np.concatenate(ids))]
-
-    return annotate(docs, unicode_text(), encode, "token_ids array<int>")
+        return pa.ListArray.from_arrays(offsets, np.concatenate(ids))
 
+    return encode
 
-def decode_tokens(docs: DataFrame, ranks: Ranks) -> DataFrame:
-    """Add ``decoded``, the raw bytes of ``token_ids``.
-
-    They are not read as UTF-8, so a sequence that stops inside a character loses nothing.
-    ``decoded`` is null if the list is null or holds a null or unknown id.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(_encoding(ranks))
 
+def _decoder(shared: Broadcast) -> Callable[[pa.Array], list[bytes | None]]:
     def bytes_of(ids: pa.ListScalar) -> bytes | None:
         if not ids.is_valid or ids.values.null_count:
             return None
@@ -85,14 +107,14 @@ def decode_tokens(docs: DataFrame, ranks: Ranks) -> DataFrame:
         except (KeyError, OverflowError):
             return None
 
-    ids = F.col("token_ids")
-    return annotate(docs, ids, lambda lists: [list(map(bytes_of, lists))], "decoded binary")
+    return lambda lists: list(map(bytes_of, lists))
 
 
-def _encoding(ranks: Ranks) -> tiktoken.Encoding:
-    return tiktoken.Encoding(
+def _shared_encoding(docs: DataFrame, ranks: Ranks) -> Broadcast:
+    encoding = tiktoken.Encoding(
         "local", pat_str=_POSSESSIVE_PATTERN, mergeable_ranks=ranks, special_tokens={}
     )
+    return docs.sparkSession.sparkContext.broadcast(encoding)
 
 
 def _safe_chunks(text: str, chunk_chars: int) -> Iterator[str]:

@@ -7,10 +7,10 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from crowdside.llm.bpe import SPLIT_PATTERN, decode_tokens, encode_texts
+from crowdside.llm.bpe import SPLIT_PATTERN, decode_tokens, encode_and_decode, encode_texts
 from crowdside.llm.queries import default_ranks
 from tests.llm.corpora import by_id, documents
-from tests.support import frame
+from tests.support import assert_same_rows, frame, plan_of
 
 PIECES = [*"  \n\t\r\xa0　\x1c\x85'.!、。12a", "'s", "'ll", "the", "été", "期貨", "😀", "<|endoftext|>"]
 
@@ -56,3 +56,10 @@ def test_decoding_gives_raw_bytes_and_null_for_unknown_ids(spark, ranks):
         frame(spark, "doc_id long, token_ids array<int>", enumerate(lists)), ranks
     )
     assert list(by_id(result, "decoded").values()) == [b"\xe6", b"", None, None, None, None]
+
+
+def test_both_steps_in_one_worker_give_the_same_rows(spark, ranks):
+    docs = documents(spark, ["".join(PIECES) * 20, "", None]).withColumn("decoded", F.lit(1))
+    fused = encode_and_decode(docs, ranks, chunk_chars=7)
+    assert plan_of(fused).count("ArrowEvalPython") == 1
+    assert_same_rows(fused, decode_tokens(encode_texts(docs, ranks), ranks))
