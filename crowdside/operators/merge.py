@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from crowdside.functions.nets import retail_net
 from crowdside.functions.numbers import nan_to_null
+from crowdside.operators.skew import hot_keys, sized_tasks
 from crowdside.schemas import PUBLISHED_RATIOS, VERSION
 
 OUTCOMES = ("inserted", "modified", "unchanged", "outdated")
@@ -66,9 +67,13 @@ def merge(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFr
 
 def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose keys ``others`` lacks. As in an aggregation, null equals null."""
+    return _join_keys(rows, others, keys, "left_anti")
+
+
+def _join_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     theirs = others.selectExpr(*(f"{key} AS other_{key}" for key in keys))
     same = F.expr(" AND ".join(f"{key} <=> other_{key}" for key in keys))
-    return rows.join(theirs, same, "left_anti")
+    return rows.join(theirs, same, how)
 
 
 def decide(
@@ -111,12 +116,36 @@ def count_changes(
 
 
 def find_duplicate_keys(stored: DataFrame, waiting: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that appending ``waiting`` to ``stored``, instead of merging it, would duplicate."""
+    """The keys that appending ``waiting`` to ``stored``, instead of merging it, would duplicate.
+
+    Counting distinct payloads keeps nearly every row in a hash table, so the rows are first dealt
+    by key to as many tasks as their number needs. The payloads of a hot key are shared out among
+    all tasks. Both inputs are read more than once; checkpoint one that is costly to compute.
+    """
+    pooled = pool(stored.select(*keys, "payload_id"), waiting.select(*keys, "payload_id"))
+    tasks = sized_tasks(pooled)
+    hot = hot_keys(pooled, keys, tasks=tasks)
+    ordinary = pooled if hot is None else without_keys(pooled, hot, keys)
+    found = _repeated_keys(ordinary.repartition(tasks, *keys), keys, F.count("*"))
+    if hot is None:
+        return found
+    crowded = _count_copies(_join_keys(pooled, hot, keys, "left_semi"), tasks)
+    by_payload = crowded.repartition(tasks, *keys, "payload_id")
+    return found.unionByName(_repeated_keys(by_payload, keys, F.sum("copies")))
+
+
+def _count_copies(rows: DataFrame, tasks: int) -> DataFrame:
+    """Each partition's distinct rows with their ``copies``; no group outgrows its partition."""
+    marked = rows.withColumn("origin", F.spark_partition_id())
+    dealt = marked.repartition(tasks, *marked.columns)
+    return dealt.groupBy(*marked.columns).agg(F.count("*").alias("copies")).drop("origin")
+
+
+def _repeated_keys(rows: DataFrame, keys: Sequence[str], n_rows: Column) -> DataFrame:
     return (
-        pool(stored.select(*keys, "payload_id"), waiting.select(*keys, "payload_id"))
-        .groupBy(*keys)
+        rows.groupBy(*keys)
         .agg(
-            F.count("*").alias("n_rows"),
+            n_rows.alias("n_rows"),
             F.count_distinct("payload_id").alias("n_payloads"),
             F.max("is_stored").alias("is_stored"),
         )

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Session settings: the number of rows below which no key is hot, and up to which a lookup table
-# of a few narrow columns is broadcast.
+# Session settings: the number of rows below which no key is hot, up to which a lookup table of a
+# few narrow columns is broadcast, and that a task is dealt when it has to hold them all.
 HOT_KEY_ROWS = "spark.crowdside.hotKeyRows"
 BROADCAST_ROWS = "spark.crowdside.broadcastRows"
-_DEFAULTS = {HOT_KEY_ROWS: "50000", BROADCAST_ROWS: "500000"}
+TASK_ROWS = "spark.crowdside.taskRows"
+_DEFAULTS = {HOT_KEY_ROWS: "50000", BROADCAST_ROWS: "500000", TASK_ROWS: "500000"}
 
 # Pieces of a hot key are dealt to tasks by hash, so they have to be small to come out even.
 PIECES_PER_TASK = 8
@@ -20,15 +22,17 @@ PIECES_PER_TASK = 8
 _SIGHTINGS = 50
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], least: int | None = None) -> DataFrame | None:
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], least: int | None = None, tasks: int | None = None
+) -> DataFrame | None:
     """The keys that outweigh an average shuffle task, ready to be broadcast; ``None`` if none do.
 
     There cannot be more of them than tasks. They are estimated from a sample of the key columns
     and only ever choose a route, so a wrong estimate costs time and never rows. ``pieces`` is
     the number of parts that each should be split into. No key with fewer than ``least`` rows is
-    hot; the default is the session's setting.
+    hot. That and the number of ``tasks`` default to the session's settings.
     """
-    least, tasks = least or _setting(rows, HOT_KEY_ROWS), shuffle_tasks(rows)
+    least, tasks = least or _setting(rows, HOT_KEY_ROWS), tasks or shuffle_tasks(rows)
     fraction = min(1.0, _SIGHTINGS / least)
     largest = (
         rows.select(*keys)
@@ -97,5 +101,15 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def sized_tasks(rows: DataFrame) -> int:
+    """Count narrow ``rows``, and give enough tasks for each to hold its share and for every core.
+
+    Spark sizes tasks by compressed bytes, of which such a row takes many times more in memory,
+    and never adds any to the session's number.
+    """
+    needed = math.ceil(rows.count() / _setting(rows, TASK_ROWS))
+    return max(needed, rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, _DEFAULTS[name]))

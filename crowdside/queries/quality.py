@@ -51,10 +51,11 @@ def audit_role_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
 def find_duplicate_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The keys of all three stored tables that appending the waiting rows would duplicate."""
     pages = position_pages.read_report_dates(read_table(spark, sf_dir, "position_pages"))
+    dated = pages.where(F.col("report_date").isNotNull())
     waiting = {
         POSITIONS: read_table(spark, sf_dir, "position_updates"),
         RATIOS: read_table(spark, sf_dir, "ratio_updates"),
-        RAW_PAGES: pages.where(F.col("report_date").isNotNull()),
+        RAW_PAGES: checkpoint(dated.select(*RAW_PAGES.keys, "payload_id")),
     }
     found = (
         merge.find_duplicate_keys(read_table(spark, sf_dir, table.name), rows, table.keys).select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crowdside.cli import ready_made_queries
 from crowdside.models.restatements import first_versions
-from crowdside.operators import skew
+from crowdside.operators import merge, skew
 from crowdside.operators.lookups import lookup_raw_page
 from crowdside.operators.timeline import over_timelines
 from crowdside.schemas import INPUTS
@@ -84,6 +84,37 @@ def test_hot_key_is_cut_into_even_slices(lopsided, configure):
     ]
 
 
+@pytest.mark.parametrize("n_keys", [10_000, 30_000])
+def test_more_duplicate_keys_make_more_tasks_and_not_larger_ones(spark, configure, n_keys):
+    configure(skew.TASK_ROWS, 2000)
+    configure("spark.sql.shuffle.partitions", 2)
+    rows = spark.range(n_keys).selectExpr("id AS key", "id AS payload_id")
+    found = merge.find_duplicate_keys(rows, rows, ["key"])
+    by_task = found.withColumn("task", F.spark_partition_id()).groupBy("task")
+    held = values_of(by_task.agg(F.sum("n_rows").alias("held")), "held")
+    assert sum(held) == 2 * n_keys and max(held) < 2500
+    _, before_shuffle = plan_of(found).split("Exchange")
+    assert "Aggregate" not in before_shuffle
+
+
+def test_hot_duplicate_keys_are_spread_and_counted_exactly(spark, configure):
+    configure(skew.TASK_ROWS, 1000)
+    configure(skew.HOT_KEY_ROWS, 1000)
+    configure("spark.sql.shuffle.partitions", 2)
+    stored = spark.range(3).selectExpr("id AS key", "id AS payload_id")
+    versions = spark.range(6000).selectExpr("0L AS key", "id % 4000 AS payload_id")
+    copies = spark.range(6000).selectExpr("null AS key", "7L AS payload_id")
+    others = spark.sql("VALUES (1L, 9L), (3L, null), (3L, null), (4L, 9L) AS t(key, payload_id)")
+    found = merge.find_duplicate_keys(stored, versions.union(copies).union(others), ["key"])
+    assert re.search(r"hashpartitioning\(key#\w+, payload_id#.*origin#", plan_of(found))
+    assert values_of(found, "key", "n_rows", "n_payloads", "is_stored") == [
+        (None, 6000, 1, False),
+        (0, 6001, 4000, True),
+        (1, 2, 2, True),
+        (3, 2, 0, False),
+    ]
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_no_rows_and_no_plan_has_a_cross_join(spark, no_rows, name):
     result = QUERIES[name](spark, no_rows)
