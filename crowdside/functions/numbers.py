@@ -26,11 +26,17 @@ def lenient_integer(text: Column) -> Column:
     Null text or nothing left is 0. A lone or misplaced minus, digits of a script other than
     ASCII or full-width, and a value beyond 64 bits are malformed and give null.
     """
-    kept = F.regexp_replace(text, r"[^\p{Nd}-]++", "")
-    return let(
-        F.translate(kept, _FULL_WIDTH_DIGITS, "0123456789"),
-        lambda digits: F.when(digits != "", digits.try_cast("bigint")).otherwise(0),
-    )
+
+    def read(bare: Column) -> Column:
+        kept = F.regexp_replace(bare, r"[^\p{Nd}-]++", "")
+        cleaned = let(
+            F.translate(kept, _FULL_WIDTH_DIGITS, "0123456789"),
+            lambda digits: F.when(digits != "", digits.try_cast("bigint")).otherwise(0),
+        )
+        # Cleaning costs several times as much as seeing that a figure needs none.
+        return F.when(bare.rlike(r"\A-?[0-9]+\z"), bare.try_cast("bigint")).otherwise(cleaned)
+
+    return let(F.replace(text, F.lit(",")), read)
 
 
 def is_missing(text: Column) -> Column:

@@ -21,6 +21,11 @@ _FONT = opening_tag("font")
 _ROW_END = tag_start("/?+t(?:r|head|body|foot)", "/table")
 _CELL_END = f"{_JOINT}|{tag_start('/?+t[dh]')}"
 
+# A figure, and what leads up to it in a font that holds nothing else but padding. The JVM tests
+# a plain list of characters faster than one that has a range in it.
+_FIGURE, _PADDING = "[-,.0123456789]+", r"(?>\s*(?:&(?:#160|nbsp);\s*)*+)"
+_BEFORE_FIGURE = f"<[^>]*>{_PADDING}(?={_FIGURE}{_PADDING}(?:{_JOINT}|{tag_start('/font')}))"
+
 
 @dataclass(frozen=True)
 class PageLayout:
@@ -63,12 +68,12 @@ class PageLayout:
     def cell_values(self, row: Column) -> Column:
         """The text of the first font in each value cell of a row; null for a cell without one."""
         fonts = F.regexp_extract_all(row, F.lit(rf"\G{self._next_font}"))
-        return F.transform(fonts, _text_of("font"))
+        return F.transform(fonts, _font_text)
 
     def net_text(self, row: Column) -> Column:
         """The one entry of ``cell_values`` that holds the net, found without reading the others."""
         skipped = f"(?:{_next(self._value_start)}){{{self.net_index}}}+"
-        return let(F.regexp_extract(row, rf"\A{skipped}{self._next_font}", 1), _text_of("font"))
+        return let(F.regexp_extract(row, rf"\A{skipped}{self._next_font}", 1), _font_text)
 
     @property
     def _value_start(self) -> str:
@@ -76,10 +81,14 @@ class PageLayout:
 
     @property
     def _next_font(self) -> str:
-        """Pattern that goes to the next value cell and captures its first font, if it has one."""
+        """Pattern that goes to the next value cell and captures its first font, if it has one.
+
+        Of a font that holds just a figure, only the figure is captured, which needs no cleaning.
+        """
         spelt_out = f"{self.value_cell}{until(_FONT, _CELL_END)}"
         content = markup.content_of("font", _CELL_END)
-        has_font = f"(?:(?={_JOINT})|{spelt_out}(?={_FONT}))(<[^>]*>{content})"
+        captured = f"(?:{_BEFORE_FIGURE})?+({_FIGURE}|<[^>]*>{content})"
+        has_font = f"(?:(?={_JOINT})|{spelt_out}(?={_FONT})){captured}"
         return f"{until(self._value_start)}(?:{has_font}|{self.value_cell})"
 
 
@@ -91,6 +100,12 @@ def _next(tag: str) -> str:
     return f"{until(tag)}<[^>]*>"
 
 
+def _font_text(captured: Column) -> Column:
+    """The text of a captured font or figure; null if nothing was captured."""
+    is_font = captured.startswith("<")
+    return F.when(is_font, _text_of("font")(captured)).when(captured != "", captured)
+
+
 def _text_of(name: str) -> Callable[[Column], Column]:
     """Gives the trimmed text of a captured ``name`` element; null if nothing was captured."""
 

@@ -89,3 +89,15 @@ def test_market_time_holds_before_the_epoch_and_across_daylight_saving(spark):
     assert evaluated(spark, "timestamp", instants, clock.time_of_day) == [
         f"{t:%H:%M:%S}" for t in local
     ]
+
+
+def test_lenient_integer_reads_plain_and_odd_figures_by_one_rule(spark):
+    def read(text):
+        kept = re.sub(r"[^\d-]", "", text or "") or "0"
+        is_valid = re.fullmatch("-?[0-9０-９]+", kept) and -(2**63) <= int(kept) < 2**63
+        return int(kept) if is_valid else None
+
+    rng = random.Random(0)
+    texts = ["".join(rng.choices("0019,,-+. \n７٤x", k=rng.randint(0, 6))) for _ in range(2000)]
+    texts += [None, *(f"{sign * 2**63 + step:,}" for sign in (1, -1) for step in (-1, 0))]
+    assert evaluated(spark, "string", texts, numbers.lenient_integer) == list(map(read, texts))

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from crowdside.functions import markup
 from crowdside.operators import position_pages, skew
 from crowdside.operators.page_layout import PageLayout
 from tests.documents import (
@@ -225,3 +226,31 @@ def test_dictionary_too_large_to_inline_gives_the_same_rows(
     assert_same_rows(position_pages.parse_position_pages(pages, dictionary), expected)
     plan = plan_of(position_pages.assess_pages(pages, dictionary))
     assert ("Exchange" in plan) == (broadcast_rows == 1000)
+
+
+def test_plain_figures_skip_the_cleaning_of_markup(spark, monkeypatch):
+    monkeypatch.setattr(markup, "text_of", lambda html: F.lit("cleaned"))
+    cells = ["1,234", " -5&#160;", "&nbsp;1.5", "<b>6</b>", "7&#48;", "8 9"]
+    rows = frame(spark, "row string", [("".join(map(value_cell, cells)),)])
+    layout, row = PageLayout(), F.col("row")
+    found = rows.select(layout.cell_values(row), layout.cell_values(layout.abbreviate(row)))
+    assert list(found.first()) == [["1,234", "-5", "1.5", *["cleaned"] * 3]] * 2
+
+
+def test_cells_that_only_begin_like_a_figure_are_read_whole(spark):
+    texts = {
+        "1<font>2</font>3": "123",
+        "1 <b>2</b>": "1 2",
+        "1</fonts>2": "12",
+        "1&nbsp;2": "1\xa02",
+        "1&#1600;": "1ـ",
+        "　1&nbsp": "1",
+        " &#160;": "",
+        "": "",
+    }
+    row = "".join(map(value_cell, texts)) + "<td align=right nowrap>4<td align=right nowrap><font>5"
+    rows = frame(spark, "id int, row string", [(0, row), (1, ""), (2, None)])
+    layout = PageLayout()
+    for spelt in (F.col("row"), layout.abbreviate(F.col("row"))):
+        found = values_of(rows.withColumn("cells", layout.cell_values(spelt)), "id", "cells")
+        assert found == [(0, [*texts.values(), None, "5"]), (1, []), (2, None)]
