@@ -87,15 +87,22 @@ def ratio_restatements(ratios: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def positions_as_of(positions: DataFrame, updates: DataFrame, moment: datetime) -> DataFrame:
-    """The positions table as it was known at ``moment``, beside what each row finally became."""
+    """The positions table as it was known at ``moment``, beside what each row finally became.
+
+    Rows compete either as known or as later ones, so that none is shuffled twice.
+    """
     pooled = pool(positions, updates)
-    row, rank = F.struct(*NETS, *VERSION), precedence(pooled)
-    known, final = F.col("known"), F.col("final")
+    # A row that begins with its precedence needs no separate rank to travel with it.
+    row = precedence(pooled)
+    for name in NETS:
+        row = row.withField(name, F.col(name))
+    is_known = F.col("fetched_at") <= timestamp_of(moment)
+    known, final = F.col("known"), nets(F.coalesce("later", "known"))
     return (
         pooled.groupBy(*POSITION_KEY)
         .agg(
-            F.max_by(row, F.when(F.col("fetched_at") <= timestamp_of(moment), rank)).alias("known"),
-            F.max_by(nets(), rank).alias("final"),
+            F.max(F.when(is_known, row)).alias("known"),
+            F.max(F.when(~is_known, row)).alias("later"),
         )
         .where(known.isNotNull())
         .select(
