personal_data: run patterns only where the text can match

Symptom: personal_data spent most of its CPU in Python, on plain words that can never be personal data.
Evidence: The mention stage took 70 task seconds on 0.51 GB, mostly in a loop over every word.
Fix: Search for digits and joining signs first, and tokenise only the stretches that have one. Every text is still read whole.
Effect: at 0.6 GB of input CPU 422 -> 335 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.84 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 114 -> 114 MB; at 6 GB of input CPU 2406 -> 1487 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 18.34 -> 18.34 GB, longest task 39 -> 17 s, peak JVM execution memory of a task 105 -> 105 MB; with hot keys, at 0.6 GB of input CPU 329 -> 288 s, shuffle 0.60 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 106 -> 106 MB.

@@ -17,10 +17,15 @@ _IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9]+(?:[ -][0-9]+)*")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-_DIGIT_OR_AT = re.compile(r"[0-9@]")
+_DIGITS_AND_AT = string.digits + "@"
 # People hide an address from harvesters by spelling its signs out in brackets.
 _TOKEN = re.compile(r"@?\w+(?:[-./@+]\w+|[\[({](?i:at|dot)[\])}]\w+)*")
 _WORD = re.compile(r"[^\W\d_]+(?:[-/][^\W\d_]+)*|_+")
+# The digits of all scripts, and whatever lies beyond U+FFFF. A list is searched faster than \d.
+_MAYBE_DIGITS = "".join(filter(str.isdecimal, map(chr, range(0x10000)))) + "\U00010000-\U0010ffff"
+# Every token but a word has a digit, an underscore, or one of these signs before a word character.
+# A match runs from there to the next blank.
+_FROM_SIGN = re.compile(rf"[{_MAYBE_DIGITS}_@.+\[({{](?:(?<=\w)|\w)[^ ]*")
 _DIGIT_GROUP = re.compile(r"\d+(?:[-./]\d+)*")
 _BETWEEN_GROUPS = re.compile(r"\)?(?:[-./]|[^\S\n]+(?:[-/][^\S\n]+)?)?\(?")
 _HANDLE = re.compile(r"[@_]|[\[({](?i:at)[\])}]|^[^\W\d]\D*\d")
@@ -29,7 +34,7 @@ _DISTINCTIVE_CHARS, _DISTINCTIVE_DIGITS = 6, 3
 
 def may_hold_seeds(text: str) -> bool:
     """Whether the text has a digit or an at sign, as every seed does."""
-    return _DIGIT_OR_AT.search(text) is not None
+    return any(sign in text for sign in _DIGITS_AND_AT)
 
 
 def seed_spans(text: str) -> list[Span]:
@@ -73,7 +78,7 @@ def _runs(text: str, seeds: list[Span]) -> Iterator[tuple[int, int, int]]:
     for _, start, end in seeds:
         is_taken[start:end] = b"\1" * (end - start)
     run, group_end = None, None
-    for token in _TOKEN.finditer(text):
+    for token in _tokens_near_signs(text):
         if token[0].isalpha() or _WORD.fullmatch(token[0]) or 1 in is_taken[slice(*token.span())]:
             continue
         is_group = _DIGIT_GROUP.fullmatch(token[0])
@@ -88,6 +93,12 @@ def _runs(text: str, seeds: list[Span]) -> Iterator[tuple[int, int, int]]:
         yield run
 
 
+def _tokens_near_signs(text: str) -> Iterator[re.Match]:
+    """The tokens of each stretch between blanks that may hold more than plain words."""
+    for found in _FROM_SIGN.finditer(text):
+        yield from _TOKEN.finditer(text, text.rfind(" ", 0, found.start()) + 1, found.end())
+
+
 def _whole_number(text: str, start: int, end: int) -> tuple[int, int]:
     """A span of digit groups with its plus sign and the other halves of its brackets."""
     brackets = re.sub("[^()]", "", text[start:end])

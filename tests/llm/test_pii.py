@@ -2,14 +2,17 @@
 
 import random
 import re
+from types import SimpleNamespace
 
 import pytest
 
+from crowdside.llm import pii_seeds
 from crowdside.llm.phrases import plain_words
 from crowdside.llm.pii import _patterns_in, find_personal_data
 from crowdside.llm.pii_seeds import SEED_KINDS, candidate_spans, seed_spans
 from crowdside.llm.spans import redact
 from tests.llm.corpora import as_tuples, by_id, documents, prose
+from tests.support import frame, values_of
 
 PIECES = [
     *"@@...-- _+(a0é٣",
@@ -206,3 +209,43 @@ def test_recall_and_precision_on_identifiers_of_forms_that_no_seed_has(spark, re
     recall, precision = hits / len(set(held_out)), hits / len(found)
     record_property("recall and precision", (recall, precision))
     assert recall >= 0.9 and precision >= 0.8
+
+
+def test_plain_words_are_not_tokenised(monkeypatch):
+    pattern, seen = pii_seeds._TOKEN, []
+
+    def finditer(*args):
+        for token in pattern.finditer(*args):
+            seen.append(token[0])
+            yield token
+
+    monkeypatch.setattr(pii_seeds, "_TOKEN", SimpleNamespace(finditer=finditer))
+    words = "Déjà vu, well-known and/or plain. " * 100
+    assert len(list(candidate_spans(f"{words}jdoe_42 {words}", []))) == 1
+    assert seen == ["jdoe_42"]
+
+
+def test_skipping_plain_words_loses_no_candidate(monkeypatch):
+    rng = random.Random(0)
+    pieces = [*PIECES, *"  \n\t\xa0/)]²½字７𝟗𠀀😀", "word", "[at]", "(DOT)", "{At}"]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 25))) for _ in range(20_000)]
+
+    def candidates():
+        return [list(candidate_spans(text, seed_spans(text))) for text in texts]
+
+    found = candidates()
+    monkeypatch.setattr(pii_seeds, "_tokens_near_signs", pii_seeds._TOKEN.finditer)
+    assert found == candidates()
+
+
+def test_null_texts_null_ids_and_repeated_ids_get_their_own_seeds(spark):
+    rows = [(1, None), (2, ""), (3, "a@example.org"), (3, "10.0.0.1"), (None, "10.0.0.2"), (4, "٣")]
+    found = find_personal_data(frame(spark, "doc_id long, text string", rows))
+    assert values_of(found.select("doc_id", "spans.kind"), "doc_id", "kind") == [
+        (None, ["ip"]),
+        (1, []),
+        (2, []),
+        (3, ["email"]),
+        (3, ["ip"]),
+        (4, []),
+    ]
